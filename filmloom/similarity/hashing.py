@@ -1,0 +1,76 @@
+"""An approximate cosine join by locality-sensitive hashing.
+
+Each hash draws one term from a vector, with a chance equal to its squared weight, using random
+numbers that all vectors share (Moulton and Jiang, *Maximally Consistent Sampling*, ICDM 2018).
+Vectors that agree on a whole band of draws are scored exactly. Unlike in the exact join, the
+number of join keys does not grow with the length of the text.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from filmloom.functions.base import once
+from filmloom.functions.scores import rounded_score
+from filmloom.scaling.joins import tiled_join
+from filmloom.similarity.cosine_join import dot
+from filmloom.similarity.index import INDEX_THRESHOLD, FilmVectors, index_of_pairs
+from filmloom.similarity.tfidf import MAX_TERMS
+from filmloom.sources.scratch import materialize
+
+# At a cosine of 0.8 two draws agree about two times in three, so such a pair shares one of these
+# bands 98 times in 100. Closer pairs are found more surely, and equal vectors always.
+BANDS, DRAWS_PER_BAND = 20, 4
+_SEED = 1895
+
+
+def _draws(count: int) -> Column:
+    """The terms that ``count`` hashes draw from a row's vector: those whose clock rings first."""
+    shape = (MAX_TERMS + 1, count)
+
+    @F.arrow_udf("array<int>")
+    def drawn_terms(terms: pa.Array, weights: pa.Array) -> pa.Array:
+        clocks = np.random.default_rng(_SEED).exponential(size=shape).astype(np.float32)
+        ranks, lengths = terms.flatten().to_numpy(), terms.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        times = clocks[ranks] / np.square(weights.flatten(), dtype=np.float32)[:, None]
+        is_first = times == np.repeat(np.minimum.reduceat(times, starts), lengths, axis=0)
+        winners = np.maximum.reduceat(is_first * ranks[:, None], starts)
+        return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * count, winners.ravel())
+
+    return drawn_terms("terms", "weights")
+
+
+def likely_pairs(
+    vectors: DataFrame, threshold: float, bands: int = BANDS, draws: int = DRAWS_PER_BAND
+) -> DataFrame:
+    """Most pairs of different vectors that reach the threshold, each once, and no others."""
+    band = F.col("band")
+    keyed = (
+        materialize(vectors.select("vector_id", _draws(bands * draws).alias("drawn")))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .select("vector_id", F.xxhash64(band, F.slice("drawn", band * draws + 1, draws)))
+    )
+    a, b = "vector_a", "vector_b"
+    content = vectors.select("vector_id", F.struct("terms", "weights"))
+    return (
+        tiled_join(keyed.toDF(a, "key"), keyed.toDF(b, "key"), ["key"], a, b)
+        .where(F.col(a) < F.col(b))
+        .select(a, b)
+        .distinct()
+        .join(content.toDF(a, "a"), a)
+        .join(content.toDF(b, "b"), b)
+        .select(a, b, once(rounded_score(dot(F.col("a"), F.col("b")))).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def approx_similarity_index(
+    films: FilmVectors,
+    threshold: float = INDEX_THRESHOLD,
+    bands: int = BANDS,
+    draws: int = DRAWS_PER_BAND,
+) -> DataFrame:
+    """The similarity index with a few pairs missing. A lower threshold needs fewer ``draws``."""
+    return index_of_pairs(likely_pairs(films.vectors, threshold, bands, draws), films)
