@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--director", default=FEATURED_DIRECTOR, help="director that the standard reports feature")
     add("--date-format", action="append", default=[], help="further format of release dates")
     add("--single-line", action="store_true", help="no field has line breaks, so files can split")
+    add("--same-header", action="store_true", help="all files have one header, which saves a pass")
     add("--rebuild", action="store_true", help="write new versions of complete outputs too")
     return parser
 
@@ -35,14 +36,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session()
-    source = CsvCatalog(args.csv, args.schema, args.date_format, not args.single_line)
+    source = CsvCatalog(
+        args.csv, args.schema, args.date_format, not args.single_line, args.same_header
+    )
     try:
         stop_words = None
         if args.stop_words:
             files.require_input(spark, args.stop_words, "Stop list")
             stop_words = files.read_text(spark, args.stop_words).lower().split()
         output = Output(spark, args.output)
-        failed = CatalogJobs(source, output, stop_words, args.director, args.rebuild).run(args.command)
+        jobs = CatalogJobs(source, output, stop_words, args.director, args.rebuild)
+        failed = jobs.run(args.command)
     except FileNotFoundError as error:
         logger.error("%s", error)
         return 1

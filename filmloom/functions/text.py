@@ -1,5 +1,6 @@
 """Stripping, pattern search and tokenizing."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -36,9 +37,11 @@ def has_pattern(text: Column, pattern: str) -> Column:
 def tokens(text: Column, stop_words: Collection[str]) -> Column:
     """The lowercased tokens of the text in order, without stop words; none for null text."""
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    if not stop_words:
+    # Only plain words can equal a token. As SQL, the list costs one call to the JVM, not hundreds.
+    listed = ", ".join(f"'{word}'" for word in stop_words if re.fullmatch(r"\w+", word))
+    if not listed:
         return found
-    return F.filter(found, lambda token: ~token.isin(*stop_words))
+    return F.call_function("filter", found, F.expr(f"token -> token NOT IN ({listed})"))
 
 
 def text_terms(text: Column, stop_words: Collection[str], bigrams: bool = True) -> Column:

@@ -50,10 +50,6 @@ def approx_vocabulary(
     tracked = F.lit(12 * one_in)
     total = "total_occurrences"
 
-    def merged(sketches: DataFrame, *group: Column) -> DataFrame:
-        sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-        return sketches.groupBy(*group).agg(sketch.alias("sketch"), F.sum(total).alias(total))
-
     terms = spread(films.select("line_no", "description")).select(
         (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
         F.explode(text_terms(F.col("description"), stop_words)).alias("term"),
@@ -62,10 +58,12 @@ def approx_vocabulary(
         F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"),
         F.count("*").alias(total),
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    # Grouping by a constant gives no row when there are no sketches, which Spark cannot merge.
     return (
-        merged(sketches)
-        .where(F.col(total) > 0)
+        sketches.groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum(total).alias(total))
         .select(F.inline(frequent).alias("term", "occurrences"), total)
         .where(F.col("occurrences") >= 0.75 * F.col(total) / one_in)
     )

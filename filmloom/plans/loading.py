@@ -27,13 +27,15 @@ class CsvCatalog:
     """CSV files with a header, and how to read them.
 
     Without ``schema_path``, types are inferred from all cells. ``date_formats`` are Spark
-    datetime patterns to try for a release date that is not in ISO form.
+    datetime patterns to try for a release date that is not in ISO form. The last two options are
+    those of :func:`read_csv_cells`.
     """
 
     path: str
     schema_path: str | None = None
     date_formats: Sequence[str] = ()
     multi_line: bool = True
+    same_header: bool = False
 
     def check(self, spark: SparkSession) -> None:
         """Raise ``FileNotFoundError`` if the files or the schema file are missing."""
@@ -43,7 +45,7 @@ class CsvCatalog:
 
     def read_typed(self, spark: SparkSession, keep_as_text: Sequence[str] = ()) -> DataFrame:
         """The rows with their declared or inferred types and a count of ``failed_cells``."""
-        cells = read_csv_cells(spark, self.path, self.multi_line)
+        cells = read_csv_cells(spark, self.path, self.multi_line, self.same_header)
         if self.schema_path:
             schema = read_schema_file(spark, self.schema_path)
         else:

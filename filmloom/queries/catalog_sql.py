@@ -52,6 +52,7 @@ FROM (
              WHEN {sql.truth_value("cell")} IS NOT NULL THEN 'boolean'
              ELSE 'text' END AS kind
     FROM {EXPORT_CELLS} UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE line_no)))
+RIGHT JOIN (DESCRIBE SELECT * EXCLUDE line_no FROM film_exports) USING (column_name)
 GROUP BY column_name"""
 
 NORMALIZE_YEAR = f"""

@@ -15,7 +15,15 @@ from filmloom.queries.inputs import (
     main_films,
     new_output,
 )
-from filmloom.similarity import groups, hashing, index, text_search, tfidf, weighted, weighted_lists
+from filmloom.similarity import (
+    approximate,
+    groups,
+    index,
+    text_search,
+    tfidf,
+    weighted,
+    weighted_lists,
+)
 from filmloom.similarity.requests import DEFAULT_FILM_ID, DEFAULT_THRESHOLD, DEFAULT_TOP_N
 from filmloom.sources.outputs import write_table
 from filmloom.sources.reports import write_report
@@ -42,8 +50,8 @@ def similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of the similarity index, found by hashing."""
-    return hashing.approx_similarity_index(film_vectors(spark, data_dir))
+    """The pairs of the similarity index; in a very large catalog, at least 95% of them."""
+    return approximate.approx_similarity_index(film_vectors(spark, data_dir))
 
 
 def index_new_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +72,9 @@ def index_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every film's ten nearest films, down to a cosine of 0.5."""
-    lists = index.nearest_neighbours(film_vectors(spark, data_dir), count=10, threshold=0.5)
+    """Every film's ten nearest down to a cosine of 0.5; in a very large catalog, 90% of them."""
+    films = film_vectors(spark, data_dir)
+    lists = approximate.approx_nearest_neighbours(films, count=10, threshold=0.5)
     return lists.select("line_no", "neighbour_line", "match_rank", "similarity")
 
 

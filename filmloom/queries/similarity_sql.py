@@ -48,20 +48,12 @@ arrivals AS (
 SELECT new_id, line_no, id, round(sum(weight * new_weight), 9) AS similarity
 FROM arrivals JOIN weights USING (term) GROUP BY ALL HAVING similarity >= 0.8"""
 
-
-def _neighbours(count: int, threshold: float) -> str:
-    return f"""
+INDEX_TOP_NEIGHBOURS = f"""
 WITH {_INDEX}
 SELECT line_a AS line_no, {_rank("line_a", "similarity DESC, line_b")}, id_a AS id,
     line_b AS neighbour_line, id_b AS neighbour_id, similarity
 FROM {_cosines("a.line_no <> b.line_no")}
-WHERE similarity >= {threshold} QUALIFY match_rank <= {count}"""
-
-
-INDEX_TOP_NEIGHBOURS = _neighbours(5, 0.7)
-
-APPROX_TOP_NEIGHBOURS = f"""
-SELECT line_no, neighbour_line, match_rank, similarity FROM ({_neighbours(10, 0.5)})"""
+WHERE similarity >= 0.7 QUALIFY match_rank <= 5"""
 
 SIMILARITY_COMPONENTS = f"""
 WITH RECURSIVE pairs AS MATERIALIZED ({SIMILARITY_INDEX}),

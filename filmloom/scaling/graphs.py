@@ -5,6 +5,7 @@ task settles whatever its own share of the edges decides, which saves most passe
 is written to a scratch table, so losing an executor costs one pass at most.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -14,11 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 # The task functions travel with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_SWEEP = 1_000_000
+
 
 def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Edges between integer nodes as ``(low, high)``, without loops and null ends."""
@@ -66,7 +69,9 @@ def _link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"low": nodes[root[linked]], "high": nodes[linked]})
 
 
-def greedy_leaders(edges: DataFrame) -> DataFrame:
+def greedy_leaders(
+    edges: DataFrame, edge_count: int, edges_per_sweep: int = EDGES_PER_SWEEP
+) -> DataFrame:
     """The nodes that lead when visited in ascending order: those with no lower leader beside them.
 
     This is the lexicographically first maximal independent set, found in parallel after Blelloch,
@@ -74,18 +79,19 @@ def greedy_leaders(edges: DataFrame) -> DataFrame:
     neighbours, and covered nodes leave the graph.
     """
     nodes = edges.select(F.explode(F.array("low", "high")).alias("node")).distinct()
-    while not edges.isEmpty():
+    while edge_count:
         waiting = edges.select(F.col("high").alias("low"), F.lit(True).alias("waits")).distinct()
         covered = materialize(
             edges.join(waiting, "low", "left")
             .select("low", "high", F.col("waits").isNull().alias("low_leads"))
-            .repartitionByRange("high", "low")
+            .repartitionByRange(math.ceil(edge_count / edges_per_sweep), "high", "low")
             .sortWithinPartitions("high")
             .mapInArrow(_sweep_covered, "node bigint")
         )
         nodes = materialize(nodes.join(covered, "node", "left_anti"))
         edges = edges.join(covered.toDF("low"), "low", "left_anti")
-        edges = materialize(edges.join(covered.toDF("high"), "high", "left_anti"))
+        edges = edges.join(covered.toDF("high"), "high", "left_anti")
+        edges, edge_count = materialize_and_count(edges)
     return nodes
 
 

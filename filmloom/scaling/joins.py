@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.session import shuffle_partitions
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 # About how many rows of each side one task pairs up for one key.
 TILE_ROWS = 2_000
@@ -50,8 +50,8 @@ def tiled_join(
         F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
         F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
     )
-    hot = materialize(strips.where(F.col("_rows") * F.col("_columns") > 1))
-    if not hot.isEmpty():
+    hot, hot_keys = materialize_and_count(strips.where(F.col("_rows") * F.col("_columns") > 1))
+    if hot_keys:
         left = _to_tiles(left.join(hot, keys, "left"), left_id, own="_rows", other="_columns")
         right = _to_tiles(right.join(hot, keys, "left"), right_id, own="_columns", other="_rows")
         keys += ["_rows", "_columns"]

@@ -1,113 +1,123 @@
 """An exact cosine threshold join of sparse unit vectors.
 
-Call the sum of a vector's squared weights on the terms it shares with another its shared *mass*.
-The cosine is at most the geometric mean of the two masses. So for a pair to reach ``t``, both
-need a mass of ``t**2``, and one of them, the *strong* one, needs a mass of ``t``.
+Order a vector's terms from rare to common, and call the sum of its squared weights from one term
+onward its *mass* at that term. Two vectors can reach a cosine of ``t`` only if both have a mass of
+``t**2`` at the rarest term they share. So each is filed under just its first two or three terms,
+and common terms such as genres bring few films together. This is the prefix filter of Bayardo, Ma
+and Srikant (WWW 2007).
 
-With terms ordered from rare to common, few terms of a vector can be the first two that it shares
-and still leave that much mass. Each such choice is a *signature*, and vectors are joined on equal
-signatures. This is the prefix filter of Bayardo, Ma and Srikant (WWW 2007) taken two terms deep:
-a vocabulary of a thousand terms then offers half a million join keys instead of a thousand.
+The vectors under one term are cut into tiles of bounded size, however many there are. A task
+scores a tile in place and puts out only the matches, so candidate pairs are never shuffled.
 
-A table of vectors has the columns ``vector_id``, ``terms`` and ``weights``.
+A table of vectors has ``vector_id``, ``terms`` and ``weights``. A table of pairs has ``vector_a``,
+``vector_b``, ``similarity`` and the lesser ``mass`` of the two at their rarest shared term.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.base import array_sum, once, sum_of_squares
-from filmloom.functions.scores import SCORE_SLACK, rounded_score
-from filmloom.scaling.joins import TILE_ROWS, spread, tiled_join
+from filmloom.functions.base import sum_of_squares
+from filmloom.functions.scores import SCORE_SLACK
+from filmloom.session import shuffle_partitions
+from filmloom.similarity.tiles import match_tile
 
-# Stands for the second shared term of two vectors that share only one. Real ranks start at 1.
-_NO_TERM = 0
+# A tile has about this many vectors on each side, which bounds a task's matrix to 64 MB.
+STRIP_VECTORS = 4_000
+_PAIR_SCHEMA = "vector_a bigint, vector_b bigint, similarity double, mass double"
 
 
-def similar_pairs(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each pair of different vectors that reaches the threshold, once, in either order."""
-    signed = _signatures(vectors, threshold)
-    left, right = _side(signed.where("strong"), "a"), _side(signed, "b")
-    joined = tiled_join(left, right, ["first", "second"], "a.vector_id", "b.vector_id", tile_rows)
-    is_first_meeting = ~F.col("b.strong") | (F.col("a.vector_id") < F.col("b.vector_id"))
-    return _verified(joined.where(is_first_meeting), threshold)
+def similar_pairs(
+    vectors: DataFrame, threshold: float, min_mass: float = 0.0, strip: int = STRIP_VECTORS
+) -> DataFrame:
+    """Each pair of different vectors that reaches the threshold, once, in either order.
+
+    A ``min_mass`` above the square of the threshold saves work and skips pairs of lower mass.
+    """
+    entries = _prefixes(vectors, threshold, min_mass)
+    strips = F.ceil(F.count("*") / strip)
+    own, other = F.col("own"), F.col("other")
+    sizes = entries.groupBy("term").agg(strips.alias("own"), strips.alias("other"))
+    tiles = _to_strips(entries, sizes, own, other).withColumns(
+        {
+            "row": F.least(own, other),
+            "column": F.greatest(own, other),
+            "is_left": own <= other,
+            "is_right": own >= other,
+        }
+    )
+    return _match(tiles, threshold, best=None)
 
 
 def similar_pairs_between(
-    left: DataFrame, right: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    best: int | None = None,
+    min_mass: float = 0.0,
+    strip: int = STRIP_VECTORS,
 ) -> DataFrame:
-    """Each ``vector_a`` of the left and ``vector_b`` of the right that reach the threshold."""
-    # A strong left signature meets every right one, and a weak one meets only the strong.
-    lanes = F.when(F.col("strong"), F.lit([True, False])).otherwise(F.lit([True]))
-    joined = tiled_join(
-        _side(_signatures(left, threshold), "a", F.col("strong").alias("lane")),
-        _side(_signatures(right, threshold), "b", F.explode(lanes).alias("lane")),
-        ["first", "second", "lane"],
-        "a.vector_id",
-        "b.vector_id",
-        tile_rows,
+    """Each ``vector_a`` of the left and ``vector_b`` of the right that reach the threshold.
+
+    With ``best``, a tile gives each left vector only that many pairs, the most similar and then
+    the lowest ids. Its overall best are always among those.
+    """
+    is_left = F.col("is_left")
+    entries = _prefixes(
+        left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False))),
+        threshold,
+        min_mass,
+    )
+    sizes = entries.groupBy("term").agg(
+        F.ceil(F.count_if(is_left) / strip).alias("rows"),
+        F.ceil(F.count_if(~is_left) / strip).alias("columns"),
     )
-    return _verified(joined, threshold)
 
+    def by_side(on_left: str, on_right: str) -> Column:
+        return F.when(is_left, F.col(on_left)).otherwise(F.col(on_right))
 
-def dot(a: Column, b: Column) -> Column:
-    """The dot product of two structs of ``terms`` and ``weights``."""
-    products = F.zip_with(a["terms"], a["weights"], lambda term, w: w * _weight_of(b, term))
-    return array_sum(products)
+    shared = sizes.where(F.least("rows", "columns") > 0)
+    tiles = _to_strips(entries, shared, by_side("rows", "columns"), by_side("columns", "rows"))
+    tiles = tiles.withColumns(
+        {"row": by_side("own", "other"), "column": by_side("other", "own"), "is_right": ~is_left}
+    )
+    return _match(tiles, threshold, best)
 
 
-def _weight_of(vector: Column, term: Column) -> Column:
-    place = F.array_position(vector["terms"], term).cast("int") - 1
-    return _element(vector["weights"], place)
+def _prefixes(vectors: DataFrame, threshold: float, min_mass: float) -> DataFrame:
+    """One row for each vector and each ``term`` at which it has enough ``mass``."""
+    if not threshold > 0:
+        raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
 
+    def entry(term: Column, place: Column) -> Column:
+        mass = 1 - sum_of_squares(F.slice("weights", 1, place))
+        return F.struct(term.alias("term"), mass.alias("mass"))
 
-def _element(numbers: Column | str, place: Column) -> Column:
-    return F.coalesce(F.get(numbers, place), F.lit(0.0))
+    entries = vectors.select("*", F.inline(F.transform("terms", entry)))
+    return entries.where(F.col("mass") >= max(threshold**2, min_mass) - SCORE_SLACK)
 
 
-def _signatures(vectors: DataFrame, threshold: float) -> DataFrame:
-    if not threshold > 0:
-        raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
-    bar = max(threshold - SCORE_SLACK, 0.0)
-    size, i, j = F.size("terms"), F.col("i"), F.col("j")
-    # tails[k] is the mass from place k onward. Place ``size`` stands for no second term.
-    tails = F.transform(
-        F.sequence(F.lit(1), size + 1), lambda k: sum_of_squares(F.slice("weights", k, size))
+def _to_strips(entries: DataFrame, sizes: DataFrame, own: Column, other: Column) -> DataFrame:
+    """Place each entry in one of ``own`` strips, and copy it for each of ``other`` strips."""
+    # There is one size for each term of a capped vocabulary.
+    sized = entries.join(F.broadcast(sizes), "term")
+    return sized.select(
+        *entries.columns,
+        (F.pmod(F.xxhash64("vector_id"), own) + 1).alias("own"),
+        F.explode(F.sequence(F.lit(1), other)).alias("other"),
     )
-    mass = F.col("first_weight") * F.col("first_weight") + F.get("tails", j)
-    return (
-        spread(vectors.select("vector_id", "terms", "weights"), "vector_id")
-        .withColumn("tails", tails)
-        .select("*", F.posexplode("weights").alias("i", "first_weight"))
-        .where(F.get("tails", i) >= bar**2)
-        .withColumn("j", F.explode(F.sequence(i + 1, size)))
-        .where(mass >= bar**2)
-        .select(
-            F.get("terms", i).alias("first"),
-            F.coalesce(F.get("terms", j), F.lit(_NO_TERM)).alias("second"),
-            (mass >= bar).alias("strong"),
-            "first_weight",
-            _element("weights", j).alias("second_weight"),
-            F.sqrt(_element("tails", j + 1)).alias("rest"),
-            "vector_id",
-            "terms",
-            "weights",
-        )
-    )
-
 
-def _side(signatures: DataFrame, name: str, *more_keys: Column) -> DataFrame:
-    payload = F.struct(*signatures.columns[2:]).alias(name)
-    return signatures.select("first", "second", *more_keys, payload)
 
+def _match(tiles: DataFrame, threshold: float, best: int | None) -> DataFrame:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return match_tile(pa.Table.from_batches(batches), threshold, best)
 
-def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
-    """Score the candidates, keeping a pair only under the first two terms that it really shares."""
-    a, b = F.col("a"), F.col("b")
-    at_most = sum(a[part] * b[part] for part in ("first_weight", "second_weight", "rest"))
-    shared = F.array_append(F.array_intersect(a["terms"], b["terms"]), _NO_TERM)
+    tile = ["term", "row", "column"]
     return (
-        candidates.where(at_most >= threshold - SCORE_SLACK)
-        .withColumn("similarity", once(rounded_score(dot(a, b))))
-        .where(F.when(F.col("similarity") >= threshold, F.slice(shared, 1, 2) == F.array("first", "second")))
-        .select(a["vector_id"].alias("vector_a"), b["vector_id"].alias("vector_b"), "similarity")
+        tiles.select(*tile, "is_left", "is_right", "mass", "vector_id", "terms", "weights")
+        .repartition(shuffle_partitions(tiles.sparkSession), *tile)
+        .groupBy(tile)
+        .applyInArrow(match, _PAIR_SCHEMA)
     )

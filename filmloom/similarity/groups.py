@@ -9,31 +9,24 @@ pass picks the leaders among a bounded batch of the earliest ungrouped films, an
 films against just those leaders, in parallel. That is exact, and the first pass groups most films.
 """
 
-import sys
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.functions.scores import SCORE_DECIMALS
 from filmloom.scaling.graphs import greedy_leaders, undirected
 from filmloom.scaling.ranking import GROUP_LIMIT_SETTING, number_rows, top_per_group
 from filmloom.session import session_setting, shuffle_partitions
 from filmloom.similarity import tfidf
-from filmloom.sources.scratch import materialize
-
-# The task functions travel with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from filmloom.similarity.tiles import group_tile
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 GROUP_THRESHOLD = 0.3
 # The most films that one task picks leaders from, and about how many it scores against them.
 BATCH_ROWS = 4_000
 MEMBER_COLUMNS = ("group_id", "line_no", "id", "leader_line", "group_size", "similarity_score")
-_TERM_RANKS = tfidf.MAX_TERMS + 1
 
 
 def similarity_groups(
@@ -52,7 +45,8 @@ def similarity_groups(
         raise ValueError("The threshold must not be negative")
     scope = [within] if within else []
     columns = [name for name in tfidf.GROUP_COLUMNS if name in films.columns]
-    docs = tfidf.documents(films, stop_words, columns, False, keep=["line_no", "id", *scope])
+    keep = ["line_no", "id", *scope]
+    docs = materialize(tfidf.documents(films, stop_words, columns, bigrams=False, keep=keep))
     vocabulary = tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS, scope)
     vocabulary = materialize(vocabulary) if within else F.broadcast(vocabulary)
     vectors = tfidf.sparse_vectors(docs, vocabulary, scope)
@@ -74,75 +68,41 @@ def similarity_groups(
 
 def _members_of_leaders(vectors: DataFrame, threshold: float, batch_rows: int) -> DataFrame:
     """Every leader with each film above the threshold to it, and with itself in any case."""
-    spark = vectors.sparkSession
-    shards = F.col("shards")
-    sizes = vectors.groupBy("_scope").agg(F.ceil(F.count("*") / batch_rows).alias("shards"))
-    # A film goes to one shard of its scope, and a leader to all of them.
-    own_shard = F.array(F.pmod(F.xxhash64("line_no"), shards))
-    shard = F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), shards - 1)).otherwise(own_shard))
-    member_schema = vectors.select("_scope", "line_no", "id").schema
-    member_schema = member_schema.add("leader_line", "long").add("similarity_score", "double")
-
-    def pick_leaders(batch: pa.Table) -> pa.Table:
-        return _pick_leaders(batch, threshold)
-
-    def find_members(rows: pa.Table) -> pa.Table:
-        leads = rows["leads"].to_numpy()
-        return _find_members(rows.filter(leads), rows.filter(~leads), threshold)
-
-    ungrouped, passes = vectors, []
-    while not passes or not ungrouped.isEmpty():
+    spark, film = vectors.sparkSession, ["_scope", "line_no"]
+    sizes = vectors.groupBy("_scope").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shards = F.ceil(F.col("size") / batch_rows)
+    home = F.pmod(F.xxhash64("line_no"), shards)
+    # A film is scored in its home shard. The batch also goes to the scope's other shards, and each
+    # of them picks the same leaders from it.
+    reach = F.when(F.col("in_batch"), F.sequence(F.lit(0), shards - 1)).otherwise(F.array(home))
+    schema = vectors.select(*film, "id").schema
+    schema = schema.add("leader_line", "long").add("similarity_score", "double")
+    is_ungrouped = F.col("leader_line").isNull()
+
+    def group_shard(shard: pa.Table) -> pa.Table:
+        return group_tile(shard, threshold)
+
+    ungrouped, rows, passes = vectors[film], vectors.withColumn("ungrouped", F.lit(True)), []
+    while True:
         with session_setting(spark, GROUP_LIMIT_SETTING, batch_rows):
-            members = materialize(
-                top_per_group(ungrouped, ["_scope"], ["line_no"], batch_rows, "place")
-                .drop("place")
-                .groupBy("_scope")
-                .applyInArrow(pick_leaders, ungrouped.schema)
-                .withColumn("leads", F.lit(True))
-                .unionByName(vectors.withColumn("leads", F.lit(False)))
-                .join(sizes, "_scope")
-                .withColumn("shard", shard)
+            batch = top_per_group(ungrouped, ["_scope"], ["line_no"], batch_rows, "place")
+            batch_ends = batch.groupBy("_scope").agg(F.max("line_no").alias("last"))
+            outcome, remaining = materialize_and_count(
+                rows.join(batch_ends.join(sizes, "_scope"), "_scope")
+                .withColumn("in_batch", F.col("ungrouped") & (F.col("line_no") <= F.col("last")))
+                .withColumn("shard", F.explode(reach))
+                .withColumn("at_home", F.col("shard") == home)
                 .repartition(shuffle_partitions(spark), "_scope", "shard")
                 .groupBy("_scope", "shard")
-                .applyInArrow(find_members, member_schema)
+                .applyInArrow(group_shard, schema),
+                where=is_ungrouped,
             )
-        passes.append(members)
-        ungrouped = materialize(ungrouped.join(members, ["_scope", "line_no"], "left_anti"))
-    return reduce(DataFrame.union, passes)
-
-
-def _dense(vectors: pa.Table) -> np.ndarray:
-    """Sparse vectors as the columns of a matrix with one row per term rank."""
-    terms = vectors["terms"].combine_chunks()
-    matrix = np.zeros((_TERM_RANKS, len(terms)))
-    owners = np.repeat(np.arange(len(terms)), terms.value_lengths())
-    matrix[terms.flatten().to_numpy(), owners] = vectors["weights"].combine_chunks().flatten()
-    return matrix
-
-
-def _pick_leaders(batch: pa.Table, threshold: float) -> pa.Table:
-    batch = batch.sort_by("line_no")
-    matrix = _dense(batch)
-    grouped = np.zeros(len(batch), bool)
-    leaders = []
-    for film in range(len(batch)):
-        if not grouped[film]:
-            leaders.append(film)
-            terms = np.flatnonzero(matrix[:, film])
-            grouped |= (matrix[terms, film] @ matrix[terms]).round(SCORE_DECIMALS) > threshold
-    return batch.take(leaders)
-
-
-def _find_members(leaders: pa.Table, films: pa.Table, threshold: float) -> pa.Table:
-    cosines = (_dense(leaders).T @ _dense(films)).round(SCORE_DECIMALS)
-    is_itself = np.equal.outer(leaders["line_no"].to_numpy(), films["line_no"].to_numpy())
-    leader, film = np.nonzero((cosines > threshold) | is_itself)
-    return (
-        films.select(["_scope", "line_no", "id"])
-        .take(film)
-        .append_column("leader_line", leaders["line_no"].take(leader))
-        .append_column("similarity_score", pa.array(cosines[leader, film]))
-    )
+        passes.append(outcome.where(~is_ungrouped))
+        if not remaining:
+            return reduce(DataFrame.union, passes)
+        ungrouped = outcome.where(is_ungrouped).select(film)
+        marked = ungrouped.withColumn("ungrouped", F.lit(True))
+        rows = vectors.join(marked, film, "left").fillna({"ungrouped": False})
 
 
 def summarize_groups(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -157,8 +117,8 @@ def summarize_groups(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 
 def groups_of_pairs(pairs: DataFrame, a: str = "id_a", b: str = "id_b") -> DataFrame:
     """Leader groups where the similar pairs are given, visiting the ids in ascending order."""
-    edges = materialize(undirected(pairs, a, b).distinct())
-    leaders = greedy_leaders(edges).toDF("leader_id")
+    edges, size = materialize_and_count(undirected(pairs, a, b).distinct())
+    leaders = greedy_leaders(edges, size).toDF("leader_id")
     neighbours = edges.union(edges.select("high", "low")).toDF("leader_id", "id")
     members = neighbours.join(leaders, "leader_id").union(leaders.select("leader_id", "leader_id"))
     sizes = members.groupBy("leader_id").agg(F.count("*").alias("group_size"))

@@ -15,14 +15,11 @@ from filmloom.scaling.ranking import top_per_group
 from filmloom.session import shuffle_partitions
 from filmloom.similarity import tfidf
 from filmloom.similarity.cosine_join import similar_pairs, similar_pairs_between
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 INDEX_THRESHOLD = 0.8
 # When pairs of vectors become pairs of rows, a task takes about this many copies of one vector.
 COPIES_PER_STRIP = 256
-# From this many vectors on, a neighbour search tries these higher and cheaper thresholds first.
-STEPPED_SEARCH_FROM = 1_000_000
-SEARCH_STEPS = (0.9, 0.75, 0.6)
 
 
 @dataclass(frozen=True)
@@ -34,59 +31,56 @@ class FilmVectors:
 
     vectors: DataFrame
     rows: DataFrame
+    has_hot_vectors: bool
 
     @classmethod
     def of(cls, docs: DataFrame, vocabulary: DataFrame) -> "FilmVectors":
         """Vectorize documents that have ``line_no`` and ``id``."""
-        content = ["terms", "weights"]
-        rows = materialize(tfidf.sparse_vectors(docs, vocabulary))
-        vectors = materialize(
-            rows.groupBy(content).agg(
-                F.min("line_no").alias("vector_id"), F.count("*").alias("copies")
-            )
+        # Two 64-bit hashes stand in for a vector, so that rows are matched without reading it.
+        digest = {f"_hash_{n}": F.xxhash64(F.lit(n), "terms", "weights") for n in range(2)}
+        rows = materialize(tfidf.sparse_vectors(docs, vocabulary).withColumns(digest))
+        vectors, hot = materialize_and_count(
+            rows.groupBy(*digest).agg(
+                F.min("line_no").alias("vector_id"),
+                F.count("*").alias("copies"),
+                F.first("terms").alias("terms"),
+                F.first("weights").alias("weights"),
+            ),
+            where=F.col("copies") > COPIES_PER_STRIP,
         )
-        return cls(vectors, rows.join(vectors, content).drop(*content))
+        rows = rows.join(vectors, list(digest)).select("line_no", "id", "vector_id", "copies")
+        return cls(vectors.drop(*digest), rows, hot > 0)
 
     @classmethod
     def fit(cls, films: DataFrame, stop_words: Collection[str]) -> "FilmVectors":
         """Vectorize cleaned films by title, director and genres, with their own vocabulary."""
-        docs = tfidf.documents(films, stop_words)
+        docs = materialize(tfidf.documents(films, stop_words))
         return cls.of(docs, F.broadcast(tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS)))
 
-    def own_pairs(self) -> DataFrame:
-        """Each vector that has several rows, paired with itself."""
-        repeated = self.vectors.where(F.col("copies") > 1)
-        return repeated.select("vector_id", "vector_id", F.lit(1.0)).toDF(*_PAIR_COLUMNS)
-
-
-_PAIR_COLUMNS = ("vector_a", "vector_b", "similarity")
-
 
 def row_pairs(pairs: DataFrame, left: FilmVectors, right: FilmVectors) -> DataFrame:
     """Turn pairs of vectors into pairs of their rows, sharing a hot vector's among many tasks."""
     strips = F.ceil(F.col("copies") / COPIES_PER_STRIP)
     for side, films in (("a", left), ("b", right)):
-        vector = f"vector_{side}"
-        hot = films.vectors.where(strips > 1).select(F.col("vector_id").alias(vector), "copies")
-        rows = films.rows.select(
-            F.col("vector_id").alias(vector),
-            (F.pmod(F.xxhash64("line_no"), strips) + 1).alias("strip"),
-            F.col("line_no").alias(f"line_{side}"),
-            F.col("id").alias(f"id_{side}"),
-        )
-        pairs = (
-            pairs.join(hot, vector, "left")
-            .withColumn("strip", F.explode(F.sequence(F.lit(1), F.coalesce(strips, F.lit(1)))))
-            .repartition(shuffle_partitions(pairs.sparkSession), vector, "strip")
-            .join(rows, [vector, "strip"])
-            .drop(vector, "strip", "copies")
-        )
+        keys = [f"vector_{side}"]
+        rows = films.rows.toDF(f"line_{side}", f"id_{side}", *keys, "copies")
+        if films.has_hot_vectors:
+            sizes = films.vectors.select("vector_id", "copies").toDF(*keys, "copies")
+            pairs = (
+                pairs.join(sizes, keys)
+                .withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+                .repartition(shuffle_partitions(pairs.sparkSession), *keys, "strip")
+            )
+            rows = rows.withColumn("strip", F.pmod(F.xxhash64(f"line_{side}"), strips))
+            keys.append("strip")
+        pairs = pairs.join(rows, keys).drop(*keys, "copies")
     return pairs
 
 
 def index_of_pairs(pairs: DataFrame, films: FilmVectors) -> DataFrame:
     """The index rows for pairs of different vectors, with the pairs of copies added."""
-    pairs = pairs.union(films.own_pairs())
+    repeated = films.vectors.where(F.col("copies") > 1)
+    pairs = pairs.drop("mass").union(repeated.select("vector_id", "vector_id", F.lit(1.0)))
     pairs = pairs.withColumn("is_copy", F.col("vector_a") == F.col("vector_b"))
     in_order = F.col("line_a") < F.col("line_b")
 
@@ -112,55 +106,39 @@ def similarity_index(films: FilmVectors, threshold: float = INDEX_THRESHOLD) ->
     return pairs.where(F.col("similarity") >= threshold)
 
 
-def nearest_neighbours(
-    films: FilmVectors, count: int, threshold: float, stepped_from: int = STEPPED_SEARCH_FROM
+def nearest_rows(
+    vectors: DataFrame, films: FilmVectors, count: int, threshold: float, min_mass: float = 0.0
 ) -> DataFrame:
-    """Each row's ``count`` most similar other rows at or above the threshold; ties by line.
-
-    In a large catalog most films have enough neighbours far above the threshold. So the search
-    starts high, and only the films whose lists are still short go on to the next step.
-    """
-    # One more than wanted, as a row's own line may be among its vector's nearest.
+    """The rows nearest to each vector: one more than ``count``, as its own rows are among them."""
     depth = count + 1
-    heads = top_per_group(films.rows, ["vector_id"], ["line_no"], depth, "copy").select(
+    first_rows = top_per_group(films.rows, ["vector_id"], ["line_no"], depth, "copy").select(
         F.col("vector_id").alias("vector_b"),
         F.col("line_no").alias("neighbour_line"),
         F.col("id").alias("neighbour_id"),
     )
+    pairs = similar_pairs_between(vectors, films.vectors, threshold, depth, min_mass)
+    order = [-F.col("similarity"), "neighbour_line"]
+    return top_per_group(pairs.join(first_rows, "vector_b"), ["vector_a"], order, depth, "place")
 
-    def nearest(pairs: DataFrame) -> DataFrame:
-        order = [-F.col("similarity"), "neighbour_line"]
-        best = top_per_group(pairs.join(heads, "vector_b"), ["vector_a"], order, depth, "place")
-        entry = F.struct("place", "neighbour_line", "neighbour_id", "similarity")
-        by_vector = best.groupBy(F.col("vector_a").alias("vector_id"))
-        return by_vector.agg(F.sort_array(F.collect_list(entry)).alias("nearest"))
-
-    steps = [step for step in SEARCH_STEPS if step > threshold]
-    if steps and films.vectors.count() >= stepped_from:
-        short, finished = films.vectors, []
-        for step in steps:
-            found = nearest(similar_pairs_between(short, films.vectors, step))
-            finished.append(materialize(found.where(F.size("nearest") == depth)))
-            short = materialize(short.join(finished[-1], "vector_id", "left_anti"))
-        lists = nearest(similar_pairs_between(short, films.vectors, threshold))
-        for full_lists in finished:
-            lists = lists.union(full_lists)
-    else:
-        lists = nearest(_both_ways(similar_pairs(films.vectors, threshold)).union(films.own_pairs()))
-
-    others = F.filter("nearest", lambda entry: entry["neighbour_line"] != F.col("line_no"))
+
+def neighbour_lists(nearest: DataFrame, films: FilmVectors, count: int) -> DataFrame:
+    """Give each row the rows nearest to its vector, other than itself."""
+    entry = F.struct("place", "neighbour_line", "neighbour_id", "similarity")
+    lists = nearest.groupBy(F.col("vector_a").alias("vector_id")).agg(
+        F.sort_array(F.collect_list(entry)).alias("nearest")
+    )
+    others = F.filter("nearest", lambda other: other["neighbour_line"] != F.col("line_no"))
     return (
         films.rows.join(lists, "vector_id")
         .select("line_no", "id", F.posexplode(F.slice(others, 1, count)).alias("before", "entry"))
         .select("line_no", (F.col("before") + 1).alias("match_rank"), "id", "entry.*")
-        .where(F.col("similarity") >= threshold)
         .drop("place")
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    swapped = F.struct(F.col("vector_b").alias("vector_a"), F.col("vector_a").alias("vector_b"))
-    return pairs.select(F.inline(F.array(F.struct("vector_a", "vector_b"), swapped)), "similarity")
+def nearest_neighbours(films: FilmVectors, count: int, threshold: float) -> DataFrame:
+    """Each row's ``count`` most similar other rows at or above the threshold; ties by line."""
+    return neighbour_lists(nearest_rows(films.vectors, films, count, threshold), films, count)
 
 
 def similarity_families(

@@ -1,9 +1,14 @@
 """CSV catalogs, read from files or parsed from a table of raw records."""
 
+import csv
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from filmloom.functions.base import column, once
 from filmloom.functions.cells import null_if_marker
@@ -15,20 +20,54 @@ from filmloom.sources import files
 _FIELD_PATTERN = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
 
 
-def read_csv_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files as text columns named by their header, with null markers made null.
+def read_csv_cells(
+    spark: SparkSession, path: str, multi_line: bool = True, same_header: bool = False
+) -> DataFrame:
+    """Read CSV files as text columns named by each file's header, with null markers made null.
 
-    A file whose header differs from the others' fails the read rather than shift its columns.
     Unless the files have a ``line_no`` column, records are numbered by file name and position.
-    Turn ``multi_line`` off if no field holds a line break; Spark can then split large files.
+    In a file with CRLF line ends, a CRLF inside a field reads as LF.
+
+    Two promises make large inputs cheaper. If no field holds a line break, turn ``multi_line``
+    off and files are split among tasks. If all files have the same header, ``same_header`` saves
+    the pass that compares them; a file that breaks this fails the read.
     """
     files.require_input(spark, path, "CSV input")
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    cells = [null_if_marker(column(name)).alias(name) for name in raw.columns if name != "line_no"]
-    if "line_no" not in raw.columns:
-        split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
-        raw = number_blocks(raw, split, "line_no")
-    return raw.select(F.col("line_no").cast("bigint"), *cells)
+    split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+
+    def read(header: str, paths: list[str]) -> DataFrame:
+        names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
+        schema = StructType([StructField(name, StringType()) for name in names])
+        rows = spark.read.csv(
+            paths, schema, escape='"', header=True, multiLine=multi_line, enforceSchema=not same_header
+        )
+        cells = (null_if_marker(column(name)).alias(name) for name in names)
+        return rows.select(split.alias("_split"), *cells)
+
+    parts = (read(*group) for group in _paths_by_header(spark, path, same_header).items())
+    table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if "line_no" not in table.columns:
+        table = number_blocks(table, F.col("_split"), "line_no")
+    fields = (column(name) for name in table.columns if name not in ("_split", "line_no"))
+    return table.select(F.col("line_no").cast("bigint"), *fields)
+
+
+def _paths_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
+    text = spark.read.text(path)
+    lines = text.where("_metadata.file_block_start = 0 AND value != ''").select(
+        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial")
+    )
+    if same_header or len(text.inputFiles()) == 1:
+        headers = lines.drop("serial").take(1)
+    else:
+        headers = lines.groupBy("file_path").agg(F.min_by("value", "serial")).collect()
+    if not headers:
+        raise ValueError(f"CSV input has no header: {path}")
+    paths: dict[str, list[str]] = {}
+    for uri, header in sorted(headers):
+        # Spark reports a file as a URI, and reads a path as a glob.
+        paths.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    return paths if len(paths) > 1 else dict.fromkeys(paths, [path])
 
 
 def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Also count the rows, or those that meet a condition, as they are written."""
+    counter = Observation()
+    table = materialize(rows.observe(counter, F.count("*") if where is None else F.count_if(where)))
+    (count,) = counter.get.values()
+    return table, count

@@ -1,6 +1,7 @@
-"""Comparing a Spark result with what DuckDB computes from the same tables."""
+"""Comparing Spark results with expected rows, or with what DuckDB computes from the same tables."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -51,3 +52,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [_spark_type(str(kind)) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
         assert_same_rows([tuple(row) for row in result.collect()], expected.fetchall())
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of the result as tuples, in ascending order."""
+    columns = columns or result.columns
+    return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+def values_of(result: DataFrame, column: str, order: str = "line_no") -> list:
+    """One column of the result, in the order of another."""
+    return [value for _, value in sorted(result.select(order, column).collect())]
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file under a folder, with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
