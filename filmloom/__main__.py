@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from filmloom.plans.jobs import COMMANDS, FEATURED_DIRECTOR, CatalogJobs
 from filmloom.plans.loading import CsvCatalog
 from filmloom.session import build_session
+from filmloom.similarity.index import INDEX_THRESHOLD
 from filmloom.sources import files
 from filmloom.sources.outputs import Output
 
@@ -23,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", default="output", help="folder for all outputs (default: %(default)s)")
     add("--stop-words", help="text file of words to ignore (default: Spark's English list)")
     add("--director", default=FEATURED_DIRECTOR, help="director that the standard reports feature")
+    add("--min-cosine", type=float, default=INDEX_THRESHOLD, help="lowest cosine in the index")
     add("--date-format", action="append", default=[], help="further format of release dates")
     add("--single-line", action="store_true", help="no field has line breaks, so files can split")
     add("--same-header", action="store_true", help="all files have one header, which saves a pass")
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             files.require_input(spark, args.stop_words, "Stop list")
             stop_words = files.read_text(spark, args.stop_words).lower().split()
         output = Output(spark, args.output)
-        jobs = CatalogJobs(source, output, stop_words, args.director, args.rebuild)
+        jobs = CatalogJobs(source, output, stop_words, args.director, args.rebuild, args.min_cosine)
         failed = jobs.run(args.command)
     except FileNotFoundError as error:
         logger.error("%s", error)

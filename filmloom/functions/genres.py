@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmloom.functions.text import strip
+# A piece of the list from its first to its last character that is not Unicode white space.
+_GENRE_PATTERN = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
 def genre_pieces(genres: Column) -> Column:
@@ -18,7 +19,7 @@ def genre_count(genres: Column) -> Column:
 
 def genre_tokens(genres: Column) -> Column:
     """The stripped, non-empty pieces in order, with their case and their repeats."""
-    return F.array_remove(F.transform(genre_pieces(genres), strip), "")
+    return F.regexp_extract_all(genres, F.lit(_GENRE_PATTERN), 0)
 
 
 def genre_set(genres: Column) -> Column:

@@ -57,15 +57,18 @@ def text_terms(text: Column, stop_words: Collection[str], bigrams: bool = True)
 
 
 def term_counts(terms: Column) -> Column:
-    """The distinct terms of an array as sorted ``(term, term_count)`` structs.
+    """The distinct terms of an array as ``(term, term_count)`` structs, in no particular order.
 
-    Counting runs in the sorted array keeps the work inside the row, so no shuffle is needed.
+    Counting inside the row needs no shuffle. Only a text that repeats a term has to be sorted.
     """
 
+    def entry(term: Column, count: Column) -> Column:
+        return F.struct(term.alias("term"), count.alias("term_count"))
+
     def count_runs(ordered: Column) -> Column:
         def run(ends: Column, end: Column, number: Column) -> Column:
             start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            return F.struct(ordered[start].alias("term"), (end - start).alias("term_count"))
+            return entry(ordered[start], end - start)
 
         marks = F.transform(
             ordered,
@@ -76,4 +79,9 @@ def term_counts(terms: Column) -> Column:
             lambda ends: F.transform(ends, lambda end, number: run(ends, end, number)),
         )
 
-    return bind(F.sort_array(terms), count_runs)
+    def count(listed: Column) -> Column:
+        each_once = F.transform(listed, lambda term: entry(term, F.lit(1)))
+        has_repeats = F.size(F.array_distinct(listed)) < F.size(listed)
+        return F.when(has_repeats, bind(F.sort_array(listed), count_runs)).otherwise(each_once)
+
+    return bind(terms, count)

@@ -32,7 +32,13 @@ def fill_defaults(films: DataFrame) -> DataFrame:
 
 def generate_id(films: DataFrame) -> DataFrame:
     """Give a table without an ``id`` column the ids 1..N in line order. Null ids are left."""
-    return films if "id" in films.columns else number_rows(films, ["line_no"], "id")
+    if "id" in films.columns:
+        return films
+    first, last, rows = films.agg(F.min("line_no"), F.max("line_no"), F.count("*")).first()
+    if (first, last) == (1, rows):
+        # Lines without gaps, as the CSV reader makes them, need no sorting.
+        return films.withColumn("id", F.col("line_no"))
+    return number_rows(films, ["line_no"], "id")
 
 
 def release_year_from_date(films: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:

@@ -10,32 +10,57 @@ from filmloom.scaling.joins import spread
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# The median's rank is off by at most one part in this many.
-_MEDIAN_ACCURACY = 2_000
-# Frequent-item sketches are merged in this many groups before the last merge.
+# A KLL sketch of this size places the median within 0.2% of the rows.
+_KLL_SIZE = 2_048
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+
+
 def approx_dataset_summary(films: DataFrame) -> DataFrame:
     """Distinct ids, directors and titles and the median running time of the main dataset.
 
     There is one ``scope`` per decade, ``unknown`` for films without a year, and ``all``.
     """
+    counted = {
+        "distinct_ids": "id",
+        "distinct_directors": "director",
+        "distinct_titles": "clean_title",
+    }
 
-    def distinct(name: str) -> Column:
+    def distinct_values(name: str) -> Column:
         # Sketches skip empty text, so they are fed hashes instead.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_BITS))
+        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)
 
-    measures = [
-        F.count("*").alias("total_films"),
-        distinct("id").alias("distinct_ids"),
-        distinct("director").alias("distinct_directors"),
-        distinct("clean_title").alias("distinct_titles"),
-        F.percentile_approx("duration_mins", 0.5, _MEDIAN_ACCURACY).alias("median_duration"),
-    ]
-    scope = F.coalesce(F.col("decade").cast("string"), F.lit("unknown")).alias("scope")
-    return films.groupBy(scope).agg(*measures).union(films.agg(F.lit("all"), *measures))
+    # One blank row that counts as no film gives an empty catalog its scope ``all`` too.
+    blank = films.sparkSession.range(1).select(F.lit(0).alias("group"))
+    sketches = (
+        films.select("line_no", "decade", "duration_mins", *counted.values(), _merge_group())
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("decade", "group")
+        .agg(
+            F.count("line_no").alias("films"),
+            F.count("duration_mins").alias("timed"),
+            F.kll_sketch_agg_bigint("duration_mins", _KLL_SIZE).alias("durations"),
+            *(distinct_values(source).alias(name) for name, source in counted.items()),
+        )
+    )
+    own_scope = F.coalesce(F.col("decade").cast("string"), F.lit("unknown"))
+    durations = F.kll_merge_agg_bigint("durations", _KLL_SIZE)
+    median = F.when(F.sum("timed") > 0, F.kll_sketch_get_quantile_bigint(durations, F.lit(0.5)))
+    return (
+        sketches.withColumn("scope", F.explode(F.array(own_scope, F.lit("all"))))
+        .groupBy("scope")
+        .agg(
+            F.sum("films").alias("total_films"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            median.cast("int").alias("median_duration"),
+        )
+        .where((F.col("total_films") > 0) | (F.col("scope") == "all"))
+    )
 
 
 def approx_vocabulary(
@@ -51,7 +76,7 @@ def approx_vocabulary(
     total = "total_occurrences"
 
     terms = spread(films.select("line_no", "description")).select(
-        (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
+        _merge_group(),
         F.explode(text_terms(F.col("description"), stop_words)).alias("term"),
     )
     sketches = terms.groupBy("group").agg(

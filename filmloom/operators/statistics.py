@@ -7,7 +7,7 @@ which lets a report derive all its sections from one scan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.films import decade
@@ -20,9 +20,13 @@ TOP_DECADES = 5
 PROLIFIC_FILMS = 2
 
 
+def _is_tally(films: DataFrame) -> bool:
+    return "tally_rows" in films.columns
+
+
 def tally(films: DataFrame, *keys: str) -> DataFrame:
     """Rows, non-null ids and the first line for each value of the keys, of films or of a tally."""
-    if "tally_rows" in films.columns:
+    if _is_tally(films):
         rows, ids, line = F.sum("tally_rows"), F.sum("tally_ids"), F.min("tally_line")
     else:
         rows, ids, line = F.count("*"), F.count("id"), F.min("line_no")
@@ -31,6 +35,11 @@ def tally(films: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _at_least_by(films: DataFrame, *keys: str) -> DataFrame:
+    """A tally by the keys. One that is finer already is not grouped again."""
+    return films if _is_tally(films) else tally(films, *keys)
+
+
 def total_films(films: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """The number of rows, repeats and null ids included, as ``total_films``."""
     return tally(films, *group).select(*group, F.zeroifnull("tally_rows").alias("total_films"))
@@ -45,7 +54,7 @@ def distinct_genres(films: DataFrame) -> DataFrame:
 def genre_distribution(films: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """How often each genre is listed, and the line and place where it is ``first_seen``."""
     return (
-        tally(films, *group, "genres")
+        _at_least_by(films, *group, "genres")
         .select("*", F.posexplode(genre_tokens(F.col("genres"))).alias("place", "genre"))
         .groupBy(*group, "genre")
         .agg(
@@ -67,7 +76,7 @@ def genre_cooccurrence(films: DataFrame) -> DataFrame:
     """How often two genres are listed on one film. A genre listed twice pairs with itself."""
     later = F.slice("listed", F.col("place") + 2, F.size("listed"))
     return (
-        tally(films, "genres")
+        _at_least_by(films, "genres")
         .withColumn("listed", genre_tokens(F.col("genres")))
         .select("*", F.posexplode_outer("listed").alias("place", "genre"))
         .select("*", F.posexplode(later).alias("gap", "other"))
@@ -90,7 +99,7 @@ def top_genre_pairs(cooccurrence: DataFrame, limit: int = TOP_ENTRIES) -> DataFr
 
 def director_statistics(films: DataFrame) -> DataFrame:
     """Each whole director credit with its films that have an id, and its first and last year."""
-    film_count = F.sum("tally_ids") if "tally_ids" in films.columns else F.count("id")
+    film_count = F.sum("tally_ids") if _is_tally(films) else F.count("id")
     return (
         films.where(F.col("director").isNotNull())
         .groupBy("director")
@@ -118,18 +127,21 @@ def films_per_year(films: DataFrame) -> DataFrame:
     return years.select("release_year", F.col("tally_ids").alias("film_count"))
 
 
+def _sum_per_text(name: str) -> Column:
+    """Sum a tally's column after its genres were exploded, counting first pieces only."""
+    return F.zeroifnull(F.sum(F.when(F.zeroifnull("place") == 0, F.col(name))))
+
+
 def decade_statistics(films: DataFrame, strip: bool = False) -> DataFrame:
     """Each decade's films with an id and its sorted genre pieces, as written unless ``strip``."""
     pieces = (genre_tokens if strip else genre_pieces)(F.col("genres"))
-    # A text's films are counted on its first piece only.
-    counted = F.when(F.zeroifnull("place") == 0, F.col("tally_ids"))
     dated = films.withColumn("decade", decade(F.col("release_year"))).dropna(subset="decade")
     return (
-        tally(dated, "decade", "genres")
+        _at_least_by(dated, "decade", "genres")
         .select("*", F.posexplode_outer(pieces).alias("place", "piece"))
         .groupBy("decade")
         .agg(
-            F.sum(counted).alias("film_count"),
+            _sum_per_text("tally_ids").alias("film_count"),
             F.sort_array(F.collect_set("piece")).alias("genre_pieces"),
         )
     )
@@ -146,21 +158,19 @@ def dataset_summary(films: DataFrame, directors: DataFrame | None = None) -> Dat
     ``unique_genres`` counts pieces as written and ``stripped_genres`` counts real genres. Pass
     ``directors`` when ``films`` is a tally without that column.
     """
-    texts = tally(films, "genres", "release_year")
-    piece = F.col("piece")
-    summary = texts.select(
-        "*", F.posexplode_outer(genre_pieces(F.col("genres"))).alias("place", "piece")
-    ).agg(
-        F.zeroifnull(F.sum(F.when(F.zeroifnull("place") == 0, F.col("tally_rows")))).alias(
-            "total_films"
-        ),
-        F.count_distinct(piece).alias("unique_genres"),
-        F.count_distinct(F.get(genre_tokens(piece), 0)).alias("stripped_genres"),
-        F.min("release_year").alias("min_year"),
-        F.max("release_year").alias("max_year"),
-    )
     credits = films if directors is None else directors
-    unique_directors = credits.agg(F.count_distinct("director").alias("unique_directors"))
-    return with_totals(summary, unique_directors).select(
-        "total_films", "unique_genres", "stripped_genres", "unique_directors", "min_year", "max_year"
+    pieces = F.posexplode_outer(genre_pieces(F.col("genres"))).alias("place", "piece")
+    summary = (
+        _at_least_by(films, "genres", "release_year")
+        .select("*", pieces)
+        .agg(
+            _sum_per_text("tally_rows").alias("total_films"),
+            F.count_distinct("piece").alias("unique_genres"),
+            F.count_distinct(F.get(genre_tokens(F.col("piece")), 0)).alias("stripped_genres"),
+            F.min("release_year").alias("min_year"),
+            F.max("release_year").alias("max_year"),
+        )
     )
+    unique_directors = credits.agg(F.count_distinct("director")).scalar()
+    *counts, min_year, max_year = summary.columns
+    return summary.select(*counts, unique_directors.alias("unique_directors"), min_year, max_year)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filmloom.operators.recommendations import general_rules
 from filmloom.operators.user_picks import normalize_preferences, with_liked_genres
 from filmloom.scaling.joins import range_join, tiled_join, with_totals
+from filmloom.scaling.ranking import first_per_group
 from filmloom.session import run_together
 from filmloom.sources.scratch import materialize
 
@@ -89,16 +90,39 @@ def _in_genres_only(users: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
+def _shelve(films: DataFrame, rows: DataFrame, fans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The films with their ``shelf``, and the shelves that preferring a ``director`` leads to.
+
+    A film that is credited differently on different rows goes to its most preferred director's
+    shelf. It also gets a shelf of its own, for the users who prefer only its other directors.
+    """
+    credits = (
+        films.where(F.col("director").isNull())
+        .drop("director")
+        .join(rows.select("id", "director"), "id")
+        .distinct()
+        .join(fans.groupBy("director").count(), "director")
+    )
+    main = first_per_group(credits, ["id"], [F.desc("count"), "director"]).drop("count")
+    main = materialize(main).withColumn("shelf", F.struct("director", "id"))
+    common = films.dropna(subset="director").unionByName(main.drop("shelf"))
+    common = common.withColumn("shelf", F.struct("director", F.lit(None).alias("id")))
+    by_other_credits = main.select("id", "shelf").join(rows, "id").select("director", "shelf")
+    ways_in = common.select("director", "shelf").union(by_other_credits).distinct()
+    is_needed = F.col("shelf.id").isNull() | (F.col("director") != F.col("shelf.director"))
+    return common.unionByName(main), ways_in.where(is_needed)
+
+
 def _by_directors_only(users: DataFrame, films: DataFrame, rows: DataFrame) -> DataFrame:
-    # Films are shelved by director. One that is credited differently on different rows gets a
-    # shelf of its own, so a user who prefers several of its directors counts it once.
-    shared_id = F.when(F.col("director").isNull(), F.col("id")).alias("id")
-    shelved = films.withColumn("shelf", F.struct("director", shared_id))
-    shared = shelved.where(F.col("director").isNull()).select("id", "shelf").join(rows, "id")
-    shelves = shelved.select("director", "shelf").union(shared.select("director", "shelf"))
+    """Each user's further films by director, counted from shelves of one director's films."""
+    fans = users.withColumn("director", F.explode("directors"))
+    shelved, ways_in = _shelve(films, rows, fans)
+    is_counted_elsewhere = F.col("shelf.id").isNotNull() & F.array_contains(
+        "directors", F.col("shelf.director")
+    )
     visits = materialize(
-        users.withColumn("director", F.explode("directors"))
-        .join(shelves.distinct(), "director")
+        fans.join(ways_in, "director")
+        .where(~is_counted_elsewhere)
         .select("user_id", "shelf", *_TASTE)
         .distinct()
     )

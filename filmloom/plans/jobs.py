@@ -16,11 +16,12 @@ from filmloom.operators.quality import quality_report
 from filmloom.plans import reports
 from filmloom.plans.loading import CsvCatalog
 from filmloom.session import run_together
-from filmloom.similarity.index import FilmVectors, similarity_index
+from filmloom.similarity.index import INDEX_THRESHOLD, FilmVectors, similarity_index
 from filmloom.similarity.tfidf import english_stop_words
 from filmloom.sources.genre_folders import GenreFolders
 from filmloom.sources.outputs import Output, read_table, write_table
 from filmloom.sources.reports import Report, write_report
+from filmloom.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -103,6 +104,7 @@ class CatalogJobs:
         stop_words: Collection[str] | None = None,
         director: str = FEATURED_DIRECTOR,
         rebuild: bool = False,
+        index_threshold: float = INDEX_THRESHOLD,
     ):
         self.source = source
         self.output = output
@@ -110,6 +112,7 @@ class CatalogJobs:
         self.stop_words = english_stop_words() if stop_words is None else stop_words
         self.director = director
         self.rebuild = rebuild
+        self.index_threshold = index_threshold
         self._built: set[str] = set()
 
     def run(self, command: str) -> list[str]:
@@ -140,7 +143,8 @@ class CatalogJobs:
         """Load the catalog, then store its genre folders, similarity index and quality report."""
 
         def write_index(films: DataFrame, to: Output) -> None:
-            write_table(similarity_index(FilmVectors.fit(films, self.stop_words)), to)
+            vectors = FilmVectors.fit(films, self.stop_words)
+            write_table(similarity_index(vectors, self.index_threshold), to)
 
         return self._from_main_dataset(
             {
@@ -178,7 +182,8 @@ class CatalogJobs:
         target = self.output / name
         if name in self._built or (target.is_complete() and not self.rebuild):
             return SKIPPED
-        write(target)
+        with scratch_scope():
+            write(target)
         self._built.add(name)
         logger.info("Built %s", target.path)
         return BUILT

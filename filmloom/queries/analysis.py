@@ -25,7 +25,7 @@ from filmloom.sources.tables import load_stop_words, load_table
 def genre_analysis(spark: SparkSession, data_dir: str, genre: str = "Action") -> DataFrame:
     """The genres of one genre's films, with the ten commonest ranked."""
     report = reports.genre_report(filled_films(spark, data_dir), genre)
-    write_report(report, new_output(spark, "genre_analysis"))
+    report = write_report(report, new_output(spark, "genre_analysis"))
     ranked = _with_rank(report["genre_distribution"], report["top_genres"], "genre")
     return with_totals(ranked, report["summary"].select("total_films"))
 
@@ -38,7 +38,7 @@ def genre_analysis_every_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def director_analysis(spark: SparkSession, data_dir: str, director: str = "") -> DataFrame:
     """Each director's films and active years, with the ten most prolific ranked."""
     report = reports.director_report(filled_films(spark, data_dir), director)
-    write_report(report, new_output(spark, "director_analysis"))
+    report = write_report(report, new_output(spark, "director_analysis"))
     top = report["top_directors_by_film_count"]
     ranked = _with_rank(report["director_statistics"], top, "director")
     return with_totals(ranked, report["summary"].select("total_directors", "total_films"))
@@ -49,7 +49,7 @@ def year_range_analysis(
 ) -> DataFrame:
     """The total, the films per year and the ranked genres of a range of years."""
     report = reports.year_range_report(filled_films(spark, data_dir), start_year, end_year)
-    write_report(report, new_output(spark, "year_analysis"))
+    report = write_report(report, new_output(spark, "year_analysis"))
     unranked = F.lit(None).cast("int")
     year = F.col("release_year").cast("string")
     sections = {

@@ -32,7 +32,7 @@ def recommendations(
     """The picks for a user with preferred genres, directors and years."""
     films = main_films(spark, data_dir)
     report = reports.recommendations_report(films, preferences, num_recommendations)
-    write_report(report, new_output(spark, "recommendations"))
+    report = write_report(report, new_output(spark, "recommendations"))
     picks = report["recommendations"].select(
         "pick_rank", "id", "line_no", "title", "director", "genres", "release_year", "score"
     )

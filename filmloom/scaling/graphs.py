@@ -70,7 +70,7 @@ def _link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def greedy_leaders(
-    edges: DataFrame, edge_count: int, edges_per_sweep: int = EDGES_PER_SWEEP
+    nodes: DataFrame, edges: DataFrame, edge_count: int, edges_per_sweep: int = EDGES_PER_SWEEP
 ) -> DataFrame:
     """The nodes that lead when visited in ascending order: those with no lower leader beside them.
 
@@ -78,7 +78,7 @@ def greedy_leaders(
     Fineman and Shun (SPAA 2012): a node without a lower neighbour leads and covers its
     neighbours, and covered nodes leave the graph.
     """
-    nodes = edges.select(F.explode(F.array("low", "high")).alias("node")).distinct()
+    nodes = nodes.toDF("node")
     while edge_count:
         waiting = edges.select(F.col("high").alias("low"), F.lit(True).alias("waits")).distinct()
         covered = materialize(

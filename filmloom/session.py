@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,7 +56,7 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

@@ -7,6 +7,8 @@ many.
 At the usual threshold a large share of all pairs is similar, so the pairs are never listed. Each
 pass picks the leaders among a bounded batch of the earliest ungrouped films, and then scores all
 films against just those leaders, in parallel. That is exact, and the first pass groups most films.
+At a high threshold it is the other way about: similar pairs are few and leaders many. Then the pairs
+are listed by the cosine join, and the leaders are found in their graph.
 """
 
 from collections.abc import Collection, Sequence
@@ -20,10 +22,13 @@ from filmloom.scaling.graphs import greedy_leaders, undirected
 from filmloom.scaling.ranking import GROUP_LIMIT_SETTING, number_rows, top_per_group
 from filmloom.session import session_setting, shuffle_partitions
 from filmloom.similarity import tfidf
+from filmloom.similarity.cosine_join import similar_pairs
+from filmloom.similarity.index import FilmVectors
 from filmloom.similarity.tiles import group_tile
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 GROUP_THRESHOLD = 0.3
+_FEW_PAIRS_FROM = 0.55
 # The most films that one task picks leaders from, and about how many it scores against them.
 BATCH_ROWS = 4_000
 MEMBER_COLUMNS = ("group_id", "line_no", "id", "leader_line", "group_size", "similarity_score")
@@ -49,6 +54,8 @@ def similarity_groups(
     docs = materialize(tfidf.documents(films, stop_words, columns, bigrams=False, keep=keep))
     vocabulary = tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS, scope)
     vocabulary = materialize(vocabulary) if within else F.broadcast(vocabulary)
+    if not within and _FEW_PAIRS_FROM <= threshold < 1:
+        return _groups_from_join(FilmVectors.of(docs, vocabulary), threshold)
     vectors = tfidf.sparse_vectors(docs, vocabulary, scope)
     vectors = materialize(vectors.withColumn("_scope", F.col(within) if within else F.lit("")))
     members = _members_of_leaders(vectors, threshold, batch_rows)
@@ -66,6 +73,28 @@ def similarity_groups(
     )
 
 
+def _groups_from_join(films: FilmVectors, threshold: float) -> DataFrame:
+    above = similar_pairs(films.vectors, threshold).where(F.col("similarity") > threshold)
+    pairs, size = materialize_and_count(above.drop("mass"))
+    nodes = films.vectors.select("vector_id")
+    leaders = greedy_leaders(nodes, undirected(pairs, "vector_a", "vector_b"), size)
+    members = (
+        pairs.union(pairs.select("vector_b", "vector_a", "similarity"))
+        .union(nodes.select("vector_id", "vector_id", F.lit(1.0)))
+        .toDF("leader_line", "vector_id", "similarity_score")
+        .join(leaders.toDF("leader_line"), "leader_line")
+        .join(films.rows, "vector_id")
+    )
+    return _with_group_numbers(members, "leader_line").select(*MEMBER_COLUMNS)
+
+
+def _with_group_numbers(members: DataFrame, leader: str) -> DataFrame:
+    """Keep the groups of two or more, and add ``group_size`` and ``group_id`` in leader order."""
+    sizes = members.groupBy(leader).agg(F.count("*").alias("group_size"))
+    groups = number_rows(sizes.where(F.col("group_size") > 1), [leader], "group_id")
+    return members.join(groups.withColumn("group_id", F.col("group_id") - 1), leader)
+
+
 def _members_of_leaders(vectors: DataFrame, threshold: float, batch_rows: int) -> DataFrame:
     """Every leader with each film above the threshold to it, and with itself in any case."""
     spark, film = vectors.sparkSession, ["_scope", "line_no"]
@@ -118,10 +147,8 @@ def summarize_groups(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def groups_of_pairs(pairs: DataFrame, a: str = "id_a", b: str = "id_b") -> DataFrame:
     """Leader groups where the similar pairs are given, visiting the ids in ascending order."""
     edges, size = materialize_and_count(undirected(pairs, a, b).distinct())
-    leaders = greedy_leaders(edges, size).toDF("leader_id")
     neighbours = edges.union(edges.select("high", "low")).toDF("leader_id", "id")
+    leaders = greedy_leaders(neighbours.select("id").distinct(), edges, size).toDF("leader_id")
     members = neighbours.join(leaders, "leader_id").union(leaders.select("leader_id", "leader_id"))
-    sizes = members.groupBy("leader_id").agg(F.count("*").alias("group_size"))
-    return members.join(number_rows(sizes, ["leader_id"], "number"), "leader_id").select(
-        (F.col("number") - 1).alias("group_id"), "id", "leader_id", "group_size"
-    )
+    numbered = _with_group_numbers(members, "leader_id")
+    return numbered.select("group_id", "id", "leader_id", "group_size")

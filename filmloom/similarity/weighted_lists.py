@@ -106,10 +106,12 @@ def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: floa
         "genre_similarity": scores.genre_jaccard(a, b),
         "director_similarity": director_part,
     }
+    profiles = kinds.drop("title_bar")
     pairs = (
         _title_candidates(kinds)
-        .join(kinds.select("kind", "profile", "scope").toDF("kind_a", "a", "scope"), "kind_a")
-        .join(kinds.select("kind", "profile").toDF("kind_b", "b"), "kind_b")
+        .join(profiles.toDF("kind_a", "scope", "a"), "kind_a")
+        .join(profiles.toDF("kind_b", "scope_b", "b"), "kind_b")
+        .where(F.col("scope").eqNullSafe(F.col("scope_b")))
         .select("kind_a", "kind_b", once(scores.weighted_sum(parts)).alias("base_score"))
         .where(F.col("base_score") >= bar)
     )
@@ -132,19 +134,26 @@ def _title_candidates(kinds: DataFrame) -> DataFrame:
         "kind",
         "title_bar",
         "profile.genres",
-        F.array_compact(F.array("scope")).alias("scope"),
+        "scope",
         F.size(counts).alias("size"),
         sum_of_squares(F.map_values(counts)).alias("mass"),
-        F.explode(counts).alias("term", "term_count"),
+        counts.alias("counts"),
+    )
+    entries = (
+        entries.select("*", F.explode_outer("counts").alias("term", "term_count"))
+        .withColumn("term", F.xxhash64("scope", "term"))
+        .drop("scope", "counts")
+    )
+    rarest_first = Window.partitionBy("kind").orderBy("count", "term").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    rarest_first = Window.partitionBy("kind").orderBy("count", "term")
     square = F.col("term_count").cast("double") * F.col("term_count")
     skipped = F.sum(square).over(rarest_first) - square
     # ``share`` bounds the title's factor if this is the rarest term that it shares.
     entries = materialize(
-        entries.join(entries.groupBy("scope", "term").count(), ["scope", "term"])
+        entries.join(materialize(entries.groupBy("term").count().where("count > 1")), "term", "left")
         .withColumn("share", _best_share(F.col("mass") - skipped, skipped))
-        .where(F.col("count") > 1)
+        .dropna(subset="count")
     )
 
     # Short titles meet in lane 0, on their rare terms. The term limit can lift a long title above
@@ -162,13 +171,13 @@ def _title_candidates(kinds: DataFrame) -> DataFrame:
 
     def side(name: str, lanes: Column) -> DataFrame:
         payload = F.struct("kind", "share", "genres", "title_bar").alias(name)
-        return entries.select("scope", "term", F.explode(lanes).alias("lane"), payload)
+        return entries.select("term", F.explode(lanes).alias("lane"), payload)
 
     a, b = F.col("a"), F.col("b")
     meetings = tiled_join(
         side("a", F.when(is_short, in_prefix).otherwise(reachable)),
         side("b", F.array_append(in_prefix, own_class)),
-        ["scope", "term", "lane"],
+        ["term", "lane"],
         "a.kind",
         "b.kind",
     )

@@ -6,10 +6,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from filmloom.sources import files
-from filmloom.sources.outputs import Output, marking_writer
+from filmloom.sources.outputs import CHANGES, Output, marking_writer
 from filmloom.sources.schema_file import read_schema_file
 from filmloom.sources.tables import literal_table
 
@@ -56,7 +55,7 @@ class GenreFolders:
         The new version holds only those folders, and the rest stay where they are. A folder that
         gets no rows is written empty, so it no longer yields any film.
         """
-        version = self.output.next_version(changes=True)
+        version = self.output.next_version(CHANGES)
         for name, (_, folder) in self._current_folders().items():
             if name in names:
                 files.make_folder(self.spark, f"{version}/{folder}")

@@ -3,23 +3,28 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.sources.outputs import Output, marking_writer, write_table
+from filmloom.scaling.ranking import first_per_group
+from filmloom.sources import files
+from filmloom.sources.outputs import CHANGES, FOLDED, Output, marking_writer, write_table
+
+# The whole table is written again only once its updates have grown to this share of its size.
+_REWRITE_SHARE = 0.2
 
 
 class KeyedTable:
     """Parquet rows under non-null keys, where a later row replaces the one with its key.
 
-    An update writes only its own rows. After ``compact_after`` updates they are folded into a
-    new whole version, so reads stay cheap. There must be one writer at a time.
+    An update writes only its own rows. After ``fold_after`` updates they are folded into one, so
+    reads stay cheap. There must be one writer at a time.
     """
 
-    def __init__(self, output: Output, keys: Sequence[str], compact_after: int = 16):
+    def __init__(self, output: Output, keys: Sequence[str], fold_after: int = 16):
         self.output = output
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.fold_after = fold_after
         self._schema = None
 
     def replace(self, rows: DataFrame) -> None:
@@ -31,16 +36,21 @@ class KeyedTable:
         if not self.output.is_complete():
             self.replace(rows)
             return
-        marking_writer(rows).parquet(self.output.next_version(changes=True))
-        if len(self.output.layers()) > self.compact_after:
-            self.replace(self.read())
+        marking_writer(rows).parquet(self.output.next_version(CHANGES))
+        base, *updates = self.output.layers()
+        if len(updates) >= self.fold_after:
+            spark, folded = self.output.spark, self.output.next_version(FOLDED)
+            marking_writer(self._newest_rows(updates)).parquet(folded)
+            if files.size_of(spark, folded) > files.size_of(spark, base) * _REWRITE_SHARE:
+                self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The current rows. Later updates do not affect the result."""
-        base, *updates = map(self._read_layer, self.output.layers())
+        whole, *updates = self.output.layers()
+        base = self._read_layer(whole)
         if not updates:
             return base
-        latest = updates[0] if len(updates) == 1 else self._newest_rows(updates)
+        latest = self._newest_rows(updates)
         return base.join(latest, self.keys, "left_anti").select(base.columns).unionByName(latest)
 
     def _read_layer(self, folder: str) -> DataFrame:
@@ -48,12 +58,10 @@ class KeyedTable:
         self._schema = self._schema or reader.parquet(folder).schema
         return reader.schema(self._schema).parquet(folder)
 
-    def _newest_rows(self, updates: Sequence[DataFrame]) -> DataFrame:
+    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
+        updates = [self._read_layer(folder) for folder in folders]
+        if len(updates) == 1:
+            return updates[0]
         numbered = (rows.withColumn("_update", F.lit(n)) for n, rows in enumerate(updates))
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_update"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_update", "_age")
-        )
+        history = reduce(DataFrame.unionByName, numbered)
+        return first_per_group(history, self.keys, [F.desc("_update")]).drop("_update")

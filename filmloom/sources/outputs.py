@@ -4,7 +4,8 @@ An output is a folder of numbered versions (``v000001``, ``v000002``, ...). A ve
 once Spark has marked it ``_SUCCESS``, and nothing is ever overwritten or deleted. So a job that
 stops leaves the earlier version readable, and the stored files alone tell what is finished.
 
-A version named ``v000003-changes`` is not a whole copy: it amends the versions before it.
+A version named ``v000003-changes`` is not a whole copy: it amends the versions before it. One named
+``v000019-folded`` holds all the amendments since the last whole version, in their place.
 """
 
 import re
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmloom.sources import files
 
-_CHANGES = "-changes"
-_VERSION_NAME = re.compile(rf"v([0-9]+)(?:{_CHANGES})?")
+WHOLE, CHANGES, FOLDED = "", "-changes", "-folded"
+_VERSION_NAME = re.compile(rf"v([0-9]+)(|{CHANGES}|{FOLDED})")
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
@@ -35,15 +36,21 @@ class Output:
 
     def _versions(self) -> list[tuple[int, str]]:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return sorted((int(match[1]), f"{self.path}/{match[0]}") for match in matches if match)
+        return sorted((int(match[1]), match[2]) for match in matches if match)
+
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self.path}/v{number:06d}{kind}"
 
     def _finished_layers(self) -> list[str]:
-        layers = []
-        for _, folder in reversed(self._versions()):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+        layers, wanted = [], {WHOLE, CHANGES, FOLDED}
+        for number, kind in reversed(self._versions()):
+            folder = self._folder(number, kind)
+            if kind in wanted and files.exists(self.spark, f"{folder}/_SUCCESS"):
                 layers.insert(0, folder)
-                if not folder.endswith(_CHANGES):
+                if kind == WHOLE:
                     return layers
+                if kind == FOLDED:
+                    wanted = {WHOLE}
         return []
 
     def is_complete(self) -> bool:
@@ -61,10 +68,10 @@ class Output:
         """The folder of the newest finished whole version."""
         return self.layers()[0]
 
-    def next_version(self, changes: bool = False) -> str:
+    def next_version(self, kind: str = WHOLE) -> str:
         """The folder for the next write, numbered after all others, finished or not."""
         number = max((number for number, _ in self._versions()), default=0) + 1
-        return f"{self.path}/v{number:06d}{_CHANGES if changes else ''}"
+        return self._folder(number, kind)
 
 
 def write_table(rows: DataFrame, output: Output) -> DataFrame:

@@ -9,15 +9,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from filmloom.sources.outputs import Output, marking_writer
 
 Report = dict[str, DataFrame]
 
 
-def write_report(report: Report, output: Output) -> None:
-    """Publish all sections, adding the time of writing to the summary as ``generated_at``."""
+def write_report(report: Report, output: Output) -> Report:
+    """Publish all sections, stamping the summary with ``generated_at``, and read them back."""
     summary = report["summary"].withColumn("generated_at", F.current_timestamp())
     entry = F.to_variant_object(F.struct("*")).alias("entry")
     sections = [
@@ -25,6 +25,11 @@ def write_report(report: Report, output: Output) -> None:
         for name, rows in {**report, "summary": summary}.items()
     ]
     marking_writer(reduce(DataFrame.union, sections)).json(output.next_version())
+    lines = _lines(output)
+    return {
+        name: _parsed(lines.where(F.col("section") == name), rows.schema).drop("section")
+        for name, rows in report.items()
+    }
 
 
 def read_entries(output: Output, fields: str) -> DataFrame:
@@ -32,5 +37,12 @@ def read_entries(output: Output, fields: str) -> DataFrame:
 
     A field that an entry does not have is null.
     """
-    schema = StructType().add("section", StringType()).add("entry", StructType.fromDDL(fields))
-    return output.spark.read.schema(schema).json(output.current()).select("section", "entry.*")
+    return _parsed(_lines(output), fields)
+
+
+def _lines(output: Output) -> DataFrame:
+    return output.spark.read.schema("section string, entry string").json(output.current())
+
+
+def _parsed(lines: DataFrame, fields: StructType | str) -> DataFrame:
+    return lines.withColumn("entry", F.from_json("entry", fields)).select("section", "entry.*")

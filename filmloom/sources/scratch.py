@@ -1,13 +1,24 @@
-"""Intermediate tables in the folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Intermediate tables in the folder that the cluster names in ``spark.checkpoint.dir``.
+
+A scratch table is removed when its :func:`scratch_scope` ends, or else when the application does.
+These tables are the only files that the library ever removes.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list | None] = ContextVar("tables_in_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,6 +37,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_shared_folder(spark)}/filmloom-{application}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end. Publish results before then."""
+    tables = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for file_system, table in tables:
+            file_system.delete(table, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table.
 
@@ -35,6 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    file_system, table = files.locate(spark, path)
+    if (scope := _tables_in_scope.get()) is None:
+        file_system.deleteOnExit(table)
+    else:
+        scope.append((file_system, table))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from filmloom.sources import files
 from filmloom.sources.keyed_table import KeyedTable
 from filmloom.sources.outputs import Output
+from filmloom.sources.scratch import scratch_scope
 from filmloom.sources.tables import literal_table
 
 
@@ -50,8 +51,12 @@ def for_each_batch(
     read: Callable[[], DataFrame],
 ) -> StreamJob:
     """Hand each batch to ``apply``, which must be safe to repeat: a restart may resend one."""
-    writer = _resumable(stream, output).outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda batch, _: apply(batch)), read)
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
+    return StreamJob(_resumable(stream, output).outputMode("update").foreachBatch(process), read)
 
 
 def upsert_aggregates(stream: DataFrame, output: Output, keys: Sequence[str]) -> StreamJob:

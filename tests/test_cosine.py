@@ -112,8 +112,8 @@ def test_approximate_lists_hold_nearly_all_true_neighbours(approximated):
     assert hits >= 0.9 * (best >= 0.5).sum()
 
 
-@pytest.mark.parametrize(("threshold", "batch_rows"), [(0.3, 40), (0.8, 60), (1.0, 1_000)])
-def test_groups_made_in_many_passes_equal_a_visit_in_order(awkward_films, threshold, batch_rows):
+@pytest.mark.parametrize("threshold, batch_rows", [(0.3, 40), (0.5, 60), (0.8, 60), (1.0, 1_000)])
+def test_groups_by_passes_or_by_pairs_equal_a_visit_in_order(awkward_films, threshold, batch_rows):
     options = {"columns": tfidf.GROUP_COLUMNS, "bigrams": False}
     lines, cosines = cosine_matrix(awkward_films, STOP_WORDS, **options)
     grouped, leaders, expected = set(), 0, []

@@ -97,7 +97,8 @@ def test_greedy_leaders_are_those_of_a_visit_in_order(graph):
         if not others & leaders:
             leaders.add(node)
     size = edges.count()
-    found = graphs.greedy_leaders(edges, size, edges_per_sweep=size // 4)
+    nodes = edges.select(F.explode(F.array("low", "high"))).distinct()
+    found = graphs.greedy_leaders(nodes, edges, size, edges_per_sweep=size // 4)
     assert rows_of(found) == sorted(zip(leaders))
 
 

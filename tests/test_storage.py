@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.plans import catalog, reports
+from filmloom.session import run_together
 from filmloom.sources.genre_folders import GenreFolders
 from filmloom.sources.keyed_table import KeyedTable
 from filmloom.sources.outputs import read_table, write_table
 from filmloom.sources.reports import write_report
-from filmloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from filmloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from tests.comparing import files_in, rows_of
 
 
@@ -36,6 +37,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
+    shared = spark.conf.get(CHECKPOINT_SETTING)
+    materialize(spark.range(3))
+    before = files_in(shared)
+    with scratch_scope():
+        run_together(spark, {"table": lambda: materialize(spark.range(3))})
+        assert len(files_in(shared)) > len(before)
+    assert files_in(shared) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -64,15 +75,20 @@ def test_a_report_is_json_lines_with_real_numbers_nulls_and_a_time(films, output
     assert {"id": 1, "title": "É", "genres": None}.items() <= entries["films"].items()
 
 
-def test_a_keyed_table_keeps_the_latest_row_through_compaction(table, output):
+@pytest.mark.parametrize(("size", "is_rewritten"), [(2, True), (5_000, False)])
+def test_a_keyed_table_keeps_the_latest_rows_as_updates_are_folded(
+    table, output, size, is_rewritten
+):
     expected = {}
-    for step in range(6):
-        rows = {"always": step, f"only {step % 4}": step}
-        keyed = KeyedTable(output, ["key"], compact_after=3)
-        keyed.upsert(table(rows.items(), "key string, value int"))
+    updates = [{0: step, -(step % 4): step} for step in range(6)]
+    for rows in [{key: key for key in range(size)}, *updates]:
+        keyed = KeyedTable(output, ["key"], fold_after=3)
+        keyed.upsert(table(rows.items(), "key int, value int"))
         expected |= rows
-        assert rows_of(keyed.read()) == sorted(expected.items())
+        assert dict(keyed.read().collect()) == expected
         assert len(output.layers()) <= 3
+    assert keyed.read().count() == len(expected)
+    assert output.current().endswith("v000001") != is_rewritten
 
 
 def test_an_older_change_neither_undoes_an_edit_nor_revives_a_film(films, changes, output):
