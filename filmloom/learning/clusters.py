@@ -31,7 +31,8 @@ def cluster_films(
     sizes = assigned.groupBy("cluster").agg(
         F.sum("copies").alias("size"), F.min("vector_id").alias("first_line")
     )
-    entries = assigned.select("*", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+    each_term = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+    entries = assigned.select("*", each_term)
     means = materialize(
         entries.groupBy("cluster", "term")
         .agg(F.sum(F.col("weight") * F.col("copies")).alias("total"))

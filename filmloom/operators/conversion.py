@@ -34,7 +34,7 @@ def apply_schema(cells: DataFrame, schema: StructType) -> DataFrame:
 
 
 def profile_types(cells: DataFrame) -> DataFrame:
-    """For each text column, its cells counted by kind and the narrowest type that holds them all."""
+    """For each text column, its cells counted by kind and the narrowest type that holds them."""
     cell = F.col("cell")
     kind = (
         F.when(cell.isNull(), "null")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.films import decade
 from filmloom.functions.genres import genre_pieces, genre_tokens
-from filmloom.scaling.joins import with_totals
 from filmloom.scaling.ranking import top_per_group, top_rows
 
 TOP_ENTRIES = 10

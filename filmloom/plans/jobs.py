@@ -156,13 +156,14 @@ class CatalogJobs:
 
     def queries(self) -> dict[str, str]:
         """Store the eight standard reports, loading the catalog first if need be."""
-        return self._reports(standard_reports(self.director))
+        return self.write_reports(standard_reports(self.director))
 
     def similarity(self) -> dict[str, str]:
         """Store the four similarity reports, loading the catalog first if need be."""
-        return self._reports(similarity_reports(self.director, self.stop_words))
+        return self.write_reports(similarity_reports(self.director, self.stop_words))
 
-    def _reports(self, builders: Mapping[str, ReportBuilder]) -> dict[str, str]:
+    def write_reports(self, builders: Mapping[str, ReportBuilder]) -> dict[str, str]:
+        """Store any reports over the main dataset, given by output name."""
         return self._from_main_dataset(
             {name: partial(_write_report, builder) for name, builder in builders.items()}
         )

@@ -74,7 +74,7 @@ def load_deliveries(records: DataFrame, names: Sequence[str], output: Output) ->
 
 
 def quarantine(films: DataFrame, output: Output) -> dict[str, DataFrame]:
-    """Publish each row of an uncleaned table as ``accepted``, or as ``quarantined`` with reasons."""
+    """Publish each uncleaned row as ``accepted``, or as ``quarantined`` with reasons."""
     checked, passes = with_quarantine_reasons(films), F.col("reasons").isNull()
     accepted, quarantined = checked.where(passes).drop("reasons"), checked.where(~passes)
     return run_together(

@@ -74,8 +74,8 @@ def year_range_report(
 def custom_query_report(films: DataFrame, conditions: Sequence[filters.Condition] = ()) -> Report:
     """The films that meet all conditions, with all their columns."""
     found = filters.filter_conditions(films, conditions)
-    summary = found.agg(F.count("*").alias("total_films_found"))
-    return {"summary": summary.withColumns(_parameters(query_conditions=conditions)), "films": found}
+    total = found.agg(F.count("*").alias("total_films_found"))
+    return {"summary": total.withColumns(_parameters(query_conditions=conditions)), "films": found}
 
 
 def similar_films_report(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators import filters, sketches, statistics, trends
-from filmloom.operators.genre_membership import genre_mix_of_every_genre
+from filmloom.operators import genre_membership as membership
 from filmloom.operators.saved_queries import count_saved_query_matches
 from filmloom.plans import digests, jobs, reports
 from filmloom.queries.inputs import (
@@ -32,7 +32,7 @@ def genre_analysis(spark: SparkSession, data_dir: str, genre: str = "Action") ->
 
 def genre_analysis_every_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre analysis for each genre of the catalog."""
-    return genre_mix_of_every_genre(filled_films(spark, data_dir))
+    return membership.genre_mix_of_every_genre(filled_films(spark, data_dir))
 
 
 def director_analysis(spark: SparkSession, data_dir: str, director: str = "") -> DataFrame:
@@ -139,6 +139,38 @@ def similarity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.pattern_entries(output)
 
 
+def distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre of the catalog."""
+    return statistics.distinct_genres(filled_films(spark, data_dir))
+
+
+def genre_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre with every film whose genres text contains it."""
+    members = membership.genre_membership(filled_films(spark, data_dir))
+    return members.select("genre", "line_no", "id")
+
+
+def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each genre is listed in the whole catalog."""
+    return statistics.genre_distribution(filled_films(spark, data_dir)).drop("first_seen")
+
+
+def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's ten commonest genres."""
+    return statistics.top_genres(statistics.genre_distribution(filled_films(spark, data_dir)))
+
+
+def films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of films in every release year."""
+    return statistics.films_per_year(load_table(spark, data_dir, "films"))
+
+
+def top_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five decades with most films, and the genres of each."""
+    decades = statistics.decade_statistics(filled_films(spark, data_dir), strip=True)
+    return statistics.top_decades(decades)
+
+
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two genres are listed together, with the ten commonest pairs ranked."""
     pairs = statistics.genre_cooccurrence(load_table(spark, data_dir, "films"))

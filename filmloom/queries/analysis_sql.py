@@ -158,6 +158,24 @@ QUERY_JOB = "\nUNION ALL ".join(
     ]
 )
 
+DISTINCT_GENRES = f"SELECT DISTINCT genre FROM {_listed(MAIN)}"
+
+GENRE_MEMBERSHIP = f"""
+SELECT genre, line_no, id FROM {MAIN} JOIN ({DISTINCT_GENRES}) ON contains(genres, genre)"""
+
+GENRE_DISTRIBUTION = f"SELECT genre, occurrences FROM ({_genre_analysis(MAIN)})"
+
+TOP_GENRES = f"""
+SELECT top_rank, genre, occurrences FROM ({_genre_analysis(MAIN)}) WHERE top_rank > 0"""
+
+FILMS_PER_YEAR = """
+SELECT release_year, count(id) AS film_count FROM films WHERE release_year NOTNULL GROUP BY ALL"""
+
+TOP_DECADES = f"""
+SELECT {_top_rank("count(id) DESC, decade", limit=5)}, decade, count(id) AS film_count,
+    list_sort(list_distinct(flatten(list({sql.genre_list()})))) AS genre_pieces
+FROM {MAIN} WHERE decade IS NOT NULL GROUP BY decade QUALIFY top_rank > 0"""
+
 GENRE_COOCCURRENCE = f"""
 SELECT least(a.genre, b.genre) AS genre_a, greatest(a.genre, b.genre) AS genre_b,
     count(*) AS pair_count, {_top_rank("count(*) DESC, min((a.line_no, a.place, b.place))")}

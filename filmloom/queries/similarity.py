@@ -30,6 +30,12 @@ from filmloom.sources.reports import write_report
 from filmloom.sources.tables import load_stop_words, load_table
 
 
+def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words and word pairs of every film's title, director and genres, with their counts."""
+    films, stop_words = filled_films(spark, data_dir), load_stop_words(spark, data_dir)
+    return tfidf.postings(tfidf.documents(films, stop_words))
+
+
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms behind the similarity index, with their counts and idf."""
     docs = tfidf.documents(filled_films(spark, data_dir), load_stop_words(spark, data_dir))

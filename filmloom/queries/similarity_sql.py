@@ -8,7 +8,8 @@ from filmloom.queries.shared_sql import LATEST_CHANGES, MAIN
 _INDEX = sql.tfidf_tables(
     f"(SELECT '' AS scope, * FROM {MAIN})", "concat_ws(' ', title, director, genres)"
 )
-FIRST_LINES = "(SELECT id AS film_id, min(line_no) AS target FROM films WHERE id NOTNULL GROUP BY id)"
+FIRST_LINES = """(
+    SELECT id AS film_id, min(line_no) AS target FROM films WHERE id NOTNULL GROUP BY id)"""
 REQUESTS = f"""(
     SELECT * FROM (
         SELECT request_id, coalesce(film_id, 1) AS film_id, coalesce(top_n, 10) AS top_n,
@@ -27,6 +28,8 @@ def _rank(per: str, order: str) -> str:
     return f"CAST(row_number() OVER (PARTITION BY {per} ORDER BY {order}) AS INTEGER) AS match_rank"
 
 
+TEXT_TERMS = f"WITH {_INDEX} SELECT * EXCLUDE scope FROM counts"
+
 TFIDF_VOCABULARY = f"WITH {_INDEX} SELECT * EXCLUDE scope FROM vocabulary"
 
 TFIDF_VECTORS = f"WITH {_INDEX} SELECT * EXCLUDE scope FROM weights"
@@ -95,7 +98,7 @@ WHERE x.decade NOTNULL AND y.decade NOTNULL GROUP BY ALL"""
 
 
 def score_tables(pairs: str, films: str = MAIN) -> str:
-    """The table ``scores``: the rows of ``pairs``, whose ``target`` and ``other`` name two lines."""
+    """The table ``scores``: the rows of ``pairs``, whose ``target`` and ``other`` are lines."""
     return f"""
     profiles AS MATERIALIZED (
         SELECT line_no, {sql.lower("title")} AS title, director, release_year::BIGINT AS year,
@@ -107,14 +110,17 @@ def score_tables(pairs: str, films: str = MAIN) -> str:
         SELECT DISTINCT target, other FROM asked JOIN terms a ON a.line_no = target
         JOIN terms b ON b.line_no = other AND a.term = b.term),
     kept AS (
-        SELECT target, other, sum(x) AS in_a, sum(y) AS in_b, if(count(*) = 2, 1, 1 + ln(1.5)) AS idf
+        SELECT target, other, sum(x) AS in_a, sum(y) AS in_b,
+            if(count(*) = 2, 1, 1 + ln(1.5)) AS idf
         FROM (
             SELECT target, other, term, term_count AS x, 0 AS y
             FROM overlapping JOIN terms ON line_no = target
             UNION ALL
-            SELECT target, other, term, 0, term_count FROM overlapping JOIN terms ON line_no = other)
+            SELECT target, other, term, 0, term_count
+            FROM overlapping JOIN terms ON line_no = other)
         GROUP BY target, other, term
-        QUALIFY row_number() OVER (PARTITION BY target, other ORDER BY sum(x + y) DESC, term) <= 100),
+        QUALIFY row_number() OVER (
+            PARTITION BY target, other ORDER BY sum(x + y) DESC, term) <= 100),
     cosines AS (
         SELECT target, other, sum(in_a * in_b)
             / nullif(sqrt(sum(pow(in_a * idf, 2)) * sum(pow(in_b * idf, 2))), 0) AS cosine
@@ -177,7 +183,8 @@ SELECT film_id, bucket, count(*) AS film_count,
     CAST(sum(count(*)) OVER (PARTITION BY film_id ORDER BY bucket DESC) AS BIGINT)
         AS films_at_or_above
 FROM (
-    SELECT film_id, CAST(least(floor(similarity_score::DECIMAL(12, 9) * 10), 9) AS INTEGER) AS bucket
+    SELECT film_id,
+        CAST(least(floor(similarity_score::DECIMAL(12, 9) * 10), 9) AS INTEGER) AS bucket
     FROM scores WHERE similarity_score NOTNULL)
 GROUP BY film_id, bucket"""
 

@@ -52,4 +52,5 @@ _REQUESTS_AND_CHANGES = f"""(
 
 STREAM_SIMILAR_FILM_ALERTS = f"""
 WITH {score_tables(_REQUESTS_AND_CHANGES, _FILMS_AND_CHANGES)}
-SELECT request_id, change_id, id, similarity_score FROM scores WHERE similarity_score >= threshold"""
+SELECT request_id, change_id, id, similarity_score
+FROM scores WHERE similarity_score >= threshold"""

@@ -7,8 +7,9 @@ many.
 At the usual threshold a large share of all pairs is similar, so the pairs are never listed. Each
 pass picks the leaders among a bounded batch of the earliest ungrouped films, and then scores all
 films against just those leaders, in parallel. That is exact, and the first pass groups most films.
-At a high threshold it is the other way about: similar pairs are few and leaders many. Then the pairs
-are listed by the cosine join, and the leaders are found in their graph.
+
+At a high threshold it is the other way about: similar pairs are few and leaders many. Then the
+pairs are listed by the cosine join, and the leaders are found in their graph.
 """
 
 from collections.abc import Collection, Sequence

@@ -31,7 +31,7 @@ def _cosines(target_weights: DataFrame, film_weights: DataFrame) -> DataFrame:
 
 
 def cosine_search(requests: DataFrame, films: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """For each request, all cleaned films whose index cosine to its target reaches its threshold."""
+    """For each request, the cleaned films whose cosine to its target reaches its threshold."""
     requests = searches.with_defaults(requests)
     films = films.select("line_no", "id", *tfidf.INDEX_COLUMNS)
     targets = materialize(searches.targets_of(requests, films))

@@ -53,7 +53,7 @@ def match_tile(tile: pa.Table, threshold: float, best: int | None) -> Iterator[p
 
 
 def group_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Pick leaders among the films ``in_batch``, and give them their members among those ``at_home``.
+    """Pick leaders among the films ``in_batch``, and their members among those ``at_home``.
 
     A film at home that is still ungrouped afterwards gets a row without a leader.
     """

@@ -181,7 +181,9 @@ def _scorable_candidates(targets: DataFrame, films: DataFrame) -> DataFrame:
     """The ``count`` of each target's candidates that a missing year does not leave unscored."""
     year, target_year = F.col("release_year"), F.col("year")
     counts = F.struct(
-        F.count("*").alias("rows"), F.count(year).alias("dated"), F.count_if(year == 0).alias("zero")
+        F.count("*").alias("rows"),
+        F.count(year).alias("dated"),
+        F.count_if(year == 0).alias("zero"),
     )
 
     def scorable(rows: Column) -> Column:

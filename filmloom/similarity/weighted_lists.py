@@ -90,7 +90,7 @@ def _contenders(rows: DataFrame, top_n: int) -> DataFrame:
 
 
 def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: float) -> DataFrame:
-    """Ordered pairs of kinds that reach the threshold if their years agree, with the other parts."""
+    """Ordered pairs of kinds that can reach the threshold, with their score but for the year."""
     bar = threshold - scores.YEAR_WEIGHT - scores.SCORE_SLACK
     director_part = F.col("scope").isNotNull().cast("double")
     title_bar = bar - scores.GENRE_WEIGHT - director_part * scores.DIRECTOR_WEIGHT
@@ -125,41 +125,41 @@ def _best_share(shared: Column, unshared: Column) -> Column:
     return F.sqrt(shared / (shared + F.greatest(unshared, F.lit(0)) * scores.UNSHARED_IDF**2))
 
 
-def _title_candidates(kinds: DataFrame) -> DataFrame:
-    """Unordered pairs of kinds in one scope, each with itself too, that may reach the title bar."""
-    terms, bar = F.col("profile.terms"), F.col("title_bar")
+def _shared_title_terms(kinds: DataFrame) -> DataFrame:
+    """Each kind's title terms that another kind in its scope has too, hashed with the scope.
+
+    ``share`` bounds the title's factor in the cosine if this is the rarest term that it shares.
+    """
+    terms = F.col("profile.terms")
     # A title without terms can only match an equal title, so it serves as its own term.
     counts = F.when(F.size(terms) > 0, terms).otherwise(F.create_map("profile.title", F.lit(1)))
-    entries = kinds.select(
-        "kind",
-        "title_bar",
-        "profile.genres",
-        "scope",
-        F.size(counts).alias("size"),
-        sum_of_squares(F.map_values(counts)).alias("mass"),
-        counts.alias("counts"),
-    )
     entries = (
-        entries.select("*", F.explode_outer("counts").alias("term", "term_count"))
+        kinds.withColumns({"size": F.size(counts), "mass": sum_of_squares(F.map_values(counts))})
+        .select("*", "profile.genres", F.explode(counts).alias("term", "term_count"))
         .withColumn("term", F.xxhash64("scope", "term"))
-        .drop("scope", "counts")
-    )
-    rarest_first = Window.partitionBy("kind").orderBy("count", "term").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        .drop("scope", "profile")
     )
+    repeated = materialize(entries.groupBy("term").count().where("count > 1"))
+    rarer = Window.partitionBy("kind").orderBy("count", "term")
     square = F.col("term_count").cast("double") * F.col("term_count")
-    skipped = F.sum(square).over(rarest_first) - square
-    # ``share`` bounds the title's factor if this is the rarest term that it shares.
-    entries = materialize(
-        entries.join(materialize(entries.groupBy("term").count().where("count > 1")), "term", "left")
-        .withColumn("share", _best_share(F.col("mass") - skipped, skipped))
+    skipped = F.zeroifnull(F.sum(square).over(rarer.rowsBetween(Window.unboundedPreceding, -1)))
+    return (
+        entries.join(repeated, "term", "left")
+        .withColumn("skipped", skipped)
+        .withColumn("share", _best_share(F.col("mass") - F.col("skipped"), F.col("skipped")))
         .dropna(subset="count")
     )
 
-    # Short titles meet in lane 0, on their rare terms. The term limit can lift a long title above
-    # that bound, so it meets others on every term, in the lanes of the sizes that it can match.
-    size, is_short = F.col("size"), F.col("size") <= _SHORT_TITLE_TERMS
-    in_prefix = F.array_repeat(F.lit(0), (is_short & (F.col("share") >= bar)).cast("int"))
+
+def _lanes() -> tuple[Column, Column]:
+    """The lanes in which a title term seeks partners, and those in which it can be found.
+
+    Short titles meet in lane 0, on their rare terms only. The term limit can lift a long title
+    above that bound, so it seeks on every term, in the lane of each size of title it can match.
+    """
+    size, bar = F.col("size"), F.col("title_bar")
+    is_short = size <= _SHORT_TITLE_TERMS
+    if_rare = F.array_repeat(F.lit(0), (is_short & (F.col("share") >= bar)).cast("int"))
     own_class = F.least(F.length(F.bin(size)), F.lit(_LAST_SIZE_CLASS))
 
     def can_match(size_class: Column) -> Column:
@@ -167,25 +167,25 @@ def _title_candidates(kinds: DataFrame) -> DataFrame:
         kept = F.least(size, F.lit(scores.MAX_TITLE_TERMS))
         return _best_share(F.col("mass") - size + other_terms, kept - other_terms) >= bar
 
-    reachable = F.filter(F.sequence(F.lit(1), F.lit(_LAST_SIZE_CLASS)), can_match)
+    matchable = F.filter(F.sequence(F.lit(1), F.lit(_LAST_SIZE_CLASS)), can_match)
+    return F.when(is_short, if_rare).otherwise(matchable), F.array_append(if_rare, own_class)
 
-    def side(name: str, lanes: Column) -> DataFrame:
-        payload = F.struct("kind", "share", "genres", "title_bar").alias(name)
-        return entries.select("term", F.explode(lanes).alias("lane"), payload)
 
-    a, b = F.col("a"), F.col("b")
-    meetings = tiled_join(
-        side("a", F.when(is_short, in_prefix).otherwise(reachable)),
-        side("b", F.array_append(in_prefix, own_class)),
-        ["term", "lane"],
-        "a.kind",
-        "b.kind",
+def _title_candidates(kinds: DataFrame) -> DataFrame:
+    """Unordered pairs of kinds, each with itself too, whose titles and genres may be close."""
+    entries = materialize(_shared_title_terms(kinds))
+    payload = F.struct("kind", "share", "genres", "title_bar")
+    seekers, sought = (
+        entries.select("term", F.explode(lanes).alias("lane"), payload.alias(side))
+        for side, lanes in zip("ab", _lanes())
     )
+    a, b = F.col("a"), F.col("b")
     genre_loss = (1 - scores.genre_jaccard(a, b)) * (scores.GENRE_WEIGHT / scores.TITLE_WEIGHT)
     is_hopeful = (a["kind"] < b["kind"]) & (a["share"] * b["share"] - genre_loss >= a["title_bar"])
     ends = (a["kind"], b["kind"])
     return (
-        meetings.where((F.col("lane") > 0) | is_hopeful)
+        tiled_join(seekers, sought, ["term", "lane"], "a.kind", "b.kind")
+        .where((F.col("lane") > 0) | is_hopeful)
         .select(F.least(*ends).alias("kind_a"), F.greatest(*ends).alias("kind_b"))
         .union(kinds.select("kind", "kind"))
         .distinct()

@@ -38,9 +38,8 @@ def read_csv_cells(
     def read(header: str, paths: list[str]) -> DataFrame:
         names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
         schema = StructType([StructField(name, StringType()) for name in names])
-        rows = spark.read.csv(
-            paths, schema, escape='"', header=True, multiLine=multi_line, enforceSchema=not same_header
-        )
+        options = {"header": True, "multiLine": multi_line, "enforceSchema": not same_header}
+        rows = spark.read.csv(paths, schema, escape='"', **options)
         cells = (null_if_marker(column(name)).alias(name) for name in names)
         return rows.select(split.alias("_split"), *cells)
 

@@ -71,7 +71,7 @@ def maintain_director_statistics(feed: DataFrame, films: DataFrame, output: Outp
         before, updates = catalog.films(), materialize(catalog.updates_from(batch))
         arrived = changes.current_films(updates)
         replaced = before.join(updates, "id", "left_semi")
-        touched = materialize(replaced.select("director").union(arrived.select("director")).distinct())
+        touched = materialize(replaced.unionByName(arrived).select("director").distinct())
         stayed = before.join(touched, "director", "left_semi").join(updates, "id", "left_anti")
         # Rows without an id count as no film, and give a director who lost all a count of 0.
         after = stayed.unionByName(arrived).unionByName(touched, allowMissingColumns=True)

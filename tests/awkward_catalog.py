@@ -26,7 +26,7 @@ from filmloom.sources.tables import SCHEMAS
 STOP_WORDS = ["the", "of", "it", "and", "don't"]
 _WORDS = "Copper Lantern Winter Orchard Zebra curse 1917 the of Amélie ΟΔΟΣ 霧灯港 𝒜𝒜 ｚｚ x".split()
 _FILLER = [f"w{number}" for number in range(150)]
-_TITLES = [None, "", " ", "It", "it", " It", "The", "…", "\tCopper Lantern\xa0", "Zebra Zebra Zebra"]
+_TITLES = [None, "", " ", "It", "it", " It", "The", "…", "\tCopper Lantern\xa0", "Zebra Zebra"]
 _DIRECTORS = [
     *[HOUSE_PSEUDONYM] * 6, FEATURED_DIRECTOR, FEATURED_DIRECTOR, SECOND_DIRECTOR, None, "", "Zed",
     "Łuc Ö", "Unknown Director", HOUSE_PSEUDONYM.upper(), f"Zed, {FEATURED_DIRECTOR}",
@@ -40,8 +40,9 @@ _GENRES = [
 _YEARS = [None, 0, -1, 199, 1899, 1900, 1979, 2030, 2031, 2**31 - 1, *range(1988, 2013)]
 _RATINGS = [None, math.nan, -1.0, -0.0, 0.0, 100.0, math.inf, 8.0, 8.5, 7.25, 7.2501, 7.2502, 3.0]
 _NUMBER_CELLS = [
-    "1", "2", "7", " 12 ", "+3", "-4", "007", "2147483648", "9223372036854775808", "8.5", ".5", "9.",
-    "1e1", "1e999", "8d", "7,5", "92 min", "\t5", "٣", "0x1F", "Infinity", "NA", " NA", "", None,
+    "1", "2", "7", " 12 ", "+3", "-4", "007", "2147483648", "9223372036854775808", "8.5", ".5",
+    "9.", "1e1", "1e999", "8d", "7,5", "92 min", "\t5", "٣", "0x1F", "Infinity", "NA", " NA", "",
+    None,
 ]
 _DATE_CELLS = [
     "1999", " 2004 ", "0000", "199", "1999-03-31", " 2010-07-16 ", "2003-02-30", "0000-01-01",

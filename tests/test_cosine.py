@@ -69,8 +69,10 @@ def test_cutting_terms_into_many_tiles_changes_no_pair(awkward_films, vectors):
     assert sorted(tuple(sorted(pair)) for pair in within) == expected
 
     middle = sorted(ids)[len(ids) // 3]
-    sides = distinct.where(F.col("vector_id") < middle), distinct.where(F.col("vector_id") >= middle)
-    between = rows_of(cosine_join.similar_pairs_between(*sides, 0.4, strip=5), "vector_a", "vector_b")
+    is_low = F.col("vector_id") < middle
+    low, high = distinct.where(is_low), distinct.where(~is_low)
+    found = cosine_join.similar_pairs_between(low, high, 0.4, strip=5)
+    between = rows_of(found, "vector_a", "vector_b")
     assert between == [(a, b) for a, b in expected if a < middle <= b]
 
 

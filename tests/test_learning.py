@@ -52,7 +52,7 @@ def test_held_out_verdicts_do_not_shape_the_stored_model(judged, output):
     assert values_of(later, "p", "pair_id") == pytest.approx([0, 1], abs=0.01)
 
 
-@pytest.mark.parametrize(("verdict", "expected"), [(None, [0, 0.5]), (True, [1, 1]), (False, [0, 0])])
+@pytest.mark.parametrize("verdict, expected", [(None, [0, 0.5]), (True, [1, 1]), (False, [0, 0])])
 def test_no_verdicts_or_only_one_kind(judged, output, verdict, expected):
     pairs = verdicts.learn_pair_similarity(judged([verdict] * 2), output)
     assert values_of(pairs, "probability", "pair_id") == pytest.approx(expected, abs=0.01)

@@ -43,7 +43,8 @@ def test_year_zero_scores_nothing_and_a_missing_year_has_no_score(compare):
 
 
 def test_a_search_keeps_scores_that_equal_its_threshold(three_films):
-    twins = three_films.union(three_films.withColumns({"id": -F.col("id"), "line_no": -F.col("id")}))
+    negated = {"id": -F.col("id"), "line_no": -F.col("line_no")}
+    twins = three_films.union(three_films.withColumns(negated))
     assert rows_of(weighted.score_against_target(twins, [], 1, 1.0), "id", "rating") == [(-1, 0)]
 
 
