@@ -16,6 +16,8 @@ from filmloom.sources.scratch import materialize
 DEFAULT_CLUSTERS = 20
 _SEED = 1895
 _MAX_ITERATIONS = 25
+# Means that move less than this in a step take hardly any film from another cluster.
+_SETTLED = 0.01
 _VECTORS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
@@ -27,7 +29,7 @@ def cluster_films(
 
     Clusters are numbered from 0 by their lowest line. A row without a vector has neither value.
     """
-    assigned = _fill_empty_clusters(_k_means(vectors.vectors, clusters), clusters)
+    assigned = _fill_empty_clusters(_k_means(vectors, clusters), clusters)
     sizes = assigned.groupBy("cluster").agg(
         F.sum("copies").alias("size"), F.min("vector_id").alias("first_line")
     )
@@ -69,8 +71,8 @@ def _sparse_features() -> Column:
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
-    count = vectors.count()
+def _k_means(films: FilmVectors, clusters: int) -> DataFrame:
+    vectors, count = films.vectors, films.vector_count
     if count <= clusters:
         return top_rows(vectors, ["vector_id"], clusters, "cluster")
     # Seeding draws from each partition, so the layout must follow from the data alone.
@@ -81,6 +83,7 @@ def _k_means(vectors: DataFrame, clusters: int) -> DataFrame:
         k=clusters,
         seed=_SEED,
         maxIter=_MAX_ITERATIONS,
+        tol=_SETTLED,
         weightCol="copies",
         predictionCol="cluster",
     ).fit(examples)

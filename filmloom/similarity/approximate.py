@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.similarity import index
-from filmloom.similarity.cosine_join import similar_pairs, similar_pairs_between
+from filmloom.similarity.cosine_join import CosineJoin
 from filmloom.similarity.index import FilmVectors
 from filmloom.sources.scratch import materialize
 
 PROBE_FILMS = 20_000
 # Probing pays once the probes are at most one in this many films.
-_MIN_FILMS_PER_PROBE = 25
+_MIN_FILMS_PER_PROBE = 50
 # Only this part of the allowed loss is spent, which leaves the rest for the probes' sampling error.
 _BUDGET_SPENT = 0.5
 
@@ -35,11 +35,12 @@ def approx_similarity_index(
     if share >= 1:
         return index.similarity_index(films, threshold)
     probes, others = films.vectors.where(_is_probe(share)), films.vectors.where(~_is_probe(share))
-    probed = materialize(similar_pairs_between(probes, others, threshold))
+    probed = materialize(films.join(threshold).between(probes, others))
     row_counts = probed.join(others.withColumnRenamed("vector_id", "vector_b"), "vector_b")
-    min_mass = _affordable_mass(row_counts, F.col("copies"), probes, share, allowed_loss)
-    pairs = similar_pairs(others, threshold, min_mass).union(similar_pairs(probes, threshold))
-    return index.index_of_pairs(pairs.union(probed), films)
+    # The pairs of a rare hub are mostly drawn through one end only, and so seem half as many.
+    min_mass = _affordable_mass(row_counts, F.col("copies"), probes, share, allowed_loss / 2)
+    pairs = films.join(threshold, min_mass).within(others).union(probed)
+    return index.index_of_pairs(pairs.union(CosineJoin(threshold).within(probes)), films)
 
 
 def approx_nearest_neighbours(
@@ -61,7 +62,7 @@ def approx_nearest_neighbours(
 
 
 def _probe_share(films: FilmVectors) -> float:
-    share = PROBE_FILMS / max(films.vectors.count(), 1)
+    share = PROBE_FILMS / max(films.vector_count, 1)
     return share if share * _MIN_FILMS_PER_PROBE <= 1 else 1.0
 
 

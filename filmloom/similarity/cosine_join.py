@@ -1,19 +1,24 @@
 """An exact cosine threshold join of sparse unit vectors.
 
-Order a vector's terms from rare to common, and call the sum of its squared weights from one term
-onward its *mass* at that term. Two vectors can reach a cosine of ``t`` only if both have a mass of
-``t**2`` at the rarest term they share. So each is filed under just its first two or three terms,
-and common terms such as genres bring few films together. This is the prefix filter of Bayardo, Ma
-and Srikant (WWW 2007).
+Call a sum of a vector's squared weights a *mass*. Two vectors can reach a cosine of ``t`` only if
+each has a mass of ``t**2`` on the terms they share. With terms ordered from rare to common, only a
+vector's first two or three terms leave that much, so it is filed under just those, and common terms
+such as genres bring few films together. This is the prefix filter of Bayardo, Ma and Srikant
+(WWW 2007).
 
-The vectors under one term are cut into tiles of bounded size, however many there are. A task
-scores a tile in place and puts out only the matches, so candidate pairs are never shuffled.
+A thousand terms are too few keys for a very large catalog. There, each term is divided into *lanes*
+by the second rarest term that a pair could share. That about doubles the rows shuffled, and at the
+usual thresholds leaves a twentieth of the comparisons.
+
+The vectors of one lane are cut into tiles of bounded size, however many there are. A task scores a
+tile in place and puts out only the matches, so candidate pairs are never shuffled.
 
 A table of vectors has ``vector_id``, ``terms`` and ``weights``. A table of pairs has ``vector_a``,
-``vector_b``, ``similarity`` and the lesser ``mass`` of the two at their rarest shared term.
+``vector_b``, ``similarity`` and ``mass``: the most that could be demanded without losing the pair.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,100 +29,118 @@ from filmloom.functions.scores import SCORE_SLACK
 from filmloom.session import shuffle_partitions
 from filmloom.similarity.tiles import match_tile
 
-# A tile has about this many vectors on each side, which bounds a task's matrix to 64 MB.
-STRIP_VECTORS = 4_000
+_KEY = ["term", "lane"]
 _PAIR_SCHEMA = "vector_a bigint, vector_b bigint, similarity double, mass double"
+# Fewer lanes than this cost more than they save, and more than that save nothing further.
+_MIN_LANES, _MAX_LANES = 48, 256
+_VECTORS_PER_LANE = 30_000
 
 
-def similar_pairs(
-    vectors: DataFrame, threshold: float, min_mass: float = 0.0, strip: int = STRIP_VECTORS
-) -> DataFrame:
-    """Each pair of different vectors that reaches the threshold, once, in either order.
+@dataclass(frozen=True)
+class CosineJoin:
+    """A join at one threshold. Neither ``lanes`` nor ``strip`` changes its result.
 
-    A ``min_mass`` above the square of the threshold saves work and skips pairs of lower mass.
+    A tile has about ``strip`` vectors on each side; by default a task's matrix stays under 64 MB.
+    A ``min_mass`` above the square of the threshold saves work but may skip pairs of lower mass.
     """
-    entries = _prefixes(vectors, threshold, min_mass)
-    strips = F.ceil(F.count("*") / strip)
-    own, other = F.col("own"), F.col("other")
-    sizes = entries.groupBy("term").agg(strips.alias("own"), strips.alias("other"))
-    tiles = _to_strips(entries, sizes, own, other).withColumns(
-        {
+
+    threshold: float
+    min_mass: float = 0.0
+    lanes: int = 1
+    strip: int = 4_000
+
+    def __post_init__(self):
+        if not self.threshold > 0:
+            raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
+
+    @classmethod
+    def for_size(cls, vectors: int, threshold: float, min_mass: float = 0.0) -> "CosineJoin":
+        """A join with the number of lanes that suits so many vectors."""
+        lanes = min(vectors // _VECTORS_PER_LANE, _MAX_LANES)
+        return cls(threshold, min_mass, lanes if lanes >= _MIN_LANES else 1)
+
+    def within(self, vectors: DataFrame) -> DataFrame:
+        """Each pair of different vectors that reaches the threshold, once, in either order."""
+        entries = self._entries(vectors)
+        sizes = entries.groupBy(_KEY).agg(F.ceil(F.count("*") / self.strip).alias("strips"))
+        own, other = F.col("own"), F.col("other")
+        places = {
             "row": F.least(own, other),
             "column": F.greatest(own, other),
             "is_left": own <= other,
             "is_right": own >= other,
         }
-    )
-    return _match(tiles, threshold, best=None)
-
-
-def similar_pairs_between(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    best: int | None = None,
-    min_mass: float = 0.0,
-    strip: int = STRIP_VECTORS,
-) -> DataFrame:
-    """Each ``vector_a`` of the left and ``vector_b`` of the right that reach the threshold.
-
-    With ``best``, a tile gives each left vector only that many pairs, the most similar and then
-    the lowest ids. Its overall best are always among those.
-    """
-    is_left = F.col("is_left")
-    entries = _prefixes(
-        left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False))),
-        threshold,
-        min_mass,
-    )
-    sizes = entries.groupBy("term").agg(
-        F.ceil(F.count_if(is_left) / strip).alias("rows"),
-        F.ceil(F.count_if(~is_left) / strip).alias("columns"),
-    )
-
-    def by_side(on_left: str, on_right: str) -> Column:
-        return F.when(is_left, F.col(on_left)).otherwise(F.col(on_right))
-
-    shared = sizes.where(F.least("rows", "columns") > 0)
-    tiles = _to_strips(entries, shared, by_side("rows", "columns"), by_side("columns", "rows"))
-    tiles = tiles.withColumns(
-        {"row": by_side("own", "other"), "column": by_side("other", "own"), "is_right": ~is_left}
-    )
-    return _match(tiles, threshold, best)
-
-
-def _prefixes(vectors: DataFrame, threshold: float, min_mass: float) -> DataFrame:
-    """One row for each vector and each ``term`` at which it has enough ``mass``."""
-    if not threshold > 0:
-        raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
-
-    def entry(term: Column, place: Column) -> Column:
-        mass = 1 - sum_of_squares(F.slice("weights", 1, place))
-        return F.struct(term.alias("term"), mass.alias("mass"))
-
-    entries = vectors.select("*", F.inline(F.transform("terms", entry)))
-    return entries.where(F.col("mass") >= max(threshold**2, min_mass) - SCORE_SLACK)
+        tiles = _to_strips(entries, sizes, F.col("strips"), F.col("strips"))
+        return self._match(tiles.withColumns(places), best=None)
+
+    def between(self, left: DataFrame, right: DataFrame, best: int | None = None) -> DataFrame:
+        """Each ``vector_a`` of the left and ``vector_b`` of the right that reach the threshold.
+
+        With ``best``, a tile gives each left vector only that many pairs, the most similar and
+        then the lowest ids. Its overall best are always among those.
+        """
+        is_left = F.col("is_left")
+
+        def by_side(on_left: str, on_right: str) -> Column:
+            return F.when(is_left, F.col(on_left)).otherwise(F.col(on_right))
+
+        entries = self._entries(
+            left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+        )
+        sizes = entries.groupBy(_KEY).agg(
+            F.ceil(F.count_if(is_left) / self.strip).alias("rows"),
+            F.ceil(F.count_if(~is_left) / self.strip).alias("columns"),
+        )
+        places = {
+            "row": by_side("own", "other"),
+            "column": by_side("other", "own"),
+            "is_right": ~is_left,
+        }
+        shared = sizes.where(F.least("rows", "columns") > 0)
+        tiles = _to_strips(entries, shared, by_side("rows", "columns"), by_side("columns", "rows"))
+        return self._match(tiles.withColumns(places), best)
+
+    def _entries(self, vectors: DataFrame) -> DataFrame:
+        """Each vector under every ``term`` and ``lane`` that leave it enough ``mass``."""
+        needed = max(self.threshold**2, self.min_mass) - SCORE_SLACK
+        place, size, tails = F.col("place"), F.size("terms"), F.col("tails")
+        # tails[k] is the mass from place k onward. The last place stands for no second term.
+        masses = F.transform(
+            F.sequence(F.lit(1), size + 1), lambda k: sum_of_squares(F.slice("weights", k, size))
+        )
+
+        def lane_of(second: Column) -> Column:
+            mass = tails[place] - tails[place + 1] + tails[second]
+            return F.when(mass >= needed, F.coalesce(F.get("terms", second), F.lit(0)) % self.lanes)
+
+        lanes = F.array_distinct(F.transform(F.sequence(place + 1, size), lane_of))
+        return (
+            vectors.withColumn("tails", masses)
+            .select("*", F.posexplode("terms").alias("place", "term"))
+            .withColumn("mass", tails[place])
+            .where(F.col("mass") >= needed)
+            .withColumn("lane", F.explode(F.array_compact(lanes)) if self.lanes > 1 else F.lit(0))
+        )
+
+    def _match(self, tiles: DataFrame, best: int | None) -> DataFrame:
+        threshold, lanes, tile = self.threshold, self.lanes, [*_KEY, "row", "column"]
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return match_tile(pa.Table.from_batches(batches), threshold, lanes, best)
+
+        return (
+            tiles.select(*tile, "is_left", "is_right", "mass", "vector_id", "terms", "weights")
+            .repartition(shuffle_partitions(tiles.sparkSession), *tile)
+            .groupBy(tile)
+            .applyInArrow(match, _PAIR_SCHEMA)
+        )
 
 
 def _to_strips(entries: DataFrame, sizes: DataFrame, own: Column, other: Column) -> DataFrame:
     """Place each entry in one of ``own`` strips, and copy it for each of ``other`` strips."""
-    # There is one size for each term of a capped vocabulary.
-    sized = entries.join(F.broadcast(sizes), "term")
-    return sized.select(
+    # The sizes are bounded by the capped vocabulary times the lanes, whatever the catalog.
+    return entries.join(F.broadcast(sizes), _KEY).select(
         *entries.columns,
         (F.pmod(F.xxhash64("vector_id"), own) + 1).alias("own"),
         F.explode(F.sequence(F.lit(1), other)).alias("other"),
     )
-
-
-def _match(tiles: DataFrame, threshold: float, best: int | None) -> DataFrame:
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return match_tile(pa.Table.from_batches(batches), threshold, best)
-
-    tile = ["term", "row", "column"]
-    return (
-        tiles.select(*tile, "is_left", "is_right", "mass", "vector_id", "terms", "weights")
-        .repartition(shuffle_partitions(tiles.sparkSession), *tile)
-        .groupBy(tile)
-        .applyInArrow(match, _PAIR_SCHEMA)
-    )

@@ -23,7 +23,6 @@ from filmloom.scaling.graphs import greedy_leaders, undirected
 from filmloom.scaling.ranking import GROUP_LIMIT_SETTING, number_rows, top_per_group
 from filmloom.session import session_setting, shuffle_partitions
 from filmloom.similarity import tfidf
-from filmloom.similarity.cosine_join import similar_pairs
 from filmloom.similarity.index import FilmVectors
 from filmloom.similarity.tiles import group_tile
 from filmloom.sources.scratch import materialize, materialize_and_count
@@ -75,7 +74,7 @@ def similarity_groups(
 
 
 def _groups_from_join(films: FilmVectors, threshold: float) -> DataFrame:
-    above = similar_pairs(films.vectors, threshold).where(F.col("similarity") > threshold)
+    above = films.similar_pairs(threshold).where(F.col("similarity") > threshold)
     pairs, size = materialize_and_count(above.drop("mass"))
     nodes = films.vectors.select("vector_id")
     leaders = greedy_leaders(nodes, undirected(pairs, "vector_a", "vector_b"), size)
@@ -117,7 +116,7 @@ def _members_of_leaders(vectors: DataFrame, threshold: float, batch_rows: int) -
         with session_setting(spark, GROUP_LIMIT_SETTING, batch_rows):
             batch = top_per_group(ungrouped, ["_scope"], ["line_no"], batch_rows, "place")
             batch_ends = batch.groupBy("_scope").agg(F.max("line_no").alias("last"))
-            outcome, remaining = materialize_and_count(
+            outcome, _, remaining = materialize_and_count(
                 rows.join(batch_ends.join(sizes, "_scope"), "_scope")
                 .withColumn("in_batch", F.col("ungrouped") & (F.col("line_no") <= F.col("last")))
                 .withColumn("shard", F.explode(reach))
@@ -125,7 +124,7 @@ def _members_of_leaders(vectors: DataFrame, threshold: float, batch_rows: int) -
                 .repartition(shuffle_partitions(spark), "_scope", "shard")
                 .groupBy("_scope", "shard")
                 .applyInArrow(group_shard, schema),
-                where=is_ungrouped,
+                is_ungrouped,
             )
         passes.append(outcome.where(~is_ungrouped))
         if not remaining:

@@ -14,7 +14,7 @@ from filmloom.scaling.graphs import connected_components, undirected
 from filmloom.scaling.ranking import top_per_group
 from filmloom.session import shuffle_partitions
 from filmloom.similarity import tfidf
-from filmloom.similarity.cosine_join import similar_pairs, similar_pairs_between
+from filmloom.similarity.cosine_join import CosineJoin
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 INDEX_THRESHOLD = 0.8
@@ -31,6 +31,7 @@ class FilmVectors:
 
     vectors: DataFrame
     rows: DataFrame
+    vector_count: int
     has_hot_vectors: bool
 
     @classmethod
@@ -39,17 +40,17 @@ class FilmVectors:
         # Two 64-bit hashes stand in for a vector, so that rows are matched without reading it.
         digest = {f"_hash_{n}": F.xxhash64(F.lit(n), "terms", "weights") for n in range(2)}
         rows = materialize(tfidf.sparse_vectors(docs, vocabulary).withColumns(digest))
-        vectors, hot = materialize_and_count(
+        vectors, count, hot = materialize_and_count(
             rows.groupBy(*digest).agg(
                 F.min("line_no").alias("vector_id"),
                 F.count("*").alias("copies"),
                 F.first("terms").alias("terms"),
                 F.first("weights").alias("weights"),
             ),
-            where=F.col("copies") > COPIES_PER_STRIP,
+            F.col("copies") > COPIES_PER_STRIP,
         )
         rows = rows.join(vectors, list(digest)).select("line_no", "id", "vector_id", "copies")
-        return cls(vectors.drop(*digest), rows, hot > 0)
+        return cls(vectors.drop(*digest), rows, count, hot > 0)
 
     @classmethod
     def fit(cls, films: DataFrame, stop_words: Collection[str]) -> "FilmVectors":
@@ -57,6 +58,14 @@ class FilmVectors:
         docs = materialize(tfidf.documents(films, stop_words))
         return cls.of(docs, F.broadcast(tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS)))
 
+    def join(self, threshold: float, min_mass: float = 0.0) -> CosineJoin:
+        """A cosine join that suits this many vectors."""
+        return CosineJoin.for_size(self.vector_count, threshold, min_mass)
+
+    def similar_pairs(self, threshold: float) -> DataFrame:
+        """Each pair of different vectors that reaches the threshold."""
+        return self.join(threshold).within(self.vectors)
+
 
 def row_pairs(pairs: DataFrame, left: FilmVectors, right: FilmVectors) -> DataFrame:
     """Turn pairs of vectors into pairs of their rows, sharing a hot vector's among many tasks."""
@@ -102,7 +111,7 @@ def index_of_pairs(pairs: DataFrame, films: FilmVectors) -> DataFrame:
 
 def similarity_index(films: FilmVectors, threshold: float = INDEX_THRESHOLD) -> DataFrame:
     """Every pair of rows whose cosine reaches the threshold, once, the lower line first."""
-    pairs = index_of_pairs(similar_pairs(films.vectors, threshold), films)
+    pairs = index_of_pairs(films.similar_pairs(threshold), films)
     return pairs.where(F.col("similarity") >= threshold)
 
 
@@ -116,7 +125,7 @@ def nearest_rows(
         F.col("line_no").alias("neighbour_line"),
         F.col("id").alias("neighbour_id"),
     )
-    pairs = similar_pairs_between(vectors, films.vectors, threshold, depth, min_mass)
+    pairs = films.join(threshold, min_mass).between(vectors, films.vectors, best=depth)
     order = [-F.col("similarity"), "neighbour_line"]
     return top_per_group(pairs.join(first_rows, "vector_b"), ["vector_a"], order, depth, "place")
 
@@ -145,7 +154,7 @@ def similarity_families(
     films: DataFrame, vectors: FilmVectors, threshold: float = INDEX_THRESHOLD
 ) -> DataFrame:
     """Each row's family: all rows that chains of index pairs connect, named by its lowest line."""
-    links = undirected(similar_pairs(vectors.vectors, threshold), "vector_a", "vector_b")
+    links = undirected(vectors.similar_pairs(threshold), "vector_a", "vector_b")
     roots = connected_components(links).withColumnRenamed("node", "vector_id")
     linked = vectors.rows.join(roots, "vector_id", "left").select("line_no", "vector_id", "root")
     members = materialize(
@@ -168,7 +177,7 @@ def pairs_with_new_films(
     arrivals = new_films.withColumn("line_no", F.col("id"))
     new = FilmVectors.of(tfidf.documents(arrivals, stop_words), vocabulary)
     known = FilmVectors.of(tfidf.documents(films, stop_words), vocabulary)
-    pairs = row_pairs(similar_pairs_between(new.vectors, known.vectors, threshold), new, known)
+    pairs = row_pairs(new.join(threshold).between(new.vectors, known.vectors), new, known)
     return pairs.select("id_a", "line_b", "id_b", "similarity").toDF(
         "new_id", "line_no", "id", "similarity"
     )

@@ -2,53 +2,95 @@
 
 import sys
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from filmloom.functions.scores import SCORE_DECIMALS, SCORE_SLACK
+from filmloom.functions.scores import SCORE_DECIMALS
 
 # These functions travel with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # So few vectors use few terms between them, which keeps their matrix product nearly sparse.
-_BLOCK_ROWS = 32
+_BLOCK_ROWS = 64
+# More than single precision can be off by in a sum over the whole vocabulary.
+_SCREEN_ERROR = 1e-4
 
 
-def _as_columns(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The term ranks in use, and a matrix with a row for each and a column for each vector."""
-    terms, weights = tile["terms"].combine_chunks(), tile["weights"].combine_chunks()
-    ranks, rows = np.unique(terms.flatten(), return_inverse=True)
-    matrix = np.zeros((len(ranks), len(tile)))
-    matrix[rows, np.arange(len(tile)).repeat(terms.value_lengths())] = weights.flatten()
-    return ranks, matrix
+class _Vectors:
+    """A tile's vectors as runs of entries, and as a matrix with a column for each vector."""
 
+    def __init__(self, tile: pa.Table):
+        terms = tile["terms"].combine_chunks()
+        self.weights = tile["weights"].combine_chunks().flatten().to_numpy()
+        self.lengths = terms.value_lengths().to_numpy()
+        self.starts = np.append(0, self.lengths.cumsum())
+        self.ranks, self.rows = np.unique(terms.flatten(), return_inverse=True)
+        self.columns = np.arange(len(tile)).repeat(self.lengths)
+        self.matrix = np.zeros((len(self.ranks), len(tile)))
+        self.matrix[self.rows, self.columns] = self.weights
 
-def match_tile(tile: pa.Table, threshold: float, best: int | None) -> Iterator[pa.RecordBatch]:
-    """The left and right vectors that reach the threshold and share nothing rarer than ``term``."""
-    tile = tile.sort_by([("is_right", "descending"), ("mass", "descending")])
-    ids, masses, is_left, is_right = (
-        tile[name].to_numpy() for name in ("vector_id", "mass", "is_left", "is_right")
-    )
-    ranks, matrix = _as_columns(tile)
-    # Sharing a rarer term sinks a pair here, since it is found in the tile of that term.
-    signs = np.where(ranks > tile["term"][0].as_py(), -1e30, 1.0)
+    def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each pair's cosine and its two rarest shared terms, with 0 for none."""
+        lengths = self.lengths[a]
+        runs = lengths.cumsum() - lengths
+        entries = np.arange(lengths.sum()) + (self.starts[a] - runs).repeat(lengths)
+        rows = self.rows[entries]
+        products = self.weights[entries] * self.matrix[rows, b.repeat(lengths)]
+        shared = self.ranks[rows] * (products > 0)
+        first = np.maximum.reduceat(shared, runs)
+        second = np.maximum.reduceat(shared * (shared < first.repeat(lengths)), runs)
+        return np.add.reduceat(products, runs).round(SCORE_DECIMALS), first, second
+
+    def mass_from(self, vectors: np.ndarray, term: np.ndarray | int) -> np.ndarray:
+        """The squared weights of some vectors, summed from a term on to the commonest."""
+        keys, totals = self._running_mass
+        start = keys.searchsorted((vectors << 32) - term)
+        return totals[self.starts[vectors + 1]] - totals[start]
+
+    @cached_property
+    def _running_mass(self) -> tuple[np.ndarray, np.ndarray]:
+        ascending_keys = (self.columns << 32) - self.ranks[self.rows]
+        return ascending_keys, np.append(0, np.square(self.weights).cumsum())
 
+
+def _screen(tile: pa.Table, vectors: _Vectors, bar: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Left and right vectors whose cosine from the tile's term onward is roughly above the bar."""
+    masses, is_left, is_right = (tile[name].to_numpy() for name in ("mass", "is_left", "is_right"))
+    rough = vectors.matrix[: vectors.ranks.searchsorted(tile["term"][0].as_py()) + 1].astype("f4")
     for start in range((~is_left).sum(), len(tile), _BLOCK_ROWS):
-        end = start + _BLOCK_ROWS
-        used = np.flatnonzero(matrix[:, start:end].any(axis=1))
-        hopeful = (is_right & (masses * masses[start] >= threshold**2 - SCORE_SLACK))[:end].sum()
-        cosines = (matrix[used, start:end].T * signs[used]) @ matrix[used, :hopeful]
-        a, b = np.nonzero(cosines >= threshold - SCORE_SLACK)
-        similarity, a = cosines[a, b].round(SCORE_DECIMALS), a + start
-        kept = np.flatnonzero((similarity >= threshold) & (b < a))
-        if best and len(kept) > best:
-            kept = kept[np.lexsort((ids[b[kept]], -similarity[kept], a[kept]))]
+        end = min(start + _BLOCK_ROWS, len(tile))
+        used = np.unique(vectors.rows[vectors.starts[start] : vectors.starts[end]])
+        used = used[used < len(rough)]
+        hopeful = (is_right & (np.sqrt(masses * masses[start]) >= bar))[:end].sum()
+        cosines = rough[used, start:end].T @ rough[used, :hopeful]
+        a, b = np.divmod(np.flatnonzero(cosines >= bar), hopeful)
+        a += start
+        if (once := b < a).any():
+            yield a[once], b[once]
+
+
+def match_tile(
+    tile: pa.Table, threshold: float, lanes: int, best: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The left and right vectors that reach the threshold and whose pair belongs to this tile."""
+    tile = tile.sort_by([("is_right", "descending"), ("mass", "descending")])
+    term, lane, ids = tile["term"][0].as_py(), tile["lane"][0].as_py(), tile["vector_id"].to_numpy()
+    vectors = _Vectors(tile)
+    for a, b in _screen(tile, vectors, threshold - _SCREEN_ERROR):
+        cosine, first, second = vectors.compare(a, b)
+        kept = np.flatnonzero((cosine >= threshold) & (first == term) & (second % lanes == lane))
+        if best:
+            kept = kept[np.lexsort((ids[b[kept]], -cosine[kept], a[kept]))]
             kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
         if len(kept):
-            a, b = a[kept], b[kept]
-            columns = [ids[a], ids[b], similarity[kept], np.minimum(masses[a], masses[b])]
+            ends = np.stack([a[kept], b[kept]])
+            mass = vectors.mass_from(ends, term)
+            if lanes > 1:
+                mass += vectors.mass_from(ends, second[kept]) - vectors.mass_from(ends, term - 1)
+            columns = [*ids[ends], cosine[kept], mass.min(axis=0)]
             yield pa.record_batch(columns, ["vector_a", "vector_b", "similarity", "mass"])
 
 
@@ -60,7 +102,7 @@ def group_tile(tile: pa.Table, threshold: float) -> pa.Table:
     lines, in_batch, at_home, ungrouped = (
         tile[name].to_numpy() for name in ("line_no", "in_batch", "at_home", "ungrouped")
     )
-    _, matrix = _as_columns(tile)
+    matrix = _Vectors(tile).matrix
     members, leaders, similarities = [], [], []
     for film in np.flatnonzero(in_batch)[np.argsort(lines[in_batch])]:
         if ungrouped[film]:

@@ -67,9 +67,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Also count the rows, or those that meet a condition, as they are written."""
+def materialize_and_count(
+    rows: DataFrame, *conditions: Column
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The table, its number of rows, and how many meet each condition, counted while writing."""
     counter = Observation()
-    table = materialize(rows.observe(counter, F.count("*") if where is None else F.count_if(where)))
-    (count,) = counter.get.values()
-    return table, count
+    met = (F.count_if(condition).alias(f"met_{n}") for n, condition in enumerate(conditions))
+    return materialize(rows.observe(counter, F.count("*"), *met)), *counter.get.values()

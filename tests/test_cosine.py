@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from filmloom.operators.cleaning import fill_defaults
 from filmloom.queries import similarity as queries
 from filmloom.queries.inputs import filled_films, film_vectors
-from filmloom.similarity import approximate, cosine_join, groups, index, tfidf
+from filmloom.similarity import approximate, groups, index, tfidf
+from filmloom.similarity.cosine_join import CosineJoin
 from filmloom.sources.tables import load_stop_words
 from tests.awkward_catalog import STOP_WORDS
 from tests.brute_force import cosine_matrix
@@ -60,22 +61,32 @@ def test_a_film_with_many_copies_is_searched_once_and_listed_in_full(films):
     assert pairs.agg(F.count("*"), F.count_distinct("line_a", "line_b")).first() == (expected,) * 2
 
 
-def test_cutting_terms_into_many_tiles_changes_no_pair(awkward_films, vectors):
-    distinct = vectors.vectors
+@pytest.mark.parametrize("lanes", [1, 3, 64])
+def test_cutting_terms_into_lanes_and_tiles_changes_no_pair(awkward_films, vectors, lanes):
+    distinct, join = vectors.vectors, CosineJoin(0.4, lanes=lanes, strip=12)
     ids = set(values_of(distinct, "vector_id", "vector_id"))
     pairs = pairs_reaching(0.4, *cosine_matrix(awkward_films, STOP_WORDS))
     expected = [(a, b) for a, b, _ in pairs if {a, b} <= ids]
-    within = rows_of(cosine_join.similar_pairs(distinct, 0.4, strip=5), "vector_a", "vector_b")
+    within = rows_of(join.within(distinct), "vector_a", "vector_b")
     assert sorted(tuple(sorted(pair)) for pair in within) == expected
 
     middle = sorted(ids)[len(ids) // 3]
     is_low = F.col("vector_id") < middle
     low, high = distinct.where(is_low), distinct.where(~is_low)
-    found = cosine_join.similar_pairs_between(low, high, 0.4, strip=5)
-    between = rows_of(found, "vector_a", "vector_b")
+    between = rows_of(join.between(low, high), "vector_a", "vector_b")
     assert between == [(a, b) for a, b in expected if a < middle <= b]
 
 
+@pytest.mark.parametrize("lanes", [1, 64])
+def test_demanding_more_mass_loses_only_pairs_of_lower_mass(vectors, lanes):
+    def pairs(min_mass):
+        found = CosineJoin(0.4, min_mass, lanes).within(vectors.vectors).collect()
+        return {frozenset(pair[:2]): pair.mass for pair in found}
+
+    every, fewer = pairs(0.0), pairs(0.6)
+    assert {pair for pair, mass in every.items() if mass >= 0.6} <= set(fewer) < set(every)
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def approximated(request, spark):
     """The true cosines with the approximate pairs and lists: probed, or exact when this small."""
