@@ -73,6 +73,7 @@ def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
     present = stored.join(latest, "id", "left_semi")
     differences = present[entry].union(wanted[entry]).groupBy(entry).count().where("count = 1")
     names = differences.select(stored_name(F.col("genre"))).distinct()
+    # One name for each folder: no more than Spark lists in order to read or write them.
     touched = {row[0] for row in names.collect()}
     if touched:
         unchanged = folders.read(touched).join(latest, "id", "left_anti").select(stored.columns)

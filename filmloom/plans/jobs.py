@@ -5,6 +5,7 @@ that are not complete, so running it again after a stop finishes the work and re
 """
 
 import logging
+import re
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
@@ -62,7 +63,8 @@ def standard_reports(director: str) -> dict[str, ReportBuilder]:
     for genre in FEATURED_GENRES:
         builders[f"genre_analysis_{genre}"] = partial(reports.genre_report, genre=genre)
     builders["director_analysis"] = reports.director_report
-    builders[f"director_analysis_{director}"] = partial(reports.director_report, director=director)
+    name = re.sub(r"[][{}*?:/\\]", "_", f"director_analysis_{director}")
+    builders[name] = partial(reports.director_report, director=director)
     for start, end in YEAR_RANGES:
         builders[f"year_analysis_{start}_{end}"] = partial(
             reports.year_range_report, start_year=start, end_year=end
@@ -144,7 +146,7 @@ class CatalogJobs:
 
         def write_index(films: DataFrame, to: Output) -> None:
             vectors = FilmVectors.fit(films, self.stop_words)
-            write_table(similarity_index(vectors, self.index_threshold), to)
+            write_table(similarity_index(vectors, self.index_threshold).hint("rebalance"), to)
 
         return self._from_main_dataset(
             {

@@ -18,6 +18,7 @@ from filmloom.functions.base import once, sum_of_squares
 from filmloom.functions.genres import genre_set
 from filmloom.scaling.joins import spread, tiled_join
 from filmloom.scaling.ranking import first_per_group, top_per_group
+from filmloom.session import shuffle_partitions
 from filmloom.similarity import requests as searches
 from filmloom.similarity.weighted import answer_requests, scored_columns
 from filmloom.sources.scratch import materialize
@@ -188,5 +189,6 @@ def _title_candidates(kinds: DataFrame) -> DataFrame:
         .where((F.col("lane") > 0) | is_hopeful)
         .select(F.least(*ends).alias("kind_a"), F.greatest(*ends).alias("kind_b"))
         .union(kinds.select("kind", "kind"))
+        .repartition(shuffle_partitions(kinds.sparkSession), "kind_a", "kind_b")
         .distinct()
     )

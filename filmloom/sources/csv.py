@@ -26,7 +26,8 @@ def read_csv_cells(
     """Read CSV files as text columns named by each file's header, with null markers made null.
 
     Unless the files have a ``line_no`` column, records are numbered by file name and position.
-    In a file with CRLF line ends, a CRLF inside a field reads as LF.
+    Missing trailing fields are null and fields beyond the header are ignored. In a file with CRLF
+    line ends, a CRLF inside a field reads as LF.
 
     Two promises make large inputs cheaper. If no field holds a line break, turn ``multi_line``
     off and files are split among tasks. If all files have the same header, ``same_header`` saves

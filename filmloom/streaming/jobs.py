@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.films import is_implausible_year
 from filmloom.functions.genres import genre_tokens
 from filmloom.operators import changes, quality
+from filmloom.operators.cleaning import DEFAULTS
 from filmloom.operators.genre_membership import folder_membership
 from filmloom.operators.saved_queries import matching_query_ids, saved_query_chunks
 from filmloom.operators.statistics import director_statistics
@@ -62,7 +63,8 @@ def maintain_director_statistics(feed: DataFrame, films: DataFrame, output: Outp
     directors that it gives a film to or takes one from.
     """
     catalog = Catalog(output / "catalog")
-    catalog.start(films)
+    # This job's own copy of the catalog leaves out the long texts.
+    catalog.start(films.select("line_no", "id", "release_year", *DEFAULTS))
     table = KeyedTable(output / "rows", ["director"])
     if not table.output.is_complete():
         table.replace(director_statistics(catalog.films()))

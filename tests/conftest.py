@@ -23,8 +23,13 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "4g",
-        # Test tables are too small for the JVM's slower, optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        # Test tables are too small for large memory pages or the JVM's slow compiler to pay off.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=800m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

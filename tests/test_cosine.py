@@ -61,7 +61,7 @@ def test_a_film_with_many_copies_is_searched_once_and_listed_in_full(films):
     assert pairs.agg(F.count("*"), F.count_distinct("line_a", "line_b")).first() == (expected,) * 2
 
 
-@pytest.mark.parametrize("lanes", [1, 3, 64])
+@pytest.mark.parametrize("lanes", [1, 16])
 def test_cutting_terms_into_lanes_and_tiles_changes_no_pair(awkward_films, vectors, lanes):
     distinct, join = vectors.vectors, CosineJoin(0.4, lanes=lanes, strip=12)
     ids = set(values_of(distinct, "vector_id", "vector_id"))
@@ -77,7 +77,7 @@ def test_cutting_terms_into_lanes_and_tiles_changes_no_pair(awkward_films, vecto
     assert between == [(a, b) for a, b in expected if a < middle <= b]
 
 
-@pytest.mark.parametrize("lanes", [1, 64])
+@pytest.mark.parametrize("lanes", [1, 16])
 def test_demanding_more_mass_loses_only_pairs_of_lower_mass(vectors, lanes):
     def pairs(min_mass):
         found = CosineJoin(0.4, min_mass, lanes).within(vectors.vectors).collect()

@@ -8,18 +8,17 @@ from filmloom.plans import digests, jobs
 from filmloom.plans.jobs import BUILT, SKIPPED, CatalogJobs
 from filmloom.plans.loading import CsvCatalog
 from filmloom.sources.outputs import read_table
-from tests.comparing import files_in, rows_of
+from tests.comparing import files_in, rows_of, values_of
 
-# The films are made up for the test.
+# Five well-known films, with whole dates in the year column.
 CATALOG = """\
 id,title,release_year,genres,director,country,rating
-1,The Lattice,1999-03-31,"Action, Sci-Fi",Lena Varo,USA,8.7
-2,Deep Sleep,2010-07-16,"Action, Sci-Fi, Thriller",Colm Nerrin,USA,8.8
-3,Far Stars,2014-11-07,"Adventure, Drama, Sci-Fi",Colm Nerrin,USA,8.6
-4,Deep Sleep,2008-07-18,"Action, Sci-Fi, Thriller",Colm Nerrin,USA,9.0
-5,Keepsake,2000-09-05,"Mystery, Thriller",Colm Nerrin,USA,7.4
+1,The Matrix,1999-03-31,"Action, Sci-Fi",Lana Wachowski,USA,8.7
+2,Inception,2010-07-16,"Action, Sci-Fi, Thriller",Christopher Nolan,USA,8.8
+3,Interstellar,2014-11-07,"Adventure, Drama, Sci-Fi",Christopher Nolan,USA,8.6
+4,The Dark Knight,2008-07-18,"Action, Crime, Drama",Christopher Nolan,USA,9.0
+5,Memento,2000-09-05,"Mystery, Thriller",Christopher Nolan,USA,8.4
 """
-DIRECTOR = "Colm Nerrin"
 
 
 @pytest.fixture
@@ -32,30 +31,36 @@ def source(tmp_path):
 @pytest.fixture
 def run(source, output):
     paths = ["--csv", source.path, "--schema", source.schema_path, "--output", output.path]
-    return lambda command, *more: main([command, *paths, "--director", DIRECTOR, *more])
+    return lambda command, *more: main([command, *paths, *more])
 
 
 def test_all_writes_seventeen_outputs_and_a_second_run_touches_none(run, output):
     assert run("all") == 0
-    assert dict(rows_of(digests.output_sizes(output, DIRECTOR), "output_name", "amount")) == {
+    sizes = digests.output_sizes(output, jobs.FEATURED_DIRECTOR)
+    assert dict(rows_of(sizes, "output_name", "amount")) == {
         "films": 5,
         "main_dataset": 5,
         "genres": 13,
-        "similarity_index": 1,
+        "similarity_index": 0,
         "quality_report": 0,
         "genre_analysis": 5,
         "genre_analysis_Action": 3,
-        "genre_analysis_Drama": 1,
+        "genre_analysis_Drama": 2,
         "director_analysis": 5,
-        "director_analysis_Colm Nerrin": 4,
+        "director_analysis_Christopher Nolan": 4,
         "year_analysis_2000_2010": 3,
         "year_analysis_1990_2000": 2,
-        "custom_query_results": 2,
+        "custom_query_results": 3,
         "similar_films_1": 0,
-        "similar_films_2": 1,
+        "similar_films_2": 0,
         "recommendations": 5,
         "similarity_patterns": 5,
     }
+    picks = digests.similarity_report_entries(output).where("report = 'recommendations'")
+    assert values_of(picks, "id", order="entry_no") == [2, 3, 4, 5, 1]
+    main_dataset = read_table(output / "main_dataset")
+    assert values_of(main_dataset, "decade") == [1990, 2010, 2010, 2000, 2000]
+
     stored = files_in(output.path)
     assert run("all") == 0
     assert files_in(output.path) == stored
@@ -98,6 +103,10 @@ def test_a_missing_input_stops_the_run_before_it_writes(run, output, option, cap
     assert not files_in(output.path)
 
 
+def test_a_director_pattern_cannot_lead_a_report_out_of_its_folder():
+    assert "director_analysis_.._Nolan._" in jobs.standard_reports("../Nolan.*")
+
+
 def test_an_unknown_command_is_refused(run, source, output):
     with pytest.raises(SystemExit):
         run("everything")

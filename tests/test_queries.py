@@ -46,7 +46,7 @@ def comparisons(request, spark):
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, data): pool.submit(compare, name, request.getfixturevalue(data))
         for name, data in selected
