@@ -3,16 +3,17 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.plans import jobs
 from filmloom.scaling.ranking import number_rows
 from filmloom.sources.genre_folders import GenreFolders
 from filmloom.sources.outputs import Output, read_table
-from filmloom.sources.reports import read_entries
+from filmloom.sources.reports import read_sections
 
 ETL_OUTPUTS = ("films", "main_dataset", "genres", "similarity_index", "quality_report")
+_PATTERNS = "similarity_patterns"
 _LISTS_OF_FILMS = (
     *(f"similar_films_{search['film_id']}" for search in jobs.SEARCHES),
     "recommendations",
@@ -23,16 +24,25 @@ def _stack(parts: Iterable[DataFrame], *names: str) -> DataFrame:
     return reduce(DataFrame.union, parts).toDF(*names)
 
 
-def _entries(output: Output, reports: Iterable[str], fields: str) -> DataFrame:
-    named = (
-        read_entries(output / report, fields).withColumn("report", F.lit(report))
-        for report in reports
-    )
-    return reduce(DataFrame.union, named)
+def _total_films(output: Output, report: str) -> DataFrame:
+    fields = "total_films bigint, total_films_found bigint"
+    summary = read_sections(output / report, fields, "summary")
+    return summary.select(F.coalesce("total_films", "total_films_found"))
 
 
-def _is_summary() -> Column:
-    return F.col("section") == "summary"
+def _listed_films(output: Output, report: str) -> DataFrame:
+    fields = (
+        "match_rank int, pick_rank int, id bigint, title string, "
+        "similarity_score double, score double"
+    )
+    return read_sections(output / report, fields, "similar_films", "recommendations").select(
+        F.lit(report).alias("report"),
+        "section",
+        F.coalesce("match_rank", "pick_rank").alias("entry_no"),
+        "id",
+        F.col("title").alias("label"),
+        F.coalesce("similarity_score", "score").alias("amount"),
+    )
 
 
 def etl_rows(output: Output, name: str) -> DataFrame:
@@ -40,7 +50,7 @@ def etl_rows(output: Output, name: str) -> DataFrame:
     if name == "genres":
         return GenreFolders(output / name).read()
     if name == "quality_report":
-        return read_entries(output / name, "check_name string, status string").where(~_is_summary())
+        return read_sections(output / name, "status string", "validation_results")
     return read_table(output / name)
 
 
@@ -53,88 +63,65 @@ def etl_counts(output: Output) -> DataFrame:
     ]
     folders = etl_rows(output, "genres").groupBy("genre").count()
     totals = ["passed_checks", "failed_checks", "duplicate_rows"]
-    quality = (
-        read_entries(output / "quality_report", ", ".join(f"{name} bigint" for name in totals))
-        .where(_is_summary())
-        .unpivot([], totals, "item", "amount")
-    )
+    fields = ", ".join(f"{name} bigint" for name in totals)
+    summary = read_sections(output / "quality_report", fields, "summary")
+    quality = summary.unpivot([], totals, "item", "amount")
     counts += [folders.select(F.lit("genres"), "*"), quality.select(F.lit("quality_report"), "*")]
     return _stack(counts, "output_name", "item", "amount")
 
 
 def standard_report_entries(output: Output, director: str) -> DataFrame:
     """Each standard report's number of films, at rank 0, and its top ten."""
-    fields = (
-        "total_films bigint, total_films_found bigint, top_rank int, "
-        "genre string, occurrences bigint, director string, film_count bigint"
-    )
-    entries = _entries(output, jobs.standard_reports(director), fields)
-    label = F.when(_is_summary(), "total_films").otherwise(F.coalesce("genre", "director"))
-    return entries.where(_is_summary() | F.col("top_rank").isNotNull()).select(
-        "report",
-        F.zeroifnull("top_rank").alias("top_rank"),
-        label.alias("label"),
-        F.coalesce("total_films", "total_films_found", "occurrences", "film_count").alias("amount"),
-    )
+    fields = "top_rank int, genre string, occurrences bigint, director string, film_count bigint"
+    entry = ["top_rank", F.coalesce("genre", "director"), F.coalesce("occurrences", "film_count")]
+    parts = []
+    for report in jobs.standard_reports(director):
+        top = read_sections(output / report, fields, "top_genres", "top_directors_by_film_count")
+        total = _total_films(output, report).select(F.lit(0), F.lit("total_films"), "*")
+        parts.append(top.select(entry).union(total).select(F.lit(report), "*"))
+    return _stack(parts, "report", "top_rank", "label", "amount")
 
 
 def pattern_entries(report: Output) -> DataFrame:
     """The ranked sections and the yearly trend of a stored patterns report, each numbered."""
-    fields = (
-        "top_rank int, genre string, label string, director string, decade int, release_year int, "
-        "occurrences bigint, pair_count bigint, film_count bigint"
+    ranked = read_sections(
+        report,
+        "top_rank int, genre string, label string, director string, decade string, "
+        "occurrences bigint, pair_count bigint, film_count bigint",
+        "most_common_genres",
+        "genre_cooccurrences",
+        "top_directors_by_film_count",
+        "most_productive_decades",
+    ).select(
+        "section",
+        "top_rank",
+        F.coalesce("genre", "label", "director", "decade"),
+        F.coalesce("occurrences", "pair_count", "film_count"),
     )
-    entries = read_entries(report, fields)
-    number = F.coalesce("decade", "release_year").cast("string")
-    trend = entries.where(F.col("section") == "yearly_film_trend").drop("top_rank")
-    return (
-        entries.dropna(subset="top_rank")
-        .unionByName(number_rows(trend, ["release_year"], "top_rank"))
-        .select(
-            "section",
-            F.col("top_rank").cast("int").alias("entry_no"),
-            F.coalesce("genre", "label", "director", number).alias("label"),
-            F.coalesce("occurrences", "pair_count", "film_count").alias("amount"),
-        )
+    years = read_sections(report, "release_year int, film_count bigint", "yearly_film_trend")
+    trend = number_rows(years, ["release_year"], "number").select(
+        "section", F.col("number").cast("int"), F.col("release_year").cast("string"), "film_count"
     )
+    return _stack([ranked, trend], "section", "entry_no", "label", "amount")
 
 
 def similarity_report_entries(output: Output) -> DataFrame:
     """The matches, the picks and the patterns in the four stored similarity reports."""
-    fields = (
-        "match_rank int, pick_rank int, id bigint, title string, "
-        "similarity_score double, score double"
-    )
-    films = (
-        _entries(output, _LISTS_OF_FILMS, fields)
-        .where(~_is_summary())
-        .select(
-            "report",
-            "section",
-            F.coalesce("match_rank", "pick_rank").alias("entry_no"),
-            "id",
-            F.col("title").alias("label"),
-            F.coalesce("similarity_score", "score").alias("amount"),
-        )
-    )
-    name = "similarity_patterns"
-    patterns = pattern_entries(output / name).withColumn("report", F.lit(name))
+    films = reduce(DataFrame.union, (_listed_films(output, report) for report in _LISTS_OF_FILMS))
+    patterns = pattern_entries(output / _PATTERNS).withColumn("report", F.lit(_PATTERNS))
     return films.unionByName(patterns, allowMissingColumns=True)
 
 
 def output_sizes(output: Output, director: str) -> DataFrame:
     """One figure for each output of the three jobs: its rows, its films or its failed checks."""
-    sizes = []
+    figures = {}
     for name in ETL_OUTPUTS:
         counted = F.col("status") == "FAIL" if name == "quality_report" else F.lit(True)
-        sizes.append(etl_rows(output, name).agg(F.lit("etl"), F.lit(name), F.count_if(counted)))
-    for job, reports in (
-        ("queries", jobs.standard_reports(director)),
-        ("similarity", ["similarity_patterns"]),
-    ):
-        entries = _entries(output, reports, "total_films bigint, total_films_found bigint")
-        films = F.coalesce("total_films", "total_films_found")
-        sizes.append(entries.where(_is_summary()).select(F.lit(job), "report", films))
-    listed = _entries(output, _LISTS_OF_FILMS, "id bigint").groupBy("report")
-    sizes.append(listed.agg(F.count_if(~_is_summary())).select(F.lit("similarity"), "*"))
-    return _stack(sizes, "job", "output_name", "amount")
+        figures["etl", name] = etl_rows(output, name).agg(F.count_if(counted))
+    for report in jobs.standard_reports(director):
+        figures["queries", report] = _total_films(output, report)
+    for report in _LISTS_OF_FILMS:
+        figures["similarity", report] = _listed_films(output, report).agg(F.count("*"))
+    figures["similarity", _PATTERNS] = _total_films(output, _PATTERNS)
+    named = (figure.select(*map(F.lit, names), "*") for names, figure in figures.items())
+    return _stack(named, "job", "output_name", "amount")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmloom.sources import files
 
+COMPLETION_MARKER = "_SUCCESS"
 WHOLE, CHANGES, FOLDED = "", "-changes", "-folded"
 _VERSION_NAME = re.compile(rf"v([0-9]+)(|{CHANGES}|{FOLDED})")
 
@@ -45,7 +46,7 @@ class Output:
         layers, wanted = [], {WHOLE, CHANGES, FOLDED}
         for number, kind in reversed(self._versions()):
             folder = self._folder(number, kind)
-            if kind in wanted and files.exists(self.spark, f"{folder}/_SUCCESS"):
+            if kind in wanted and files.exists(self.spark, f"{folder}/{COMPLETION_MARKER}"):
                 layers.insert(0, folder)
                 if kind == WHOLE:
                     return layers

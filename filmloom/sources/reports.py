@@ -1,48 +1,41 @@
 """JSON reports.
 
 A report is a set of named sections, each a DataFrame, with a one-row ``summary`` for its totals
-and parameters. It is stored as JSON Lines of the form ``{"section": ..., "entry": {...}}``. The
-executors write all sections in one job, so a section may be as large as the catalog.
+and parameters. Each section is stored as JSON Lines in a folder ``section=<name>``. The executors
+write them, so a section may be as large as the catalog.
 """
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from filmloom.sources.outputs import Output, marking_writer
+from filmloom.session import run_together
+from filmloom.sources import files
+from filmloom.sources.outputs import COMPLETION_MARKER, Output
 
 Report = dict[str, DataFrame]
 
 
 def write_report(report: Report, output: Output) -> Report:
     """Publish all sections, stamping the summary with ``generated_at``, and read them back."""
-    summary = report["summary"].withColumn("generated_at", F.current_timestamp())
-    entry = F.to_variant_object(F.struct("*")).alias("entry")
-    sections = [
-        rows.select(F.lit(name).alias("section"), entry)
-        for name, rows in {**report, "summary": summary}.items()
-    ]
-    marking_writer(reduce(DataFrame.union, sections)).json(output.next_version())
-    lines = _lines(output)
-    return {
-        name: _parsed(lines.where(F.col("section") == name), rows.schema).drop("section")
-        for name, rows in report.items()
-    }
-
-
-def read_entries(output: Output, fields: str) -> DataFrame:
-    """A published report's entries, with their ``section`` and the ``fields`` given in DDL form.
-
-    A field that an entry does not have is null.
-    """
-    return _parsed(_lines(output), fields)
+    spark, version = output.spark, output.next_version()
+
+    def write(name: str) -> DataFrame:
+        rows, folder = report[name], f"{version}/section={name}"
+        stamp = {"generated_at": F.current_timestamp()} if name == "summary" else {}
+        rows.withColumns(stamp).write.json(folder, ignoreNullFields=False)
+        return spark.read.schema(rows.schema).json(folder)
 
+    stored = run_together(spark, {name: partial(write, name) for name in report})
+    files.write_text(spark, f"{version}/{COMPLETION_MARKER}", "")
+    return stored
 
-def _lines(output: Output) -> DataFrame:
-    return output.spark.read.schema("section string, entry string").json(output.current())
 
+def read_sections(output: Output, fields: str, *sections: str) -> DataFrame:
+    """Some sections of a published report, with their ``section`` and the ``fields`` (in DDL).
 
-def _parsed(lines: DataFrame, fields: StructType | str) -> DataFrame:
-    return lines.withColumn("entry", F.from_json("entry", fields)).select("section", "entry.*")
+    A field that a section does not have is null, and a section that is not there has no rows.
+    """
+    rows = output.spark.read.schema(f"{fields}, section string").json(output.current())
+    return rows.where(F.col("section").isin(*sections))

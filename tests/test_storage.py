@@ -68,13 +68,22 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, output):
 def test_a_report_is_json_lines_with_real_numbers_nulls_and_a_time(films, output):
     conditions = [{"column": "id", "operator": "in", "value": [1, None]}]
     write_report(reports.custom_query_report(films({"title": "É"}, {}), conditions), output)
-    text = "".join(path.read_text() for path in Path(output.current()).glob("*.json"))
-    entries = {line["section"]: line["entry"] for line in map(json.loads, text.splitlines())}
+    entries = {
+        path.parent.name.removeprefix("section="): json.loads(line)
+        for path in Path(output.current()).glob("*/*.json")
+        for line in path.read_text().splitlines()
+    }
     assert datetime.fromisoformat(entries["summary"].pop("generated_at"))
     assert entries["summary"] == {"query_conditions": conditions, "total_films_found": 1}
     assert {"id": 1, "title": "É", "genres": None}.items() <= entries["films"].items()
 
 
+def test_a_report_is_not_complete_until_all_its_sections_are(spark, output):
+    with pytest.raises(Exception, match="made to fail"):
+        write_report({"summary": spark.range(1), "films": failing(spark.range(1))}, output)
+    assert not output.is_complete()
+
+
 @pytest.mark.parametrize(("size", "is_rewritten"), [(2, True), (5_000, False)])
 def test_a_keyed_table_keeps_the_latest_rows_as_updates_are_folded(
     table, output, size, is_rewritten
