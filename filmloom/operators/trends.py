@@ -11,7 +11,7 @@ from filmloom.functions.genres import genre_set, genre_tokens
 from filmloom.operators.cleaning import first_listings
 from filmloom.operators.filters import filter_year_range
 from filmloom.scaling.ranking import number_rows
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 # The median is found among this many bands per rating point first, then inside its band.
 _BANDS_PER_POINT = 1_000
@@ -148,9 +148,9 @@ def genre_trends_by_decade(films: DataFrame) -> DataFrame:
 
 def frequent_genre_sets(films: DataFrame, min_films: int = 5, one_in: int = 1_000) -> DataFrame:
     """The sets of two or more genres shared by ``min_films`` rows and by one row in ``one_in``."""
-    total = max(films.count(), 1)
-    needed = max(min_films, math.ceil(total / one_in))
-    baskets = materialize(films.select(genre_set(F.coalesce("genres", F.lit(""))).alias("items")))
+    items = genre_set(F.coalesce("genres", F.lit("")))
+    baskets, rows = materialize_and_count(films.select(items.alias("items")))
+    total, needed = max(rows, 1), max(min_films, math.ceil(rows / one_in))
     # FP-growth takes a fraction; half a film of margin keeps it from missing the exact count.
     model = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0)).fit(baskets)
     return model.freqItemsets.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(

@@ -19,6 +19,7 @@ from filmloom.queries.inputs import (
 )
 from filmloom.scaling.joins import with_totals
 from filmloom.sources.reports import write_report
+from filmloom.sources.scratch import materialize
 from filmloom.sources.tables import load_stop_words, load_table
 
 
@@ -173,7 +174,7 @@ def top_decades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two genres are listed together, with the ten commonest pairs ranked."""
-    pairs = statistics.genre_cooccurrence(load_table(spark, data_dir, "films"))
+    pairs = materialize(statistics.genre_cooccurrence(load_table(spark, data_dir, "films")))
     ranks = statistics.top_genre_pairs(pairs).select("genre_a", "genre_b", "top_rank")
     return pairs.drop("first_seen").join(ranks, ["genre_a", "genre_b"], "left")
 

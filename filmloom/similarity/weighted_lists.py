@@ -1,11 +1,13 @@
 """The most similar films of every film in the catalog, by the weighted score.
 
-Above a threshold of 0.6, two films must have similar titles: quite similar ones if their
-directors differ, and somewhat similar ones if they are the same. So the catalog is searched in two
-ways, as a whole and within each director, both by a prefix filter on title terms.
-
-The search pairs *kinds* of film, each a title and a set of genres within one scope. Years and rows
-come in only afterwards, so copies and much-used titles do not multiply the pairs.
+The search pairs *kinds* of film, each a title and a set of genres, by a prefix filter on title
+terms. Years and rows come in only afterwards, so copies and much-used titles do not multiply the
+pairs.
+
+It takes up to four routes at once: within each director or across the catalog, and with titles or
+with all titles blanked. A route leaves out the parts that it ignores, so it never overstates a
+score, and every pair gets its true score on one of them. Above a threshold of 0.6 titles must be
+alike, and only the two routes with titles are needed.
 """
 
 from collections.abc import Collection
@@ -20,10 +22,9 @@ from filmloom.scaling.joins import spread, tiled_join
 from filmloom.scaling.ranking import first_per_group, top_per_group
 from filmloom.session import shuffle_partitions
 from filmloom.similarity import requests as searches
-from filmloom.similarity.weighted import answer_requests, scored_columns
+from filmloom.similarity.weighted import scored_columns
 from filmloom.sources.scratch import materialize
 
-_RESULT_COLUMNS = ("film_id", "match_rank", "line_no", "id", "similarity_score")
 # Two titles with no more terms than this are never cut to the term limit.
 _SHORT_TITLE_TERMS = scores.MAX_TITLE_TERMS // 2
 # Titles are classed by the binary digits of their number of terms; this class takes the rest.
@@ -34,49 +35,51 @@ def similar_films_for_all(
     films: DataFrame, stop_words: Collection[str], threshold: float = 0.7, top_n: int = 5
 ) -> DataFrame:
     """For every id among the cleaned films, exactly what a search for it would return."""
-    films = scored_columns(films)
-    if threshold <= 1 - scores.TITLE_WEIGHT + scores.SCORE_SLACK:
-        return _as_requests(films, stop_words, threshold, top_n)
-
-    # The scope is the director, or null for the catalog as a whole.
-    identity = F.struct("scope", F.lower("title"), genre_set(F.col("genres")))
-    rows = materialize(
-        spread(films)
-        .withColumn("scope", F.explode(F.array("director", F.lit(None))))
-        .withColumn("kind", F.unhex(F.md5(F.to_json(identity))))
-    )
-    targets = first_per_group(
-        rows.dropna(subset="id").withColumn("whole", F.col("scope").isNull()),
-        ["id", "whole"],
-        ["line_no"],
-    ).select(
+    rows = materialize(_on_each_route(scored_columns(films), threshold))
+    targets = first_per_group(rows.dropna(subset="id"), ["id", "route"], ["line_no"]).select(
         F.col("kind").alias("kind_a"),
         F.col("id").alias("film_id"),
         F.col("release_year").cast("bigint").alias("target_year"),
-        F.col("director").alias("target_director"),
     )
     year_part = scores.year_similarity(F.col("target_year"), F.col("release_year"))
     score = scores.rounded_score(F.col("base_score") + year_part * scores.YEAR_WEIGHT)
     matches = (
         targets.join(_similar_kinds(rows, stop_words, threshold), "kind_a")
         .join(_contenders(rows, top_n).withColumnRenamed("kind", "kind_b"), "kind_b")
-        .where(F.col("scope").isNotNull() | (F.col("director") != F.col("target_director")))
         .withColumn("similarity_score", score)
         .where(searches.is_candidate() & (F.col("similarity_score") >= threshold))
     )
     order = [-F.col("similarity_score"), "line_no"]
-    return top_per_group(matches, ["film_id"], order, top_n, "match_rank").select(*_RESULT_COLUMNS)
+    best = (
+        top_per_group(matches, ["film_id", "route"], order, top_n, "route_rank")
+        .repartition("film_id")
+        .groupBy("film_id", "line_no", "id")
+        .agg(F.max("similarity_score").alias("similarity_score"))
+    )
+    return top_per_group(best, ["film_id"], order, top_n, "match_rank").select(
+        "film_id", "match_rank", "line_no", "id", "similarity_score"
+    )
 
 
-def _as_requests(
-    films: DataFrame, stop_words: Collection[str], threshold: float, top_n: int
-) -> DataFrame:
-    """At thresholds where titles need not be alike, search for each film by all that it shares."""
-    requests = films.select("id").dropna().distinct()
-    requests = requests.select("id", "id", F.lit(threshold), F.lit(top_n))
-    requests = requests.toDF("request_id", "film_id", "similarity_threshold", "top_n")
-    answers = answer_requests(requests, films, stop_words)
-    return answers.withColumnRenamed("request_id", "film_id").select(*_RESULT_COLUMNS)
+def _on_each_route(films: DataFrame, threshold: float) -> DataFrame:
+    """Each film once per ``route`` that can reach the threshold, with its scope and kind."""
+    best_scores = {
+        "director, title": 1.0,
+        "title": 1 - scores.DIRECTOR_WEIGHT,
+        "director": 1 - scores.TITLE_WEIGHT,
+        "neither": 1 - scores.TITLE_WEIGHT - scores.DIRECTOR_WEIGHT,
+    }
+    routes = [name for name, best in best_scores.items() if threshold <= best + scores.SCORE_SLACK]
+    route = F.col("route")
+    scope = F.struct(route, F.when(route.contains("director"), F.col("director")).alias("director"))
+    identity = F.struct("scope", F.lower("title"), genre_set(F.col("genres")))
+    return (
+        spread(films)
+        .withColumn("route", F.explode(F.lit(routes).cast("array<string>")))
+        .withColumn("title", F.when(route.contains("title"), F.col("title")).otherwise(""))
+        .withColumn("scope", scope)
+        .withColumn("kind", F.unhex(F.md5(F.to_json(identity))))
+    )
 
 
 def _contenders(rows: DataFrame, top_n: int) -> DataFrame:
@@ -93,12 +96,11 @@ def _contenders(rows: DataFrame, top_n: int) -> DataFrame:
 def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: float) -> DataFrame:
     """Ordered pairs of kinds that can reach the threshold, with their score but for the year."""
     bar = threshold - scores.YEAR_WEIGHT - scores.SCORE_SLACK
-    director_part = F.col("scope").isNotNull().cast("double")
+    director_part = F.col("scope.route").contains("director").cast("double")
     title_bar = bar - scores.GENRE_WEIGHT - director_part * scores.DIRECTOR_WEIGHT
     kinds = materialize(
         first_per_group(rows, ["kind"], ["line_no"])
         .withColumn("title_bar", title_bar / scores.TITLE_WEIGHT)
-        .where(F.col("title_bar") <= 1)
         .select("kind", "scope", "title_bar", scores.film_profile(stop_words).alias("profile"))
     )
     a, b = F.col("a"), F.col("b")
@@ -112,7 +114,7 @@ def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: floa
         _title_candidates(kinds)
         .join(profiles.toDF("kind_a", "scope", "a"), "kind_a")
         .join(profiles.toDF("kind_b", "scope_b", "b"), "kind_b")
-        .where(F.col("scope").eqNullSafe(F.col("scope_b")))
+        .where(F.col("scope") == F.col("scope_b"))
         .select("kind_a", "kind_b", once(scores.weighted_sum(parts)).alias("base_score"))
         .where(F.col("base_score") >= bar)
     )
@@ -137,17 +139,18 @@ def _shared_title_terms(kinds: DataFrame) -> DataFrame:
     entries = (
         kinds.withColumns({"size": F.size(counts), "mass": sum_of_squares(F.map_values(counts))})
         .select("*", "profile.genres", F.explode(counts).alias("term", "term_count"))
-        .withColumn("term", F.xxhash64("scope", "term"))
+        .withColumns({"is_blank": F.col("term") == "", "term": F.xxhash64("scope", "term")})
         .drop("scope", "profile")
     )
     repeated = materialize(entries.groupBy("term").count().where("count > 1"))
     rarer = Window.partitionBy("kind").orderBy("count", "term")
     square = F.col("term_count").cast("double") * F.col("term_count")
     skipped = F.zeroifnull(F.sum(square).over(rarer.rowsBetween(Window.unboundedPreceding, -1)))
+    share = _best_share(F.col("mass") - F.col("skipped"), F.col("skipped"))
     return (
         entries.join(repeated, "term", "left")
         .withColumn("skipped", skipped)
-        .withColumn("share", _best_share(F.col("mass") - F.col("skipped"), F.col("skipped")))
+        .withColumn("share", F.when(F.col("is_blank"), 0.0).otherwise(share))
         .dropna(subset="count")
     )
 

@@ -12,12 +12,26 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from filmloom.functions.base import column, once
 from filmloom.functions.cells import null_if_marker
-from filmloom.scaling.ranking import number_blocks
+from filmloom.scaling.ranking import largest, number_blocks, number_rows
 from filmloom.sources import files
+from filmloom.sources.scratch import materialize
 
 # A comma and the field after it: quoted, with doubled quotes inside, or bare up to the next comma.
 # \G allows no gap between fields, and possessive repeats keep long fields off the regex stack.
 _FIELD_PATTERN = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
+# A record whose quotes all belong to quoted fields, so that counting them is sound.
+_STRICT_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\z))*+\z'
+# A quote that stays open for more lines than this is taken for a stray one.
+MAX_LINES_PER_RECORD = 10_000
+
+
+def _split_name() -> Column:
+    """A name for the file split that a row comes from, which sorts in reading order."""
+    return F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def _column_names(header: str) -> list[str]:
+    return [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
 
 
 def read_csv_cells(
@@ -33,16 +47,14 @@ def read_csv_cells(
     off and files are split among tasks. If all files have the same header, ``same_header`` saves
     the pass that compares them; a file that breaks this fails the read.
     """
-    files.require_input(spark, path, "CSV input")
-    split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
 
     def read(header: str, paths: list[str]) -> DataFrame:
-        names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
+        names = _column_names(header)
         schema = StructType([StructField(name, StringType()) for name in names])
         options = {"header": True, "multiLine": multi_line, "enforceSchema": not same_header}
         rows = spark.read.csv(paths, schema, escape='"', **options)
         cells = (null_if_marker(column(name)).alias(name) for name in names)
-        return rows.select(split.alias("_split"), *cells)
+        return rows.select(_split_name().alias("_split"), *cells)
 
     parts = (read(*group) for group in _paths_by_header(spark, path, same_header).items())
     table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -52,7 +64,49 @@ def read_csv_cells(
     return table.select(F.col("line_no").cast("bigint"), *fields)
 
 
+def read_huge_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_csv_cells`, for files with line breaks in fields that are too big for a task.
+
+    Spark reads such a file in one piece, as it cannot tell where a record starts. Here all tasks
+    read lines, and only the records that span lines are put together again. That needs one header
+    and strict quoting throughout; otherwise the read fails. ``line_no`` is the record's first line.
+    """
+    header, *other_headers = _paths_by_header(spark, path, same_header=False)
+    if other_headers:
+        raise ValueError(f"CSV files that are split must all have the same header: {path}")
+    names = _column_names(header)
+    lines = number_blocks(spark.read.text(path, lineSep="\n"), _split_name(), "_line")
+    parsed = parse_records(_join_lines(lines), [f"_{n}" for n in range(len(names))])
+    refusal = F.raise_error(F.format_string("Malformed CSV record at line %d", "_line"))
+    is_data = ~F.col("csv_text").isin("", header)
+    is_broken = (F.col("status") == "malformed") | ~F.col("csv_text").rlike(_STRICT_RECORD)
+    cells = {"line_no": F.col("_line")} | {name: F.col(f"_{n}") for n, name in enumerate(names)}
+    return (
+        parsed.where(F.when(is_broken, refusal).otherwise(is_data))
+        .select(*(cell.alias(name) for name, cell in cells.items()))
+        .withColumn("line_no", F.col("line_no").cast("bigint"))
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines as records: one with an odd number of quotes runs on to the next such."""
+    ends = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("_line")
+    spans = (
+        number_rows(ends, ["_line"], "number")
+        .groupBy(F.ceil(F.col("number") / 2).alias("span"))
+        .agg(F.min("_line").alias("first"), F.max("_line").alias("last"))
+    )
+    if largest(spans, F.col("last") - F.col("first")) >= MAX_LINES_PER_RECORD:
+        raise ValueError("The CSV input has a stray quote, so its files cannot be split")
+    owners = materialize(spans.withColumn("_line", F.explode(F.sequence("first", "last"))))
+    in_order = F.sort_array(F.collect_list(F.struct("_line", "value")))["value"]
+    joined = lines.join(owners, "_line").groupBy("first").agg(F.array_join(in_order, "\n"))
+    records = lines.join(owners, "_line", "left_anti").select("_line", "value").union(joined)
+    return records.select("_line", F.regexp_replace("value", r"\r\z", "").alias("csv_text"))
+
+
 def _paths_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
+    files.require_input(spark, path, "CSV input")
     text = spark.read.text(path)
     lines = text.where("_metadata.file_block_start = 0 AND value != ''").select(
         "_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial")

@@ -7,7 +7,7 @@ import pytest
 from filmloom.functions.cells import NULL_MARKERS
 from filmloom.plans.loading import CsvCatalog, load_deliveries, quarantine
 from filmloom.session import session_setting
-from filmloom.sources.csv import parse_records, read_csv_cells
+from filmloom.sources.csv import parse_records, read_csv_cells, read_huge_csv_cells
 from filmloom.sources.outputs import read_table
 from filmloom.sources.schema_file import read_schema_file
 from filmloom.sources.tables import load_table
@@ -49,6 +49,24 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
     assert rows_of(cells) == [(n, str(n)) for n in range(1, 3500)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_huge_file_is_split_even_inside_records(spark, tmp_path, line_end):
+    texts = ["plain", 'a "b",\n"c"', "\n" * 90 + "long", "both\r\nkinds\r", '"', "status,a.b\nx"]
+    rows = [(str(n), texts[n % len(texts)]) for n in range(300)]
+    path = write_csv(tmp_path / "a.csv", [["status", "a.b"], *rows, []], line_end)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+        cells = read_huge_csv_cells(spark, path)
+    assert cells.columns == ["line_no", "status", "a.b"]
+    assert [row[1:] for row in sorted(cells.collect())] == rows
+
+
+def test_splitting_refuses_stray_quotes_rather_than_merge_records(spark, tmp_path):
+    # The broken quoting is made up for the test.
+    (tmp_path / "a.csv").write_text('title,note\nThe 12" Single\nOther\nThe 7" Single\n')
+    with pytest.raises(Exception, match="Malformed CSV record at line 2"):
+        CsvCatalog(str(tmp_path), huge_files=True).read_typed(spark).collect()
+
+
 def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [["title", "director"], ["One", "Ann"]])
     write_csv(tmp_path / "b [2].csv", [["director", "rating", "title"], ["Bo", "7", "Two"]])

@@ -32,7 +32,12 @@ def deliver(awkward_dir, tmp_path):
     feed = pq.read_table(f"{awkward_dir}/film_feed.parquet")
     (tmp_path / "inbox").mkdir()
     halves = [feed[: len(feed) // 2], feed[len(feed) // 2 :]]
-    return lambda half: pq.write_table(halves[half], tmp_path / "inbox" / f"{half}.parquet")
+
+    def land(half):
+        pq.write_table(halves[half], tmp_path / "arriving")
+        (tmp_path / "arriving").rename(tmp_path / "inbox" / f"{half}.parquet")
+
+    return land
 
 
 @pytest.fixture
@@ -73,6 +78,19 @@ def test_a_batch_that_is_run_again_loses_and_doubles_nothing(
     assert_final(catch_up(job), job, awkward_dir)
 
 
+def test_a_running_job_takes_up_files_as_they_land(spark, deliver, output, tmp_path, awkward_dir):
+    job = jobs.count_daily_genres(read_feed(spark, str(tmp_path / "inbox")), output)
+    assert job.read().isEmpty()
+    query = job.start(every="100 milliseconds")
+    try:
+        for half in (0, 1):
+            deliver(half)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_final(job.read(), jobs.count_daily_genres, awkward_dir)
+
+
 def test_director_statistics_survive_a_stop_between_their_two_writes(
     deliver, catch_up, awkward_dir, monkeypatch
 ):

@@ -64,7 +64,7 @@ def all_scores(spark, awkward_dir):
     return rows_of(weighted.answer_requests(requests, films, STOP_WORDS).drop("title"))
 
 
-@pytest.mark.parametrize(("threshold", "top_n"), [(0.5, 3), (0.61, 400), (0.65, 2), (0.9, 5)])
+@pytest.mark.parametrize("threshold, top_n", [(0.0, 400), (0.5, 3), (0.61, 400), (0.9, 2)])
 def test_lists_for_all_films_equal_unpruned_searches(
     spark, awkward_dir, all_scores, threshold, top_n
 ):
