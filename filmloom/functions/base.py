@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,13 +19,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def once(value: Column) -> Column:
-    """Select a costly ``value`` so that later filters read it instead of computing it again.
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters read it instead of computing it again.
 
     Catalyst copies a projected expression into the filters and join conditions that use it, but
     it leaves the output of a generator alone.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def array_sum(numbers: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from filmloom.functions.cells import DECIMAL_PATTERN, INTEGER_PATTERN
 from filmloom.operators.filters import InvalidCondition, all_conditions, usable_conditions
+from filmloom.scaling.joins import spread
 from filmloom.sources.scratch import materialize
 from filmloom.sources.tables import literal_table
 
@@ -102,7 +103,7 @@ def count_saved_query_matches(
 
 
 def _count_matches(queries: Sequence[SavedQuery], films: DataFrame) -> DataFrame:
-    hits = films.select(F.explode(matching_query_ids(queries)).alias("query_id"))
+    hits = spread(films).select(F.explode(matching_query_ids(queries)).alias("query_id"))
     outcomes = [(query.query_id, query.status, query.skipped_conditions) for query in queries]
     total = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0)))
     return (

@@ -16,10 +16,13 @@ MAX_INLINE_NEEDLES = 256
 _GRAM_LENGTH = 3
 
 
-def spread(rows: DataFrame, key: str = "line_no") -> DataFrame:
-    """Give every core a share of a scan that has too few splits; leave a large scan as it is."""
+def spread(rows: DataFrame, key: Column | str = "line_no") -> DataFrame:
+    """Give every core a share of a small scan, and leave a large one as it is.
+
+    Spark cuts a small input into one split per core, but all its rows may lie in one row group.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
 
 
 def with_totals(rows: DataFrame, totals: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,7 @@ from filmloom.similarity.tiles import group_tile
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 GROUP_THRESHOLD = 0.3
+# From this threshold on, listing the pairs is cheaper than scoring against the leaders.
 _FEW_PAIRS_FROM = 0.55
 # The most films that one task picks leaders from, and about how many it scores against them.
 BATCH_ROWS = 4_000
@@ -116,16 +117,17 @@ def _members_of_leaders(vectors: DataFrame, threshold: float, batch_rows: int) -
         with session_setting(spark, GROUP_LIMIT_SETTING, batch_rows):
             batch = top_per_group(ungrouped, ["_scope"], ["line_no"], batch_rows, "place")
             batch_ends = batch.groupBy("_scope").agg(F.max("line_no").alias("last"))
-            outcome, _, remaining = materialize_and_count(
-                rows.join(batch_ends.join(sizes, "_scope"), "_scope")
-                .withColumn("in_batch", F.col("ungrouped") & (F.col("line_no") <= F.col("last")))
-                .withColumn("shard", F.explode(reach))
-                .withColumn("at_home", F.col("shard") == home)
-                .repartition(shuffle_partitions(spark), "_scope", "shard")
-                .groupBy("_scope", "shard")
-                .applyInArrow(group_shard, schema),
-                is_ungrouped,
-            )
+            open_scopes = materialize(batch_ends.join(sizes, "_scope"))
+        outcome, _, remaining = materialize_and_count(
+            rows.join(open_scopes, "_scope")
+            .withColumn("in_batch", F.col("ungrouped") & (F.col("line_no") <= F.col("last")))
+            .withColumn("shard", F.explode(reach))
+            .withColumn("at_home", F.col("shard") == home)
+            .repartition(shuffle_partitions(spark), "_scope", "shard")
+            .groupBy("_scope", "shard")
+            .applyInArrow(group_shard, schema),
+            is_ungrouped,
+        )
         passes.append(outcome.where(~is_ungrouped))
         if not remaining:
             return reduce(DataFrame.union, passes)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions import scores
-from filmloom.functions.base import once
+from filmloom.functions.base import with_costly
 from filmloom.functions.films import DEFAULT_YEAR
 from filmloom.operators.cleaning import first_listings
 from filmloom.operators.filters import film_by_id
@@ -27,8 +27,9 @@ def scored_columns(films: DataFrame, *more: Column | str) -> DataFrame:
     return films.select(*SCORED_COLUMNS, *more)
 
 
-def _score() -> Column:
-    return once(scores.weighted_similarity(F.col("target"), F.col("profile")))
+def _with_score(rows: DataFrame) -> DataFrame:
+    score = scores.weighted_similarity(F.col("target"), F.col("profile"))
+    return with_costly(rows, "similarity_score", score)
 
 
 def score_pairs(pairs: DataFrame, films: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -41,7 +42,8 @@ def score_pairs(pairs: DataFrame, films: DataFrame, stop_words: Collection[str])
     parts = scores.score_parts(F.col("a"), F.col("b"))
     score = scores.rounded_score(scores.weighted_sum({name: F.col(name) for name in parts}))
     return (
-        pairs.join(profiles.toDF("id_a", "a"), "id_a")
+        spread(pairs, F.struct(*pairs.columns))
+        .join(profiles.toDF("id_a", "a"), "id_a")
         .join(profiles.toDF("id_b", "b"), "id_b")
         .withColumns(parts)
         .select(*pairs.columns, *parts, score.alias("similarity_score"))
@@ -62,13 +64,14 @@ def score_against_target(
     films = scored_columns(films, rating)
     profile = scores.film_profile(stop_words)
     target = film_by_id(films, film_id).select(profile).scalar()
-    pair = F.struct(target.alias("target"), profile.alias("profile"))
     return (
         spread(films.where(~F.col("id").eqNullSafe(film_id)))
-        .select("*", F.inline(F.array(pair)))
+        .transform(with_costly, "target", target)
         .where(F.col("target").isNotNull())
-        .select(*films.columns, _score().alias("similarity_score"))
+        .transform(with_costly, "profile", profile)
+        .transform(_with_score)
         .where(F.col("similarity_score") >= threshold)
+        .drop("target", "profile")
     )
 
 
@@ -110,7 +113,7 @@ def _blocking_keys(profile: Column, floor: Column | None = None) -> Column:
 def index_targets(targets: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Store target films, which have ``film_id`` and ``floor``, under their blocking keys."""
     return materialize(
-        targets.select("film_id", "floor", once(scores.film_profile(stop_words)).alias("target"))
+        targets.select("film_id", "floor", scores.film_profile(stop_words).alias("target"))
         .withColumn("target_keys", _blocking_keys(F.col("target"), F.col("floor")))
         .withColumn("key", F.explode_outer("target_keys"))
     )
@@ -123,12 +126,12 @@ def match_targets(films: DataFrame, indexed: DataFrame, stop_words: Collection[s
     """
     lowest_shared = F.array_min(F.array_intersect("target_keys", "film_keys"))
     return (
-        films.withColumn("profile", once(scores.film_profile(stop_words)))
+        with_costly(films, "profile", scores.film_profile(stop_words))
         .withColumn("film_keys", _blocking_keys(F.col("profile")))
         .withColumn("key", F.explode_outer("film_keys"))
         .join(indexed, "key")
         .where(searches.is_candidate() & (F.col("key") == lowest_shared))
-        .withColumn("similarity_score", _score())
+        .transform(_with_score)
         .where(F.col("similarity_score") >= F.col("floor"))
         .select(*films.columns, "film_id", "similarity_score")
     )

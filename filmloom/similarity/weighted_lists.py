@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions import scores
-from filmloom.functions.base import once, sum_of_squares
+from filmloom.functions.base import sum_of_squares, with_costly
 from filmloom.functions.genres import genre_set
 from filmloom.scaling.joins import spread, tiled_join
 from filmloom.scaling.ranking import first_per_group, top_per_group
@@ -115,7 +115,7 @@ def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: floa
         .join(profiles.toDF("kind_a", "scope", "a"), "kind_a")
         .join(profiles.toDF("kind_b", "scope_b", "b"), "kind_b")
         .where(F.col("scope") == F.col("scope_b"))
-        .select("kind_a", "kind_b", once(scores.weighted_sum(parts)).alias("base_score"))
+        .transform(with_costly, "base_score", scores.weighted_sum(parts))
         .where(F.col("base_score") >= bar)
     )
     swapped = F.struct(F.col("kind_b").alias("kind_a"), F.col("kind_a").alias("kind_b"))

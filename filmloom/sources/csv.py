@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from filmloom.functions.base import column, once
+from filmloom.functions.base import column, with_costly
 from filmloom.functions.cells import null_if_marker
 from filmloom.scaling.ranking import largest, number_blocks, number_rows
 from filmloom.sources import files
@@ -65,7 +65,7 @@ def read_csv_cells(
 
 
 def read_huge_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_csv_cells`, for files with line breaks in fields that are too big for a task.
+    """As :func:`read_csv_cells`, for files too big for one task whose fields hold line breaks.
 
     Spark reads such a file in one piece, as it cannot tell where a record starts. Here all tasks
     read lines, and only the records that span lines are put together again. That needs one header
@@ -106,6 +106,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _paths_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
+    """Each header line in the input, with the paths that read the files that have it."""
     files.require_input(spark, path, "CSV input")
     text = spark.read.text(path)
     lines = text.where("_metadata.file_block_start = 0 AND value != ''").select(
@@ -142,7 +143,7 @@ def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     values = F.transform(fields, lambda field: null_if_marker(_unquote(field)))
     return (
-        records.withColumn("_fields", once(found))
+        with_costly(records, "_fields", found)
         .withColumn("status", status)
         .withColumn("_values", F.when(F.col("status") == "ok", values))
         .withColumns({name: F.get("_values", place) for place, name in enumerate(names)})
