@@ -7,8 +7,8 @@ such as genres bring few films together. This is the prefix filter of Bayardo, M
 (WWW 2007).
 
 A thousand terms are too few keys for a very large catalog. There, each term is divided into *lanes*
-by the second rarest term that a pair could share. That about doubles the rows shuffled, and at the
-usual thresholds leaves a twentieth of the comparisons.
+by the second rarest term that a pair could share. That about doubles the rows shuffled, and at
+thresholds of 0.7 to 0.8 leaves about a twentieth of the comparisons.
 
 The vectors of one lane are cut into tiles of bounded size, however many there are. A task scores a
 tile in place and puts out only the matches, so candidate pairs are never shuffled.
