@@ -8,6 +8,7 @@ is written to a scratch table, so losing an executor costs one pass at most.
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.scaling.batches import whole_groups
+from filmloom.scaling.joins import lookup
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 # The task functions travel with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_SWEEP = 1_000_000
+EDGES_PER_SWEEP = 250_000
 
 
 def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -30,43 +33,54 @@ def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
     return links.select(*(end.cast("bigint").alias(name) for name, end in ends.items()))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_sweep: int = EDGES_PER_SWEEP) -> DataFrame:
     """The ``root`` of each ``node``: the lowest node that it is connected to. Roots have no row."""
 
     def contracted(links: DataFrame) -> DataFrame:
-        # Contracting first leaves each node one link per task, so a hub cannot skew the shuffle.
-        local = links.mapInArrow(_link_to_lowest, links.schema)
-        return materialize(local.repartition("high").mapInArrow(_link_to_lowest, links.schema))
-
-    links = contracted(edges.select("low", "high"))
-    while True:
-        parents = links.groupBy(F.col("high").alias("low")).agg(
-            F.min(links["low"]).alias("parent"), F.count("*").alias("parents")
-        )
-        forks = parents.where(F.col("parents") > 1)
-        chains = parents.join(links.select("low").distinct(), "low", "left_semi")
-        if forks.union(chains).isEmpty():
+        return links.mapInArrow(partial(_link_to_lowest, edges_per_sweep), "low long, high long")
+
+    # Contracting first leaves each node one link per sweep, so a hub cannot skew the shuffle.
+    links, count = materialize_and_count(contracted(edges.select("low", "high")))
+    while count > edges_per_sweep:
+        links = materialize(contracted(links.repartition("high").sortWithinPartitions("high")))
+        ends = links.toDF("parent", "low").unionByName(links.select("low"), True)
+        roles = ends.groupBy("low").agg(F.min("parent").alias("parent"), F.count("*").alias("ends"))
+        inner = roles.where(F.col("parent").isNotNull() & (F.col("ends") > 1)).drop("ends")
+        inner, unsettled = materialize_and_count(inner)
+        if not unsettled:
             return links.toDF("root", "node")
-        jumped = links.join(parents, "low", "left")
-        links = contracted(jumped.select(F.coalesce("parent", "low").alias("low"), "high"))
-
-
-def _link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's edges by links from each node to the lowest that they connect it to."""
-    ends = [np.column_stack([batch["low"], batch["high"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, edges = np.unique(np.concatenate(ends), return_inverse=True)
-    edges = edges.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(edges):
-        np.minimum.at(root, edges.max(axis=1), edges.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-        edges = root[edges]
-        edges = edges[edges[:, 0] != edges[:, 1]]
-    linked = root != np.arange(len(nodes))
-    yield pa.record_batch({"low": nodes[root[linked]], "high": nodes[linked]})
+        jumped = lookup(links, inner, ["low"], "left", spread_by=["high"])
+        jumped = jumped.select(F.coalesce("parent", "low").alias("low"), "high")
+        links, count = materialize_and_count(contracted(jumped))
+    return materialize(contracted(links.coalesce(1))).toDF("root", "node")
+
+
+def merge_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the trees at the ends of the edges ``(a, b)``, updating each node's lowest ``root``.
+
+    Returns the indices of the edges that were needed, which form a forest.
+    """
+    edges, needed = np.arange(len(a)), [np.arange(0)]
+    while len(edges := edges[root[a[edges]] != root[b[edges]]]):
+        ends = root[a[edges]], root[b[edges]]
+        low, high = np.minimum(*ends), np.maximum(*ends)
+        np.minimum.at(root, high, low)
+        hooks = np.flatnonzero(root[high] == low)
+        needed.append(edges[hooks[np.unique(high[hooks], return_index=True)[1]]])
+        while (root != (above := root[root])).any():
+            root[:] = above
+    return np.concatenate(needed)
+
+
+def _link_to_lowest(sweep: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each sweep of edges by links from each node to the lowest they connect it to."""
+    for edges in whole_groups(batches, "high", sweep):
+        ends = np.stack([edges["low"].to_numpy(), edges["high"].to_numpy()])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        root = np.arange(len(nodes))
+        merge_trees(root, *ends.reshape(2, -1))
+        linked = root != np.arange(len(nodes))
+        yield pa.record_batch({"low": nodes[root[linked]], "high": nodes[linked]})
 
 
 def greedy_leaders(

@@ -4,10 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from filmloom.session import shuffle_partitions
 from filmloom.sources.scratch import materialize, materialize_and_count
 
+# The most bytes of executor memory that a measured lookup table may take to be broadcast.
+BROADCAST_SETTING = "spark.filmloom.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 48
+# Keys beyond this many of the commonest hold too small a share of the rows to need salting.
+_SALTED_KEYS = 10_000
+ROWS_PER_SALT = 100_000
 # About how many rows of each side one task pairs up for one key.
 TILE_ROWS = 2_000
 # Up to this many search texts are written into the plan instead of being joined.
@@ -33,6 +41,65 @@ def with_totals(rows: DataFrame, totals: DataFrame, group: Sequence[str] = ()) -
     return packed.select("*", "_totals.*").drop("_totals")
 
 
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_stored_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        keys = _stored_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _stored_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _stored_bytes(item, kind.elementType))
+        return slot + F.coalesce(items, F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table against the broadcast limit. With broadcasts off, none fits."""
+    settings = table.sparkSession.conf
+    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = _stored_bytes(F.struct("*"), table.schema) + _HASH_ENTRY_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[Column | str] = (),
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join of many rows to a stored table.
+
+    The table is measured, and broadcast if it fits. Otherwise both sides are shuffled. If a key may
+    be hot among the rows, name columns that vary within it as ``spread_by``: the keys are then
+    counted, the rows of each hot one dealt over several tasks, and its table rows sent to them all.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if not spread_by:
+        return rows.join(table, keys, how)
+    key = F.xxhash64(*keys)
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    counted = rows.groupBy(key.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
+    hot = F.broadcast(materialize(counted.orderBy(F.desc("_salts"), "_hot").limit(_SALTED_KEYS)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hot", key).join(hot, "_hot", "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    rows = salted(rows, F.pmod(F.xxhash64(*spread_by), "_salts"))
+    table = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

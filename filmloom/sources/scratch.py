@@ -6,9 +6,9 @@ These tables are the only files that the library ever removes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +74,10 @@ def materialize_and_count(
     counter = Observation()
     met = (F.count_if(condition).alias(f"met_{n}") for n, condition in enumerate(conditions))
     return materialize(rows.observe(counter, F.count("*"), *met)), *counter.get.values()
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and at once remove the scratch tables it made on the way."""
+    caller = copy_context()
+    with scratch_scope():
+        return caller.run(materialize, compute())
