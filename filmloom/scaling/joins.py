@@ -73,6 +73,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[Column | str] = (),
+    row_count: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to a stored table.
@@ -80,6 +81,7 @@ def lookup(
     The table is measured, and broadcast if it fits. Otherwise both sides are shuffled. If a key may
     be hot among the rows, name columns that vary within it as ``spread_by``: the keys are then
     counted, the rows of each hot one dealt over several tasks, and its table rows sent to them all.
+    If a column of the table already has each key's number of rows, name it as ``row_count``.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -87,8 +89,11 @@ def lookup(
     if not spread_by:
         return rows.join(table, keys, how)
     key = F.xxhash64(*keys)
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    counted = rows.groupBy(key.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
+    source, size = rows, F.count("*")
+    if row_count:
+        source, size = table.where(F.col(row_count) > rows_per_salt), F.max(row_count)
+    salts = F.ceil(size / rows_per_salt).alias("_salts")
+    counted = source.groupBy(key.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
     hot = F.broadcast(materialize(counted.orderBy(F.desc("_salts"), "_hot").limit(_SALTED_KEYS)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -43,16 +43,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole of a small UTF-8 file, such as a schema."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file, such as a schema."""
+    return read_bytes(spark, path).decode("utf-8-sig")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is an error."""
     file_system, location = locate(spark, path)

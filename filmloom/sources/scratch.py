@@ -20,7 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _tables_in_scope: ContextVar[list | None] = ContextVar("tables_in_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors reach. A local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -34,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/filmloom-{application}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/filmloom-{application}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -51,6 +51,14 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes every join take the path that it would take on tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
