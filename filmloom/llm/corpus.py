@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.scaling.joins import lookup
+from filmloom.scaling.ranking import first_per_group
+from filmloom.sources.scratch import materialize_and_count
 
 ROW_KEY = ["doc_key", "text_key"]
 # A null id sorts after all others.
@@ -39,6 +41,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """Like :func:`whole_text`, with U+FFFD for any bytes that Python could not decode."""
+    return F.make_valid_utf8(whole_text())
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The row key and the non-null ``text`` of every row."""
     return docs.select(*row_key(), whole_text().alias("text"))
@@ -70,3 +77,14 @@ def unpacked(rows: DataFrame, changes: Mapping[str, Column] | None = None) -> Da
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose row keys are not in the stored table ``rejected``."""
     return unpacked(lookup(packed(docs, *row_key()), rejected, ROW_KEY, "left_anti"))
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """One of each set of rows that are equal in id and text. Only such rows are regrouped."""
+    counts = docs.groupBy(*row_key()).count()
+    repeated, any_repeated = materialize_and_count(counts.where("count > 1").select(ROW_KEY))
+    if not any_repeated:
+        return docs
+    rows = lookup(packed(docs, *row_key()), repeated, ROW_KEY, "left_semi")
+    chosen = first_per_group(rows, ROW_KEY, [F.xxhash64(F.col("row").cast("string"))])
+    return without_rows(docs, repeated).union(unpacked(chosen))

@@ -8,11 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm import decontamination, host_rules, mixing, pseudonyms
+from filmloom.llm.compression_quality import CompressionClassifier
 from filmloom.llm.corpus import load
+from filmloom.llm.heavy_light import HeavyLightJoin
+from filmloom.llm.jaccard_join import ShingleClasses
+from filmloom.llm.line_dedup import remove_repeated_lines
+from filmloom.llm.substring_dedup import remove_repeated_passages
+from filmloom.llm.toxicity import ToxicityModel
 
 SECRET_SETTING = "spark.filmloom.pseudonyms.secret"
 # Anyone can undo pseudonyms made with this secret, so it only suits sample data.
 SAMPLE_SECRET = "sample data only"
+DECISION_THRESHOLD = 0.7
+
+
+def _classify(
+    spark: SparkSession,
+    data_dir: str,
+    kind: type[ToxicityModel | CompressionClassifier],
+    label: str,
+    folds: int,
+    held_out_fold: int,
+) -> DataFrame:
+    """Fit a classifier without the labels of one fold of the ids, and score every document."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    held_out = fold.eqNullSafe(held_out_fold)
+    model = kind.fit(docs, labels.where(~held_out).select("doc_id", F.col(label).alias("label")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +45,16 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, with a third of the labels held out."""
+    return _classify(spark, data_dir, ToxicityModel, "toxic", folds=3, held_out_fold=1)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, with a quarter of the labels held out."""
+    return _classify(spark, data_dir, CompressionClassifier, "quality", folds=4, held_out_fold=2)
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule counts and verdict, with its source as its host."""
     judged = host_rules.judge_documents(load(spark, data_dir, "documents"))
@@ -41,6 +75,30 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that repeat an earlier one exactly or nearly, and their count."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, count_as="n_removed_lines")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every text lies in repeated strings of 200 bytes, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0), lambda n, span: n + (span["end"] - span["start"]))
+    return remove_repeated_passages(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of links, by three-word shingles at a Jaccard of 0.9."""
+    docs = load(spark, data_dir, "documents")
+    return ShingleClasses.of(docs, shingle_words=3, join=HeavyLightJoin(0.9)).components()
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many of each kind it got."""
     secret = spark.conf.get(SECRET_SETTING, SAMPLE_SECRET)
