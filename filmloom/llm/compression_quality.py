@@ -3,7 +3,7 @@
 One Zstandard dictionary is built from good texts and one from bad. A text is compressed with each,
 in short blocks so that the dictionary matters as much at its end as at its start. The difference in
 size, normalised by the text's size and by its compressed size, is calibrated to a probability.
-Scoring is a single pass without a shuffle, and the model is two dictionaries of a fixed size.
+Scoring is a single pass without a shuffle, and the model has a fixed size.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm.corpus import whole_text
+from filmloom.llm.text_arrays import byte_lengths
 from filmloom.llm.training import Calibration, Sample, SampleBound
 
 DICTIONARY_BYTES = 110 << 10
-BLOCK_BYTES = 2048
-LEVEL = 5
-# One text in this many stays out of the dictionaries, to calibrate on.
-_CALIBRATION_FOLDS = 3
+BLOCK_BYTES = 256
+LEVEL = 3
+_FOLDS = 3
+_MEASURES = 3
 
 
 def _blocks(text: bytes) -> Iterator[bytes]:
@@ -43,28 +44,30 @@ def _build_dictionary(texts: pa.Array, size: int) -> bytes:
         return b"".join(blocks)[:size]
 
 
-def size_differences(texts: pa.Array, dictionaries: Sequence[bytes]) -> np.ndarray:
-    """The bytes that the good dictionary saves over the bad: per byte, and per compressed byte."""
-    compressors = [
-        zstandard.ZstdCompressor(
-            LEVEL, zstandard.ZstdCompressionDict(data), write_content_size=False, write_dict_id=False
-        )
-        for data in dictionaries
-    ]
-    sizes = np.zeros((len(texts), 3))
-    for row, text in zip(sizes, _encoded(texts)):
-        packed = (sum(len(one.compress(block)) for block in _blocks(text)) for one in compressors)
-        row[:] = len(text), *packed
-    raw, as_bad, as_good = sizes.T
-    norms = np.column_stack([raw, np.minimum(as_bad, as_good)])
-    return (as_bad - as_good)[:, None] / np.maximum(norms, 1)
+def _compressed_sizes(texts: pa.Array, dictionary: bytes = b"") -> np.ndarray:
+    known = zstandard.ZstdCompressionDict(dictionary)
+    packer = zstandard.ZstdCompressor(LEVEL, known, write_content_size=False, write_dict_id=False)
+    sizes = (sum(map(len, map(packer.compress, _blocks(text)))) for text in _encoded(texts))
+    return np.fromiter(sizes, np.int64)
+
+
+def size_differences(texts: pa.Array, pairs: Sequence[tuple[bytes, bytes]]) -> np.ndarray:
+    """What a good dictionary saves on each text, averaged over pairs of a bad and a good one.
+
+    The saving over the bad dictionary is given per byte and per compressed byte. The saving over no
+    dictionary at all marks text that only repeats itself, which neither of them helps.
+    """
+    as_bad, as_good = np.mean([[_compressed_sizes(texts, d) for d in pair] for pair in pairs], 0)
+    savings = [as_bad - as_good, as_bad - as_good, _compressed_sizes(texts) - as_good]
+    norms = [byte_lengths(texts), as_good, byte_lengths(texts)]
+    return np.transpose(savings / np.maximum(norms, 1))
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The dictionaries of bad and of good text, and the calibration of their size difference."""
+    """Pairs of dictionaries of bad and of good text, and the calibration of their differences."""
 
-    dictionaries: tuple[bytes, bytes]
+    dictionaries: list[tuple[bytes, bytes]]
     calibration: Calibration
 
     @classmethod
@@ -77,16 +80,25 @@ class CompressionClassifier:
     ) -> "CompressionClassifier":
         """Fit on a sample, within ``bound``, of ``labels``: ``doc_id`` and ``label`` (1 is good).
 
-        With fewer than three texts of either label, every score is the smoothed base rate.
+        Without texts of both labels, every score is the smoothed base rate.
         """
-        sample = Sample.draw(docs, labels, bound)
-        unseen = sample.folds(_CALIBRATION_FOLDS) == 0
-        dictionaries = tuple(
-            _build_dictionary(sample.texts.filter(~unseen & kind), dictionary_bytes)
-            for kind in (~sample.labels, sample.labels)
-        )
-        measures = size_differences(sample.texts.filter(unseen), dictionaries)
-        return cls(dictionaries, Calibration.fit(measures, sample.labels[unseen], sample.base_rate))
+        return cls.from_sample(Sample.draw(docs, labels, bound), dictionary_bytes)
+
+    @classmethod
+    def from_sample(
+        cls, sample: Sample, dictionary_bytes: int = DICTIONARY_BYTES
+    ) -> "CompressionClassifier":
+        """Three pairs of dictionaries, calibrated on the third of the texts that each lacks."""
+        pairs, measures = [], np.zeros((len(sample.texts), _MEASURES))
+        for unseen in sample.folds(_FOLDS) == np.arange(_FOLDS)[:, None]:
+            sides = (sample.texts.filter(~unseen & (sample.labels == label)) for label in (0, 1))
+            pairs.append(tuple(_build_dictionary(side, dictionary_bytes) for side in sides))
+            measures[unseen] = size_differences(sample.texts.filter(unseen), pairs[-1:])
+        return cls(pairs, Calibration.fit(measures, sample.labels, sample.base_rate))
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is good."""
+        return self.calibration.probabilities(size_differences(texts, self.dictionaries))
 
     def score(self) -> Column:
         """The probability that a row's whole ``text`` is good.
@@ -96,7 +108,6 @@ class CompressionClassifier:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            measures = size_differences(texts, self.dictionaries)
-            return pa.array(self.calibration.probabilities(measures))
+            return pa.array(self.probabilities(texts))
 
         return quality(whole_text().cast("binary"))

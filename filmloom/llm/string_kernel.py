@@ -18,7 +18,7 @@ from filmloom.scaling.batches import bounded_slices, ranges, run_starts
 
 LENGTH = 4
 MAX_SKIPS = 2
-DECAY = 0.6
+DECAY = 0.7
 # Subsequences are hashed to this many bits.
 FEATURE_BITS = 22
 _SKIP_BITS = MAX_SKIPS.bit_length()

@@ -6,7 +6,7 @@ an insult with a letter slipped in still resembles its plain form. Punctuation i
 dropped beforehand, and a word spelt out letter by letter is closed up.
 
 A labelled text may be one sentence or many. Every sentence of a clean text is clean, and the worst
-one of a toxic text is toxic; training alternates between picking those and refitting, as in Andrews,
+ones of a toxic text are toxic; training alternates between picking those and refitting, as in Andrews,
 Tsochantaridis and Hofmann (NIPS 2002). A document is then scored by its worst sentences.
 
 The fitted machine folds into one table of subsequence weights, so scoring costs the same for any
@@ -32,11 +32,13 @@ LANDMARKS = 600
 # Longer sentences and words are read as several, so nothing in them is skipped.
 SENTENCE_WORDS = 16
 WORD_LETTERS = 64
-_WORST_SENTENCES = 3
+_MEASURES = 3
 _FOLDS = 3
-_ROUNDS = 3
-_CLEAN_SENTENCES_PER_ROUND = 1500
-_PENALTY = 1.0
+_PASSES = 3
+_SENTENCES_PER_PASS = 1500
+_PENALTY = 0.3
+# About the weight that one subsequence has in the vector of one word.
+_SIGHTING = 0.3
 _SPELT_OUT = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\w)")
 _OVERLONG = re.compile(rf"\S{{{WORD_LETTERS}}}", re.ASCII)
 _NEEDS_RESPACING = rf"(?:^|\s)(?:[\pL\pN] ){{3}}[\pL\pN](?:[^\pL\pN]|$)|\S{{{WORD_LETTERS}}}"
@@ -88,11 +90,13 @@ class _Sentences:
         rank = ranges(0, np.bincount(self.text))
         return np.lexsort((-scores, self.text))[rank < count], rank[rank < count]
 
-    def worst_margins(self, margins: np.ndarray) -> np.ndarray:
-        """A row for each text. Missing sentences, and all beyond the clean margin, count as -1."""
-        result = np.full((self.text_count, _WORST_SENTENCES), -1.0)
-        chosen, rank = self.worst(margins, _WORST_SENTENCES)
-        result[self.text[chosen], rank] = np.clip(margins[chosen], -1, 1)
+    def measures(self, margins: np.ndarray) -> np.ndarray:
+        """For each text: how far its two worst sentences are from clean, and how dense such are."""
+        excess, result = np.clip(margins + 1, 0, 2), np.zeros((self.text_count, _MEASURES))
+        chosen, rank = self.worst(margins, _MEASURES - 1)
+        result[self.text[chosen], rank] = excess[chosen]
+        mass, words = (np.bincount(self.text, x, self.text_count) for x in (excess**2, self.sizes))
+        result[:, -1] = np.sqrt(mass / (words + SENTENCE_WORDS))
         return result
 
     def kernel(self, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
@@ -133,8 +137,9 @@ def _suspicion(sentences: _Sentences, toxic: np.ndarray, training: np.ndarray) -
     volumes = np.maximum(counts.sum(axis=1), 1).reshape(2, -1)
     tables = combine(sentences.words, counts).reshape(2, len(training), -1)
     for seen, clean, ratio in zip(*tables, volumes[0] / volumes[1]):
-        expected = (clean + 0.1) * np.float32(ratio)
-        seen[:] = np.maximum(np.log((seen + 0.3) / (expected + 0.3)) - 0.7, 0) ** 2
+        # Only what is twice as common as expected counts, and one sighting is not enough for that.
+        expected = (clean + _SIGHTING / 3) * np.float32(ratio)
+        seen[:] = np.maximum(np.log((seen + _SIGHTING) / (2 * (expected + _SIGHTING))), 0) ** 2
     return project(sentences.words, tables[0])
 
 
@@ -142,50 +147,66 @@ def _highest(items: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     return items[np.argsort(-scores[items], kind="stable")[:count]]
 
 
+def _witnesses(
+    sentences: _Sentences, margins: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
+) -> np.ndarray:
+    """The sentences taken as toxic: each toxic text's worst, and any worse than nearly all clean."""
+    worst, _ = sentences.worst(margins, 1)
+    striking = np.flatnonzero(in_toxic & (margins > np.quantile(margins[in_clean], 0.999)))
+    return np.union1d(worst[in_toxic[worst]], striking[: 2 * _SENTENCES_PER_PASS])
+
+
 def _fit_machines(
     sentences: _Sentences, toxic: np.ndarray, training: np.ndarray, landmark_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One machine for each row of ``training`` texts: word coefficients, bias and word scores.
 
-    Each round adds the clean sentences that look worst so far. The landmarks are the words that
+    Each pass adds the clean sentences that look worst so far. The landmarks are the words that
     look worst on either side, since those are the ones that the machine has to tell apart.
     """
     suspicion = scores = _suspicion(sentences, toxic, training)
     coefficients, biases = np.zeros(scores.shape), np.zeros(len(training))
-    hard = np.zeros((len(training), len(sentences.text)), bool)
-    for _ in range(_ROUNDS):
+    in_toxic, in_clean = ((training & kind)[:, sentences.text] for kind in (toxic, ~toxic))
+    hard = np.zeros(in_clean.shape, bool)
+
+    def worst_words(chosen: np.ndarray, word_scores: np.ndarray) -> np.ndarray:
+        return _highest(np.unique(sentences.words_of(chosen)), word_scores, landmark_count // 2)
+
+    for _ in range(_PASSES):
         coefficients[:] = 0
-        for fold, texts in enumerate(training):
+        for fold in np.flatnonzero(in_toxic.any(axis=1) & in_clean.any(axis=1)):
             margins = sentences.totals(scores[fold])
-            worst, _ = sentences.worst(margins, 1)
-            witnesses = worst[(texts & toxic)[sentences.text[worst]]]
-            untried = np.flatnonzero((texts & ~toxic)[sentences.text] & ~hard[fold])
-            hard[fold, _highest(untried, margins, _CLEAN_SENTENCES_PER_ROUND)] = True
+            witnesses = _witnesses(sentences, margins, in_toxic[fold], in_clean[fold])
+            untried = np.flatnonzero(in_clean[fold] & ~hard[fold])
+            hard[fold, _highest(untried, margins, _SENTENCES_PER_PASS)] = True
             clean = np.flatnonzero(hard[fold])
-            if not len(witnesses) or not len(clean):
-                continue
             chosen = np.union1d(
-                _highest(np.unique(sentences.words_of(witnesses)), suspicion[fold], landmark_count // 2),
-                _highest(np.unique(sentences.words_of(clean)), scores[fold], landmark_count // 2),
+                worst_words(witnesses, suspicion[fold]), worst_words(clean, scores[fold])
             )
             landmarks = Landmarks(sentences.words.take(chosen))
             whitening, examples = landmarks.whitening(), np.concatenate([witnesses, clean])
             features = sentences.kernel(examples, landmarks) @ whitening
-            weights, biases[fold] = fit_svm(features, toxic[sentences.text[examples]])
+            weights, biases[fold] = fit_svm(features, in_toxic[fold, examples])
             coefficients[fold, chosen] = whitening @ weights
         used = np.flatnonzero(coefficients.any(axis=0))
-        scores = project(sentences.words, combine(sentences.words.take(used), coefficients[:, used]))
+        tables = combine(sentences.words.take(used), coefficients[:, used])
+        scores = project(sentences.words, tables)
     return coefficients, biases, scores
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark times its coefficient."""
+    """A sentence's margin is ``bias`` plus its kernel with each landmark times its coefficient.
+
+    A text gets the higher of two probabilities: by its ``worst`` sentence alone, so that no length
+    of clean text dilutes an insult, and ``overall``, which adds up weaker signs.
+    """
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
-    calibration: Calibration
+    worst: Calibration
+    overall: Calibration
 
     @classmethod
     def fit(
@@ -197,38 +218,39 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Fit on a sample, within ``bound``, of ``labels``: ``doc_id`` and ``label`` (1 is toxic).
 
-        With fewer than two texts of either label, every score is the smoothed base rate.
+        Without texts of both labels, every score is the smoothed base rate.
         """
         return cls.from_sample(Sample.draw(docs, labels, bound), landmarks)
 
     @classmethod
     def from_sample(cls, sample: Sample, landmarks: int = LANDMARKS) -> "ToxicityModel":
-        """The mean of three machines, each calibrated on the third of the texts it did not see."""
-        if np.bincount(sample.labels, minlength=2).min() < 2:
-            return cls([], np.zeros(0), 0.0, Calibration.constant(sample.base_rate, _WORST_SENTENCES))
+        """The mean of three machines, calibrated on the third of the texts that each did not see."""
         sentences = _Sentences.of(sample.texts)
         training = sample.folds(_FOLDS) != np.arange(_FOLDS)[:, None]
         coefficients, biases, scores = _fit_machines(sentences, sample.labels, training, landmarks)
-        measures = np.zeros((len(sample.texts), _WORST_SENTENCES))
+        measures = np.zeros((len(sample.texts), _MEASURES))
         for seen, bias, word_scores in zip(training, biases, scores):
-            measures[~seen] = sentences.worst_margins(sentences.totals(word_scores) + bias)[~seen]
+            measures[~seen] = sentences.measures(sentences.totals(word_scores) + bias)[~seen]
         used = np.flatnonzero(coefficients.any(axis=0))
         return cls(
             sentences.words.take(used).to_pylist(),
             coefficients[:, used].mean(axis=0),
             biases.mean(),
-            Calibration.fit(measures, sample.labels, sample.base_rate),
+            worst=Calibration.fit(measures[:, :1], sample.labels, sample.base_rate),
+            overall=Calibration.fit(measures, sample.labels, sample.base_rate),
         )
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         table = combine(pa.array(self.landmarks, pa.string()), self.coefficients[None])
-        measures = [np.zeros((0, _WORST_SENTENCES))]
+        measures = [np.zeros((0, _MEASURES))]
         for part in text_slices(texts):
             sentences = _Sentences.of(part)
             margins = sentences.totals(project(sentences.words, table)[0]) + self.bias
-            measures.append(sentences.worst_margins(margins))
-        return self.calibration.probabilities(np.concatenate(measures))
+            measures.append(sentences.measures(margins))
+        measures = np.concatenate(measures)
+        by_worst = self.worst.probabilities(measures[:, :1])
+        return np.maximum(by_worst, self.overall.probabilities(measures))
 
     def score(self) -> Column:
         """The probability that a row's whole ``text`` is toxic.
