@@ -74,20 +74,33 @@ def lookup(
     how: str = "inner",
     spread_by: Sequence[Column | str] = (),
     row_count: str | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to a stored table.
 
-    The table is measured, and broadcast if it fits. Otherwise both sides are shuffled. If a key may
-    be hot among the rows, name columns that vary within it as ``spread_by``: the keys are then
-    counted, the rows of each hot one dealt over several tasks, and its table rows sent to them all.
-    If a column of the table already has each key's number of rows, name it as ``row_count``.
+    The table is measured, and broadcast if it fits. Otherwise both sides are shuffled; by
+    :func:`salted_join` if ``spread_by`` is given because a key may be hot among the rows.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if not spread_by:
-        return rows.join(table, keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    if spread_by:
+        return salted_join(rows, table, keys, spread_by, how, row_count)
+    return rows.join(table, list(keys), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    row_count: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which a key may be hot among the rows.
+
+    The rows of a hot key are dealt over several tasks by the ``spread_by`` columns, and its table
+    rows go to them all. Keys are counted first, unless the table has their ``row_count`` already.
+    """
     key = F.xxhash64(*keys)
     source, size = rows, F.count("*")
     if row_count:
