@@ -10,7 +10,7 @@ tree. All of its pairs are looked at only between parts that the tree failed to
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -34,7 +34,7 @@ from filmloom.llm.text_arrays import (
 )
 from filmloom.scaling.batches import ranges, run_starts
 from filmloom.scaling.graphs import connected_components
-from filmloom.scaling.joins import lookup
+from filmloom.scaling.joins import lookup, salted_join
 from filmloom.sources.scratch import materialize, materialize_and_count, materialize_result
 
 MIN_SIMILARITY = 0.8
@@ -98,10 +98,10 @@ def _similar(a: Column, b: Column, tolerance: Fraction) -> Column:
     return edit_check(a, b)
 
 
-def _at_both_ends(pairs: DataFrame, values: DataFrame, how: str) -> DataFrame:
-    """Look a table of node and value up for both ends, as ``at_low`` and ``at_high``."""
+def _at_both_ends(pairs: DataFrame, values: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """Join a table of node and value to both ends, as ``at_low`` and ``at_high``."""
     for end, other in (("low", "high"), ("high", "low")):
-        pairs = lookup(pairs, values.toDF(end, f"at_{end}"), [end], how, spread_by=[other])
+        pairs = join(pairs, values.toDF(end, f"at_{end}"), [end], how="left", spread_by=[other])
     return pairs
 
 
@@ -130,13 +130,13 @@ def _link_lines(
 
     def verified(pairs: DataFrame) -> DataFrame:
         similar = _similar(F.col("at_low"), F.col("at_high"), tolerance).alias("similar")
-        return _at_both_ends(pairs, fetched, "inner").select("low", "high", similar)
+        return _at_both_ends(pairs, fetched, salted_join).select("low", "high", similar)
 
     tried = materialize(verified(tried))
     roots = connected_components(tried.where("similar"))
     labels = roots.select("node", "root")
     low, high = (F.coalesce(f"at_{end}", end) for end in ("low", "high"))
-    broken = _at_both_ends(tried.where("not similar"), labels, "left").where(low != high)
+    broken = _at_both_ends(tried.where("not similar"), labels, lookup).where(low != high)
     parts = materialize(broken.select(F.explode(F.array(low, high)).alias("label")).distinct())
 
     labelled = lookup(wanted, labels, ["node"], "left")
