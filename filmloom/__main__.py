@@ -26,9 +26,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--director", default=FEATURED_DIRECTOR, help="director that the standard reports feature")
     add("--min-cosine", type=float, default=INDEX_THRESHOLD, help="lowest cosine in the index")
     add("--date-format", action="append", default=[], help="further format of release dates")
-    add("--single-line", action="store_true", help="no field has line breaks, so files can split")
-    add("--same-header", action="store_true", help="all files have one header, which saves a pass")
-    add("--huge-files", action="store_true", help="split files even if fields have line breaks")
     add("--rebuild", action="store_true", help="write new versions of complete outputs too")
     return parser
 
@@ -39,14 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session()
-    source = CsvCatalog(
-        args.csv,
-        args.schema,
-        args.date_format,
-        multi_line=not args.single_line,
-        same_header=args.same_header,
-        huge_files=args.huge_files,
-    )
+    source = CsvCatalog(args.csv, args.schema, args.date_format)
     try:
         stop_words = None
         if args.stop_words:

@@ -12,7 +12,7 @@ from filmloom.operators.conversion import apply_schema, infer_schema
 from filmloom.operators.quality import with_quarantine_reasons
 from filmloom.session import run_together
 from filmloom.sources import files
-from filmloom.sources.csv import parse_records, read_csv_cells, read_huge_csv_cells
+from filmloom.sources.csv import parse_records, read_csv_cells
 from filmloom.sources.outputs import Output, write_table
 from filmloom.sources.schema_file import read_schema_file
 
@@ -27,17 +27,12 @@ class CsvCatalog:
     """CSV files with a header, and how to read them.
 
     Without ``schema_path``, types are inferred from all cells. ``date_formats`` are Spark
-    datetime patterns to try for a release date that is not in ISO form. ``multi_line`` and
-    ``same_header`` are those of :func:`read_csv_cells`; ``huge_files`` asks for
-    :func:`read_huge_csv_cells` instead.
+    datetime patterns to try for a release date that is not in ISO form.
     """
 
     path: str
     schema_path: str | None = None
     date_formats: Sequence[str] = ()
-    multi_line: bool = True
-    same_header: bool = False
-    huge_files: bool = False
 
     def check(self, spark: SparkSession) -> None:
         """Raise ``FileNotFoundError`` if the files or the schema file are missing."""
@@ -47,10 +42,7 @@ class CsvCatalog:
 
     def read_typed(self, spark: SparkSession, keep_as_text: Sequence[str] = ()) -> DataFrame:
         """The rows with their declared or inferred types and a count of ``failed_cells``."""
-        if self.huge_files and self.multi_line:
-            cells = read_huge_csv_cells(spark, self.path)
-        else:
-            cells = read_csv_cells(spark, self.path, self.multi_line, self.same_header)
+        cells = read_csv_cells(spark, self.path)
         if self.schema_path:
             schema = read_schema_file(spark, self.schema_path)
         else:

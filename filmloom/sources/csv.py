@@ -1,130 +1,75 @@
 """CSV catalogs, read from files or parsed from a table of raw records."""
 
 import csv
-import re
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from filmloom.functions.base import column, with_costly
+from filmloom.functions.base import with_costly
 from filmloom.functions.cells import null_if_marker
-from filmloom.scaling.ranking import largest, number_blocks, number_rows
-from filmloom.sources import files
-from filmloom.sources.scratch import materialize
+from filmloom.sources.csv_records import read_records
 
 # A comma and the field after it: quoted, with doubled quotes inside, or bare up to the next comma.
 # \G allows no gap between fields, and possessive repeats keep long fields off the regex stack.
 _FIELD_PATTERN = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
-# A record whose quotes all belong to quoted fields, so that counting them is sound.
-_STRICT_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\z))*+\z'
-# A quote that stays open for more lines than this is taken for a stray one.
-MAX_LINES_PER_RECORD = 10_000
 
 
-def _split_name() -> Column:
-    """A name for the file split that a row comes from, which sorts in reading order."""
-    return F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add ``_fields``: those of ``csv_text`` as written, up to the first with broken quoting."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), "csv_text"), F.lit(_FIELD_PATTERN), 1)
+    return with_costly(records, "_fields", found)
+
+
+def _is_sound(width: Column | int) -> Column:
+    is_whole = F.octet_length(F.array_join("_fields", ",")) == F.octet_length("csv_text")
+    return is_whole & (F.size("_fields") <= width)
+
+
+def _values() -> Column:
+    return F.transform(F.transform("_fields", _unquote), null_if_marker)
 
 
 def _column_names(header: str) -> list[str]:
-    return [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
+    names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
+    if len(set(names)) < len(names):
+        raise ValueError(f"A CSV header repeats a column name: {header}")
+    return names
 
 
-def read_csv_cells(
-    spark: SparkSession, path: str, multi_line: bool = True, same_header: bool = False
-) -> DataFrame:
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as text columns named by each file's header, with null markers made null.
 
+    Files of any size are split among tasks, and quoted text arrives unchanged, line ends included.
     Unless the files have a ``line_no`` column, records are numbered by file name and position.
-    Missing trailing fields are null and fields beyond the header are ignored. In a file with CRLF
-    line ends, a CRLF inside a field reads as LF.
-
-    Two promises make large inputs cheaper. If no field holds a line break, turn ``multi_line``
-    off and files are split among tasks. If all files have the same header, ``same_header`` saves
-    the pass that compares them; a file that breaks this fails the read.
+    Missing trailing fields are null. A record with broken quoting or with more fields than its
+    header fails the read, since any repair could lose data.
     """
+    records, headers = read_records(spark, path)
+    if not headers:
+        raise ValueError(f"CSV input has no header: {path}")
+    layouts = {layout: _column_names(header) for layout, header in headers.items()}
 
-    def read(header: str, paths: list[str]) -> DataFrame:
-        names = _column_names(header)
-        schema = StructType([StructField(name, StringType()) for name in names])
-        options = {"header": True, "multiLine": multi_line, "enforceSchema": not same_header}
-        rows = spark.read.csv(paths, schema, escape='"', **options)
-        cells = (null_if_marker(column(name)).alias(name) for name in names)
-        return rows.select(_split_name().alias("_split"), *cells)
-
-    parts = (read(*group) for group in _paths_by_header(spark, path, same_header).items())
-    table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if "line_no" not in table.columns:
-        table = number_blocks(table, F.col("_split"), "line_no")
-    fields = (column(name) for name in table.columns if name not in ("_split", "line_no"))
-    return table.select(F.col("line_no").cast("bigint"), *fields)
-
+    def by_layout(values: dict[int, int]) -> Column:
+        return F.coalesce(*(F.when(F.col("layout") == key, value) for key, value in values.items()))
 
-def read_huge_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_csv_cells`, for files too big for one task whose fields hold line breaks.
+    def cell(name: str) -> Column:
+        places = {layout: names.index(name) for layout, names in layouts.items() if name in names}
+        return F.get("_values", by_layout(places))
 
-    Spark reads such a file in one piece, as it cannot tell where a record starts. Here all tasks
-    read lines, and only the records that span lines are put together again. That needs one header
-    and strict quoting throughout; otherwise the read fails. ``line_no`` is the record's first line.
-    """
-    header, *other_headers = _paths_by_header(spark, path, same_header=False)
-    if other_headers:
-        raise ValueError(f"CSV files that are split must all have the same header: {path}")
-    names = _column_names(header)
-    lines = number_blocks(spark.read.text(path, lineSep="\n"), _split_name(), "_line")
-    parsed = parse_records(_join_lines(lines), [f"_{n}" for n in range(len(names))])
-    refusal = F.raise_error(F.format_string("Malformed CSV record at line %d", "_line"))
-    is_data = ~F.col("csv_text").isin("", header)
-    is_broken = (F.col("status") == "malformed") | ~F.col("csv_text").rlike(_STRICT_RECORD)
-    cells = {"line_no": F.col("_line")} | {name: F.col(f"_{n}") for n, name in enumerate(names)}
+    cells = {"line_no": F.col("record_no")}
+    cells |= {name: cell(name) for names in layouts.values() for name in names}
+    width = by_layout({layout: len(names) for layout, names in layouts.items()})
+    message = F.format_string("Malformed CSV record %d: %.200s", "record_no", "csv_text")
     return (
-        parsed.where(F.when(is_broken, refusal).otherwise(is_data))
-        .select(*(cell.alias(name) for name, cell in cells.items()))
+        _with_fields(records)
+        .where(F.when(_is_sound(width), True).otherwise(F.raise_error(message)))
+        .transform(with_costly, "_values", _values())
+        .select(*(value.alias(name) for name, value in cells.items()))
         .withColumn("line_no", F.col("line_no").cast("bigint"))
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Numbered lines as records: one with an odd number of quotes runs on to the next such."""
-    ends = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("_line")
-    spans = (
-        number_rows(ends, ["_line"], "number")
-        .groupBy(F.ceil(F.col("number") / 2).alias("span"))
-        .agg(F.min("_line").alias("first"), F.max("_line").alias("last"))
-    )
-    if largest(spans, F.col("last") - F.col("first")) >= MAX_LINES_PER_RECORD:
-        raise ValueError("The CSV input has a stray quote, so its files cannot be split")
-    owners = materialize(spans.withColumn("_line", F.explode(F.sequence("first", "last"))))
-    in_order = F.sort_array(F.collect_list(F.struct("_line", "value")))["value"]
-    joined = lines.join(owners, "_line").groupBy("first").agg(F.array_join(in_order, "\n"))
-    records = lines.join(owners, "_line", "left_anti").select("_line", "value").union(joined)
-    return records.select("_line", F.regexp_replace("value", r"\r\z", "").alias("csv_text"))
-
-
-def _paths_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[str, list[str]]:
-    """Each header line in the input, with the paths that read the files that have it."""
-    files.require_input(spark, path, "CSV input")
-    text = spark.read.text(path)
-    lines = text.where("_metadata.file_block_start = 0 AND value != ''").select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial")
-    )
-    if same_header or len(text.inputFiles()) == 1:
-        headers = lines.drop("serial").take(1)
-    else:
-        headers = lines.groupBy("file_path").agg(F.min_by("value", "serial")).collect()
-    if not headers:
-        raise ValueError(f"CSV input has no header: {path}")
-    paths: dict[str, list[str]] = {}
-    for uri, header in sorted(headers):
-        # Spark reports a file as a URI, and reads a path as a glob.
-        paths.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
-    return paths if len(paths) > 1 else dict.fromkeys(paths, [path])
-
-
 def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a ``status`` and the named fields to rows that each hold one record in ``csv_text``.
 
@@ -132,20 +77,17 @@ def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     ``ok``. Only ``ok`` records get fields; missing trailing ones and null markers are null.
     Spark's ``from_csv`` repairs broken quoting silently, so it cannot set such records apart.
     """
-    text, fields = F.col("csv_text"), F.col("_fields")
-    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
-    is_whole = F.octet_length(F.array_join(fields, ",")) == F.octet_length(text)
+    text = F.col("csv_text")
     status = (
         F.when(text == "", "blank")
         .when(text == ",".join(names), "header")
-        .when(is_whole & (F.size(fields) <= len(names)), "ok")
+        .when(_is_sound(len(names)), "ok")
         .otherwise("malformed")
     )
-    values = F.transform(fields, lambda field: null_if_marker(_unquote(field)))
     return (
-        with_costly(records, "_fields", found)
+        _with_fields(records)
         .withColumn("status", status)
-        .withColumn("_values", F.when(F.col("status") == "ok", values))
+        .withColumn("_values", F.when(F.col("status") == "ok", _values()))
         .withColumns({name: F.get("_values", place) for place, name in enumerate(names)})
         .drop("_fields", "_values")
     )

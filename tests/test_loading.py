@@ -1,4 +1,5 @@
 import csv
+import gzip
 import json
 from datetime import date
 
@@ -6,12 +7,12 @@ import pytest
 
 from filmloom.functions.cells import NULL_MARKERS
 from filmloom.plans.loading import CsvCatalog, load_deliveries, quarantine
-from filmloom.session import session_setting
-from filmloom.sources.csv import parse_records, read_csv_cells, read_huge_csv_cells
+from filmloom.sources.csv import parse_records, read_csv_cells
 from filmloom.sources.outputs import read_table
 from filmloom.sources.schema_file import read_schema_file
 from filmloom.sources.tables import load_table
 from tests.comparing import rows_of, values_of
+from tests.settings import session_setting
 
 RECORD_COLUMNS = "line_no bigint, file_name string, csv_text string"
 
@@ -28,12 +29,11 @@ def write_json(path, document):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_text_survives_csv_except_that_the_files_line_end_reads_as_lf(spark, tmp_path, line_end):
+def test_text_survives_csv_unchanged(spark, tmp_path, line_end):
     texts = ['a,"b"', " padded ", "back\\slash\\", '\\"', "two\nlines", "#x", "霧🎬", "x" * 50_000]
     texts += ['"', '""', " NA", "carriage\rreturn", "both\r\nkinds"]
     path = write_csv(tmp_path / "a.csv", [["a.b", "n"], *([text, 1] for text in texts)], line_end)
-    expected = [text.replace(line_end, "\n") for text in texts]
-    assert values_of(read_csv_cells(spark, path), "`a.b`") == expected
+    assert values_of(read_csv_cells(spark, path), "`a.b`") == texts
 
 
 def test_every_null_marker_reads_as_null(spark, tmp_path):
@@ -45,26 +45,53 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
     for name, numbers in (("a", range(1, 40)), ("b", range(40, 3000)), ("c", range(3000, 3500))):
         write_csv(tmp_path / f"{name}.csv", [["n"], *([n] for n in numbers)])
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_500):
-        cells = read_csv_cells(spark, str(tmp_path), multi_line=False)
-    assert rows_of(cells) == [(n, str(n)) for n in range(1, 3500)]
+        rows = rows_of(read_csv_cells(spark, str(tmp_path)))
+    assert rows == [(n, str(n)) for n in range(1, 3500)]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_huge_file_is_split_even_inside_records(spark, tmp_path, line_end):
+def test_a_file_is_split_even_inside_records(spark, tmp_path, line_end):
     texts = ["plain", 'a "b",\n"c"', "\n" * 90 + "long", "both\r\nkinds\r", '"', "status,a.b\nx"]
     rows = [(str(n), texts[n % len(texts)]) for n in range(300)]
+    rows += [("over many splits", "line\n" * 900), ("\n", "\n" + "x" * 3_000 + "\n")]
     path = write_csv(tmp_path / "a.csv", [["status", "a.b"], *rows, []], line_end)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
-        cells = read_huge_csv_cells(spark, path)
+        cells = read_csv_cells(spark, path)
+        assert sorted(cells.collect()) == [(n, *row) for n, row in enumerate(rows, 1)]
     assert cells.columns == ["line_no", "status", "a.b"]
-    assert [row[1:] for row in sorted(cells.collect())] == rows
 
 
-def test_splitting_refuses_stray_quotes_rather_than_merge_records(spark, tmp_path):
-    # The broken quoting is made up for the test.
-    (tmp_path / "a.csv").write_text('title,note\nThe 12" Single\nOther\nThe 7" Single\n')
-    with pytest.raises(Exception, match="Malformed CSV record at line 2"):
-        CsvCatalog(str(tmp_path), huge_files=True).read_typed(spark).collect()
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    texts = ["first", "a line of a long synopsis\n" * 150_000, "last"]
+    path = write_csv(tmp_path / "a.csv", [["text"], *([text] for text in texts)])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_500_000):
+        assert values_of(read_csv_cells(spark, path), "text") == texts
+
+
+def test_compressed_files_and_byte_order_marks_are_read(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress('title\n"a\nb"\n'.encode("utf-8-sig")))
+    assert values_of(read_csv_cells(spark, str(tmp_path)), "title") == ["a\nb"]
+
+
+def test_a_quote_inside_a_bare_field_merges_no_records(spark, tmp_path):
+    titles = ['The 12" Single', "Other", 'The 7" Single']
+    (tmp_path / "a.csv").write_text("\n".join(["title,note", *titles]))
+    assert values_of(read_csv_cells(spark, str(tmp_path)), "title") == titles
+
+
+# The broken records are made up for the test.
+@pytest.mark.parametrize(
+    "records, complaint",
+    [
+        ('1,"Open,Ann\n2,Two,Bo\n3,Three,Cy\n', "quote is never closed in .*a.csv"),
+        ('1,"Open,Ann\n2,"Two",Bo\n3,Three,Cy\n', "Malformed CSV record 1"),
+        ("1,One,Ann\n2,Hello, World,Bo\n", "Malformed CSV record 2: 2,Hello, World,Bo"),
+    ],
+)
+def test_a_broken_record_fails_the_read_and_is_named(spark, tmp_path, records, complaint):
+    (tmp_path / "a.csv").write_text(f"id,title,director\n{records}")
+    with pytest.raises(Exception, match=complaint):
+        read_csv_cells(spark, str(tmp_path)).count()
 
 
 def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
@@ -78,8 +105,6 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
         (2, "Two", "Bo", "7"),
         (3, "Three", "Cy", None),
     ]
-    with pytest.raises(Exception, match="CSV header"):
-        read_csv_cells(spark, str(tmp_path), same_header=True)
 
 
 def test_both_forms_of_schema_file_are_read(spark, tmp_path):
