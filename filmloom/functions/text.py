@@ -3,7 +3,9 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import bind
@@ -19,6 +21,8 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 # Flags for users' patterns: only \n ends a line, and \w, \d and \s cover all of Unicode.
 PATTERN_FLAGS = "(?dU)"
+# Java's matcher recurses once for each turn of a repeated group, which overflows on a long text.
+_REPEATED_GROUP = re.compile(r"(?<!\\)(?:\\\\)*\)\s*[*+{]")
 
 
 def strip(text: Column) -> Column:
@@ -27,21 +31,38 @@ def strip(text: Column) -> Column:
 
 
 def has_pattern(text: Column, pattern: str) -> Column:
-    """Whether a regular expression is found anywhere in the text; null for null text."""
+    """Whether a regular expression is found anywhere in the text; null for null text.
+
+    A pattern that repeats a group is matched in Python, without recursion. It raises
+    ``regex.error`` if it also uses syntax that only Java knows.
+    """
     if pattern.replace(" ", "").isalnum():
         # A plain substring test is faster, and Parquet can answer it from its dictionaries.
         return text.contains(pattern)
-    return text.rlike(PATTERN_FLAGS + pattern)
+    if not _REPEATED_GROUP.search(pattern):
+        return text.rlike(PATTERN_FLAGS + pattern)
+    compiled = regex.compile(pattern, regex.VERSION1)
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        found = (text if text is None else bool(compiled.search(text)) for text in texts.to_pylist())
+        return pa.array(found, pa.bool_())
+
+    return search(text)
+
+
+def _is_listed(word: Column, words: Collection[str]) -> Column:
+    """Like ``isin`` for words without spaces, but with one call to the JVM for the whole list."""
+    utilities = SparkSession.active()._jvm.java.util
+    listed = utilities.Collections.list(utilities.StringTokenizer(" ".join(words), " "))
+    return Column(word._jc.isInCollection(listed))
 
 
 def tokens(text: Column, stop_words: Collection[str]) -> Column:
     """The lowercased tokens of the text in order, without stop words; none for null text."""
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    # Only plain words can equal a token. As SQL, the list costs one call to the JVM, not hundreds.
-    listed = ", ".join(f"'{word}'" for word in stop_words if re.fullmatch(r"\w+", word))
-    if not listed:
-        return found
-    return F.call_function("filter", found, F.expr(f"token -> token NOT IN ({listed})"))
+    listed = [word for word in stop_words if word and " " not in word]
+    return F.filter(found, lambda token: ~_is_listed(token, listed)) if listed else found
 
 
 def text_terms(text: Column, stop_words: Collection[str], bigrams: bool = True) -> Column:

@@ -5,22 +5,34 @@ A list of them becomes one predicate, which Spark pushes into the scan as far as
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from decimal import Decimal
+from functools import partial, reduce
 from numbers import Number
-from operator import and_
+from operator import and_, or_
 from typing import Any
 
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from filmloom.functions.base import column
-from filmloom.functions.films import FIRST_YEAR, LAST_YEAR
+from filmloom.functions.films import FIRST_YEAR, HIGHEST_RATING, LAST_YEAR, LOWEST_RATING
 from filmloom.functions.text import PATTERN_FLAGS, has_pattern
-from filmloom.operators.cleaning import normalize_year
+from filmloom.operators.cleaning import DEFAULTS, normalize_year
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +51,19 @@ def _is_comparable(field: StructField, value: Any) -> bool:
     return isinstance(value, str if isinstance(field.dataType, StringType) else date)
 
 
+def _among_integers(value: Number) -> Number:
+    """A number that compares with every 64-bit integer as this one does, and does so exactly."""
+    if math.isnan(value):
+        return math.nan
+    value = min(max(value, -(2**63) - 1), 2**63)
+    whole = math.floor(value)
+    return whole if whole == value and whole in range(-(2**63), 2**63) else whole + Decimal("0.5")
+
+
 def _bound(field: StructField, value: Any) -> Any:
     if not _is_comparable(field, value):
         raise InvalidCondition(f"Column {field.name} cannot be compared with {value!r}")
-    return value
+    return _among_integers(value) if isinstance(field.dataType, IntegralType) else value
 
 
 def _as_list(value: Any) -> list:
@@ -51,51 +72,53 @@ def _as_list(value: Any) -> list:
     return list(value)
 
 
-def equals(field: StructField, value: Any) -> Column:
+def equals(field: StructField, value: Any, cell: Column) -> Column:
     """Exact equality. A null cell, or a value of another kind, matches nothing."""
-    return column(field.name) == value if _is_comparable(field, value) else F.lit(False)
+    return cell == _bound(field, value) if _is_comparable(field, value) else F.lit(False)
 
 
-def is_in(field: StructField, values: Iterable) -> Column:
+def is_in(field: StructField, values: Iterable, cell: Column) -> Column:
     """Membership in a list, where a listed ``None`` matches null cells."""
-    values, cell = _as_list(values), column(field.name)
-    listed = cell.isin([value for value in values if _is_comparable(field, value)])
+    values = _as_list(values)
+    listed = cell.isin([_bound(field, value) for value in values if _is_comparable(field, value)])
     return listed | cell.isNull() if None in values else listed
 
 
-def between(field: StructField, bounds: Sequence) -> Column:
+def between(field: StructField, bounds: Sequence, cell: Column) -> Column:
     """A range that includes both ends."""
     low, high, *_ = [*_as_list(bounds), None, None]
-    return column(field.name).between(_bound(field, low), _bound(field, high))
+    return cell.between(_bound(field, low), _bound(field, high))
 
 
-def greater_than(field: StructField, value: Any) -> Column:
-    """Strictly above the value."""
-    return column(field.name) > _bound(field, value)
+def greater_than(field: StructField, value: Any, cell: Column) -> Column:
+    """Strictly above the value. NaN fails, although Spark sorts it above every number."""
+    above = cell > _bound(field, value)
+    is_floating = isinstance(field.dataType, DoubleType | FloatType)
+    return above & (cell <= math.inf) if is_floating else above
 
 
-def less_than(field: StructField, value: Any) -> Column:
+def less_than(field: StructField, value: Any, cell: Column) -> Column:
     """Strictly below the value."""
-    return column(field.name) < _bound(field, value)
+    return cell < _bound(field, value)
 
 
-def contains(field: StructField, pattern: Any) -> Column:
+def contains(field: StructField, pattern: Any, cell: Column) -> Column:
     """A case-sensitive search for a regular expression. Null cells fail."""
     if pattern is None or not isinstance(field.dataType, StringType):
         raise InvalidCondition(f"Column {field.name} cannot be searched for {pattern!r}")
     try:
         SparkSession.active()._jvm.java.util.regex.Pattern.compile(f"{PATTERN_FLAGS}{pattern}")
-    except IllegalArgumentException:
+        return has_pattern(cell, str(pattern))
+    except (IllegalArgumentException, regex.error):
         raise InvalidCondition(f"Not a regular expression: {pattern!r}") from None
-    return has_pattern(column(field.name), str(pattern))
 
 
-def not_contains(field: StructField, pattern: Any) -> Column:
+def not_contains(field: StructField, pattern: Any, cell: Column) -> Column:
     """The exact complement of :func:`contains`, so null cells pass."""
-    return column(field.name).isNull() | ~contains(field, pattern)
+    return cell.isNull() | ~contains(field, pattern, cell)
 
 
-OPERATORS: dict[str, Callable[[StructField, Any], Column]] = {
+OPERATORS: dict[str, Callable[[StructField, Any, Column], Column]] = {
     "equals": equals,
     "in": is_in,
     "between": between,
@@ -119,15 +142,46 @@ def usable_conditions(schema: StructType, conditions: Iterable[Condition]) -> li
     return usable
 
 
+def _test(schema: StructType, condition: Condition) -> Callable[[Column], Column]:
+    operator = OPERATORS[condition["operator"]]
+    return partial(operator, schema[condition["column"]], condition.get("value"))
+
+
 def all_conditions(schema: StructType, conditions: Iterable[Condition]) -> Column:
     """One predicate that holds where all the usable conditions do."""
     predicates = [
-        OPERATORS[condition["operator"]](schema[condition["column"]], condition.get("value"))
+        _test(schema, condition)(column(condition["column"]))
         for condition in usable_conditions(schema, conditions)
     ]
     return reduce(and_, predicates) if predicates else F.lit(True)
 
 
+def prefilter(uncleaned: DataFrame, conditions: Iterable[Condition]) -> DataFrame:
+    """Drop typed, uncleaned films that cannot meet the conditions once they are cleaned.
+
+    A predicate on a cleaned text or rating cannot reach the scan. This one tests the stored cell,
+    and admits the cells that cleaning replaces only if their replacement passes.
+    """
+    rating = F.col("rating")
+    replacements = {name: {text: column(name).isNull()} for name, text in DEFAULTS.items()}
+    replacements["rating"] = {
+        LOWEST_RATING: rating.isNull() | (rating < LOWEST_RATING) | (rating > math.inf),
+        HIGHEST_RATING: rating > HIGHEST_RATING,
+    }
+    for condition in conditions:
+        name = condition.get("column")
+        if name in replacements and condition.get("operator") in OPERATORS:
+            passes = _test(uncleaned.schema, condition)
+            admitted = (passes(F.lit(new)) & where for new, where in replacements[name].items())
+            uncleaned = uncleaned.where(reduce(or_, admitted, passes(column(name))))
+    return uncleaned
+
+
+def matching(name: str, pattern: str) -> list[Condition]:
+    """The condition that a column holds a pattern; none for an empty pattern."""
+    return [{"column": name, "operator": "contains", "value": pattern}] if pattern else []
+
+
 def filter_conditions(films: DataFrame, conditions: Iterable[Condition] = ()) -> DataFrame:
     """The films that meet every condition; an empty list keeps them all."""
     return films.where(all_conditions(films.schema, conditions))
@@ -135,12 +189,12 @@ def filter_conditions(films: DataFrame, conditions: Iterable[Condition] = ()) ->
 
 def filter_genre(films: DataFrame, genre: str = "") -> DataFrame:
     """The films whose genres text holds the pattern; an empty one keeps them all."""
-    return films.where(contains(films.schema["genres"], genre)) if genre else films
+    return filter_conditions(films, matching("genres", genre))
 
 
 def filter_director(films: DataFrame, director: str = "") -> DataFrame:
     """The films whose director credit holds the pattern; an empty one keeps them all."""
-    return films.where(contains(films.schema["director"], director)) if director else films
+    return filter_conditions(films, matching("director", director))
 
 
 def filter_year_range(

@@ -8,14 +8,15 @@ import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from decimal import Context
 from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StructType
 
-from filmloom.functions.cells import DECIMAL_PATTERN, INTEGER_PATTERN
+from filmloom.functions.cells import DECIMAL_PATTERN
 from filmloom.operators.filters import InvalidCondition, all_conditions, usable_conditions
 from filmloom.scaling.joins import spread
 from filmloom.sources.scratch import materialize
@@ -48,8 +49,8 @@ def _read_operand(text: str | None, data_type: DataType) -> Any:
     if isinstance(data_type, BooleanType):
         return {"true": True, "false": False}.get(bare.lower(), text)
     if isinstance(data_type, NumericType) and re.fullmatch(DECIMAL_PATTERN, bare):
-        is_long = len(bare) <= 20 and re.fullmatch(INTEGER_PATTERN, bare) and abs(int(bare)) < 2**63
-        return int(bare) if is_long else float(bare)
+        exact = Context(prec=len(bare), traps=[]).create_decimal(bare)
+        return exact if isinstance(data_type, IntegralType) else float(bare)
     return text
 
 

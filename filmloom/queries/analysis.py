@@ -1,6 +1,6 @@
 """Queries that filter the catalog and describe it by genre, director and year."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ from filmloom.sources.tables import load_stop_words, load_table
 
 def genre_analysis(spark: SparkSession, data_dir: str, genre: str = "Action") -> DataFrame:
     """The genres of one genre's films, with the ten commonest ranked."""
-    report = reports.genre_report(filled_films(spark, data_dir), genre)
+    films = filled_films(spark, data_dir, filters.matching("genres", genre))
+    report = reports.genre_report(films, genre)
     report = write_report(report, new_output(spark, "genre_analysis"))
     ranked = _with_rank(report["genre_distribution"], report["top_genres"], "genre")
     return with_totals(ranked, report["summary"].select("total_films"))
@@ -38,7 +39,8 @@ def genre_analysis_every_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def director_analysis(spark: SparkSession, data_dir: str, director: str = "") -> DataFrame:
     """Each director's films and active years, with the ten most prolific ranked."""
-    report = reports.director_report(filled_films(spark, data_dir), director)
+    films = filled_films(spark, data_dir, filters.matching("director", director))
+    report = reports.director_report(films, director)
     report = write_report(report, new_output(spark, "director_analysis"))
     top = report["top_directors_by_film_count"]
     ranked = _with_rank(report["director_statistics"], top, "director")
@@ -75,10 +77,10 @@ def _conditions(*triples: Sequence) -> list[filters.Condition]:
 def custom_query(
     spark: SparkSession,
     data_dir: str,
-    conditions: Iterable[filters.Condition] = jobs.ACCLAIMED_FILMS,
+    conditions: Sequence[filters.Condition] = jobs.ACCLAIMED_FILMS,
 ) -> DataFrame:
     """The films that meet a list of conditions; by default, the acclaimed films of 2000 to 2010."""
-    report = reports.custom_query_report(main_films(spark, data_dir), list(conditions))
+    report = reports.custom_query_report(main_films(spark, data_dir, conditions), conditions)
     write_report(report, new_output(spark, "custom_query_results"))
     return report["films"]
 
@@ -89,7 +91,7 @@ def custom_query_directors(spark: SparkSession, data_dir: str) -> DataFrame:
         ("director", "in", [FEATURED_DIRECTOR, SECOND_DIRECTOR]),
         ("release_year", "between", [1979, 2000]),
     )
-    found = filters.filter_conditions(filled_films(spark, data_dir), conditions)
+    found = filters.filter_conditions(filled_films(spark, data_dir, conditions), conditions)
     return found.select("line_no", "id", "title", "director", "release_year", "genres")
 
 
@@ -101,7 +103,7 @@ def custom_query_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
         ("genres", "not_contains", "Horror|Thriller"),
         ("description", "not_contains", "curse|ransom"),
     )
-    found = filters.filter_conditions(filled_films(spark, data_dir), conditions)
+    found = filters.filter_conditions(filled_films(spark, data_dir, conditions), conditions)
     return found.select("line_no", "id", "title", "cast_names", "genres", "description")
 
 
@@ -115,7 +117,7 @@ def custom_query_skipped_conditions(spark: SparkSession, data_dir: str) -> DataF
         ("Rating", "greater_than", 9),
         ("title", "starts_with", "The"),
     )
-    found = filters.filter_conditions(filled_films(spark, data_dir), conditions)
+    found = filters.filter_conditions(filled_films(spark, data_dir, conditions), conditions)
     return found.select("line_no", "id", "title", "country", "adult", "duration_mins")
 
 

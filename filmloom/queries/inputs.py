@@ -1,8 +1,11 @@
 """What the ready-made queries read, and where they write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.operators.cleaning import fill_defaults, main_dataset
+from filmloom.operators.filters import Condition, prefilter
 from filmloom.similarity.index import FilmVectors
 from filmloom.sources.outputs import Output
 from filmloom.sources.scratch import scratch_path
@@ -20,14 +23,17 @@ DELIVERY_COLUMNS = (
 )
 
 
-def filled_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films with defaults for missing text, and all other values as they came."""
-    return fill_defaults(load_table(spark, data_dir, "films"))
+def filled_films(spark: SparkSession, data_dir: str, wanted: Sequence[Condition] = ()) -> DataFrame:
+    """The films with defaults for missing text, and all other values as they came.
+
+    The scan skips films that cannot meet the ``wanted`` conditions; the caller still applies them.
+    """
+    return fill_defaults(prefilter(load_table(spark, data_dir, "films"), wanted))
 
 
-def main_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films as the main dataset has them."""
-    return main_dataset(load_table(spark, data_dir, "films"))
+def main_films(spark: SparkSession, data_dir: str, wanted: Sequence[Condition] = ()) -> DataFrame:
+    """The films as the main dataset has them, with ``wanted`` as in :func:`filled_films`."""
+    return main_dataset(prefilter(load_table(spark, data_dir, "films"), wanted))
 
 
 def film_vectors(spark: SparkSession, data_dir: str) -> FilmVectors:

@@ -38,9 +38,6 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-# A stop list becomes part of every plan that tokenizes, so it has to be a short one.
-MAX_STOP_WORDS = 20_000
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
@@ -48,11 +45,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The words that text similarity ignores."""
-    rows = load_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words")
-    return sorted(row.word for row in rows)
+    """The words that text similarity ignores: a parameter, which does not grow with the catalog."""
+    return sorted(row.word for row in load_table(spark, data_dir, "stop_words").collect())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 from datetime import date
 
 import pytest
@@ -5,9 +6,11 @@ import pytest
 from filmloom.operators import filters
 from filmloom.operators.cleaning import main_dataset
 from filmloom.operators.saved_queries import count_saved_query_matches
+from filmloom.queries import analysis
 from filmloom.queries.analysis_sql import BATCH_CUSTOM_QUERIES
+from filmloom.queries.inputs import main_films
 from filmloom.sources.outputs import write_table
-from filmloom.sources.tables import load_table
+from filmloom.sources.tables import SCHEMAS, load_table
 from tests.comparing import assert_matches_sql, values_of
 
 
@@ -103,3 +106,72 @@ def test_saved_queries_give_the_same_counts_over_several_scans(spark, awkward_di
     films = main_dataset(load_table(spark, awkward_dir, "films"))
     counts = count_saved_query_matches(saved, films, queries_per_scan=50)
     assert_matches_sql(counts, BATCH_CUSTOM_QUERIES, awkward_dir)
+
+
+@pytest.fixture
+def totals(table):
+    """Counts the matches of saved queries that have one condition each."""
+
+    def count(films, *conditions):
+        saved = table([(n, [entry]) for n, entry in enumerate(conditions)], SCHEMAS["saved_queries"])
+        return values_of(count_saved_query_matches(saved, films), "total_films_found", "query_id")
+
+    return count
+
+
+def test_a_repeated_group_searches_a_long_text_to_its_end(table, totals):
+    texts = ["a line\n" * 6_000 + "ransom", "a line\n" * 6_000, None]
+    films = table(enumerate(texts), "line_no long, description string")
+    searches = [("description", op, [r"^(.|\n)*ransom"]) for op in ("contains", "not_contains")]
+    assert totals(films, *searches, ("description", "contains", ["line"])) == [1, 2, 2]
+
+
+def test_decimal_operands_compare_exactly_with_large_integers(table, totals):
+    films = table(enumerate([2**53, 2**53 + 1, 2**63 - 1, -(2**63)]), "line_no long, id long")
+    conditions = {
+        ("equals", "9007199254740993.0"): 1,
+        ("in", "9007199254740992.5", "90071992547409930e-1"): 1,
+        ("greater_than", "9007199254740992.5"): 2,
+        ("between", "9007199254740992.000001", "9223372036854775806.9"): 1,
+        ("less_than", "9223372036854775808"): 4,
+        ("greater_than", "-1e999999999999999999999"): 4,
+    }
+    saved = [("id", op, operands) for op, *operands in conditions]
+    assert totals(films, *saved) == list(conditions.values())
+
+
+def test_nan_is_not_greater_than_any_number(table):
+    rows = table(enumerate([math.nan, 9.0, math.inf]), "line_no long, rating double")
+    condition = {"column": "rating", "operator": "greater_than", "value": 8}
+    assert values_of(filters.filter_conditions(rows, [condition]), "line_no") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        ("country", "equals", "Unknown"),
+        ("director", "not_contains", "Unknown"),
+        ("genres", "in", [None, "Unknown"]),
+        ("rating", "equals", 10),
+        ("rating", "between", [0, 0.5]),
+    ],
+)
+def test_the_prefilter_keeps_films_that_match_only_once_cleaned(spark, sample_dir, condition):
+    conditions = [dict(zip(("column", "operator", "value"), condition))]
+    every, early = main_films(spark, sample_dir), main_films(spark, sample_dir, conditions)
+    expected = filters.filter_conditions(every, conditions).count()
+    assert 0 < expected == filters.filter_conditions(early, conditions).count()
+
+
+@pytest.mark.parametrize(
+    "query, pushed",
+    [
+        (analysis.custom_query, "GreaterThan(rating,8.0)"),
+        (analysis.custom_query_directors, "In(director"),
+        (analysis.custom_query_skipped_conditions, "Or(EqualTo(country,Unknown),IsNull(country))"),
+        (lambda *given: main_films(*given, filters.matching("genres", "War")), "Contains(genres"),
+    ],
+)
+def test_conditions_on_cleaned_columns_reach_the_scan(spark, sample_dir, capsys, query, pushed):
+    query(spark, sample_dir).explain("formatted")
+    assert pushed in capsys.readouterr().out.partition("PushedFilters: ")[2].splitlines()[0]
