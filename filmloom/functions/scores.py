@@ -64,9 +64,9 @@ def title_similarity(a: Column, b: Column) -> Column:
     peak = F.greatest(F.array_max(F.map_values(terms_a)), F.array_max(F.map_values(terms_b)))
 
     def squared_length(size: Column) -> Column:
-        return size * UNSHARED_IDF**2 - shared * (UNSHARED_IDF**2 - 1)
+        return shared + (size - shared) * UNSHARED_IDF**2
 
-    return (
+    cosine = (
         F.when(
             (size_a == 0) | (size_b == 0),
             ((a["title"] == b["title"]) & (a["title"] != "")).cast("double"),
@@ -78,6 +78,7 @@ def title_similarity(a: Column, b: Column) -> Column:
         )
         .otherwise(_cosine_of_counts(terms_a, terms_b))
     )
+    return F.least(cosine, F.lit(1.0))
 
 
 def _cosine_of_counts(terms_a: Column, terms_b: Column) -> Column:

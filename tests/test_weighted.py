@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.functions.scores import PART_WEIGHTS
+from filmloom.queries import similarity
 from filmloom.queries.inputs import filled_films
 from filmloom.similarity import weighted, weighted_lists
 from tests.awkward_catalog import STOP_WORDS
@@ -71,3 +73,10 @@ def test_lists_for_all_films_equal_unpruned_searches(
     films = filled_films(spark, awkward_dir)
     lists = weighted_lists.similar_films_for_all(films, STOP_WORDS, threshold, top_n)
     assert rows_of(lists) == [row for row in all_scores if row[1] <= top_n and row[4] >= threshold]
+
+
+def test_every_score_lies_between_0_and_1_without_any_tolerance(spark, sample_dir):
+    scored = similarity.weighted_similarity(spark, sample_dir)
+    rows = rows_of(scored, *PART_WEIGHTS, "similarity_score")
+    values = {value for row in rows for value in row} - {None}
+    assert (min(values), max(values)) == (0.0, 1.0)
