@@ -18,6 +18,14 @@ def latest_changes(feed: DataFrame) -> DataFrame:
     return first_per_group(feed.where(F.col("id").isNotNull()), ["id"], newest_first)
 
 
+def newer_changes(feed: DataFrame, applied: DataFrame) -> DataFrame:
+    """The latest changes that outrank the ``changed_at`` and ``change_id`` applied to their id."""
+    stamp = F.struct("changed_at", "change_id")
+    stamps = applied.dropna(subset="change_id").select("id", stamp.alias("applied"))
+    compared = latest_changes(feed).join(stamps, "id", "left")
+    return compared.where(F.col("applied").isNull() | (stamp > F.col("applied"))).drop("applied")
+
+
 def starting_catalog(films: DataFrame) -> DataFrame:
     """Catalog rows for the first listing of each film, before any change."""
     bookkeeping = {

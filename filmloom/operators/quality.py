@@ -131,7 +131,8 @@ def quality_report(films: DataFrame) -> Report:
         failed.alias("failed_checks"),
         "duplicate_rows",
     )
-    return {"summary": summary, "validation_results": measured.select(F.inline("results"))}
+    results = measured.select(F.inline("results")).withColumnRenamed("check_name", "check")
+    return {"summary": summary, "validation_results": results}
 
 
 def with_first_copy(films: DataFrame) -> DataFrame:

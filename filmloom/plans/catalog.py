@@ -10,7 +10,9 @@ from filmloom.session import run_together
 from filmloom.sources.genre_folders import GenreFolders, stored_name
 from filmloom.sources.keyed_table import KeyedTable
 from filmloom.sources.outputs import Output, write_table
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, materialize_and_count
+
+_STAMP = ["id", "changed_at", "change_id"]
 
 
 class Catalog:
@@ -52,31 +54,49 @@ def upsert_catalog(films: DataFrame, feed: DataFrame, output: Output) -> DataFra
     return catalog.films()
 
 
-def publish_genre_folders(films: DataFrame, folders: GenreFolders) -> None:
-    """Publish the first listing of each film by its own genres, ready to be refreshed."""
-    listed = changes.current_films(changes.starting_catalog(films)).drop("origin")
-    folders.publish(folder_membership(listed, "token"))
+def publish_genre_folders(
+    films: DataFrame, folders: GenreFolders, with_main_dataset: bool = False
+) -> None:
+    """Publish the first listing of each film by its own genres, ready to be refreshed.
+
+    ``with_main_dataset`` makes each version a whole release, with all films as one more table.
+    """
+    start = changes.starting_catalog(films)
+    listed = changes.current_films(start).drop("origin")
+    tables = {"applied_changes": start.select(_STAMP).limit(0)}
+    if with_main_dataset:
+        tables["main_dataset"] = listed = materialize(listed)
+    folders.publish(folder_membership(listed, "token"), **tables)
 
 
 def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
-    """Bring the folders up to each film's latest change in the feed; returns those rewritten.
+    """Apply the feed's changes that are newer than those applied; returns the folders rewritten.
 
-    Only a folder that gains, loses or alters a film is rewritten, so a second refresh with the
-    same feed writes nothing.
+    The stamp of each film's last change is kept, also after a withdrawal, so feeds may come in any
+    order, and a repeated one writes nothing. Only a folder that gains, loses or alters a film is
+    rewritten. If the refresh stops, the earlier version stays current.
     """
-    stored = folders.read()
-    latest = materialize(changes.latest_changes(feed))
-    alive = main_dataset(latest.where(~F.col("withdrawn")))
-    wanted = folder_membership(alive, "token").select(stored.columns)
-
-    entry = ["genre", "id", "change_id"]
-    present = stored.join(latest, "id", "left_semi")
-    differences = present[entry].union(wanted[entry]).groupBy(entry).count().where("count = 1")
-    names = differences.select(stored_name(F.col("genre"))).distinct()
+    applied = folders.table("applied_changes")
+    if applied is None:
+        raise ValueError(f"The folders in {folders.output.path} were not published to be refreshed")
+    newer, count = materialize_and_count(changes.newer_changes(feed, applied))
+    if not count:
+        # A run may have stopped between finishing its version and naming it in the manifest.
+        folders.write_manifest()
+        return set()
+
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(newer, "id", "left_anti").select(old.columns).union(new[old.columns])
+
+    alive = main_dataset(newer.where(~F.col("withdrawn")))
+    tables = {"applied_changes": replaced(applied, newer)}
+    if (all_films := folders.table("main_dataset")) is not None:
+        tables["main_dataset"] = replaced(all_films, alive)
+
+    name = stored_name(F.col("genre"))
+    leaving = folders.read().join(newer, "id", "left_semi")
+    arriving = folder_membership(alive, "token")
     # One name for each folder: no more than Spark lists in order to read or write them.
-    touched = {row[0] for row in names.collect()}
-    if touched:
-        unchanged = folders.read(touched).join(latest, "id", "left_anti").select(stored.columns)
-        changed = wanted.where(stored_name(F.col("genre")).isin(touched))
-        folders.replace_folders(touched, unchanged.union(changed))
+    touched = {row[0] for row in leaving.select(name).union(arriving.select(name)).distinct().collect()}
+    folders.replace_folders(touched, replaced(folders.read(touched), arriving), **tables)
     return touched

@@ -1,9 +1,9 @@
 """Flat tables of what the batch jobs have stored, for monitoring and for dashboards."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.plans import jobs
@@ -11,6 +11,7 @@ from filmloom.scaling.ranking import number_rows
 from filmloom.sources.genre_folders import GenreFolders
 from filmloom.sources.outputs import Output, read_table
 from filmloom.sources.reports import read_sections
+from filmloom.sources.tables import literal_table
 
 ETL_OUTPUTS = ("films", "main_dataset", "genres", "similarity_index", "quality_report")
 _PATTERNS = "similarity_patterns"
@@ -19,6 +20,21 @@ _LISTS_OF_FILMS = (
     "recommendations",
 )
 
+# The fields of stored summaries that other tools rely on; a dot marks nesting.
+PUBLISHED_FIELDS = {
+    "quality_report": (
+        "total_checks passed_checks failed_checks total_rows total_columns duplicate_rows"
+    ).split(),
+    "year_range_analysis": "year_range.start year_range.end total_films".split(),
+    "similarity_patterns": (
+        "total_films unique_genres unique_directors year_range.min year_range.max"
+    ).split(),
+    "find_similar_films": (
+        "similarity_threshold top_n total_similar_films target_film.id target_film.title "
+        "target_film.director target_film.genres target_film.release_year"
+    ).split(),
+}
+
 
 def _stack(parts: Iterable[DataFrame], *names: str) -> DataFrame:
     return reduce(DataFrame.union, parts).toDF(*names)
@@ -125,3 +141,66 @@ def output_sizes(output: Output, director: str) -> DataFrame:
     figures["similarity", _PATTERNS] = _total_films(output, _PATTERNS)
     named = (figure.select(*map(F.lit, names), "*") for names, figure in figures.items())
     return _stack(named, "job", "output_name", "amount")
+
+
+def release_contents(output: Output) -> DataFrame:
+    """The films and rating total of a release's main dataset and folders, found by its manifest."""
+    spark, manifest = output.spark, output.manifest()
+    totals = F.count("*"), F.zeroifnull(F.sum("rating"))
+    films = spark.read.schema("rating double").parquet(manifest["tables"]["main_dataset"])
+    columns, by_version = "rating double, full_genre string, genre string", {}
+    for path in manifest["genres"].values():
+        by_version.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    folders = (
+        spark.read.schema(columns).option("basePath", version).parquet(*paths)
+        for version, paths in by_version.items()
+    )
+    members = reduce(DataFrame.unionByName, folders, literal_table(spark, [], columns))
+    parts = [
+        films.agg(F.lit("main_dataset"), F.lit("all"), *totals),
+        members.groupBy(F.lit("genres"), F.coalesce("full_genre", "genre")).agg(*totals),
+    ]
+    return _stack(parts, "output_name", "item", "film_count", "rating_sum")
+
+
+def _json_objects(report: Output, section: str) -> DataFrame:
+    """Each ``object`` of a stored section, read as plain JSON with no schema."""
+    lines = report.spark.read.text(report.manifest()["sections"][section])
+    return lines.select(F.parse_json("value").alias("object"))
+
+
+def _json_fields(objects: DataFrame, entry: Column, fields: Sequence[str]) -> DataFrame:
+    """The named fields, down to one level of nesting, as a text or a number by their JSON type."""
+    members = "map<string, variant>"
+    field, value = F.concat_ws(".", "name", "inner_name"), F.coalesce("inner", "outer")
+    is_text = F.schema_of_variant(value) == "STRING"
+    return (
+        objects.select("object", F.explode(F.col("object").cast(members)).alias("name", "outer"))
+        .select("*", F.explode_outer(F.col("outer").try_cast(members)).alias("inner_name", "inner"))
+        .where(field.isin(*fields))
+        .select(
+            entry,
+            field,
+            F.when(is_text, value.cast("string")),
+            F.when(~is_text, value.try_cast("double")),
+        )
+    )
+
+
+def published_fields(reports: Mapping[str, Output]) -> DataFrame:
+    """The :data:`PUBLISHED_FIELDS` of stored reports, and each quality check, as one table.
+
+    A search for similar films that found no target has no rows.
+    """
+    parts = []
+    for name, report in reports.items():
+        summary = _json_objects(report, "summary")
+        if name == "find_similar_films":
+            summary = summary.where(F.variant_get("object", "$.target_film.id", "long").isNotNull())
+        found = [_json_fields(summary, F.lit("summary"), PUBLISHED_FIELDS[name])]
+        if name == "quality_report":
+            checks = _json_objects(report, "validation_results")
+            check = F.variant_get("object", "$.check", "string")
+            found.append(_json_fields(checks, check, ["check", "status", "message"]))
+        parts += [rows.select(F.lit(name), "*") for rows in found]
+    return _stack(parts, "report", "entry", "field", "text_value", "number_value")

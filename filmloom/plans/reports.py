@@ -157,8 +157,10 @@ def patterns_report(films: DataFrame) -> Report:
     texts, directors = tallies["texts"], tallies["directors"]
     genres = statistics.genre_distribution(texts)
     decades = statistics.decade_statistics(texts)
+    years = F.struct(F.col("min_year").alias("min"), F.col("max_year").alias("max"))
+    summary = statistics.dataset_summary(texts, directors).withColumn("year_range", years)
     return {
-        "summary": statistics.dataset_summary(texts, directors),
+        "summary": summary.drop("min_year", "max_year"),
         "genre_counts": genres.drop("first_seen"),
         "most_common_genres": statistics.top_genres(genres),
         "genre_cooccurrences": statistics.top_genre_pairs(statistics.genre_cooccurrence(texts)),

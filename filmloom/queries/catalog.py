@@ -1,12 +1,14 @@
 """Queries that load, check, publish and update the catalog."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.films import decade
 from filmloom.operators import cleaning, conversion, quality
 from filmloom.operators.genre_membership import GenreMatch, folder_membership
-from filmloom.plans import catalog, loading
+from filmloom.plans import catalog, digests, loading
 from filmloom.queries.inputs import DELIVERY_COLUMNS, main_films, new_output
 from filmloom.scaling.joins import with_totals
 from filmloom.sources.csv import parse_records
@@ -71,6 +73,29 @@ def genre_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.read().select("genre", "id", "title", "genres", "change_id")
 
 
+def catalog_releases(spark: SparkSession, data_dir: str, delayed: str = "2024-02") -> DataFrame:
+    """What a reader of the manifest finds in the first release and after each of three deliveries.
+
+    They hold the changes published before a month, then after it, and at last within it.
+    """
+    folders = GenreFolders(new_output(spark, "releases"))
+    feed = load_table(spark, data_dir, "film_feed")
+    start = F.lit(delayed).cast("timestamp_ntz")
+    before = F.col("published_at") < start
+    after = F.col("published_at") >= start + F.expr("INTERVAL 1 MONTH")
+
+    def contents(number: int) -> DataFrame:
+        return digests.release_contents(folders.output).select(F.lit(number).alias("release_no"), "*")
+
+    films = load_table(spark, data_dir, "films")
+    catalog.publish_genre_folders(films, folders, with_main_dataset=True)
+    releases = [contents(0)]
+    for number, delivery in enumerate((before, after, ~before & ~after), 1):
+        catalog.refresh_genre_folders(feed.where(delivery), folders)
+        releases.append(contents(number))
+    return reduce(DataFrame.union, releases)
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after the feed was merged into it."""
     films, feed = load_table(spark, data_dir, "films"), load_table(spark, data_dir, "film_feed")
@@ -81,7 +106,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks of the main dataset, each with the totals of the stored report."""
     report = quality.quality_report(main_films(spark, data_dir))
     write_report(report, new_output(spark, "quality_report"))
-    return with_totals(report["validation_results"], report["summary"].drop("total_checks"))
+    checks = report["validation_results"].withColumnRenamed("check", "check_name")
+    return with_totals(checks, report["summary"].drop("total_checks"))
 
 
 def quality_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:

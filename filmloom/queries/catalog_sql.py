@@ -84,6 +84,25 @@ FROM {sql.main_dataset(_MERGED)}"""
 GENRE_DATASETS_REFRESH = f"""
 SELECT {sql.own_folders()} AS genre, id, title, genres, change_id FROM ({CATALOG_UPSERT})"""
 
+
+def _release(number: int, delivered: str) -> str:
+    return f"""(
+    WITH film_feed AS (SELECT * FROM whole_feed WHERE {delivered}),
+    listed AS MATERIALIZED ({CATALOG_UPSERT})
+    SELECT {number} AS release_no, 'main_dataset' AS output_name, 'all' AS item,
+        count(*) AS film_count, coalesce(sum(rating), 0) AS rating_sum
+    FROM listed
+    UNION ALL SELECT {number}, 'genres', genre, count(*), sum(rating)
+    FROM (SELECT {sql.own_folders()} AS genre, rating FROM listed) GROUP BY genre)"""
+
+
+CATALOG_RELEASES = f"""
+WITH whole_feed AS MATERIALIZED (SELECT * FROM film_feed)
+{_release(0, "false")}
+UNION ALL {_release(1, "published_at < '2024-02-01'")}
+UNION ALL {_release(2, "published_at < '2024-02-01' OR published_at >= '2024-03-01'")}
+UNION ALL {_release(3, "true")}"""
+
 QUALITY_REPORT = f"""
 WITH checked AS (SELECT * EXCLUDE line_no FROM {MAIN}),
 counted AS (

@@ -1,5 +1,7 @@
 """File system calls through Hadoop, so that a path may be local, on HDFS or in an object store."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or update a small UTF-8 file by renaming, so that no reader sees half of it."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    (file_system, source), (_, target) = locate(spark, draft), locate(spark, path)
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)

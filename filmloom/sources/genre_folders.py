@@ -1,12 +1,13 @@
 """Films published as one Parquet folder per genre, named ``genre=<name>``."""
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.session import run_together
 from filmloom.sources import files
 from filmloom.sources.outputs import CHANGES, Output, marking_writer
 from filmloom.sources.schema_file import read_schema_file
@@ -14,15 +15,20 @@ from filmloom.sources.tables import literal_table
 
 _PREFIX = "genre="
 _SCHEMA_FILE = "_schema.json"
-# File systems allow 255 bytes in a name, and escaping can make one byte three.
-_MAX_NAME_BYTES = (255 - len(_PREFIX)) // 3
+# Readers of a version's folders pass over names that start with an underscore.
+_TABLES = "_tables"
+# File systems allow 255 bytes in a name.
+_MAX_NAME_BYTES = 255 - len(_PREFIX)
+# The characters that Spark writes as three bytes in a folder name.
+_ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # The folder name that Spark reads as null.
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def stored_name(genre: Column) -> Column:
     """The genre's name on disk: itself, or a digest if it cannot name a folder."""
-    fits = (F.octet_length(genre) <= _MAX_NAME_BYTES) & (genre != _NULL_NAME)
+    size = F.octet_length(genre) + 2 * F.regexp_count(genre, F.lit(_ESCAPED))
+    fits = (size <= _MAX_NAME_BYTES) & (genre != _NULL_NAME)
     return F.when(fits, genre).otherwise(F.sha2(genre, 256))
 
 
@@ -39,17 +45,23 @@ def from_stored(rows: DataFrame) -> DataFrame:
 
 
 class GenreFolders:
-    """A published set of genre folders. Rows carry their folder's name in ``genre``."""
+    """A published set of genre folders. Rows carry their folder's name in ``genre``.
+
+    A version may bring further ``tables``, which become current at the same moment as its folders.
+    The output's manifest lists the current path of each under ``genres`` and ``tables``.
+    """
 
     def __init__(self, output: Output):
         self.output = output
         self.spark = output.spark
 
-    def publish(self, members: DataFrame) -> None:
+    def publish(self, members: DataFrame, **tables: DataFrame) -> None:
         """Write every folder anew. The output is complete only once all of them are written."""
-        self._write(members, self.output.next_version())
+        self._write(members, tables, self.output.next_version())
 
-    def replace_folders(self, names: Collection[str], members: DataFrame) -> None:
+    def replace_folders(
+        self, names: Collection[str], members: DataFrame, **tables: DataFrame
+    ) -> None:
         """Give the folders with these stored names new contents, all at the same moment.
 
         The new version holds only those folders, and the rest stay where they are. A folder that
@@ -59,7 +71,17 @@ class GenreFolders:
         for name, (_, folder) in self._current_folders().items():
             if name in names:
                 files.make_folder(self.spark, f"{version}/{folder}")
-        self._write(members, version)
+        self._write(members, tables, version)
+
+    def table(self, name: str) -> DataFrame | None:
+        """One of the tables that came with the newest version, if it did."""
+        path = self._table_paths().get(name)
+        return self.spark.read.parquet(path) if path else None
+
+    def write_manifest(self) -> None:
+        """Bring the manifest up to the newest finished version."""
+        contents = {"format": "parquet", "genres": self.locations(), "tables": self._table_paths()}
+        self.output.write_manifest(self.output.layers()[-1], **contents)
 
     def locations(self) -> dict[str, str]:
         """The path of each genre's current folder, which any Parquet reader can load alone."""
@@ -90,8 +112,18 @@ class GenreFolders:
             if folder.startswith(_PREFIX)
         }
 
-    def _write(self, members: DataFrame, version: str) -> None:
+    def _table_paths(self) -> dict[str, str]:
+        folder = f"{self.output.layers()[-1]}/{_TABLES}"
+        return {name: f"{folder}/{name}" for name in files.list_names(self.spark, folder)}
+
+    def _write(self, members: DataFrame, tables: Mapping[str, DataFrame], version: str) -> None:
+        writes = {
+            name: partial(rows.write.parquet, f"{version}/{_TABLES}/{name}")
+            for name, rows in tables.items()
+        }
+        run_together(self.spark, writes)
         # Rebalancing gathers each genre into full-sized files and splits the large genres.
         rows = to_stored(members).hint("rebalance", "genre")
         files.write_text(self.spark, f"{version}/{_SCHEMA_FILE}", rows.schema.json())
         marking_writer(rows).mode("append").partitionBy("genre").parquet(version)
+        self.write_manifest()

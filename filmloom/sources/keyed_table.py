@@ -43,6 +43,10 @@ class KeyedTable:
             marking_writer(self._newest_rows(updates)).parquet(folded)
             if files.size_of(spark, folded) > files.size_of(spark, base) * _REWRITE_SHARE:
                 self.replace(self.read())
+                return
+        base, *updates = self.output.layers()
+        contents = {"format": "parquet", "path": base, "updates": updates, "keys": self.keys}
+        self.output.write_manifest(updates[-1], **contents)
 
     def read(self) -> DataFrame:
         """The current rows. Later updates do not affect the result."""

@@ -1,13 +1,16 @@
 """Published outputs.
 
 An output is a folder of numbered versions (``v000001``, ``v000002``, ...). A version counts only
-once Spark has marked it ``_SUCCESS``, and nothing is ever overwritten or deleted. So a job that
+once Spark has marked it ``_SUCCESS``, and none is ever overwritten or deleted. So a job that
 stops leaves the earlier version readable, and the stored files alone tell what is finished.
 
 A version named ``v000003-changes`` is not a whole copy: it amends the versions before it. One named
 ``v000019-folded`` holds all the amendments since the last whole version, in their place.
+
+For other tools, ``manifest.json`` beside the versions lists the paths that are current.
 """
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from filmloom.sources import files
 
 COMPLETION_MARKER = "_SUCCESS"
+MANIFEST = "manifest.json"
 WHOLE, CHANGES, FOLDED = "", "-changes", "-folded"
 _VERSION_NAME = re.compile(rf"v([0-9]+)(|{CHANGES}|{FOLDED})")
 
@@ -74,11 +78,25 @@ class Output:
         number = max((number for number, _ in self._versions()), default=0) + 1
         return self._folder(number, kind)
 
+    def write_manifest(self, version: str, **contents: object) -> None:
+        """Describe a finished version: in its own folder, and as the output's current manifest."""
+        text = json.dumps({"version": version.rsplit("/", 1)[1], **contents}, indent=2)
+        if not files.exists(self.spark, own := f"{version}/_{MANIFEST}"):
+            files.write_text(self.spark, own, text)
+        current = f"{self.path}/{MANIFEST}"
+        if not files.exists(self.spark, current) or files.read_text(self.spark, current) != text:
+            files.replace_text(self.spark, current, text)
+
+    def manifest(self) -> dict:
+        """The current manifest."""
+        return json.loads(files.read_text(self.spark, f"{self.path}/{MANIFEST}"))
+
 
 def write_table(rows: DataFrame, output: Output) -> DataFrame:
     """Publish the rows as Parquet, and return them as read back."""
     folder = output.next_version()
     marking_writer(rows).parquet(folder)
+    output.write_manifest(folder, format="parquet", path=folder)
     return output.spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -20,15 +20,17 @@ Report = dict[str, DataFrame]
 def write_report(report: Report, output: Output) -> Report:
     """Publish all sections, stamping the summary with ``generated_at``, and read them back."""
     spark, version = output.spark, output.next_version()
+    folders = {name: f"{version}/section={name}" for name in report}
 
     def write(name: str) -> DataFrame:
-        rows, folder = report[name], f"{version}/section={name}"
+        rows, folder = report[name], folders[name]
         stamp = {"generated_at": F.current_timestamp()} if name == "summary" else {}
         rows.withColumns(stamp).write.json(folder, ignoreNullFields=False)
         return spark.read.schema(rows.schema).json(folder)
 
     stored = run_together(spark, {name: partial(write, name) for name in report})
     files.write_text(spark, f"{version}/{COMPLETION_MARKER}", "")
+    output.write_manifest(version, format="json", sections=folders)
     return stored
 
 
