@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.operators import changes
+from filmloom.operators import changes, filters, quality
 from filmloom.operators.cleaning import fill_defaults
 from filmloom.operators.genre_membership import genre_membership
 from filmloom.plans import digests, jobs, reports
@@ -17,6 +17,7 @@ from filmloom.queries.inputs import (
 )
 from filmloom.similarity import (
     approximate,
+    evaluation,
     groups,
     index,
     text_search,
@@ -25,8 +26,10 @@ from filmloom.similarity import (
     weighted_lists,
 )
 from filmloom.similarity.requests import DEFAULT_FILM_ID, DEFAULT_THRESHOLD, DEFAULT_TOP_N
+from filmloom.similarity.stored_index import StoredIndex
 from filmloom.sources.outputs import write_table
 from filmloom.sources.reports import write_report
+from filmloom.sources.scratch import materialize
 from filmloom.sources.tables import load_stop_words, load_table
 
 
@@ -45,7 +48,8 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's unit vector over title, director and genres, one row per term."""
-    docs = tfidf.documents(filled_films(spark, data_dir), load_stop_words(spark, data_dir))
+    films, stop_words = filled_films(spark, data_dir), load_stop_words(spark, data_dir)
+    docs = materialize(tfidf.documents(films, stop_words))
     return tfidf.term_weights(docs, F.broadcast(tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS)))
 
 
@@ -56,7 +60,7 @@ def similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of the similarity index; in a very large catalog, at least 95% of them."""
+    """At least 95% of the pairs of the similarity index, found among sorted neighbours."""
     return approximate.approx_similarity_index(film_vectors(spark, data_dir))
 
 
@@ -71,6 +75,14 @@ def index_new_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(pairs, output / "new_pairs")
 
 
+def similarity_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the catalog's films, after the feed's changes were applied to it."""
+    stored = StoredIndex(new_output(spark, "similarity_index"), load_stop_words(spark, data_dir))
+    stored.build(load_table(spark, data_dir, "films"))
+    stored.refresh(load_table(spark, data_dir, "film_feed"))
+    return stored.pairs()
+
+
 def index_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists of every film's five nearest films with a cosine of at least 0.7."""
     lists = index.nearest_neighbours(film_vectors(spark, data_dir), count=5, threshold=0.7)
@@ -78,7 +90,7 @@ def index_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every film's ten nearest down to a cosine of 0.5; in a very large catalog, 90% of them."""
+    """At least 90% of every film's ten nearest films, down to a cosine of 0.5."""
     films = film_vectors(spark, data_dir)
     lists = approximate.approx_nearest_neighbours(films, count=10, threshold=0.5)
     return lists.select("line_no", "neighbour_line", "match_rank", "similarity")
@@ -122,6 +134,12 @@ def title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("pair_id", "id_a", "id_b", "title_similarity")
 
 
+def similarity_threshold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the weighted score and the cosine match editors' verdicts at each threshold."""
+    pairs, films = load_table(spark, data_dir, "film_pairs"), filled_films(spark, data_dir)
+    return evaluation.evaluate_thresholds(pairs, films, load_stop_words(spark, data_dir))
+
+
 def find_similar_films(
     spark: SparkSession,
     data_dir: str,
@@ -171,6 +189,21 @@ def similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.similarity_report_entries(output)
 
 
+def stored_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries and checks of four stored reports, as a plain JSON reader finds them."""
+    films, stop_words = main_films(spark, data_dir), load_stop_words(spark, data_dir)
+    built = {
+        "quality_report": quality.quality_report(films),
+        "year_range_analysis": reports.year_range_report(films, 1990, 2000),
+        "similarity_patterns": reports.patterns_report(films),
+        "find_similar_films": reports.similar_films_report(films, stop_words),
+    }
+    output = new_output(spark, "reports")
+    for name, report in built.items():
+        write_report(report, output / name)
+    return digests.published_fields({name: output / name for name in built})
+
+
 def genre_similarity_groups(
     spark: SparkSession,
     data_dir: str,
@@ -178,12 +211,19 @@ def genre_similarity_groups(
     threshold: float = groups.GROUP_THRESHOLD,
 ) -> DataFrame:
     """The groups of similar films within one genre."""
-    films, stop_words = main_films(spark, data_dir), load_stop_words(spark, data_dir)
-    report = reports.genre_groups_report(films, stop_words, genre, threshold)
+    films = main_films(spark, data_dir, filters.matching("genres", genre))
+    report = reports.genre_groups_report(films, load_stop_words(spark, data_dir), genre, threshold)
     write_report(report, new_output(spark, "genre_similarity"))
     return report["similarity_groups"].select(*groups.MEMBER_COLUMNS)
 
 
+def high_threshold_groups(
+    spark: SparkSession, data_dir: str, genre: str = "Drama", threshold: float = 0.8
+) -> DataFrame:
+    """The many small groups of nearly identical films within one large genre."""
+    return genre_similarity_groups(spark, data_dir, genre, threshold)
+
+
 def director_similarity_groups(
     spark: SparkSession,
     data_dir: str,
@@ -191,7 +231,8 @@ def director_similarity_groups(
     threshold: float = groups.GROUP_THRESHOLD,
 ) -> DataFrame:
     """The groups of similar films within one director's work."""
-    films, stop_words = main_films(spark, data_dir), load_stop_words(spark, data_dir)
+    films = main_films(spark, data_dir, filters.matching("director", director))
+    stop_words = load_stop_words(spark, data_dir)
     report = reports.director_groups_report(films, stop_words, director, threshold)
     write_report(report, new_output(spark, "director_similarity"))
     return report["similarity_groups"].select(*groups.MEMBER_COLUMNS)

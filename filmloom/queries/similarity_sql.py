@@ -1,13 +1,13 @@
 """The results of the similarity queries, stated in DuckDB SQL."""
 
 from filmloom.queries import shared_sql as sql
-from filmloom.queries.analysis_sql import SIMILARITY_PATTERNS
+from filmloom.queries.analysis_sql import DATASET_SUMMARY, SIMILARITY_PATTERNS
+from filmloom.queries.catalog_sql import CATALOG_UPSERT, QUALITY_REPORT
 from filmloom.queries.recommending_sql import RECOMMENDATIONS
 from filmloom.queries.shared_sql import LATEST_CHANGES, MAIN
 
-_INDEX = sql.tfidf_tables(
-    f"(SELECT '' AS scope, * FROM {MAIN})", "concat_ws(' ', title, director, genres)"
-)
+_INDEX_TEXT = "concat_ws(' ', title, director, genres)"
+_INDEX = sql.tfidf_tables(f"(SELECT '' AS scope, * FROM {MAIN})", _INDEX_TEXT)
 FIRST_LINES = """(
     SELECT id AS film_id, min(line_no) AS target FROM films WHERE id NOTNULL GROUP BY id)"""
 REQUESTS = f"""(
@@ -46,11 +46,23 @@ WITH {_INDEX},
 arrivals AS (
     SELECT id AS new_id, term,
         term_count * idf / sqrt(sum(pow(term_count * idf, 2)) OVER (PARTITION BY id)) AS new_weight
-    FROM {sql.term_counts(_NEW_FILMS, "id", "concat_ws(' ', title, director, genres)")}
+    FROM {sql.term_counts(_NEW_FILMS, "id", _INDEX_TEXT)}
     JOIN vocabulary USING (term))
 SELECT new_id, line_no, id, round(sum(weight * new_weight), 9) AS similarity
 FROM arrivals JOIN weights USING (term) GROUP BY ALL HAVING similarity >= 0.8"""
 
+SIMILARITY_INDEX_REFRESH = f"""
+WITH {_INDEX},
+changed AS MATERIALIZED (
+    SELECT id, origin, term,
+        term_count * idf / sqrt(sum(pow(term_count * idf, 2)) OVER (PARTITION BY id)) AS weight
+    FROM {sql.term_counts(f"({CATALOG_UPSERT})", "id, origin", _INDEX_TEXT)}
+    JOIN vocabulary USING (term))
+SELECT a.id AS id_a, b.id AS id_b, round(sum(a.weight * b.weight), 9) AS similarity,
+    if(bool_and(a.origin = 'kept' AND b.origin = 'kept'), 'kept', 'changed') AS origin
+FROM changed a JOIN changed b USING (term)
+WHERE a.id < b.id GROUP BY a.id, b.id HAVING similarity >= 0.8"""
+
 INDEX_TOP_NEIGHBOURS = f"""
 WITH {_INDEX}
 SELECT line_a AS line_no, {_rank("line_a", "similarity DESC, line_b")}, id_a AS id,
@@ -151,6 +163,30 @@ WITH {score_tables(_PROPOSED)} SELECT * EXCLUDE (target, other) FROM scores"""
 
 TITLE_SIMILARITY = f"SELECT pair_id, id_a, id_b, title_similarity FROM ({WEIGHTED_SIMILARITY})"
 
+SIMILARITY_THRESHOLD_EVALUATION = f"""
+WITH {_INDEX},
+judged AS MATERIALIZED (
+    SELECT pair_id, judged_similar, similarity_score
+    FROM ({WEIGHTED_SIMILARITY}) JOIN film_pairs p USING (pair_id)
+    WHERE p.id_a <> p.id_b AND judged_similar NOTNULL AND similarity_score NOTNULL),
+products AS (
+    SELECT pair_id, round(sum(a.weight * b.weight), 9) AS cosine
+    FROM {_PROPOSED} JOIN weights a ON a.line_no = target
+    JOIN weights b ON b.line_no = other AND a.term = b.term GROUP BY ALL),
+measured AS (
+    SELECT judged_similar, unnest(['weighted', 'cosine']) AS measure,
+        unnest([similarity_score, coalesce(cosine, 0)])::DECIMAL(12, 9) * 100 AS reached
+    FROM judged LEFT JOIN products USING (pair_id))
+SELECT measure, CAST(pct AS INTEGER) AS threshold_pct,
+    count(*) FILTER (reached >= pct AND judged_similar) AS true_positives,
+    count(*) FILTER (reached >= pct AND NOT judged_similar) AS false_positives,
+    count(*) FILTER (reached < pct AND judged_similar) AS false_negatives,
+    count(*) FILTER (reached < pct AND NOT judged_similar) AS true_negatives,
+    true_positives / nullif(true_positives + false_positives, 0) AS pair_precision,
+    true_positives / nullif(true_positives + false_negatives, 0) AS pair_recall
+FROM (VALUES ('weighted'), ('cosine')) m(measure) CROSS JOIN range(101) t(pct)
+LEFT JOIN measured USING (measure) GROUP BY measure, pct"""
+
 
 def _against(condition: str) -> str:
     return score_tables(f"""(
@@ -168,6 +204,52 @@ def _search(film_id: int, threshold: float) -> str:
 
 FIND_SIMILAR_FILMS = f"SELECT * FROM {_search(1, 0.5)} WHERE match_rank <= 10"
 
+
+def _fields(report: str, source: str, entry: str = "'summary'") -> str:
+    """The ``numbers`` and ``texts`` of the source's rows, both maps, as a row for each field."""
+    return f"""
+    SELECT '{report}' AS report, {entry} AS entry, unnest(map_keys(numbers)) AS field,
+        NULL::VARCHAR AS text_value, unnest(map_values(numbers))::DOUBLE AS number_value
+    FROM ({source})
+    UNION ALL SELECT '{report}', {entry}, unnest(map_keys(texts)), unnest(map_values(texts)), NULL
+    FROM ({source})"""
+
+
+_NOTHING = "MAP {}::MAP(VARCHAR, VARCHAR)"
+_CHECKS = f"""
+    SELECT check_name, {_NOTHING} AS numbers,
+        MAP {{'check': check_name, 'status': status, 'message': message}} AS texts
+    FROM ({QUALITY_REPORT})"""
+_SUMMARIES = {
+    "quality_report": f"""
+        SELECT {_NOTHING} AS texts, MAP {{
+            'total_checks': 9, 'passed_checks': passed_checks, 'failed_checks': failed_checks,
+            'total_rows': total_rows, 'total_columns': 14, 'duplicate_rows': duplicate_rows
+        }} AS numbers FROM ({QUALITY_REPORT}) WHERE check_name = 'year_range'""",
+    "year_range_analysis": f"""
+        SELECT {_NOTHING} AS texts, MAP {{
+            'year_range.start': 1990, 'year_range.end': 2000, 'total_films': count(*)
+        }} AS numbers FROM films WHERE release_year BETWEEN 1990 AND 2000""",
+    "similarity_patterns": f"""
+        SELECT {_NOTHING} AS texts, MAP {{
+            'total_films': total_films, 'unique_genres': unique_genres,
+            'unique_directors': unique_directors,
+            'year_range.min': min_year, 'year_range.max': max_year
+        }} AS numbers FROM ({DATASET_SUMMARY})""",
+    "find_similar_films": f"""
+        SELECT MAP {{
+            'target_film.title': title, 'target_film.director': director,
+            'target_film.genres': genres
+        }} AS texts, MAP {{
+            'similarity_threshold': 0.5, 'top_n': 10,
+            'total_similar_films': (SELECT count(*) FROM ({FIND_SIMILAR_FILMS})),
+            'target_film.id': id, 'target_film.release_year': release_year
+        }} AS numbers FROM {sql.first_listings(MAIN)} WHERE id = 1""",
+}
+STORED_REPORT_FIELDS = " UNION ALL ".join(
+    [*map(_fields, _SUMMARIES, _SUMMARIES.values()), _fields("quality_report", _CHECKS, "check_name")]
+)
+
 SIMILAR_FILMS_ABOVE_THRESHOLD = f"SELECT * EXCLUDE match_rank FROM {_search(2, 0.4)}"
 
 BATCH_SIMILAR_FILMS = f"""
@@ -220,11 +302,11 @@ _LEADERS = """
         FROM visits WHERE len(ungrouped) > 0)"""
 
 
-def _groups(scoped_films: str) -> str:
+def _groups(scoped_films: str, threshold: float = 0.3) -> str:
     text = "concat_ws(' ', title, genres, director, country)"
     return f"""(
     WITH RECURSIVE {sql.tfidf_tables(f"({scoped_films})", text, bigrams=False)},
-    edges AS MATERIALIZED (SELECT * FROM {_cosines("true")} WHERE similarity > 0.3),
+    edges AS MATERIALIZED (SELECT * FROM {_cosines("true")} WHERE similarity > {threshold}),
     {_LEADERS}
     SELECT scope, group_id, line_b AS line_no, id_b AS id, line_a AS leader_line,
         count(*) OVER (PARTITION BY scope, line_a) AS group_size, similarity AS similarity_score
@@ -235,6 +317,10 @@ GENRE_SIMILARITY_GROUPS = f"""
 SELECT * EXCLUDE scope
 FROM {_groups(f"SELECT '' AS scope, * FROM {MAIN} WHERE contains(genres, 'Action')")}"""
 
+HIGH_THRESHOLD_GROUPS = f"""
+SELECT * EXCLUDE scope
+FROM {_groups(f"SELECT '' AS scope, * FROM {MAIN} WHERE contains(genres, 'Drama')", 0.8)}"""
+
 DIRECTOR_SIMILARITY_GROUPS = f"""
 SELECT * EXCLUDE scope
 FROM {_groups(f"SELECT '' AS scope, * FROM {MAIN} WHERE contains(director, 'Orvane Teskwill')")}"""

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.scaling.batches import whole_groups
+from filmloom.scaling.batches import run_starts, whole_groups
 from filmloom.scaling.joins import lookup
 from filmloom.sources.scratch import materialize, materialize_and_count
 
@@ -99,7 +99,6 @@ def greedy_leaders(
             edges.join(waiting, "low", "left")
             .select("low", "high", F.col("waits").isNull().alias("low_leads"))
             .repartitionByRange(math.ceil(edge_count / edges_per_sweep), "high", "low")
-            .sortWithinPartitions("high")
             .mapInArrow(_sweep_covered, "node bigint")
         )
         nodes = materialize(nodes.join(covered, "node", "left_anti"))
@@ -110,16 +109,18 @@ def greedy_leaders(
 
 
 def _sweep_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Visit one range of nodes in order and report those that are sure to be covered."""
-    covered, unsure, first = set(), set(), None
-    for batch in batches:
-        for low, high, low_leads in zip(*(column.to_pylist() for column in batch.columns)):
-            first = high if first is None else first
-            if low in covered:
-                continue
-            # The first node may have more edges in the range before; those after it have all here.
-            if low_leads or (low > first and low not in unsure):
-                covered.add(high)
-            else:
-                unsure.add(high)
-    yield pa.record_batch({"node": pa.array(covered, pa.int64())})
+    """Visit one bounded range of nodes in order and report those that are sure to be covered."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches).sort_by("low")
+    low, high, low_leads = (column.to_numpy() for column in edges.columns)
+    nodes, ends = np.unique(np.concatenate([low, high]), return_inverse=True)
+    low, high = ends.reshape(2, -1)
+    # The first node may have more edges in the range before; those after it have all here.
+    covered, unsure = np.zeros(len(nodes), bool), np.arange(len(nodes)) <= high.min()
+    unsure[low[low_leads]] = False
+    starts = run_starts(low)
+    for node, neighbours in zip(low[starts], np.split(high, starts[1:])):
+        if not covered[node]:
+            (unsure if unsure[node] else covered)[neighbours] = True
+    yield pa.record_batch({"node": nodes[covered]})

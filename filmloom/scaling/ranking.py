@@ -45,6 +45,18 @@ def number_rows(rows: DataFrame, order: Ordering, name: str) -> DataFrame:
     return number_blocks(rows.orderBy(*order), task, name)
 
 
+def number_integers(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Number each group's distinct, fairly dense integers from 1, without a sort across tasks.
+
+    A task numbers about a million consecutive values at most, and a count of those moves on.
+    """
+    rows, bucket = rows.withColumn("_bucket", F.shiftright(value, 20)), [*group, "_bucket"]
+    running = F.sum("count").over(Window.partitionBy(*group).orderBy("_bucket"))
+    starts = rows.groupBy(bucket).count().select(*bucket, (running - F.col("count")).alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(bucket).orderBy(value))
+    return rows.join(starts, bucket).withColumn(name, number).drop("_bucket", "_before")
+
+
 def top_rows(rows: DataFrame, order: Ordering, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows, with their rank from 1 as ``name``."""
     first = rows.orderBy(*order).limit(max(limit, 0))

@@ -1,46 +1,109 @@
-"""Cheaper forms of the index and the neighbour lists, for very large catalogs.
+"""Forms of the index and the neighbour lists whose cost grows in proportion to the catalog.
 
-The exact join files each vector under enough terms for the worst case, which few true pairs need.
-Here some probe films are first matched exactly against the whole catalog. Their matches show how
-much shorter the prefixes can be while losing only the allowed share, and all other films are then
-matched with those. Every similarity reported is exact.
+Each of several *trees* puts a vector's terms in a random order that favours the heavy ones, and
+sorts the vectors by that sequence, as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005). Similar
+vectors tend to land close together, so only short blocks of neighbours are compared.
 
-A vector's chance of being a probe grows with its copies, so much-copied films are always exact.
-A catalog too small to repay the probing is matched exactly as a whole.
+A fixed number of probe films is matched exactly against the whole catalog, and trees are added until
+they find enough of those matches. Much-copied films are the likeliest probes and keep their exact
+results. Every similarity reported is exact, and the same input always gives the same rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.scaling.ranking import number_rows
 from filmloom.similarity import index
 from filmloom.similarity.cosine_join import CosineJoin
 from filmloom.similarity.index import FilmVectors
+from filmloom.similarity.tiles import score_tiles
 from filmloom.sources.scratch import materialize
 
-PROBE_FILMS = 20_000
-# Probing pays once the probes are at most one in this many films.
-_MIN_FILMS_PER_PROBE = 50
+PROBE_FILMS = 500
+BLOCK_VECTORS = 512
+# The trees of each pass. If all of them still lose too much, more would cost as much as exactness.
+_PASSES = (range(6), range(6, 12), range(12, 24), range(24, 48), range(48, 96))
 # Only this part of the allowed loss is spent, which leaves the rest for the probes' sampling error.
 _BUDGET_SPENT = 0.5
 
 
+def _uniform(*seeds: Column | str) -> Column:
+    """A pseudo-random number above 0 and up to 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*seeds), 11) + 1) / 2.0**53
+
+
+def _probes(films: FilmVectors, count: int) -> DataFrame:
+    priority = _uniform(F.lit("probe"), "vector_id") / F.col("copies")
+    return materialize(films.vectors.orderBy(priority, "vector_id").limit(count))
+
+
+def _block_pairs(
+    vectors: DataFrame, trees: range, block: int, threshold: float, best: int | None
+) -> DataFrame:
+    """The matches within the blocks of some trees: lower id first, or each vector's ``best``."""
+
+    def drawn(term: Column, weight: Column) -> Column:
+        wait = -F.log(_uniform("tree", term)) / (weight * weight)
+        return F.struct(wait.alias("wait"), F.hash("tree", term).alias("branch"))
+
+    paths = vectors.withColumn("tree", F.explode(F.lit(list(trees)))).withColumn(
+        "path", F.sort_array(F.zip_with("terms", "weights", drawn))["branch"]
+    )
+    ranked = number_rows(paths, ["tree", "path", _uniform("tree", "vector_id"), "vector_id"], "rank")
+    rows = ranked.withColumns({"block": F.floor(F.col("rank") / block), "mass": F.lit(1.0)})
+    if best:
+        rows = rows.withColumn("is_left", F.explode(F.lit([True, False])))
+        rows = rows.withColumn("is_right", ~F.col("is_left"))
+        return score_tiles(rows, ["tree", "block"], threshold, best)
+    rows = rows.withColumns({"is_left": F.lit(True), "is_right": F.lit(True)})
+    return _lower_first(score_tiles(rows, ["tree", "block"], threshold))
+
+
+def _lower_first(pairs: DataFrame) -> DataFrame:
+    ends = "vector_a", "vector_b"
+    return pairs.withColumns({"vector_a": F.least(*ends), "vector_b": F.greatest(*ends)})
+
+
+def _grow_forest(
+    search: Callable[[range], DataFrame],
+    tally: Callable[[DataFrame], DataFrame],
+    allowed_loss: float,
+) -> DataFrame | None:
+    """What enough trees find, or None. ``tally`` counts the probes' ``due`` and ``met`` matches."""
+    found = None
+    for trees in _PASSES:
+        found = materialize((search(trees) if found is None else found.union(search(trees))).distinct())
+        due, met = (total or 0 for total in tally(found).agg(F.sum("due"), F.sum("met")).first())
+        if due - met <= due * allowed_loss * _BUDGET_SPENT:
+            return found
+    return None
+
+
 def approx_similarity_index(
     films: FilmVectors,
     threshold: float = index.INDEX_THRESHOLD,
     allowed_loss: float = 0.05,
-    probe_share: float | None = None,
+    probes: int = PROBE_FILMS,
+    block: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """The similarity index without up to ``allowed_loss`` of its pairs; copies are never lost."""
-    share = probe_share or _probe_share(films)
-    if share >= 1:
+    exact = CosineJoin(threshold).between(_probes(films, probes), films.vectors)
+    row_counts = films.vectors.select("vector_id", "copies").toDF("vector_b", "due")
+    known = materialize(_lower_first(exact.where("vector_a != vector_b").join(row_counts, "vector_b")))
+
+    def tally(found: DataFrame) -> DataFrame:
+        met = found.select("vector_a", "vector_b", F.lit(1).alias("met"))
+        checked = known.join(met, ["vector_a", "vector_b"], "left")
+        return checked.withColumn("met", F.col("met") * F.col("due"))
+
+    found = _grow_forest(
+        lambda trees: _block_pairs(films.vectors, trees, block, threshold, None), tally, allowed_loss
+    )
+    if found is None:
         return index.similarity_index(films, threshold)
-    probes, others = films.vectors.where(_is_probe(share)), films.vectors.where(~_is_probe(share))
-    probed = materialize(films.join(threshold).between(probes, others))
-    row_counts = probed.join(others.withColumnRenamed("vector_id", "vector_b"), "vector_b")
-    # The pairs of a rare hub are mostly drawn through one end only, and so seem half as many.
-    min_mass = _affordable_mass(row_counts, F.col("copies"), probes, share, allowed_loss / 2)
-    pairs = films.join(threshold, min_mass).within(others).union(probed)
-    return index.index_of_pairs(pairs.union(CosineJoin(threshold).within(probes)), films)
+    return index.index_of_pairs(found.unionByName(known.drop("due")).distinct(), films)
 
 
 def approx_nearest_neighbours(
@@ -48,35 +111,25 @@ def approx_nearest_neighbours(
     count: int,
     threshold: float,
     allowed_loss: float = 0.1,
-    probe_share: float | None = None,
+    probes: int = PROBE_FILMS,
+    block: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Neighbour lists that miss up to ``allowed_loss`` of the true neighbours, over all films."""
-    share = probe_share or _probe_share(films)
-    if share >= 1:
-        return index.nearest_neighbours(films, count, threshold)
-    probes, others = films.vectors.where(_is_probe(share)), films.vectors.where(~_is_probe(share))
-    probed = materialize(index.nearest_rows(probes, films, count, threshold))
-    min_mass = _affordable_mass(probed, F.lit(1), probes, share, allowed_loss)
-    nearest = index.nearest_rows(others, films, count, threshold, min_mass).union(probed)
-    return index.neighbour_lists(nearest, films, count)
+    depth = count + 1
+    known = materialize(CosineJoin(threshold).between(_probes(films, probes), films.vectors, depth))
+    # A film's own row is the one entry of its list that does not count.
+    lists = index.nearest_rows(known, films, count).groupBy("vector_a")
+    bars = materialize(lists.agg((F.count("*") - 1).alias("due"), F.min("similarity").alias("bar")))
+    row_counts = films.vectors.select("vector_id", "copies").toDF("vector_b", "copies")
 
+    def tally(found: DataFrame) -> DataFrame:
+        hits = found.join(F.broadcast(bars), "vector_a").where("similarity >= bar")
+        met = F.least(F.sum("copies") - 1, "due").alias("met")
+        return hits.join(row_counts, "vector_b").groupBy("vector_a", "due").agg(met)
 
-def _probe_share(films: FilmVectors) -> float:
-    share = PROBE_FILMS / max(films.vector_count, 1)
-    return share if share * _MIN_FILMS_PER_PROBE <= 1 else 1.0
-
-
-def _is_probe(share: float) -> Column:
-    uniform = F.xxhash64(F.lit("probe"), "vector_id") / 2.0**64 + 0.5
-    return uniform <= F.col("copies") * share
-
-
-def _affordable_mass(
-    matches: DataFrame, weight: Column, probes: DataFrame, share: float, allowed_loss: float
-) -> float:
-    """The mass that all but the spendable share of the randomly drawn probes' matches have."""
-    drawn = probes.where(F.col("copies") * share < 1).select(F.col("vector_id").alias("vector_a"))
-    typical = matches.join(drawn, "vector_a").where(F.col("vector_a") != F.col("vector_b"))
-    thousandths = F.floor(F.col("mass") * 1_000)
-    quantile = F.percentile(thousandths, allowed_loss * _BUDGET_SPENT, weight)
-    return (typical.agg(quantile).first()[0] or 0.0) / 1_000
+    found = _grow_forest(
+        lambda trees: _block_pairs(films.vectors, trees, block, threshold, depth), tally, allowed_loss
+    )
+    if found is None:
+        return index.nearest_neighbours(films, count, threshold)
+    return index.neighbour_lists(found.union(known).distinct(), films, count)

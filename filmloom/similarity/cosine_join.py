@@ -1,77 +1,69 @@
 """An exact cosine threshold join of sparse unit vectors.
 
 Call a sum of a vector's squared weights a *mass*. Two vectors can reach a cosine of ``t`` only if
-each has a mass of ``t**2`` on the terms they share. With terms ordered from rare to common, only a
-vector's first two or three terms leave that much, so it is filed under just those, and common terms
-such as genres bring few films together. This is the prefix filter of Bayardo, Ma and Srikant
-(WWW 2007).
+their masses on the terms they share multiply to ``t**2``. With terms ordered from rare to common,
+few choices of a vector's first two shared terms leave that much, so it is filed under just those
+pairs of terms. This extends the prefix filter of Bayardo, Ma and Srikant (WWW 2007).
 
-A thousand terms are too few keys for a very large catalog. There, each term is divided into *lanes*
-by the second rarest term that a pair could share. That about doubles the rows shuffled, and at
-thresholds of 0.7 to 0.8 leaves about a twentieth of the comparisons.
+The vectors under one key are counted in bands of mass and cut into strips from the heaviest down. A
+vector goes only to the strips that hold a band it could match, and nowhere if there is none. A task
+scores two strips in place and puts out only the matches, so candidate pairs are never shuffled.
 
-The vectors of one lane are cut into tiles of bounded size, however many there are. A task scores a
-tile in place and puts out only the matches, so candidate pairs are never shuffled.
-
-A table of vectors has ``vector_id``, ``terms`` and ``weights``. A table of pairs has ``vector_a``,
-``vector_b``, ``similarity`` and ``mass``: the most that could be demanded without losing the pair.
+A table of vectors has ``vector_id``, ``terms`` and ``weights``, and its terms are ranks in a capped
+vocabulary. A table of pairs has ``vector_a``, ``vector_b`` and ``similarity``.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import sum_of_squares
 from filmloom.functions.scores import SCORE_SLACK
-from filmloom.session import shuffle_partitions
-from filmloom.similarity.tiles import match_tile
+from filmloom.scaling.joins import lookup, with_totals
+from filmloom.similarity.tiles import PREFIX, score_tiles
+from filmloom.sources.scratch import materialize
 
-_KEY = ["term", "lane"]
-_PAIR_SCHEMA = "vector_a bigint, vector_b bigint, similarity double, mass double"
-# Fewer lanes than this cost more than they save, and more than that save nothing further.
-_MIN_LANES, _MAX_LANES = 48, 256
-_VECTORS_PER_LANE = 30_000
+_BANDS = 8
 
 
 @dataclass(frozen=True)
 class CosineJoin:
-    """A join at one threshold. Neither ``lanes`` nor ``strip`` changes its result.
+    """A join at one threshold, of vectors that agree in the ``scope`` columns.
 
-    A tile has about ``strip`` vectors on each side; by default a task's matrix stays under 64 MB.
-    A ``min_mass`` above the square of the threshold saves work but may skip pairs of lower mass.
+    Neither ``strip``, the number of vectors on each side of a tile, nor ``prefixes`` changes the
+    result. Turn prefixes off where one side is small and a large share of all pairs match.
     """
 
     threshold: float
-    min_mass: float = 0.0
-    lanes: int = 1
+    scope: Sequence[str] = ()
     strip: int = 4_000
+    prefixes: bool = True
 
     def __post_init__(self):
-        if not self.threshold > 0:
+        if self.prefixes and not self.threshold > 0:
             raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
 
-    @classmethod
-    def for_size(cls, vectors: int, threshold: float, min_mass: float = 0.0) -> "CosineJoin":
-        """A join with the number of lanes that suits so many vectors."""
-        lanes = min(vectors // _VECTORS_PER_LANE, _MAX_LANES)
-        return cls(threshold, min_mass, lanes if lanes >= _MIN_LANES else 1)
-
     def within(self, vectors: DataFrame) -> DataFrame:
         """Each pair of different vectors that reaches the threshold, once, in either order."""
-        entries = self._entries(vectors)
-        sizes = entries.groupBy(_KEY).agg(F.ceil(F.count("*") / self.strip).alias("strips"))
+        return self._match(self.tiles_within(vectors), best=None)
+
+    def tiles_within(self, vectors: DataFrame) -> DataFrame:
+        """The rows that :meth:`within` shuffles: a vector for each tile that it takes part in."""
+        entries, counts = self._entries(vectors), F.col("counts")
+        sizes = entries.groupBy(self._key).agg(_band_counts(F.lit(True)).alias("counts"))
+        sizes = sizes.where((counts[_BANDS] > 1) & (counts[_BANDS // 2] > 0))
+        counts_itself = (2 * F.col("band") < _BANDS).cast("int")
+        entries = self._with_sizes(entries, sizes).where(_reach(counts) > counts_itself)
         own, other = F.col("own"), F.col("other")
-        places = {
+        return self._to_strips(entries, counts, counts).withColumns({
             "row": F.least(own, other),
             "column": F.greatest(own, other),
-            "is_left": own <= other,
-            "is_right": own >= other,
-        }
-        tiles = _to_strips(entries, sizes, F.col("strips"), F.col("strips"))
-        return self._match(tiles.withColumns(places), best=None)
+            "is_left": own >= other,
+            "is_right": own <= other,
+        })
 
     def between(self, left: DataFrame, right: DataFrame, best: int | None = None) -> DataFrame:
         """Each ``vector_a`` of the left and ``vector_b`` of the right that reach the threshold.
@@ -84,63 +76,73 @@ class CosineJoin:
         def by_side(on_left: str, on_right: str) -> Column:
             return F.when(is_left, F.col(on_left)).otherwise(F.col(on_right))
 
-        entries = self._entries(
-            left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+        left, right = (
+            side.select(*self.scope, "vector_id", "terms", "weights", F.lit(flag).alias("is_left"))
+            for side, flag in ((left, True), (right, False))
         )
-        sizes = entries.groupBy(_KEY).agg(
-            F.ceil(F.count_if(is_left) / self.strip).alias("rows"),
-            F.ceil(F.count_if(~is_left) / self.strip).alias("columns"),
+        entries = self._entries(left.union(right))
+        sizes = entries.groupBy(self._key).agg(
+            _band_counts(is_left).alias("lefts"), _band_counts(~is_left).alias("rights")
         )
-        places = {
+        shared = sizes.where(F.least(F.col("lefts")[_BANDS], F.col("rights")[_BANDS]) > 0)
+        ours, theirs = by_side("lefts", "rights"), by_side("rights", "lefts")
+        entries = self._with_sizes(entries, shared).where(_reach(theirs) > 0)
+        tiles = self._to_strips(entries, ours, theirs).withColumns({
             "row": by_side("own", "other"),
             "column": by_side("other", "own"),
             "is_right": ~is_left,
-        }
-        shared = sizes.where(F.least("rows", "columns") > 0)
-        tiles = _to_strips(entries, shared, by_side("rows", "columns"), by_side("columns", "rows"))
-        return self._match(tiles.withColumns(places), best)
+        })
+        return self._match(tiles, best)
+
+    @property
+    def _key(self) -> list[str]:
+        return [*self.scope, *(PREFIX if self.prefixes else [])]
 
     def _entries(self, vectors: DataFrame) -> DataFrame:
-        """Each vector under every ``term`` and ``lane`` that leave it enough ``mass``."""
-        needed = max(self.threshold**2, self.min_mass) - SCORE_SLACK
-        place, size, tails = F.col("place"), F.size("terms"), F.col("tails")
+        """Each vector under every key that leaves it enough ``mass``, with the ``band`` of that."""
+        if not self.prefixes:
+            return vectors.withColumns({"mass": F.lit(1.0), "band": F.lit(0)})
+        needed = max(min(self.threshold, 1) - SCORE_SLACK, SCORE_SLACK**2) ** 2
+        place, second, size, tails = F.col("place"), F.col("second"), F.size("terms"), F.col("tails")
         # tails[k] is the mass from place k onward. The last place stands for no second term.
         masses = F.transform(
             F.sequence(F.lit(1), size + 1), lambda k: sum_of_squares(F.slice("weights", k, size))
         )
-
-        def lane_of(second: Column) -> Column:
-            mass = tails[place] - tails[place + 1] + tails[second]
-            return F.when(mass >= needed, F.coalesce(F.get("terms", second), F.lit(0)) % self.lanes)
-
-        lanes = F.array_distinct(F.transform(F.sequence(place + 1, size), lane_of))
+        band = (F.log("mass") * (_BANDS / math.log(needed))).cast("int")
         return (
             vectors.withColumn("tails", masses)
             .select("*", F.posexplode("terms").alias("place", "term"))
-            .withColumn("mass", tails[place])
+            .where(tails[place] >= needed)
+            .withColumn("second", F.explode(F.sequence(place + 1, size)))
+            .withColumn("next_term", F.coalesce(F.get("terms", second), F.lit(0)))
+            .withColumn("mass", tails[place] - tails[place + 1] + tails[second])
             .where(F.col("mass") >= needed)
-            .withColumn("lane", F.explode(F.array_compact(lanes)) if self.lanes > 1 else F.lit(0))
+            .withColumn("band", F.least(band, F.lit(_BANDS - 1)))
         )
 
+    def _with_sizes(self, entries: DataFrame, sizes: DataFrame) -> DataFrame:
+        if self.scope:
+            return lookup(entries, materialize(sizes), self._key, spread_by=["vector_id"])
+        # A row for each two terms of the capped vocabulary at most, whatever the catalog.
+        return with_totals(entries, F.broadcast(sizes) if self._key else sizes, self._key)
+
+    def _to_strips(self, entries: DataFrame, ours: Column, theirs: Column) -> DataFrame:
+        """Place each entry in its ``own`` strip, and copy it for each ``other`` it could match."""
+        band = F.col("band")
+        rank = ours[band] + F.pmod(F.xxhash64("vector_id"), ours[band + 1] - ours[band])
+        others = F.sequence(F.lit(0), F.floor((_reach(theirs) - 1) / self.strip))
+        placed = entries.withColumn("own", F.floor(rank / self.strip))
+        return placed.withColumn("other", F.explode(others))
+
     def _match(self, tiles: DataFrame, best: int | None) -> DataFrame:
-        threshold, lanes, tile = self.threshold, self.lanes, [*_KEY, "row", "column"]
+        return score_tiles(tiles, [*self._key, "row", "column"], self.threshold, best, self.scope)
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return match_tile(pa.Table.from_batches(batches), threshold, lanes, best)
 
-        return (
-            tiles.select(*tile, "is_left", "is_right", "mass", "vector_id", "terms", "weights")
-            .repartition(shuffle_partitions(tiles.sparkSession), *tile)
-            .groupBy(tile)
-            .applyInArrow(match, _PAIR_SCHEMA)
-        )
+def _band_counts(counted: Column) -> Column:
+    """For each n from 0 to all bands, how many entries lie in the n heaviest."""
+    return F.array(*(F.count_if(counted & (F.col("band") < n)) for n in range(_BANDS + 1)))
 
 
-def _to_strips(entries: DataFrame, sizes: DataFrame, own: Column, other: Column) -> DataFrame:
-    """Place each entry in one of ``own`` strips, and copy it for each of ``other`` strips."""
-    # The sizes are bounded by the capped vocabulary times the lanes, whatever the catalog.
-    return entries.join(F.broadcast(sizes), _KEY).select(
-        *entries.columns,
-        (F.pmod(F.xxhash64("vector_id"), own) + 1).alias("own"),
-        F.explode(F.sequence(F.lit(1), other)).alias("other"),
-    )
+def _reach(counts: Column) -> Column:
+    """How many of the counted entries are heavy enough to match this one."""
+    return counts[_BANDS - F.col("band")]

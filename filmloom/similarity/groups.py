@@ -5,8 +5,8 @@ to it, those already grouped included. So no leader is in another's group, but m
 many.
 
 At the usual threshold a large share of all pairs is similar, so the pairs are never listed. Each
-pass picks the leaders among a bounded batch of the earliest ungrouped films, and then scores all
-films against just those leaders, in parallel. That is exact, and the first pass groups most films.
+pass picks the leaders among a bounded batch of the earliest ungrouped films and strikes out the
+films they cover. The first pass leaves few. At the end, all films are scored against all leaders.
 
 At a high threshold it is the other way about: similar pairs are few and leaders many. Then the
 pairs are listed by the cosine join, and the leaders are found in their graph.
@@ -16,22 +16,22 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.scaling.graphs import greedy_leaders, undirected
-from filmloom.scaling.ranking import GROUP_LIMIT_SETTING, number_rows, top_per_group
-from filmloom.session import session_setting, shuffle_partitions
+from filmloom.scaling.joins import lookup, with_totals
+from filmloom.scaling.ranking import number_integers, number_rows, top_per_group
 from filmloom.similarity import tfidf
-from filmloom.similarity.index import FilmVectors
-from filmloom.similarity.tiles import group_tile
+from filmloom.similarity.cosine_join import CosineJoin
+from filmloom.similarity.tiles import pick_leaders
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 GROUP_THRESHOLD = 0.3
 # From this threshold on, listing the pairs is cheaper than scoring against the leaders.
 _FEW_PAIRS_FROM = 0.55
-# The most films that one task picks leaders from, and about how many it scores against them.
-BATCH_ROWS = 4_000
+# The most films that one task picks leaders from: as many as Spark trims a group to in its map tasks.
+BATCH_ROWS = 1_000
 MEMBER_COLUMNS = ("group_id", "line_no", "id", "leader_line", "group_size", "similarity_score")
 
 
@@ -55,85 +55,85 @@ def similarity_groups(
     docs = materialize(tfidf.documents(films, stop_words, columns, bigrams=False, keep=keep))
     vocabulary = tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS, scope)
     vocabulary = materialize(vocabulary) if within else F.broadcast(vocabulary)
-    if not within and _FEW_PAIRS_FROM <= threshold < 1:
-        return _groups_from_join(FilmVectors.of(docs, vocabulary), threshold)
-    vectors = tfidf.sparse_vectors(docs, vocabulary, scope)
-    vectors = materialize(vectors.withColumn("_scope", F.col(within) if within else F.lit("")))
-    members = _members_of_leaders(vectors, threshold, batch_rows)
-
-    # A scope has at most one batch of leaders for each pass, so this window stays small.
-    in_leader_order = Window.partitionBy("_scope").orderBy("leader_line")
-    groups = (
-        members.groupBy("_scope", "leader_line")
-        .agg(F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-        .withColumn("group_id", F.row_number().over(in_leader_order).cast("bigint") - 1)
+    vectors = materialize(tfidf.sparse_vectors(docs, vocabulary, scope))
+    if _FEW_PAIRS_FROM <= threshold:
+        members = _members_from_pairs(vectors, scope, threshold)
+    else:
+        leaders = _leaders_by_passes(vectors, scope, threshold, batch_rows)
+        members = _above_leaders(leaders, vectors, scope, threshold)
+        members = members.join(vectors.select(keep), [*scope, "line_no"])
+
+    members, leader = materialize(members), [*scope, "leader_line"]
+    sizes = members.groupBy(leader).agg(F.count("*").alias("group_size")).where("group_size > 1")
+    groups = materialize(number_integers(sizes, scope, "leader_line", "group_id"))
+    numbered = lookup(members, groups, leader, spread_by=["line_no"], row_count="group_size")
+    return numbered.withColumn("group_id", F.col("group_id") - 1).select(*scope, *MEMBER_COLUMNS)
+
+
+def _members_from_pairs(vectors: DataFrame, scope: list[str], threshold: float) -> DataFrame:
+    """Every leader's members, from the graph of similar pairs. Equal vectors are one node."""
+    digest = {f"_hash_{n}": F.xxhash64(F.lit(n), *scope, "terms", "weights") for n in range(2)}
+    rows = vectors.withColumns(digest)
+    nodes = rows.groupBy(*scope, *digest).agg(
+        F.min("line_no").alias("leader_line"),
+        *(F.first(name).alias(name) for name in ("terms", "weights")),
     )
-    return members.join(groups, ["_scope", "leader_line"]).select(
-        *(F.col("_scope").alias(name) for name in scope), *MEMBER_COLUMNS
-    )
-
-
-def _groups_from_join(films: FilmVectors, threshold: float) -> DataFrame:
-    above = films.similar_pairs(threshold).where(F.col("similarity") > threshold)
-    pairs, size = materialize_and_count(above.drop("mass"))
-    nodes = films.vectors.select("vector_id")
-    leaders = greedy_leaders(nodes, undirected(pairs, "vector_a", "vector_b"), size)
-    members = (
+    if scope:
+        # A film may be in several scopes, so its line cannot name a node.
+        nodes = materialize(number_rows(nodes, ["leader_line", *scope], "vector_id"))
+    else:
+        nodes = materialize(nodes.withColumn("vector_id", F.col("leader_line")))
+    above = F.col("similarity") > threshold
+    pairs = CosineJoin(threshold, scope).within(nodes).where(above).drop(*scope)
+    pairs, size = materialize_and_count(pairs)
+    leaders = greedy_leaders(nodes[["vector_id"]], undirected(pairs, "vector_a", "vector_b"), size)
+    links = (
         pairs.union(pairs.select("vector_b", "vector_a", "similarity"))
         .union(nodes.select("vector_id", "vector_id", F.lit(1.0)))
-        .toDF("leader_line", "vector_id", "similarity_score")
-        .join(leaders.toDF("leader_line"), "leader_line")
-        .join(films.rows, "vector_id")
+        .where(above)
+        .join(leaders.toDF("vector_a"), "vector_a")
+        .join(nodes.select(F.col("vector_id").alias("vector_a"), "leader_line"), "vector_a")
+        .join(nodes.select(F.col("vector_id").alias("vector_b"), *digest), "vector_b")
+        .select(*digest, "leader_line", F.col("similarity").alias("similarity_score"))
     )
-    return _with_group_numbers(members, "leader_line").select(*MEMBER_COLUMNS)
+    films = rows.drop("terms", "weights")
+    return lookup(films, materialize(links), list(digest), spread_by=["line_no"]).drop(*digest)
 
 
-def _with_group_numbers(members: DataFrame, leader: str) -> DataFrame:
-    """Keep the groups of two or more, and add ``group_size`` and ``group_id`` in leader order."""
-    sizes = members.groupBy(leader).agg(F.count("*").alias("group_size"))
-    groups = number_rows(sizes.where(F.col("group_size") > 1), [leader], "group_id")
-    return members.join(groups.withColumn("group_id", F.col("group_id") - 1), leader)
+def _above_leaders(
+    leaders: DataFrame, films: DataFrame, scope: list[str], threshold: float
+) -> DataFrame:
+    """Each ``leader_line`` with the ``line_no`` of each film that is above the threshold to it."""
+    sides = (side.withColumn("vector_id", F.col("line_no")) for side in (leaders, films))
+    pairs = CosineJoin(threshold, scope, prefixes=False).between(*sides)
+    above = pairs.where(F.col("similarity") > threshold)
+    return above.toDF(*scope, "leader_line", "line_no", "similarity_score")
 
 
-def _members_of_leaders(vectors: DataFrame, threshold: float, batch_rows: int) -> DataFrame:
-    """Every leader with each film above the threshold to it, and with itself in any case."""
-    spark, film = vectors.sparkSession, ["_scope", "line_no"]
-    sizes = vectors.groupBy("_scope").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shards = F.ceil(F.col("size") / batch_rows)
-    home = F.pmod(F.xxhash64("line_no"), shards)
-    # A film is scored in its home shard. The batch also goes to the scope's other shards, and each
-    # of them picks the same leaders from it.
-    reach = F.when(F.col("in_batch"), F.sequence(F.lit(0), shards - 1)).otherwise(F.array(home))
-    schema = vectors.select(*film, "id").schema
-    schema = schema.add("leader_line", "long").add("similarity_score", "double")
-    is_ungrouped = F.col("leader_line").isNull()
+def _leaders_by_passes(
+    vectors: DataFrame, scope: list[str], threshold: float, batch_rows: int
+) -> DataFrame:
+    """The vectors of all leaders. A pass reads only films that earlier passes left ungrouped."""
 
-    def group_shard(shard: pa.Table) -> pa.Table:
-        return group_tile(shard, threshold)
+    def pick(batch: pa.Table) -> pa.Table:
+        leaders = pick_leaders(batch, threshold)
+        # Only a full batch can have films after it.
+        last = batch["line_no"].to_numpy().max() if len(batch) == batch_rows else None
+        return leaders.append_column("last", pa.array([last] * len(leaders), pa.int64()))
 
-    ungrouped, rows, passes = vectors[film], vectors.withColumn("ungrouped", F.lit(True)), []
+    schema = vectors.withColumn("last", F.lit(None).cast("bigint")).schema
+    ungrouped, passes = vectors, []
     while True:
-        with session_setting(spark, GROUP_LIMIT_SETTING, batch_rows):
-            batch = top_per_group(ungrouped, ["_scope"], ["line_no"], batch_rows, "place")
-            batch_ends = batch.groupBy("_scope").agg(F.max("line_no").alias("last"))
-            open_scopes = materialize(batch_ends.join(sizes, "_scope"))
-        outcome, _, remaining = materialize_and_count(
-            rows.join(open_scopes, "_scope")
-            .withColumn("in_batch", F.col("ungrouped") & (F.col("line_no") <= F.col("last")))
-            .withColumn("shard", F.explode(reach))
-            .withColumn("at_home", F.col("shard") == home)
-            .repartition(shuffle_partitions(spark), "_scope", "shard")
-            .groupBy("_scope", "shard")
-            .applyInArrow(group_shard, schema),
-            is_ungrouped,
-        )
-        passes.append(outcome.where(~is_ungrouped))
-        if not remaining:
+        batch = top_per_group(ungrouped, scope, ["line_no"], batch_rows, "place")
+        picked = batch.select(vectors.columns).groupBy(*scope).applyInArrow(pick, schema)
+        leaders, _, unfinished = materialize_and_count(picked, F.col("last").isNotNull())
+        passes.append(leaders)
+        if not unfinished:
             return reduce(DataFrame.union, passes)
-        ungrouped = outcome.where(is_ungrouped).select(film)
-        marked = ungrouped.withColumn("ungrouped", F.lit(True))
-        rows = vectors.join(marked, film, "left").fillna({"ungrouped": False})
+        ends = leaders.dropna(subset="last").groupBy(*scope).agg(F.max("last").alias("last"))
+        later = with_totals(ungrouped, ends, scope).where("line_no > last").drop("last")
+        covered = _above_leaders(leaders, later, scope, threshold)
+        ungrouped = materialize(later.join(covered, [*scope, "line_no"], "left_anti"))
 
 
 def summarize_groups(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -152,5 +152,6 @@ def groups_of_pairs(pairs: DataFrame, a: str = "id_a", b: str = "id_b") -> DataF
     neighbours = edges.union(edges.select("high", "low")).toDF("leader_id", "id")
     leaders = greedy_leaders(neighbours.select("id").distinct(), edges, size).toDF("leader_id")
     members = neighbours.join(leaders, "leader_id").union(leaders.select("leader_id", "leader_id"))
-    numbered = _with_group_numbers(members, "leader_id")
-    return numbered.select("group_id", "id", "leader_id", "group_size")
+    sizes = members.groupBy("leader_id").agg(F.count("*").alias("group_size"))
+    numbered = members.join(number_rows(sizes, ["leader_id"], "number"), "leader_id")
+    return numbered.select((F.col("number") - 1).alias("group_id"), "id", "leader_id", "group_size")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.scaling.graphs import connected_components, undirected
+from filmloom.scaling.joins import lookup
 from filmloom.scaling.ranking import top_per_group
 from filmloom.session import shuffle_partitions
 from filmloom.similarity import tfidf
@@ -49,7 +50,12 @@ class FilmVectors:
             ),
             F.col("copies") > COPIES_PER_STRIP,
         )
-        rows = rows.join(vectors, list(digest)).select("line_no", "id", "vector_id", "copies")
+        ids = vectors.drop("terms", "weights")
+        if hot:
+            rows = lookup(rows, ids, list(digest), spread_by=["line_no"], row_count="copies")
+        else:
+            rows = rows.join(ids, list(digest))
+        rows = rows.select("line_no", "id", "vector_id", "copies")
         return cls(vectors.drop(*digest), rows, count, hot > 0)
 
     @classmethod
@@ -58,13 +64,15 @@ class FilmVectors:
         docs = materialize(tfidf.documents(films, stop_words))
         return cls.of(docs, F.broadcast(tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS)))
 
-    def join(self, threshold: float, min_mass: float = 0.0) -> CosineJoin:
-        """A cosine join that suits this many vectors."""
-        return CosineJoin.for_size(self.vector_count, threshold, min_mass)
+    def for_rows(self, per_vector: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with a row per ``vector_id`` to the rows, splitting those of hot vectors."""
+        if not self.has_hot_vectors:
+            return self.rows.join(per_vector, "vector_id", how)
+        return lookup(self.rows, materialize(per_vector), ["vector_id"], how, ["line_no"])
 
     def similar_pairs(self, threshold: float) -> DataFrame:
         """Each pair of different vectors that reaches the threshold."""
-        return self.join(threshold).within(self.vectors)
+        return CosineJoin(threshold).within(self.vectors)
 
 
 def row_pairs(pairs: DataFrame, left: FilmVectors, right: FilmVectors) -> DataFrame:
@@ -89,7 +97,7 @@ def row_pairs(pairs: DataFrame, left: FilmVectors, right: FilmVectors) -> DataFr
 def index_of_pairs(pairs: DataFrame, films: FilmVectors) -> DataFrame:
     """The index rows for pairs of different vectors, with the pairs of copies added."""
     repeated = films.vectors.where(F.col("copies") > 1)
-    pairs = pairs.drop("mass").union(repeated.select("vector_id", "vector_id", F.lit(1.0)))
+    pairs = pairs.union(repeated.select("vector_id", "vector_id", F.lit(1.0)))
     pairs = pairs.withColumn("is_copy", F.col("vector_a") == F.col("vector_b"))
     in_order = F.col("line_a") < F.col("line_b")
 
@@ -115,30 +123,27 @@ def similarity_index(films: FilmVectors, threshold: float = INDEX_THRESHOLD) ->
     return pairs.where(F.col("similarity") >= threshold)
 
 
-def nearest_rows(
-    vectors: DataFrame, films: FilmVectors, count: int, threshold: float, min_mass: float = 0.0
-) -> DataFrame:
-    """The rows nearest to each vector: one more than ``count``, as its own rows are among them."""
+def nearest_rows(pairs: DataFrame, films: FilmVectors, count: int) -> DataFrame:
+    """The rows nearest to each ``vector_a``: one more than ``count``, as its own are among them."""
     depth = count + 1
     first_rows = top_per_group(films.rows, ["vector_id"], ["line_no"], depth, "copy").select(
         F.col("vector_id").alias("vector_b"),
         F.col("line_no").alias("neighbour_line"),
         F.col("id").alias("neighbour_id"),
     )
-    pairs = films.join(threshold, min_mass).between(vectors, films.vectors, best=depth)
     order = [-F.col("similarity"), "neighbour_line"]
     return top_per_group(pairs.join(first_rows, "vector_b"), ["vector_a"], order, depth, "place")
 
 
-def neighbour_lists(nearest: DataFrame, films: FilmVectors, count: int) -> DataFrame:
+def neighbour_lists(pairs: DataFrame, films: FilmVectors, count: int) -> DataFrame:
     """Give each row the rows nearest to its vector, other than itself."""
     entry = F.struct("place", "neighbour_line", "neighbour_id", "similarity")
-    lists = nearest.groupBy(F.col("vector_a").alias("vector_id")).agg(
+    lists = nearest_rows(pairs, films, count).groupBy(F.col("vector_a").alias("vector_id")).agg(
         F.sort_array(F.collect_list(entry)).alias("nearest")
     )
     others = F.filter("nearest", lambda other: other["neighbour_line"] != F.col("line_no"))
     return (
-        films.rows.join(lists, "vector_id")
+        films.for_rows(lists)
         .select("line_no", "id", F.posexplode(F.slice(others, 1, count)).alias("before", "entry"))
         .select("line_no", (F.col("before") + 1).alias("match_rank"), "id", "entry.*")
         .drop("place")
@@ -147,7 +152,8 @@ def neighbour_lists(nearest: DataFrame, films: FilmVectors, count: int) -> DataF
 
 def nearest_neighbours(films: FilmVectors, count: int, threshold: float) -> DataFrame:
     """Each row's ``count`` most similar other rows at or above the threshold; ties by line."""
-    return neighbour_lists(nearest_rows(films.vectors, films, count, threshold), films, count)
+    pairs = CosineJoin(threshold).between(films.vectors, films.vectors, best=count + 1)
+    return neighbour_lists(pairs, films, count)
 
 
 def similarity_families(
@@ -156,14 +162,15 @@ def similarity_families(
     """Each row's family: all rows that chains of index pairs connect, named by its lowest line."""
     links = undirected(vectors.similar_pairs(threshold), "vector_a", "vector_b")
     roots = connected_components(links).withColumnRenamed("node", "vector_id")
-    linked = vectors.rows.join(roots, "vector_id", "left").select("line_no", "vector_id", "root")
+    linked = vectors.for_rows(roots, "left").select("line_no", "vector_id", "root")
     members = materialize(
         films.join(linked, "line_no", "left").select(
             "line_no", "id", F.coalesce("root", "vector_id", "line_no").alias("family_line")
         )
     )
-    sizes = members.groupBy("family_line").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "family_line").select(*members.columns, "family_size")
+    sizes = materialize(members.groupBy("family_line").agg(F.count("*").alias("family_size")))
+    sized = lookup(members, sizes, ["family_line"], spread_by=["line_no"], row_count="family_size")
+    return sized.select(*members.columns, "family_size")
 
 
 def pairs_with_new_films(
@@ -177,7 +184,7 @@ def pairs_with_new_films(
     arrivals = new_films.withColumn("line_no", F.col("id"))
     new = FilmVectors.of(tfidf.documents(arrivals, stop_words), vocabulary)
     known = FilmVectors.of(tfidf.documents(films, stop_words), vocabulary)
-    pairs = row_pairs(new.join(threshold).between(new.vectors, known.vectors), new, known)
+    pairs = row_pairs(CosineJoin(threshold).between(new.vectors, known.vectors), new, known)
     return pairs.select("id_a", "line_b", "id_b", "similarity").toDF(
         "new_id", "line_no", "id", "similarity"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.films import decade
 from filmloom.functions.scores import rounded_score
+from filmloom.scaling.joins import lookup
 from filmloom.similarity import requests as searches
 from filmloom.similarity import tfidf
 from filmloom.sources.scratch import materialize
@@ -23,7 +24,7 @@ def _cosines(target_weights: DataFrame, film_weights: DataFrame) -> DataFrame:
     """The cosine of each target with each of its candidates that shares a term with it."""
     wanted = materialize(target_weights.select("film_id", "term", F.col("weight").alias("target")))
     return (
-        film_weights.join(wanted, "term")
+        lookup(film_weights, wanted, ["term"], spread_by=["line_no"])
         .where(searches.is_candidate())
         .groupBy("film_id", "line_no", "id")
         .agg(rounded_score(F.sum(F.col("weight") * F.col("target"))).alias("similarity"))
@@ -35,13 +36,13 @@ def cosine_search(requests: DataFrame, films: DataFrame, stop_words: Collection[
     requests = searches.with_defaults(requests)
     films = films.select("line_no", "id", *tfidf.INDEX_COLUMNS)
     targets = materialize(searches.targets_of(requests, films))
-    docs = tfidf.documents(films, stop_words)
+    docs = materialize(tfidf.documents(films, stop_words))
     vocabulary = materialize(tfidf.fit_vocabulary(docs))
     target_weights = tfidf.term_weights(
         tfidf.documents(targets, stop_words, keep=["film_id"]), vocabulary
     )
     unbounded = targets.where(F.col("floor") <= 0).select("film_id", *_any_term())
-    every_film = films.select("line_no", "id", *_any_term())
+    every_film = docs.select("line_no", "id", *_any_term())
     scored = _cosines(
         target_weights.drop("term_count").union(unbounded),
         tfidf.term_weights(docs, vocabulary).drop("term_count").union(every_film),
@@ -70,12 +71,12 @@ def decade_similarity_trend(films: DataFrame, stop_words: Collection[str]) -> Da
     pair of films is ever formed.
     """
     dated = films.withColumn("decade", decade(F.col("release_year")))
-    docs = tfidf.documents(dated, stop_words, keep=["line_no", "decade"])
+    docs = materialize(tfidf.documents(dated, stop_words, keep=["line_no", "decade"]))
     weights = tfidf.term_weights(docs, F.broadcast(tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS)))
     weight = F.col("weight")
     sums = materialize(
         weights.select("decade", "term", "weight")
-        .union(dated.select("decade", *_any_term()))
+        .union(docs.select("decade", *_any_term()))
         .dropna(subset="decade")
         .groupBy("decade", "term")
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.base import bind, sum_of_squares
 from filmloom.functions.films import feature_text
 from filmloom.functions.text import term_counts, text_terms
-from filmloom.scaling.joins import spread, with_totals
+from filmloom.scaling.joins import lookup, spread, with_totals
 from filmloom.scaling.ranking import top_per_group
 
 MAX_TERMS = 1_000
@@ -70,7 +70,11 @@ def fit_vocabulary(
 
 
 def _raw_weights(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str]) -> DataFrame:
-    known = postings(docs).join(vocabulary, [*group, "term"])
+    if group or "term_rank" not in vocabulary.columns:
+        # Such a vocabulary has no bound and must be stored; its common words are hot keys.
+        known = lookup(postings(docs), vocabulary, [*group, "term"], spread_by=_identity(docs))
+    else:
+        known = postings(docs).join(vocabulary, "term")
     return known.withColumn("weight", F.col("term_count") * F.col("idf"))
 
 

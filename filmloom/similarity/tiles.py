@@ -1,124 +1,137 @@
-"""What one task does with a tile: a few thousand sparse vectors that Spark has brought together."""
+"""Scoring tiles: bounded sets of sparse vectors that Spark has brought together in one task."""
 
 import sys
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filmloom.functions.scores import SCORE_DECIMALS
+from filmloom.scaling.batches import ranges, run_starts, whole_groups
+from filmloom.session import shuffle_partitions
 
 # These functions travel with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The two rarest terms that a pair shares, with 0 for none, if only one tile is to report it.
+PREFIX = ["term", "next_term"]
+# Small tiles are scored together, about this many vectors at a time.
+_STEP_ROWS = 1_000
 # So few vectors use few terms between them, which keeps their matrix product nearly sparse.
 _BLOCK_ROWS = 64
+_PAIRS_PER_BATCH = 20_000
 # More than single precision can be off by in a sum over the whole vocabulary.
 _SCREEN_ERROR = 1e-4
 
 
 class _Vectors:
-    """A tile's vectors as runs of entries, and as a matrix with a column for each vector."""
+    """Some vectors as runs of entries, and as a matrix with a column for each vector."""
 
-    def __init__(self, tile: pa.Table):
-        terms = tile["terms"].combine_chunks()
-        self.weights = tile["weights"].combine_chunks().flatten().to_numpy()
+    def __init__(self, table: pa.Table):
+        terms = table["terms"].combine_chunks()
+        self.weights = table["weights"].combine_chunks().flatten().to_numpy()
         self.lengths = terms.value_lengths().to_numpy()
-        self.starts = np.append(0, self.lengths.cumsum())
+        self.starts = self.lengths.cumsum() - self.lengths
         self.ranks, self.rows = np.unique(terms.flatten(), return_inverse=True)
-        self.columns = np.arange(len(tile)).repeat(self.lengths)
-        self.matrix = np.zeros((len(self.ranks), len(tile)))
-        self.matrix[self.rows, self.columns] = self.weights
+        self.matrix = np.zeros((len(self.ranks), len(table)))
+        self.matrix[self.rows, np.arange(len(table)).repeat(self.lengths)] = self.weights
+
+    def entries(self, vectors: np.ndarray) -> np.ndarray:
+        return ranges(self.starts[vectors], self.lengths[vectors])
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each pair's cosine and its two rarest shared terms, with 0 for none."""
-        lengths = self.lengths[a]
-        runs = lengths.cumsum() - lengths
-        entries = np.arange(lengths.sum()) + (self.starts[a] - runs).repeat(lengths)
-        rows = self.rows[entries]
+        lengths, entries = self.lengths[a], self.entries(a)
+        runs, rows = lengths.cumsum() - lengths, self.rows[entries]
         products = self.weights[entries] * self.matrix[rows, b.repeat(lengths)]
         shared = self.ranks[rows] * (products > 0)
         first = np.maximum.reduceat(shared, runs)
         second = np.maximum.reduceat(shared * (shared < first.repeat(lengths)), runs)
         return np.add.reduceat(products, runs).round(SCORE_DECIMALS), first, second
 
-    def mass_from(self, vectors: np.ndarray, term: np.ndarray | int) -> np.ndarray:
-        """The squared weights of some vectors, summed from a term on to the commonest."""
-        keys, totals = self._running_mass
-        start = keys.searchsorted((vectors << 32) - term)
-        return totals[self.starts[vectors + 1]] - totals[start]
-
-    @cached_property
-    def _running_mass(self) -> tuple[np.ndarray, np.ndarray]:
-        ascending_keys = (self.columns << 32) - self.ranks[self.rows]
-        return ascending_keys, np.append(0, np.square(self.weights).cumsum())
-
-
-def _screen(tile: pa.Table, vectors: _Vectors, bar: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Left and right vectors whose cosine from the tile's term onward is roughly above the bar."""
-    masses, is_left, is_right = (tile[name].to_numpy() for name in ("mass", "is_left", "is_right"))
-    rough = vectors.matrix[: vectors.ranks.searchsorted(tile["term"][0].as_py()) + 1].astype("f4")
-    for start in range((~is_left).sum(), len(tile), _BLOCK_ROWS):
-        end = min(start + _BLOCK_ROWS, len(tile))
-        used = np.unique(vectors.rows[vectors.starts[start] : vectors.starts[end]])
-        used = used[used < len(rough)]
-        hopeful = (is_right & (np.sqrt(masses * masses[start]) >= bar))[:end].sum()
-        cosines = rough[used, start:end].T @ rough[used, :hopeful]
-        a, b = np.divmod(np.flatnonzero(cosines >= bar), hopeful)
-        a += start
-        if (once := b < a).any():
-            yield a[once], b[once]
-
-
-def match_tile(
-    tile: pa.Table, threshold: float, lanes: int, best: int | None
+
+def _screen(tiles: pa.Table, vectors: _Vectors, bar: float) -> Iterator[np.ndarray]:
+    """Left and right vectors of one tile whose cosine is roughly above the bar.
+
+    A tile starts with its right vectors by falling mass, so a left one's hopefuls are a range.
+    """
+    masses, is_left, is_right = (tiles[name].to_numpy() for name in ("mass", "is_left", "is_right"))
+    firsts, places = run_starts(tiles["tile"].to_numpy()), np.arange(len(tiles))
+    starts = firsts.repeat(np.diff(firsts, append=len(tiles)))
+    ascending = 4 * starts + np.where(is_right, -masses, 1)
+    stops = np.minimum(np.searchsorted(ascending, 4 * starts - bar**2 / masses, "right"), places)
+    seekers, rough = places[is_left & (stops > starts)], vectors.matrix.astype("f4")
+    found, count = [], 0
+    for done in range(0, len(seekers), _BLOCK_ROWS):
+        block = seekers[done : done + _BLOCK_ROWS]
+        used = np.flatnonzero(np.bincount(vectors.rows[vectors.entries(block)]))
+        low, high = starts[block[0]], stops[block].max()
+        cosines = rough[np.ix_(used, block)].T @ rough[used, low:high]
+        a, b = np.divmod(np.flatnonzero(cosines >= bar), high - low)
+        a, b = block[a], b + low
+        found.append(np.stack([a, b])[:, (starts[a] <= b) & (b < stops[a])])
+        count += found[-1].shape[1]
+        if count > _PAIRS_PER_BATCH:
+            yield np.hstack(found)
+            found, count = [], 0
+    if count:
+        yield np.hstack(found)
+
+
+def _match(
+    threshold: float, best: int | None, scope: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The left and right vectors that reach the threshold and whose pair belongs to this tile."""
-    tile = tile.sort_by([("is_right", "descending"), ("mass", "descending")])
-    term, lane, ids = tile["term"][0].as_py(), tile["lane"][0].as_py(), tile["vector_id"].to_numpy()
-    vectors = _Vectors(tile)
-    for a, b in _screen(tile, vectors, threshold - _SCREEN_ERROR):
-        cosine, first, second = vectors.compare(a, b)
-        kept = np.flatnonzero((cosine >= threshold) & (first == term) & (second % lanes == lane))
-        if best:
-            kept = kept[np.lexsort((ids[b[kept]], -cosine[kept], a[kept]))]
-            kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
-        if len(kept):
-            ends = np.stack([a[kept], b[kept]])
-            mass = vectors.mass_from(ends, term)
-            if lanes > 1:
-                mass += vectors.mass_from(ends, second[kept]) - vectors.mass_from(ends, term - 1)
-            columns = [*ids[ends], cosine[kept], mass.min(axis=0)]
-            yield pa.record_batch(columns, ["vector_a", "vector_b", "similarity", "mass"])
-
-
-def group_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Pick leaders among the films ``in_batch``, and their members among those ``at_home``.
-
-    A film at home that is still ungrouped afterwards gets a row without a leader.
+    for tiles in whole_groups(batches, "tile", _STEP_ROWS):
+        vectors, ids = _Vectors(tiles), tiles["vector_id"].to_numpy()
+        prefix = [tiles[name].to_numpy() for name in PREFIX if name in tiles.column_names]
+        for a, b in _screen(tiles, vectors, max(threshold - _SCREEN_ERROR, 1e-12)):
+            cosine, *shared = vectors.compare(a, b)
+            owned = [term[a] == found for term, found in zip(prefix, shared)]
+            kept = np.flatnonzero(np.all([cosine >= threshold, *owned], axis=0))
+            if best:
+                kept = kept[np.lexsort((ids[b[kept]], -cosine[kept], a[kept]))]
+                kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
+            pairs = {"vector_a": ids[a[kept]], "vector_b": ids[b[kept]], "similarity": cosine[kept]}
+            scopes = {name: tiles[name].take(a[kept]) for name in scope}
+            yield from pa.table(scopes | pairs).to_batches()
+
+
+def score_tiles(
+    rows: DataFrame,
+    tile: Sequence[str],
+    threshold: float,
+    best: int | None = None,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """The pairs of a left and a right vector in each tile that reach the threshold.
+
+    Rows are vectors with the ``tile`` columns, ``is_left``, ``is_right`` and ``mass``, the most of
+    their squared weights that they can share there. If the tile columns include :data:`PREFIX`, a
+    pair counts only under its own. With ``best``, a tile gives each left vector only that many
+    pairs, the most similar and then the lowest ids.
     """
-    lines, in_batch, at_home, ungrouped = (
-        tile[name].to_numpy() for name in ("line_no", "in_batch", "at_home", "ungrouped")
-    )
-    matrix = _Vectors(tile).matrix
-    members, leaders, similarities = [], [], []
-    for film in np.flatnonzero(in_batch)[np.argsort(lines[in_batch])]:
-        if ungrouped[film]:
-            own = np.flatnonzero(matrix[:, film])
-            cosines = (matrix[own, film] @ matrix[own]).round(SCORE_DECIMALS)
-            joins = cosines > threshold
-            joins[film] = True
-            ungrouped = ungrouped & ~joins
-            members.append(np.flatnonzero(joins & at_home))
-            leaders += [lines[film]] * len(members[-1])
-            similarities += cosines[members[-1]].tolist()
-    left_over = np.flatnonzero(ungrouped & at_home)
-    nothing = [None] * len(left_over)
+    order = [*tile, F.desc("is_right"), F.desc("mass")]
+    fields = ["is_left", "is_right", "mass", "vector_id", "terms", "weights"]
+    schema = rows.select(*scope).schema.add("vector_a", "long").add("vector_b", "long")
     return (
-        tile.select(["_scope", "line_no", "id"])
-        .take(np.concatenate([*members, left_over]))
-        .append_column("leader_line", pa.array(leaders + nothing, pa.int64()))
-        .append_column("similarity_score", pa.array(similarities + nothing, pa.float64()))
+        rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        .sortWithinPartitions(*order)
+        .select(F.xxhash64(*tile).alias("tile"), *scope, *(n for n in PREFIX if n in tile), *fields)
+        .mapInArrow(partial(_match, threshold, best, list(scope)), schema.add("similarity", "double"))
     )
+
+
+def pick_leaders(films: pa.Table, threshold: float) -> pa.Table:
+    """The films that, in order of line, are not above the threshold to an earlier leader."""
+    matrix, ungrouped, leaders = _Vectors(films).matrix, np.argsort(films["line_no"]), []
+    while len(ungrouped):
+        leader, rest = ungrouped[0], ungrouped[1:]
+        own = np.flatnonzero(matrix[:, leader])
+        cosines = (matrix[own, leader] @ matrix[own]).round(SCORE_DECIMALS)
+        ungrouped = rest[cosines[rest] <= threshold]
+        leaders.append(leader)
+    return films.take(leaders)

@@ -11,7 +11,7 @@ from filmloom.functions.base import with_costly
 from filmloom.functions.films import DEFAULT_YEAR
 from filmloom.operators.cleaning import first_listings
 from filmloom.operators.filters import film_by_id
-from filmloom.scaling.joins import spread, with_totals
+from filmloom.scaling.joins import lookup, spread, with_totals
 from filmloom.scaling.ranking import number_rows, top_rows
 from filmloom.similarity import requests as searches
 from filmloom.sources.scratch import materialize
@@ -41,13 +41,11 @@ def score_pairs(pairs: DataFrame, films: DataFrame, stop_words: Collection[str])
     )
     parts = scores.score_parts(F.col("a"), F.col("b"))
     score = scores.rounded_score(scores.weighted_sum({name: F.col(name) for name in parts}))
-    return (
-        spread(pairs, F.struct(*pairs.columns))
-        .join(profiles.toDF("id_a", "a"), "id_a")
-        .join(profiles.toDF("id_b", "b"), "id_b")
-        .withColumns(parts)
-        .select(*pairs.columns, *parts, score.alias("similarity_score"))
-    )
+    rows = spread(pairs, F.struct(*pairs.columns))
+    for end in "ab":
+        key = f"id_{end}"
+        rows = lookup(rows, profiles.toDF(key, end), [key], spread_by=pairs.columns)
+    return rows.withColumns(parts).select(*pairs.columns, *parts, score.alias("similarity_score"))
 
 
 def score_against_target(

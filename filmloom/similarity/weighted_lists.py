@@ -2,7 +2,7 @@
 
 The search pairs *kinds* of film, each a title and a set of genres, by a prefix filter on title
 terms. Years and rows come in only afterwards, so copies and much-used titles do not multiply the
-pairs.
+pairs. Matches are ranked once for each kind and year, and the films of that kind share the list.
 
 It takes up to four routes at once: within each director or across the catalog, and with titles or
 with all titles blanked. A route leaves out the parts that it ignores, so it never overstates a
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from filmloom.functions import scores
 from filmloom.functions.base import sum_of_squares, with_costly
 from filmloom.functions.genres import genre_set
-from filmloom.scaling.joins import spread, tiled_join
+from filmloom.scaling.joins import lookup, spread, tiled_join
 from filmloom.scaling.ranking import first_per_group, top_per_group
 from filmloom.session import shuffle_partitions
-from filmloom.similarity import requests as searches
 from filmloom.similarity.weighted import scored_columns
 from filmloom.sources.scratch import materialize
 
@@ -29,6 +28,7 @@ from filmloom.sources.scratch import materialize
 _SHORT_TITLE_TERMS = scores.MAX_TITLE_TERMS // 2
 # Titles are classed by the binary digits of their number of terms; this class takes the rest.
 _LAST_SIZE_CLASS = 7
+_ASKER = ["kind_a", "target_year"]
 
 
 def similar_films_for_all(
@@ -36,31 +36,56 @@ def similar_films_for_all(
 ) -> DataFrame:
     """For every id among the cleaned films, exactly what a search for it would return."""
     rows = materialize(_on_each_route(scored_columns(films), threshold))
-    targets = first_per_group(rows.dropna(subset="id"), ["id", "route"], ["line_no"]).select(
-        F.col("kind").alias("kind_a"),
-        F.col("id").alias("film_id"),
-        F.col("release_year").cast("bigint").alias("target_year"),
+    targets = materialize(
+        first_per_group(rows.dropna(subset="id"), ["id", "route"], ["line_no"]).select(
+            F.col("kind").alias("kind_a"),
+            F.col("id").alias("film_id"),
+            F.col("release_year").cast("bigint").alias("target_year"),
+        )
     )
-    year_part = scores.year_similarity(F.col("target_year"), F.col("release_year"))
-    score = scores.rounded_score(F.col("base_score") + year_part * scores.YEAR_WEIGHT)
-    matches = (
-        targets.join(_similar_kinds(rows, stop_words, threshold), "kind_a")
-        .join(_contenders(rows, top_n).withColumnRenamed("kind", "kind_b"), "kind_b")
-        .withColumn("similarity_score", score)
-        .where(searches.is_candidate() & (F.col("similarity_score") >= threshold))
-    )
-    order = [-F.col("similarity_score"), "line_no"]
+    kinds = materialize(_similar_kinds(rows, stop_words, threshold))
+    lists = materialize(_shared_lists(targets, kinds, _contenders(rows, top_n), threshold, top_n))
+    others = F.filter("matches", lambda match: ~match["id"].eqNullSafe(F.col("film_id")))
     best = (
-        top_per_group(matches, ["film_id", "route"], order, top_n, "route_rank")
+        lookup(targets, lists, _ASKER, spread_by=["film_id"])
+        .select("film_id", F.inline(F.slice(others, 1, max(top_n, 0))))
         .repartition("film_id")
         .groupBy("film_id", "line_no", "id")
         .agg(F.max("similarity_score").alias("similarity_score"))
     )
-    return top_per_group(best, ["film_id"], order, top_n, "match_rank").select(
+    return top_per_group(best, ["film_id"], _best_first(), top_n, "match_rank").select(
         "film_id", "match_rank", "line_no", "id", "similarity_score"
     )
 
 
+def _best_first() -> list[Column]:
+    return [-F.col("similarity_score"), F.col("line_no")]
+
+
+def _shared_lists(
+    targets: DataFrame, kinds: DataFrame, contenders: DataFrame, threshold: float, top_n: int
+) -> DataFrame:
+    """The best ``matches`` for each kind and year of a target, enough to pass over any one id."""
+    cells = materialize(
+        contenders.groupBy(F.col("kind").alias("kind_b"), "release_year").agg(
+            F.collect_list(F.struct("line_no", "id")).alias("rows")
+        )
+    )
+    asked = lookup(kinds, targets.select(_ASKER).distinct(), ["kind_a"], spread_by=["kind_b"])
+    year_part = scores.year_similarity(F.col("target_year"), F.col("release_year"))
+    score = scores.rounded_score(F.col("base_score") + year_part * scores.YEAR_WEIGHT)
+    matches = (
+        lookup(asked, cells, ["kind_b"], spread_by=_ASKER)
+        .withColumn("similarity_score", score)
+        .where(F.col("similarity_score") >= threshold)
+        .select(*_ASKER, "similarity_score", F.inline("rows"))
+    )
+    per_id = top_per_group(matches, [*_ASKER, "id"], _best_first(), top_n, "place").drop("place")
+    entry = F.struct("place", "line_no", "id", "similarity_score")
+    ranked = top_per_group(per_id, _ASKER, _best_first(), 2 * top_n, "place")
+    return ranked.groupBy(_ASKER).agg(F.sort_array(F.collect_list(entry)).alias("matches"))
+
+
 def _on_each_route(films: DataFrame, threshold: float) -> DataFrame:
     """Each film once per ``route`` that can reach the threshold, with its scope and kind."""
     best_scores = {

@@ -27,3 +27,17 @@ def cosine_matrix(films, stop_words, **options):
     """The lines of cleaned films in order, and the cosines of all their pairs."""
     lines, vectors = unit_vectors(films, stop_words, **options)
     return lines, (vectors @ vectors.T).round(9)
+
+
+def leader_groups(films, stop_words, threshold=0.3):
+    """Rows of group number, member, leader, size and similarity, by visiting the films in order."""
+    columns = ("title", "genres", "director", "country")
+    lines, cosines = cosine_matrix(films, stop_words, columns=columns, bigrams=False)
+    grouped, leaders, rows = set(), 0, []
+    for film, row in enumerate(cosines):
+        members = np.flatnonzero(row > threshold)
+        if film not in grouped and len(members) > 1:
+            rows += [(leaders, lines[m], lines[film], len(members), row[m]) for m in members]
+            grouped.update(members)
+            leaders += 1
+    return rows

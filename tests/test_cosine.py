@@ -10,8 +10,8 @@ from filmloom.queries.inputs import filled_films, film_vectors
 from filmloom.similarity import approximate, groups, index, tfidf
 from filmloom.similarity.cosine_join import CosineJoin
 from filmloom.sources.tables import load_stop_words
-from tests.awkward_catalog import STOP_WORDS
-from tests.brute_force import cosine_matrix
+from tests.awkward_catalog import STOP_WORDS, write_tables
+from tests.brute_force import cosine_matrix, leader_groups
 from tests.comparing import assert_same_rows, rows_of, values_of
 
 
@@ -61,9 +61,9 @@ def test_a_film_with_many_copies_is_searched_once_and_listed_in_full(films):
     assert pairs.agg(F.count("*"), F.count_distinct("line_a", "line_b")).first() == (expected,) * 2
 
 
-@pytest.mark.parametrize("lanes", [1, 16])
-def test_cutting_terms_into_lanes_and_tiles_changes_no_pair(awkward_films, vectors, lanes):
-    distinct, join = vectors.vectors, CosineJoin(0.4, lanes=lanes, strip=12)
+@pytest.mark.parametrize("prefixes", [True, False])
+def test_cutting_vectors_into_tiles_changes_no_pair(awkward_films, vectors, prefixes):
+    distinct, join = vectors.vectors, CosineJoin(0.4, strip=12, prefixes=prefixes)
     ids = set(values_of(distinct, "vector_id", "vector_id"))
     pairs = pairs_reaching(0.4, *cosine_matrix(awkward_films, STOP_WORDS))
     expected = [(a, b) for a, b, _ in pairs if {a, b} <= ids]
@@ -77,27 +77,25 @@ def test_cutting_terms_into_lanes_and_tiles_changes_no_pair(awkward_films, vecto
     assert between == [(a, b) for a, b in expected if a < middle <= b]
 
 
-@pytest.mark.parametrize("lanes", [1, 16])
-def test_demanding_more_mass_loses_only_pairs_of_lower_mass(vectors, lanes):
-    def pairs(min_mass):
-        found = CosineJoin(0.4, min_mass, lanes).within(vectors.vectors).collect()
-        return {frozenset(pair[:2]): pair.mass for pair in found}
+def test_vectors_too_light_on_their_shared_terms_are_not_shuffled(table):
+    rows = [(n, [10 + n, 1], [0.5, 0.75**0.5]) for n in range(50)]
+    vectors = table(rows, "vector_id long, terms array<int>, weights array<double>")
+    assert CosineJoin(0.8).tiles_within(vectors).isEmpty()
+    assert CosineJoin(0.75).within(vectors).count() == 50 * 49 // 2
 
-    every, fewer = pairs(0.0), pairs(0.6)
-    assert {pair for pair, mass in every.items() if mass >= 0.6} <= set(fewer) < set(every)
 
-
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "tiny blocks"])
 def approximated(request, spark):
-    """The true cosines with the approximate pairs and lists: probed, or exact when this small."""
-    data_dir = request.getfixturevalue(request.param)
+    """The true cosines with the approximate pairs and lists. Tiny blocks need several passes."""
+    tiny = request.param == "tiny blocks"
+    data_dir = request.getfixturevalue("sample_dir" if tiny else request.param)
     matrix = cosine_matrix(filled_films(spark, data_dir), load_stop_words(spark, data_dir))
-    if request.param == "awkward_dir":
+    if not tiny:
         pairs = queries.approx_similarity_index(spark, data_dir)
         return matrix, pairs, queries.approx_top_neighbours(spark, data_dir)
-    films = film_vectors(spark, data_dir)
-    pairs = approximate.approx_similarity_index(films, probe_share=0.3)
-    return matrix, pairs, approximate.approx_nearest_neighbours(films, 10, 0.5, probe_share=0.3)
+    films, sizes = film_vectors(spark, data_dir), {"probes": 300, "block": 8}
+    pairs = approximate.approx_similarity_index(films, **sizes)
+    return matrix, pairs, approximate.approx_nearest_neighbours(films, 10, 0.5, **sizes)
 
 
 def test_the_approximate_index_has_nearly_all_pairs_and_no_others(approximated):
@@ -127,19 +125,22 @@ def test_approximate_lists_hold_nearly_all_true_neighbours(approximated):
 
 @pytest.mark.parametrize("threshold, batch_rows", [(0.3, 40), (0.5, 60), (0.8, 60), (1.0, 1_000)])
 def test_groups_by_passes_or_by_pairs_equal_a_visit_in_order(awkward_films, threshold, batch_rows):
-    options = {"columns": tfidf.GROUP_COLUMNS, "bigrams": False}
-    lines, cosines = cosine_matrix(awkward_films, STOP_WORDS, **options)
-    grouped, leaders, expected = set(), 0, []
-    for film, row in enumerate(cosines):
-        members = np.flatnonzero(row > threshold)
-        if film not in grouped and len(members) > 1:
-            expected += [(leaders, lines[m], lines[film], len(members), row[m]) for m in members]
-            grouped.update(members)
-            leaders += 1
+    expected = leader_groups(awkward_films, STOP_WORDS, threshold)
     found = groups.similarity_groups(awkward_films, STOP_WORDS, threshold, batch_rows=batch_rows)
     assert_same_rows(rows_of(found.drop("id")), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.7])
+def test_each_scope_is_grouped_as_if_it_were_the_whole_catalog(awkward_films, threshold):
+    shelves = F.array(F.lit("all"), (F.col("line_no") % 2).cast("string"))
+    films, expected = awkward_films.withColumn("shelf", F.explode(shelves)), []
+    for shelf in ("all", "0", "1"):
+        own = leader_groups(films.where(F.col("shelf") == shelf), STOP_WORDS, threshold)
+        expected += [(shelf, *member) for member in own]
+    found = groups.similarity_groups(films, STOP_WORDS, threshold, within="shelf", batch_rows=60)
+    assert_same_rows(rows_of(found.where("shelf != '-1'").drop("id")), expected)
+
+
 def test_groups_of_given_pairs_overlap(table):
     pairs = table([(1, 2), (3, 2), (2, 1), (4, 4), (5, None)], "id_a bigint, id_b bigint")
     assert rows_of(groups.groups_of_pairs(pairs)) == [
@@ -148,3 +149,10 @@ def test_groups_of_given_pairs_overlap(table):
         (1, 2, 3, 2),
         (1, 3, 3, 2),
     ]
+
+
+def test_a_stop_list_may_have_any_length(spark, tmp_path):
+    words = [{"word": f"w{n}"} for n in range(20_001)]
+    film = {"line_no": 1, "title": "w0 fox w20000", "director": "", "genres": ""}
+    data_dir = write_tables(tmp_path, {"stop_words": words, "films": [film]})
+    assert rows_of(queries.text_terms(spark, data_dir), "term") == [("fox",)]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.scaling import graphs, joins, ranking
-from filmloom.session import session_setting
 from tests.comparing import rows_of
+from tests.settings import session_setting
 
 
 @pytest.fixture(autouse=True)
@@ -102,7 +102,8 @@ def test_greedy_leaders_are_those_of_a_visit_in_order(graph):
     assert rows_of(found) == sorted(zip(leaders))
 
 
-def test_components_are_those_of_a_search_from_each_node(graph):
+@pytest.mark.parametrize("sweep", [200, graphs.EDGES_PER_SWEEP])
+def test_components_are_those_of_a_search_from_each_node(graph, sweep):
     edges, neighbours = graph
     roots = {}
     for start in neighbours:
@@ -112,4 +113,23 @@ def test_components_are_those_of_a_search_from_each_node(graph):
                 roots[node] = start
                 pending += neighbours[node]
     expected = sorted((node, root) for node, root in roots.items() if node != root)
-    assert rows_of(graphs.connected_components(edges), "node", "root") == expected
+    assert rows_of(graphs.connected_components(edges, sweep), "node", "root") == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_and_gives_the_rows_of_a_plain_join(table, no_broadcasts, how):
+    rows = table([(n, [None, 0, 0, 1, n][n % 5]) for n in range(500)], "n long, key long")
+    known = table([(0, "a"), (0, "b"), (9, "c"), (None, "d")], "key long, value string")
+    found = joins.salted_join(rows, known, ["key"], ["n"], how, rows_per_salt=10)
+    assert rows_of(found) == rows_of(rows.join(known, "key", how))
+    tasks = found.select(F.spark_partition_id(), "key").collect()
+    assert max(Counter(tasks).values()) < len(tasks) / 2
+
+
+def test_a_table_is_measured_by_its_contents_before_it_is_broadcast(spark, table):
+    wide = table([([{"text": "x" * 5_000}],)], "items array<struct<text: string>>")
+    spark.conf.set(joins.BROADCAST_SETTING, 1_000)
+    try:
+        assert joins.fits_broadcast(wide.select(F.size("items"))) and not joins.fits_broadcast(wide)
+    finally:
+        spark.conf.unset(joins.BROADCAST_SETTING)

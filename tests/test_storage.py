@@ -3,11 +3,15 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.operators.cleaning import fill_defaults
+from filmloom.operators.quality import quality_report
 from filmloom.plans import catalog, reports
 from filmloom.session import run_together
+from filmloom.similarity.stored_index import StoredIndex
 from filmloom.sources.genre_folders import GenreFolders
 from filmloom.sources.keyed_table import KeyedTable
 from filmloom.sources.outputs import read_table, write_table
@@ -138,3 +142,77 @@ def test_a_refresh_rewrites_only_the_folders_that_change(spark, films, changes,
     after_first = files_in(output.path)
     assert catalog.refresh_genre_folders(feed, folders) == set()
     assert files_in(output.path) == after_first
+
+
+def manifest_of(output):
+    return json.loads(Path(output.path, "manifest.json").read_text())
+
+
+def released(output):
+    """The ids in each folder and in the main dataset, as a reader without Spark finds them."""
+    manifest = manifest_of(output)
+    paths = manifest["genres"] | {"all": manifest["tables"]["main_dataset"]}
+    rows = {name: pq.read_table(path).to_pylist() for name, path in paths.items()}
+    return {name: sorted(row["id"] for row in found) for name, found in rows.items() if found}
+
+
+@pytest.mark.parametrize("days", [(1, 5), (5, 1)])
+def test_refreshes_in_any_order_give_the_same_release(films, changes, output, days):
+    feeds = {
+        1: changes({"genres": "Revived"}, {"genres": "Stale"}, {"id": 4, "genres": "New"}),
+        5: changes({}, {"genres": "Edited"}, day=5),
+    }
+    folders = GenreFolders(output)
+    catalog.publish_genre_folders(films(*[{"genres": "Old"}] * 3), folders, with_main_dataset=True)
+    for day in days:
+        catalog.refresh_genre_folders(feeds[day], folders)
+    assert released(output) == {"all": [2, 3, 4], "Edited": [2], "Old": [3], "New": [4]}
+
+
+def test_a_stopped_refresh_leaves_the_earlier_release_current(films, output):
+    folders = GenreFolders(output)
+    catalog.publish_genre_folders(films({"genres": "Old"}), folders, with_main_dataset=True)
+    with pytest.raises(Exception, match="made to fail"):
+        folders.replace_folders({"Old"}, failing(folders.read()), main_dataset=films())
+    assert released(output) == {"all": [1], "Old": [1]}
+    assert folders.table("main_dataset").count() == 1
+
+
+def test_a_genre_names_its_folder_whenever_the_name_can_be_stored(table, output):
+    storable = ["a" * 84, "霧" * 83, "b" * 249, "/" * 83]
+    names = [*storable, "c" * 250, "/" * 84]
+    folders = GenreFolders(output)
+    folders.publish(table(enumerate(names), "id long, genre string"))
+    assert set(folders.locations()) & set(names) == set(storable)
+    assert rows_of(folders.read(), "id", "genre") == list(enumerate(names))
+
+
+def test_the_manifest_names_the_newest_version_of_a_table(spark, output):
+    for size in (2, 3):
+        write_table(spark.range(size), output)
+        assert len(pq.read_table(manifest_of(output)["path"])) == size
+
+
+def test_stored_reports_use_the_published_field_names(three_films, output):
+    def stored(report, section):
+        write_report(report, output)
+        parts = Path(manifest_of(output)["sections"][section]).glob("*.json")
+        return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+    checks = stored(quality_report(three_films), "validation_results")
+    assert "no_nulls_id" in {entry["check"] for entry in checks}
+    (summary,) = stored(reports.patterns_report(three_films), "summary")
+    assert summary["year_range"] == {"min": 1999, "max": 2001}
+
+
+def test_a_refreshed_index_has_no_stale_pairs_and_ignores_older_changes(films, changes, output):
+    fox = {"title": "Red Fox Run", "genres": "Drama", "director": "Ann"}
+    sea = {"title": "Blue Whale Song", "genres": "Nature", "director": "Bo"}
+    stored = StoredIndex(output, stop_words=[])
+    stored.build(fill_defaults(films(fox, fox, fox, fox, sea)))
+    stored.refresh(changes(sea, {}, {"id": 9, **sea}, day=5))
+    expected = [(1, 5, "changed"), (1, 9, "changed"), (3, 4, "kept"), (5, 9, "changed")]
+    assert rows_of(stored.pairs(), "id_a", "id_b", "origin") == expected
+    before = files_in(output.path)
+    stored.refresh(changes(fox, fox))
+    assert files_in(output.path) == before
