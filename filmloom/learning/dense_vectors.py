@@ -3,7 +3,7 @@
 Words that turn up in the same films get similar directions, so two films can be close without
 sharing a word. The directions are the leading singular vectors of the TF-IDF matrix, found by
 subspace iteration (Halko, Martinsson and Tropp, SIAM Review 2011). Each step is one pass over the
-films whose result has a fixed size: terms times dimensions.
+films whose result has a fixed size: every word is hashed to one of a fixed number of features.
 """
 
 import sys
@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import array_sum
+from filmloom.functions.films import feature_text
+from filmloom.functions.text import term_counts, tokens
 from filmloom.operators.filters import film_by_id
+from filmloom.scaling.joins import spread
 from filmloom.scaling.ranking import top_rows
 from filmloom.similarity import tfidf
 from filmloom.similarity.requests import DEFAULT_FILM_ID, DEFAULT_TOP_N
@@ -28,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TEXT_COLUMNS = ("title", "description", "genres")
 DIMENSIONS = 32
-VOCABULARY_TERMS = 4_096
+FEATURES = 16_384
 _STEPS = 4
 # Iterating on a few more directions than are kept makes the kept ones converge sooner.
 _SPARE_DIMENSIONS = 8
@@ -37,21 +40,29 @@ _DECIMALS = 6
 
 
 def learn_film_vectors(
-    films: DataFrame, stop_words: Collection[str], dimensions: int = DIMENSIONS
+    films: DataFrame,
+    stop_words: Collection[str],
+    dimensions: int = DIMENSIONS,
+    features: int = FEATURES,
 ) -> DataFrame:
-    """A unit ``vector`` for each row, or null if its text has no word of the vocabulary."""
-    docs = materialize(tfidf.documents(films, stop_words, TEXT_COLUMNS, bigrams=False))
-    vocabulary = F.broadcast(tfidf.fit_vocabulary(docs, VOCABULARY_TERMS))
-    sparse = materialize(tfidf.sparse_vectors(docs, vocabulary))
-
-    shape = (VOCABULARY_TERMS + 1, dimensions + _SPARE_DIMENSIONS)
+    """A unit ``vector`` for each row, to which all its words add; null if it has no word."""
+    words = tokens(feature_text(TEXT_COLUMNS), stop_words)
+    hashed = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(features)))
+    texts = spread(films.select("line_no", "id", *TEXT_COLUMNS))
+    docs = materialize(texts.select("line_no", "id", term_counts(hashed).alias("term_counts")))
+    weights = tfidf.fit_vocabulary(docs, max_terms=None).withColumn("term_rank", F.col("term"))
+    # One row per feature at most, however many words there are.
+    sparse = materialize(tfidf.sparse_vectors(docs, F.broadcast(weights)))
+
+    shape = (features, dimensions + _SPARE_DIMENSIONS)
     basis = np.random.default_rng(_SEED).normal(size=shape)
+    axes = ", ".join(f"axis_{n} double" for n in range(shape[1]))
     for _ in range(_STEPS):
-        shares = sparse.mapInArrow(partial(_times_gram_matrix, basis), "cell bigint, value double")
-        cells = shares.groupBy("cell").sum("value").toArrow()
-        product = np.zeros(basis.size)
-        product[cells[0].to_numpy()] = cells[1].to_numpy()
-        basis = np.linalg.svd(product.reshape(shape), full_matrices=False).U
+        shares = sparse.mapInArrow(partial(_times_gram_matrix, basis), f"feature bigint, {axes}")
+        used, *sums = shares.groupBy("feature").sum(*shares.columns[1:]).toArrow().columns
+        product = np.zeros(shape)
+        product[used.to_numpy()] = np.column_stack(sums)
+        basis = np.linalg.svd(product, full_matrices=False).U
 
     project = partial(_project, basis[:, :dimensions])
     dense = sparse.mapInArrow(project, "line_no bigint, vector array<double>")
@@ -77,14 +88,15 @@ def _times_gram_matrix(
         terms, weights, lengths = _unpack(batch)
         for axis, values in enumerate(_coordinates(basis, batch).T):
             product[:, axis] += np.bincount(terms, values.repeat(lengths) * weights, len(basis))
-    cells = np.flatnonzero(product)
-    yield pa.record_batch({"cell": cells, "value": product.ravel()[cells]})
+    used = np.flatnonzero(product.any(axis=1))
+    axes = {f"axis_{n}": values for n, values in enumerate(product[used].T)}
+    yield pa.record_batch({"feature": used, **axes})
 
 
 def _project(basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dense = _coordinates(basis, batch)
-        dense /= np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1e-9)
+        dense /= np.linalg.norm(dense, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
         offsets = np.arange(len(dense) + 1) * dense.shape[1]
         vectors = pa.ListArray.from_arrays(offsets, dense.round(_DECIMALS).ravel())
         yield pa.record_batch({"line_no": batch["line_no"], "vector": vectors})

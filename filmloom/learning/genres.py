@@ -6,24 +6,26 @@ neither the words nor the genres have to fit in one machine's memory.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.genres import main_genre
 from filmloom.functions.text import tokens
 from filmloom.learning.splits import TRAIN, split_of
-from filmloom.scaling.joins import spread, with_totals
+from filmloom.scaling.joins import lookup, spread, with_totals
 from filmloom.sources.scratch import materialize
 
 # Each word counts as seen this many more times, shared among the genres by their size. That keeps
 # rare words, such as names, from outweighing common ones.
 PRIOR_SIGHTINGS = 20
-# Every synopsis gets this empty word, whose evidence is the genre's prior.
-_PRIOR_WORD = ""
 # Evidence is kept in whole units, so that its sum does not depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
 
 
+def _evidence(nats: Column) -> Column:
+    return (nats * _UNITS_PER_NAT).cast("bigint")
+
+
 def fit_genre_model(train: DataFrame) -> DataFrame:
     """The ``evidence`` of each ``word`` for each ``genre``, from ``words`` and ``main_genre``."""
     counts = materialize(
@@ -32,20 +34,16 @@ def fit_genre_model(train: DataFrame) -> DataFrame:
         .count()
     )
     sizes = counts.groupBy("genre").agg(F.sum("count").alias("genre_words"))
-    sizes = with_totals(sizes, counts.agg(F.sum("count").alias("all_words")))
+    sizes = materialize(with_totals(sizes, counts.agg(F.sum("count").alias("all_words"))))
     expected = PRIOR_SIGHTINGS * F.col("genre_words") / F.col("all_words")
-    evidence = F.when(F.col("word") == _PRIOR_WORD, F.log("count")).otherwise(
-        F.log1p(F.col("count") / expected)
-    )
-    return counts.join(sizes, "genre").select(
-        "word", "genre", (evidence * _UNITS_PER_NAT).cast("bigint").alias("evidence")
-    )
+    evidence = _evidence(F.log1p(F.col("count") / expected)).alias("evidence")
+    return lookup(counts, sizes, ["genre"], spread_by=["word"]).select("word", "genre", evidence)
 
 
 def predict_genres(films: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """For each uncleaned film with a synopsis, its ``split``, ``main_genre`` and a prediction."""
     genre = main_genre(F.col("genres"))
-    words = F.array_append(F.array_distinct(tokens(F.col("description"), stop_words)), _PRIOR_WORD)
+    words = F.array_distinct(tokens(F.col("description"), stop_words))
     described = films.select("line_no", "id", "genres", "description").where("description != ''")
     docs = materialize(
         spread(described).select(
@@ -56,13 +54,23 @@ def predict_genres(films: DataFrame, stop_words: Collection[str]) -> DataFrame:
             words.alias("words"),
         )
     )
-    model = materialize(fit_genre_model(docs.where(F.col("split") == TRAIN)))
-    predictions = (
-        docs.select("line_no", F.explode("words").alias("word"))
-        .join(model, "word")
-        .groupBy("line_no", "genre")
+    train = docs.where(F.col("split") == TRAIN)
+    films_per_genre = train.groupBy(F.col("main_genre").alias("genre"))
+    priors = materialize(films_per_genre.agg(_evidence(F.log(F.count("*"))).alias("prior")))
+    model = materialize(lookup(fit_genre_model(train), priors, ["genre"], spread_by=["word"]))
+    sightings = docs.select("line_no", F.explode("words").alias("word"))
+
+    def likeliest(evidence: Column) -> Column:
+        return F.max(F.struct(evidence.alias("evidence"), "genre"))
+
+    best = (
+        lookup(sightings, model, ["word"], spread_by=["line_no"])
+        .groupBy("line_no", "genre", "prior")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("line_no")
-        .agg(F.max(F.struct("evidence", "genre"))["genre"].alias("predicted_genre"))
+        .agg(likeliest(F.col("evidence") + F.col("prior")).alias("best"))
     )
-    return docs.drop("words").join(predictions, "line_no", "left")
+    # The commonest genre can win on its prior alone, with no word in its favour.
+    winner = F.greatest("best", priors.agg(likeliest(F.col("prior"))).scalar())
+    judged = docs.drop("words").join(best, "line_no", "left")
+    return judged.withColumn("predicted_genre", winner["genre"]).drop("best")

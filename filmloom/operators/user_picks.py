@@ -17,7 +17,7 @@ from filmloom.operators.recommendations import (
     Rule,
     general_rules,
 )
-from filmloom.scaling.joins import range_join, with_contained
+from filmloom.scaling.joins import lookup, range_join, with_contained
 from filmloom.scaling.ranking import Ordering, largest, top_per_group
 from filmloom.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def _read_shortlists(users: DataFrame, names: Column, shortlists: DataFrame) ->
     """For each user, the first ``wanted`` entries of the shortlists in the array ``names``.
 
     Lists are joined in pages of doubling size, so one user who wants a very long list does not
-    make every other user read it.
+    make every other user read it. The readers of a popular list are spread over many tasks.
     """
 
     def page(place: str) -> Column:
@@ -71,7 +71,8 @@ def _read_shortlists(users: DataFrame, names: Column, shortlists: DataFrame) ->
         .select("user_id", "wanted", F.explode(names).alias("list"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), page("wanted"))))
     )
-    entries = asked.join(shortlists.withColumn("page", page("place")), ["list", "page"])
+    pages = materialize(shortlists.withColumn("page", page("place")))
+    entries = lookup(asked, pages, ["list", "page"], spread_by=["user_id"])
     return entries.where(F.col("place") <= F.col("wanted"))
 
 
@@ -141,7 +142,7 @@ def _shortlists(films: DataFrame, users: DataFrame, depth: int) -> DataFrame:
     years = ["first_year", "last_year"]
     in_range = range_join(lists.dropna(subset="year"), "year", users[years].distinct(), *years)
     by_range = _merge_entries(in_range.withColumn("list", _list_name("years", *years)), "list")
-    return lists.where(F.col("year").isNull()).drop("year").union(materialize(shorten(by_range)))
+    return lists.where(F.col("year").isNull()).drop("year").union(shorten(by_range))
 
 
 def recommend_for_users(preferences: DataFrame, films: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ def learned_film_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(vectors, new_output(spark, "film_vectors"))
 
 
-def learned_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten films nearest to the first film by their learned vectors."""
-    return dense_vectors.related_films(learned_film_vectors(spark, data_dir))
+def learned_vector_search(
+    spark: SparkSession, data_dir: str, vectors: DataFrame | None = None
+) -> DataFrame:
+    """The ten films nearest to the first film by stored ``vectors``, or by newly learned ones."""
+    vectors = learned_film_vectors(spark, data_dir) if vectors is None else vectors
+    return dense_vectors.related_films(vectors)

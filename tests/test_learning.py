@@ -160,3 +160,11 @@ def test_nearest_dense_vectors_share_a_genre_that_was_held_out(spark, sample_dir
 )
 def test_an_empty_catalog_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_film_with_only_rare_words_gets_a_vector(table):
+    common = " ".join(f"word{n}" for n in range(5_000))
+    rows = [(n, n, None, text, None) for n, text in enumerate(["zzyzx", common, common])]
+    films = table(rows, "line_no long, id long, title string, description string, genres string")
+    rare, *_ = values_of(dense_vectors.learn_film_vectors(films, []), "vector")
+    assert np.dot(rare, rare) == pytest.approx(1, abs=1e-4)

@@ -58,3 +58,11 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["batch_recommendations", "similar_films_for_all", "description_similar_films"]
+)
+def test_query_gives_the_same_rows_without_broadcasts(spark, awkward_dir, no_broadcasts, name):
+    query, sql = STATED_IN_SQL[name]
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
