@@ -5,6 +5,7 @@ deliveries, or on restarts. To resume one, build it again with the same output.
 """
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,11 @@ from filmloom.functions.genres import genre_tokens
 from filmloom.operators import changes, quality
 from filmloom.operators.cleaning import DEFAULTS
 from filmloom.operators.genre_membership import folder_membership
-from filmloom.operators.saved_queries import matching_query_ids, saved_query_chunks
+from filmloom.operators.saved_queries import (
+    QUERIES_PER_SCAN,
+    matching_query_ids,
+    saved_query_chunks,
+)
 from filmloom.operators.statistics import director_statistics
 from filmloom.plans.catalog import Catalog
 from filmloom.session import shuffle_partitions
@@ -25,12 +30,17 @@ from filmloom.sources.keyed_table import KeyedTable
 from filmloom.sources.outputs import Output
 from filmloom.sources.scratch import materialize
 from filmloom.streaming.feed import arriving_films, each_change_once
-from filmloom.streaming.sinks import StreamJob, append_rows, for_each_batch, upsert_aggregates
+from filmloom.streaming.sinks import (
+    StreamJob,
+    append_rows,
+    for_each_batch,
+    read_or_empty,
+    upsert_aggregates,
+)
 
 _FEED_TIMES = ("published_at", "changed_at")
 LATE_AFTER = "INTERVAL 24 HOURS"
-# Every saved query is part of the alert stream's plan. Split a longer list over several streams.
-MAX_QUERIES_PER_STREAM = 5_000
+_ALERT_COLUMNS = "query_id bigint, id bigint, first_change_id bigint, matching_changes bigint"
 # One genre's rows are shared among one in this many of the tasks.
 _TASKS_PER_GENRE_WRITER = 8
 
@@ -53,7 +63,7 @@ def maintain_catalog(feed: DataFrame, films: DataFrame, output: Output) -> Strea
     """Keep a stored catalog current, starting from ``films``."""
     catalog = Catalog(output / "catalog")
     catalog.start(films)
-    return for_each_batch(feed, output, catalog.merge, catalog.films)
+    return for_each_batch(feed, output, lambda batch, _: catalog.merge(batch), catalog.films)
 
 
 def maintain_director_statistics(feed: DataFrame, films: DataFrame, output: Output) -> StreamJob:
@@ -69,7 +79,7 @@ def maintain_director_statistics(feed: DataFrame, films: DataFrame, output: Outp
     if not table.output.is_complete():
         table.replace(director_statistics(catalog.films()))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         before, updates = catalog.films(), materialize(catalog.updates_from(batch))
         arrived = changes.current_films(updates)
         replaced = before.join(updates, "id", "left_semi")
@@ -121,20 +131,41 @@ def monitor_quality(feed: DataFrame, output: Output) -> StreamJob:
     return upsert_aggregates(daily, output, ["feed_day"])
 
 
-def alert_saved_queries(feed: DataFrame, saved_queries: DataFrame, output: Output) -> StreamJob:
-    """Keep one alert per saved query and film that has matched it, with its matching changes."""
+def alert_saved_queries(
+    feed: DataFrame,
+    saved_queries: DataFrame,
+    output: Output,
+    queries_per_scan: int = QUERIES_PER_SCAN,
+) -> StreamJob:
+    """Keep one alert per saved query and film that has matched it, with its matching changes.
+
+    Each batch is scanned once per chunk of queries, so there may be any number of them.
+    """
     films = arriving_films(feed).where(F.col("id").isNotNull())
     searchable = films.drop("change_id", *_FEED_TIMES).schema
-    chunks = saved_query_chunks(saved_queries, searchable, MAX_QUERIES_PER_STREAM)
-    queries = next(chunks)
-    if next(chunks, None):
-        raise ValueError(f"One stream takes at most {MAX_QUERIES_PER_STREAM} saved queries")
-    alerts = (
-        films.withColumn("query_id", F.explode(matching_query_ids(queries)))
-        .groupBy("query_id", "id")
-        .agg(F.min("change_id").alias("first_change_id"), F.count("*").alias("matching_changes"))
-    )
-    return upsert_aggregates(alerts, output, ["query_id", "id"])
+    chunks = saved_query_chunks(saved_queries, searchable, queries_per_scan)
+    hits = [F.explode(matching_query_ids(chunk)).alias("query_id") for chunk in chunks]
+    table = KeyedTable(output / "rows", ["query_id", "id"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        matches = (materialize(batch.select(hit, "id", "change_id")) for hit in hits)
+        rows = reduce(DataFrame.union, matches).toDF(*table.keys, "first_change_id")
+        rows = rows.withColumns({"matching_changes": F.lit(1), "batch_id": F.lit(batch_id)})
+        if table.output.is_complete():
+            stored = materialize(table.read().join(rows, table.keys, "left_semi"))
+            # An alert that names this batch was written by an earlier attempt at it.
+            done = stored.where(F.col("batch_id") == batch_id)
+            rows = rows.unionByName(stored).join(done, table.keys, "left_anti")
+        table.upsert(
+            rows.groupBy(table.keys).agg(
+                F.min("first_change_id").alias("first_change_id"),
+                F.sum("matching_changes").alias("matching_changes"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+        )
+
+    return for_each_batch(films, output, apply, lambda: read_or_empty(table, _ALERT_COLUMNS))
 
 
 def alert_similar_films(

@@ -47,25 +47,27 @@ def append_rows(stream: DataFrame, output: Output, partition_by: Sequence[str] =
 def for_each_batch(
     stream: DataFrame,
     output: Output,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, int], None],
     read: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Hand each batch to ``apply``, which must be safe to repeat: a restart may resend one."""
+    """Hand each batch and its id to ``apply``, which must be safe to repeat after a restart."""
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            apply(batch)
+            apply(batch, batch_id)
 
     return StreamJob(_resumable(stream, output).outputMode("update").foreachBatch(process), read)
 
 
-def upsert_aggregates(stream: DataFrame, output: Output, keys: Sequence[str]) -> StreamJob:
-    """Keep a streaming aggregate under ``rows``; each batch writes only the keys it changed."""
-    table = KeyedTable(output / "rows", keys)
+def read_or_empty(table: KeyedTable, columns: str) -> DataFrame:
+    """Some columns, given in DDL, of a table that no batch may have written to yet."""
+    nothing = literal_table(table.output.spark, [], columns)
+    return table.read().select(nothing.columns) if table.output.is_complete() else nothing
 
-    def read() -> DataFrame:
-        if table.output.is_complete():
-            return table.read()
-        return literal_table(output.spark, [], stream.schema.toDDL())
 
-    return for_each_batch(stream, output, table.upsert, read)
+def upsert_aggregates(stream: DataFrame, output: Output, keys: Sequence[str]) -> StreamJob:
+    """Keep a streaming aggregate under ``rows``; each batch writes only the keys it changed."""
+    table, columns = KeyedTable(output / "rows", keys), stream.schema.toDDL()
+    return for_each_batch(
+        stream, output, lambda rows, _: table.upsert(rows), lambda: read_or_empty(table, columns)
+    )

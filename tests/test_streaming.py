@@ -8,11 +8,11 @@ import pytest
 from filmloom.queries import streams_sql
 from filmloom.queries.inputs import filled_films
 from filmloom.sources.keyed_table import KeyedTable
-from filmloom.sources.tables import load_table
+from filmloom.sources.tables import SCHEMAS, load_table
 from filmloom.streaming import jobs
 from filmloom.streaming.feed import read_feed
-from tests.awkward_catalog import STOP_WORDS
-from tests.comparing import assert_matches_sql, connect
+from tests.awkward_catalog import STOP_WORDS, write_tables
+from tests.comparing import assert_matches_sql, connect, rows_of
 
 EXPECTED = {
     jobs.append_main_dataset: streams_sql.STREAM_MAIN_DATASET,
@@ -107,3 +107,13 @@ def test_director_statistics_survive_a_stop_between_their_two_writes(
         patch.setattr(KeyedTable, "upsert", upsert_all_but_the_catalog)
         catch_up(job)
     assert_final(catch_up(job), job, awkward_dir)
+
+
+def test_alerts_take_thousands_of_queries_and_long_texts(spark, table, output, tmp_path):
+    synopsis = "a line\n" * 6_000 + "ransom"
+    change = {"change_id": 1, "withdrawn": False, "id": 5, "description": synopsis}
+    write_tables(tmp_path, {"film_feed": [change]})
+    search = [("description", "contains", [r"^(.|\n)*ransom"])]
+    saved = table([*((n, []) for n in range(5_000)), (5_000, search)], SCHEMAS["saved_queries"])
+    alerts = jobs.alert_saved_queries(read_feed(spark, f"{tmp_path}/film_feed*"), saved, output)
+    assert rows_of(alerts.catch_up()) == [(n, 5, 1, 1) for n in range(5_001)]
