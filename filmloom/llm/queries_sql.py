@@ -56,3 +56,27 @@ SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT hit) AS n_hit,
 FROM texts LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+NEAR_COPY_COMPONENTS = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS w FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(w[n + 1:n + 3], ' ') FOR n IN range(greatest(len(w) - 2, least(len(w), 1)))
+    ]) AS shingles
+    FROM texts
+), postings AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+    WHERE a.doc_id <> b.doc_id GROUP BY one, other, a.size, b.size
+    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached(doc_id, far) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON far = one
+)
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(far) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sets
+"""

@@ -80,7 +80,8 @@ class _Sentences:
         return cls(words.dictionary, entries & (2**32 - 1), starts, sizes, owners[opens], len(texts))
 
     def totals(self, word_scores: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(word_scores[self.codes], self.starts)
+        # Whole multiples of a power of two add up alike in any order, and so in any batch.
+        return np.add.reduceat(np.rint(word_scores * 2**32)[self.codes], self.starts) / 2**32
 
     def words_of(self, chosen: np.ndarray) -> np.ndarray:
         return self.codes[ranges(self.starts[chosen], self.sizes[chosen])]

@@ -36,7 +36,7 @@ AWKWARD = [
     (901, ""),
     (902, " \t\n\r\n\x0b\x0c"),
     (903, LONG_TEXT),
-    (904, "ÉTÉ Ünï 日本語のテキスト 🎬   a\x00b"),
+    (904, "ÉTÉ Ünï 日本語のテキスト 🎬 \xa0 a\x00b"),
     (905, prose("twice", 70)),
     (905, prose("twice", 70)),
     (906, prose("one id", 70)),

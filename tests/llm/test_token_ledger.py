@@ -43,7 +43,7 @@ def test_counts_equal_those_of_encoding_each_whole_text(spark, paths):
     pieces = sentencepiece.SentencePieceProcessor(model_file=paths[2])
     encoders = ranked.encode_ordinary, merged.encode, pieces.encode
 
-    spaced = "  it's  a \n b  c 　　d   — <|endoftext|> 's 12  "
+    spaced = "  it's  a \n b  \xa0c  　d   — <|endoftext|> 's 12  "
     rows = [*AWKWARD, (1, spaced), (2, " "), (3, "ab" * 20_000)]
     vocabularies = [Tokenizer.read(spark, path) for path in paths]
     result = count_documents(documents(spark, rows), vocabularies)
