@@ -26,7 +26,7 @@ from filmloom.llm.bwt import sorted_suffixes
 from filmloom.llm.corpus import ROW_KEY, row_key, whole_text
 from filmloom.llm.text_arrays import flat_bytes, scramble
 from filmloom.scaling.batches import whole_groups
-from filmloom.scaling.joins import lookup
+from filmloom.scaling.joins import lookup, salted_join
 from filmloom.session import shuffle_partitions
 from filmloom.sources.scratch import (
     materialize,
@@ -40,6 +40,7 @@ COLLECTION_PIECES = 10_000
 _WORD_BYTES = 8
 _WINDOWS_PER_STEP = 1 << 16
 _PIECE = ["anchor", "digest"]
+_PLACE = [*ROW_KEY, "offset"]
 
 
 def _anchors(data: bytes, anchor_length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +137,7 @@ class _Search:
         cut = materialize(texts.mapInArrow(partial(_cut_pieces, anchor_length, self.window), schema))
         counts = cut.groupBy("anchor").agg(F.sum("copies").alias("total"))
         shared = materialize(counts.where("total > 1"))
-        return lookup(cut, shared, ["anchor"], "left_semi", [*ROW_KEY, "offset"], "total")
+        return salted_join(cut, shared, ["anchor"], _PLACE, "left_semi", row_count="total")
 
     def _sort(self, pieces: DataFrame, count: int) -> DataFrame:
         sort = partial(_sort_collections, self.window, self.collection_pieces, self.work_dir)
@@ -155,14 +156,14 @@ class _Search:
         occurrences = materialize_result(lambda: self._shared_pieces(texts, anchor_length))
         pieces = materialize(
             occurrences.groupBy(*_PIECE, "length")
-            .agg(F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "offset")).alias("at"))
+            .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_PLACE)).alias("at"))
             .select(*_PIECE, "length", "copies", "at.*")
         )
         # Sorting can only tell something new about a piece that has no exact copy.
         groups = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
         groups = materialize(groups.where("n > 1 and fewest = 1").drop("fewest"))
         hot = (F.col("n") > self.collection_pieces) & F.lit(bool(longer))
-        rivals = lookup(pieces, groups, ["anchor"], spread_by=["digest"], row_count="n")
+        rivals = salted_join(pieces, groups, ["anchor"], ["digest"], row_count="n")
         rivals, count, hot_count = materialize_and_count(rivals, hot)
 
         partly = self._sort(_fetch_pieces(texts, rivals.where(~hot)), count - hot_count)
@@ -172,7 +173,7 @@ class _Search:
             partly = partly.union(finer.join(rivals.where("copies = 1"), _PIECE, "left_semi"))
         wholly = pieces.where("copies > 1").select(*_PIECE, F.lit(0), "length", "copies")
         found = materialize(partly.withColumn("total", F.lit(1)).union(wholly))
-        placed = lookup(occurrences, found, _PIECE, "inner", [*ROW_KEY, "offset"], "total")
+        placed = salted_join(occurrences, found, _PIECE, _PLACE, row_count="total")
         ends = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))
         return placed.select(*ROW_KEY, *ends)
 
