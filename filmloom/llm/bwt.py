@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-CHUNK_ROWS = 1 << 17
+CHUNK_ROWS = 1 << 19
 _ALPHABET = np.arange(256, dtype=np.uint8)
 
 

@@ -4,7 +4,7 @@ One suffix array of a whole corpus fits no task, so the work is split by content
 ``min_length`` bytes has an anchor: the lowest hash among its shorter substrings. Equal windows have
 equal anchors. Texts are cut into overlapping pieces whose windows share an anchor, and the pieces
 of an anchor are sorted in one collection by :mod:`filmloom.llm.bwt`, where equal windows become
-neighbours.
+neighbours. The substring that they all share is shortened to its hash first, which saves rounds.
 
 A piece with an anchor of its own cannot repeat, and equal pieces are sorted once. The pieces of an
 anchor too common for one collection are cut again with longer anchors, at last the whole window.
@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ _PLACE = [*ROW_KEY, "offset"]
 
 
 def _anchors(data: bytes, anchor_length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest hash of a substring in each window, and the windows where that substring changes.
+    """The hashes of each window's substrings, and the windows where the lowest one changes.
 
     Between two changes it lies at a different place in each window, so no two of them are equal.
     Both the hashes and their minima are built up by doubling.
@@ -57,7 +58,8 @@ def _anchors(data: bytes, anchor_length: int, window: int) -> tuple[np.ndarray,
     while step := min(covered - anchor_length + 1, window - covered):
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     slides_out = hashes[: len(lowest) - 1] == lowest[:-1]
-    return lowest, np.flatnonzero(np.r_[True, slides_out | (lowest[1:] != lowest[:-1])])
+    changes = np.flatnonzero(np.r_[True, slides_out | (lowest[1:] != lowest[:-1])])
+    return sliding_window_view(hashes, window - anchor_length + 1), changes
 
 
 def _cut_pieces(
@@ -69,33 +71,38 @@ def _cut_pieces(
         edges = np.union1d(offsets, offsets - window + 1)
         for base in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
             part = data[base : base + _WINDOWS_PER_STEP + window - 1].tobytes()
-            anchors, changes = _anchors(part, anchor_length, window)
-            inner_edges = edges[slice(*np.searchsorted(edges, (base, base + len(anchors))))]
+            hashes, changes = _anchors(part, anchor_length, window)
+            inner_edges = edges[slice(*np.searchsorted(edges, (base, base + len(hashes))))]
             starts = np.union1d(changes, inner_edges - base)
-            stops = np.append(starts[1:], len(anchors)) + window - 1
+            stops = np.append(starts[1:], len(hashes)) + window - 1
             owner = np.searchsorted(offsets, base + starts, "right") - 1
             inside = base + stops <= offsets[owner + 1]
             starts, stops, owner = starts[inside], stops[inside], owner[inside]
             pieces = (part[start:stop] for start, stop in zip(starts.tolist(), stops.tolist()))
             digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
+            leads = hashes[starts].argmin(axis=1)
             yield pa.record_batch({
                 **{name: batch[name].take(owner) for name in (*ROW_KEY, "copies")},
-                "anchor": anchors[starts].view(np.int64),
+                "anchor": hashes[starts, leads].view(np.int64),
                 "digest": digests.view(np.int64),
                 "offset": (base + starts - offsets[owner]).astype(np.int32),
+                "lead": leads.astype(np.int32),
                 "length": (stops - starts).astype(np.int32),
             })
 
 
 def _sort_collections(
-    window: int, size: int, work_dir: str, batches: Iterator[pa.RecordBatch]
+    window: int, shortened: int, size: int, work_dir: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that have an equal, in pieces that occur only once themselves."""
+    """The runs of windows that have an equal, in pieces that occur only once themselves.
+
+    In the pieces as they come here, a window is ``shortened`` bytes long.
+    """
     for pieces in whole_groups(batches, "anchor", size):
         data, offsets = flat_bytes(pieces["text"].combine_chunks())
         repeated, above = np.zeros(len(data) + 1, bool), 0
-        for chunk in sorted_suffixes(data, offsets, window, work_dir):
-            suffixes, equal = np.append(above, chunk["suffix"]), chunk["lcp"] >= window
+        for chunk in sorted_suffixes(data, offsets, shortened, work_dir):
+            suffixes, equal = np.append(above, chunk["suffix"]), chunk["lcp"] >= shortened
             repeated[suffixes[1:][equal]] = repeated[suffixes[:-1][equal]] = True
             above = suffixes[-1]
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
@@ -110,8 +117,8 @@ def _sort_collections(
 
 def _fetch_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """The bytes of each distinct piece as ``text``, read from one of its occurrences."""
-    request = F.collect_list(F.struct(*_PIECE, "copies", "offset", "length")).alias("requests")
-    requests = materialize(pieces.groupBy(ROW_KEY).agg(request))
+    request = F.struct(*_PIECE, "copies", "offset", "lead", "length")
+    requests = materialize(pieces.groupBy(ROW_KEY).agg(F.collect_list(request).alias("requests")))
 
     def answers(text: Column) -> Column:
         return F.transform(
@@ -119,7 +126,7 @@ def _fetch_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
         )
 
     found = lookup(texts, requests, ROW_KEY).select(F.inline(bind(F.col("text"), answers)))
-    return found.select(*_PIECE, "copies", "text")
+    return found.select(*_PIECE, "copies", "text", "lead")
 
 
 @dataclass(frozen=True)
@@ -132,47 +139,60 @@ class _Search:
         """Every occurrence of a piece whose anchor occurs more than once."""
         schema = (
             "doc_key long, text_key long, copies long, anchor long, digest long, "
-            "offset int, length int"
+            "offset int, lead int, length int"
         )
         cut = materialize(texts.mapInArrow(partial(_cut_pieces, anchor_length, self.window), schema))
         counts = cut.groupBy("anchor").agg(F.sum("copies").alias("total"))
         shared = materialize(counts.where("total > 1"))
         return salted_join(cut, shared, ["anchor"], _PLACE, "left_semi", row_count="total")
 
-    def _sort(self, pieces: DataFrame, count: int) -> DataFrame:
-        sort = partial(_sort_collections, self.window, self.collection_pieces, self.work_dir)
+    def _sort(self, pieces: DataFrame, count: int, anchor_length: int) -> DataFrame:
+        stand_in = F.unhex(F.lpad(F.hex("anchor"), 2 * _WORD_BYTES, "0"))
+        text = F.overlay("text", stand_in, F.col("lead") + 1, anchor_length)
+        lengths = self.window, self.window - anchor_length + _WORD_BYTES
+        sort = partial(_sort_collections, *lengths, self.collection_pieces, self.work_dir)
         # The cost lies in the rounds, not in the bytes shuffled, so tasks must not be coalesced.
         partitions = shuffle_partitions(pieces.sparkSession)
         tasks = min(max(math.ceil(16 * count / self.collection_pieces), 1), partitions)
-        collections = pieces.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-        return collections.mapInArrow(sort, "anchor long, digest long, start int, end int")
+        return (
+            pieces.withColumn("text", text)
+            .repartition(tasks, "anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(sort, "anchor long, digest long, start int, end int")
+        )
+
+    def _partly_repeated(
+        self, texts: DataFrame, pieces: DataFrame, anchor_lengths: Sequence[int]
+    ) -> DataFrame:
+        """The ``start`` and ``end`` of repeats in those distinct pieces that have no exact copy."""
+        sizes = F.count("*").alias("rivals"), F.min("copies").alias("fewest")
+        groups = materialize(pieces.groupBy("anchor").agg(*sizes).where("rivals > 1 AND fewest = 1"))
+        contested = salted_join(pieces, groups, ["anchor"], ["digest"], row_count="rivals")
+        hot = F.col("rivals") > self.collection_pieces
+        contested, count, hot_count = materialize_and_count(contested, hot)
+        ordinary = _fetch_pieces(texts, contested.where(~hot))
+        found = self._sort(ordinary, count - hot_count, anchor_lengths[0])
+        if not hot_count:
+            return found
+        crowd = _fetch_pieces(texts, contested.where(hot)).toDF(*ROW_KEY, "copies", "text", "lead")
+        finer = self.spans(materialize(crowd), anchor_lengths[1:]).toDF(*found.columns)
+        return found.union(finer.join(contested.where("copies = 1"), _PIECE, "left_semi"))
 
     def spans(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """The byte range ``start`` to ``end`` of each run of repeated windows within a piece.
 
-        ``texts`` has a row key, the number of ``copies`` that a row stands for, and binary ``text``.
+        ``texts`` has a row key, the ``copies`` that each row stands for, and binary ``text``.
         """
-        anchor_length, *longer = anchor_lengths
-        occurrences = materialize_result(lambda: self._shared_pieces(texts, anchor_length))
+        occurrences = materialize_result(lambda: self._shared_pieces(texts, anchor_lengths[0]))
         pieces = materialize(
-            occurrences.groupBy(*_PIECE, "length")
-            .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_PLACE)).alias("at"))
-            .select(*_PIECE, "length", "copies", "at.*")
+            occurrences.groupBy(*_PIECE, "lead", "length")
+            .agg(F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in _PLACE))
         )
-        # Sorting can only tell something new about a piece that has no exact copy.
-        groups = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
-        groups = materialize(groups.where("n > 1 and fewest = 1").drop("fewest"))
-        hot = (F.col("n") > self.collection_pieces) & F.lit(bool(longer))
-        rivals = salted_join(pieces, groups, ["anchor"], ["digest"], row_count="n")
-        rivals, count, hot_count = materialize_and_count(rivals, hot)
-
-        partly = self._sort(_fetch_pieces(texts, rivals.where(~hot)), count - hot_count)
-        if hot_count:
-            crowd = _fetch_pieces(texts, rivals.where(hot)).toDF(*ROW_KEY, "copies", "text")
-            finer = self.spans(materialize(crowd), longer).toDF(*partly.columns)
-            partly = partly.union(finer.join(rivals.where("copies = 1"), _PIECE, "left_semi"))
-        wholly = pieces.where("copies > 1").select(*_PIECE, F.lit(0), "length", "copies")
-        found = materialize(partly.withColumn("total", F.lit(1)).union(wholly))
+        found = pieces.where("copies > 1").select(*_PIECE, F.lit(0), "length", "copies")
+        if anchor_lengths[0] < self.window:
+            partly = self._partly_repeated(texts, pieces, anchor_lengths)
+            found = found.union(partly.withColumn("copies", F.lit(1)))
+        found = materialize(found.toDF(*_PIECE, "start", "end", "total"))
         placed = salted_join(occurrences, found, _PIECE, _PLACE, row_count="total")
         ends = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))
         return placed.select(*ROW_KEY, *ends)
@@ -210,7 +230,7 @@ def remove_repeated_passages(
     if min_length < _WORD_BYTES:
         raise ValueError(f"A passage must be at least {_WORD_BYTES} bytes long")
     search = _Search(min_length, collection_pieces, work_dir or shared_folder(docs.sparkSession))
-    anchor_lengths = sorted({max(min_length * sixths // 6, _WORD_BYTES) for sixths in (2, 5, 6)})
+    anchor_lengths = sorted({max(min_length * sixths // 6, _WORD_BYTES) for sixths in (3, 5, 6)})
     rows = docs.select("doc_id", *row_key(), whole_text().cast("binary").alias("text"))
     texts = rows.select(*ROW_KEY, F.lit(1).cast("bigint").alias("copies"), "text")
     found = materialize_result(lambda: _merged(search.spans(texts, anchor_lengths)))
