@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmloom.scaling.batches import ranges
-from filmloom.scaling.joins import lookup
+from filmloom.scaling.joins import lookup, salted_join
 from filmloom.session import shuffle_partitions
 from filmloom.sources.scratch import materialize, materialize_result
 
@@ -118,7 +118,7 @@ class HeavyLightJoin:
         """
         elements = sets.select("set_id", F.explode("elements").alias("element"))
         counts = materialize(elements.groupBy("element").count().where("count > 1"))
-        recurring = lookup(elements, counts, ["element"], spread_by=["set_id"], row_count="count")
+        recurring = salted_join(elements, counts, ["element"], ["set_id"], row_count="count")
         ordered = F.sort_array(F.collect_list(F.struct("count", "element"))).alias("ordered")
         median, slack = F.col("median"), F.col("slack")
         typical = F.filter("ordered", lambda entry: entry["count"].between(median / 2, median * 2))
@@ -200,7 +200,7 @@ class HeavyLightJoin:
             F.count("*").alias("members"),
         )
         return (
-            lookup(postings, materialize(lists), ["signature"], spread_by=["set_id"])
+            salted_join(postings, lists, ["signature"], spread_by=["set_id"])
             .where("least_size <= reach and size <= most_reach and (other != strip or members > 1)")
             .select("set_id", F.greatest("strip", "other").alias("host"))
             .distinct()
