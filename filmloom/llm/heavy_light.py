@@ -158,12 +158,18 @@ class HeavyLightJoin:
         return min([*sorted(row.smallest for row in classes), math.inf], key=cost)
 
     def _with_strips(self, ranked: DataFrame) -> DataFrame:
-        """Cut the sets of each home into strips. A fuller home's strips get higher numbers."""
-        homes = materialize(ranked.groupBy("home").agg(F.sum("size").alias("volume")))
-        turn = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("volume") / self.strip_elements))
-        fullness = F.shiftleft(F.floor(F.log2("volume")), 56)
-        strip = fullness + F.shiftrightunsigned(F.xxhash64("home", turn), 8)
-        return lookup(ranked, homes, ["home"], spread_by=["set_id"]).withColumn("strip", strip)
+        """Cut the sets of each home into strips. A fuller home's strips get higher numbers.
+
+        The sets of a strip share one entry in a list, so ``entries`` is scaled down to match.
+        """
+        totals = F.sum("size").alias("volume"), F.count("*").alias("kin")
+        homes = materialize(ranked.groupBy("home").agg(*totals))
+        strips = F.ceil(F.col("volume") / self.strip_elements)
+        name = F.shiftrightunsigned(F.xxhash64("home", F.pmod(F.xxhash64("set_id"), strips)), 8)
+        return lookup(ranked, homes, ["home"], spread_by=["set_id"], row_count="kin").withColumns({
+            "strip": F.shiftleft(F.floor(F.log2("volume")), 56) + name,
+            "entries": F.col("entries") * F.least(strips / F.col("kin"), F.lit(1.0)),
+        })
 
     def _signatures(self, sets: DataFrame, length: int) -> DataFrame:
         """Each subset of this length that could be the first that a set shares with a partner.
@@ -256,8 +262,8 @@ class HeavyLightJoin:
         ``similarities``; otherwise just enough of them to connect the same sets.
         """
         ranked = materialize_result(lambda: self._ranked(sets))
-        boundary = self.cheapest_boundary(ranked) if self.boundary is None else self.boundary
         placed = self._with_strips(ranked)
+        boundary = self.cheapest_boundary(placed) if self.boundary is None else self.boundary
         visits = placed.join(self._meetings(placed, boundary), "set_id").withColumns(
             {"strip": F.col("host"), "guest": F.col("host") != F.col("strip")}
         )
