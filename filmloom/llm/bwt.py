@@ -35,8 +35,8 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     """The least value in each range. Ranges are not empty, and none reaches the last value."""
     # reduceat also reduces from one range's stop to the next one's start, unless that lies before.
     order = np.argsort(starts)[::-1]
-    minima = np.empty(len(starts), np.int64)
-    minima[order] = np.minimum.reduceat(values, np.column_stack([starts, stops])[order].ravel())[::2]
+    bounds, minima = np.column_stack([starts, stops])[order], np.empty(len(starts), np.int64)
+    minima[order] = np.minimum.reduceat(values, bounds.ravel())[::2]
     return minima
 
 
@@ -82,7 +82,7 @@ class _Extension:
         self.seen += counts
 
     def finish(self, empty_suffixes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The next row of each new row, from the top; and rows whose prefix changes, and to what."""
+        """Where each new row leads, from the top; and rows whose prefix changes, and to what."""
         source, is_new, symbol, rank, least = map(np.concatenate, zip(*self.found))
         target = empty_suffixes + (np.cumsum(self.seen) - self.seen)[symbol] + rank
         ascending = np.argsort(symbol, kind="stable")
@@ -124,8 +124,9 @@ def sorted_suffixes(
     """Chunks of records, one for each suffix of the strings between ``offsets``, in sorted order.
 
     ``suffix`` is its start in the bytes ``data``, ``symbol`` the byte before it (0 for a whole
-    string), and ``lcp`` the bytes it shares with the record above, up to ``max_prefix``. Each string
-    also has an empty suffix; these come first. ``work_dir`` is any path or URI that Arrow can write.
+    string), and ``lcp`` the bytes it shares with the record above, up to ``max_prefix``. Each
+    string also has an empty suffix; these come first. ``work_dir`` is any absolute path or URI
+    that Arrow can write to.
     """
     lcp_type = np.min_scalar_type(max_prefix)
     record = np.dtype([("suffix", np.uint32), ("lcp", lcp_type), ("symbol", np.uint8)])

@@ -13,11 +13,9 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from filmloom.llm.corpus import whole_text
 from filmloom.llm.text_arrays import byte_lengths
-from filmloom.llm.training import Calibration, Sample, SampleBound
+from filmloom.llm.training import Calibration, Sample, SampleBound, Scorer, score_column
 
 DICTIONARY_BYTES = 110 << 10
 BLOCK_BYTES = 256
@@ -96,18 +94,14 @@ class CompressionClassifier:
             measures[unseen] = size_differences(sample.texts.filter(unseen), pairs[-1:])
         return cls(pairs, Calibration.fit(measures, sample.labels, sample.base_rate))
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is good."""
-        return self.calibration.probabilities(size_differences(texts, self.dictionaries))
+    def scorer(self) -> Scorer:
+        """A function that gives the probability that each of some texts is good."""
+        dictionaries, calibration = self.dictionaries, self.calibration
+        return lambda texts: calibration.probabilities(size_differences(texts, dictionaries))
 
     def score(self) -> Column:
         """The probability that a row's whole ``text`` is good.
 
         It depends on nothing else in the row. Null and empty texts score as a difference of 0.
         """
-
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(texts))
-
-        return quality(whole_text().cast("binary"))
+        return score_column(self.scorer())

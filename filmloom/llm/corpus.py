@@ -31,9 +31,9 @@ def row_key() -> list[Column]:
     return [doc_key.alias("doc_key"), F.xxhash64(whole_text()).alias("text_key")]
 
 
-def id_from_key(doc_key: str = "doc_key") -> Column:
+def id_from_key(doc_key: Column | str = "doc_key") -> Column:
     """The id that a row key was made from."""
-    return F.nullif(F.col(doc_key), F.lit(_NULL_ID))
+    return F.nullif(doc_key, F.lit(_NULL_ID))
 
 
 def whole_text() -> Column:

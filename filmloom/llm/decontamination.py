@@ -133,7 +133,8 @@ class PositionalIndex:
             .withColumn("expected", F.col("origin") + F.col("offset"))
         )
         suspects = candidates.select(ROW_KEY).distinct()
-        postings = lookup(self.postings, suspects, ROW_KEY, "left_semi")
+        terms = plans.select(F.explode("slots.term").alias("term")).distinct()
+        postings = lookup(self._lists(terms), suspects, ROW_KEY, "left_semi")
 
         def fills_phrase(value: Column | str) -> Column:
             return F.size(F.collect_set(value)) >= F.col("size")

@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -80,10 +81,57 @@ class _StripIndex:
         """The number of elements that a set shares with each set of the strip."""
         change = np.setxor1d(probe, self.core, assume_unique=True)
         starts, stops = (np.searchsorted(self.entries, change, side) for side in ("left", "right"))
-        met = np.bincount(self.owners[ranges(starts, stops - starts)], minlength=len(self.unchanged))
+        owners = self.owners[ranges(starts, stops - starts)]
+        met = np.bincount(owners, minlength=len(self.unchanged))
         return (len(probe) - len(change) + self.unchanged) // 2 + met
 
 
+def _link_strip(
+    visits: Iterator[_Visit], ratio: tuple[int, int], every_link: bool
+) -> Iterator[tuple]:
+    """Compare a strip's own sets with each other, and then with its guests one at a time."""
+    hosts, first_guest = [], []
+    for visit in visits:
+        (first_guest if visit.guest else hosts).append(visit)
+        if visit.guest:
+            break
+    if not hosts:
+        return
+    part, whole = ratio
+    index = _StripIndex([host.shared for host in hosts])
+    ids, sizes, copies = np.array([(h.set_id, h.size, h.copies) for h in hosts]).T
+    tree, linked = np.arange(len(hosts)), np.zeros(len(hosts), np.int64)
+    for number, visit in enumerate(chain(hosts, first_guest, visits)):
+        overlaps = index.overlaps(visit.shared)[:number]
+        unions = visit.size + sizes[:number] - overlaps
+        partners = listed = np.flatnonzero(overlaps * whole >= unions * part)
+        if not len(partners):
+            continue
+        linked[partners] += visit.copies
+        if not every_link:
+            trees, firsts = np.unique(tree[partners], return_index=True)
+            tree[np.isin(tree, [*trees, number])] = trees[0]
+            listed = partners[firsts]
+        yield visit.set_id, copies[partners].sum(), ids[listed], (overlaps / unions)[listed]
+    for host in np.flatnonzero(linked):
+        yield ids[host], linked[host], [], []
+
+
+def _link_strips(
+    ratio: tuple[int, int], every_link: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows, values = [], 0
+    for _, visits in groupby(_visits(batches), attrgetter("strip")):
+        for row in _link_strip(visits, ratio, every_link):
+            if values > _VALUES_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), _LINKS)
+                rows, values = [], 0
+            rows.append(row)
+            values += 1 + len(row[-1])
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), _LINKS)
+
+
 @dataclass(frozen=True)
 class HeavyLightJoin:
     """Links sets whose Jaccard similarity is at least ``threshold``, compared exactly.
@@ -193,7 +241,7 @@ class HeavyLightJoin:
         return rows.select("signature", "set_id", "strip", "size", reach)
 
     def _meetings(self, sets: DataFrame, boundary: float) -> DataFrame:
-        """The strips, as ``host``, that each set must be in. Two sets meet in the higher of theirs."""
+        """The strips, as ``host``, that each set must be in. Two meet in the higher of theirs."""
         part, whole = self._ratio
         size = F.col("size")
         # Partners too tiny to share a whole subset are found through the lists as well.
@@ -212,48 +260,6 @@ class HeavyLightJoin:
             .distinct()
         )
 
-    def _link_strip(self, visits: Iterator[_Visit], every_link: bool) -> Iterator[tuple]:
-        """Compare a strip's own sets with each other, and then with its guests one at a time."""
-        hosts, first_guest = [], []
-        for visit in visits:
-            (first_guest if visit.guest else hosts).append(visit)
-            if visit.guest:
-                break
-        if not hosts:
-            return
-        part, whole = self._ratio
-        index = _StripIndex([host.shared for host in hosts])
-        ids, sizes, copies = np.array([(h.set_id, h.size, h.copies) for h in hosts]).T
-        tree, linked = np.arange(len(hosts)), np.zeros(len(hosts), np.int64)
-        for number, visit in enumerate(chain(hosts, first_guest, visits)):
-            overlaps = index.overlaps(visit.shared)[:number]
-            unions = visit.size + sizes[:number] - overlaps
-            partners = listed = np.flatnonzero(overlaps * whole >= unions * part)
-            if not len(partners):
-                continue
-            linked[partners] += visit.copies
-            if not every_link:
-                trees, firsts = np.unique(tree[partners], return_index=True)
-                tree[np.isin(tree, [*trees, number])] = trees[0]
-                listed = partners[firsts]
-            yield visit.set_id, copies[partners].sum(), ids[listed], (overlaps / unions)[listed]
-        for host in np.flatnonzero(linked):
-            yield ids[host], linked[host], [], []
-
-    def _link_strips(
-        self, batches: Iterator[pa.RecordBatch], every_link: bool
-    ) -> Iterator[pa.RecordBatch]:
-        rows, values = [], 0
-        for _, visits in groupby(_visits(batches), attrgetter("strip")):
-            for row in self._link_strip(visits, every_link):
-                if values > _VALUES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), _LINKS)
-                    rows, values = [], 0
-                rows.append(row)
-                values += 1 + len(row[-1])
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), _LINKS)
-
     def links(self, sets: DataFrame, every_link: bool) -> DataFrame:
         """Join a stored table of ``set_id``, ``size``, ``copies`` and distinct long ``elements``.
 
@@ -271,5 +277,5 @@ class HeavyLightJoin:
             visits.select(*_Visit._fields)
             .repartition(shuffle_partitions(sets.sparkSession), "strip")
             .sortWithinPartitions("strip", "guest")
-            .mapInArrow(lambda rows: self._link_strips(rows, every_link), from_arrow_schema(_LINKS))
+            .mapInArrow(partial(_link_strips, self._ratio, every_link), from_arrow_schema(_LINKS))
         )

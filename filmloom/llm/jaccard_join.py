@@ -133,14 +133,17 @@ class ShingleClasses:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, once: ``doc_a``, ``doc_b`` and ``similarity``."""
+        listed = F.inline(F.arrays_zip("partners", "similarities")).alias("b", "similarity")
         links = self.join.links(self.joinable, every_link=True)
-        links = materialize(links.select("set_id", F.inline(F.arrays_zip("partners", "similarities"))))
-        for end, other in (("set_id", "partners"), ("partners", "set_id")):
-            ids = self.classes.select("set_id", "first.doc_key").toDF(end, f"{end}_key")
-            links = lookup(links, ids, [end], spread_by=[other])
-        ends = {"doc_a": F.least, "doc_b": F.greatest}
-        links = links.withColumns({name: pick("set_id_key", "partners_key") for name, pick in ends.items()})
-        return links.select(*map(id_from_key, ends), "similarities").toDF(*ends, "similarity")
+        links = materialize(links.select(F.col("set_id").alias("a"), listed))
+        for end, other in ("ab", "ba"):
+            keys = self.classes.select("set_id", "first.doc_key").toDF(end, f"key_{end}")
+            links = lookup(links, keys, [end], spread_by=[other])
+        return links.select(
+            id_from_key(F.least("key_a", "key_b")).alias("doc_a"),
+            id_from_key(F.greatest("key_a", "key_b")).alias("doc_b"),
+            "similarity",
+        )
 
     def _grouped(self) -> DataFrame:
         """The members with ``n_links`` and the row key of their group's first row as ``leader``."""
@@ -154,7 +157,8 @@ class ShingleClasses:
             .withColumns({"root": F.coalesce("root", "set_id"), "n_links": n_links})
         )
         leaders = rooted.where("linked > 0").groupBy("root").agg(F.min("first").alias("leader"))
-        led = lookup(rooted.where("n_links > 0"), materialize(leaders), ["root"], "left", ["set_id"])
+        linked = rooted.where("n_links > 0")
+        led = lookup(linked, materialize(leaders), ["root"], "left", spread_by=["set_id"])
         leader = F.coalesce("leader", "first").alias("leader")
         rows = self._for_members(materialize(led.select(*_DIGEST, "copies", "n_links", leader)))
         alone = {"n_links": F.lit(0), "leader": F.struct(*ROW_KEY)}

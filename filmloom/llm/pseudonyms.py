@@ -104,7 +104,8 @@ def _free_after(digits: Column, fixed: int) -> Column:
 
 def _with_luhn_digit(payload: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(F.reverse(payload), lambda d, n: F.when(n % 2 == 1, d).otherwise(doubled[d]))
+    backwards = F.reverse(payload)
+    terms = F.transform(backwards, lambda d, n: F.when(n % 2 == 1, d).otherwise(doubled[d]))
     total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.array_append(payload, F.pmod(-total, 10))
 

@@ -76,7 +76,7 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that repeat an earlier one exactly or nearly, and their count."""
+    """Every text without the lines that equal or resemble an earlier one, and their count."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, count_as="n_removed_lines")
 

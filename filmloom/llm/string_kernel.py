@@ -7,8 +7,8 @@ than ``MAX_SKIPS`` are pruned, which keeps the work linear, and each word's vect
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,7 @@ _SKIP_BITS = MAX_SKIPS.bit_length()
 _BYTES_PER_STEP = 1 << 14
 
 
-@dataclass(frozen=True)
-class Subsequences:
+class Subsequences(NamedTuple):
     """The vectors of some words as parallel arrays, ordered by word."""
 
     word: np.ndarray
@@ -90,7 +89,7 @@ class Landmarks:
         self.words = words
         vectors = Subsequences.of(words)
         order = np.argsort(vectors.feature, kind="stable")
-        self._lists = Subsequences(vectors.word[order], vectors.feature[order], vectors.value[order])
+        self._lists = Subsequences(*(column[order] for column in vectors))
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel of each word, by row, with each landmark."""
@@ -101,7 +100,8 @@ class Landmarks:
             met = ranges(starts, counts)
             cells = np.repeat(vectors.word, counts) * len(self.words) + lists.word[met]
             products = np.repeat(vectors.value, counts) * lists.value[met]
-            result[part] = np.bincount(cells, products, result[part].size).reshape(result[part].shape)
+            rows = result[part]
+            rows[:] = np.bincount(cells, products, rows.size).reshape(rows.shape)
         return result
 
     def whitening(self) -> np.ndarray:

@@ -141,7 +141,8 @@ class _Search:
             "doc_key long, text_key long, copies long, anchor long, digest long, "
             "offset int, lead int, length int"
         )
-        cut = materialize(texts.mapInArrow(partial(_cut_pieces, anchor_length, self.window), schema))
+        cutter = partial(_cut_pieces, anchor_length, self.window)
+        cut = materialize(texts.mapInArrow(cutter, schema))
         counts = cut.groupBy("anchor").agg(F.sum("copies").alias("total"))
         shared = materialize(counts.where("total > 1"))
         return salted_join(cut, shared, ["anchor"], _PLACE, "left_semi", row_count="total")
@@ -166,7 +167,8 @@ class _Search:
     ) -> DataFrame:
         """The ``start`` and ``end`` of repeats in those distinct pieces that have no exact copy."""
         sizes = F.count("*").alias("rivals"), F.min("copies").alias("fewest")
-        groups = materialize(pieces.groupBy("anchor").agg(*sizes).where("rivals > 1 AND fewest = 1"))
+        groups = pieces.groupBy("anchor").agg(*sizes)
+        groups = materialize(groups.where("rivals > 1 AND fewest = 1"))
         contested = salted_join(pieces, groups, ["anchor"], ["digest"], row_count="rivals")
         hot = F.col("rivals") > self.collection_pieces
         contested, count, hot_count = materialize_and_count(contested, hot)

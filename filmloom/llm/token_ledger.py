@@ -52,7 +52,7 @@ def deletes(counts: DataFrame) -> DataFrame:
 
 
 def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The changes that replace documents' counts, also under another source, language or version."""
+    """The changes that replace documents' counts, under the same keys or others."""
     return deletes(before).union(inserts(after))
 
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -35,7 +36,9 @@ def _rank_file_counter(content: bytes) -> Counter:
     """Encodes each distinct word once, since the pattern always splits before a word's space."""
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def count(texts: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(texts)
@@ -90,17 +93,21 @@ class Tokenizer:
         """The file's name and a hash of it, so that counts of two vocabularies are never added."""
         return f"{self.file_name}@{hashlib.sha256(self.content).hexdigest()[:12]}"
 
+    def loader(self) -> Callable[[], Counter]:
+        """What a task calls to get a function that counts the tokens of each text."""
+        return partial(_COUNTERS[PurePosixPath(self.file_name).suffix], self.content)
+
 
 def token_counts(vocabularies: Sequence[Tokenizer]) -> Column:
     """A map from each tokenizer's version to the number of tokens in a row's whole ``text``.
 
     A null text has none. No special tokens are added, and their spellings count as ordinary text.
     """
-    loaders = [(_COUNTERS[PurePosixPath(one.file_name).suffix], one.content) for one in vocabularies]
+    loaders = [vocabulary.loader() for vocabulary in vocabularies]
 
     @F.arrow_udf("array<bigint>")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counters = [load(content) for load, content in loaders]
+        counters = [load() for load in loaders]
         for texts in batches:
             counts = []
             for part in text_slices(texts, _BYTES_PER_STEP):

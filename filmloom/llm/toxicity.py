@@ -6,8 +6,8 @@ an insult with a letter slipped in still resembles its plain form. Punctuation i
 dropped beforehand, and a word spelt out letter by letter is closed up.
 
 A labelled text may be one sentence or many. Every sentence of a clean text is clean, and the worst
-ones of a toxic text are toxic; training alternates between picking those and refitting, as in Andrews,
-Tsochantaridis and Hofmann (NIPS 2002). A document is then scored by its worst sentences.
+ones of a toxic text are toxic; training alternates between picking those and refitting, as in
+Andrews, Tsochantaridis and Hofmann (NIPS 2002). A document is then scored by its worst sentences.
 
 The fitted machine folds into one table of subsequence weights, so scoring costs the same for any
 number of landmarks. It is a single pass without a shuffle.
@@ -15,17 +15,16 @@ number of landmarks. It is a single pass without a shuffle.
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from filmloom.llm.corpus import valid_text
 from filmloom.llm.string_kernel import Landmarks, combine, project
 from filmloom.llm.text_arrays import split_words, text_slices
-from filmloom.llm.training import Calibration, Sample, SampleBound
+from filmloom.llm.training import Calibration, Sample, SampleBound, Scorer, score_column
 from filmloom.scaling.batches import bounded_slices, ranges, run_starts
 
 LANDMARKS = 600
@@ -77,7 +76,7 @@ class _Sentences:
         entries = entries[run_starts(entries)]
         starts = run_starts(entries >> 32)
         sizes = np.diff(starts, append=len(entries))
-        return cls(words.dictionary, entries & (2**32 - 1), starts, sizes, owners[opens], len(texts))
+        return cls(words.dictionary, entries % 2**32, starts, sizes, owners[opens], len(texts))
 
     def totals(self, word_scores: np.ndarray) -> np.ndarray:
         # Whole multiples of a power of two add up alike in any order, and so in any batch.
@@ -151,7 +150,7 @@ def _highest(items: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
 def _witnesses(
     sentences: _Sentences, margins: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
 ) -> np.ndarray:
-    """The sentences taken as toxic: each toxic text's worst, and any worse than nearly all clean."""
+    """The sentences taken as toxic: each toxic text's worst, and any that stand out."""
     worst, _ = sentences.worst(margins, 1)
     striking = np.flatnonzero(in_toxic & (margins > np.quantile(margins[in_clean], 0.999)))
     return np.union1d(worst[in_toxic[worst]], striking[: 2 * _SENTENCES_PER_PASS])
@@ -195,6 +194,23 @@ def _fit_machines(
     return coefficients, biases, scores
 
 
+def _probabilities(
+    landmarks: list[str],
+    coefficients: np.ndarray,
+    bias: float,
+    worst: Calibration,
+    overall: Calibration,
+    texts: pa.Array,
+) -> np.ndarray:
+    table = combine(pa.array(landmarks, pa.string()), coefficients[None])
+    parts = [np.zeros((0, _MEASURES))]
+    for sentences in map(_Sentences.of, text_slices(texts)):
+        margins = sentences.totals(project(sentences.words, table)[0]) + bias
+        parts.append(sentences.measures(margins))
+    measures = np.concatenate(parts)
+    return np.maximum(worst.probabilities(measures[:, :1]), overall.probabilities(measures))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its kernel with each landmark times its coefficient.
@@ -225,7 +241,7 @@ class ToxicityModel:
 
     @classmethod
     def from_sample(cls, sample: Sample, landmarks: int = LANDMARKS) -> "ToxicityModel":
-        """The mean of three machines, calibrated on the third of the texts that each did not see."""
+        """The mean of three machines, calibrated on the third of the texts that each lacked."""
         sentences = _Sentences.of(sample.texts)
         training = sample.folds(_FOLDS) != np.arange(_FOLDS)[:, None]
         coefficients, biases, scores = _fit_machines(sentences, sample.labels, training, landmarks)
@@ -241,26 +257,14 @@ class ToxicityModel:
             overall=Calibration.fit(measures, sample.labels, sample.base_rate),
         )
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        table = combine(pa.array(self.landmarks, pa.string()), self.coefficients[None])
-        measures = [np.zeros((0, _MEASURES))]
-        for part in text_slices(texts):
-            sentences = _Sentences.of(part)
-            margins = sentences.totals(project(sentences.words, table)[0]) + self.bias
-            measures.append(sentences.measures(margins))
-        measures = np.concatenate(measures)
-        by_worst = self.worst.probabilities(measures[:, :1])
-        return np.maximum(by_worst, self.overall.probabilities(measures))
+    def scorer(self) -> Scorer:
+        """A function that gives the probability that each of some texts is toxic."""
+        machine = self.landmarks, self.coefficients, self.bias
+        return partial(_probabilities, *machine, self.worst, self.overall)
 
     def score(self) -> Column:
         """The probability that a row's whole ``text`` is toxic.
 
         It depends on nothing else in the row. Null and empty texts score as plainly clean ones.
         """
-
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(texts))
-
-        return toxicity(valid_text())
+        return score_column(self.scorer())

@@ -1,18 +1,32 @@
 """What the classifiers share: a bounded training sample, and turning margins into probabilities."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm.corpus import valid_text
 from filmloom.sources.scratch import materialize
+from filmloom.sources.tables import literal_table
 
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
+Scorer = Callable[[pa.Array], np.ndarray]
+
+
+def score_column(scorer: Scorer) -> Column:
+    """A fitted model's score of each row's whole ``text``, computed on Arrow batches."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(scorer(texts))
+
+    return score(valid_text())
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -25,6 +39,12 @@ class SampleBound:
     text_bytes: int = 4 << 20
 
 
+def _first_of_each_label(rows: DataFrame, hashed: str, count: int) -> DataFrame:
+    rows = rows.distinct().withColumn("ticket", F.xxhash64(hashed))
+    zeros, ones = (rows.where(F.col("label") == n).orderBy("ticket").limit(count) for n in (0, 1))
+    return zeros.union(ones)
+
+
 @dataclass(frozen=True)
 class Sample:
     """Distinct texts in pseudo-random order, their labels, and how many rows have each label."""
@@ -44,29 +64,22 @@ class Sample:
         labels = labels.where(label.isin(0, 1) & F.col("doc_id").isNotNull())
         label_counts = labels.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
 
-        def first_of_each_label(rows: DataFrame, ticket: str) -> DataFrame:
-            rows = rows.distinct().withColumn("ticket", F.xxhash64(ticket))
-            zeros, ones = (rows.where(label == n).orderBy("ticket").limit(bound.texts) for n in (0, 1))
-            return zeros.union(ones)
-
-        chosen = F.broadcast(first_of_each_label(labels, "doc_id"))
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-        texts = texts.select("label", valid_text().alias("text"))
-        texts = materialize(texts.where(F.octet_length("text") <= bound.text_bytes // 8))
-
-        sizes = texts.select("label", F.octet_length("text"), F.xxhash64("text").alias("key"))
-        room, keys = [bound.text_bytes] * 2, ([], [])
-        for value, size, key, _ in first_of_each_label(sizes, "key").collect():
-            if size <= room[value]:
-                room[value] -= size
-                keys[value].append(key)
-        wanted = pa.table({
-            "label": pa.array([0] * len(keys[0]) + [1] * len(keys[1]), pa.int32()),
-            "key": pa.array(keys[0] + keys[1], pa.int64()),
-        })
-        wanted = F.broadcast(docs.sparkSession.createDataFrame(wanted))
-        drawn = texts.withColumn("key", F.xxhash64("text")).join(wanted, ["label", "key"])
-        drawn = drawn.distinct().toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
+        chosen = F.broadcast(_first_of_each_label(labels, "doc_id", bound.texts))
+        texts = materialize(
+            docs.select("doc_id", "text")
+            .join(chosen, "doc_id")
+            .select("label", valid_text().alias("text"))
+            .withColumns({"size": F.octet_length("text"), "key": F.xxhash64("text", "label")})
+        ).where(F.col("size") <= bound.text_bytes // 8)
+
+        sizes = _first_of_each_label(texts.drop("text"), "key", bound.texts).collect()
+        room, keys = [bound.text_bytes] * 2, []
+        for row in sorted(sizes, key=lambda row: row.ticket):
+            if row.size <= room[row.label]:
+                room[row.label] -= row.size
+                keys.append([row.key])
+        wanted = F.broadcast(literal_table(docs.sparkSession, keys, "key long"))
+        drawn = texts.join(wanted, "key").distinct().toArrow().sort_by("key")
         values = drawn["label"].to_numpy().astype(bool)
         return cls(drawn["text"].combine_chunks(), values, tuple(label_counts))
 
@@ -116,8 +129,8 @@ class Calibration:
         for _ in range(_NEWTON_STEPS):
             guess = _sigmoid(inputs @ weights)
             slope = inputs.T @ (shares * (guess - targets)) + _RIDGE * weights
-            curve = (inputs.T * shares * guess * (1 - guess)) @ inputs + _RIDGE * np.eye(len(weights))
-            step = np.linalg.solve(curve, slope)
+            curve = (inputs.T * shares * guess * (1 - guess)) @ inputs
+            step = np.linalg.solve(curve + _RIDGE * np.eye(len(weights)), slope)
             weights = min((weights - step / 4**n for n in range(5)), key=loss)
         slopes = weights[:-1] / scale
         return cls(slopes, float(weights[-1] - slopes @ centre))

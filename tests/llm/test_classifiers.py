@@ -26,7 +26,8 @@ def subsequences(word):
     for places in combinations(range(len(edged)), string_kernel.LENGTH):
         if (skips := places[-1] - places[0] + 1 - len(places)) <= string_kernel.MAX_SKIPS:
             weights["".join(edged[n] for n in places)] += string_kernel.DECAY**skips
-    return {part: weight / np.linalg.norm(list(weights.values())) for part, weight in weights.items()}
+    norm = np.linalg.norm(list(weights.values()))
+    return {part: weight / norm for part, weight in weights.items()}
 
 
 def test_the_kernel_equals_listing_subsequences_and_landmarks_reproduce_it():
@@ -48,16 +49,20 @@ def test_a_model_of_labelled_sentences_sees_through_disguises():
     model = ToxicityModel.from_sample(Sample(pa.array(clean + toxic), labels, (900, 300)))
     disguised = ["BLOCKHEAD!!", "you s.c.o.u.n.d.r.e.l", "you b l o c k h e a d", "ninxcompoop"]
     disguised += ["blockheead", "you block head", f"{LONG_TEXT} scoundrel"]
-    assert model.probabilities(pa.array(disguised)).min() >= 0.7
-    assert model.probabilities(pa.array(["", "a block of flats", LONG_TEXT, "x" * 10**5])).max() < 0.3
+    assert model.scorer()(pa.array(disguised)).min() >= 0.7
+    harmless = ["", "a block of flats", LONG_TEXT, "x" * 10**5]
+    assert model.scorer()(pa.array(harmless)).max() < 0.3
 
 
-@pytest.mark.parametrize("query, least", [(queries.toxicity_scores, 0.9), (queries.quality_scores, 0.95)])
-def test_held_out_documents_of_both_labels_are_recognised(spark, query, least):
+@pytest.mark.parametrize(
+    "query, label, least",
+    [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.95)],
+)
+def test_held_out_documents_of_both_labels_are_recognised(spark, query, label, least):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    label = F.col("toxic" if query is queries.toxicity_scores else "quality")
-    held_out = query(spark, data_dir).where("held_out").join(load(spark, data_dir, "labels"), "doc_id")
-    recall = held_out.groupBy(label).agg(F.avg((F.col("predicted") == label).cast("int"))).collect()
+    labelled = query(spark, data_dir).join(load(spark, data_dir, "labels"), "doc_id")
+    right = (F.col("predicted") == F.col(label)).cast("int")
+    recall = labelled.where("held_out").groupBy(label).agg(F.avg(right)).collect()
     assert len(recall) == 2 and min(share for _, share in recall) >= least
 
 
@@ -66,7 +71,7 @@ def test_held_out_labels_do_not_affect_any_score(spark, tmp_path, query):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     scores = query(spark, data_dir)
     labels = load(spark, data_dir, "labels").join(scores.select("doc_id", "held_out"), "doc_id")
-    flipped = {name: F.col(name).bitwiseXOR(F.col("held_out").cast("int")) for name in ("toxic", "quality")}
+    flipped = {name: F.expr(f"{name} ^ int(held_out)") for name in ("toxic", "quality")}
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     load(spark, data_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(query(spark, str(tmp_path))) == rows_of(scores)
@@ -82,7 +87,7 @@ def test_held_out_labels_do_not_affect_any_score(spark, tmp_path, query):
         ([(key, key % 2) for key in range(899, 907)] + [(905, 0)], None),
     ],
 )
-def test_awkward_rows_and_scant_labels_still_give_probabilities(spark, table, kind, labels, constant):
+def test_awkward_rows_and_scant_labels_give_probabilities(spark, table, kind, labels, constant):
     docs = documents(spark, AWKWARD)
     model = kind.fit(docs, table(labels, LABELS))
     scores = [row[0] for row in docs.select(model.score()).collect()]

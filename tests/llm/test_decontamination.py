@@ -36,7 +36,7 @@ def test_exact_matches_agree_with_brute_force_on_awkward_rows(spark, table, no_b
     rows = [*enumerate(babble(80) for _ in range(40)), (50, "a " * 5_000), *AWKWARD]
 
     result = find_contamination(documents(spark, rows), table(items, ITEMS), window=5).collect()
-    found = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in result)
+    found = Counter((*row[:3], tuple(row["items"]), row.contaminated) for row in result)
     assert found == Counter((doc_id, *brute_force(text, items, 5)) for doc_id, text in rows)
 
 

@@ -54,6 +54,7 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(table):
 
 def test_every_awkward_row_gets_a_verdict(spark, no_broadcasts):
     judged = rows_of(judge_documents(documents(spark, AWKWARD)), "n_words", "kept")
-    assert [size for size, _ in judged] == sorted(len((t or "").encode().split()) for _, t in AWKWARD)
+    sizes = sorted(len((text or "").encode().split()) for _, text in AWKWARD)
+    assert [size for size, _ in judged] == sizes
     assert all(kept is False for size, kept in judged if size < 50) and judged[-1][1]
     assert judge_documents(documents(spark, [])).collect() == []

@@ -14,13 +14,18 @@ from tests.llm.made_up import AWKWARD, LONG_TEXT, documents, edited, prose
 
 def shingles(text, width):
     words = (text or "").encode().lower().split()
-    return frozenset(tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words))))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[n : n + width]) for n in starts)
 
 
 def links_of(sets, threshold):
-    filled = [n for n, one in enumerate(sets) if one]
-    scores = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a]) + len(sets[b]) - len(sets[a] & sets[b])) for a, b in combinations(filled, 2)}
-    return {pair: float(score) for pair, score in scores.items() if score >= Fraction(str(threshold))}
+    links = {}
+    for a, b in combinations([n for n, one in enumerate(sets) if one], 2):
+        shared = len(sets[a] & sets[b])
+        score = Fraction(shared, len(sets[a]) + len(sets[b]) - shared)
+        if score >= Fraction(str(threshold)):
+            links[a, b] = float(score)
+    return links
 
 
 def families():
@@ -61,7 +66,8 @@ def test_every_boundary_gives_every_link_once(corpus, no_broadcasts, width, join
     texts = families()
     sets = [shingles(text, width) for text in texts]
     first = [sets.index(one) if one else None for one in sets]
-    expected = [(*pair, score) for pair, score in links_of(sets, join.threshold).items() if set(pair) <= set(first)]
+    links = links_of(sets, join.threshold)
+    expected = [(*pair, score) for pair, score in links.items() if set(pair) <= set(first)]
 
     classes = ShingleClasses.of(corpus(texts), width, join)
     assert sorted(map(tuple, classes.pairs().collect())) == expected
@@ -70,7 +76,8 @@ def test_every_boundary_gives_every_link_once(corpus, no_broadcasts, width, join
 
 def test_the_boundary_follows_the_costs(table):
     def boundary(*rows):
-        return HeavyLightJoin().cheapest_boundary(table(rows, "size long, slack int, entries double"))
+        sets = table(rows, "size long, slack int, entries double")
+        return HeavyLightJoin().cheapest_boundary(sets)
 
     assert boundary((10, 2, 9000.0), (20, 4, 9000.0), (5000, 1000, 9000.0)) == 5000
     assert boundary((100, 20, 42.0), (5000, 1000, 9000.0)) == 100

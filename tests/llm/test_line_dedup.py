@@ -26,7 +26,7 @@ def signature_of(words):
 
 
 def brute_force(texts):
-    lines = {(d, n): line for d, text in enumerate(texts) for n, line in enumerate(text.split("\n"))}
+    lines = {(d, n): line for d, t in enumerate(texts) for n, line in enumerate(t.split("\n"))}
     words = {place: words_of(line) for place, line in lines.items() if words_of(line)}
     bits = {place: signature_of(own) for place, own in words.items()}
     links = [
@@ -54,7 +54,8 @@ def test_signatures_are_as_far_apart_as_plain_weighted_votes():
     lines = [prose(size, size) + " again again" for size in (1, 2, 31, 32, 500)]
     found = fingerprints(pa.array(["...", *lines]))
     assert list(found["index"]) == [1, 2, 3, 4, 5]
-    pairs = zip(found["signature"].view(np.uint64).tolist(), map(signature_of, map(words_of, lines)))
+    plain = [signature_of(words_of(line)) for line in lines]
+    pairs = zip(found["signature"].view(np.uint64).tolist(), plain)
     for (a, plain_a), (b, plain_b) in combinations(pairs, 2):
         assert (a ^ b).bit_count() == (plain_a ^ plain_b).bit_count()
 

@@ -14,8 +14,8 @@ SIZES = {"web": 1_600, "books": 300, None: 100}
 
 @pytest.fixture
 def sized(table):
-    sources = Counter(SIZES).elements()
-    return table([(n, s, 1 + n % 20) for n, s in enumerate(sources)], "doc_id long, source string, n int")
+    rows = [(n, source, 1 + n % 20) for n, source in enumerate(Counter(SIZES).elements())]
+    return table(rows, "doc_id long, source string, n int")
 
 
 def weigh(sized, **settings):
@@ -47,7 +47,8 @@ def test_the_draw_fills_each_quota_with_whole_epochs_of_permuted_blocks(sized, n
         assert len({tuple(ids[:30]) for ids in epochs}) == len(epochs)
         early = sum(row.n_tokens for row in drawn[: len(drawn) // 2] if row.source == source)
         assert early == pytest.approx(quota / 2, rel=0.15)
-    assert mix_sources(sized.repartition(7), recipe, F.col("n")).orderBy(TRAINING_ORDER).collect() == drawn
+    again = mix_sources(sized.repartition(7), recipe, F.col("n"))
+    assert again.orderBy(TRAINING_ORDER).collect() == drawn
 
 
 def test_at_their_own_proportions_awkward_rows_with_words_are_drawn_once(spark):

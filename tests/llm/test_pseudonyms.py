@@ -34,7 +34,10 @@ VALUES = {
 
 @pytest.fixture
 def hide(corpus):
-    return lambda texts, secret=SECRET: values_of(pseudonymise(corpus(texts), secret), "text", "doc_id")
+    def hidden(texts, secret=SECRET):
+        return values_of(pseudonymise(corpus(texts), secret), "text", "doc_id")
+
+    return hidden
 
 
 def digits(text):

@@ -26,15 +26,16 @@ def brute_force(rows, length):
 
 
 def outcome(result):
-    return Counter((d, n, tuple(map(tuple, spans)), bytes(kept)) for d, n, spans, kept in result.collect())
+    return Counter((*row[:2], tuple(row.spans), bytes(row.kept)) for row in result.collect())
 
 
 @pytest.mark.parametrize("seed, chunk_rows, max_prefix", [(0, 1, 3), (1, 7, 300), (2, 10**6, 5)])
-def test_column_wise_construction_equals_sorting_all_suffixes(tmp_path, seed, chunk_rows, max_prefix):
+def test_column_wise_construction_sorts_all_suffixes(tmp_path, seed, chunk_rows, max_prefix):
     rng = random.Random(seed)
     strings = [bytes(rng.choices(b"\x00aab\xff", k=rng.randrange(15))) for _ in range(20)] * 2
     data, offsets = b"".join(strings), np.cumsum([0, *map(len, strings)])
-    chunks = sorted_suffixes(np.frombuffer(data, np.uint8), offsets, max_prefix, str(tmp_path), chunk_rows)
+    symbols = np.frombuffer(data, np.uint8)
+    chunks = sorted_suffixes(symbols, offsets, max_prefix, str(tmp_path), chunk_rows)
     records = np.concatenate(list(chunks))[len(strings) :]
 
     ends = offsets[np.searchsorted(offsets, records["suffix"], "right")]
@@ -43,7 +44,8 @@ def test_column_wise_construction_equals_sorting_all_suffixes(tmp_path, seed, ch
     assert suffixes == sorted(suffixes)
     shared = (len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes))
     assert list(records["lcp"]) == [min(length, max_prefix) for length in shared]
-    assert list(records["symbol"]) == [0 if n in offsets else data[n - 1] for n in records["suffix"]]
+    before = [0 if start in offsets else data[start - 1] for start in records["suffix"]]
+    assert list(records["symbol"]) == before
     assert not list(tmp_path.iterdir())
 
 

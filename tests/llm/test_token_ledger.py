@@ -31,7 +31,7 @@ def ledger(spark, tmp_path):
 
 @pytest.fixture
 def counts(table):
-    return lambda *rows: table([(source, lang, "v1", 1, n, 4 * n) for source, lang, n in rows], COUNTS)
+    return lambda *rows: table([(*keys, "v1", 1, n, 4 * n) for *keys, n in rows], COUNTS)
 
 
 def test_counts_equal_those_of_encoding_each_whole_text(spark, paths):
@@ -63,8 +63,9 @@ def test_an_empty_batch_commits_and_leaves_no_totals(spark, ledger, paths):
 
 @pytest.mark.parametrize("order", ["abc", "cabbac"])
 def test_totals_are_those_of_the_final_rows_in_any_order_and_with_replays(ledger, counts, order):
+    first = counts(("web", "en", 10), ("web", "en", 5), ("news", "de", 7), (None, None, 1))
     batches = {
-        "a": inserts(counts(("web", "en", 10), ("web", "en", 5), ("news", "de", 7), (None, None, 1))),
+        "a": inserts(first),
         "b": revisions(counts(("web", "en", 5)), counts(("web", "fr", 6))),
         "c": deletes(counts(("news", "de", 7))),
     }
@@ -77,8 +78,9 @@ def test_totals_are_those_of_the_final_rows_in_any_order_and_with_replays(ledger
 def test_a_failed_commit_counts_for_nothing_and_can_be_repeated(ledger, counts):
     batch = inserts(counts(("web", "en", 10)))
     ledger.commit(batch, 1)
+    failing = batch.repartition(2).withColumn("n_docs", F.raise_error("made to fail").cast("long"))
     with pytest.raises(PySparkException):
-        ledger.commit(batch.repartition(2).withColumn("n_docs", F.raise_error("lost").cast("long")), 2)
+        ledger.commit(failing, 2)
     assert ledger.batches() == ["1"] and ledger.commit(batch, 2)
     assert rows_of(ledger.totals(), "n_docs", "n_tokens") == [(2, 20)]
 
