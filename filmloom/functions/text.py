@@ -45,7 +45,7 @@ def has_pattern(text: Column, pattern: str) -> Column:
 
     @F.arrow_udf("boolean")
     def search(texts: pa.Array) -> pa.Array:
-        found = (text if text is None else bool(compiled.search(text)) for text in texts.to_pylist())
+        found = (None if one is None else bool(compiled.search(one)) for one in texts.to_pylist())
         return pa.array(found, pa.bool_())
 
     return search(text)

@@ -10,6 +10,7 @@ from filmloom.functions.films import decade, known_rating
 from filmloom.functions.genres import genre_set, genre_tokens
 from filmloom.operators.cleaning import first_listings
 from filmloom.operators.filters import filter_year_range
+from filmloom.scaling.joins import lookup
 from filmloom.scaling.ranking import number_rows
 from filmloom.sources.scratch import materialize, materialize_and_count
 
@@ -91,6 +92,7 @@ def director_filmography(films: DataFrame) -> DataFrame:
         .select(
             "season",
             "start",
+            "films",
             F.min("start").over(career).alias("debut"),
             F.lag("season.release_year").over(career.orderBy("start")).alias("year_before"),
             F.sum("films").over(career).alias("director_films"),
@@ -98,7 +100,8 @@ def director_filmography(films: DataFrame) -> DataFrame:
         )
     )
     previous = F.when(F.col("position") == F.col("start"), F.col("year_before")).otherwise(year)
-    return placed.join(seasons, "season").select(
+    dated = lookup(placed, materialize(seasons), ["season"], spread_by=["id"], row_count="films")
+    return dated.select(
         "id",
         "director",
         "release_year",

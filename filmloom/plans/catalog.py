@@ -96,7 +96,8 @@ def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
     name = stored_name(F.col("genre"))
     leaving = folders.read().join(newer, "id", "left_semi")
     arriving = folder_membership(alive, "token")
+    names = leaving.select(name).union(arriving.select(name)).distinct()
     # One name for each folder: no more than Spark lists in order to read or write them.
-    touched = {row[0] for row in leaving.select(name).union(arriving.select(name)).distinct().collect()}
+    touched = {row[0] for row in names.collect()}
     folders.replace_folders(touched, replaced(folders.read(touched), arriving), **tables)
     return touched

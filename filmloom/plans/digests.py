@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.plans import jobs
-from filmloom.scaling.ranking import number_rows
+from filmloom.scaling.ranking import number_integers
 from filmloom.sources.genre_folders import GenreFolders
 from filmloom.sources.outputs import Output, read_table
 from filmloom.sources.reports import read_sections
@@ -115,7 +115,7 @@ def pattern_entries(report: Output) -> DataFrame:
         F.coalesce("occurrences", "pair_count", "film_count"),
     )
     years = read_sections(report, "release_year int, film_count bigint", "yearly_film_trend")
-    trend = number_rows(years, ["release_year"], "number").select(
+    trend = number_integers(years, ["section"], "release_year", "number").select(
         "section", F.col("number").cast("int"), F.col("release_year").cast("string"), "film_count"
     )
     return _stack([ranked, trend], "section", "entry_no", "label", "amount")

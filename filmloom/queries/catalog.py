@@ -85,7 +85,8 @@ def catalog_releases(spark: SparkSession, data_dir: str, delayed: str = "2024-02
     after = F.col("published_at") >= start + F.expr("INTERVAL 1 MONTH")
 
     def contents(number: int) -> DataFrame:
-        return digests.release_contents(folders.output).select(F.lit(number).alias("release_no"), "*")
+        found = digests.release_contents(folders.output)
+        return found.select(F.lit(number).alias("release_no"), "*")
 
     films = load_table(spark, data_dir, "films")
     catalog.publish_genre_folders(films, folders, with_main_dataset=True)

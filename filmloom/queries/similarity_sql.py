@@ -246,9 +246,10 @@ _SUMMARIES = {
             'target_film.id': id, 'target_film.release_year': release_year
         }} AS numbers FROM {sql.first_listings(MAIN)} WHERE id = 1""",
 }
-STORED_REPORT_FIELDS = " UNION ALL ".join(
-    [*map(_fields, _SUMMARIES, _SUMMARIES.values()), _fields("quality_report", _CHECKS, "check_name")]
-)
+STORED_REPORT_FIELDS = " UNION ALL ".join([
+    *map(_fields, _SUMMARIES, _SUMMARIES.values()),
+    _fields("quality_report", _CHECKS, "check_name"),
+])
 
 SIMILAR_FILMS_ABOVE_THRESHOLD = f"SELECT * EXCLUDE match_rank FROM {_search(2, 0.4)}"
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.sources.scratch import materialize
-from filmloom.sources.tables import literal_table
 
 Ordering = Sequence[Column | str]
 
@@ -18,31 +17,16 @@ Ordering = Sequence[Column | str]
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def number_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
-    """Number rows from 1 without moving them.
-
-    ``block`` is a text naming a run of consecutive rows in one task, such as a file split. Blocks
-    follow each other in the order of their names. Only one count per block leaves the executors.
-    """
-    marks = {"_block": block, "_serial": F.monotonically_increasing_id()}
-    stored = materialize(rows.withColumns(marks))
-    blocks = stored.groupBy("_block").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for block_name, first_serial, size in sorted(blocks):
-        shifts.append((block_name, next_number - first_serial))
-        next_number += size
-    offsets = literal_table(rows.sparkSession, shifts, "_block string, _shift bigint")
-    return (
-        stored.join(offsets, "_block")
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_block", "_serial", "_shift")
-    )
-
-
 def number_rows(rows: DataFrame, order: Ordering, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, by a range-partitioned sort."""
-    task = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
-    return number_blocks(rows.orderBy(*order), task, name)
+    marks = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(marks))
+    tasks = stored.groupBy("_task").agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.orderBy("_task")) - F.col("size") - F.col("first") + 1
+    # One row per shuffle partition, however many rows there are.
+    shifts = F.broadcast(tasks.select("_task", shift.alias("_shift")))
+    numbered = stored.join(shifts, "_task").withColumn(name, F.col("_serial") + F.col("_shift"))
+    return numbered.drop("_task", "_serial", "_shift")
 
 
 def number_integers(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -51,8 +35,8 @@ def number_integers(rows: DataFrame, group: Sequence[str], value: str, name: str
     A task numbers about a million consecutive values at most, and a count of those moves on.
     """
     rows, bucket = rows.withColumn("_bucket", F.shiftright(value, 20)), [*group, "_bucket"]
-    running = F.sum("count").over(Window.partitionBy(*group).orderBy("_bucket"))
-    starts = rows.groupBy(bucket).count().select(*bucket, (running - F.col("count")).alias("_before"))
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy("_bucket")) - F.col("count")
+    starts = rows.groupBy(bucket).count().select(*bucket, before.alias("_before"))
     number = F.col("_before") + F.row_number().over(Window.partitionBy(bucket).orderBy(value))
     return rows.join(starts, bucket).withColumn(name, number).drop("_bucket", "_before")
 

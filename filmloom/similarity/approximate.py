@@ -1,12 +1,12 @@
 """Forms of the index and the neighbour lists whose cost grows in proportion to the catalog.
 
 Each of several *trees* puts a vector's terms in a random order that favours the heavy ones, and
-sorts the vectors by that sequence, as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005). Similar
-vectors tend to land close together, so only short blocks of neighbours are compared.
+sorts the vectors by that sequence, as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005).
+Similar vectors tend to land close together, so only short blocks of neighbours are compared.
 
-A fixed number of probe films is matched exactly against the whole catalog, and trees are added until
-they find enough of those matches. Much-copied films are the likeliest probes and keep their exact
-results. Every similarity reported is exact, and the same input always gives the same rows.
+A fixed number of probe films is matched exactly against the whole catalog, and trees are added
+until they find enough of those matches. Much-copied films are the likeliest probes and keep their
+exact results. Every similarity reported is exact, and the same input always gives the same rows.
 """
 
 from collections.abc import Callable
@@ -51,7 +51,8 @@ def _block_pairs(
     paths = vectors.withColumn("tree", F.explode(F.lit(list(trees)))).withColumn(
         "path", F.sort_array(F.zip_with("terms", "weights", drawn))["branch"]
     )
-    ranked = number_rows(paths, ["tree", "path", _uniform("tree", "vector_id"), "vector_id"], "rank")
+    order = ["tree", "path", _uniform("tree", "vector_id"), "vector_id"]
+    ranked = number_rows(paths, order, "rank")
     rows = ranked.withColumns({"block": F.floor(F.col("rank") / block), "mass": F.lit(1.0)})
     if best:
         rows = rows.withColumn("is_left", F.explode(F.lit([True, False])))
@@ -67,14 +68,18 @@ def _lower_first(pairs: DataFrame) -> DataFrame:
 
 
 def _grow_forest(
-    search: Callable[[range], DataFrame],
+    vectors: DataFrame,
     tally: Callable[[DataFrame], DataFrame],
     allowed_loss: float,
+    block: int,
+    threshold: float,
+    best: int | None = None,
 ) -> DataFrame | None:
     """What enough trees find, or None. ``tally`` counts the probes' ``due`` and ``met`` matches."""
     found = None
     for trees in _PASSES:
-        found = materialize((search(trees) if found is None else found.union(search(trees))).distinct())
+        pairs = _block_pairs(vectors, trees, block, threshold, best)
+        found = materialize((pairs if found is None else found.union(pairs)).distinct())
         due, met = (total or 0 for total in tally(found).agg(F.sum("due"), F.sum("met")).first())
         if due - met <= due * allowed_loss * _BUDGET_SPENT:
             return found
@@ -91,16 +96,15 @@ def approx_similarity_index(
     """The similarity index without up to ``allowed_loss`` of its pairs; copies are never lost."""
     exact = CosineJoin(threshold).between(_probes(films, probes), films.vectors)
     row_counts = films.vectors.select("vector_id", "copies").toDF("vector_b", "due")
-    known = materialize(_lower_first(exact.where("vector_a != vector_b").join(row_counts, "vector_b")))
+    others = exact.where("vector_a != vector_b").join(row_counts, "vector_b")
+    known = materialize(_lower_first(others))
 
     def tally(found: DataFrame) -> DataFrame:
         met = found.select("vector_a", "vector_b", F.lit(1).alias("met"))
         checked = known.join(met, ["vector_a", "vector_b"], "left")
         return checked.withColumn("met", F.col("met") * F.col("due"))
 
-    found = _grow_forest(
-        lambda trees: _block_pairs(films.vectors, trees, block, threshold, None), tally, allowed_loss
-    )
+    found = _grow_forest(films.vectors, tally, allowed_loss, block, threshold)
     if found is None:
         return index.similarity_index(films, threshold)
     return index.index_of_pairs(found.unionByName(known.drop("due")).distinct(), films)
@@ -127,9 +131,7 @@ def approx_nearest_neighbours(
         met = F.least(F.sum("copies") - 1, "due").alias("met")
         return hits.join(row_counts, "vector_b").groupBy("vector_a", "due").agg(met)
 
-    found = _grow_forest(
-        lambda trees: _block_pairs(films.vectors, trees, block, threshold, depth), tally, allowed_loss
-    )
+    found = _grow_forest(films.vectors, tally, allowed_loss, block, threshold, depth)
     if found is None:
         return index.nearest_neighbours(films, count, threshold)
     return index.neighbour_lists(found.union(known).distinct(), films, count)

@@ -103,7 +103,8 @@ class CosineJoin:
         if not self.prefixes:
             return vectors.withColumns({"mass": F.lit(1.0), "band": F.lit(0)})
         needed = max(min(self.threshold, 1) - SCORE_SLACK, SCORE_SLACK**2) ** 2
-        place, second, size, tails = F.col("place"), F.col("second"), F.size("terms"), F.col("tails")
+        place, second, tails = F.col("place"), F.col("second"), F.col("tails")
+        size = F.size("terms")
         # tails[k] is the mass from place k onward. The last place stands for no second term.
         masses = F.transform(
             F.sequence(F.lit(1), size + 1), lambda k: sum_of_squares(F.slice("weights", k, size))

@@ -19,7 +19,8 @@ def with_cosine(pairs: DataFrame, films: DataFrame, stop_words: Collection[str])
     """Add the index ``cosine`` of the first listings of ``id_a`` and ``id_b``; 0 without terms."""
     docs = materialize(tfidf.documents(films, stop_words))
     vectors = tfidf.sparse_vectors(first_listings(docs), F.broadcast(tfidf.fit_vocabulary(docs)))
-    vectors = materialize(vectors.select("id", F.map_from_arrays("terms", "weights").alias("vector")))
+    vector = F.map_from_arrays("terms", "weights").alias("vector")
+    vectors = materialize(vectors.select("id", vector))
     for end, other in ("ab", "ba"):
         known = vectors.toDF(f"id_{end}", end)
         pairs = lookup(pairs, known, [f"id_{end}"], "left", spread_by=[f"id_{other}"])
@@ -61,9 +62,10 @@ def confusion_by_threshold(pairs: DataFrame, measures: Sequence[str]) -> DataFra
 def evaluate_thresholds(
     pairs: DataFrame, films: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:
-    """The ``weighted`` score and the ``cosine`` on the judged pairs of two different known films."""
+    """The ``weighted`` score and the ``cosine`` on judged pairs of different, known films."""
     judged = pairs.where("judged_similar IS NOT NULL AND id_a != id_b")
-    scored = score_pairs(judged, films, stop_words).withColumnRenamed("similarity_score", "weighted")
-    scored = materialize(scored.select("id_a", "id_b", "judged_similar", "weighted"))
+    scored = score_pairs(judged, films, stop_words)
+    weighted = F.col("similarity_score").alias("weighted")
+    scored = materialize(scored.select("id_a", "id_b", "judged_similar", weighted))
     both = with_cosine(scored.dropna(subset="weighted"), films, stop_words)
     return confusion_by_threshold(both, ["weighted", "cosine"])

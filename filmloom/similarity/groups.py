@@ -30,7 +30,7 @@ from filmloom.sources.scratch import materialize, materialize_and_count
 GROUP_THRESHOLD = 0.3
 # From this threshold on, listing the pairs is cheaper than scoring against the leaders.
 _FEW_PAIRS_FROM = 0.55
-# The most films that one task picks leaders from: as many as Spark trims a group to in its map tasks.
+# The most films that one task picks leaders from: Spark's map tasks can trim a group to this.
 BATCH_ROWS = 1_000
 MEMBER_COLUMNS = ("group_id", "line_no", "id", "leader_line", "group_size", "similarity_score")
 

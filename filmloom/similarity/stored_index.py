@@ -59,7 +59,7 @@ class StoredIndex:
         self._films.upsert(updates)
 
     def pairs(self) -> DataFrame:
-        """``id_a`` below ``id_b``, their ``similarity``, and whether either has ``changed``."""
+        """``id_a`` below ``id_b``, their ``similarity``, and their ``origin``: kept or changed."""
         return read_table(self.output / "pairs")
 
     def _documents(self, films: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ class StoredIndex:
         return tfidf.documents(films, self.stop_words, keep=keep)
 
     def _vectors(self, films: DataFrame) -> FilmVectors:
-        docs = films.where("NOT withdrawn").select(F.col("id").alias("line_no"), "id", "term_counts")
+        docs = films.where("NOT withdrawn").selectExpr("id AS line_no", "id", "term_counts")
         return FilmVectors.of(docs, F.broadcast(read_table(self.output / "vocabulary")))
 
 

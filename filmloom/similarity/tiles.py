@@ -117,11 +117,12 @@ def score_tiles(
     order = [*tile, F.desc("is_right"), F.desc("mass")]
     fields = ["is_left", "is_right", "mass", "vector_id", "terms", "weights"]
     schema = rows.select(*scope).schema.add("vector_a", "long").add("vector_b", "long")
+    schema = schema.add("similarity", "double")
     return (
         rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
         .sortWithinPartitions(*order)
         .select(F.xxhash64(*tile).alias("tile"), *scope, *(n for n in PREFIX if n in tile), *fields)
-        .mapInArrow(partial(_match, threshold, best, list(scope)), schema.add("similarity", "double"))
+        .mapInArrow(partial(_match, threshold, best, list(scope)), schema)
     )
 
 

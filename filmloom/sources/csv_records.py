@@ -1,9 +1,9 @@
 """Cutting CSV files of any size into numbered records, with all tasks reading at once.
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell where
-a record begins. A first pass therefore sums each split up in two rows, one for a start inside quotes
-and one for a start outside. Chaining those rows tells which is true and how many records come
-before, and the second pass reads the records. Only the few that cross splits are shuffled.
+a record begins. A first pass therefore sums each split up twice: as if it started inside quotes,
+and as if outside. Chaining the summaries tells which is true and how many records come before, and
+the second pass reads the records. Only the few that cross splits are shuffled.
 """
 
 import sys

@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import chdir
 from functools import partial
 
 import pytest
@@ -31,7 +32,9 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the library, as on a cluster without it.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -113,7 +113,7 @@ def totals(table):
     """Counts the matches of saved queries that have one condition each."""
 
     def count(films, *conditions):
-        saved = table([(n, [entry]) for n, entry in enumerate(conditions)], SCHEMAS["saved_queries"])
+        saved = table([(n, [one]) for n, one in enumerate(conditions)], SCHEMAS["saved_queries"])
         return values_of(count_saved_query_matches(saved, films), "total_films_found", "query_id")
 
     return count

@@ -54,7 +54,10 @@ def data_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def run(spark, data_dir):
-    return lambda query, *columns, where="true": rows_of(query(spark, data_dir).where(where), *columns)
+    def rows(query, *columns, where="true"):
+        return rows_of(query(spark, data_dir).where(where), *columns)
+
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +93,7 @@ def test_decade_similarity_trend(run, cosines):
 
 
 def test_similarity_score_distribution(run):
-    # Film 2 scores 1, film 3 0.5 + 0.1 / e ** 0.7, film 4 a further 0.2 less, the others under 0.01.
+    # Film 2 scores 1, film 3 0.5 + 0.1 / e ** 0.7, film 4 another 0.2 less, the others under 0.01.
     expected = [(1, 0, 3, 6), (1, 3, 1, 3), (1, 5, 1, 2), (1, 9, 1, 1)]
     assert run(similarity.similarity_score_distribution) == expected
 
@@ -177,5 +180,6 @@ def test_prolific_directors(run):
 
 
 def test_top_decades(run):
-    expected = [(1, 1990, 2), (2, 2000, 2), (3, 1910, 1), (4, 1920, 1), (5, 1930, 1)]
+    # The only row of the 1910s has no id, and so counts as no film.
+    expected = [(1, 1990, 2), (2, 2000, 2), (3, 1920, 1), (4, 1930, 1), (5, 1970, 1)]
     assert run(analysis.top_decades, "top_rank", "decade", "film_count") == expected
