@@ -7,7 +7,7 @@ the single elements. The size that separates the two is the one with the lowest
 
 Sets that look alike are put in one bounded strip, and the lists name strips rather than sets. A set
 then travels once to each strip in which it may have partners, and overlaps are counted there. So
-candidate pairs are never rows, and a large group of near copies is spread over many tasks.
+candidate pairs are never rows, and each two strips of a large group meet in a task of their own.
 """
 
 import math
@@ -34,6 +34,8 @@ from filmloom.sources.scratch import materialize, materialize_result
 SIGNATURE_COST = 4
 # Boundaries are tried at sizes that grow by this factor, which gives about a hundred at most.
 _SIZE_STEP = 1.25
+# A strip's number is the binary logarithm of its home's volume, above this many bits of a hash.
+_NAME_BITS = 56
 _LINKS = pa.schema({
     "set_id": pa.int64(),
     "linked_copies": pa.int64(),
@@ -44,9 +46,13 @@ _VALUES_PER_BATCH = 100_000
 
 
 class _Visit(NamedTuple):
-    """A set in a strip, as one of its own or as a guest. It brings only elements that recur."""
+    """A set at a meeting, as one of the host strip's own or as a guest.
 
-    strip: int
+    It brings only elements that recur. The hosts meet each other in one meeting, ``at_home``.
+    """
+
+    meeting: int
+    at_home: bool
     guest: bool
     set_id: int
     size: int
@@ -89,7 +95,7 @@ class _StripIndex:
 def _link_strip(
     visits: Iterator[_Visit], ratio: tuple[int, int], every_link: bool
 ) -> Iterator[tuple]:
-    """Compare a strip's own sets with each other, and then with its guests one at a time."""
+    """Compare a strip's own sets with each other if at home, and then with one guest at a time."""
     hosts, first_guest = [], []
     for visit in visits:
         (first_guest if visit.guest else hosts).append(visit)
@@ -101,7 +107,8 @@ def _link_strip(
     index = _StripIndex([host.shared for host in hosts])
     ids, sizes, copies = np.array([(h.set_id, h.size, h.copies) for h in hosts]).T
     tree, linked = np.arange(len(hosts)), np.zeros(len(hosts), np.int64)
-    for number, visit in enumerate(chain(hosts, first_guest, visits)):
+    skipped = 0 if hosts[0].at_home else len(hosts)
+    for number, visit in enumerate(chain(hosts[skipped:], first_guest, visits), skipped):
         overlaps = index.overlaps(visit.shared)[:number]
         unions = visit.size + sizes[:number] - overlaps
         partners = listed = np.flatnonzero(overlaps * whole >= unions * part)
@@ -121,7 +128,7 @@ def _link_strips(
     ratio: tuple[int, int], every_link: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, values = [], 0
-    for _, visits in groupby(_visits(batches), attrgetter("strip")):
+    for _, visits in groupby(_visits(batches), attrgetter("meeting")):
         for row in _link_strip(visits, ratio, every_link):
             if values > _VALUES_PER_BATCH:
                 yield pa.record_batch(list(zip(*rows)), _LINKS)
@@ -213,9 +220,9 @@ class HeavyLightJoin:
         totals = F.sum("size").alias("volume"), F.count("*").alias("kin")
         homes = materialize(ranked.groupBy("home").agg(*totals))
         strips = F.ceil(F.col("volume") / self.strip_elements)
-        name = F.shiftrightunsigned(F.xxhash64("home", F.pmod(F.xxhash64("set_id"), strips)), 8)
+        name = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("set_id"), strips)), 2**_NAME_BITS)
         return lookup(ranked, homes, ["home"], spread_by=["set_id"], row_count="kin").withColumns({
-            "strip": F.shiftleft(F.floor(F.log2("volume")), 56) + name,
+            "strip": F.shiftleft(F.floor(F.log2("volume")), _NAME_BITS) + name,
             "entries": F.col("entries") * F.least(strips / F.col("kin"), F.lit(1.0)),
         })
 
@@ -241,7 +248,10 @@ class HeavyLightJoin:
         return rows.select("signature", "set_id", "strip", "size", reach)
 
     def _meetings(self, sets: DataFrame, boundary: float) -> DataFrame:
-        """The strips, as ``host``, that each set must be in. Two meet in the higher of theirs."""
+        """The meetings that each set must attend. The higher of two sets' strips is the ``host``.
+
+        Guests from small homes come together, and those of a full strip as a separate ``party``.
+        """
         part, whole = self._ratio
         size = F.col("size")
         # Partners too tiny to share a whole subset are found through the lists as well.
@@ -256,10 +266,15 @@ class HeavyLightJoin:
         return (
             salted_join(postings, lists, ["signature"], spread_by=["set_id"])
             .where("least_size <= reach and size <= most_reach and (other != strip or members > 1)")
-            .select("set_id", F.greatest("strip", "other").alias("host"))
+            .withColumn("party", self._party(F.least("strip", "other")))
+            .select("set_id", F.greatest("strip", "other").alias("host"), "party")
             .distinct()
         )
 
+    def _party(self, strip: Column) -> Column:
+        is_full = F.shiftright(strip, _NAME_BITS) >= self.strip_elements.bit_length() - 1
+        return F.when(is_full, strip).otherwise(0)
+
     def links(self, sets: DataFrame, every_link: bool) -> DataFrame:
         """Join a stored table of ``set_id``, ``size``, ``copies`` and distinct long ``elements``.
 
@@ -270,12 +285,14 @@ class HeavyLightJoin:
         ranked = materialize_result(lambda: self._ranked(sets))
         placed = self._with_strips(ranked)
         boundary = self.cheapest_boundary(placed) if self.boundary is None else self.boundary
-        visits = placed.join(self._meetings(placed, boundary), "set_id").withColumns(
-            {"strip": F.col("host"), "guest": F.col("host") != F.col("strip")}
-        )
+        visits = placed.join(self._meetings(placed, boundary), "set_id").withColumns({
+            "meeting": F.xxhash64("host", "party"),
+            "at_home": F.col("party") == self._party(F.col("host")),
+            "guest": F.col("host") != F.col("strip"),
+        })
         return (
-            visits.select(*_Visit._fields)
-            .repartition(shuffle_partitions(sets.sparkSession), "strip")
-            .sortWithinPartitions("strip", "guest")
+            visits.repartition(shuffle_partitions(sets.sparkSession), "host", "party")
+            .sortWithinPartitions("host", "party", "guest")
+            .select(*_Visit._fields)
             .mapInArrow(partial(_link_strips, self._ratio, every_link), from_arrow_schema(_LINKS))
         )
