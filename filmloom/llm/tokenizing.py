@@ -21,6 +21,8 @@ from filmloom.sources import files
 
 # How byte-level BPE vocabularies in the GPT-2 style split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher overflows on a million blanks in a row, so they are taken half a million at a time.
+_SAFE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!", r"\s{1,500000}(?!")
 # The bytes with which a white space character can start in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _BYTES_PER_STEP = 8 << 20
@@ -37,7 +39,7 @@ def _rank_file_counter(content: bytes) -> Counter:
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=_SAFE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
     def count(texts: pa.Array) -> np.ndarray:

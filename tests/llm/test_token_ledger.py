@@ -3,6 +3,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -55,6 +56,12 @@ def test_counts_equal_those_of_encoding_each_whole_text(spark, paths):
     assert Counter(rows_of(result, "doc_id", "tokenizer", "n_tokens")) == expected
 
 
+def test_millions_of_blanks_in_a_row_are_counted(spark, paths):
+    count = Tokenizer.read(spark, paths[0]).loader()()
+    # This vocabulary has a token for two line feeds, but none for two spaces.
+    assert list(count(pa.array([" " * 2_000_000 + "x", "\n" * 2_000_000]))) == [2_000_000, 10**6]
+
+
 def test_an_empty_batch_commits_and_leaves_no_totals(spark, ledger, paths):
     nothing = count_documents(documents(spark, []), [Tokenizer.read(spark, paths[0])])
     assert ledger.totals().isEmpty() and ledger.commit(inserts(nothing), 0)
