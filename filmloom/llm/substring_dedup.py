@@ -29,6 +29,7 @@ from filmloom.llm.text_arrays import flat_bytes, scramble
 from filmloom.scaling.batches import whole_groups
 from filmloom.scaling.joins import lookup, salted_join
 from filmloom.session import shuffle_partitions
+from filmloom.sources.files import full_uri
 from filmloom.sources.scratch import (
     materialize,
     materialize_and_count,
@@ -231,7 +232,8 @@ def remove_repeated_passages(
     """
     if min_length < _WORD_BYTES:
         raise ValueError(f"A passage must be at least {_WORD_BYTES} bytes long")
-    search = _Search(min_length, collection_pieces, work_dir or shared_folder(docs.sparkSession))
+    work_dir = full_uri(docs.sparkSession, work_dir or shared_folder(docs.sparkSession))
+    search = _Search(min_length, collection_pieces, work_dir)
     anchor_lengths = sorted({max(min_length * sixths // 6, _WORD_BYTES) for sixths in (3, 5, 6)})
     rows = docs.select("doc_id", *row_key(), whole_text().cast("binary").alias("text"))
     texts = rows.select(*ROW_KEY, F.lit(1).cast("bigint").alias("copies"), "text")
