@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The first
-four return the columns of the documents; the last adds each draw's place in the mix. Nulls, repeated
-rows and empty tables are treated as the stage's operator describes.
+four return the columns of the documents; the last adds each draw's place in the mix. Nulls,
+repeated rows and empty tables are treated as the stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet and read again by the next."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(lambda: stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, each written as Parquet and read again by the next.
+
+    A stage's table is removed as soon as the next stage's is complete.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return load(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_result(lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
