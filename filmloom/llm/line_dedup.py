@@ -12,6 +12,7 @@ tree. All of its pairs are looked at only between parts that the tree failed to
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,16 +87,18 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**place, "line_no": line_no, **found})
 
 
-def _similar(a: Column, b: Column, tolerance: Fraction) -> Column:
-    """Whether two lines differ by word edits of at most this share of the longer one."""
+def _check_edits(
+    tolerance: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Whether each pair's lines differ by word edits of at most this share of the longer one."""
 
-    @F.arrow_udf("boolean")
-    def edit_check(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = ((line.as_py().split() for line in normalise(side)) for side in (left, right))
-        verdicts = [within_edits(a, b, int(tolerance * max(len(a), len(b)))) for a, b in zip(*sides)]
-        return pa.array(verdicts, pa.bool_())
+    def similar(left: str, right: str) -> bool:
+        a, b = left.split(), right.split()
+        return within_edits(a, b, int(tolerance * max(len(a), len(b))))
 
-    return edit_check(a, b)
+    for batch in small_batches(batches, "at_low"):
+        lines = (normalise(batch[end]).to_pylist() for end in ("at_low", "at_high"))
+        yield batch.select(["low", "high"]).append_column("similar", list(map(similar, *lines)))
 
 
 def _at_both_ends(pairs: DataFrame, values: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
@@ -129,10 +132,11 @@ def _link_lines(
     fetched = _fetch_lines(texts, wanted)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        similar = _similar(F.col("at_low"), F.col("at_high"), tolerance).alias("similar")
-        return _at_both_ends(pairs, fetched, salted_join).select("low", "high", similar)
+        check = partial(_check_edits, tolerance)
+        with_lines = _at_both_ends(pairs, fetched, salted_join)
+        return materialize(with_lines.mapInArrow(check, "low long, high long, similar boolean"))
 
-    tried = materialize(verified(tried))
+    tried = verified(tried)
     roots = connected_components(tried.where("similar"))
     labels = roots.select("node", "root")
     low, high = (F.coalesce(f"at_{end}", end) for end in ("low", "high"))

@@ -24,10 +24,10 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return (texts[part] for part in bounded_slices(byte_lengths(texts), limit))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the size of their ``text`` as in :func:`text_slices`."""
+def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, cut by the size of a text column as in :func:`text_slices`."""
     for batch in batches:
-        for part in bounded_slices(byte_lengths(batch["text"]), SLICE_BYTES):
+        for part in bounded_slices(byte_lengths(batch[by]), SLICE_BYTES):
             yield batch[part]
 
 
