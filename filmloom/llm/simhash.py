@@ -55,22 +55,21 @@ def _block_masks(radius: int, agreeing: int, used: int = 0) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
-def _sharing_a_key(keys: np.ndarray) -> np.ndarray:
-    """The rows whose hashed key occurs again, and by chance a few others."""
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each place, where its run of equal values ends."""
+    starts = run_starts(values)
+    lengths = np.diff(starts, append=len(values))
+    return np.repeat(starts + lengths, lengths)
+
+
+def _sharing_a_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose hashed key occurs again, sorted by its leading bits; and those bits."""
     row_bits = np.uint64(len(keys).bit_length())
     entries = np.sort(keys >> row_bits << row_bits | np.arange(len(keys), dtype=np.uint64))
     equal = (entries[1:] ^ entries[:-1]) >> row_bits == 0
-    shared = entries[np.r_[equal, False] | np.r_[False, equal]]
-    return (shared ^ shared >> row_bits << row_bits).astype(np.int64)
-
-
-def _rivals(rows: np.ndarray, keys: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sort rows, and give each the start and number of later ones with its key but not its label."""
-    rows = rows[np.lexsort((labels[rows], keys[rows]))]
-    keys, labels = keys[rows], labels[rows]
-    party = np.cumsum(np.r_[True, (keys[1:] != keys[:-1]) | (labels[1:] != labels[:-1])])
-    first = np.searchsorted(party, party[: len(rows)], "right")
-    return rows, first, np.searchsorted(keys, keys, "right") - first
+    shared = entries.compress(np.r_[equal, False] | np.r_[False, equal])
+    leading = shared >> row_bits
+    return (shared ^ leading << row_bits).view(np.int64), leading
 
 
 def _near_pairs(
@@ -78,20 +77,26 @@ def _near_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows within the radius that have equal keys and different labels, in bounded steps.
 
-    The caller may merge labels between steps. The search then starts afresh if that at least halves
-    what is left, so a dense cluster is not compared pair by pair.
+    Each row is compared with those from its ``first`` to the end of its key. The caller may merge
+    labels between steps. The search starts afresh, skipping rows of equal label, whenever that at
+    least halves what is left, so a dense cluster is not compared pair by pair.
     """
-    rows, first, left = _rivals(_sharing_a_key(keys), keys, labels)
-    while waiting := np.count_nonzero(left):
-        taken = np.minimum(left, max(_PAIRS_PER_STEP // waiting, 1))
+    rows, keys = _sharing_a_key(keys)
+    first, ends = np.arange(len(rows)) + 1, _run_ends(keys)
+    while remaining := (ends - first).sum():
+        if remaining > _PAIRS_PER_STEP:
+            by_label = rows[np.lexsort((labels[rows], keys))]
+            past_label = np.minimum(_run_ends(labels[by_label]), ends)
+            if 2 * (ends - past_label).sum() < remaining:
+                rows, first = by_label, past_label
+                continue
+        taken = np.minimum(ends - first, max(_PAIRS_PER_STEP // np.count_nonzero(ends - first), 1))
         a, b = np.repeat(rows, taken), rows[ranges(first, taken)]
-        near = np.bitwise_count(bits[a] ^ bits[b]) <= radius
-        yield a[near], b[near]
-        first, left = first + taken, left - taken
-        if near.any() and left.sum() > _PAIRS_PER_STEP:
-            afresh = _rivals(rows, keys, labels)
-            if 2 * afresh[2].sum() < left.sum():
-                rows, first, left = afresh
+        near = np.flatnonzero(np.bitwise_count(bits[a] ^ bits[b]) <= radius)
+        near = near[labels[a[near]] != labels[b[near]]]
+        if len(near):
+            yield a[near], b[near]
+        first = first + taken
 
 
 def _search_tiles(
@@ -107,8 +112,7 @@ def _search_tiles(
             for a, b in _near_pairs(scramble(bits & masks[tables] ^ tiles), bits, labels, radius):
                 needed = slice(None) if labelled else merge_trees(labels, a, b)
                 ends = np.sort([nodes[a[needed]], nodes[b[needed]]], axis=0)
-                if ends.size:
-                    yield pa.record_batch({"low": ends[0], "high": ends[1]})
+                yield pa.record_batch({"low": ends[0], "high": ends[1]})
 
 
 @dataclass(frozen=True)
@@ -127,8 +131,8 @@ class HammingJoin:
 
     def _filed(self, nodes: DataFrame) -> tuple[DataFrame, list[int]]:
         """A row for each node and ``table`` with its ``bucket``, and the tables' masks."""
-        buckets_needed = min(2 * nodes.count() / self.strip_rows, 2 ** (BITS // 2))
-        agreeing = next(n for n in count(1) if 2 ** (BITS * n // (self.radius + n)) >= buckets_needed)
+        buckets = min(2 * nodes.count() / self.strip_rows, 2 ** (BITS // 2))
+        agreeing = next(n for n in count(1) if 2 ** (BITS * n // (self.radius + n)) >= buckets)
         masks = _block_masks(self.radius, agreeing)
         signed = F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
         bucket = F.xxhash64("table", F.col("signature").bitwiseAND(F.col("mask")))
