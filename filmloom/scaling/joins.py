@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -57,14 +57,33 @@ def _stored_bytes(value: Column, kind: DataType) -> Column:
     return slot
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table against the broadcast limit. With broadcasts off, none fits."""
-    settings = table.sparkSession.conf
-    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+def measure(table: DataFrame) -> tuple[int, int]:
+    """A stored table's rows, and about the bytes that they would take as a broadcast."""
     row_bytes = _stored_bytes(F.struct("*"), table.schema) + _HASH_ENTRY_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return tuple(table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that agrees on both sides, also where their integer types differ."""
+    if rows.select(*keys).dtypes == table.select(*keys).dtypes:
+        return F.xxhash64(*keys)
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _screened(rows: DataFrame, table: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    """The rows whose key may be in the table, by a broadcast bitmap of a fixed size."""
+    slot = F.pmod(_key_hash(rows, table, keys), F.lit(bits))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def lookup(
@@ -78,10 +97,16 @@ def lookup(
     """An inner, left, semi or anti join of many rows to a stored table.
 
     The table is measured, and broadcast if it fits. Otherwise both sides are shuffled; by
-    :func:`salted_join` if ``spread_by`` is given because a key may be hot among the rows.
+    :func:`salted_join` if ``spread_by`` is given because a key may be hot among the rows. While a
+    bitmap of the table's keys still fits, it spares most rows without a match that shuffle.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+    if limit := _broadcast_limit(rows.sparkSession):
+        count, size = measure(table)
+        if size <= limit:
+            return rows.join(F.broadcast(table), list(keys), how)
+        # A row of the bitmap holds 64 bits, and takes about as many bytes.
+        if how in ("inner", "left_semi") and 2 * count <= limit:
+            rows = _screened(rows, table, keys, bits=limit)
     if spread_by:
         return salted_join(rows, table, keys, spread_by, how, row_count)
     return rows.join(table, list(keys), how)
@@ -101,7 +126,7 @@ def salted_join(
     The rows of a hot key are dealt over several tasks by the ``spread_by`` columns, and its table
     rows go to them all. Keys are counted first, unless the table has their ``row_count`` already.
     """
-    key = F.xxhash64(*keys)
+    key = _key_hash(rows, table, keys)
     source, size = rows, F.count("*")
     if row_count:
         source, size = table.where(F.col(row_count) > rows_per_salt), F.max(row_count)

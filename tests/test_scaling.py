@@ -119,17 +119,26 @@ def test_components_are_those_of_a_search_from_each_node(graph, sweep):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_spreads_a_hot_key_and_gives_the_rows_of_a_plain_join(table, no_broadcasts, how):
     rows = table([(n, [None, 0, 0, 1, n][n % 5]) for n in range(500)], "n long, key long")
-    known = table([(0, "a"), (0, "b"), (9, "c"), (None, "d")], "key long, value string")
+    known = table([(0, "a"), (0, "b"), (9, "c"), (None, "d")], "key int, value string")
     found = joins.salted_join(rows, known, ["key"], ["n"], how, rows_per_salt=10)
     assert rows_of(found) == rows_of(rows.join(known, "key", how))
     tasks = found.select(F.spark_partition_id(), "key").collect()
     assert max(Counter(tasks).values()) < len(tasks) / 2
 
 
-def test_a_table_is_measured_by_its_contents_before_it_is_broadcast(spark, table):
+def test_a_table_is_measured_by_its_contents(table):
     wide = table([([{"text": "x" * 5_000}],)], "items array<struct<text: string>>")
-    spark.conf.set(joins.BROADCAST_SETTING, 1_000)
+    assert joins.measure(wide) == (1, pytest.approx(5_000, abs=200))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [10, 1_000, 100_000])
+def test_a_lookup_gives_the_same_rows_under_any_broadcast_limit(spark, table, how, limit):
+    rows = table([(n, n % 300 or None) for n in range(600)], "n long, key long")
+    known = table([(7 * n, "x") for n in range(100)], "key int, value string")
+    spark.conf.set(joins.BROADCAST_SETTING, limit)
     try:
-        assert joins.fits_broadcast(wide.select(F.size("items"))) and not joins.fits_broadcast(wide)
+        found = joins.lookup(rows, known, ["key"], how)
     finally:
         spark.conf.unset(joins.BROADCAST_SETTING)
+    assert rows_of(found) == rows_of(rows.join(known, "key", how))
