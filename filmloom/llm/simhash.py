@@ -146,7 +146,7 @@ class HammingJoin:
         inner = [_block_masks(self.radius, _INNER_BLOCKS, mask) for mask in masks]
         search = partial(_search_tiles, np.array(inner, np.uint64), self.radius)
         tiles = rows.repartition("tile").sortWithinPartitions("tile")
-        return tiles.mapInArrow(search, "low long, high long").distinct()
+        return tiles.mapInArrow(search, "low long, high long")
 
     def spanning_pairs(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Just enough near pairs ``(low, high)`` to connect what all of them would connect.
@@ -163,7 +163,9 @@ class HammingJoin:
             tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "table"), "strips"))
             crowded = materialize(rows.where("strips > 1").select("node").distinct())
         rows = rows.select("node", "signature", "table", tile.alias("tile"))
-        return materialize(self._search(rows, masks)), crowded
+        # A retried task may pick other pairs, so they are stored before any shuffle can mix tries.
+        found = materialize(self._search(rows, masks))
+        return materialize(found.distinct()), crowded
 
     def pairs_across(self, nodes: DataFrame) -> DataFrame:
         """Every near pair ``(low, high)`` of nodes that differ in ``label``.
@@ -188,4 +190,5 @@ class HammingJoin:
         rows = rows.where(partners > 0)
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-        return self._search(rows.select("node", "signature", "label", "table", tile), masks)
+        rows = rows.select("node", "signature", "label", "table", tile)
+        return self._search(rows, masks).distinct()
