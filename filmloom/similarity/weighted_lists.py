@@ -46,8 +46,10 @@ def similar_films_for_all(
     kinds = materialize(_similar_kinds(rows, stop_words, threshold))
     lists = materialize(_shared_lists(targets, kinds, _contenders(rows, top_n), threshold, top_n))
     others = F.filter("matches", lambda match: ~match["id"].eqNullSafe(F.col("film_id")))
+    # As a struct, the key also matches where the year is null.
+    targets, lists = (side.withColumn("asker", F.struct(*_ASKER)) for side in (targets, lists))
     best = (
-        lookup(targets, lists, _ASKER, spread_by=["film_id"])
+        lookup(targets, lists.drop(*_ASKER), ["asker"], spread_by=["film_id"])
         .select("film_id", F.inline(F.slice(others, 1, max(top_n, 0))))
         .repartition("film_id")
         .groupBy("film_id", "line_no", "id")
