@@ -49,6 +49,19 @@ _SUMMARY = pa.schema({
 })
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file and split, in splits that are the same for every pass."""
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    scan = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64(file, start).alias("split"),
+        file.alias("file"),
+        start.alias("start"),
+        F.col("value").cast("binary").alias("line"),
+    )._jdf
+    # Spark sizes splits by the cores alive at each action. Taking the planned scan fixes them now.
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
 def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
     """For each split of a task, its first row and its lines in batches."""
     runs = (
@@ -165,13 +178,7 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, s
     file that ends inside quotes is refused.
     """
     files.require_input(spark, path, "CSV input")
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64(file, start, "_metadata.file_block_length").alias("split"),
-        file.alias("file"),
-        start.alias("start"),
-        F.col("value").cast("binary").alias("line"),
-    )
+    lines = _lines(spark, path)
     for limit in (_USUAL_PIECE_BYTES, float("inf")):
         summaries = lines.mapInArrow(partial(_summarise, limit), from_arrow_schema(_SUMMARY))
         splits, _, withheld, unclosed, crossed = materialize_and_count(
@@ -183,13 +190,8 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, s
             break
 
     plan = F.broadcast(splits.select("split", "inside", "skipped", "before", "layout"))
-    moved = F.raise_error("The CSV files or the split size changed after they were first read")
-    records = (
-        lines.join(plan, "split", "left")
-        .withColumn("inside", F.coalesce("inside", moved))
-        .drop("file", "start")
-        .mapInArrow(_number_records, "record_no long, layout long, text binary")
-    )
+    placed = lines.join(plan, "split").drop("file", "start")
+    records = placed.mapInArrow(_number_records, "record_no long, layout long, text binary")
     if crossed:
         records = records.union(_crossing_records(splits))
     text = F.col("text").cast("string")

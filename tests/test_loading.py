@@ -2,6 +2,7 @@ import csv
 import gzip
 import json
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -45,8 +46,8 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
     for name, numbers in (("a", range(1, 40)), ("b", range(40, 3000)), ("c", range(3000, 3500))):
         write_csv(tmp_path / f"{name}.csv", [["n"], *([n] for n in numbers)])
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_500):
-        rows = rows_of(read_csv_cells(spark, str(tmp_path)))
-    assert rows == [(n, str(n)) for n in range(1, 3500)]
+        cells = read_csv_cells(spark, str(tmp_path))
+    assert rows_of(cells) == [(n, str(n)) for n in range(1, 3500)]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -57,10 +58,22 @@ def test_a_file_is_split_even_inside_records(spark, tmp_path, line_end):
     path = write_csv(tmp_path / "a.csv", [["status", "a.b"], *rows, []], line_end)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
         cells = read_csv_cells(spark, path)
-        assert sorted(cells.collect()) == [(n, *row) for n, row in enumerate(rows, 1)]
+    assert sorted(cells.collect()) == [(n, *row) for n, row in enumerate(rows, 1)]
     assert cells.columns == ["line_no", "status", "a.b"]
 
 
+def test_random_cells_in_many_files_survive_tiny_splits(spark, tmp_path):
+    random, rows = Random(0), []
+    for name in "abcde":
+        cells = ("".join(random.choices('a,""\n\r', k=random.randint(1, 30))) for _ in range(120))
+        own = list(zip(cells, cells))
+        write_csv(tmp_path / f"{name}.csv", [[], ["x", "y"], *own])
+        rows += own
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 250):
+        cells = read_csv_cells(spark, str(tmp_path))
+    assert sorted(cells.collect()) == [(n, *row) for n, row in enumerate(rows, 1)]
+
+
 def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
     texts = ["first", "a line of a long synopsis\n" * 150_000, "last"]
     path = write_csv(tmp_path / "a.csv", [["text"], *([text] for text in texts)])
