@@ -23,8 +23,8 @@ from filmloom.sources.scratch import materialize
 
 PROBE_FILMS = 500
 BLOCK_VECTORS = 512
-# The trees of each pass. If all of them still lose too much, more would cost as much as exactness.
-_PASSES = (range(6), range(6, 12), range(12, 24), range(24, 48), range(48, 96))
+# The trees of each pass. If all of them together still lose too much, the exact join takes over.
+_PASSES = (range(8), range(8, 16), range(16, 32), range(32, 64), range(64, 128))
 # Only this part of the allowed loss is spent, which leaves the rest for the probes' sampling error.
 _BUDGET_SPENT = 0.5
 

@@ -6,7 +6,7 @@ many.
 
 At the usual threshold a large share of all pairs is similar, so the pairs are never listed. Each
 pass picks the leaders among a bounded batch of the earliest ungrouped films and strikes out the
-films they cover. The first pass leaves few. At the end, all films are scored against all leaders.
+films they cover. The first pass leaves few. Each film is scored once against every leader.
 
 At a high threshold it is the other way about: similar pairs are few and leaders many. Then the
 pairs are listed by the cosine join, and the leaders are found in their graph.
@@ -59,8 +59,7 @@ def similarity_groups(
     if _FEW_PAIRS_FROM <= threshold:
         members = _members_from_pairs(vectors, scope, threshold)
     else:
-        leaders = _leaders_by_passes(vectors, scope, threshold, batch_rows)
-        members = _above_leaders(leaders, vectors, scope, threshold)
+        members = _members_by_passes(vectors, scope, threshold, batch_rows)
         members = members.join(vectors.select(keep), [*scope, "line_no"])
 
     members, leader = materialize(members), [*scope, "leader_line"]
@@ -110,30 +109,35 @@ def _above_leaders(
     return above.toDF(*scope, "leader_line", "line_no", "similarity_score")
 
 
-def _leaders_by_passes(
+def _members_by_passes(
     vectors: DataFrame, scope: list[str], threshold: float, batch_rows: int
 ) -> DataFrame:
-    """The vectors of all leaders. A pass reads only films that earlier passes left ungrouped."""
+    """Every leader's members. A later pass reads only the films that are still ungrouped."""
 
     def pick(batch: pa.Table) -> pa.Table:
         leaders = pick_leaders(batch, threshold)
-        # Only a full batch can have films after it.
-        last = batch["line_no"].to_numpy().max() if len(batch) == batch_rows else None
-        return leaders.append_column("last", pa.array([last] * len(leaders), pa.int64()))
-
-    schema = vectors.withColumn("last", F.lit(None).cast("bigint")).schema
-    ungrouped, passes = vectors, []
-    while True:
-        batch = top_per_group(ungrouped, scope, ["line_no"], batch_rows, "place")
-        picked = batch.select(vectors.columns).groupBy(*scope).applyInArrow(pick, schema)
-        leaders, _, unfinished = materialize_and_count(picked, F.col("last").isNotNull())
-        passes.append(leaders)
-        if not unfinished:
-            return reduce(DataFrame.union, passes)
-        ends = leaders.dropna(subset="last").groupBy(*scope).agg(F.max("last").alias("last"))
-        later = with_totals(ungrouped, ends, scope).where("line_no > last").drop("last")
-        covered = _above_leaders(leaders, later, scope, threshold)
-        ungrouped = materialize(later.join(covered, [*scope, "line_no"], "left_anti"))
+        return leaders.append_column("full", pa.array([len(batch) == batch_rows] * len(leaders)))
+
+    def next_leaders(films: DataFrame) -> tuple[DataFrame, int]:
+        """The leaders of each scope's earliest films, and whether any scope has more films."""
+        batch = top_per_group(films, scope, ["line_no"], batch_rows, "place")[vectors.columns]
+        schema = vectors.withColumn("full", F.lit(None).cast("boolean")).schema
+        picked = batch.groupBy(*scope).applyInArrow(pick, schema)
+        leaders, _, unfinished = materialize_and_count(picked, F.col("full"))
+        return leaders, unfinished
+
+    leaders, unfinished = next_leaders(vectors)
+    members = covered = materialize(_above_leaders(leaders, vectors, scope, threshold))
+    ungrouped, later_leaders = vectors, []
+    while unfinished:
+        ungrouped = materialize(ungrouped.join(covered, [*scope, "line_no"], "left_anti"))
+        leaders, unfinished = next_leaders(ungrouped)
+        later_leaders.append(leaders)
+        covered = _above_leaders(leaders, ungrouped, scope, threshold) if unfinished else None
+    if not later_leaders:
+        return members
+    leaders = reduce(DataFrame.union, later_leaders)
+    return members.union(_above_leaders(leaders, vectors, scope, threshold))
 
 
 def summarize_groups(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
