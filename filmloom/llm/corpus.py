@@ -6,7 +6,7 @@ only rows equal in both share a key.
 """
 
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from filmloom.sources.scratch import materialize_and_count
 ROW_KEY = ["doc_key", "text_key"]
 # A null id sorts after all others.
 _NULL_ID = 2**63 - 1
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +52,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), whole_text().alias("text"))
 
 
+def map_texts(texts: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark's default batch of such rows is tens of megabytes, which executors and Python workers go
+    on holding off the heap. So a session that has set no limit of its own is given a small one.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts.mapInArrow(task, schema)
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

@@ -20,7 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.llm.corpus import ROW_KEY, id_from_key, keyed_texts, once_each, without_rows
+from filmloom.llm.corpus import (
+    ROW_KEY,
+    id_from_key,
+    keyed_texts,
+    map_texts,
+    once_each,
+    without_rows,
+)
 from filmloom.llm.heavy_light import HeavyLightJoin
 from filmloom.llm.text_arrays import hash_texts, scramble, small_batches, split_words
 from filmloom.scaling.batches import run_starts
@@ -70,7 +77,7 @@ def _describe_sets(
 
 def _sets(texts: DataFrame, width: int, share: float) -> DataFrame:
     longs = ", ".join(f"{name} long" for name in (*ROW_KEY, *_DIGEST, "size"))
-    return texts.mapInArrow(partial(_describe_sets, width, share), f"{longs}, elements array<long>")
+    return map_texts(texts, partial(_describe_sets, width, share), f"{longs}, elements array<long>")
 
 
 def _members(texts: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import bind
-from filmloom.llm.corpus import ROW_KEY, once_each, packed, row_key, unpacked, valid_text
+from filmloom.llm.corpus import ROW_KEY, map_texts, once_each, packed, row_key, unpacked, valid_text
 from filmloom.llm.edit_distance import within_edits
 from filmloom.llm.simhash import HammingJoin, signatures
 from filmloom.llm.text_arrays import (
@@ -159,7 +159,7 @@ def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: HammingJoin) -> D
     """For each row key that loses lines, their numbers from 0 as ``surplus``."""
     texts = docs.select(*row_key(), valid_text().alias("text"))
     schema = "doc_key long, text_key long, line_no int, n_words long, signature long, digest long"
-    occurrences = materialize(texts.mapInArrow(_list_lines, schema))
+    occurrences = materialize(map_texts(texts, _list_lines, schema))
     lines = materialize(
         occurrences.groupBy(*_LINE, "n_words")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))

@@ -1,10 +1,11 @@
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from filmloom.llm import queries, queries_sql
-from filmloom.llm.corpus import load
+from filmloom.llm.corpus import load, map_texts
 from filmloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.llm.made_up import AWKWARD, documents, edited, prose
@@ -50,6 +51,14 @@ def test_of_rows_equal_in_id_and_text_one_stays(spark, corpus_dir):
     assert_same_rows(rows_of(kept, "doc_id", "text"), list(set(AWKWARD)))
 
 
+def test_tasks_get_whole_texts_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    assert max(rows_of(map_texts(texts, sizes, "size long"))) < (3 << 20,)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
     documents(spark, []).write.parquet(f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).collect() == []
