@@ -1,4 +1,4 @@
-"""Format-preserving pseudonyms for card, phone and social security numbers, dates and addresses.
+"""Format-preserving pseudonyms for personal and account numbers, dates, addresses and access keys.
 
 A value that passes its format's validation is read as a few symbols, each with a range. A keyed
 Feistel network permutes them within those ranges, and they are written back in the same layout. So
@@ -12,7 +12,7 @@ plan, so treat query plans and event logs as being as confidential as the secret
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,25 @@ from filmloom.llm.corpus import packed, unpacked
 ROUNDS = 10
 # The years 1900 to 2099 have 17 * 4297 days, which makes a date two symbols.
 _FIRST_DAY, _PERIODS, _PERIOD_DAYS = date(1900, 1, 1), 17, 4297
+# The days of a common year, as dd/mm, that cannot be read with the month first.
+_LATE_DAYS = [f"{day:%d/%m}" for n in range(365) if (day := _FIRST_DAY + timedelta(n)).day > 12]
+# The length of an international bank account number in each country of the euro payments area.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE VA",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+_KEY_LABEL = r"""(?i:token|secret|password|(?:api|access)[_-]?key)["']? ?[=:] ?["']?"""
 
 
 def feistel(values: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
@@ -121,9 +140,12 @@ def _write_card(match: Column, payload: Column) -> Column:
 
 
 def _read_american_phone(match: Column) -> Column:
-    # Neither an area code nor an exchange starts with 0 or 1.
-    digits = F.slice(_digits(match), -10, 10)
-    return F.transform(digits, lambda d, n: _symbol(d, F.when(n.isin(0, 3), 2).otherwise(0), 9))
+    # An area code or exchange can be dialled only if it starts with 2 to 9, and that stays so.
+    def symbol(digit: Column, place: Column) -> Column:
+        leading = _in_own_range(digit, (0, 1), (2, 9))
+        return F.when(place.isin(0, 3), leading).otherwise(_symbol(digit, 0, 9))
+
+    return F.transform(F.slice(_digits(match), -10, 10), symbol)
 
 
 def _read_other_phone(match: Column) -> Column:
@@ -156,15 +178,68 @@ def _write_ip(_: Column, octets: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _in_own_classes(text: Column, *classes: str) -> Column:
+    """Characters as symbols that stay in their class, which is given by its first and last."""
+    ranges = [(ord(first), ord(last)) for first, last in classes]
+    return F.transform(F.split(text, ""), lambda letter: _in_own_range(F.ascii(letter), *ranges))
+
+
+def _spelt(codes: Column) -> Column:
+    return F.array_join(F.transform(codes, lambda code: F.char(code)), "")
+
+
 def _read_email(match: Column) -> Column:
-    classes = [(ord(first), ord(last)) for first, last in ("09", "AZ", "az")]
-    mailbox = F.split(F.substring_index(match, "@", 1), "")
-    return F.transform(mailbox, lambda letter: _in_own_range(F.ascii(letter), *classes))
+    return _in_own_classes(F.substring_index(match, "@", 1), "09", "AZ", "az")
 
 
 def _write_email(match: Column, codes: Column) -> Column:
-    mailbox = F.array_join(F.transform(codes, lambda code: F.char(code)), "")
-    return F.concat_ws("@", mailbox, F.substring_index(match, "@", -1))
+    return F.concat_ws("@", _spelt(codes), F.substring_index(match, "@", -1))
+
+
+def _read_key(match: Column) -> Column:
+    # The letters up to F are a class of their own, so a hexadecimal key stays one.
+    key = F.regexp_replace(match, f"^{_KEY_LABEL}", "")
+    return _in_own_classes(key, "09", "AF", "GZ", "af", "gz")
+
+
+def _write_key(match: Column, codes: Column) -> Column:
+    return F.concat(F.regexp_extract(match, f"^{_KEY_LABEL}", 0), _spelt(codes))
+
+
+def _with_iban_check(country: Column, account: Column) -> Column:
+    """The IBAN whose check digits leave 1 modulo 97, with A to Z read as 10 to 35."""
+
+    def remainder(so_far: Column, letter: Column) -> Column:
+        value = F.conv(letter, 36, 10).cast("int")
+        return (so_far * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), remainder)
+    return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+
+def _read_iban(match: Column) -> Column:
+    compact = F.translate(match, " ", "")
+    account = F.substr(compact, F.lit(5))
+    valid = _with_iban_check(F.substring(match, 1, 2), account) == compact
+    return F.when(valid, _in_own_classes(account, "09", "AZ"))
+
+
+def _write_iban(match: Column, codes: Column) -> Column:
+    compact = _with_iban_check(F.substring(match, 1, 2), _spelt(codes))
+    return _refill(match, r"\w", F.split(compact, ""))
+
+
+def _read_late_day(match: Column) -> Column:
+    rank, year = F.array_position(F.lit(_LATE_DAYS), F.substring(match, 1, 5)), _numbers(match)[2]
+    leap_day = match.startswith("29/02") & (year % 4 == 0) & (year > 1900)
+    common = F.array(_symbol(rank, 1, len(_LATE_DAYS)), _symbol(year, 1900, 2099))
+    return F.when(rank > 0, common).when(leap_day, F.array(_symbol(year / 4, 1904 // 4, 2096 // 4)))
+
+
+def _write_late_day(match: Column, values: Column) -> Column:
+    common = F.concat_ws("/", F.get(F.lit(_LATE_DAYS), values[0] - 1), F.get(values, 1))
+    leap_day = F.format_string("29/02/%d", 4 * values[0])
+    return F.when(match.startswith("29/02"), leap_day).otherwise(common)
 
 
 def _date_format(pattern: str, layout: str) -> Format:
@@ -187,8 +262,10 @@ def _date_format(pattern: str, layout: str) -> Format:
 
 _YEAR = r"(?:19|20)\d\d"
 _CARD = r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+# A country code or a bracketed area code marks a phone number, even one that cannot be dialled.
 _AMERICAN_PHONE = (
-    r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}"
+    r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
+    r"|(?:1[ .-]?)?(?:\(\d{3}\) ?\d|[2-9]\d\d[ .-][2-9])\d\d[ .-]\d{4}"
 )
 _NUMBER_FORMATS = (
     Format("card", _CARD, _read_card, _write_card),
@@ -197,17 +274,26 @@ _NUMBER_FORMATS = (
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _read_ip, _write_ip),
     _date_format(rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d", "yMd"),
+    Format("date", rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", _read_late_day, _write_late_day),
     _date_format(rf"\d\d/\d\d/{_YEAR}", "Mdy"),
     _date_format(rf"\d\d\.\d\d\.{_YEAR}", "dMy"),
 )
 _EMAIL = Format(
     "email", r"[\w.%+-]{1,64}+@(?:[A-Za-z\d-]++\.){1,16}[A-Za-z]{2,}", _read_email, _write_email
 )
-FORMATS = (_EMAIL, *_NUMBER_FORMATS)
+_IBAN_LAYOUTS = [
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+]
+_IBAN = Format("iban", "|".join(_IBAN_LAYOUTS), _read_iban, _write_iban)
+_KEY = Format("key", rf"{_KEY_LABEL}(?=[A-Za-z_+/-]*+\d)[\w+/-]{{16,}}+", _read_key, _write_key)
+FORMATS = (_EMAIL, _KEY, _IBAN, *_NUMBER_FORMATS)
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 # A number is not looked for inside a word, a longer number or a decimal fraction.
 _CANDIDATE = (
-    rf"(?<![\w.%+-]){_EMAIL.pattern}|(?=[\d(+])(?<![A-Za-z\d])(?<!\d\.)"
+    rf"(?<![\w.%+-]){_EMAIL.pattern}|{_KEY.pattern}(?![\w.%+-]{{0,64}}+@)"
+    rf"|(?=[A-Z][A-Z]\d)(?<![A-Za-z\d])(?:{_IBAN.pattern})(?![A-Za-z\d])"
+    r"|(?=[\d(+])(?<![A-Za-z\d])(?<!\d\.)"
     rf"(?:{'|'.join(form.pattern for form in _NUMBER_FORMATS)})(?!\.?\d)"
 )
 
@@ -254,11 +340,15 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """The rows with pseudonyms in ``text``, and the kinds ``replaced``, in order of appearance.
 
     - ``card``: 13 to 19 digits with a right Luhn digit. The first digit, the network, stays.
+    - ``iban``: European account numbers with right check digits. The country stays.
     - ``phone``: North American numbers, and others that start with ``+`` and a country code.
+      Without ``+1`` or brackets, the area code and the exchange must be ones that can be dialled.
     - ``ssn``: social security numbers that could have been issued.
     - ``ip``: IPv4 addresses. Each part keeps its number of digits.
     - ``date``: real days of 1900 to 2099 as yyyy-mm-dd, yyyy/mm/dd, mm/dd/yyyy or dd.mm.yyyy.
+      One that can only be dd/mm/yyyy becomes another such, so it is linked within that layout only.
     - ``email``: the mailbox keeps its punctuation and case, and the domain stays.
+    - ``key``: 16 or more characters with a digit, assigned to a token, secret, password or API key.
 
     Each text keeps its length. Look-alikes that fail validation, and null and empty texts, stay as
     they are. Rows are treated one by one, and a column named ``replaced`` is overwritten.

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 from itertools import product
 
@@ -21,12 +21,20 @@ VALUES = {
     "3782 822463 10005": "card",
     "+1 (316) 555-0121": "phone",
     "316.555.0121": "phone",
+    "+1 (017) 555-0113": "phone",
+    "(136) 055-0179": "phone",
     "+44 20 7946 0958": "phone",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
     "667-45-6789": "ssn",
     "192.0.2.17": "ip",
     "2020-02-29": "date",
     "02/29/2020": "date",
     "29.02.2020": "date",
+    "25/12/1990": "date",
+    'token = "00ff00ff00ff00ff00ff"': "key",
+    "API_KEY: Made-up_key_number_1": "key",
     "Ann.Lee+7@mail.example.com": "email",
     "ann.lee+7@mail.example.com": "email",
 }
@@ -75,9 +83,36 @@ def test_different_days_get_different_real_days(hide):
     assert len({date.fromisoformat(day) for day in hide(days)}) == len(days)
 
 
+def test_days_that_can_only_come_first_stay_so_and_stay_different(hide):
+    days = [date(2019, 1, 1) + timedelta(n) for n in range(731)]
+    late = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    hidden = hide(late)
+    new = {datetime.strptime(text, "%d/%m/%Y") for text in hidden}
+    assert len(new) == len(late) and min(day.day for day in new) > 12
+    assert sum(a == b for a, b in zip(late, hidden)) < 3
+
+
+def test_account_numbers_get_right_check_digits_and_end_at_their_length(hide):
+    spaced, compact, shouted = hide(
+        ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "BE68 5390 0754 7034 THEN"]
+    )
+    assert spaced.replace(" ", "") == compact and "WEST" not in compact
+    assert shouted.startswith("BE") and shouted.endswith(" THEN") and "5390" not in shouted
+    for iban in (compact, shouted.removesuffix("THEN").replace(" ", "")):
+        assert int("".join(str(int(letter, 36)) for letter in iban[4:] + iban[:4])) % 97 == 1
+
+
+def test_a_key_keeps_its_label_and_alphabet_and_is_linked_under_any_label(hide):
+    key = "0123456789abcdef" * 2
+    first, second = hide([f'token = "{key}"', f"CLIENT_SECRET={key.upper()}"])
+    new = re.fullmatch('token = "([0-9a-f]{32})"', first)[1]
+    assert new != key and second == f"CLIENT_SECRET={new.upper()}"
+
+
 def test_look_alikes_are_left_alone(hide):
     texts = ["4111111111111112", "0.4111111111111111", "666-45-6789", "256.1.1.1", "1.2.3.4.5"]
     texts += ["2021-02-29", "1899-12-31", "116-555-0121", "CC BY-NC 4.0.", "a@b", "9" * 100_000]
+    texts += ["GB83WEST12345698765432", "31/04/2020", "29/02/1900", "token: incomprehensibility"]
     assert hide(texts) == texts
 
 
