@@ -7,14 +7,17 @@ dropped beforehand, and a word spelt out letter by letter is closed up.
 
 A labelled text may be one sentence or many. Every sentence of a clean text is clean, and the worst
 ones of a toxic text are toxic; training alternates between picking those and refitting, as in
-Andrews, Tsochantaridis and Hofmann (NIPS 2002). A document is then scored by its worst sentences.
+Andrews, Tsochantaridis and Hofmann (NIPS 2002). A second, wary machine also learns from
+insults with characters slipped in, so that what is left of their likeness is enough for it (virtual
+examples; Schölkopf, Burges and Vapnik, ICANN 1996). A document is scored by its worst sentences.
 
-The fitted machine folds into one table of subsequence weights, so scoring costs the same for any
+Each fitted machine folds into one table of subsequence weights, so scoring costs the same for any
 number of landmarks. It is a single pass without a shuffle.
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -31,10 +34,16 @@ LANDMARKS = 600
 # Longer sentences and words are read as several, so nothing in them is skipped.
 SENTENCE_WORDS = 16
 WORD_LETTERS = 64
-_MEASURES = 3
+_MEASURES = 4
+# The measures that each calibration reads: the worst sentence, all plain ones, and the wary one.
+_VIEWS = (slice(0, 1), slice(0, 3), slice(3, 4))
 _FOLDS = 3
 _PASSES = 3
 _SENTENCES_PER_PASS = 1500
+_DISGUISES = 4
+_MODEL_SENTENCES = 500
+# A word is taken for an insult worth disguising if it is in this share of the toxic sentences.
+_COMMON = 0.02
 _PENALTY = 0.3
 # About the weight that one subsequence has in the vector of one word.
 _SIGHTING = 0.3
@@ -90,15 +99,25 @@ class _Sentences:
         rank = ranges(0, np.bincount(self.text))
         return np.lexsort((-scores, self.text))[rank < count], rank[rank < count]
 
-    def measures(self, margins: np.ndarray) -> np.ndarray:
-        """For each text: how far its two worst sentences are from clean, and how dense such are."""
+    def measures(self, word_scores: np.ndarray, biases: np.ndarray) -> np.ndarray:
+        """For each text: how far its two worst sentences are from clean, and how dense such are.
+
+        Those are by the plain machine. The last measure is its worst sentence by the wary one.
+        """
+        margins, wary = (self.totals(scores) + bias for scores, bias in zip(word_scores, biases))
         excess, result = np.clip(margins + 1, 0, 2), np.zeros((self.text_count, _MEASURES))
-        chosen, rank = self.worst(margins, _MEASURES - 1)
+        chosen, rank = self.worst(margins, 2)
         result[self.text[chosen], rank] = excess[chosen]
         mass, words = (np.bincount(self.text, x, self.text_count) for x in (excess**2, self.sizes))
-        result[:, -1] = np.sqrt(mass / (words + SENTENCE_WORDS))
+        result[:, 2] = np.sqrt(mass / (words + SENTENCE_WORDS))
+        np.maximum.at(result[:, 3], self.text, np.minimum(wary + 1, 2))
         return result
 
+    def respelt(self, marked: np.ndarray, spell: Callable[[str], str]) -> "_Sentences":
+        """The sentences with another spelling for each of the marked words."""
+        spelt = pa.array(map(spell, self.words.filter(marked).to_pylist()), self.words.type)
+        return replace(self, words=pc.replace_with_mask(self.words, marked, spelt))
+
     def kernel(self, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
         rows = []
         for part in bounded_slices(self.sizes[chosen], 5000):
@@ -156,23 +175,58 @@ def _witnesses(
     return np.union1d(worst[in_toxic[worst]], striking[: 2 * _SENTENCES_PER_PASS])
 
 
+def _virtual_examples(
+    sentences: _Sentences, clean: np.ndarray, witnesses: np.ndarray, landmarks: Landmarks
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Kernel rows of more clean and more toxic sentences, made from those with a common insult.
+
+    Either half of an insult, with any middle letter, is taken to be clean. The whole of it with a
+    foreign character inside is toxic.
+    """
+    fine, bad = (
+        np.bincount(sentences.words_of(side), minlength=len(sentences.words))
+        for side in (clean, witnesses)
+    )
+    insults = (bad >= _COMMON * len(witnesses)) & (bad > 2 * (fine + 1))
+    models = witnesses[sentences.totals(1.0 * insults)[witnesses] > 0][:_MODEL_SENTENCES]
+    if not len(models):
+        return [], []
+    rng = np.random.default_rng(0)
+
+    def disguised(word: str) -> str:
+        cut = rng.integers(1, max(len(word), 2))
+        return f"{word[:cut]}*{word[cut:]}"
+
+    def rows(*spellings: Callable[[str], str]) -> list[np.ndarray]:
+        return [sentences.respelt(insults, spell).kernel(models, landmarks) for spell in spellings]
+
+    halves = rows(lambda word: word[: (len(word) + 1) // 2], lambda word: word[len(word) // 2 :])
+    return halves, rows(*[disguised] * _DISGUISES)
+
+
 def _fit_machines(
     sentences: _Sentences, toxic: np.ndarray, training: np.ndarray, landmark_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One machine for each row of ``training`` texts: word coefficients, bias and word scores.
+    """A plain and a wary machine for each row of ``training``: coefficients, bias and word scores.
 
     Each pass adds the clean sentences that look worst so far. The landmarks are the words that
     look worst on either side, since those are the ones that the machine has to tell apart.
     """
     suspicion = scores = _suspicion(sentences, toxic, training)
-    coefficients, biases = np.zeros(scores.shape), np.zeros(len(training))
+    biases = np.zeros((len(training), 2))
+    coefficients = np.zeros((*biases.shape, len(sentences.words)))
     in_toxic, in_clean = ((training & kind)[:, sentences.text] for kind in (toxic, ~toxic))
     hard = np.zeros(in_clean.shape, bool)
 
     def worst_words(chosen: np.ndarray, word_scores: np.ndarray) -> np.ndarray:
         return _highest(np.unique(sentences.words_of(chosen)), word_scores, landmark_count // 2)
 
-    for _ in range(_PASSES):
+    def scores_by(machine: int) -> np.ndarray:
+        used = np.flatnonzero(coefficients[:, machine].any(axis=0))
+        tables = combine(sentences.words.take(used), coefficients[:, machine][:, used])
+        return project(sentences.words, tables)
+
+    for passes_left in reversed(range(_PASSES)):
         coefficients[:] = 0
         for fold in np.flatnonzero(in_toxic.any(axis=1) & in_clean.any(axis=1)):
             margins = sentences.totals(scores[fold])
@@ -184,46 +238,48 @@ def _fit_machines(
                 worst_words(witnesses, suspicion[fold]), worst_words(clean, scores[fold])
             )
             landmarks = Landmarks(sentences.words.take(chosen))
-            whitening, examples = landmarks.whitening(), np.concatenate([witnesses, clean])
-            features = sentences.kernel(examples, landmarks) @ whitening
-            weights, biases[fold] = fit_svm(features, in_toxic[fold, examples])
-            coefficients[fold, chosen] = whitening @ weights
-        used = np.flatnonzero(coefficients.any(axis=0))
-        tables = combine(sentences.words.take(used), coefficients[:, used])
-        scores = project(sentences.words, tables)
-    return coefficients, biases, scores
+            fine, bad = ([sentences.kernel(side, landmarks)] for side in (clean, witnesses))
+            lessons, whitening = [(fine, bad)], landmarks.whitening()
+            if not passes_left:
+                halves, disguises = _virtual_examples(sentences, clean, witnesses, landmarks)
+                lessons.append((fine + halves, bad + disguises))
+            for machine, (fine, bad) in enumerate(lessons):
+                features = np.concatenate(fine + bad) @ whitening
+                is_toxic = np.arange(len(features)) >= sum(map(len, fine))
+                weights, biases[fold, machine] = fit_svm(features, is_toxic)
+                coefficients[fold, machine, chosen] = whitening @ weights
+        scores = scores_by(0)
+    return coefficients, biases, np.stack([scores, scores_by(1)], axis=1)
 
 
 def _probabilities(
     landmarks: list[str],
     coefficients: np.ndarray,
-    bias: float,
-    worst: Calibration,
-    overall: Calibration,
+    biases: np.ndarray,
+    calibrations: list[Calibration],
     texts: pa.Array,
 ) -> np.ndarray:
-    table = combine(pa.array(landmarks, pa.string()), coefficients[None])
+    tables = combine(pa.array(landmarks, pa.string()), coefficients)
     parts = [np.zeros((0, _MEASURES))]
     for sentences in map(_Sentences.of, text_slices(texts)):
-        margins = sentences.totals(project(sentences.words, table)[0]) + bias
-        parts.append(sentences.measures(margins))
+        parts.append(sentences.measures(project(sentences.words, tables), biases))
     measures = np.concatenate(parts)
-    return np.maximum(worst.probabilities(measures[:, :1]), overall.probabilities(measures))
+    by_view = [one.probabilities(measures[:, view]) for one, view in zip(calibrations, _VIEWS)]
+    return np.max(by_view, axis=0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark times its coefficient.
+    """A sentence's margin is a bias plus its kernel with each landmark times its coefficient.
 
-    A text gets the higher of two probabilities: by its ``worst`` sentence alone, so that no length
-    of clean text dilutes an insult, and ``overall``, which adds up weaker signs.
+    A text gets the highest of three probabilities: by its worst sentence alone, so that no length
+    of clean text dilutes an insult; overall, which adds up weaker signs; and by the wary machine.
     """
 
     landmarks: list[str]
     coefficients: np.ndarray
-    bias: float
-    worst: Calibration
-    overall: Calibration
+    biases: np.ndarray
+    calibrations: list[Calibration]
 
     @classmethod
     def fit(
@@ -241,26 +297,26 @@ class ToxicityModel:
 
     @classmethod
     def from_sample(cls, sample: Sample, landmarks: int = LANDMARKS) -> "ToxicityModel":
-        """The mean of three machines, calibrated on the third of the texts that each lacked."""
+        """The mean of three fits, calibrated on the third of the texts that each lacked."""
         sentences = _Sentences.of(sample.texts)
         training = sample.folds(_FOLDS) != np.arange(_FOLDS)[:, None]
         coefficients, biases, scores = _fit_machines(sentences, sample.labels, training, landmarks)
         measures = np.zeros((len(sample.texts), _MEASURES))
         for seen, bias, word_scores in zip(training, biases, scores):
-            measures[~seen] = sentences.measures(sentences.totals(word_scores) + bias)[~seen]
-        used = np.flatnonzero(coefficients.any(axis=0))
+            measures[~seen] = sentences.measures(word_scores, bias)[~seen]
+        used = np.flatnonzero(coefficients.any(axis=(0, 1)))
+        calibrate = partial(Calibration.fit, labels=sample.labels, base_rate=sample.base_rate)
         return cls(
             sentences.words.take(used).to_pylist(),
-            coefficients[:, used].mean(axis=0),
-            biases.mean(),
-            worst=Calibration.fit(measures[:, :1], sample.labels, sample.base_rate),
-            overall=Calibration.fit(measures, sample.labels, sample.base_rate),
+            coefficients[:, :, used].mean(axis=0),
+            biases.mean(axis=0),
+            [calibrate(measures[:, view]) for view in _VIEWS],
         )
 
     def scorer(self) -> Scorer:
         """A function that gives the probability that each of some texts is toxic."""
-        machine = self.landmarks, self.coefficients, self.bias
-        return partial(_probabilities, *machine, self.worst, self.overall)
+        machines = self.landmarks, self.coefficients, self.biases
+        return partial(_probabilities, *machines, self.calibrations)
 
     def score(self) -> Column:
         """The probability that a row's whole ``text`` is toxic.

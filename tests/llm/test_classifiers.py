@@ -54,6 +54,18 @@ def test_a_model_of_labelled_sentences_sees_through_disguises():
     assert model.scorer()(pa.array(harmless)).max() < 0.3
 
 
+def test_a_short_insult_is_seen_with_a_letter_inserted_anywhere():
+    rng, insults = random.Random(0), ["dunce", "twerp", "dolts"]
+    clean = [f"{prose(n, 9)}." for n in range(900)]
+    toxic = [f"{prose(-n, 4)} {rng.choice(insults)} {prose(n / 7, 4)}." for n in range(1, 301)]
+    sample = Sample(pa.array(clean + toxic), np.arange(1_200) >= 900, (900, 300))
+    score = ToxicityModel.from_sample(sample).scorer()
+    spellings = [f"{word[:cut]}q{word[cut:]}" for word in insults for cut in range(1, len(word))]
+    assert score(pa.array([f"{prose(word, 5)} {word}." for word in spellings])).min() >= 0.7
+    unseen = pa.array([f"{prose(n, 9)}." for n in range(1_000, 2_000)])
+    assert (score(unseen) >= 0.7).mean() < 0.01
+
+
 @pytest.mark.parametrize(
     "query, label, least",
     [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.95)],
