@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.base import column
 from filmloom.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -43,6 +44,10 @@ def number_integers(rows: DataFrame, group: Sequence[str], value: str, name: str
 
 def top_rows(rows: DataFrame, order: Ordering, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows, with their rank from 1 as ``name``."""
+    if limit > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        # One task would have to hold a list that long, so sort across tasks instead.
+        kept = number_rows(rows, order, name).where(F.col(name) <= limit)
+        return kept.select(F.col(name).cast("int"), *map(column, rows.columns)).orderBy(name)
     first = rows.orderBy(*order).limit(max(limit, 0))
     entry = F.struct(F.struct(*order).alias("key"), F.struct("*").alias("row"))
     return (

@@ -3,6 +3,7 @@
 import os
 from contextlib import chdir
 from functools import partial
+from threading import Event, Thread
 
 import pytest
 
@@ -62,6 +63,32 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def lost_shuffles(spark):
+    """Tells Spark during every other job that the worker with all shuffle outputs is gone.
+
+    Gives the ids of the stages that were then seen to run again.
+    """
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    done, struck, retried = Event(), set(), set()
+
+    def disturb():
+        while not done.wait(0.01):
+            jobs = set(status.getActiveJobsIds())
+            if any(job % 2 for job in jobs) and struck.isdisjoint(jobs):
+                struck.update(jobs)
+                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+            retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
+
+    saboteur = Thread(target=disturb)
+    saboteur.start()
+    yield retried
+    done.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))

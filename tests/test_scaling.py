@@ -31,6 +31,27 @@ def test_top_per_group_is_the_same_by_window_and_by_sort(spark, table, group_lim
     assert rows_of(top, "n", "place") == [(n, 20 - n // 3) for n in range(51, 60)]
 
 
+@pytest.mark.parametrize("group_limit", [1_000, 2])
+def test_a_long_top_list_is_ranked_without_gathering_it(spark, table, group_limit):
+    rows = table([(n, "x") for n in range(60)], "n int, `a.b` string")
+    with session_setting(spark, ranking.GROUP_LIMIT_SETTING, group_limit):
+        top = ranking.top_rows(rows, [-F.col("n")], 5, "place")
+    assert top.dtypes == [("place", "int"), *rows.dtypes]
+    assert top.collect() == [(place, 60 - place, "x") for place in range(1, 6)]
+    assert ("collect_list" in str(top._jdf.queryExecution().toString())) == (group_limit >= 5)
+
+
+def test_numbering_survives_the_loss_of_shuffle_outputs(spark, lost_shuffles):
+    rows = spark.range(20_000, numPartitions=8).groupBy((F.col("id") % 5_000).alias("key")).count()
+    # A loss forces a retry only if it comes at the right moment, which may take several runs.
+    for _ in range(20):
+        numbered = ranking.number_rows(rows, ["key"], "number")
+        assert rows_of(numbered, "number", "key", "count") == [(n + 1, n, 4) for n in range(5_000)]
+        if lost_shuffles:
+            break
+    assert lost_shuffles
+
+
 def test_a_tiled_join_pairs_all_rows_once_and_spreads_a_hot_key(table):
     left = [(0, n) for n in range(120)] + [(1, 0), (2, 0)]
     right = [(0, n) for n in range(90)] + [(1, n) for n in range(30)] + [(3, 0)]
