@@ -46,6 +46,20 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     assert shortened == [(prose(103, 60), len(prose(103, 60)))]
 
 
+def test_the_pipeline_survives_the_loss_of_its_shuffle_outputs(spark, corpus_dir, lost_shuffles):
+    # All ids are multiples of three and so of one source, which the mix then draws whole.
+    clean = [(3 * n, prose(n, 200)) for n in range(30)]
+    planted = [
+        (300, "too short"),
+        (303, edited(clean[0][1], 0, 1)),
+        (306, re.sub(r"((?:\S+ ){9}\S+) ", r"\1\n", clean[1][1])),
+        (309, f"{prose(309, 60)} {prose('exam', 10)}"),
+    ]
+    documents(spark, clean + planted).write.parquet(f"{corpus_dir}/documents.parquet")
+    assert rows_of(corpus_pipeline.run(spark, corpus_dir), "doc_id", "text") == clean
+    assert lost_shuffles
+
+
 def test_of_rows_equal_in_id_and_text_one_stays(spark, corpus_dir):
     kept = corpus_pipeline.near_duplicates(spark, documents(spark, AWKWARD), corpus_dir)
     assert_same_rows(rows_of(kept, "doc_id", "text"), list(set(AWKWARD)))
