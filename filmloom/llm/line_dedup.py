@@ -1,15 +1,14 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
 A line is normalised to its words: runs of letters and digits in lower case, with each Chinese or
-Japanese character as a word. Two lines are linked if they are then equal, or if their SimHash
-signatures are near and their edit similarity, counted in words, reaches a threshold. Of each
-connected group, the first occurrence by ``doc_id`` and line number stays.
+Japanese character as a word. Two lines are linked if they are then equal, or if their edit
+similarity, counted in words, reaches a threshold. Of each connected group, the first occurrence by
+``doc_id`` and line number stays.
 
 Equal lines are merged before the search, and a cluster of near ones is first tried along a spanning
 tree. All of its pairs are looked at only between parts that the tree failed to connect.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -23,7 +22,18 @@ from pyspark.sql import functions as F
 from filmloom.functions.base import bind
 from filmloom.llm.corpus import ROW_KEY, map_texts, once_each, packed, row_key, unpacked, valid_text
 from filmloom.llm.edit_distance import within_edits
-from filmloom.llm.simhash import HammingJoin, signatures
+from filmloom.llm.edit_join import (
+    MASKS,
+    PARCELS,
+    WORD_SLOTS,
+    EditJoin,
+    commonness,
+    masks_allow,
+    postings_of,
+    word_masks,
+    word_slots,
+)
+from filmloom.llm.simhash import signatures
 from filmloom.llm.text_arrays import (
     byte_lengths,
     flat_bytes,
@@ -36,9 +46,10 @@ from filmloom.llm.text_arrays import (
 from filmloom.scaling.batches import ranges, run_starts
 from filmloom.scaling.graphs import connected_components
 from filmloom.scaling.joins import lookup, salted_join
-from filmloom.sources.scratch import materialize, materialize_and_count, materialize_result
+from filmloom.sources.scratch import materialize, materialize_result
 
 MIN_SIMILARITY = 0.8
+_WORDS_COUNTED = 5_000_000
 _LINE = ["signature", "digest"]
 _PLACE = [*ROW_KEY, "line_no"]
 _IDEOGRAPH_OR_WIDE_PUNCTUATION = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
@@ -54,6 +65,11 @@ def normalise(lines: pa.Array) -> pa.Array:
     return from_flat_bytes(_BLANK_ASCII_PUNCTUATION[data], offsets)
 
 
+def _digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    placed = scramble(hashes + ranges(0, sizes).view(np.uint64))
+    return np.add.reduceat(placed, np.cumsum(sizes) - sizes).view(np.int64)
+
+
 def fingerprints(lines: pa.Array) -> dict[str, np.ndarray]:
     """The ``index``, ``n_words``, ``signature`` and ``digest`` of each line that has words.
 
@@ -63,7 +79,6 @@ def fingerprints(lines: pa.Array) -> dict[str, np.ndarray]:
     vocabulary, codes, owners = split_words(normalise(lines))
     hashes, starts = hash_texts(vocabulary), run_starts(owners)
     sizes = np.diff(starts, append=len(owners))
-    placed = scramble(hashes[codes] + ranges(0, sizes).view(np.uint64))
     features = np.sort(owners << 32 | codes)
     features = features[run_starts(features)]
     distinct = features & (2**32 - 1)
@@ -72,7 +87,7 @@ def fingerprints(lines: pa.Array) -> dict[str, np.ndarray]:
         "index": owners[starts],
         "n_words": sizes,
         "signature": signatures(hashes[distinct], byte_lengths(vocabulary)[distinct], per_line),
-        "digest": np.add.reduceat(placed, starts).view(np.int64),
+        "digest": _digests(hashes[codes], sizes),
     }
 
 
@@ -87,6 +102,40 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**place, "line_no": line_no, **found})
 
 
+def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each batch with words, their hashes and how many each line has."""
+    for batch in small_batches(batches):
+        lines = pc.split_pattern(batch["text"], "\n").flatten()
+        vocabulary, codes, owners = split_words(normalise(lines))
+        if len(codes):
+            yield hash_texts(vocabulary)[codes], np.diff(run_starts(owners), append=len(owners))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(WORD_SLOTS, np.int64)
+    for hashes, _ in _hashed_lines(batches):
+        counts += np.bincount(word_slots(hashes), minlength=WORD_SLOTS)
+    yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
+def _post_lines(
+    pack: Callable, levels: np.ndarray, tolerance: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def posted(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        digests, firsts = np.unique(_digests(hashes, sizes), return_index=True)
+        words = ranges((np.cumsum(sizes) - sizes)[firsts], sizes[firsts])
+        return postings_of(hashes[words], sizes[firsts], digests, levels, tolerance)
+
+    return pack(posted(*lines) for lines in _hashed_lines(batches))
+
+
+def _mask_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "line"):
+        vocabulary, codes, owners = split_words(normalise(batch["line"]))
+        masks = word_masks(hash_texts(vocabulary)[codes], owners, len(batch))
+        yield pa.record_batch({"node": batch["node"], **masks})
+
+
 def _check_edits(
     tolerance: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -120,42 +169,49 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(found.select("node", "line"))
 
 
+def _word_levels(texts: DataFrame, total_words: int) -> np.ndarray:
+    """How common words are in a share of the texts. It steers the search's cost, not its result."""
+    counted = texts.where(F.pmod("text_key", F.lit(total_words // _WORDS_COUNTED + 1)) == 0)
+    shares = map_texts(counted.select("text"), _count_words, "slot long, count long")
+    slots, sums = shares.groupBy("slot").sum("count").toArrow().columns
+    return commonness(np.bincount(slots.to_numpy(), sums.to_numpy(), WORD_SLOTS))
+
+
 def _link_lines(
-    texts: DataFrame, lines: DataFrame, tolerance: Fraction, join: HammingJoin
+    texts: DataFrame, lines: DataFrame, tolerance: Fraction, join: EditJoin
 ) -> DataFrame:
     """The ``root`` of each distinct line (``node``) that is linked to a lower one."""
-    # A line too short to take one edit, even the insertion of a word, can only be equal to another.
-    nodes = lines.where(F.col("n_words") + 1 >= math.ceil(1 / tolerance))
-    tried, crowded = join.spanning_pairs(nodes)
-    involved = tried.select(F.explode(F.array("low", "high")).alias("node")).union(crowded)
-    wanted = lookup(nodes, materialize(involved.distinct()), ["node"], "left_semi")
+    total_words = lines.agg(F.sum(F.col("n_words") * F.col("copies"))).first()[0] or 0
+    levels = _word_levels(texts, total_words)
+    post = partial(_post_lines, join.packer(total_words), levels, tolerance)
+    parcels = map_texts(texts.select("text"), post, PARCELS)
+    # A retried task may cut other sweeps, so they are stored before any shuffle can mix tries.
+    shared = materialize(join.shared(parcels, total_words, tolerance))
+    nodes = lines.select("digest", "n_words", "node")
+    postings = materialize(shared.join(nodes, ["digest", "n_words"]).drop("digest").distinct())
+    wanted = lookup(lines, materialize(postings.select("node").distinct()), ["node"], "left_semi")
     fetched = _fetch_lines(texts, wanted)
+    masks = map_texts(fetched, _mask_lines, MASKS)
+    masks = materialize(masks.select("node", F.struct("n_words", "bits").alias("mask")))
 
     def verified(pairs: DataFrame) -> DataFrame:
         check = partial(_check_edits, tolerance)
-        with_lines = _at_both_ends(pairs, fetched, salted_join)
+        # Lines that only share a passage are told apart by their masks, before any text moves.
+        masked = _at_both_ends(materialize(pairs), masks, lookup)
+        likely = masked.where(masks_allow(F.col("at_low"), F.col("at_high"), tolerance))
+        with_lines = _at_both_ends(materialize(likely.select("low", "high")), fetched, salted_join)
         return materialize(with_lines.mapInArrow(check, "low long, high long, similar boolean"))
 
-    tried = verified(tried)
+    tried = verified(join.spanning_pairs(postings, tolerance))
     roots = connected_components(tried.where("similar"))
-    labels = roots.select("node", "root")
-    low, high = (F.coalesce(f"at_{end}", end) for end in ("low", "high"))
-    broken = _at_both_ends(tried.where("not similar"), labels, lookup).where(low != high)
-    parts = materialize(broken.select(F.explode(F.array(low, high)).alias("label")).distinct())
-
-    labelled = lookup(wanted, labels, ["node"], "left")
-    labelled = labelled.select("node", "signature", F.coalesce("root", "node").alias("label"))
-    in_doubt = lookup(labelled, parts, ["label"], "left_semi", spread_by=["node"])
-    in_doubt = in_doubt.unionByName(labelled.join(crowded, "node", "left_semi")).distinct()
-    in_doubt, any_in_doubt = materialize_and_count(in_doubt)
-    if not any_in_doubt:
-        return roots
-    untried = materialize(join.pairs_across(in_doubt).join(tried, ["low", "high"], "left_anti"))
+    labelled = lookup(postings, roots, ["node"], "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("root", "node")).drop("root"))
+    untried = join.pairs_across(labelled, tolerance).join(tried, ["low", "high"], "left_anti")
     bridges = verified(untried).where("similar").select("low", "high")
     return connected_components(bridges.union(roots))
 
 
-def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: HammingJoin) -> DataFrame:
+def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: EditJoin) -> DataFrame:
     """For each row key that loses lines, their numbers from 0 as ``surplus``."""
     texts = docs.select(*row_key(), valid_text().alias("text"))
     schema = "doc_key long, text_key long, line_no int, n_words long, signature long, digest long"
@@ -185,7 +241,7 @@ def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: HammingJoin) -> D
 def remove_repeated_lines(
     docs: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
-    join: HammingJoin = HammingJoin(),
+    join: EditJoin = EditJoin(),
     count_as: str | None = None,
     keep_emptied: bool = True,
 ) -> DataFrame:

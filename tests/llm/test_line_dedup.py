@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 import xxhash
 
 from filmloom.llm.edit_distance import within_edits
+from filmloom.llm.edit_join import EditJoin
 from filmloom.llm.line_dedup import fingerprints, remove_repeated_lines
 from filmloom.llm.simhash import HammingJoin
 from tests.comparing import values_of
@@ -25,15 +27,13 @@ def signature_of(words):
     return sum((sum(w if h >> bit & 1 else -w for h, w in votes) > 0) << bit for bit in range(64))
 
 
-def brute_force(texts):
+def brute_force(texts, tolerance=Fraction(1, 5)):
     lines = {(d, n): line for d, t in enumerate(texts) for n, line in enumerate(t.split("\n"))}
     words = {place: words_of(line) for place, line in lines.items() if words_of(line)}
-    bits = {place: signature_of(own) for place, own in words.items()}
     links = [
         (a, b)
         for a, b in combinations(words, 2)
-        if (bits[a] ^ bits[b]).bit_count() <= 6
-        and 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+        if edit_distance(words[a], words[b]) <= tolerance * max(len(words[a]), len(words[b]))
     ]
     gone = set(words) - set(map(min, groups_of(words, links)))
     kept = [(place[0], line) for place, line in lines.items() if place not in gone]
@@ -67,7 +67,7 @@ def test_a_dense_cluster_is_spanned_without_listing_its_pairs(table):
     assert len(rows) - 1 <= pairs.count() < 7 * len(rows) and crowded.isEmpty()
 
 
-@pytest.mark.parametrize("join", [HammingJoin(), HammingJoin(strip_rows=8)])
+@pytest.mark.parametrize("join", [EditJoin(), EditJoin(bucket_rows=8)])
 def test_groups_of_near_lines_match_brute_force(corpus, no_broadcasts, join):
     rng, lines = random.Random(1), ["", "---", "Yes.", "yes", "No"] * 3
     for size in (4, 5, 9, 20, 60):
@@ -82,6 +82,25 @@ def test_groups_of_near_lines_match_brute_force(corpus, no_broadcasts, join):
     assert values_of(result, "text", "doc_id") == brute_force(texts)
 
 
+def test_a_similar_line_goes_however_far_its_signature_is(corpus):
+    words = prose("far", 40).split()
+    changed = [prose(n, 1) if n % 5 == 2 else word for n, word in enumerate(words)]
+    assert (signature_of(words) ^ signature_of(changed)).bit_count() > 6
+    result = remove_repeated_lines(corpus([" ".join(words), " ".join(changed)]))
+    assert values_of(result, "text", "doc_id") == [" ".join(words), ""]
+
+
+@pytest.mark.parametrize("similarity", ["0.8", "0.6"])
+def test_lone_pairs_around_the_threshold_match_brute_force(corpus, similarity):
+    rng, tolerance, texts = random.Random(2), 1 - Fraction(similarity), []
+    for n in range(100):
+        size = rng.randint(1, 22)
+        base = " ".join(rng.choices(prose(n, size).split(), k=size))
+        texts += [base, edited(base, n, int(tolerance * size) + n % 2)]
+    result = remove_repeated_lines(corpus(texts), float(similarity))
+    assert values_of(result, "text", "doc_id") == brute_force(texts, tolerance)
+
+
 def test_awkward_rows_keep_their_columns_and_one_occurrence_of_each_line(spark):
     added = [(950, "été ünï — 日本語のテキスト, a b!\nnew"), (951, edited(LONG_TEXT, 0, 30))]
     docs = documents(spark, AWKWARD + added)
