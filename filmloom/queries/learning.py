@@ -1,6 +1,7 @@
 """Queries that learn from the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmloom.learning import clusters, dense_vectors, genres, verdicts
 from filmloom.queries.inputs import filled_films, film_vectors, new_output
@@ -39,6 +40,6 @@ def learned_film_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_vector_search(
     spark: SparkSession, data_dir: str, vectors: DataFrame | None = None
 ) -> DataFrame:
-    """The ten films nearest to the first film by stored ``vectors``, or by newly learned ones."""
+    """The ten films nearest to each row whose id is divisible by 20, by stored or new vectors."""
     vectors = learned_film_vectors(spark, data_dir) if vectors is None else vectors
-    return dense_vectors.related_films(vectors)
+    return dense_vectors.related_films_of_each(vectors, F.col("id") % 20 == 0)

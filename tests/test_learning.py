@@ -138,6 +138,25 @@ def test_dense_vectors_relate_films_that_share_no_word(table):
     assert nearest == [1, *range(5, 155, 3)]
 
 
+def test_every_twentieth_id_gets_its_nearest_vectors(spark, table):
+    random = np.random.default_rng(0)
+    # Few directions, so that ties have to be decided across blocks.
+    directions = (random.integers(-4, 5, size=(12, 3)) / 8).tolist()
+    ids = [*range(70), 20, None, -40, 20 * 2**55, 20 * 2**55 + 1]
+    rows = [(line, key, directions[line % 12]) for line, key in enumerate(ids)]
+    vectors = table([*rows, (99, 80, None)], "line_no long, id long, vector array<double>")
+    expected = []
+    for line, key, own in rows:
+        if key is not None and key % 20 == 0:
+            best = sorted((-np.dot(own, v), n, other) for n, other, v in rows if other != key)[:10]
+            expected += [(line, key, rank, n, i, -s) for rank, (s, n, i) in enumerate(best, 1)]
+
+    whole = learning.learned_vector_search(spark, "", vectors)
+    assert sorted(map(tuple, whole.collect())) == expected
+    tiled = dense_vectors.related_films_of_each(vectors, F.col("id") % 20 == 0, block_rows=3)
+    assert sorted(map(tuple, tiled.collect())) == expected
+
+
 def test_nearest_dense_vectors_share_a_genre_that_was_held_out(spark, sample_dir):
     films = load_table(spark, sample_dir, "films").dropna(subset=["genres", "description"])
     blind = films.withColumn("genres", F.lit(""))
