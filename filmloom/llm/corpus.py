@@ -22,7 +22,7 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 <
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``benchmark`` of a corpus folder."""
+    """A table of a corpus folder, such as ``documents``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
