@@ -6,7 +6,8 @@ only rows equal in both share a key.
 """
 
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from filmloom.sources.scratch import materialize_and_count
 ROW_KEY = ["doc_key", "text_key"]
 # A null id sorts after all others.
 _NULL_ID = 2**63 - 1
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,15 +53,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), whole_text().alias("text"))
 
 
-def map_texts(texts: DataFrame, task: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` for rows that hold whole texts.
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Limit the batches that the jobs run inside the block send to Python, unless the session does.
 
-    Spark's default batch of such rows is tens of megabytes, which executors and Python workers go
-    on holding off the heap. So a session that has set no limit of its own is given a small one.
+    Spark's default batch of whole texts is tens of megabytes, which executors and Python workers go
+    on holding off the heap.
     """
-    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return texts.mapInArrow(task, schema)
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
 
 
 def words(text: Column) -> Column:

@@ -4,6 +4,10 @@ from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from operator import ne
 
+import numpy as np
+
+from filmloom.scaling.batches import ranges, run_starts
+
 BLOCK_ROWS = 4096
 
 
@@ -37,3 +41,25 @@ def within_edits(
             grows, shrinks = grows << 1 | (step > 0), shrinks << 1 | (step < 0)
             rises, falls = (shrinks | ~(level | grows)) & all_rows, grows & level & all_rows
     return len(a) + sum(steps) <= limit
+
+
+def pairs_within_edits(items: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """:func:`within_edits` for many pairs of non-empty sequences of small integers.
+
+    ``items`` holds all first sequences and then all second ones, and ``sizes`` has a row for each.
+    Nearly all pairs are settled at once, by their items in place or by their items in any order.
+    """
+    pairs, shorter, longer = np.arange(len(limits)), sizes.min(axis=0), sizes.max(axis=0)
+    starts = sizes.cumsum().reshape(sizes.shape) - sizes
+    in_place = items[ranges(starts[0], shorter)] == items[ranges(starts[1], shorter)]
+    within = longer - np.bincount(pairs.repeat(shorter), in_place) <= limits
+
+    entries = np.sort(np.append(pairs << 33, pairs << 33 | 1).repeat(sizes.ravel()) | items << 1)
+    kinds = run_starts(entries >> 1)
+    in_second = np.add.reduceat(entries & 1, kinds)
+    in_both = np.minimum(in_second, np.diff(kinds, append=len(entries)) - in_second)
+    possible = longer - np.bincount(entries[kinds] >> 33, in_both) <= limits
+    for pair in np.flatnonzero(possible & ~within):
+        a, b = (items[start:][:size].tolist() for start, size in zip(starts.T[pair], sizes.T[pair]))
+        within[pair] = within_edits(a, b, int(limits[pair]))
+    return within

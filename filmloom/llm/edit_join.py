@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.llm.text_arrays import scramble
+from filmloom.llm.text_arrays import gathered, scramble
 from filmloom.scaling.batches import ranges, run_starts
 from filmloom.scaling.joins import lookup, tiled_join
 from filmloom.session import shuffle_partitions
@@ -116,21 +116,8 @@ def masks_allow(a: Column, b: Column, tolerance: Fraction) -> Column:
     return F.greatest(least(a, b), least(b, a)) <= longest * float(tolerance) + 1e-6
 
 
-def _gathered(parts: Iterable[tuple], rows: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Tuples of equally long arrays, joined until they have ``rows`` rows; the last may not."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size >= rows:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, size = [], 0
-    if size:
-        yield tuple(map(np.concatenate, zip(*held)))
-
-
 def _pack(buckets: int, rows: int, parts: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    for routes, postings in _gathered(parts, rows):
+    for routes, postings in gathered(parts, rows):
         entries = np.sort(routes.astype(np.int64) % buckets << 32 | np.arange(len(routes)))
         starts, postings = run_starts(entries >> 32), postings.take(entries & (2**32 - 1))
         # Stored byte plane by byte plane, the high bytes of small numbers compress away.
@@ -171,7 +158,7 @@ def _screen(
     rows = (row for batch in batches for row in batch.to_pylist())
     for bucket, parcels in groupby(rows, lambda row: row["bucket"]):
         parts = ((_unpack(row["postings"]),) for row in parcels)
-        for sweep, (postings,) in enumerate(_gathered(parts, limit)):
+        for sweep, (postings,) in enumerate(gathered(parts, limit)):
             # A bucket too large to hold is passed on whole: partners may be in other sweeps.
             if not sweep and len(postings) < limit:
                 postings = _with_partners(postings, tolerance)
@@ -203,7 +190,7 @@ class EditJoin:
     about ``bucket_rows``, and only those that may have a partner there become rows.
     """
 
-    bucket_rows: int = 500_000
+    bucket_rows: int = 125_000
 
     def _buckets(self, total_words: int) -> int:
         return total_words // (2 * self.bucket_rows) + 1

@@ -24,8 +24,8 @@ from filmloom.llm.corpus import (
     ROW_KEY,
     id_from_key,
     keyed_texts,
-    map_texts,
     once_each,
+    small_arrow_batches,
     without_rows,
 )
 from filmloom.llm.heavy_light import HeavyLightJoin
@@ -77,12 +77,13 @@ def _describe_sets(
 
 def _sets(texts: DataFrame, width: int, share: float) -> DataFrame:
     longs = ", ".join(f"{name} long" for name in (*ROW_KEY, *_DIGEST, "size"))
-    return map_texts(texts, partial(_describe_sets, width, share), f"{longs}, elements array<long>")
+    return texts.mapInArrow(partial(_describe_sets, width, share), f"{longs}, elements array<long>")
 
 
 def _members(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each row's class and size, and a lower bound on the shingles that only its class has."""
-    sets = materialize(_sets(texts, width, _RANGE_FACTOR * (1 - threshold)))
+    with small_arrow_batches(texts.sparkSession):
+        sets = materialize(_sets(texts, width, _RANGE_FACTOR * (1 - threshold)))
     owners = sets.select(*_DIGEST, F.explode("elements").alias("element")).groupBy("element").agg(
         *(F.min(half).alias(half) for half in _DIGEST), F.max("digest_a").alias("last_owner")
     )
@@ -94,7 +95,8 @@ def _members(texts: DataFrame, width: int, threshold: float) -> DataFrame:
 class ShingleClasses:
     """A corpus as classes of equal shingle sets, each represented by its lowest ``doc_id``.
 
-    Every row is a member, also if it repeats another or shares its id. Null ids sort last.
+    Every row is a member, also if it repeats another or shares its id. Null ids sort last. An empty
+    table gives empty results.
     """
 
     members: DataFrame
@@ -124,7 +126,8 @@ class ShingleClasses:
         wanted = classes.where(may_link).select("first.*", "set_id", "copies")
         whole = _sets(lookup(texts, wanted, ROW_KEY, "left_semi"), shingle_words, 1)
         joinable = whole.dropDuplicates(ROW_KEY).join(wanted, ROW_KEY)
-        joinable = materialize(joinable.select("set_id", "size", "copies", "elements"))
+        with small_arrow_batches(docs.sparkSession):
+            joinable = materialize(joinable.select("set_id", "size", "copies", "elements"))
         return cls(members, classes, joinable, join)
 
     def _for_members(self, per_class: DataFrame) -> DataFrame:
@@ -194,7 +197,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row with the lowest ``doc_id`` of each component, with all its columns.
 
-    Rows equal in id and text are reduced to one. Rows without words all stay otherwise.
+    Rows equal in id and text are reduced to one. Rows without words all stay otherwise, and an
+    empty table stays empty.
     """
     surplus = materialize_result(lambda: ShingleClasses.of(docs, shingle_words, join).followers())
     return without_rows(once_each(docs), surplus)

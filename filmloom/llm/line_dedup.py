@@ -5,10 +5,13 @@ Japanese character as a word. Two lines are linked if they are then equal, or if
 similarity, counted in words, reaches a threshold. Of each connected group, the first occurrence by
 ``doc_id`` and line number stays.
 
-Equal lines are merged before the search, and a cluster of near ones is first tried along a spanning
-tree. All of its pairs are looked at only between parts that the tree failed to connect.
+Equal lines are merged before the search. Candidates are the lines with near SimHash signatures,
+which misses a few pairs close to the threshold; an :class:`EditJoin` finds every pair instead, at
+two to three times the cost. A cluster of candidates is first tried along a spanning tree. All of
+its pairs are looked at only between parts that the tree failed to connect.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -20,8 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import bind
-from filmloom.llm.corpus import ROW_KEY, map_texts, once_each, packed, row_key, unpacked, valid_text
-from filmloom.llm.edit_distance import within_edits
+from filmloom.llm.corpus import (
+    ROW_KEY,
+    once_each,
+    packed,
+    row_key,
+    small_arrow_batches,
+    unpacked,
+    valid_text,
+)
+from filmloom.llm.edit_distance import pairs_within_edits
 from filmloom.llm.edit_join import (
     MASKS,
     PARCELS,
@@ -33,7 +44,7 @@ from filmloom.llm.edit_join import (
     word_masks,
     word_slots,
 )
-from filmloom.llm.simhash import signatures
+from filmloom.llm.simhash import HammingJoin, signatures
 from filmloom.llm.text_arrays import (
     byte_lengths,
     flat_bytes,
@@ -46,11 +57,13 @@ from filmloom.llm.text_arrays import (
 from filmloom.scaling.batches import ranges, run_starts
 from filmloom.scaling.graphs import connected_components
 from filmloom.scaling.joins import lookup, salted_join
-from filmloom.sources.scratch import materialize, materialize_result
+from filmloom.sources.scratch import materialize, materialize_and_count, materialize_result
 
 MIN_SIMILARITY = 0.8
 _WORDS_COUNTED = 5_000_000
-_LINE = ["signature", "digest"]
+_CHECKED_BYTES = 256 << 10
+# Two hashes name a distinct line: one of its signature, and one of its words in their order.
+_LINE = ["mark", "digest"]
 _PLACE = [*ROW_KEY, "line_no"]
 _IDEOGRAPH_OR_WIDE_PUNCTUATION = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
 _BLANK_ASCII_PUNCTUATION = np.array(
@@ -70,7 +83,7 @@ def _digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(placed, np.cumsum(sizes) - sizes).view(np.int64)
 
 
-def fingerprints(lines: pa.Array) -> dict[str, np.ndarray]:
+def fingerprints(lines: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     """The ``index``, ``n_words``, ``signature`` and ``digest`` of each line that has words.
 
     The signature's features are the distinct words, weighted by length so that the short words
@@ -140,14 +153,14 @@ def _check_edits(
     tolerance: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Whether each pair's lines differ by word edits of at most this share of the longer one."""
-
-    def similar(left: str, right: str) -> bool:
-        a, b = left.split(), right.split()
-        return within_edits(a, b, int(tolerance * max(len(a), len(b))))
-
-    for batch in small_batches(batches, "at_low"):
-        lines = (normalise(batch[end]).to_pylist() for end in ("at_low", "at_high"))
-        yield batch.select(["low", "high"]).append_column("similar", list(map(similar, *lines)))
+    for batch in small_batches(batches, "at_low", _CHECKED_BYTES):
+        lines = pa.concat_arrays([batch["at_low"], batch["at_high"]])
+        _, words, owners = split_words(normalise(lines))
+        sizes = np.bincount(owners).reshape(2, -1)
+        longer = sizes.max(axis=0).astype(object)
+        limits = (longer * tolerance.numerator // tolerance.denominator).astype(np.int64)
+        similar = pairs_within_edits(words, sizes, limits)
+        yield batch.select(["low", "high"]).append_column("similar", pa.array(similar))
 
 
 def _at_both_ends(pairs: DataFrame, values: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
@@ -169,38 +182,80 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(found.select("node", "line"))
 
 
+def _verified(pairs: DataFrame, fetched: DataFrame, tolerance: Fraction) -> DataFrame:
+    """Stored pairs of nodes, with whether their fetched lines are ``similar``."""
+    with_lines, check = _at_both_ends(pairs, fetched, salted_join), partial(_check_edits, tolerance)
+    return materialize(with_lines.mapInArrow(check, "low long, high long, similar boolean"))
+
+
+def _link_by_signatures(
+    texts: DataFrame, lines: DataFrame, tolerance: Fraction, join: HammingJoin
+) -> DataFrame:
+    """The ``root`` of each distinct line (``node``) that is linked to a lower one."""
+    # A line too short to take one edit, even the insertion of a word, can only be equal to another.
+    nodes = lines.where(F.col("n_words") + 1 >= math.ceil(1 / tolerance))
+    tried, crowded = join.spanning_pairs(nodes)
+    involved = tried.select(F.explode(F.array("low", "high")).alias("node")).union(crowded)
+    wanted = materialize(lookup(nodes, materialize(involved.distinct()), ["node"], "left_semi"))
+    fetched = _fetch_lines(texts, wanted)
+    tried = _verified(tried, fetched, tolerance)
+    roots = connected_components(tried.where("similar"))
+
+    labels = roots.select("node", "root")
+    low, high = (F.coalesce(f"at_{end}", end) for end in ("low", "high"))
+    broken = _at_both_ends(tried.where("not similar"), labels, lookup).where(low != high)
+    parts = materialize(broken.select(F.explode(F.array(low, high)).alias("label")).distinct())
+    labelled = wanted.join(labels, "node", "left")
+    labelled = labelled.select("node", "signature", F.coalesce("root", "node").alias("label"))
+    in_doubt = lookup(labelled, parts, ["label"], "left_semi", spread_by=["node"])
+    in_doubt = in_doubt.unionByName(labelled.join(crowded, "node", "left_semi")).distinct()
+    in_doubt, any_in_doubt = materialize_and_count(in_doubt)
+    if not any_in_doubt:
+        return roots
+    untried = join.pairs_across(in_doubt).join(tried, ["low", "high"], "left_anti")
+    doubted = materialize(fetched.join(in_doubt, "node", "left_semi"))
+    bridges = _verified(_likely(untried, _masks(doubted), tolerance), doubted, tolerance)
+    return connected_components(bridges.where("similar").select("low", "high").union(roots))
+
+
+def _masks(fetched: DataFrame) -> DataFrame:
+    masks = fetched.mapInArrow(_mask_lines, MASKS)
+    return materialize(masks.select("node", F.struct("n_words", "bits").alias("mask")))
+
+
+def _likely(pairs: DataFrame, masks: DataFrame, tolerance: Fraction) -> DataFrame:
+    """Drop pairs of lines that only share a passage, by their masks and before any text moves."""
+    masked = _at_both_ends(materialize(pairs), masks, lookup)
+    likely = masked.where(masks_allow(F.col("at_low"), F.col("at_high"), tolerance))
+    return materialize(likely.select("low", "high"))
+
+
 def _word_levels(texts: DataFrame, total_words: int) -> np.ndarray:
     """How common words are in a share of the texts. It steers the search's cost, not its result."""
     counted = texts.where(F.pmod("text_key", F.lit(total_words // _WORDS_COUNTED + 1)) == 0)
-    shares = map_texts(counted.select("text"), _count_words, "slot long, count long")
+    shares = counted.select("text").mapInArrow(_count_words, "slot long, count long")
     slots, sums = shares.groupBy("slot").sum("count").toArrow().columns
     return commonness(np.bincount(slots.to_numpy(), sums.to_numpy(), WORD_SLOTS))
 
 
-def _link_lines(
+def _link_exactly(
     texts: DataFrame, lines: DataFrame, tolerance: Fraction, join: EditJoin
 ) -> DataFrame:
-    """The ``root`` of each distinct line (``node``) that is linked to a lower one."""
+    """Like :func:`_link_by_signatures`, with candidates among which no similar pair is missing."""
     total_words = lines.agg(F.sum(F.col("n_words") * F.col("copies"))).first()[0] or 0
     levels = _word_levels(texts, total_words)
     post = partial(_post_lines, join.packer(total_words), levels, tolerance)
-    parcels = map_texts(texts.select("text"), post, PARCELS)
+    parcels = texts.select("text").mapInArrow(post, PARCELS)
     # A retried task may cut other sweeps, so they are stored before any shuffle can mix tries.
     shared = materialize(join.shared(parcels, total_words, tolerance))
     nodes = lines.select("digest", "n_words", "node")
     postings = materialize(shared.join(nodes, ["digest", "n_words"]).drop("digest").distinct())
     wanted = lookup(lines, materialize(postings.select("node").distinct()), ["node"], "left_semi")
     fetched = _fetch_lines(texts, wanted)
-    masks = map_texts(fetched, _mask_lines, MASKS)
-    masks = materialize(masks.select("node", F.struct("n_words", "bits").alias("mask")))
+    masks = _masks(fetched)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        check = partial(_check_edits, tolerance)
-        # Lines that only share a passage are told apart by their masks, before any text moves.
-        masked = _at_both_ends(materialize(pairs), masks, lookup)
-        likely = masked.where(masks_allow(F.col("at_low"), F.col("at_high"), tolerance))
-        with_lines = _at_both_ends(materialize(likely.select("low", "high")), fetched, salted_join)
-        return materialize(with_lines.mapInArrow(check, "low long, high long, similar boolean"))
+        return _verified(_likely(pairs, masks, tolerance), fetched, tolerance)
 
     tried = verified(join.spanning_pairs(postings, tolerance))
     roots = connected_components(tried.where("similar"))
@@ -211,17 +266,19 @@ def _link_lines(
     return connected_components(bridges.union(roots))
 
 
-def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: EditJoin) -> DataFrame:
+def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: HammingJoin | EditJoin) -> DataFrame:
     """For each row key that loses lines, their numbers from 0 as ``surplus``."""
     texts = docs.select(*row_key(), valid_text().alias("text"))
-    schema = "doc_key long, text_key long, line_no int, n_words long, signature long, digest long"
-    occurrences = materialize(map_texts(texts, _list_lines, schema))
+    schema = "doc_key long, text_key long, line_no int, n_words long, signature binary, digest long"
+    occurrences = materialize(texts.mapInArrow(_list_lines, schema))
+    occurrences = occurrences.withColumn("mark", F.xxhash64("signature"))
     lines = materialize(
-        occurrences.groupBy(*_LINE, "n_words")
+        occurrences.groupBy(*_LINE, "n_words", "signature")
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = _link_lines(texts, lines, tolerance, join)
+    link = _link_exactly if isinstance(join, EditJoin) else _link_by_signatures
+    roots = link(texts, lines, tolerance, join)
     members = roots.union(roots.select("root", "root").distinct())
     repeated = materialize(
         lookup(lines, members, ["node"], "left")
@@ -241,7 +298,7 @@ def _surplus_lines(docs: DataFrame, tolerance: Fraction, join: EditJoin) -> Data
 def remove_repeated_lines(
     docs: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
-    join: EditJoin = EditJoin(),
+    join: HammingJoin | EditJoin = HammingJoin(),
     count_as: str | None = None,
     keep_emptied: bool = True,
 ) -> DataFrame:
@@ -249,13 +306,15 @@ def remove_repeated_lines(
 
     Lines end at line feeds. Those without words always stay, and so do null and empty texts. Rows
     equal in id and text are first reduced to one; other ties in id go by a hash of the text, and
-    null ids come last. ``count_as`` names a column for the number of lines removed. Unless
-    ``keep_emptied``, a row that the removal leaves with only white space is dropped.
+    null ids come last. An empty table stays empty. ``count_as`` names a column for the number of
+    lines removed, which replaces any of that name. Unless ``keep_emptied``, a row that the removal
+    leaves with only white space is dropped.
     """
     if not 0 < min_similarity < 1:
         raise ValueError("The edit similarity must lie between 0 and 1, both excluded")
     docs, tolerance = once_each(docs), 1 - Fraction(str(min_similarity))
-    found = materialize_result(lambda: _surplus_lines(docs, tolerance, join))
+    with small_arrow_batches(docs.sparkSession):
+        found = materialize_result(lambda: _surplus_lines(docs, tolerance, join))
     text, untouched = F.col("row.text").cast("string"), F.col("surplus").isNull()
 
     def rest(lines: Column) -> Column:

@@ -1,38 +1,52 @@
-"""SimHash signatures, and joins that find those within a Hamming radius of each other.
+"""SimHash signatures, and joins that find the near ones by pigeonhole blocks.
 
-If 64 bits are cut into ``radius + n`` blocks, two signatures within the radius agree in at least
-``n`` of them (Manku, Jain and Das Sarma, WWW 2007). So each row is filed in one bucket for every
-choice of ``n`` blocks, and a task cuts the remaining bits of its buckets in the same way again.
-``n`` grows with the table to keep buckets small; the pairs found do not depend on it.
+A signature is four independently seeded SimHashes of 64 bits, each cut into eight blocks of a byte.
+Two hashes within seven bits must agree in a whole block (Manku, Jain and Das Sarma, WWW 2007), and
+most within twice that do. Signatures are *near* if they share a block under every seed and differ
+in at most ``radius`` bits, no more than a third of them under any one seed.
 
-The joins take a stored table with a unique ``node`` and a ``signature``, both 64-bit integers.
+A row is filed in a bucket for each block of its first seed. A crowded bucket is split by the blocks
+of the next: in Spark while it exceeds a task, and then inside the task. However deep that goes,
+the pairs found are the same.
+
+The joins take a stored table with a unique 64-bit ``node`` and a binary ``signature``.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.llm.text_arrays import scramble
+from filmloom.llm.text_arrays import flat_bytes, gathered, scramble
 from filmloom.scaling.batches import ranges, run_starts, whole_groups
-from filmloom.scaling.graphs import merge_trees
+from filmloom.scaling.graphs import EDGES_PER_SWEEP, merge_trees
 from filmloom.scaling.joins import lookup
 from filmloom.sources.scratch import materialize, materialize_and_count
 
-BITS = 64
-MAX_WEIGHT = 8
+SEEDS = 4
+BLOCKS = 8
+MAX_WEIGHT = 4
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_INNER_BLOCKS = 2
-_ROWS_PER_STEP = 100_000
-_PAIRS_PER_STEP = 500_000
+# Comparing all the rows of a bucket this small is cheaper than splitting it again.
+_SCANNED_ROWS = 128
+_ROWS_PER_STEP = 40_000
+_ROWS_PER_PACKING = 150_000
+_PAIRS_PER_STEP = 100_000
+
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
+def seeded(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """Feature hashes that are independent of those under any other seed."""
+    mixed = scramble(hashes + np.uint64(seed))
+    return mixed ^ mixed >> np.uint64(32)
 
-def signatures(hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+
+def signatures(hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """The weighted majority of each bit over consecutive, non-empty runs of feature hashes.
 
     Eight bits are tallied at once in the bytes of one integer, in spells too short to overflow.
@@ -41,18 +55,25 @@ def signatures(hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np
     spells = -(-sizes // spell)
     spell_starts = np.repeat(starts, spells) + spell * ranges(0, spells)
     weights = np.minimum(weights, MAX_WEIGHT).astype(np.uint64)
-    votes = (((hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE) * weights for bit in range(8))
-    tallies = np.column_stack([np.add.reduceat(vote, spell_starts) for vote in votes])
-    totals = np.add.reduceat(tallies.view(np.uint8).astype(np.uint32), np.cumsum(spells) - spells)
+    tallies, votes = np.empty((len(spell_starts), SEEDS * 8), np.uint64), np.empty_like(hashes)
+    for seed in range(SEEDS):
+        bits = seeded(hashes, seed)
+        for bit in range(8):
+            np.bitwise_and(bits, _LOW_BIT_OF_EACH_BYTE, out=votes)
+            votes *= weights
+            tallies[:, 8 * seed + bit] = np.add.reduceat(votes, spell_starts)
+            bits >>= np.uint64(1)
+    tallies, firsts = tallies.view(np.uint8), np.cumsum(spells) - spells
+    totals = tallies[firsts].astype(np.uint32)
+    for later in range(1, spells.max(initial=1)):
+        totals[spells > later] += tallies[firsts[spells > later] + later]
     half = (np.add.reduceat(weights, starts) // 2).astype(np.uint32)
-    return np.packbits(totals > half[:, None], axis=1).view(np.int64).ravel()
+    return _binary(np.packbits(totals > half[:, None]), SEEDS * BLOCKS * np.arange(len(sizes) + 1))
 
 
-def _block_masks(radius: int, agreeing: int, used: int = 0) -> list[int]:
-    """A mask for each choice of ``agreeing`` blocks among the bits that are not ``used``."""
-    bits = [1 << bit for bit in range(BITS) if not used >> bit & 1]
-    blocks = [sum(bits[first :: radius + agreeing]) for first in range(radius + agreeing)]
-    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:
@@ -62,91 +83,160 @@ def _run_ends(values: np.ndarray) -> np.ndarray:
     return np.repeat(starts + lengths, lengths)
 
 
-def _sharing_a_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows whose hashed key occurs again, sorted by its leading bits; and those bits."""
-    row_bits = np.uint64(len(keys).bit_length())
-    entries = np.sort(keys >> row_bits << row_bits | np.arange(len(keys), dtype=np.uint64))
-    equal = (entries[1:] ^ entries[:-1]) >> row_bits == 0
-    shared = entries.compress(np.r_[equal, False] | np.r_[False, equal])
-    leading = shared >> row_bits
-    return (shared ^ leading << row_bits).view(np.int64), leading
-
-
-def _near_pairs(
-    keys: np.ndarray, bits: np.ndarray, labels: np.ndarray, radius: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows within the radius that have equal keys and different labels, in bounded steps.
-
-    Each row is compared with those from its ``first`` to the end of its key. The caller may merge
-    labels between steps. The search starts afresh, skipping rows of equal label, whenever that at
-    least halves what is left, so a dense cluster is not compared pair by pair.
-    """
-    rows, keys = _sharing_a_key(keys)
-    first, ends = np.arange(len(rows)) + 1, _run_ends(keys)
-    while remaining := (ends - first).sum():
-        if remaining > _PAIRS_PER_STEP:
-            by_label = rows[np.lexsort((labels[rows], keys))]
-            past_label = np.minimum(_run_ends(labels[by_label]), ends)
-            if 2 * (ends - past_label).sum() < remaining:
-                rows, first = by_label, past_label
-                continue
-        taken = np.minimum(ends - first, max(_PAIRS_PER_STEP // np.count_nonzero(ends - first), 1))
-        a, b = np.repeat(rows, taken), rows[ranges(first, taken)]
-        near = np.flatnonzero(np.bitwise_count(bits[a] ^ bits[b]) <= radius)
-        near = near[labels[a[near]] != labels[b[near]]]
+@dataclass(frozen=True)
+class _Search:
+    """Finds near pairs of rows with different labels. The caller may merge labels between steps."""
+
+    hashes: np.ndarray
+    labels: np.ndarray
+    radius: int
+
+    def in_buckets(self, rows: np.ndarray, lengths: np.ndarray, seed: int) -> Pairs:
+        """The pairs within consecutive buckets, each split by every block of this seed."""
+        parents, blocks = np.arange(len(lengths)).repeat(lengths) << 8, self.hashes.view(np.uint8)
+        for block in range(BLOCKS * seed, BLOCKS * (seed + 1)):
+            entries = np.sort((parents | blocks[rows, block]) << 32 | rows)
+            members, starts = entries & (2**32 - 1), run_starts(entries >> 32)
+            sizes, labels = np.diff(starts, append=len(members)), self.labels[members]
+            mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+            order = np.flatnonzero(mixed)[np.argsort(-sizes[mixed])]
+            members, sizes = members[ranges(starts[order], sizes[order])], sizes[order]
+            crowded = sizes[sizes > _SCANNED_ROWS]
+            crowd, rest = np.split(members, [crowded.sum()])
+            yield from self._scan(rest, sizes[len(crowded) :])
+            if len(crowd) and seed + 1 < SEEDS:
+                yield from self.in_buckets(crowd, crowded, seed + 1)
+            elif len(crowd):
+                yield from self._sweep(crowd, np.arange(len(crowded)).repeat(crowded))
+
+    def _near(self, a: np.ndarray, b: np.ndarray) -> Pairs:
+        apart = self.labels[a] != self.labels[b]
+        a, b = a[apart], b[apart]
+        different = self.hashes.take(a, axis=0) ^ self.hashes.take(b, axis=0)
+        distances = np.bitwise_count(different)
+        close = np.flatnonzero(sum(distances.T.astype(np.int32)) <= self.radius)
+        agreeing = (different[close].view(np.uint8) == 0).view(np.uint64) > 0
+        near = close[(agreeing & (distances[close] <= self.radius // 3)).all(axis=1)]
         if len(near):
             yield a[near], b[near]
-        first = first + taken
+
+    def _scan(self, rows: np.ndarray, sizes: np.ndarray) -> Pairs:
+        """Slide small buckets, the largest first, along themselves, screening by the last seed."""
+        last, ends, found, count = self.hashes[rows, -1], sizes.cumsum(), [], 0
+        steps = np.arange(1, sizes.max(initial=1))
+        for step, end in zip(steps.tolist(), ends[np.searchsorted(-sizes, -steps) - 1].tolist()):
+            distances = np.bitwise_count(last[: end - step] ^ last[step:end])
+            close = np.flatnonzero(distances <= self.radius // 3)
+            found.append((close, close + step))
+            count += len(close)
+            if count > _PAIRS_PER_STEP or step == len(steps):
+                yield from self._near(*rows[np.hstack(found)])
+                found, count = [], 0
+
+    def _sweep(self, rows: np.ndarray, buckets: np.ndarray) -> Pairs:
+        """Compare the rows of buckets that no seed is left to split, in bounded steps.
+
+        The sweep starts afresh, skipping rows of equal label, whenever that at least halves what is
+        left. So a dense cluster is not compared pair by pair.
+        """
+        first, ends = np.arange(len(rows)) + 1, _run_ends(buckets)
+        while remaining := (ends - first).sum():
+            if remaining > _PAIRS_PER_STEP:
+                by_label = rows[np.lexsort((self.labels[rows], buckets))]
+                past_label = np.minimum(_run_ends(self.labels[by_label]), ends)
+                if 2 * (ends - past_label).sum() < remaining:
+                    rows, first = by_label, past_label
+                    continue
+            share = max(_PAIRS_PER_STEP // np.count_nonzero(ends - first), 1)
+            taken = np.minimum(ends - first, share)
+            yield from self._near(np.repeat(rows, taken), rows[ranges(first, taken)])
+            first = first + taken
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundle the rows of each tile into a parcel, since Spark's cost lies in the number of rows."""
+
+    def as_numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        tiles, signature, *names = batch.columns
+        hashes = flat_bytes(signature)[0].view(np.int64).reshape(-1, SEEDS)
+        return tiles.to_numpy(), np.column_stack([hashes, *names])
+
+    for tiles, rows in gathered(map(as_numbers, batches), _ROWS_PER_PACKING):
+        order = np.argsort(tiles)
+        starts = run_starts(tiles[order])
+        parcels = _binary(rows.take(order, axis=0), np.append(starts, len(rows)) * rows[0].nbytes)
+        yield pa.record_batch({"tile": tiles[order[starts]], "parcel": parcels})
 
 
 def _search_tiles(
-    inner_masks: np.ndarray, radius: int, batches: Iterator[pa.RecordBatch]
+    depth: int, radius: int, labelled: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """All near pairs of different ``label`` in each tile; without labels, a forest of them."""
-    for rows in whole_groups(batches, "tile", _ROWS_PER_STEP):
-        nodes, tables = rows["node"].to_numpy(), rows["table"].to_numpy().astype(np.int64)
-        tiles, bits = (rows[name].to_numpy().view(np.uint64) for name in ("tile", "signature"))
-        labelled = "label" in rows.column_names
-        labels = rows["label"].to_numpy() if labelled else np.arange(len(nodes))
-        for masks in inner_masks.T:
-            for a, b in _near_pairs(scramble(bits & masks[tables] ^ tiles), bits, labels, radius):
-                needed = slice(None) if labelled else merge_trees(labels, a, b)
-                ends = np.sort([nodes[a[needed]], nodes[b[needed]]], axis=0)
-                yield pa.record_batch({"low": ends[0], "high": ends[1]})
+    """All near pairs of different label in each tile; without labels, a forest of them."""
+    width = SEEDS + 1 + labelled
+
+    def unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = flat_bytes(batch["parcel"])
+        tiles = batch["tile"].to_numpy().repeat(np.diff(offsets) // (8 * width))
+        rows = pa.FixedSizeListArray.from_arrays(data.view(np.int64), width)
+        return pa.record_batch({"tile": tiles, "row": rows})
+
+    for tiles in whole_groups(map(unpack, batches), "tile", _ROWS_PER_STEP):
+        rows = tiles["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        nodes, places = rows[:, SEEDS], np.arange(len(rows))
+        labels = (rows[:, -1] if labelled else places).copy()
+        search = _Search(rows[:, :SEEDS].astype(np.uint64), labels, radius)
+        lengths = np.diff(run_starts(tiles["tile"].to_numpy()), append=len(rows))
+        pairs, count = [], 0
+        for a, b in search.in_buckets(places, lengths, depth):
+            needed = slice(None) if labelled else merge_trees(labels, a, b)
+            pairs.append(np.sort([nodes[a[needed]], nodes[b[needed]]], axis=0))
+            if (count := count + pairs[-1].shape[1]) > _PAIRS_PER_STEP:
+                yield pa.record_batch(list(np.hstack(pairs)), ["low", "high"])
+                pairs, count = [], 0
+        if pairs:
+            yield pa.record_batch(list(np.hstack(pairs)), ["low", "high"])
+
+
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the pairs that repeat or close a cycle, since each bucket spans a cluster anew."""
+    for pairs in whole_groups(batches, "high", EDGES_PER_SWEEP):
+        nodes, ends = np.unique(np.stack(pairs.columns), return_inverse=True)
+        yield from pairs.take(merge_trees(np.arange(len(nodes)), *ends.reshape(2, -1))).to_batches()
 
 
 @dataclass(frozen=True)
 class HammingJoin:
-    """Finds signatures that differ in at most ``radius`` bits.
+    """Finds near signatures, which differ in at most ``radius`` of their 256 bits.
 
     A bucket of more than ``strip_rows`` rows is cut into strips, of which a task holds two at most.
     """
 
-    radius: int = 6
-    strip_rows: int = 250_000
+    radius: int = 56
+    strip_rows: int = 100_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radius < BITS // 4:
-            raise ValueError(f"The radius must lie between 0 and {BITS // 4 - 1} bits")
-
-    def _filed(self, nodes: DataFrame) -> tuple[DataFrame, list[int]]:
-        """A row for each node and ``table`` with its ``bucket``, and the tables' masks."""
-        buckets = min(2 * nodes.count() / self.strip_rows, 2 ** (BITS // 2))
-        agreeing = next(n for n in count(1) if 2 ** (BITS * n // (self.radius + n)) >= buckets)
-        masks = _block_masks(self.radius, agreeing)
-        signed = F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
-        bucket = F.xxhash64("table", F.col("signature").bitwiseAND(F.col("mask")))
-        rows = nodes.select("*", F.posexplode(signed).alias("table", "mask"))
-        return rows.withColumn("bucket", bucket).drop("mask"), masks
+        if not 0 <= self.radius < SEEDS * BLOCKS * 4:
+            raise ValueError("The radius must be less than half of a signature's bits")
+
+    def _filed(self, nodes: DataFrame) -> tuple[DataFrame, int]:
+        """A row for each node and ``bucket`` that it is in, and the number of seeds this took."""
+        rows, depth, typical = nodes.withColumn("bucket", F.lit(0)), 0, nodes.count()
+        while not depth or (2 * typical > self.strip_rows and depth + 1 < SEEDS):
+            blocks = F.lit(list(range(BLOCKS * depth + 1, BLOCKS * (depth + 1) + 1)))
+            value = F.substr("signature", F.col("block"), F.lit(1))
+            rows = rows.withColumn("block", F.explode(blocks))
+            rows = rows.withColumn("bucket", F.xxhash64("bucket", "block", value))
+            depth, typical = depth + 1, typical / 256
+        return rows.drop("block"), depth
 
     def _strips(self, rows: Column) -> Column:
         return F.ceil(rows / self.strip_rows)
 
-    def _search(self, rows: DataFrame, masks: list[int]) -> DataFrame:
-        inner = [_block_masks(self.radius, _INNER_BLOCKS, mask) for mask in masks]
-        search = partial(_search_tiles, np.array(inner, np.uint64), self.radius)
-        tiles = rows.repartition("tile").sortWithinPartitions("tile")
-        return tiles.mapInArrow(search, "low long, high long")
+    def _search(self, rows: DataFrame, depth: int) -> DataFrame:
+        search = partial(_search_tiles, depth, self.radius, "label" in rows.columns)
+        parcels = rows.mapInArrow(_pack, "tile long, parcel binary")
+        tiles = parcels.repartition("tile").sortWithinPartitions("tile")
+        return tiles.mapInArrow(search, "low long, high long").where("low < high")
 
     def spanning_pairs(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Just enough near pairs ``(low, high)`` to connect what all of them would connect.
@@ -154,25 +244,25 @@ class HammingJoin:
         The second table lists the nodes of buckets that were cut into strips. Pairs across strips
         are not tried here; they are left to :meth:`pairs_across`, once most have a common label.
         """
-        rows, masks = self._filed(nodes.select("node", "signature"))
+        rows, depth = self._filed(nodes.select("node", "signature"))
         sizes = rows.groupBy("bucket").agg(self._strips(F.count("*")).alias("strips"))
         hot, any_hot = materialize_and_count(sizes.where("strips > 1"))
         tile, crowded = F.col("bucket"), nodes.select("node").limit(0)
         if any_hot:
             rows = lookup(rows, hot, ["bucket"], "left", spread_by=["node"])
-            tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "table"), "strips"))
+            tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "bucket"), "strips"))
             crowded = materialize(rows.where("strips > 1").select("node").distinct())
-        rows = rows.select("node", "signature", "table", tile.alias("tile"))
         # A retried task may pick other pairs, so they are stored before any shuffle can mix tries.
-        found = materialize(self._search(rows, masks))
-        return materialize(found.distinct()), crowded
+        found = self._search(rows.select(tile.alias("tile"), "signature", "node"), depth)
+        by_end = materialize(found).repartition("high").sortWithinPartitions("high")
+        return materialize(by_end.mapInArrow(_thin, found.schema)), crowded
 
     def pairs_across(self, nodes: DataFrame) -> DataFrame:
         """Every near pair ``(low, high)`` of nodes that differ in ``label``.
 
         The commonest label of a bucket has strips of its own, which need not meet each other.
         """
-        rows, masks = self._filed(nodes.select("node", "signature", "label"))
+        rows, depth = self._filed(nodes.select("node", "signature", "label"))
         total, most = F.sum("count"), F.max("count")
         sizes = rows.groupBy("bucket", "label").count().groupBy("bucket").agg(
             total.alias("total"),
@@ -190,5 +280,4 @@ class HammingJoin:
         rows = rows.where(partners > 0)
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-        rows = rows.select("node", "signature", "label", "table", tile)
-        return self._search(rows, masks).distinct()
+        return self._search(rows.select(tile, "signature", "node", "label"), depth).distinct()

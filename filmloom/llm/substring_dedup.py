@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.base import bind
 from filmloom.llm.bwt import sorted_suffixes
-from filmloom.llm.corpus import ROW_KEY, map_texts, row_key, whole_text
+from filmloom.llm.corpus import ROW_KEY, row_key, small_arrow_batches, whole_text
 from filmloom.llm.text_arrays import flat_bytes, scramble
 from filmloom.scaling.batches import whole_groups
 from filmloom.scaling.joins import lookup, salted_join
@@ -143,7 +143,8 @@ class _Search:
             "offset int, lead int, length int"
         )
         cutter = partial(_cut_pieces, anchor_length, self.window)
-        cut = materialize(map_texts(texts, cutter, schema))
+        with small_arrow_batches(texts.sparkSession):
+            cut = materialize(texts.mapInArrow(cutter, schema))
         counts = cut.groupBy("anchor").agg(F.sum("copies").alias("total"))
         shared = materialize(counts.where("total > 1"))
         return salted_join(cut, shared, ["anchor"], _PLACE, "left_semi", row_count="total")

@@ -24,13 +24,28 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return (texts[part] for part in bounded_slices(byte_lengths(texts), limit))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], by: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of a text column as in :func:`text_slices`."""
     for batch in batches:
-        for part in bounded_slices(byte_lengths(batch[by]), SLICE_BYTES):
+        for part in bounded_slices(byte_lengths(batch[by]), limit):
             yield batch[part]
 
 
+def gathered(parts: Iterable[tuple], rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Tuples of equally long arrays, joined until they have ``rows`` rows; the last may not."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= rows:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, uncopied, and the offset of each text and of the end."""
     texts = texts.cast(pa.large_binary())

@@ -9,30 +9,45 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from filmloom.llm.edit_distance import within_edits
+from filmloom.llm.corpus import load
+from filmloom.llm.edit_distance import pairs_within_edits, within_edits
 from filmloom.llm.edit_join import EditJoin
 from filmloom.llm.line_dedup import fingerprints, remove_repeated_lines
-from filmloom.llm.simhash import HammingJoin
-from tests.comparing import values_of
+from filmloom.llm.simhash import HammingJoin, seeded
+from tests.comparing import rows_of, values_of
 from tests.llm.brute_force import edit_distance, groups_of
 from tests.llm.made_up import AWKWARD, LONG_TEXT, documents, edited, prose
 
+JOINS = [HammingJoin(), HammingJoin(strip_rows=8), EditJoin(), EditJoin(bucket_rows=8)]
+
 
 def words_of(line):
     return re.findall("[a-z0-9]+", line.lower())
 
 
 def signature_of(words):
-    votes = [(xxhash.xxh3_64_intdigest(word.encode()), min(len(word), 8)) for word in set(words)]
-    return sum((sum(w if h >> bit & 1 else -w for h, w in votes) > 0) << bit for bit in range(64))
+    weights = {xxhash.xxh3_64_intdigest(word.encode()): min(len(word), 4) for word in words}
+    signature = []
+    for seed in range(4):
+        votes = [*zip(seeded(np.array([*weights], np.uint64), seed).tolist(), weights.values())]
+        bits = [sum(w if h >> bit & 1 else -w for h, w in votes) > 0 for bit in range(64)]
+        signature += [np.packbits(bits[block::8])[0] for block in range(8)]
+    return bytes(signature)
+
 
+def are_near(a, b):
+    seeds = [[(x ^ y).bit_count() for x, y in zip(a[n:][:8], b[n:][:8])] for n in range(0, 32, 8)]
+    return sum(map(sum, seeds)) <= 56 and all(0 in seed and sum(seed) <= 18 for seed in seeds)
 
-def brute_force(texts, tolerance=Fraction(1, 5)):
+
+def brute_force(texts, tolerance=Fraction(1, 5), by_signature=False):
     lines = {(d, n): line for d, t in enumerate(texts) for n, line in enumerate(t.split("\n"))}
     words = {place: words_of(line) for place, line in lines.items() if words_of(line)}
+    signed = {place: signature_of(words[place]) for place in words if by_signature}
     links = [
         (a, b)
         for a, b in combinations(words, 2)
+        if not by_signature or are_near(signed[a], signed[b])
         if edit_distance(words[a], words[b]) <= tolerance * max(len(words[a]), len(words[b]))
     ]
     gone = set(words) - set(map(min, groups_of(words, links)))
@@ -50,24 +65,57 @@ def test_the_edit_check_agrees_with_the_full_table(block_rows):
         assert not within_edits(a, b, distance - 1, block_rows)
 
 
-def test_signatures_are_as_far_apart_as_plain_weighted_votes():
-    lines = [prose(size, size) + " again again" for size in (1, 2, 31, 32, 500)]
+def test_many_pairs_are_checked_like_one():
+    rng = random.Random(0)
+    pairs = [[rng.choices(range(4), k=rng.randint(1, 12)) for _ in "ab"] for _ in range(500)]
+    limits, sides = np.array(rng.choices(range(9), k=len(pairs))), list(zip(*pairs))
+    sizes = np.array([list(map(len, side)) for side in sides])
+    found = pairs_within_edits(np.concatenate([*sides[0], *sides[1]]), sizes, limits)
+    assert list(found) == [edit_distance(*pair) <= limit for pair, limit in zip(pairs, limits)]
+
+
+def test_signatures_are_plain_weighted_votes():
+    lines = [prose(size, size) + " again again" for size in (1, 2, 62, 63, 500)]
     found = fingerprints(pa.array(["...", *lines]))
     assert list(found["index"]) == [1, 2, 3, 4, 5]
-    plain = [signature_of(words_of(line)) for line in lines]
-    pairs = zip(found["signature"].view(np.uint64).tolist(), plain)
-    for (a, plain_a), (b, plain_b) in combinations(pairs, 2):
-        assert (a ^ b).bit_count() == (plain_a ^ plain_b).bit_count()
+    assert found["signature"].to_pylist() == [signature_of(words_of(line)) for line in lines]
+
+
+def flipped(rng, signature, bits):
+    return (signature ^ sum(1 << bit for bit in rng.sample(range(256), bits))).to_bytes(32)
 
 
 def test_a_dense_cluster_is_spanned_without_listing_its_pairs(table):
     rng = random.Random(0)
-    rows = [(n, sum(1 << bit for bit in rng.sample(range(63), 3))) for n in range(20_000)]
-    pairs, crowded = HammingJoin().spanning_pairs(table(rows, "node long, signature long"))
+    rows = [(n, flipped(rng, 0, 6)) for n in range(20_000)]
+    pairs, crowded = HammingJoin().spanning_pairs(table(rows, "node long, signature binary"))
     assert len(rows) - 1 <= pairs.count() < 7 * len(rows) and crowded.isEmpty()
 
 
-@pytest.mark.parametrize("join", [EditJoin(), EditJoin(bucket_rows=8)])
+@pytest.mark.parametrize("join", [HammingJoin(), HammingJoin(strip_rows=40)])
+def test_the_near_pairs_do_not_depend_on_how_buckets_are_split(table, join):
+    rng = random.Random(3)
+    centres = [rng.getrandbits(256) for _ in range(20)]
+    rows = [(n, flipped(rng, rng.choice(centres), rng.randrange(45)), n % 50) for n in range(200)]
+    rows += [(n, flipped(rng, centres[0], 3), n % 40 // 39) for n in range(200, 500)]
+    found = join.pairs_across(table(rows, "node long, signature binary, label long"))
+    apart = ((a, b) for a, b in combinations(rows, 2) if a[2] != b[2])
+    assert rows_of(found) == [(a[0], b[0]) for a, b in apart if are_near(a[1], b[1])]
+
+
+def test_signatures_find_nine_tenths_of_the_near_lines_of_the_sample(spark, sample_dir):
+    docs = load(spark, sample_dir, "documents")
+    lines = pa.array([line for row in docs.collect() for line in row.text.split("\n")])
+    digests = fingerprints(lines)["digest"]
+    equal = len(digests) - len(set(digests))
+    found, due = (
+        sum(values_of(remove_repeated_lines(docs, join=join, count_as="n"), "n", "doc_id")) - equal
+        for join in (HammingJoin(), EditJoin())
+    )
+    assert 0 < 0.9 * due <= found <= due
+
+
+@pytest.mark.parametrize("join", JOINS)
 def test_groups_of_near_lines_match_brute_force(corpus, no_broadcasts, join):
     rng, lines = random.Random(1), ["", "---", "Yes.", "yes", "No"] * 3
     for size in (4, 5, 9, 20, 60):
@@ -78,15 +126,15 @@ def test_groups_of_near_lines_match_brute_force(corpus, no_broadcasts, join):
         lines += [edited(backwards, rng.random(), n % 2) for n in range(6)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[n : n + 3]) for n in range(0, len(lines), 3)]
-    result = remove_repeated_lines(corpus(texts), join=join)
-    assert values_of(result, "text", "doc_id") == brute_force(texts)
+    result, by_signature = remove_repeated_lines(corpus(texts), join=join), join in JOINS[:2]
+    assert values_of(result, "text", "doc_id") == brute_force(texts, by_signature=by_signature)
 
 
-def test_a_similar_line_goes_however_far_its_signature_is(corpus):
+def test_the_exact_join_takes_a_similar_line_however_far_its_signature_is(corpus):
     words = prose("far", 40).split()
     changed = [prose(n, 1) if n % 5 == 2 else word for n, word in enumerate(words)]
-    assert (signature_of(words) ^ signature_of(changed)).bit_count() > 6
-    result = remove_repeated_lines(corpus([" ".join(words), " ".join(changed)]))
+    assert not are_near(signature_of(words), signature_of(changed))
+    result = remove_repeated_lines(corpus(map(" ".join, (words, changed))), join=EditJoin())
     assert values_of(result, "text", "doc_id") == [" ".join(words), ""]
 
 
@@ -97,7 +145,7 @@ def test_lone_pairs_around_the_threshold_match_brute_force(corpus, similarity):
         size = rng.randint(1, 22)
         base = " ".join(rng.choices(prose(n, size).split(), k=size))
         texts += [base, edited(base, n, int(tolerance * size) + n % 2)]
-    result = remove_repeated_lines(corpus(texts), float(similarity))
+    result = remove_repeated_lines(corpus(texts), float(similarity), EditJoin())
     assert values_of(result, "text", "doc_id") == brute_force(texts, tolerance)
 
 
@@ -114,3 +162,9 @@ def test_awkward_rows_keep_their_columns_and_one_occurrence_of_each_line(spark):
 @pytest.mark.parametrize("texts", [[], ["", None, "..."]])
 def test_a_table_without_words_is_left_as_it_is(corpus, texts):
     assert values_of(remove_repeated_lines(corpus(texts)), "text", "doc_id") == texts
+
+
+def test_the_count_replaces_a_column_of_its_name_and_the_session_is_left_as_it_was(spark):
+    result = remove_repeated_lines(documents(spark, [(1, "yes\nYes!")]), count_as="count")
+    assert rows_of(result, "text", "count") == [("yes", 1)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
