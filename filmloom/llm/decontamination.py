@@ -3,10 +3,10 @@
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
 phrase is ``window`` consecutive words of a benchmark item, or all words of a shorter item.
 
-The index is partitioned by document: each task stores the postings of its own documents, sorted by
-term, so building it shuffles nothing and a frequent word is no hot key. A search starts from the
-list of each phrase's rarest term, intersects it with that of the second rarest, and reads the
-other lists only in the documents that are left. Everything here is built-in Spark expressions.
+The index is partitioned by document: each task stores the postings of its own documents, so
+building it shuffles nothing and a frequent word is no hot key. A search starts from the list of
+each phrase's rarest term, intersects it with that of the second rarest, and reads the other lists
+only in the documents that are left. Everything here is built-in Spark expressions.
 """
 
 from dataclasses import dataclass
@@ -64,15 +64,20 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, output: Output | None = None) -> "PositionalIndex":
-        """Index every word of every text, in ``output`` if the index is to outlive the job."""
+        """Index every word of every text, in ``output`` if the index is to outlive the job.
+
+        Such an index is sorted by term, which makes it smaller and quicker to search again. For a
+        single search the sort would cost more time and memory than it saves.
+        """
         placed = F.posexplode(_words(F.col("text"))).alias("position", "word")
         postings = (
             keyed_texts(docs)
             .select(*ROW_KEY, placed)
             .select(F.xxhash64("word").alias("term"), *_POSTING)
-            .sortWithinPartitions("term")
         )
-        return cls(materialize(postings) if output is None else write_table(postings, output))
+        if output is None:
+            return cls(materialize(postings))
+        return cls(write_table(postings.sortWithinPartitions("term"), output))
 
     @classmethod
     def read(cls, output: Output) -> "PositionalIndex":
@@ -213,7 +218,11 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows in which no phrase of the benchmark occurs, with all their columns."""
+    """The rows in which no phrase of the benchmark occurs, with all their columns.
+
+    Null and empty texts stay. Each row is judged by its own text, so ids may be null or repeat, and
+    repeated rows stay or go together. An empty table stays empty, and an empty benchmark keeps all.
+    """
     matched = materialize_result(
         lambda: PositionalIndex.build(docs).search(items, window, slop).select(ROW_KEY).distinct()
     )

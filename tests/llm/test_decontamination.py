@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from filmloom.llm.decontamination import PositionalIndex, find_contamination
+from filmloom.llm.decontamination import PositionalIndex, drop_contaminated, find_contamination
 from tests.comparing import rows_of
 from tests.llm.made_up import AWKWARD, LONG_TEXT, documents, prose
 
@@ -60,3 +60,9 @@ def test_a_stored_index_gives_phrase_and_proximity_matches(corpus, table, output
 def test_without_items_every_document_is_clean(corpus, table):
     result = find_contamination(corpus(["some words"]), table([], ITEMS))
     assert rows_of(result) == [(0, 2, 0, [], [], False)]
+
+
+def test_an_empty_corpus_gives_no_rows(corpus, table):
+    nothing, items = corpus([]), table([(1, "some words")], ITEMS)
+    assert find_contamination(nothing, items).isEmpty()
+    assert drop_contaminated(nothing, items).isEmpty()

@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from filmloom.llm import queries, queries_sql
-from filmloom.llm.corpus import load, map_texts
+from filmloom.llm.corpus import load, small_arrow_batches
 from filmloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.llm.made_up import AWKWARD, documents, edited, prose
@@ -70,7 +70,8 @@ def test_tasks_get_whole_texts_in_small_batches(spark):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
 
     texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
-    assert max(rows_of(map_texts(texts, sizes, "size long"))) < (3 << 20,)
+    with small_arrow_batches(spark):
+        assert max(rows_of(texts.mapInArrow(sizes, "size long"))) < (3 << 20,)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
