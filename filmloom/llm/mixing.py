@@ -158,17 +158,21 @@ def mix_sources(
     from the source before it) and ``progress`` (the share of the quota drawn before its block).
 
     Documents are never cut, so each source ends short of its quota by less than one document. The
-    draw depends on the seed but not on partitioning. Rows whose token count is null or not positive
-    are never drawn, repeated rows count as separate documents, and an empty table stays empty.
+    draw depends on the seed but not on partitioning: ties in id go by a hash of the text, and only
+    rows equal in id, text and token count are interchangeable. Such repeated rows count as separate
+    documents. Rows whose token count is null or not positive are never drawn, and an empty table
+    stays empty.
     """
     tokens = word_count() if tokens is None else tokens
     n_tokens = F.greatest(tokens.cast("bigint"), F.lit(0)).alias("n_tokens")
-    sized = materialize(docs.select("doc_id", "source", _source_key(), n_tokens))
+    name = F.xxhash64("doc_id", *{"text"}.intersection(docs.columns)).alias("name")
+    drawn_by = [_source_key(), n_tokens, name]
+    sized = materialize(docs.select("source", *drawn_by))
     weights = source_weights(sized, recipe, F.col("n_tokens"))
     weights = materialize(weights.select(_source_key(), "*").drop("source"))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("ticket", F.xxhash64(F.lit(recipe.seed), "doc_id", "n_tokens"))
+        rows = rows.withColumn("ticket", F.xxhash64(F.lit(recipe.seed), "name", "n_tokens"))
         block = F.pmod("ticket", F.ceil(F.col("source_tokens") / recipe.block_tokens))
         weighted = lookup(rows, weights, ["source_key"], spread_by=["ticket"])
         return weighted.withColumn("block", block)
@@ -176,7 +180,7 @@ def mix_sources(
     blocks = in_blocks(sized).groupBy(*_BLOCK, "source_tokens", "quota")
     visits = _permute_blocks(blocks.agg(F.sum("n_tokens").alias("block_tokens")), recipe.seed)
     drawn = (
-        in_blocks(packed(docs, F.col("doc_id"), _source_key(), n_tokens))
+        in_blocks(packed(docs, *drawn_by))
         .withColumn("within_block", _tokens_before(F.col("n_tokens"), _BLOCK, "ticket"))
         .join(visits, _BLOCK)
         .withColumn("source_offset", F.col("block_offset") + F.col("within_block"))

@@ -4,6 +4,8 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_
 (``doc_id``, ``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``) as Parquet.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,14 @@ from filmloom.llm.line_dedup import remove_repeated_lines
 from filmloom.llm.substring_dedup import remove_repeated_passages
 from filmloom.llm.toxicity import ToxicityModel
 
+logger = logging.getLogger(__name__)
+
 SECRET_SETTING = "spark.filmloom.pseudonyms.secret"
 # Anyone can undo pseudonyms made with this secret, so it only suits sample data.
 SAMPLE_SECRET = "sample data only"
 DECISION_THRESHOLD = 0.7
+# Nearly equal weights, unless that would read a source more than twice.
+BALANCED_MIX = mixing.Recipe(target_entropy=0.9999, max_epochs=2)
 
 
 def _classify(
@@ -30,7 +36,10 @@ def _classify(
     folds: int,
     held_out_fold: int,
 ) -> DataFrame:
-    """Fit a classifier without the labels of one fold of the ids, and score every document."""
+    """Fit a classifier without the labels of one fold of the ids, and score every document.
+
+    A null id is in no fold, so it is not ``held_out``. Repeated rows get equal scores.
+    """
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     held_out = fold.eqNullSafe(held_out_fold)
@@ -40,9 +49,9 @@ def _classify(
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of a training mix as large as the corpus: one row per draw of a document."""
+    """The manifest of a balanced mix as large as the corpus: one row per draw of a document."""
     docs = load(spark, data_dir, "documents")
-    return mixing.mix_sources(docs).drop("text")
+    return mixing.mix_sources(docs, BALANCED_MIX).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +111,8 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many of each kind it got."""
     secret = spark.conf.get(SECRET_SETTING, SAMPLE_SECRET)
+    if secret == SAMPLE_SECRET:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms", SECRET_SETTING)
     docs = pseudonyms.pseudonymise(load(spark, data_dir, "documents"), secret)
     total = F.size("replaced").cast("bigint")
     by_kind = (

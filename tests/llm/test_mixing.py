@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.llm import queries
+from filmloom.llm.corpus import load
 from filmloom.llm.mixing import TRAINING_ORDER, Recipe, mix_sources, source_weights
 from tests.comparing import rows_of
 from tests.llm.made_up import AWKWARD, documents
@@ -60,3 +62,29 @@ def test_at_their_own_proportions_awkward_rows_with_words_are_drawn_once(spark):
 def test_an_impossible_recipe_is_refused():
     with pytest.raises(ValueError):
         Recipe(target_entropy=1.5)
+
+
+def test_rows_tied_in_id_and_length_keep_their_places_in_any_order(spark):
+    rows = [(3, f"text number {n}") for n in range(12)]
+    forward, backward = (mix_sources(documents(spark, given)) for given in (rows, rows[::-1]))
+    assert rows_of(forward, "source_offset", "text") == rows_of(backward, "source_offset", "text")
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    assert mix_sources(documents(spark, [])).isEmpty()
+
+
+def test_the_ready_made_mix_has_the_weights_of_a_plain_bisection(spark, sample_dir):
+    tokens = Counter()
+    for row in load(spark, sample_dir, "documents").collect():
+        tokens[row.source] += len(row.text.encode().split())
+    sizes, low, high = np.array(list(tokens.values())), 0.0, 1.0
+    for _ in range(40):
+        weights = sizes ** (middle := (low + high) / 2) / (sizes**middle).sum()
+        entropy = -weights @ np.log(weights) / np.log(len(sizes))
+        too_flat = entropy > 0.9999 or max(weights * sizes.sum() / sizes) > 2
+        low, high = (middle, high) if too_flat else (low, middle)
+    drawn = queries.temperature_mix(spark, sample_dir).collect()
+    assert drawn[0].exponent == pytest.approx(high) and high < 1
+    assert {row.source: row.weight for row in drawn} == pytest.approx(dict(zip(tokens, weights)))
+    assert max(row.epoch for row in drawn) == 1
