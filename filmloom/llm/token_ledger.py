@@ -6,7 +6,7 @@ never counted again. Changes are summed in the tasks that read them, so a huge s
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,8 @@ _COMMIT_NAME = re.compile(rf"([0-9]+)-batch-({_BATCH_ID})")
 def count_documents(docs: DataFrame, vocabularies: Sequence[Tokenizer]) -> DataFrame:
     """``doc_id``, the keys and the measures, for every row and tokenizer.
 
-    A null text is a document without tokens or bytes, and repeated rows each count. Store this
-    table to delete or revise documents later without their old texts.
+    A null text is a document without tokens or bytes, repeated rows each count, and an empty table
+    stays empty. Store the result to delete or revise documents later without their old texts.
     """
     counted = docs.select(
         "doc_id",
@@ -56,6 +56,24 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes(before).union(inserts(after))
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Documents that enter the corpus, leave it, or both. A revised one does both."""
+
+    batch_id: int | str
+    added: DataFrame | None = None
+    removed: DataFrame | None = None
+
+    def changes(self, vocabularies: Sequence[Tokenizer]) -> DataFrame:
+        """The signed counts of the documents."""
+        if self.removed is None:
+            return inserts(count_documents(self.added, vocabularies))
+        before = count_documents(self.removed, vocabularies)
+        if self.added is None:
+            return deletes(before)
+        return revisions(before, count_documents(self.added, vocabularies))
+
+
 @dataclass(frozen=True)
 class TokenLedger:
     """A folder with the totals after each batch, named by sequence number and batch id.
@@ -104,3 +122,9 @@ class TokenLedger:
         number = int(attempts[-1][1]) + 1 if attempts else 1
         marking_writer(totals).parquet(f"{self.path}/{number:06d}-batch-{batch_id}")
         return True
+
+    def apply(self, batches: Iterable[Batch], vocabularies: Sequence[Tokenizer]) -> DataFrame:
+        """Count and commit each batch of documents that is not in yet, and return the totals."""
+        for batch in batches:
+            self.commit(batch.changes(vocabularies), batch.batch_id)
+        return self.totals()

@@ -2,9 +2,10 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -15,14 +16,18 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.text import WHITE_SPACE
 from filmloom.llm.corpus import valid_text
 from filmloom.llm.text_arrays import flat_bytes, from_flat_bytes, text_slices
 from filmloom.sources import files
 
 # How byte-level BPE vocabularies in the GPT-2 style split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The matcher overflows on a million blanks in a row, so they are taken half a million at a time.
-_SAFE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!", r"\s{1,500000}(?!")
+# That pattern's matcher overflows on a million blanks, so long runs are split off by the same rule.
+_MANY_BLANKS = 10_000
+_BLANK_RUN = re.compile(
+    f"(?<![{WHITE_SPACE}])([{WHITE_SPACE}]{{{_MANY_BLANKS},}})(?![^{WHITE_SPACE}])"
+)
 # The bytes with which a white space character can start in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _BYTES_PER_STEP = 8 << 20
@@ -38,9 +43,19 @@ def _rank_file_counter(content: bytes) -> Counter:
     """Encodes each distinct word once, since the pattern always splits before a word's space."""
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=_SAFE_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return encoding.encode_ordinary
+
+    encode = encoder(SPLIT_PATTERN)
+
+    def count_word(word: str) -> int:
+        if len(word) < _MANY_BLANKS:
+            return len(encode(word))
+        parts = enumerate(_BLANK_RUN.split(word))
+        return sum(len(encoder(r"\s+")(part) if n % 2 else encode(part)) for n, part in parts)
 
     def count(texts: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(texts)
@@ -49,7 +64,7 @@ def _rank_file_counter(content: bytes) -> Counter:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = from_flat_bytes(data, cuts).dictionary_encode()
-        tokens = _each(lambda word: len(encoding.encode_ordinary(word)), words.dictionary)
+        tokens = _each(count_word, words.dictionary)
         running = np.append(0, np.cumsum(tokens[words.indices.to_numpy()]))
         return np.diff(running[np.searchsorted(cuts, offsets)])
 

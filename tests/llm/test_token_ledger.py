@@ -11,7 +11,14 @@ import tokenizers
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from filmloom.llm.token_ledger import TokenLedger, count_documents, deletes, inserts, revisions
+from filmloom.llm.token_ledger import (
+    Batch,
+    TokenLedger,
+    count_documents,
+    deletes,
+    inserts,
+    revisions,
+)
 from filmloom.llm.tokenizing import SPLIT_PATTERN, Tokenizer
 from tests.comparing import rows_of
 from tests.llm.made_up import AWKWARD, documents
@@ -35,10 +42,14 @@ def counts(table):
     return lambda *rows: table([(*keys, "v1", 1, n, 4 * n) for *keys, n in rows], COUNTS)
 
 
-def test_counts_equal_those_of_encoding_each_whole_text(spark, paths):
+@pytest.fixture
+def ranked(paths):
     lines = map(bytes.split, Path(paths[0]).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    ranked = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_counts_equal_those_of_encoding_each_whole_text(spark, paths, ranked):
     merged = tokenizers.Tokenizer.from_file(paths[1])
     merged.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_file=paths[2])
@@ -62,6 +73,25 @@ def test_millions_of_blanks_in_a_row_are_counted(spark, paths):
     assert list(count(pa.array([" " * 2_000_000 + "x", "\n" * 2_000_000]))) == [2_000_000, 10**6]
 
 
+def test_long_runs_of_blanks_count_as_the_tokenizer_counts_them(spark, paths, ranked):
+    texts = ["\t" + "\n" * 600_000, "a" + "\n" * 20_002 + "b" + "\xa0\n" * 9_000 + " c\n\n"]
+    count = Tokenizer.read(spark, paths[0]).loader()()
+    assert list(count(pa.array(texts))) == [len(ranked.encode_ordinary(text)) for text in texts]
+
+
+def test_batches_of_documents_leave_the_totals_of_the_final_texts(spark, ledger, paths, ranked):
+    draft, final, stray = [(3, "a draft")], [(3, "the final text")], [(4, "sent by mistake")]
+    batches = [
+        Batch(1, added=documents(spark, AWKWARD + draft + stray)),
+        Batch(2, added=documents(spark, final), removed=documents(spark, draft)),
+        Batch(3, removed=documents(spark, stray)),
+    ]
+    totals, expected = ledger.apply(batches * 2, [Tokenizer.read(spark, paths[0])]), Counter()
+    for row in documents(spark, AWKWARD + final).collect():
+        expected[row.source] += len(ranked.encode_ordinary(row.text or ""))
+    assert dict(totals.select("source", "n_tokens").collect()) == expected
+
+
 def test_an_empty_batch_commits_and_leaves_no_totals(spark, ledger, paths):
     nothing = count_documents(documents(spark, []), [Tokenizer.read(spark, paths[0])])
     assert ledger.totals().isEmpty() and ledger.commit(inserts(nothing), 0)
