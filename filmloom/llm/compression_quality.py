@@ -78,7 +78,8 @@ class CompressionClassifier:
     ) -> "CompressionClassifier":
         """Fit on a sample, within ``bound``, of ``labels``: ``doc_id`` and ``label`` (1 is good).
 
-        Without texts of both labels, every score is the smoothed base rate.
+        A repeated row or text is learnt once, and a text with both labels once under each. Without
+        texts of both labels, as from empty tables, every score is the smoothed base rate.
         """
         return cls.from_sample(Sample.draw(docs, labels, bound), dictionary_bytes)
 

@@ -39,9 +39,7 @@ _MEASURES = 4
 _VIEWS = (slice(0, 1), slice(0, 3), slice(3, 4))
 _FOLDS = 3
 _PASSES = 3
-_SENTENCES_PER_PASS = 1500
 _DISGUISES = 4
-_MODEL_SENTENCES = 500
 # A word is taken for an insult worth disguising if it is in this share of the toxic sentences.
 _COMMON = 0.02
 _PENALTY = 0.3
@@ -52,6 +50,19 @@ _OVERLONG = re.compile(rf"\S{{{WORD_LETTERS}}}", re.ASCII)
 _NEEDS_RESPACING = rf"(?:^|\s)(?:[\pL\pN] ){{3}}[\pL\pN](?:[^\pL\pN]|$)|\S{{{WORD_LETTERS}}}"
 
 
+@dataclass(frozen=True)
+class SentenceBound:
+    """How many of the sampled texts' sentences a machine is fitted on. Scoring reads them all.
+
+    Besides the worst of each toxic text, up to ``striking`` others are taken as toxic, and up to
+    ``disguised`` of all those are also respelt. Each pass adds ``clean_per_pass`` clean ones.
+    """
+
+    striking: int = 3000
+    disguised: int = 500
+    clean_per_pass: int = 1500
+
+
 def _respaced(texts: pa.Array) -> pa.Array:
     """Close up words that are spelt out with spaces, and break up endless ones."""
     unusual = pc.match_substring_regex(texts, _NEEDS_RESPACING)
@@ -167,16 +178,24 @@ def _highest(items: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
 
 
 def _witnesses(
-    sentences: _Sentences, margins: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
+    sentences: _Sentences,
+    margins: np.ndarray,
+    in_toxic: np.ndarray,
+    in_clean: np.ndarray,
+    bound: SentenceBound,
 ) -> np.ndarray:
     """The sentences taken as toxic: each toxic text's worst, and any that stand out."""
     worst, _ = sentences.worst(margins, 1)
     striking = np.flatnonzero(in_toxic & (margins > np.quantile(margins[in_clean], 0.999)))
-    return np.union1d(worst[in_toxic[worst]], striking[: 2 * _SENTENCES_PER_PASS])
+    return np.union1d(worst[in_toxic[worst]], striking[: bound.striking])
 
 
 def _virtual_examples(
-    sentences: _Sentences, clean: np.ndarray, witnesses: np.ndarray, landmarks: Landmarks
+    sentences: _Sentences,
+    clean: np.ndarray,
+    witnesses: np.ndarray,
+    landmarks: Landmarks,
+    bound: SentenceBound,
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Kernel rows of more clean and more toxic sentences, made from those with a common insult.
 
@@ -188,7 +207,7 @@ def _virtual_examples(
         for side in (clean, witnesses)
     )
     insults = (bad >= _COMMON * len(witnesses)) & (bad > 2 * (fine + 1))
-    models = witnesses[sentences.totals(1.0 * insults)[witnesses] > 0][:_MODEL_SENTENCES]
+    models = witnesses[sentences.totals(1.0 * insults)[witnesses] > 0][: bound.disguised]
     if not len(models):
         return [], []
     rng = np.random.default_rng(0)
@@ -205,7 +224,11 @@ def _virtual_examples(
 
 
 def _fit_machines(
-    sentences: _Sentences, toxic: np.ndarray, training: np.ndarray, landmark_count: int
+    sentences: _Sentences,
+    toxic: np.ndarray,
+    training: np.ndarray,
+    landmark_count: int,
+    bound: SentenceBound,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A plain and a wary machine for each row of ``training``: coefficients, bias and word scores.
 
@@ -230,9 +253,9 @@ def _fit_machines(
         coefficients[:] = 0
         for fold in np.flatnonzero(in_toxic.any(axis=1) & in_clean.any(axis=1)):
             margins = sentences.totals(scores[fold])
-            witnesses = _witnesses(sentences, margins, in_toxic[fold], in_clean[fold])
+            witnesses = _witnesses(sentences, margins, in_toxic[fold], in_clean[fold], bound)
             untried = np.flatnonzero(in_clean[fold] & ~hard[fold])
-            hard[fold, _highest(untried, margins, _SENTENCES_PER_PASS)] = True
+            hard[fold, _highest(untried, margins, bound.clean_per_pass)] = True
             clean = np.flatnonzero(hard[fold])
             chosen = np.union1d(
                 worst_words(witnesses, suspicion[fold]), worst_words(clean, scores[fold])
@@ -241,7 +264,7 @@ def _fit_machines(
             fine, bad = ([sentences.kernel(side, landmarks)] for side in (clean, witnesses))
             lessons, whitening = [(fine, bad)], landmarks.whitening()
             if not passes_left:
-                halves, disguises = _virtual_examples(sentences, clean, witnesses, landmarks)
+                halves, disguises = _virtual_examples(sentences, clean, witnesses, landmarks, bound)
                 lessons.append((fine + halves, bad + disguises))
             for machine, (fine, bad) in enumerate(lessons):
                 features = np.concatenate(fine + bad) @ whitening
@@ -288,19 +311,24 @@ class ToxicityModel:
         labels: DataFrame,
         bound: SampleBound = SampleBound(),
         landmarks: int = LANDMARKS,
+        sentence_bound: SentenceBound = SentenceBound(),
     ) -> "ToxicityModel":
         """Fit on a sample, within ``bound``, of ``labels``: ``doc_id`` and ``label`` (1 is toxic).
 
-        Without texts of both labels, every score is the smoothed base rate.
+        A repeated row or text is learnt once, and a text with both labels once under each. Without
+        texts of both labels, as from empty tables, every score is the smoothed base rate.
         """
-        return cls.from_sample(Sample.draw(docs, labels, bound), landmarks)
+        return cls.from_sample(Sample.draw(docs, labels, bound), landmarks, sentence_bound)
 
     @classmethod
-    def from_sample(cls, sample: Sample, landmarks: int = LANDMARKS) -> "ToxicityModel":
+    def from_sample(
+        cls, sample: Sample, landmarks: int = LANDMARKS, bound: SentenceBound = SentenceBound()
+    ) -> "ToxicityModel":
         """The mean of three fits, calibrated on the third of the texts that each lacked."""
         sentences = _Sentences.of(sample.texts)
         training = sample.folds(_FOLDS) != np.arange(_FOLDS)[:, None]
-        coefficients, biases, scores = _fit_machines(sentences, sample.labels, training, landmarks)
+        machines = _fit_machines(sentences, sample.labels, training, landmarks, bound)
+        coefficients, biases, scores = machines
         measures = np.zeros((len(sample.texts), _MEASURES))
         for seen, bias, word_scores in zip(training, biases, scores):
             measures[~seen] = sentences.measures(word_scores, bias)[~seen]
