@@ -6,8 +6,9 @@ equal anchors. Texts are cut into overlapping pieces whose windows share an anch
 of an anchor are sorted in one collection by :mod:`filmloom.llm.bwt`, where equal windows become
 neighbours. The substring that they all share is shortened to its hash first, which saves rounds.
 
-A piece with an anchor of its own cannot repeat, and equal pieces are sorted once. The pieces of an
-anchor too common for one collection are cut again with longer anchors, at last the whole window.
+A piece with an anchor of its own cannot repeat. All others are sorted, and two of any equal pieces
+stand for them all, so every span comes from the common prefixes. The pieces of an anchor too common
+for one collection are cut again with longer anchors, at last the whole window.
 """
 
 import math
@@ -26,7 +27,7 @@ from filmloom.functions.base import bind
 from filmloom.llm.bwt import sorted_suffixes
 from filmloom.llm.corpus import ROW_KEY, row_key, small_arrow_batches, whole_text
 from filmloom.llm.text_arrays import flat_bytes, scramble
-from filmloom.scaling.batches import whole_groups
+from filmloom.scaling.batches import ranges, whole_groups
 from filmloom.scaling.joins import lookup, salted_join
 from filmloom.session import shuffle_partitions
 from filmloom.sources.files import full_uri
@@ -95,11 +96,17 @@ def _cut_pieces(
 def _sort_collections(
     window: int, shortened: int, size: int, work_dir: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that have an equal, in pieces that occur only once themselves.
+    """The runs of windows that have an equal, in distinct pieces with their number of ``copies``.
 
     In the pieces as they come here, a window is ``shortened`` bytes long.
     """
-    for pieces in whole_groups(batches, "anchor", size):
+
+    def with_second_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        times = np.minimum(pieces["copies"].to_numpy(), 2)
+        doubled = pieces.take(np.arange(len(pieces)).repeat(times))
+        return doubled.append_column("copy", pa.array(ranges(0, times)))
+
+    for pieces in whole_groups(map(with_second_copies, batches), "anchor", size):
         data, offsets = flat_bytes(pieces["text"].combine_chunks())
         repeated, above = np.zeros(len(data) + 1, bool), 0
         for chunk in sorted_suffixes(data, offsets, shortened, work_dir):
@@ -112,8 +119,9 @@ def _sort_collections(
             **{name: pieces[name].to_numpy()[owner] for name in _PIECE},
             "start": (starts - offsets[owner]).astype(np.int32),
             "end": (stops - offsets[owner] + window - 1).astype(np.int32),
+            "total": pieces["copies"].to_numpy()[owner],
         })
-        yield spans.filter(pieces["copies"].to_numpy()[owner] == 1)
+        yield spans.filter(pieces["copy"].to_numpy()[owner] == 0)
 
 
 def _fetch_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -160,27 +168,27 @@ class _Search:
         return (
             pieces.withColumn("text", text)
             .repartition(tasks, "anchor")
+            .dropDuplicates(_PIECE)
             .sortWithinPartitions("anchor")
-            .mapInArrow(sort, "anchor long, digest long, start int, end int")
+            .mapInArrow(sort, "anchor long, digest long, start int, end int, total long")
         )
 
-    def _partly_repeated(
+    def _repeats(
         self, texts: DataFrame, pieces: DataFrame, anchor_lengths: Sequence[int]
     ) -> DataFrame:
-        """The ``start`` and ``end`` of repeats in those distinct pieces that have no exact copy."""
-        sizes = F.count("*").alias("rivals"), F.min("copies").alias("fewest")
-        groups = pieces.groupBy("anchor").agg(*sizes)
-        groups = materialize(groups.where("rivals > 1 AND fewest = 1"))
-        contested = salted_join(pieces, groups, ["anchor"], ["digest"], row_count="rivals")
-        hot = F.col("rivals") > self.collection_pieces
+        """The ``start`` and ``end`` of repeats in distinct pieces, and their ``total`` copies."""
+        hot = F.col("rivals").isNotNull() & (len(anchor_lengths) > 1)
+        groups = pieces.groupBy("anchor").agg(F.count("*").alias("rivals"))
+        crowds = materialize(groups.where(F.col("rivals") > self.collection_pieces))
+        contested = lookup(pieces, crowds, ["anchor"], "left", ["digest"], row_count="rivals")
         contested, count, hot_count = materialize_and_count(contested, hot)
         ordinary = _fetch_pieces(texts, contested.where(~hot))
         found = self._sort(ordinary, count - hot_count, anchor_lengths[0])
         if not hot_count:
             return found
         crowd = _fetch_pieces(texts, contested.where(hot)).toDF(*ROW_KEY, "copies", "text", "lead")
-        finer = self.spans(materialize(crowd), anchor_lengths[1:]).toDF(*found.columns)
-        return found.union(finer.join(contested.where("copies = 1"), _PIECE, "left_semi"))
+        finer = self.spans(materialize(crowd), anchor_lengths[1:]).toDF(*_PIECE, "start", "end")
+        return found.union(finer.join(contested.where(hot).select(*_PIECE, "copies"), _PIECE))
 
     def spans(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """The byte range ``start`` to ``end`` of each run of repeated windows within a piece.
@@ -192,11 +200,7 @@ class _Search:
             occurrences.groupBy(*_PIECE, "lead", "length")
             .agg(F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in _PLACE))
         )
-        found = pieces.where("copies > 1").select(*_PIECE, F.lit(0), "length", "copies")
-        if anchor_lengths[0] < self.window:
-            partly = self._partly_repeated(texts, pieces, anchor_lengths)
-            found = found.union(partly.withColumn("copies", F.lit(1)))
-        found = materialize(found.toDF(*_PIECE, "start", "end", "total"))
+        found = materialize(self._repeats(texts, pieces, anchor_lengths))
         placed = salted_join(occurrences, found, _PIECE, _PLACE, row_count="total")
         ends = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))
         return placed.select(*ROW_KEY, *ends)
@@ -226,8 +230,8 @@ def remove_repeated_passages(
     A byte of the UTF-8 text goes if it lies in a string of ``min_length`` bytes that also starts
     anywhere else, in the same text or another. All occurrences go, and matches never cross texts.
     Spans are maximal, count from 0 and exclude their ``end``. They may cut a character in two, so
-    ``kept`` is binary. A null text is empty, repeated rows are copies of each other, and ids may be
-    null or repeat.
+    ``kept`` is binary. A null text is empty, repeated rows are copies of each other, ids may be
+    null or repeat, and an empty table gives no rows.
 
     Tasks keep their round files under ``work_dir``, by default the shared checkpoint folder.
     """

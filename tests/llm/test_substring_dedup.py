@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import re
@@ -6,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from filmloom.llm import queries, substring_dedup
 from filmloom.llm.bwt import sorted_suffixes
 from filmloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm.made_up import AWKWARD, documents, edited, prose
@@ -84,3 +86,20 @@ def test_anchors_too_common_for_a_collection_lose_nothing(corpus, no_broadcasts)
 
 def test_an_empty_table_gives_no_rows(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
+
+
+def test_even_exact_copies_are_found_only_by_their_sorted_suffixes(corpus, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "sorted_suffixes", lambda *_: [])
+    result = remove_repeated_passages(corpus([prose(0, 100)] * 2))
+    assert [row.spans for row in result.collect()] == [[], []]
+
+
+def test_the_ready_made_job_counts_and_digests_what_brute_force_finds(spark, tmp_path):
+    shared = prose(7, 60)
+    rows = [(1, f"é {shared} und {prose(8, 9)} {shared}!"), (2, f"è {shared}"), *AWKWARD[4:]]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = Counter(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(rows, 200).elements()
+    )
+    assert Counter(queries.repeated_passages(spark, str(tmp_path)).collect()) == expected
