@@ -21,10 +21,15 @@ from filmloom.functions.base import bind
 from filmloom.llm.corpus import packed, unpacked
 
 ROUNDS = 10
-# The years 1900 to 2099 have 17 * 4297 days, which makes a date two symbols.
-_FIRST_DAY, _PERIODS, _PERIOD_DAYS = date(1900, 1, 1), 17, 4297
-# The days of a common year, as dd/mm, that cannot be read with the month first.
-_LATE_DAYS = [f"{day:%d/%m}" for n in range(365) if (day := _FIRST_DAY + timedelta(n)).day > 12]
+# The days of a common year, as 100 * month + day, whose day cannot be mistaken for a month.
+_COMMON_YEAR = [date(1900, 1, 1) + timedelta(n) for n in range(365)]
+_LATE_DAYS = [100 * day.month + day.day for day in _COMMON_YEAR if day.day > 12]
+# The first and last of each run of like characters: digits, then the Latin, Greek, Cyrillic,
+# Armenian, Hebrew, Arabic, Devanagari, Thai, Georgian, kana, Chinese and Korean letters.
+_MAILBOX_CLASSES = (
+    "09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "Āɏ", "Ḁỿ", "ΑΡ", "ΣΩ", "άώ", "ЀЏ", "АЯ", "ая", "ѐџ",
+    "ԱՖ", "աֆ", "\u05d0\u05ea", "\u0621\u064a", "अह", "กฮ", "აჺ", "ぁゖ", "ァヺ", "一龥", "가힣",
+)
 # The length of an international bank account number in each country of the euro payments area.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -41,6 +46,8 @@ _IBAN_COUNTRIES = {
     28: "CY HU PL",
     31: "MT",
 }
+# Any digit but the trunk prefix "(0)" of a phone number.
+_DIGIT = r"(?<!\()\d|\d(?!\))"
 _KEY_LABEL = r"""(?i:token|secret|password|(?:api|access)[_-]?key)["']? ?[=:] ?["']?"""
 
 
@@ -102,7 +109,7 @@ def _refill(text: Column, pattern: str, fillers: Column) -> Column:
 
 
 def _digits(match: Column) -> Column:
-    return F.regexp_extract_all(match, F.lit(r"\d"), 0).cast("array<int>")
+    return F.regexp_extract_all(match, F.lit(_DIGIT), 0).cast("array<int>")
 
 
 def _numbers(match: Column) -> Column:
@@ -111,7 +118,7 @@ def _numbers(match: Column) -> Column:
 
 def _with_last_digits(match: Column, digits: Column) -> Column:
     kept = F.slice(_digits(match), 1, F.size(_digits(match)) - F.size(digits))
-    return _refill(match, r"\d", F.concat(kept, digits))
+    return _refill(match, _DIGIT, F.concat(kept, digits))
 
 
 def _free_after(digits: Column, fixed: int) -> Column:
@@ -121,22 +128,63 @@ def _free_after(digits: Column, fixed: int) -> Column:
     )
 
 
-def _with_luhn_digit(payload: Column) -> Column:
+def _luhn_sum(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    backwards = F.reverse(payload)
-    terms = F.transform(backwards, lambda d, n: F.when(n % 2 == 1, d).otherwise(doubled[d]))
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return F.array_append(payload, F.pmod(-total, 10))
+    terms = F.transform(F.reverse(digits), lambda d, n: F.when(n % 2 == 0, d).otherwise(doubled[d]))
+    return F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term) % 10
+
+
+def _checked_width(digits: Column) -> Column:
+    """How many digits keep their Luhn sum together.
+
+    With sixteen, each group of four does. Then a pseudonym never makes a card of some of its groups
+    and the numbers beside it, which would be taken for the value when the text is restored.
+    """
+    return F.when(F.size(digits) == 16, 4).otherwise(F.size(digits))
 
 
 def _read_card(match: Column) -> Column:
-    digits = _digits(match)
-    payload = F.slice(digits, 1, F.size(digits) - 1)
-    return F.when(_with_luhn_digit(payload) == digits, _free_after(payload, 1))
+    def read(digits: Column) -> Column:
+        payload = F.filter(digits, lambda _, n: (n + 1) % _checked_width(digits) != 0)
+        return F.when(_luhn_sum(digits) == 0, _free_after(payload, 1))
+
+    return bind(_digits(match), read)
 
 
 def _write_card(match: Column, payload: Column) -> Column:
-    return _with_last_digits(match, _with_luhn_digit(payload))
+    def checked(old: Column) -> Column:
+        width = _checked_width(old)
+
+        def group(n: Column) -> Column:
+            free, was = F.slice(payload, n * (width - 1) + 1, width - 1), n * width + 1
+            lacking = _luhn_sum(F.slice(old, was, width)) - _luhn_sum(F.array_append(free, 0))
+            return F.array_append(free, F.pmod(lacking, 10))
+
+        groups = F.sequence(F.lit(0), (F.size(old) / width - 1).cast("int"))
+        return F.flatten(F.transform(groups, group))
+
+    return _with_last_digits(match, bind(_digits(match), checked))
+
+
+def _cards_among(groups: Column, separator: Column) -> Column:
+    """A row of four-digit numbers, with each four that make a card, from the left, as one text."""
+
+    def four_from(place: Column) -> Column:
+        return F.concat_ws("", F.transform(F.slice(groups, place + 1, 4), joined))
+
+    def joined(group: Column, place: Column) -> Column:
+        return F.when(place == 0, group).otherwise(F.concat(separator, group))
+
+    def flag(digits: Column) -> Column:
+        is_card = (F.size(digits) == 16) & (digits[0] > 0) & (_luhn_sum(digits) == 0)
+        return F.when(is_card, "c").otherwise("-")
+
+    def piece(mark: Column, place: Column) -> Column:
+        return F.when(mark == "c", four_from(place)).when(mark == "-", groups[place])
+
+    flags = F.transform(groups, lambda _, place: bind(_digits(four_from(place)), flag))
+    marks = F.split(F.regexp_replace(F.array_join(flags, ""), "c...", "c+++"), "")
+    return F.array_compact(F.transform(marks, piece))
 
 
 def _read_american_phone(match: Column) -> Column:
@@ -180,16 +228,22 @@ def _write_ip(_: Column, octets: Column) -> Column:
 
 def _in_own_classes(text: Column, *classes: str) -> Column:
     """Characters as symbols that stay in their class, which is given by its first and last."""
-    ranges = [(ord(first), ord(last)) for first, last in classes]
-    return F.transform(F.split(text, ""), lambda letter: _in_own_range(F.ascii(letter), *ranges))
+    lows, highs = (F.lit([ord(end) for end in ends]) for ends in zip(*classes))
+
+    def symbol(code: Column) -> Column:
+        own = F.zip_with(lows, highs, lambda a, b: F.when(code.between(a, b), _symbol(code, a, b)))
+        return F.coalesce(F.get(F.array_compact(own), 0), _symbol(code, code, code))
+
+    return F.transform(F.transform(F.split(text, ""), lambda letter: F.ascii(letter)), symbol)
 
 
 def _spelt(codes: Column) -> Column:
-    return F.array_join(F.transform(codes, lambda code: F.char(code)), "")
+    in_hex = F.transform(codes, lambda code: F.lpad(F.hex(code), 8, "0"))
+    return F.decode(F.unhex(F.array_join(in_hex, "")), "UTF-32")
 
 
 def _read_email(match: Column) -> Column:
-    return _in_own_classes(F.substring_index(match, "@", 1), "09", "AZ", "az")
+    return _in_own_classes(F.substring_index(match, "@", 1), *_MAILBOX_CLASSES)
 
 
 def _write_email(match: Column, codes: Column) -> Column:
@@ -229,33 +283,43 @@ def _write_iban(match: Column, codes: Column) -> Column:
     return _refill(match, r"\w", F.split(compact, ""))
 
 
-def _read_late_day(match: Column) -> Column:
-    rank, year = F.array_position(F.lit(_LATE_DAYS), F.substring(match, 1, 5)), _numbers(match)[2]
-    leap_day = match.startswith("29/02") & (year % 4 == 0) & (year > 1900)
-    common = F.array(_symbol(rank, 1, len(_LATE_DAYS)), _symbol(year, 1900, 2099))
-    return F.when(rank > 0, common).when(leap_day, F.array(_symbol(year / 4, 1904 // 4, 2096 // 4)))
+def _date_format(pattern: str, layout: str) -> Format:
+    """All layouts share one permutation. A day above 12 stays so, as dd/mm/yyyy needs."""
 
+    def fields_of(match: Column) -> list[Column]:
+        return [_numbers(match)[layout.index(field)] for field in "yMd"]
 
-def _write_late_day(match: Column, values: Column) -> Column:
-    common = F.concat_ws("/", F.get(F.lit(_LATE_DAYS), values[0] - 1), F.get(values, 1))
-    leap_day = F.format_string("29/02/%d", 4 * values[0])
-    return F.when(match.startswith("29/02"), leap_day).otherwise(common)
+    def by_day(match: Column, early: list, leap: list, late: list) -> Column:
+        _, month, day = fields_of(match)
+        chosen = F.when(day <= 12, F.array(early)).when((month == 2) & (day == 29), F.array(leap))
+        return chosen.otherwise(F.array(late))
 
+    def late_days() -> Column:
+        return F.from_json(F.lit(str(_LATE_DAYS)), "array<int>")
 
-def _date_format(pattern: str, layout: str) -> Format:
     def read(match: Column) -> Column:
-        numbers = dict(zip(layout, (_numbers(match)[n] for n in range(3))))
-        year, month, day = (numbers[field] for field in "yMd")
-        parsed = F.concat_ws("-", year, month, day).try_cast("date")
-        days = F.datediff(parsed, F.lit(_FIRST_DAY))
-        period = _symbol(F.floor(days / _PERIOD_DAYS), 0, _PERIODS - 1)
-        symbols = F.array(period, _symbol(days % _PERIOD_DAYS, 0, _PERIOD_DAYS - 1))
-        return F.when(parsed.isNotNull(), symbols)
+        year, month, day = fields_of(match)
+        any_year, rank = _symbol(year, 1900, 2099), F.array_position(late_days(), 100 * month + day)
+        symbols = by_day(
+            match,
+            early=[any_year, _symbol(12 * month + day - 13, 0, 143)],
+            leap=[_symbol(year / 4, 1904 // 4, 2096 // 4)],
+            late=[any_year, _symbol(rank - 1, 0, len(_LATE_DAYS) - 1)],
+        )
+        return F.when(F.concat_ws("-", year, month, day).try_cast("date").isNotNull(), symbols)
 
     def write(match: Column, values: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), values[0] * _PERIOD_DAYS + values[1])
-        fields = dict(zip("yMd", (F.split(day.cast("string"), "-")[n] for n in range(3))))
-        return _refill(match, r"\d+", F.array(*(fields[field] for field in layout)))
+        year, rank = values[0], F.get(values, 1)
+        late_day = F.get(late_days(), rank)
+        new = by_day(
+            match,
+            early=[year, F.floor(rank / 12) + 1, rank % 12 + 1],
+            leap=[4 * year, F.lit(2), F.lit(29)],
+            late=[year, F.floor(late_day / 100), late_day % 100],
+        )
+        places = F.lit(["yMd".index(field) for field in layout])
+        written = F.transform(places, lambda place: F.format_string("%02d", new[place]))
+        return _refill(match, r"\d+", written)
 
     return Format("date", pattern, read, write)
 
@@ -267,20 +331,26 @@ _AMERICAN_PHONE = (
     r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
     r"|(?:1[ .-]?)?(?:\(\d{3}\) ?\d|[2-9]\d\d[ .-][2-9])\d\d[ .-]\d{4}"
 )
+_OTHER_PHONE = r"\+[2-9](?:\d{0,2} ?\((?:0|\d{2,4})\)(?:[ -]?\d){5,12}|(?:[ -]?\d){7,14})"
+# Five or more four-digit numbers, among which a card may start anywhere.
+_CARD_ROW = r"\d{4}(?:(?: \d{4}(?![-/.]?\d| \d{6})){4,}+|(?:-\d{4}(?!\.?\d)){4,}+)"
 _NUMBER_FORMATS = (
     Format("card", _CARD, _read_card, _write_card),
     Format("phone", _AMERICAN_PHONE, _read_american_phone, _with_last_digits),
-    Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _read_other_phone, _with_last_digits),
+    Format("phone", _OTHER_PHONE, _read_other_phone, _with_last_digits),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _read_ip, _write_ip),
     _date_format(rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d", "yMd"),
-    Format("date", rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", _read_late_day, _write_late_day),
+    _date_format(rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", "dMy"),
     _date_format(rf"\d\d/\d\d/{_YEAR}", "Mdy"),
     _date_format(rf"\d\d\.\d\d\.{_YEAR}", "dMy"),
 )
-_EMAIL = Format(
-    "email", r"[\w.%+-]{1,64}+@(?:[A-Za-z\d-]++\.){1,16}[A-Za-z]{2,}", _read_email, _write_email
-)
+# Scripts whose words may touch an address. A mailbox is written either in these or in the others.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{3040}-\x{D7FF}"
+_MAILBOX_LETTER = rf"[\w.%+\-[\pL\pM&&[^{_UNSPACED}]]]"
+_DOMAIN = rf"@(?:[A-Za-z\d\-[\pL&&[^{_UNSPACED}]]]++\.){{1,16}}[A-Za-z]{{2,}}"
+_MAILBOX = rf"(?<!{_MAILBOX_LETTER}){_MAILBOX_LETTER}{{1,64}}+|[{_UNSPACED}&&\pL]{{1,64}}+"
+_EMAIL = Format("email", rf"(?:{_MAILBOX}){_DOMAIN}", _read_email, _write_email)
 _IBAN_LAYOUTS = [
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
@@ -291,10 +361,10 @@ FORMATS = (_EMAIL, _KEY, _IBAN, *_NUMBER_FORMATS)
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 # A number is not looked for inside a word, a longer number or a decimal fraction.
 _CANDIDATE = (
-    rf"(?<![\w.%+-]){_EMAIL.pattern}|{_KEY.pattern}(?![\w.%+-]{{0,64}}+@)"
+    rf"{_EMAIL.pattern}|{_KEY.pattern}(?![\w.%+-]{{0,64}}+@)"
     rf"|(?=[A-Z][A-Z]\d)(?<![A-Za-z\d])(?:{_IBAN.pattern})(?![A-Za-z\d])"
     r"|(?=[\d(+])(?<![A-Za-z\d])(?<!\d\.)"
-    rf"(?:{'|'.join(form.pattern for form in _NUMBER_FORMATS)})(?!\.?\d)"
+    rf"(?:{_CARD_ROW}|{'|'.join(form.pattern for form in _NUMBER_FORMATS)})(?!\.?\d)"
 )
 
 
@@ -323,16 +393,29 @@ def _replace(match: Column, key: str, inverse: bool) -> Column:
     return F.coalesce(bind(F.coalesce(*fits), replaced), untouched)
 
 
+def _replace_within(match: Column, key: str, inverse: bool) -> Column:
+    """The ``kinds`` and the new ``text`` of a candidate that may be a row of numbers."""
+    separator = F.substring(match, 5, 1)
+
+    def joined(pieces: Column) -> Column:
+        text = F.call_function("array_join", pieces["text"], separator)
+        return F.struct(F.array_compact(pieces["kind"]).alias("kinds"), text.alias("text"))
+
+    row = bind(F.split(match, "[ -]"), lambda groups: _cards_among(groups, separator))
+    pieces = F.when(match.rlike(f"^{_CARD_ROW}$"), row).otherwise(F.array(match))
+    return bind(F.transform(pieces, lambda piece: _replace(piece, key, inverse)), joined)
+
+
 def _rewrite(docs: DataFrame, secret: str, inverse: bool) -> DataFrame:
     if not secret:
         raise ValueError("Pseudonyms need a secret")
     key = hashlib.sha256(secret.encode()).hexdigest()
     text, changes = F.col("row.text").cast("string"), F.col("changes")
     candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
-    replaced = F.transform(candidates, lambda match: _replace(match, key, inverse))
+    replaced = F.transform(candidates, lambda match: _replace_within(match, key, inverse))
     rows = packed(docs).withColumn("changes", F.coalesce(replaced, F.array()))
     new_text = F.when(F.size(changes) > 0, _refill(text, _CANDIDATE, changes["text"]))
-    kinds = F.array_compact(changes["kind"])
+    kinds = F.flatten(changes["kinds"])
     return unpacked(rows, {"text": new_text.otherwise(text), "replaced": kinds})
 
 
@@ -340,18 +423,20 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """The rows with pseudonyms in ``text``, and the kinds ``replaced``, in order of appearance.
 
     - ``card``: 13 to 19 digits with a right Luhn digit. The first digit, the network, stays.
+      One of sixteen is found among other numbers too, and each group keeps its own Luhn sum.
     - ``iban``: European account numbers with right check digits. The country stays.
     - ``phone``: North American numbers, and others that start with ``+`` and a country code.
       Without ``+1`` or brackets, the area code and the exchange must be ones that can be dialled.
     - ``ssn``: social security numbers that could have been issued.
     - ``ip``: IPv4 addresses. Each part keeps its number of digits.
-    - ``date``: real days of 1900 to 2099 as yyyy-mm-dd, yyyy/mm/dd, mm/dd/yyyy or dd.mm.yyyy.
-      One that can only be dd/mm/yyyy becomes another such, so it is linked within that layout only.
-    - ``email``: the mailbox keeps its punctuation and case, and the domain stays.
+    - ``date``: real days of 1900 to 2099 as yyyy-mm-dd, yyyy/mm/dd, mm/dd/yyyy or dd.mm.yyyy, and
+      as dd/mm/yyyy if the day is above 12. A leap day becomes another leap day.
+    - ``email``: the mailbox keeps its punctuation, case and script, and the domain stays.
     - ``key``: 16 or more characters with a digit, assigned to a token, secret, password or API key.
 
     Each text keeps its length. Look-alikes that fail validation, and null and empty texts, stay as
-    they are. Rows are treated one by one, and a column named ``replaced`` is overwritten.
+    they are. Rows are treated one by one, so an empty table stays empty. A column named
+    ``replaced`` is overwritten.
     """
     return _rewrite(docs, secret, inverse=False)
 

@@ -1,5 +1,7 @@
 """All personal data and secrets here are made up for the tests."""
 
+import hashlib
+import json
 import re
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -24,6 +26,8 @@ VALUES = {
     "+1 (017) 555-0113": "phone",
     "(136) 055-0179": "phone",
     "+44 20 7946 0958": "phone",
+    "+44 (0)20 7946 0958": "phone",
+    "+49 (30) 5550123": "phone",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "GB82WEST12345698765432": "iban",
     "BE68 5390 0754 7034": "iban",
@@ -109,6 +113,48 @@ def test_a_key_keeps_its_label_and_alphabet_and_is_linked_under_any_label(hide):
     assert new != key and second == f"CLIENT_SECRET={new.upper()}"
 
 
+def test_a_card_is_found_among_other_numbers_and_restored(corpus, hide):
+    card = "4111 1111 1111 1111"
+    texts = [f"order 1234 {card}", f"0001 0002 {card} {card} 0003 2020-02-29", card, "2020-02-29"]
+    order, row, new, day = hide(texts)
+    assert (order, row) == (f"order 1234 {new}", f"0001 0002 {new} {new} 0003 {day}")
+    texts = [f"{number} {card}" for number in range(4000, 4040)]
+    hidden = materialize(pseudonymise(corpus(texts), SECRET))
+    assert not any(card in text for text in values_of(hidden, "text", "doc_id"))
+    assert values_of(restore(hidden, SECRET), "text", "doc_id") == texts
+
+
+def test_values_are_linked_across_all_their_layouts(hide):
+    texts = ["1990-12-25", "25/12/1990", "12/25/1990", "+44 (0)20 7946 0958", "+44 20 7946 0958"]
+    iso, day_first, month_first, with_trunk, phone = hide(texts)
+    day = date.fromisoformat(iso)
+    assert (day_first, month_first) == (f"{day:%d/%m/%Y}", f"{day:%m/%d/%Y}")
+    assert with_trunk == phone.replace("+44 ", "+44 (0)")
+
+
+def test_a_mailbox_is_replaced_whole_in_any_script(hide):
+    names = ["josé.garcía", "иван.петров", "王小明", "请写给ann", "ann"]
+    latin, cyrillic, chinese, touching, plain = (
+        text.removesuffix("@example.com") for text in hide([f"{n}@example.com" for n in names])
+    )
+    assert re.fullmatch("[a-z]{3}[à-ö][.][a-z]{4}[à-ö][a-z]", latin) and "garc" not in latin
+    assert re.fullmatch("[а-я]{4}[.][а-я]{6}", cyrillic) and "иван" not in cyrillic
+    assert len(chinese) == 3 and "王" not in chinese and touching == f"请写给{plain}"
+
+
+def test_a_plain_feistel_network_gives_the_same_text(hide):
+    key, radices = hashlib.sha256(SECRET.encode()).hexdigest() + "ssn", [898, 99, 9999]
+    state = [123 - 1, 45 - 1, 6789 - 1]
+    for number in range(10):
+        parts = key, json.dumps(radices), number, json.dumps(state[1 - number % 2 :: 2])
+        for place in range(number % 2, 3, 2):
+            seed = "|".join(map(str, (*parts, place))).replace(" ", "")
+            state[place] += int(hashlib.sha256(seed.encode()).hexdigest()[:15], 16)
+            state[place] %= radices[place]
+    area, group, serial = (value + 1 for value in state)
+    assert hide(["SSN 123-45-6789."]) == [f"SSN {area + (area >= 666):03}-{group:02}-{serial:04}."]
+
+
 def test_look_alikes_are_left_alone(hide):
     texts = ["4111111111111112", "0.4111111111111111", "666-45-6789", "256.1.1.1", "1.2.3.4.5"]
     texts += ["2021-02-29", "1899-12-31", "116-555-0121", "CC BY-NC 4.0.", "a@b", "9" * 100_000]
@@ -124,4 +170,5 @@ def test_the_secret_restores_every_text_of_an_awkward_table(spark):
     (text, kinds), *others = rows_of(hidden.where("size(replaced) > 0"), "text", "replaced")
     assert kinds == list(VALUES.values()) and not others and not any(old in text for old in VALUES)
     assert Counter(rows_of(restore(hidden, SECRET), "doc_id", "text")) == Counter(rows)
-    assert pseudonymise(docs.limit(0), SECRET).collect() == []
+    again = pseudonymise(hidden.limit(0), SECRET)
+    assert again.columns == hidden.columns and again.collect() == []
