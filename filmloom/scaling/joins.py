@@ -63,7 +63,8 @@ def measure(table: DataFrame) -> tuple[int, int]:
     return tuple(table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may take to be broadcast; 0 if broadcasts are turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -100,7 +101,7 @@ def lookup(
     :func:`salted_join` if ``spread_by`` is given because a key may be hot among the rows. While a
     bitmap of the table's keys still fits, it spares most rows without a match that shuffle.
     """
-    if limit := _broadcast_limit(rows.sparkSession):
+    if limit := broadcast_limit(rows.sparkSession):
         count, size = measure(table)
         if size <= limit:
             return rows.join(F.broadcast(table), list(keys), how)

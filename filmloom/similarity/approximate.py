@@ -53,7 +53,8 @@ def _block_pairs(
     )
     order = ["tree", "path", _uniform("tree", "vector_id"), "vector_id"]
     ranked = number_rows(paths, order, "rank")
-    rows = ranked.withColumns({"block": F.floor(F.col("rank") / block), "mass": F.lit(1.0)})
+    blocks = F.floor(F.col("rank") / block).alias("block")
+    rows = ranked.select("tree", blocks, "vector_id", "terms", "weights")
     if best:
         rows = rows.withColumn("is_left", F.explode(F.lit([True, False])))
         rows = rows.withColumn("is_right", ~F.col("is_left"))

@@ -1,13 +1,15 @@
-"""An exact cosine threshold join of sparse unit vectors.
+"""An exact cosine threshold join of sparse unit vectors, through a tree of shared prefixes.
 
 Call a sum of a vector's squared weights a *mass*. Two vectors can reach a cosine of ``t`` only if
 their masses on the terms they share multiply to ``t**2``. With terms ordered from rare to common,
-few choices of a vector's first two shared terms leave that much, so it is filed under just those
-pairs of terms. This extends the prefix filter of Bayardo, Ma and Srikant (WWW 2007).
+few choices of a vector's first shared term leave that much, and it is filed under just those
+(Bayardo, Ma and Srikant, WWW 2007). An overfull key is lengthened by the next shared term, again
+only where enough mass is left. So keys grow with the catalog, and the lists under them stay short.
+Spark lengthens the keys that are too large for a task, and :mod:`prefix_tree` goes on from there.
 
-The vectors under one key are counted in bands of mass and cut into strips from the heaviest down. A
-vector goes only to the strips that hold a band it could match, and nowhere if there is none. A task
-scores two strips in place and puts out only the matches, so candidate pairs are never shuffled.
+Near copies share all their keys, so no longer key parts them. Such a key is cut into strips from
+the heaviest vectors down, and a vector goes only to the strips that it could match. Tasks put out
+only the matches, so candidate pairs are never shuffled.
 
 A table of vectors has ``vector_id``, ``terms`` and ``weights``, and its terms are ranks in a capped
 vocabulary. A table of pairs has ``vector_a``, ``vector_b`` and ``similarity``.
@@ -16,49 +18,49 @@ vocabulary. A table of pairs has ``vector_a``, ``vector_b`` and ``similarity``.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import sum_of_squares
 from filmloom.functions.scores import SCORE_SLACK
-from filmloom.scaling.joins import lookup, with_totals
-from filmloom.similarity.tiles import PREFIX, score_tiles
-from filmloom.sources.scratch import materialize
+from filmloom.scaling.joins import lookup
+from filmloom.similarity.prefix_tree import tree_matches
+from filmloom.similarity.tiles import score_tiles
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 _BANDS = 8
+# A longer key files a vector several times too, so it can pay only beyond this many copies.
+_OVERFULL_COPIES = 3
+# The counts of this many keys take under 10 MB.
+_FEW_KEYS = 30_000
+_ENTRY = ["vector_id", "terms", "weights", "is_left", "is_right", "key", "depth", "place", "held"]
 
 
 @dataclass(frozen=True)
 class CosineJoin:
     """A join at one threshold, of vectors that agree in the ``scope`` columns.
 
-    Neither ``strip``, the number of vectors on each side of a tile, nor ``prefixes`` changes the
-    result. Turn prefixes off where one side is small and a large share of all pairs match.
+    ``strip``, the number of vectors on each side of a tile, does not change the result.
     """
 
     threshold: float
     scope: Sequence[str] = ()
     strip: int = 4_000
-    prefixes: bool = True
 
     def __post_init__(self):
-        if self.prefixes and not self.threshold > 0:
+        if not self.threshold > 0:
             raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
 
     def within(self, vectors: DataFrame) -> DataFrame:
         """Each pair of different vectors that reaches the threshold, once, in either order."""
-        return self._match(self.tiles_within(vectors), best=None)
+        return self.match(self.tiles_within(vectors))
 
     def tiles_within(self, vectors: DataFrame) -> DataFrame:
         """The rows that :meth:`within` shuffles: a vector for each tile that it takes part in."""
-        entries, counts = self._entries(vectors), F.col("counts")
-        sizes = entries.groupBy(self._key).agg(_band_counts(F.lit(True)).alias("counts"))
-        sizes = sizes.where((counts[_BANDS] > 1) & (counts[_BANDS // 2] > 0))
-        counts_itself = (2 * F.col("band") < _BANDS).cast("int")
-        entries = self._with_sizes(entries, sizes).where(_reach(counts) > counts_itself)
         own, other = F.col("own"), F.col("other")
-        return self._to_strips(entries, counts, counts).withColumns({
+        return self._to_strips(self._leaves(self._root(vectors, True, True))).withColumns({
             "row": F.least(own, other),
             "column": F.greatest(own, other),
             "is_left": own >= other,
@@ -68,75 +70,102 @@ class CosineJoin:
     def between(self, left: DataFrame, right: DataFrame, best: int | None = None) -> DataFrame:
         """Each ``vector_a`` of the left and ``vector_b`` of the right that reach the threshold.
 
-        With ``best``, a tile gives each left vector only that many pairs, the most similar and
+        With ``best``, a tile may give each left vector only that many pairs, the most similar and
         then the lowest ids. Its overall best are always among those.
         """
-        is_left = F.col("is_left")
+        both = self._root(left, True, False).union(self._root(right, False, True))
+        place = {"row": _by_side("own", "other"), "column": _by_side("other", "own")}
+        return self.match(self._to_strips(self._leaves(both)).withColumns(place), best)
 
-        def by_side(on_left: str, on_right: str) -> Column:
-            return F.when(is_left, F.col(on_left)).otherwise(F.col(on_right))
+    def match(self, tiles: DataFrame, best: int | None = None) -> DataFrame:
+        """The pairs that the rows of :meth:`tiles_within` give."""
+        rows, tile = tiles.select(*self.scope, *_ENTRY, "row", "column"), ["key", "row", "column"]
+        return score_tiles(rows, tile, self.threshold, best, self.scope, tree_matches)
 
-        left, right = (
-            side.select(*self.scope, "vector_id", "terms", "weights", F.lit(flag).alias("is_left"))
-            for side, flag in ((left, True), (right, False))
+    def _root(self, vectors: DataFrame, is_left: bool, is_right: bool) -> DataFrame:
+        """Each vector under its scope's empty key. ``tails[k]`` is its mass from place k on."""
+        size = F.size("terms")
+        tails = F.transform(
+            F.sequence(F.lit(1), size + 2), lambda k: sum_of_squares(F.slice("weights", k, size))
         )
-        entries = self._entries(left.union(right))
-        sizes = entries.groupBy(self._key).agg(
-            _band_counts(is_left).alias("lefts"), _band_counts(~is_left).alias("rights")
+        fixed = {"is_left": is_left, "is_right": is_right, "depth": 0, "place": 0, "held": 0.0}
+        return vectors.select(
+            *self.scope,
+            *_ENTRY[:3],
+            tails.alias("tails"),
+            F.xxhash64(F.lit(0), *self.scope).alias("key"),
+            *(F.lit(value).alias(name) for name, value in fixed.items()),
         )
-        shared = sizes.where(F.least(F.col("lefts")[_BANDS], F.col("rights")[_BANDS]) > 0)
-        ours, theirs = by_side("lefts", "rights"), by_side("rights", "lefts")
-        entries = self._with_sizes(entries, shared).where(_reach(theirs) > 0)
-        tiles = self._to_strips(entries, ours, theirs).withColumns({
-            "row": by_side("own", "other"),
-            "column": by_side("other", "own"),
-            "is_right": ~is_left,
-        })
-        return self._match(tiles, best)
 
-    @property
-    def _key(self) -> list[str]:
-        return [*self.scope, *(PREFIX if self.prefixes else [])]
+    def _lengthened(self, entries: DataFrame) -> DataFrame:
+        """Each entry under every next term that leaves it enough mass, with the ``band`` of that.
 
-    def _entries(self, vectors: DataFrame) -> DataFrame:
-        """Each vector under every key that leaves it enough ``mass``, with the ``band`` of that."""
-        if not self.prefixes:
-            return vectors.withColumns({"mass": F.lit(1.0), "band": F.lit(0)})
+        The place past the last term stands for sharing no further one.
+        """
         needed = max(min(self.threshold, 1) - SCORE_SLACK, SCORE_SLACK**2) ** 2
-        place, second, tails = F.col("place"), F.col("second"), F.col("tails")
-        size = F.size("terms")
-        # tails[k] is the mass from place k onward. The last place stands for no second term.
-        masses = F.transform(
-            F.sequence(F.lit(1), size + 1), lambda k: sum_of_squares(F.slice("weights", k, size))
-        )
-        band = (F.log("mass") * (_BANDS / math.log(needed))).cast("int")
+        at, tails, size = F.col("at"), F.col("tails"), F.size("terms")
+        mass, goes_on = F.col("held") + tails[at], (at < size).cast("int")
+        band = (F.log(mass) * (_BANDS / math.log(needed))).cast("int")
         return (
-            vectors.withColumn("tails", masses)
-            .select("*", F.posexplode("terms").alias("place", "term"))
-            .where(tails[place] >= needed)
-            .withColumn("second", F.explode(F.sequence(place + 1, size)))
-            .withColumn("next_term", F.coalesce(F.get("terms", second), F.lit(0)))
-            .withColumn("mass", tails[place] - tails[place + 1] + tails[second])
-            .where(F.col("mass") >= needed)
+            entries.drop("lefts", "rights", "copies", "overfull")
+            .withColumn("at", F.explode(F.sequence("place", size)))
+            .where(mass >= needed)
+            .withColumn("parent", F.col("key"))
             .withColumn("band", F.least(band, F.lit(_BANDS - 1)))
+            .withColumns({
+                "key": F.xxhash64("key", F.zeroifnull(F.get("terms", at))),
+                "depth": F.col("depth") + goes_on,
+                "place": at + goes_on,
+                "held": mass - tails[at + 1],
+            })
         )
 
-    def _with_sizes(self, entries: DataFrame, sizes: DataFrame) -> DataFrame:
-        if self.scope:
-            return lookup(entries, materialize(sizes), self._key, spread_by=["vector_id"])
-        # A row for each two terms of the capped vocabulary at most, whatever the catalog.
-        return with_totals(entries, F.broadcast(sizes) if self._key else sizes, self._key)
+    def _sizes(self, entries: DataFrame) -> DataFrame:
+        """Each key with a possible match: its band counts, and the ``copies`` that strips make."""
+        lefts, rights = F.col("lefts"), F.col("rights")
+        pairs = sum((lefts[n + 1] - lefts[n]) * 1.0 * rights[_BANDS - n] for n in range(_BANDS))
+        counted = entries.groupBy("key", "parent").agg(
+            _band_counts(F.col("is_left")).alias("lefts"),
+            _band_counts(F.col("is_right")).alias("rights"),
+            F.count("*").alias("rows"),
+        )
+        # In a join with itself, every row is on both sides and every pair is counted twice.
+        sides = (lefts[_BANDS] + rights[_BANDS]) / F.col("rows")
+        return (
+            counted.where((F.col("rows") > 1) & (pairs > 0))
+            .withColumn("copies", F.col("rows") + 2 * pairs / sides / self.strip)
+            .withColumn("overfull", F.col("copies") > _OVERFULL_COPIES * F.col("rows"))
+        )
 
-    def _to_strips(self, entries: DataFrame, ours: Column, theirs: Column) -> DataFrame:
+    def _leaves(self, root: DataFrame) -> DataFrame:
+        """The entries under the final keys. A key is lengthened while that shuffles fewer rows."""
+        entries, leaves = self._lengthened(root), []
+        sizes = self._sizes(entries)
+        while True:
+            sizes, keys, overfull = materialize_and_count(sizes, F.col("overfull"))
+            sized = _with_sizes(entries, sizes, keys)
+            leaves.append(sized.where("NOT overfull"))
+            if not overfull:
+                return reduce(DataFrame.unionByName, leaves)
+            crowd = materialize(sized.where("overfull"))
+            entries = self._lengthened(crowd)
+            finer = materialize(self._sizes(entries))
+            after = finer.groupBy(F.col("parent").alias("key")).agg(F.sum("copies").alias("after"))
+            final = materialize(after.join(sizes, "key").where("after >= copies").select("key"))
+            leaves.append(lookup(crowd, final, ["key"], "left_semi", spread_by=["vector_id"]))
+            sizes = finer.join(final.toDF("parent"), "parent", "left_anti")
+
+    def _to_strips(self, entries: DataFrame) -> DataFrame:
         """Place each entry in its ``own`` strip, and copy it for each ``other`` it could match."""
-        band = F.col("band")
+        ours, band = _by_side("lefts", "rights"), F.col("band")
         rank = ours[band] + F.pmod(F.xxhash64("vector_id"), ours[band + 1] - ours[band])
-        others = F.sequence(F.lit(0), F.floor((_reach(theirs) - 1) / self.strip))
+        others = F.sequence(F.lit(0), F.floor((_reach() - 1) / self.strip))
         placed = entries.withColumn("own", F.floor(rank / self.strip))
         return placed.withColumn("other", F.explode(others))
 
-    def _match(self, tiles: DataFrame, best: int | None) -> DataFrame:
-        return score_tiles(tiles, [*self._key, "row", "column"], self.threshold, best, self.scope)
+
+def _by_side(on_left: str, on_right: str) -> Column:
+    return F.when(F.col("is_left"), F.col(on_left)).otherwise(F.col(on_right))
 
 
 def _band_counts(counted: Column) -> Column:
@@ -144,6 +173,17 @@ def _band_counts(counted: Column) -> Column:
     return F.array(*(F.count_if(counted & (F.col("band") < n)) for n in range(_BANDS + 1)))
 
 
-def _reach(counts: Column) -> Column:
-    """How many of the counted entries are heavy enough to match this one."""
-    return counts[_BANDS - F.col("band")]
+def _reach() -> Column:
+    """How many entries of the other side are heavy enough to match this one."""
+    return _by_side("rights", "lefts")[_BANDS - F.col("band")]
+
+
+def _with_sizes(entries: DataFrame, sizes: DataFrame, keys: int) -> DataFrame:
+    """The entries that another could match, with the counts of their key."""
+    counts = sizes.drop("parent")
+    if keys <= _FEW_KEYS:
+        sized = entries.join(F.broadcast(counts), "key")
+    else:
+        sized = lookup(entries, counts, ["key"], spread_by=["vector_id"], row_count="rows")
+    counts_itself = F.col("is_left") & F.col("is_right") & (2 * F.col("band") < _BANDS)
+    return sized.where(_reach() > counts_itself.cast("int")).drop("rows")

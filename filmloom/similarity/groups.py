@@ -5,33 +5,41 @@ to it, those already grouped included. So no leader is in another's group, but m
 many.
 
 At the usual threshold a large share of all pairs is similar, so the pairs are never listed. Each
-pass picks the leaders among a bounded batch of the earliest ungrouped films and strikes out the
-films they cover. The first pass leaves few. Each film is scored once against every leader.
+pass picks the leaders among a batch of the earliest ungrouped films, and the other films probe an
+inverted index of those leaders. The first pass leaves few.
 
-At a high threshold it is the other way about: similar pairs are few and leaders many. Then the
-pairs are listed by the cosine join, and the leaders are found in their graph.
+At a high threshold most films lead, and a pass strikes out little. Then the batch grows fourfold
+each time, and its leaders are found across tasks, in the graph of its similar pairs.
 """
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.scores import SCORE_DECIMALS
 from filmloom.scaling.graphs import greedy_leaders, undirected
-from filmloom.scaling.joins import lookup, with_totals
-from filmloom.scaling.ranking import number_integers, number_rows, top_per_group
+from filmloom.scaling.joins import broadcast_limit, lookup
+from filmloom.scaling.ranking import first_per_group, number_integers, number_rows, top_per_group
 from filmloom.similarity import tfidf
 from filmloom.similarity.cosine_join import CosineJoin
-from filmloom.similarity.tiles import pick_leaders
+from filmloom.similarity.leader_index import find_members, pick_leaders
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 GROUP_THRESHOLD = 0.3
-# From this threshold on, listing the pairs is cheaper than scoring against the leaders.
-_FEW_PAIRS_FROM = 0.55
-# The most films that one task picks leaders from: Spark's map tasks can trim a group to this.
-BATCH_ROWS = 1_000
+# The most films of one scope that one task picks leaders from.
+BATCH_ROWS = 20_000
+_BATCH_GROWTH = 4
+# A batch ends within this many stretches of lines: Spark's map tasks can trim a group to that.
+_STRETCHES = 1_000
+# A batch whose join needs more strips than this holds a crowd of near copies, and is made smaller.
+_MOST_STRIPS = 4
+# About the memory that a leader's term takes in the index, in the task and in the JVM beside it.
+_INDEX_BYTES_PER_TERM = 128
+_FILM = ["scope_key", "line_no"]
+_VECTOR = ["terms", "weights"]
 MEMBER_COLUMNS = ("group_id", "line_no", "id", "leader_line", "group_size", "similarity_score")
 
 
@@ -55,89 +63,115 @@ def similarity_groups(
     docs = materialize(tfidf.documents(films, stop_words, columns, bigrams=False, keep=keep))
     vocabulary = tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS, scope)
     vocabulary = materialize(vocabulary) if within else F.broadcast(vocabulary)
-    vectors = materialize(tfidf.sparse_vectors(docs, vocabulary, scope))
-    if _FEW_PAIRS_FROM <= threshold:
-        members = _members_from_pairs(vectors, scope, threshold)
-    else:
-        members = _members_by_passes(vectors, scope, threshold, batch_rows)
-        members = members.join(vectors.select(keep), [*scope, "line_no"])
-
-    members, leader = materialize(members), [*scope, "leader_line"]
+    vectors = tfidf.sparse_vectors(docs, vocabulary, scope)
+    vectors = vectors.withColumn("scope_key", F.xxhash64(F.lit(0), *scope))
+    members, leader = _members(vectors, threshold, batch_rows), [*scope, "leader_line"]
     sizes = members.groupBy(leader).agg(F.count("*").alias("group_size")).where("group_size > 1")
     groups = materialize(number_integers(sizes, scope, "leader_line", "group_id"))
     numbered = lookup(members, groups, leader, spread_by=["line_no"], row_count="group_size")
     return numbered.withColumn("group_id", F.col("group_id") - 1).select(*scope, *MEMBER_COLUMNS)
 
 
-def _members_from_pairs(vectors: DataFrame, scope: list[str], threshold: float) -> DataFrame:
-    """Every leader's members, from the graph of similar pairs. Equal vectors are one node."""
-    digest = {f"_hash_{n}": F.xxhash64(F.lit(n), *scope, "terms", "weights") for n in range(2)}
-    rows = vectors.withColumns(digest)
-    nodes = rows.groupBy(*scope, *digest).agg(
-        F.min("line_no").alias("leader_line"),
-        *(F.first(name).alias(name) for name in ("terms", "weights")),
+class _Leaders(NamedTuple):
+    """A stored table of leaders' vectors, and the number of terms in them all."""
+
+    vectors: DataFrame
+    terms: int
+
+    @classmethod
+    def store(cls, leaders: DataFrame) -> "_Leaders":
+        counter, terms = Observation(), F.zeroifnull(F.sum(F.size("terms"))).alias("terms")
+        stored = materialize(leaders.select(*_FILM, *_VECTOR).observe(counter, terms))
+        return cls(stored, counter.get["terms"])
+
+    def union(self, others: "_Leaders") -> "_Leaders":
+        return _Leaders(self.vectors.union(others.vectors), self.terms + others.terms)
+
+    def members(self, films: DataFrame, threshold: float) -> DataFrame:
+        """Each film, without its vector, once for every leader that it is above the threshold to.
+
+        An index that is small enough goes to the films. Otherwise they meet in the cosine join.
+        """
+        kept = films.drop(*_VECTOR)
+        if 0 < self.terms * _INDEX_BYTES_PER_TERM <= broadcast_limit(films.sparkSession):
+            find = partial(find_members, self.vectors.toArrow().combine_chunks(), threshold)
+            schema = f"{kept.schema.toDDL()}, leader_line long, similarity_score double"
+            return films.mapInArrow(find, schema)
+        sides = (side.withColumn("vector_id", F.col("line_no")) for side in (self.vectors, films))
+        pairs = _join_above(threshold).between(*sides).where(F.col("similarity") > threshold)
+        pairs = pairs.toDF("scope_key", "leader_line", "line_no", "similarity_score")
+        return kept.join(pairs, _FILM)
+
+
+def _join_above(threshold: float) -> CosineJoin:
+    return CosineJoin(max(threshold, 10**-SCORE_DECIMALS), ["scope_key"])
+
+
+def _earliest(films: DataFrame, size: int) -> tuple[DataFrame, bool]:
+    """Up to ``size`` of each scope's earliest films, and whether that is all of them."""
+    stretch = F.shiftright("line_no", max(size.bit_length() - 3, 0))
+    counts = films.groupBy("scope_key", stretch.alias("stretch")).count()
+    so_far = F.sum("count").over(Window.partitionBy("scope_key").orderBy("stretch"))
+    ends, scopes_cut = materialize_and_count(
+        top_per_group(counts, ["scope_key"], ["stretch"], _STRETCHES, "place")
+        .withColumn("so_far", so_far)
+        .where(f"place = {_STRETCHES} OR (place > 1 AND so_far > {size})")
+        .groupBy("scope_key")
+        .agg(F.min("stretch").alias("end"))
     )
-    if scope:
-        # A film may be in several scopes, so its line cannot name a node.
-        nodes = materialize(number_rows(nodes, ["leader_line", *scope], "vector_id"))
-    else:
-        nodes = materialize(nodes.withColumn("vector_id", F.col("leader_line")))
-    above = F.col("similarity") > threshold
-    pairs = CosineJoin(threshold, scope).within(nodes).where(above).drop(*scope)
-    pairs, size = materialize_and_count(pairs)
-    leaders = greedy_leaders(nodes[["vector_id"]], undirected(pairs, "vector_a", "vector_b"), size)
-    links = (
-        pairs.union(pairs.select("vector_b", "vector_a", "similarity"))
-        .union(nodes.select("vector_id", "vector_id", F.lit(1.0)))
-        .where(above)
-        .join(leaders.toDF("vector_a"), "vector_a")
-        .join(nodes.select(F.col("vector_id").alias("vector_a"), "leader_line"), "vector_a")
-        .join(nodes.select(F.col("vector_id").alias("vector_b"), *digest), "vector_b")
-        .select(*digest, "leader_line", F.col("similarity").alias("similarity_score"))
-    )
-    films = rows.drop("terms", "weights")
-    return lookup(films, materialize(links), list(digest), spread_by=["line_no"]).drop(*digest)
-
-
-def _above_leaders(
-    leaders: DataFrame, films: DataFrame, scope: list[str], threshold: float
-) -> DataFrame:
-    """Each ``leader_line`` with the ``line_no`` of each film that is above the threshold to it."""
-    sides = (side.withColumn("vector_id", F.col("line_no")) for side in (leaders, films))
-    pairs = CosineJoin(threshold, scope, prefixes=False).between(*sides)
-    above = pairs.where(F.col("similarity") > threshold)
-    return above.toDF(*scope, "leader_line", "line_no", "similarity_score")
-
-
-def _members_by_passes(
-    vectors: DataFrame, scope: list[str], threshold: float, batch_rows: int
-) -> DataFrame:
-    """Every leader's members. A later pass reads only the films that are still ungrouped."""
-
-    def pick(batch: pa.Table) -> pa.Table:
-        leaders = pick_leaders(batch, threshold)
-        return leaders.append_column("full", pa.array([len(batch) == batch_rows] * len(leaders)))
-
-    def next_leaders(films: DataFrame) -> tuple[DataFrame, int]:
-        """The leaders of each scope's earliest films, and whether any scope has more films."""
-        batch = top_per_group(films, scope, ["line_no"], batch_rows, "place")[vectors.columns]
-        schema = vectors.withColumn("full", F.lit(None).cast("boolean")).schema
-        picked = batch.groupBy(*scope).applyInArrow(pick, schema)
-        leaders, _, unfinished = materialize_and_count(picked, F.col("full"))
-        return leaders, unfinished
-
-    leaders, unfinished = next_leaders(vectors)
-    members = covered = materialize(_above_leaders(leaders, vectors, scope, threshold))
-    ungrouped, later_leaders = vectors, []
-    while unfinished:
-        ungrouped = materialize(ungrouped.join(covered, [*scope, "line_no"], "left_anti"))
-        leaders, unfinished = next_leaders(ungrouped)
-        later_leaders.append(leaders)
-        covered = _above_leaders(leaders, ungrouped, scope, threshold) if unfinished else None
+    if not scopes_cut:
+        return films, True
+    marked = lookup(films, ends, ["scope_key"], "left", spread_by=["line_no"])
+    return marked.where(F.col("end").isNull() | (stretch < F.col("end")))[films.columns], False
+
+
+def _leaders_by_scope(batch: DataFrame, threshold: float) -> _Leaders:
+    """The leaders of a batch in which each scope fits a task."""
+    in_order = batch.select(*_FILM, *_VECTOR).repartition("scope_key").sortWithinPartitions(_FILM)
+    return _Leaders.store(in_order.mapInArrow(partial(pick_leaders, threshold), in_order.schema))
+
+
+def _leaders_across_tasks(batch: DataFrame, threshold: float) -> _Leaders | None:
+    """The leaders of a batch of any size, or None if it has too many similar pairs to list."""
+    # Only the first of equal vectors can lead. A line may be in several scopes, so it is no id.
+    firsts = first_per_group(batch, ["scope_key", *_VECTOR], ["line_no"])
+    nodes, join = number_rows(firsts, _FILM, "vector_id"), _join_above(threshold)
+    tiles = join.tiles_within(nodes)
+    if not tiles.where(F.col("column") >= _MOST_STRIPS).isEmpty():
+        return None
+    pairs = join.match(tiles).where(F.col("similarity") > threshold)
+    edges, count = materialize_and_count(undirected(pairs, "vector_a", "vector_b"))
+    leading = greedy_leaders(nodes[["vector_id"]], edges, count).toDF("vector_id")
+    return _Leaders.store(nodes.join(leading, "vector_id"))
+
+
+def _members(vectors: DataFrame, threshold: float, batch_rows: int) -> DataFrame:
+    """A stored table of every leader's members. Later passes read only the ungrouped films."""
+    ungrouped, count = films, _ = materialize_and_count(vectors)
+    members, later_leaders, size = None, [], batch_rows
+    while True:
+        batch, is_all = (ungrouped, True) if count <= size else _earliest(ungrouped, size)
+        pick = _leaders_by_scope if min(size, count) <= batch_rows else _leaders_across_tasks
+        if (leaders := pick(batch, threshold)) is None:
+            size //= _BATCH_GROWTH
+            continue
+        if members is None:
+            members = materialize(leaders.members(films, threshold))
+        else:
+            later_leaders.append(leaders)
+        if is_all:
+            break
+        covered = leaders.members(ungrouped, threshold) if later_leaders else members
+        rest = ungrouped.join(covered[_FILM].union(batch[_FILM]).distinct(), _FILM, "left_anti")
+        before, (ungrouped, count) = count, materialize_and_count(rest[films.columns])
+        if not count:
+            break
+        if 2 * count > before:
+            size *= _BATCH_GROWTH
     if not later_leaders:
         return members
-    leaders = reduce(DataFrame.union, later_leaders)
-    return members.union(_above_leaders(leaders, vectors, scope, threshold))
+    later = reduce(_Leaders.union, later_leaders)
+    return members.unionByName(materialize(later.members(films, threshold)))
 
 
 def summarize_groups(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -154,8 +188,10 @@ def groups_of_pairs(pairs: DataFrame, a: str = "id_a", b: str = "id_b") -> DataF
     """Leader groups where the similar pairs are given, visiting the ids in ascending order."""
     edges, size = materialize_and_count(undirected(pairs, a, b).distinct())
     neighbours = edges.union(edges.select("high", "low")).toDF("leader_id", "id")
-    leaders = greedy_leaders(neighbours.select("id").distinct(), edges, size).toDF("leader_id")
-    members = neighbours.join(leaders, "leader_id").union(leaders.select("leader_id", "leader_id"))
-    sizes = members.groupBy("leader_id").agg(F.count("*").alias("group_size"))
-    numbered = members.join(number_rows(sizes, ["leader_id"], "number"), "leader_id")
+    leaders = greedy_leaders(neighbours.select("id").distinct(), edges, size)
+    leaders, key = materialize(leaders.toDF("leader_id")), ["leader_id"]
+    members = lookup(neighbours, leaders, key, spread_by=["id"]).union(leaders.select(key * 2))
+    sizes = members.groupBy(key).agg(F.count("*").alias("group_size"))
+    groups = materialize(number_rows(sizes, key, "number"))
+    numbered = lookup(members, groups, key, spread_by=["id"], row_count="group_size")
     return numbered.select((F.col("number") - 1).alias("group_id"), "id", "leader_id", "group_size")

@@ -1,8 +1,8 @@
 """Scoring tiles: bounded sets of sparse vectors that Spark has brought together in one task."""
 
 import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,81 +17,95 @@ from filmloom.session import shuffle_partitions
 # These functions travel with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The two rarest terms that a pair shares, with 0 for none, if only one tile is to report it.
-PREFIX = ["term", "next_term"]
+# Bounds on a cosine are loosened by this, which is more than rounding can take from them.
+BOUND_SLACK = 1e-6
+PAIRS_PER_BATCH = 20_000
 # Small tiles are scored together, about this many vectors at a time.
 _STEP_ROWS = 1_000
 # So few vectors use few terms between them, which keeps their matrix product nearly sparse.
 _BLOCK_ROWS = 64
-_PAIRS_PER_BATCH = 20_000
 # More than single precision can be off by in a sum over the whole vocabulary.
 _SCREEN_ERROR = 1e-4
 
+# Batches of left vectors, right vectors and their cosines.
+ScoredPairs = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-class _Vectors:
-    """Some vectors as runs of entries, and as a matrix with a column for each vector."""
+
+class SparseVectors:
+    """Some non-empty vectors as consecutive runs of entries."""
 
     def __init__(self, table: pa.Table):
         terms = table["terms"].combine_chunks()
+        self.terms, self.lengths = terms.flatten().to_numpy(), terms.value_lengths().to_numpy()
         self.weights = table["weights"].combine_chunks().flatten().to_numpy()
-        self.lengths = terms.value_lengths().to_numpy()
-        self.starts = self.lengths.cumsum() - self.lengths
-        self.ranks, self.rows = np.unique(terms.flatten(), return_inverse=True)
-        self.matrix = np.zeros((len(self.ranks), len(table)))
-        self.matrix[self.rows, np.arange(len(table)).repeat(self.lengths)] = self.weights
+        self.ends = self.lengths.cumsum()
+        self.starts = self.ends - self.lengths
+        self.owners = np.arange(len(table)).repeat(self.lengths)
 
     def entries(self, vectors: np.ndarray) -> np.ndarray:
+        """The entries of some vectors, one vector after another."""
         return ranges(self.starts[vectors], self.lengths[vectors])
 
-    def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each pair's cosine and its two rarest shared terms, with 0 for none."""
+    def sums_onward(self, values: np.ndarray) -> np.ndarray:
+        """For each entry, the sum of a value over it and the later entries of its vector."""
+        running = np.append(0, values.cumsum())
+        return running[self.ends[self.owners]] - running[:-1]
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """The weights by term and vector. The last row is empty, and stands for any later term."""
+        matrix = np.zeros((self.terms.max() + 2, len(self.lengths)))
+        matrix[self.terms, self.owners] = self.weights
+        return matrix
+
+    def compare(
+        self, a: np.ndarray, others: "SparseVectors", b: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's cosine, and how many terms it shares before the entry ``stops`` of ``a``."""
         lengths, entries = self.lengths[a], self.entries(a)
-        runs, rows = lengths.cumsum() - lengths, self.rows[entries]
-        products = self.weights[entries] * self.matrix[rows, b.repeat(lengths)]
-        shared = self.ranks[rows] * (products > 0)
-        first = np.maximum.reduceat(shared, runs)
-        second = np.maximum.reduceat(shared * (shared < first.repeat(lengths)), runs)
-        return np.add.reduceat(products, runs).round(SCORE_DECIMALS), first, second
-
+        runs = lengths.cumsum() - lengths
+        terms = np.minimum(self.terms[entries], len(others.matrix) - 1)
+        products = self.weights[entries] * others.matrix[terms, b.repeat(lengths)]
+        shared = np.append(0, np.cumsum(products > 0))
+        cosines = np.add.reduceat(products, runs).round(SCORE_DECIMALS)
+        return cosines, shared[runs + stops - self.starts[a]] - shared[runs]
 
-def _screen(tiles: pa.Table, vectors: _Vectors, bar: float) -> Iterator[np.ndarray]:
-    """Left and right vectors of one tile whose cosine is roughly above the bar.
 
-    A tile starts with its right vectors by falling mass, so a left one's hopefuls are a range.
-    """
-    masses, is_left, is_right = (tiles[name].to_numpy() for name in ("mass", "is_left", "is_right"))
+def dense_matches(tiles: pa.Table, vectors: SparseVectors, threshold: float) -> ScoredPairs:
+    """Screen each left vector against the right ones before it in its tile, by matrix products."""
     firsts, places = run_starts(tiles["tile"].to_numpy()), np.arange(len(tiles))
-    starts = firsts.repeat(np.diff(firsts, append=len(tiles)))
-    ascending = 4 * starts + np.where(is_right, -masses, 1)
-    stops = np.minimum(np.searchsorted(ascending, 4 * starts - bar**2 / masses, "right"), places)
-    seekers, rough = places[is_left & (stops > starts)], vectors.matrix.astype("f4")
+    sizes = np.diff(firsts, append=len(tiles))
+    rights = np.add.reduceat(tiles["is_right"].to_numpy(), firsts, dtype=np.int64)
+    starts, stops = firsts.repeat(sizes), np.minimum((firsts + rights).repeat(sizes), places)
+    seekers = places[tiles["is_left"].to_numpy() & (stops > starts)]
+    rough, bar = vectors.matrix.astype("f4"), max(threshold - _SCREEN_ERROR, 1e-12)
     found, count = [], 0
     for done in range(0, len(seekers), _BLOCK_ROWS):
         block = seekers[done : done + _BLOCK_ROWS]
-        used = np.flatnonzero(np.bincount(vectors.rows[vectors.entries(block)]))
+        used = np.flatnonzero(np.bincount(vectors.terms[vectors.entries(block)]))
         low, high = starts[block[0]], stops[block].max()
         cosines = rough[np.ix_(used, block)].T @ rough[used, low:high]
         a, b = np.divmod(np.flatnonzero(cosines >= bar), high - low)
         a, b = block[a], b + low
         found.append(np.stack([a, b])[:, (starts[a] <= b) & (b < stops[a])])
         count += found[-1].shape[1]
-        if count > _PAIRS_PER_BATCH:
-            yield np.hstack(found)
+        if count > PAIRS_PER_BATCH or block[-1] == seekers[-1]:
+            a, b = np.hstack(found)
+            yield a, b, vectors.compare(a, vectors, b, vectors.starts[a])[0]
             found, count = [], 0
-    if count:
-        yield np.hstack(found)
 
 
 def _match(
-    threshold: float, best: int | None, scope: list[str], batches: Iterator[pa.RecordBatch]
+    find: Callable[..., ScoredPairs],
+    threshold: float,
+    best: int | None,
+    scope: list[str],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile", _STEP_ROWS):
-        vectors, ids = _Vectors(tiles), tiles["vector_id"].to_numpy()
-        prefix = [tiles[name].to_numpy() for name in PREFIX if name in tiles.column_names]
-        for a, b in _screen(tiles, vectors, max(threshold - _SCREEN_ERROR, 1e-12)):
-            cosine, *shared = vectors.compare(a, b)
-            owned = [term[a] == found for term, found in zip(prefix, shared)]
-            kept = np.flatnonzero(np.all([cosine >= threshold, *owned], axis=0))
+        ids = tiles["vector_id"].to_numpy()
+        for a, b, cosine in find(tiles, SparseVectors(tiles), threshold):
+            kept = np.flatnonzero(cosine >= threshold)
             if best:
                 kept = kept[np.lexsort((ids[b[kept]], -cosine[kept], a[kept]))]
                 kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
@@ -106,33 +120,20 @@ def score_tiles(
     threshold: float,
     best: int | None = None,
     scope: Sequence[str] = (),
+    find: Callable[..., ScoredPairs] = dense_matches,
 ) -> DataFrame:
     """The pairs of a left and a right vector in each tile that reach the threshold.
 
-    Rows are vectors with the ``tile`` columns, ``is_left``, ``is_right`` and ``mass``, the most of
-    their squared weights that they can share there. If the tile columns include :data:`PREFIX`, a
-    pair counts only under its own. With ``best``, a tile gives each left vector only that many
-    pairs, the most similar and then the lowest ids.
+    Rows are vectors with the ``tile`` columns, ``is_left``, ``is_right`` and whatever else ``find``
+    reads. With ``best``, a tile may give each left vector only that many pairs, the most similar
+    and then the lowest ids.
     """
-    order = [*tile, F.desc("is_right"), F.desc("mass")]
-    fields = ["is_left", "is_right", "mass", "vector_id", "terms", "weights"]
     schema = rows.select(*scope).schema.add("vector_a", "long").add("vector_b", "long")
     schema = schema.add("similarity", "double")
     return (
         rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
-        .sortWithinPartitions(*order)
-        .select(F.xxhash64(*tile).alias("tile"), *scope, *(n for n in PREFIX if n in tile), *fields)
-        .mapInArrow(partial(_match, threshold, best, list(scope)), schema)
+        .sortWithinPartitions(*tile, F.desc("is_right"))
+        .withColumn("tile", F.xxhash64(*tile))
+        .drop(*tile)
+        .mapInArrow(partial(_match, find, threshold, best, list(scope)), schema)
     )
-
-
-def pick_leaders(films: pa.Table, threshold: float) -> pa.Table:
-    """The films that, in order of line, are not above the threshold to an earlier leader."""
-    matrix, ungrouped, leaders = _Vectors(films).matrix, np.argsort(films["line_no"]), []
-    while len(ungrouped):
-        leader, rest = ungrouped[0], ungrouped[1:]
-        own = np.flatnonzero(matrix[:, leader])
-        cosines = (matrix[own, leader] @ matrix[own]).round(SCORE_DECIMALS)
-        ungrouped = rest[cosines[rest] <= threshold]
-        leaders.append(leader)
-    return films.take(leaders)

@@ -1,6 +1,8 @@
+import os
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +11,16 @@ from filmloom.queries import similarity as queries
 from filmloom.queries.inputs import filled_films, film_vectors
 from filmloom.similarity import approximate, groups, index, tfidf
 from filmloom.similarity.cosine_join import CosineJoin
+from filmloom.similarity.leader_index import LeaderIndex, pick_leaders
+from filmloom.similarity.prefix_tree import PrefixTree
+from filmloom.similarity.tiles import SparseVectors
 from filmloom.sources.tables import load_stop_words
 from tests.awkward_catalog import STOP_WORDS, write_tables
 from tests.brute_force import cosine_matrix, leader_groups
 from tests.comparing import assert_same_rows, rows_of, values_of
 
+VECTORS = "vector_id long, terms array<int>, weights array<double>"
+
 
 @pytest.fixture(scope="module")
 def awkward_films(spark, awkward_dir):
@@ -61,9 +68,9 @@ def test_a_film_with_many_copies_is_searched_once_and_listed_in_full(films):
     assert pairs.agg(F.count("*"), F.count_distinct("line_a", "line_b")).first() == (expected,) * 2
 
 
-@pytest.mark.parametrize("prefixes", [True, False])
-def test_cutting_vectors_into_tiles_changes_no_pair(awkward_films, vectors, prefixes):
-    distinct, join = vectors.vectors, CosineJoin(0.4, strip=12, prefixes=prefixes)
+@pytest.mark.parametrize("strip", [12, 4_000])
+def test_cutting_vectors_into_tiles_changes_no_pair(awkward_films, vectors, strip):
+    distinct, join = vectors.vectors, CosineJoin(0.4, strip=strip)
     ids = set(values_of(distinct, "vector_id", "vector_id"))
     pairs = pairs_reaching(0.4, *cosine_matrix(awkward_films, STOP_WORDS))
     expected = [(a, b) for a, b, _ in pairs if {a, b} <= ids]
@@ -79,11 +86,66 @@ def test_cutting_vectors_into_tiles_changes_no_pair(awkward_films, vectors, pref
 
 def test_vectors_too_light_on_their_shared_terms_are_not_shuffled(table):
     rows = [(n, [10 + n, 1], [0.5, 0.75**0.5]) for n in range(50)]
-    vectors = table(rows, "vector_id long, terms array<int>, weights array<double>")
+    vectors = table(rows, VECTORS)
     assert CosineJoin(0.8).tiles_within(vectors).isEmpty()
     assert CosineJoin(0.75).within(vectors).count() == 50 * 49 // 2
 
 
+def random_vectors(count, vocabulary, most_terms, seed=0):
+    """A matrix of sparse unit vectors, and the same as rows of id, terms and weights."""
+    rng, matrix, rows = np.random.default_rng(seed), np.zeros((count, vocabulary + 1)), []
+    for number, vector in enumerate(matrix):
+        terms = np.unique(rng.integers(1, vocabulary + 1, rng.integers(1, most_terms + 1)))[::-1]
+        vector[terms] = rng.integers(1, 4, len(terms))
+        vector /= np.linalg.norm(vector)
+        rows.append((number, terms.tolist(), vector[terms].tolist()))
+    return matrix, rows
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_a_deep_tree_gives_each_pair_once(table, threshold):
+    matrix, rows = random_vectors(1_500, 24, 9)
+    pairs = CosineJoin(threshold).within(table(rows, VECTORS)).toArrow()
+    found = sorted((min(a, b), max(a, b)) for a, b, _ in zip(*pairs.to_pydict().values()))
+    expected = pairs_reaching(threshold, range(len(rows)), (matrix @ matrix.T).round(9))
+    assert found == [pair[:2] for pair in expected]
+
+
+def test_overfull_keys_are_lengthened_but_those_of_near_copies_are_not(table):
+    varied = [(n, [90, 40 + n % 20, 1 + n // 20], [0.6, 0.64, 0.48]) for n in range(400)]
+    copies = [(400 + n, [99, 98, 1 + n], [0.7, 0.7, 0.02**0.5]) for n in range(60)]
+    join = CosineJoin(0.8, strip=10)
+    tiles = join.tiles_within(table(varied + copies, VECTORS))
+    depths = tiles.groupBy(F.col("vector_id") >= 400).agg(F.min("depth"), F.max("column"))
+    assert sorted(depths.collect()) == [(False, 2, 1), (True, 1, 5)]
+    assert join.match(tiles).count() == 60 * 59 // 2
+
+
+def test_ten_times_the_films_give_under_fifteen_times_the_candidates(spark):
+    def candidates(scale):
+        vectors = film_vectors(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).vectors
+        rows = CosineJoin(0.8).tiles_within(vectors)
+        tiles = rows.withColumn("tile", F.xxhash64("key", "row", "column")).toArrow()
+        tree = PrefixTree(tiles, SparseVectors(tiles), 0.8)
+        return sum(len(left.vector) for left, _ in tree.candidates())
+
+    assert candidates("sf0.1") < 15 * candidates("sf0.01")
+
+
+def test_a_film_is_scored_against_few_of_the_leaders():
+    matrix, rows = random_vectors(3_000, 400, 8)
+    names = ["line_no", "terms", "weights"]
+    films = pa.table(dict(zip(names, zip(*rows))) | {"scope_key": [7] * len(rows)})
+    leaders = pa.Table.from_batches(pick_leaders(0.3, iter(films.to_batches())))
+    lines, probed = leaders["line_no"].to_numpy(), LeaderIndex(leaders, 0.3)
+    found = np.hstack([np.stack(pairs[:2]) for pairs in probed.probe(films)]).T
+    above = (matrix[lines] @ matrix.T).round(9) > 0.3
+    assert sorted(found.tolist()) == np.argwhere(above).tolist()
+    assert above[:, lines].sum() == len(lines) and above.any(axis=0).all()
+    assert (lines[above.argmax(axis=0)] <= np.arange(len(rows))).all()
+    assert probed.scored < 0.05 * above.size
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "tiny blocks"])
 def approximated(request, spark):
     """The true cosines with the approximate pairs and lists. Tiny blocks need several passes."""
@@ -123,13 +185,26 @@ def test_approximate_lists_hold_nearly_all_true_neighbours(approximated):
     assert hits >= 0.9 * (best >= 0.5).sum()
 
 
-@pytest.mark.parametrize("threshold, batch_rows", [(0.3, 40), (0.5, 60), (0.8, 60), (1.0, 1_000)])
-def test_groups_by_passes_or_by_pairs_equal_a_visit_in_order(awkward_films, threshold, batch_rows):
+@pytest.mark.parametrize(
+    "threshold, batch_rows", [(0.0, 1_000), (0.3, 40), (0.5, 60), (0.8, 60), (1.0, 1_000)]
+)
+def test_groups_from_any_batches_equal_a_visit_in_order(awkward_films, threshold, batch_rows):
     expected = leader_groups(awkward_films, STOP_WORDS, threshold)
     found = groups.similarity_groups(awkward_films, STOP_WORDS, threshold, batch_rows=batch_rows)
     assert_same_rows(rows_of(found.drop("id")), expected)
 
 
+def test_leaders_too_many_to_broadcast_give_the_same_groups(awkward_films, no_broadcasts):
+    found = groups.similarity_groups(awkward_films, STOP_WORDS)
+    assert_same_rows(rows_of(found.drop("id")), leader_groups(awkward_films, STOP_WORDS))
+
+
+def test_a_batch_too_crowded_to_join_is_made_smaller(awkward_films, monkeypatch):
+    monkeypatch.setattr(groups, "_MOST_STRIPS", 0)
+    found = groups.similarity_groups(awkward_films, STOP_WORDS, 0.8, batch_rows=127)
+    assert_same_rows(rows_of(found.drop("id")), leader_groups(awkward_films, STOP_WORDS, 0.8))
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7])
 def test_each_scope_is_grouped_as_if_it_were_the_whole_catalog(awkward_films, threshold):
     shelves = F.array(F.lit("all"), (F.col("line_no") % 2).cast("string"))
