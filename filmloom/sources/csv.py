@@ -40,14 +40,14 @@ def _column_names(header: str) -> list[str]:
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as text columns named by each file's header, with null markers made null.
 
-    Files of any size are split among tasks, and quoted text arrives unchanged, line ends included.
+    Files of any size are split among tasks. Each may end its lines with LF, CRLF or CR, and quoted
+    text arrives unchanged, line ends included.
+
     Unless the files have a ``line_no`` column, records are numbered by file name and position.
     Missing trailing fields are null. A record with broken quoting or with more fields than its
     header fails the read, since any repair could lose data.
     """
     records, headers = read_records(spark, path)
-    if not headers:
-        raise ValueError(f"CSV input has no header: {path}")
     layouts = {layout: _column_names(header) for layout, header in headers.items()}
 
     def by_layout(values: dict[int, int]) -> Column:

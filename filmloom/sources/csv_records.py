@@ -1,203 +1,145 @@
 """Cutting CSV files of any size into numbered records, with all tasks reading at once.
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot tell where
-a record begins. A first pass therefore sums each split up twice: as if it started inside quotes,
-and as if outside. Chaining the summaries tells which is true and how many records come before, and
-the second pass reads the records. Only the few that cross splits are shuffled.
+a record begins. The lines are therefore stored once, each with whether it ends inside quotes if it
+starts outside them (``opens``) and if it starts inside (``stays``). Windows chain that over the
+lines of each split and then over the splits of each file, and the lines are grouped into records.
 """
 
-import sys
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import chain, groupby, pairwise
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmloom.scaling.batches import run_starts
 from filmloom.sources import files
-from filmloom.sources.scratch import materialize_and_count
-
-# The task functions travel with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_QUOTED_TEXT = r'(?:[^"]|"")*'
-_WHOLE_FIELDS = rf'(?:(?:"{_QUOTED_TEXT}"|[^",][^,]*)?,)*'
-# Lines that end inside quotes: if they start outside, and if they start inside.
-_OPENS = rf'\A{_WHOLE_FIELDS}"{_QUOTED_TEXT}\z'
-_STAYS_OPEN = rf'\A(?:{_QUOTED_TEXT}",{_WHOLE_FIELDS}")?{_QUOTED_TEXT}\z'
-# On the wrong guess a whole split can look like one record, so long pieces are fetched on demand.
-_USUAL_PIECE_BYTES = 1 << 20
-_READING = pa.struct({
-    "pieces": pa.int64(),
-    "ends_inside": pa.bool_(),
-    "first": pa.binary(),
-    "last": pa.binary(),
-    "withheld": pa.bool_(),
-})
-_SUMMARY = pa.schema({
-    "split": pa.int64(),
-    "file": pa.string(),
-    "start": pa.int64(),
-    "from_outside": _READING,
-    "from_inside": _READING,
-})
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its file and split, in splits that are the same for every pass."""
+from filmloom.sources.scratch import materialize, materialize_and_count
+
+# Possessive repeats keep long lines off the regex stack.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+,)*+"{_QUOTED_TEXT}'
+_NAME = rf'(?:"{_QUOTED_TEXT}")?[^,\r\n]*+'
+_HEADER = re.compile(rf"[\r\n]*+({_NAME}(?:,{_NAME})*+)(\r?\n?)")
+_HEADER_BYTES = 1 << 14
+_FILES_AT_ONCE = 16
+_BLANK = ["", "\r"]
+
+
+def _layout(spark: SparkSession, file: str, size: int = _HEADER_BYTES) -> tuple[str, str]:
+    """A file's header and the character that ends its lines, from its first few bytes."""
+    start = files.read_start(spark, file, size)
+    found = _HEADER.match(start.decode("utf-8-sig", "replace"))
+    if len(start) == size and found.end() == len(found.string):
+        return _layout(spark, file, 8 * size)
+    return found[1], "\r" if found[2] == "\r" else "\n"
+
+
+def _lines(scan: DataFrame, layout: int) -> DataFrame:
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    scan = spark.read.text(path, lineSep="\n").select(
+    line, has_quote = F.col("value"), F.col("value").contains('"')
+    return scan.select(
         F.xxhash64(file, start).alias("split"),
         file.alias("file"),
         start.alias("start"),
-        F.col("value").cast("binary").alias("line"),
-    )._jdf
-    # Spark sizes splits by the cores alive at each action. Taking the planned scan fixes them now.
-    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
-
-
-def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
-    """For each split of a task, its first row and its lines in batches."""
-    runs = (
-        batch[start:stop]
-        for batch in batches
-        for start, stop in pairwise([*run_starts(batch["split"].to_numpy()), len(batch)])
+        F.monotonically_increasing_id().alias("serial"),
+        F.lit(layout).alias("layout"),
+        line.alias("line"),
+        line.isin(_BLANK).alias("blank"),
+        (has_quote & line.rlike(rf"\A{_OPEN_FIELD}\z")).alias("opens"),
+        (~has_quote | line.rlike(rf'\A{_QUOTED_TEXT}(?:",{_OPEN_FIELD})?\z')).alias("stays"),
     )
-    for _, parts in groupby(runs, lambda run: run["split"][0]):
-        first = next(parts)
-        yield first[:1].to_pylist()[0], (part["line"] for part in chain([first], parts))
-
-
-def _ends_inside(lines: pa.Array, inside: bool) -> np.ndarray:
-    """Whether each line ends inside quotes. A line fixes that state, flips it or leaves it."""
-    opens, stays = (np.array(pc.match_substring_regex(lines, p)) for p in (_OPENS, _STAYS_OPEN))
-    flips = np.cumsum(np.append(False, opens & ~stays))
-    fixed_at = np.maximum.accumulate(np.append(True, opens == stays) * np.arange(len(flips)))
-    return ((np.append(inside, opens)[fixed_at] + flips - flips[fixed_at]) % 2 == 1)[1:]
-
-
-def _pieces(batches: Iterable[pa.Array], inside: bool) -> Iterator[tuple[pa.Array, bool]]:
-    """The non-blank records that end in a split, in batches; then, marked, one that does not."""
-
-    def joined(lines: pa.Array, offsets: Iterable[int]) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, lines), b"\n")
-
-    pending = pa.array([], pa.binary())
-    for lines in batches:
-        ends_inside = _ends_inside(lines, inside)
-        offsets = np.append(0, np.flatnonzero(~ends_inside) + 1 + len(pending))
-        lines = pa.concat_arrays([pending, lines.cast(pa.binary())])
-        records, pending, inside = joined(lines, offsets), lines[offsets[-1] :], ends_inside[-1]
-        if records := records.filter(pc.match_substring_regex(records, r"(?s)\A(?:[^\r]|..)")):
-            yield records, False
-    if inside:
-        yield joined(pending, [0, len(pending)]), True
-
-
-def _summarise(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def reading(lines: Iterable[pa.Array], inside: bool) -> dict:
-        count, first, last = 0, b"", None
-        for records, unfinished in _pieces(lines, inside):
-            first = first if count else records[0].as_py()
-            last = records[0].as_py() if unfinished else None
-            count += len(records)
-        withheld = max(len(first), len(last or b"")) > limit
-        texts = {} if withheld else {"first": first, "last": last}
-        return {"pieces": count, "ends_inside": last is not None, "withheld": withheld, **texts}
-
-    for split, lines in _splits(batches):
-        if split["start"]:
-            lines = list(lines)
-            split["from_inside"] = reading(lines, True)
-        split["from_outside"] = reading(lines, False)
-        split.setdefault("from_inside", split["from_outside"])
-        yield pa.RecordBatch.from_pylist([split], _SUMMARY)
-
-
-def _chain_splits(summaries: DataFrame) -> DataFrame:
-    """Each split's true reading, the ``header`` of its file, and the records ``before`` it."""
-    in_file = Window.partitionBy("file").orderBy("start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays = F.col("from_outside.ends_inside"), F.col("from_inside.ends_inside")
-    inside, pieces, flips = F.col("inside"), F.col("pieces"), F.col("flips")
+
+
+def _with_quote_state(rows: DataFrame, order: WindowSpec, **first: bool) -> DataFrame:
+    """Add whether each row starts inside quotes, for each named state of the first row.
+
+    A row fixes the state, flips it or leaves it, so the flips since the last fixing row decide.
+    """
+    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     fixed = F.last(F.when(opens == stays, opens.cast("int") + flips), True).over(earlier)
-    has_header = (pieces > 0) & (F.zeroifnull(F.sum(pieces).over(earlier)) == 0)
-    # One row per split: no more than Spark itself lists in order to plan the scan.
-    all_earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("flips", F.count_if(opens & ~stays).over(earlier)).withColumns({
+        name: (F.coalesce(fixed, F.lit(int(state))) + flips) % 2 == 1
+        for name, state in first.items()
+    })
+
+
+def _ends_inside(starts_inside: str) -> Column:
+    return F.when(F.col(starts_inside), F.col("stays")).otherwise(F.col("opens"))
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split's ``own`` numbering, and the ``earlier`` one of a record that runs into it."""
+    in_split = Window.partitionBy("split").orderBy("serial")
+    both_ways = _with_quote_state(lines, in_split, if_outside=False, if_inside=True)
+    summaries = both_ways.groupBy("split", "file", "start").agg(
+        F.max_by(_ends_inside("if_outside"), "serial").alias("opens"),
+        F.max_by(_ends_inside("if_inside"), "serial").alias("stays"),
+        F.min(F.when(~F.col("stays"), F.col("serial"))).alias("closed_at"),
+        *(F.count_if(~F.col(way) & ~F.col("blank")).alias(way) for way in both_ways.columns[-2:]),
+    )
+    in_file, records = Window.partitionBy("file").orderBy("start"), F.col("records")
+    has_header = (records > 0) & (F.sum(records).over(in_file) == records)
+    # One narrow row per split: no more than Spark itself lists in order to plan the scan.
+    total = F.sum(records - F.col("has_header").cast("int")).over(Window.orderBy("file", "start"))
     return (
-        summaries.withColumn("flips", F.count_if(opens & ~stays).over(earlier))
-        .withColumn("inside", (F.zeroifnull(fixed) + flips) % 2 == 1)
-        .withColumn("true", F.when(inside, F.col("from_inside")).otherwise(F.col("from_outside")))
-        .select("split", "file", "start", "inside", "true.*")
-        .withColumns({
-            "skipped": (inside | has_header).cast("int"),
-            "header": F.first(F.when(pieces > 0, F.col("first")), True).over(in_file),
-            "unclosed": F.col("ends_inside") & F.lead("start").over(in_file).isNull(),
-        })
-        .withColumn("before", F.zeroifnull(F.sum(pieces - F.col("skipped")).over(all_earlier)))
-        .withColumn("layout", F.xxhash64("header"))
+        _with_quote_state(summaries, in_file, inside=False)
+        .withColumn("records", F.expr("if(inside, if_inside, if_outside)"))
+        .withColumn("has_header", has_header)
+        .withColumn("unclosed", _ends_inside("inside") & F.lead("start").over(in_file).isNull())
+        .withColumn("before", total - records)
+        .withColumn("own", F.when(records > 0, F.struct("split", "before", "has_header")))
+        .withColumn("earlier", F.expr("lag(own) IGNORE NULLS OVER (ORDER BY file, start)"))
+        .select("split", "file", "unclosed", "inside", "closed_at", "own", "earlier")
     )
 
 
-def _number_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records that lie wholly in one split, but for headers."""
-    for split, lines in _splits(batches):
-        last_number, skipped = split["before"], split["skipped"]
-        for records, unfinished in _pieces(lines, split["inside"]):
-            if not unfinished:
-                records, skipped = records[skipped:], 0
-                numbers = last_number + 1 + np.arange(len(records))
-                layouts = np.full(len(records), split["layout"])
-                yield pa.record_batch({"record_no": numbers, "layout": layouts, "text": records})
-                last_number += len(records)
-
-
-def _crossing_records(splits: DataFrame) -> DataFrame:
-    """The records that lie in several splits, put together from their pieces."""
-    started = F.col("pieces") - F.col("skipped")
-    beginnings = splits.where(F.col("ends_inside") & (started > 0)).select(
-        (F.col("before") + started).alias("record_no"), "layout", "start", F.col("last")
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Send each line to the split in which its record starts, and join the lines up there."""
+    runs_on = F.col("inside") & (F.col("serial") <= F.coalesce("closed_at", "serial"))
+    home = F.when(runs_on, F.col("earlier")).otherwise(F.col("own"))
+    placed = lines.join(splits.drop("file"), "split").withColumn("home", home).dropna(subset="home")
+    at_home = Window.partitionBy("home").orderBy("start", "serial")
+    number = F.count_if(~F.col("inside") & ~F.col("blank")).over(at_home)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "serial", "line")))
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        _with_quote_state(placed, at_home, inside=False)
+        .withColumn("number", number)
+        .where("(inside OR NOT blank) AND number > int(home.has_header)")
+        .groupBy("home", "number", "layout", "line_end")
+        .agg(F.call_function("array_join", in_order["line"], F.col("line_end")).alias("text"))
+        .select(F.expr("home.before + number").alias("record_no"), "layout", bare.alias("csv_text"))
     )
-    pieces = beginnings.union(splits.where("inside").select("before", "layout", "start", "first"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "last")))["last"]
-    text = F.array_join(in_order.cast("array<string>"), "\n").cast("binary")
-    return pieces.groupBy("record_no", "layout").agg(text)
 
 
 def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, str]]:
     """The records of CSV files, and the distinct headers by their ``layout`` number.
 
     A record has its ``layout``, its ``csv_text`` without the final line end, and a ``record_no``
-    that counts from 1 by file name and position. Blank lines between records are passed over. A
-    file that ends inside quotes is refused.
+    that counts from 1 by file name and position. Each file ends its lines as its header does: with
+    LF, CRLF or CR. Blank lines between records are passed over. A file that ends inside quotes is
+    refused.
     """
     files.require_input(spark, path, "CSV input")
-    lines = _lines(spark, path)
-    for limit in (_USUAL_PIECE_BYTES, float("inf")):
-        summaries = lines.mapInArrow(partial(_summarise, limit), from_arrow_schema(_SUMMARY))
-        splits, _, withheld, unclosed, crossed = materialize_and_count(
-            _chain_splits(summaries), *map(F.col, ("withheld", "unclosed", "inside"))
-        )
-        if unclosed:
-            raise ValueError(f"A quote is never closed in {splits.where('unclosed').first().file}")
-        if not withheld:
-            break
-
-    plan = F.broadcast(splits.select("split", "inside", "skipped", "before", "layout"))
-    placed = lines.join(plan, "split").drop("file", "start")
-    records = placed.mapInArrow(_number_records, "record_no long, layout long, text binary")
-    if crossed:
-        records = records.union(_crossing_records(splits))
-    text = F.col("text").cast("string")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    headers = splits.dropna(subset="header").select("layout", "header").distinct().collect()
-    return (
-        records.select("record_no", "layout", text.alias("csv_text")),
-        {layout: header.decode().removesuffix("\r") for layout, header in sorted(headers)},
-    )
+    names, alike = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for name, layout in zip(names, pool.map(partial(_layout, spark), names)):
+            alike[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
+    scans, headers = [], {}
+    for number, ((header, line_end), own) in enumerate(alike.items()):
+        if header:
+            headers[number] = header
+            scan = spark.read.text(own if len(alike) > 1 else path, lineSep=line_end)
+            scans.append(_lines(scan, number).withColumn("line_end", F.lit(line_end)))
+    if not headers:
+        raise ValueError(f"CSV input has no header: {path}")
+    lines = materialize(reduce(DataFrame.union, scans))
+    splits, _, unclosed = materialize_and_count(_splits(lines), F.col("unclosed"))
+    if unclosed:
+        raise ValueError(f"A quote is never closed in {splits.where('unclosed').first().file}")
+    return _records(lines, splits), headers

@@ -61,6 +61,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, decompressed as Spark's text readers would."""
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), locate(spark, path)[1])
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file, such as a schema."""
     return read_bytes(spark, path).decode("utf-8-sig")

@@ -1,6 +1,7 @@
 import csv
 import gzip
 import json
+import re
 from datetime import date
 from random import Random
 
@@ -29,7 +30,7 @@ def write_json(path, document):
     return str(path)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_text_survives_csv_unchanged(spark, tmp_path, line_end):
     texts = ['a,"b"', " padded ", "back\\slash\\", '\\"', "two\nlines", "#x", "霧🎬", "x" * 50_000]
     texts += ['"', '""', " NA", "carriage\rreturn", "both\r\nkinds"]
@@ -50,7 +51,7 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
     assert rows_of(cells) == [(n, str(n)) for n in range(1, 3500)]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_a_file_is_split_even_inside_records(spark, tmp_path, line_end):
     texts = ["plain", 'a "b",\n"c"', "\n" * 90 + "long", "both\r\nkinds\r", '"', "status,a.b\nx"]
     rows = [(str(n), texts[n % len(texts)]) for n in range(300)]
@@ -120,6 +121,19 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     ]
 
 
+def test_each_file_has_its_own_line_ends_and_no_python_worker_reads_it(spark, tmp_path, capsys):
+    ends, name = ["\r", "\n", "\r\n"], "n" * 20_000
+    for number, end in enumerate(ends):
+        text = f'{end}"a\rb\nc",{name}{end}"x{end}y",{number}{end}{end}z,"{end}"'
+        (tmp_path / f"{number} %41.csv").write_bytes(text.encode())
+    cells = read_csv_cells(spark, str(tmp_path))
+    expected = [row for n, end in enumerate(ends) for row in ((f"x{end}y", str(n)), ("z", end))]
+    assert cells.columns == ["line_no", "a\rb\nc", name]
+    assert sorted(cells.collect()) == [(n, *row) for n, row in enumerate(expected, 1)]
+    cells.explain()
+    assert not re.search("Python|Arrow|ExistingRDD", capsys.readouterr().out)
+
+
 def test_both_forms_of_schema_file_are_read(spark, tmp_path):
     fields = [
         {"name": name, "type": kind, "nullable": True, "metadata": {}}
