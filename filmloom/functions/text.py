@@ -1,10 +1,7 @@
-"""Stripping, pattern search and tokenizing."""
+"""Stripping and tokenizing."""
 
-import re
 from collections.abc import Collection
 
-import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,38 +16,12 @@ WHITE_SPACE = (
 # A token is a run of two or more letters, numbers or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# Flags for users' patterns: only \n ends a line, and \w, \d and \s cover all of Unicode.
-PATTERN_FLAGS = "(?dU)"
-# Java's matcher recurses once for each turn of a repeated group, which overflows on a long text.
-_REPEATED_GROUP = re.compile(r"(?<!\\)(?:\\\\)*\)\s*[*+{]")
-
 
 def strip(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def has_pattern(text: Column, pattern: str) -> Column:
-    """Whether a regular expression is found anywhere in the text; null for null text.
-
-    A pattern that repeats a group is matched in Python, without recursion. It raises
-    ``regex.error`` if it also uses syntax that only Java knows.
-    """
-    if pattern.replace(" ", "").isalnum():
-        # A plain substring test is faster, and Parquet can answer it from its dictionaries.
-        return text.contains(pattern)
-    if not _REPEATED_GROUP.search(pattern):
-        return text.rlike(PATTERN_FLAGS + pattern)
-    compiled = regex.compile(pattern, regex.VERSION1)
-
-    @F.arrow_udf("boolean")
-    def search(texts: pa.Array) -> pa.Array:
-        found = (None if one is None else bool(compiled.search(one)) for one in texts.to_pylist())
-        return pa.array(found, pa.bool_())
-
-    return search(text)
-
-
 def _is_listed(word: Column, words: Collection[str]) -> Column:
     """Like ``isin`` for words without spaces, but with one call to the JVM for the whole list."""
     utilities = SparkSession.active()._jvm.java.util

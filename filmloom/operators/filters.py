@@ -14,9 +14,7 @@ from numbers import Number
 from operator import and_, or_
 from typing import Any
 
-import regex
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -31,7 +29,7 @@ from pyspark.sql.types import (
 
 from filmloom.functions.base import column
 from filmloom.functions.films import FIRST_YEAR, HIGHEST_RATING, LAST_YEAR, LOWEST_RATING
-from filmloom.functions.text import PATTERN_FLAGS, has_pattern
+from filmloom.functions.patterns import has_pattern, is_pattern
 from filmloom.operators.cleaning import DEFAULTS, normalize_year
 
 logger = logging.getLogger(__name__)
@@ -103,14 +101,12 @@ def less_than(field: StructField, value: Any, cell: Column) -> Column:
 
 
 def contains(field: StructField, pattern: Any, cell: Column) -> Column:
-    """A case-sensitive search for a regular expression. Null cells fail."""
+    """A case-sensitive search for a Java regular expression. Null cells fail."""
     if pattern is None or not isinstance(field.dataType, StringType):
         raise InvalidCondition(f"Column {field.name} cannot be searched for {pattern!r}")
-    try:
-        SparkSession.active()._jvm.java.util.regex.Pattern.compile(f"{PATTERN_FLAGS}{pattern}")
-        return has_pattern(cell, str(pattern))
-    except (IllegalArgumentException, regex.error):
-        raise InvalidCondition(f"Not a regular expression: {pattern!r}") from None
+    if not is_pattern(str(pattern)):
+        raise InvalidCondition(f"Not a regular expression: {pattern!r}")
+    return has_pattern(cell, str(pattern))
 
 
 def not_contains(field: StructField, pattern: Any, cell: Column) -> Column:

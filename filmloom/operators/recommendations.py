@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.text import has_pattern
+from filmloom.functions.patterns import has_pattern
 from filmloom.scaling.ranking import top_rows
 
 
