@@ -1,14 +1,16 @@
 """Running users' saved condition lists.
 
-Saved queries are parameters rather than data: each becomes a native predicate, and one scan of the
-films evaluates hundreds of them with no join and no shuffle of film rows.
+A few hundred queries become native predicates, which one scan of the films evaluates with no join.
+More than that stay a table, and meet the films through a :class:`QueryIndex`. A true pattern must
+be compiled, so the queries that have one are still bound as predicates, a chunk for each scan.
 """
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Context
+from functools import cached_property, reduce
 from itertools import islice
 from typing import Any
 
@@ -18,7 +20,8 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType,
 
 from filmloom.functions.cells import DECIMAL_PATTERN
 from filmloom.operators.filters import InvalidCondition, all_conditions, usable_conditions
-from filmloom.scaling.joins import spread
+from filmloom.operators.query_index import QueryIndex, has_true_pattern
+from filmloom.scaling.joins import lookup, spread
 from filmloom.sources.scratch import materialize
 from filmloom.sources.tables import literal_table
 
@@ -92,24 +95,76 @@ def matching_query_ids(queries: Sequence[SavedQuery]) -> Column:
     return F.array_compact(F.array(*hits).cast("array<bigint>"))
 
 
+@dataclass(frozen=True)
+class SavedQueries:
+    """Saved queries for tables of one schema: those to be bound ``inline``, and an index."""
+
+    inline: DataFrame
+    index: QueryIndex | None
+    schema: StructType
+    per_scan: int
+
+    @classmethod
+    def of(
+        cls, saved_queries: DataFrame, schema: StructType, per_scan: int = QUERIES_PER_SCAN
+    ) -> "SavedQueries":
+        """Index the queries without true patterns, unless one scan can take them all."""
+        if saved_queries.limit(per_scan + 1).count() <= per_scan:
+            return cls(saved_queries, None, schema, per_scan)
+        index = QueryIndex.build(saved_queries.where(~has_true_pattern()), schema)
+        return cls(materialize(saved_queries.where(has_true_pattern())), index, schema, per_scan)
+
+    def _chunks(self) -> Iterator[list[SavedQuery]]:
+        if self.index is None:
+            return iter([self._only_chunk])
+        return saved_query_chunks(self.inline, self.schema, self.per_scan)
+
+    @cached_property
+    def _only_chunk(self) -> list[SavedQuery]:
+        return next(saved_query_chunks(self.inline, self.schema, self.per_scan))
+
+    def _by_chunk(self, scan: Callable[[list[SavedQuery]], DataFrame]) -> DataFrame:
+        """The results for all chunks, with the predicates of only one or two held at a time."""
+        chunks, done = self._chunks(), []
+        latest = scan(next(chunks))
+        for chunk in chunks:
+            done.append(materialize(latest))
+            latest = scan(chunk)
+        return reduce(DataFrame.union, done, latest)
+
+    def matches(self, films: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row of ``query_id`` and the ``keep`` columns for each query and film that it finds."""
+
+        def scan(chunk: list[SavedQuery]) -> DataFrame:
+            return films.select(F.explode(matching_query_ids(chunk)).alias("query_id"), *keep)
+
+        if self.index is None:
+            return self._by_chunk(scan)
+        owners = self.index.queries.select("filter_id", "query_id")
+        joined = lookup(self.index.matches(films, keep), owners, ["filter_id"], spread_by=keep)
+        return self._by_chunk(scan).union(joined.select("query_id", *keep))
+
+    def counts(self, films: DataFrame) -> DataFrame:
+        """Each query's status, skipped conditions and number of matches; null if it is invalid."""
+        counts = self._by_chunk(lambda chunk: _count_matches(chunk, films))
+        if self.index is not None:
+            found = self.index.matches(spread(films)).groupBy("filter_id").count()
+            indexed = self.index.queries.join(found, "filter_id", "left")
+            counts = counts.unionByName(indexed.drop("filter_id"))
+        total = F.when(F.col("status") == "ok", F.zeroifnull("count"))
+        return counts.withColumn("total_films_found", total).drop("count")
+
+
 def count_saved_query_matches(
     saved_queries: DataFrame, films: DataFrame, queries_per_scan: int = QUERIES_PER_SCAN
 ) -> DataFrame:
     """Each saved query's status, skipped conditions and matches; null matches if it is invalid."""
-    chunks = saved_query_chunks(saved_queries, films.schema, queries_per_scan)
-    results = _count_matches(next(chunks), films)
-    for chunk in chunks:
-        results = materialize(results).union(_count_matches(chunk, films))
-    return results
+    return SavedQueries.of(saved_queries, films.schema, queries_per_scan).counts(films)
 
 
 def _count_matches(queries: Sequence[SavedQuery], films: DataFrame) -> DataFrame:
     hits = spread(films).select(F.explode(matching_query_ids(queries)).alias("query_id"))
     outcomes = [(query.query_id, query.status, query.skipped_conditions) for query in queries]
-    total = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0)))
-    return (
-        literal_table(films.sparkSession, outcomes, _RESULT_COLUMNS)
-        .join(hits.groupBy("query_id").count(), "query_id", "left")
-        .withColumn("total_films_found", total)
-        .drop("count")
-    )
+    counts = hits.groupBy("query_id").count()
+    listed = literal_table(films.sparkSession, outcomes, _RESULT_COLUMNS)
+    return listed.join(counts, "query_id", "left")

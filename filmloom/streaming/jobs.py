@@ -5,7 +5,6 @@ deliveries, or on restarts. To resume one, build it again with the same output.
 """
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,7 @@ from filmloom.functions.genres import genre_tokens
 from filmloom.operators import changes, quality
 from filmloom.operators.cleaning import DEFAULTS
 from filmloom.operators.genre_membership import folder_membership
-from filmloom.operators.saved_queries import (
-    QUERIES_PER_SCAN,
-    matching_query_ids,
-    saved_query_chunks,
-)
+from filmloom.operators.saved_queries import QUERIES_PER_SCAN, SavedQueries
 from filmloom.operators.statistics import director_statistics
 from filmloom.plans.catalog import Catalog
 from filmloom.session import shuffle_partitions
@@ -137,20 +132,15 @@ def alert_saved_queries(
     output: Output,
     queries_per_scan: int = QUERIES_PER_SCAN,
 ) -> StreamJob:
-    """Keep one alert per saved query and film that has matched it, with its matching changes.
-
-    Each batch is scanned once per chunk of queries, so there may be any number of them.
-    """
+    """Keep one alert per saved query and film that has matched it, with its matching changes."""
     films = arriving_films(feed).where(F.col("id").isNotNull())
     searchable = films.drop("change_id", *_FEED_TIMES).schema
-    chunks = saved_query_chunks(saved_queries, searchable, queries_per_scan)
-    hits = [F.explode(matching_query_ids(chunk)).alias("query_id") for chunk in chunks]
+    queries = SavedQueries.of(saved_queries, searchable, queries_per_scan)
     table = KeyedTable(output / "rows", ["query_id", "id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        matches = (materialize(batch.select(hit, "id", "change_id")) for hit in hits)
-        rows = reduce(DataFrame.union, matches).toDF(*table.keys, "first_change_id")
+        matches = materialize(queries.matches(materialize(batch), ["id", "change_id"]))
+        rows = matches.toDF(*table.keys, "first_change_id")
         rows = rows.withColumns({"matching_changes": F.lit(1), "batch_id": F.lit(batch_id)})
         if table.output.is_complete():
             stored = materialize(table.read().join(rows, table.keys, "left_semi"))

@@ -2,8 +2,9 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from filmloom.operators import filters
+from filmloom.operators import filters, saved_queries
 from filmloom.operators.cleaning import main_dataset
 from filmloom.operators.saved_queries import count_saved_query_matches
 from filmloom.queries import analysis
@@ -108,13 +109,14 @@ def test_saved_queries_give_the_same_counts_over_several_scans(spark, awkward_di
     assert_matches_sql(counts, BATCH_CUSTOM_QUERIES, awkward_dir)
 
 
-@pytest.fixture
-def totals(table):
+@pytest.fixture(params=[500, 2], ids=["inline", "indexed"])
+def totals(request, table):
     """Counts the matches of saved queries that have one condition each."""
 
     def count(films, *conditions):
         saved = table([(n, [one]) for n, one in enumerate(conditions)], SCHEMAS["saved_queries"])
-        return values_of(count_saved_query_matches(saved, films), "total_films_found", "query_id")
+        counts = count_saved_query_matches(saved, films, queries_per_scan=request.param)
+        return values_of(counts, "total_films_found", "query_id")
 
     return count
 
@@ -140,6 +142,39 @@ def test_decimal_operands_compare_exactly_with_large_integers(table, totals):
     assert totals(films, *saved) == list(conditions.values())
 
 
+def test_saved_conditions_on_odd_numbers_and_texts(table, totals):
+    rows = [(math.nan, "abcdefg"), (-0.0, "abcd"), (math.inf, "é\n🎬"), (-7.5, ""), (None, None)]
+    films = table([(n, *row) for n, row in enumerate(rows)], "line_no long, x double, t string")
+    conditions = {
+        ("x", "in", "0", "-0", "NaN", None): 2,
+        ("x", "greater_than", "-7.5"): 2,
+        ("x", "between", "-1e999", "1e999"): 3,
+        ("x", "between", "1", "-8"): 0,
+        ("x", "less_than", "low"): None,
+        ("t", "greater_than", "abcde"): 2,
+        ("t", "between", "", "abcd"): 2,
+        ("t", "contains", ""): 4,
+        ("t", "contains", "\n🎬"): 1,
+        ("t", "contains", "abcdeg"): 0,
+        ("t", "not_contains", "cd"): 3,
+    }
+    saved = [(name, op, operands) for name, op, *operands in conditions]
+    assert totals(films, *saved) == list(conditions.values())
+
+
+def test_thousands_of_saved_queries_are_matched_without_being_bound(spark, table, monkeypatch):
+    monkeypatch.delattr(saved_queries, "bind_saved_query")
+    title = F.format_string("part %d", F.col("id") % 2).alias("title")
+    films = spark.range(20_000).select(F.col("id").alias("line_no"), "id", title)
+    conditions = (
+        [("id", "between", [str(4 * n), str(4 * n + n % 4)]), ("title", "not_contains", ["t 0"])]
+        for n in range(5_000)
+    )
+    saved = table(enumerate(conditions), SCHEMAS["saved_queries"])
+    counts = count_saved_query_matches(saved, films)
+    assert values_of(counts, "total_films_found", "query_id") == [0, 1, 1, 2] * 1_250
+
+
 def test_nan_is_not_greater_than_any_number(table):
     rows = table(enumerate([math.nan, 9.0, math.inf]), "line_no long, rating double")
     condition = {"column": "rating", "operator": "greater_than", "value": 8}
