@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.films import decade
-from filmloom.operators import cleaning, conversion, quality
+from filmloom.operators import cleaning, conversion, history, quality
 from filmloom.operators.genre_membership import GenreMatch, folder_membership
 from filmloom.plans import catalog, digests, loading
 from filmloom.queries.inputs import DELIVERY_COLUMNS, main_films, new_output
@@ -103,6 +103,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.upsert_catalog(films, feed, new_output(spark, "catalog"))
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each film and when it held, read back from the stored history."""
+    films, feed = load_table(spark, data_dir, "films"), load_table(spark, data_dir, "film_feed")
+    stored = write_table(history.film_history(films, feed), new_output(spark, "history"))
+    shown = "title", "director", "genres", "release_year", "rating"
+    return stored.select(*history.VERSION_COLUMNS, *shown)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks of the main dataset, each with the totals of the stored report."""
     report = quality.quality_report(main_films(spark, data_dir))

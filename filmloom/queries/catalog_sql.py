@@ -81,6 +81,21 @@ CATALOG_UPSERT = f"""
 SELECT {FILM_COLUMNS}, decade, genre_count, clean_title, origin, change_id
 FROM {sql.main_dataset(_MERGED)}"""
 
+_VERSIONS = f"""(
+    SELECT *, 0 AS version_no, false AS withdrawn FROM {sql.first_listings("films")}
+    UNION ALL BY NAME
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at, change_id) AS version_no
+    FROM {sql.CHANGES} WHERE id IS NOT NULL)"""
+
+CATALOG_HISTORY = f"""
+SELECT id, version_no, change_id, withdrawn, changed_at AS valid_from,
+    lead(changed_at) OVER (PARTITION BY id ORDER BY version_no) AS valid_to,
+    {", ".join(
+        f"CASE WHEN NOT withdrawn THEN {name} END AS {name}"
+        for name in ("title", "director", "genres", "release_year", "rating")
+    )}
+FROM {sql.main_dataset(_VERSIONS)}"""
+
 GENRE_DATASETS_REFRESH = f"""
 SELECT {sql.own_folders()} AS genre, id, title, genres, change_id FROM ({CATALOG_UPSERT})"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from filmloom.sources.tables import SCHEMAS
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
