@@ -6,7 +6,7 @@ import sys
 from collections.abc import Sequence
 
 from filmloom.plans.jobs import COMMANDS, FEATURED_DIRECTOR, CatalogJobs
-from filmloom.plans.loading import CsvCatalog
+from filmloom.plans.loading import CsvCatalog, ParquetCatalog
 from filmloom.session import build_session
 from filmloom.similarity.index import INDEX_THRESHOLD
 from filmloom.sources import files
@@ -19,8 +19,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("filmloom", description="Load and analyse a film catalog.")
     add = parser.add_argument
     add("command", type=str.lower, choices=COMMANDS)
-    add("--csv", required=True, help="CSV file, folder or glob; each file has a header")
-    add("--schema", help="JSON schema file; without one, types are inferred")
+    source = parser.add_mutually_exclusive_group(required=True).add_argument
+    source("--csv", help="CSV file, folder or glob; each file has a header")
+    source("--parquet", help="Parquet table of films, in place of CSV files")
+    add("--schema", help="JSON schema of the CSV files; without one, types are inferred")
     add("--output", default="output", help="folder for all outputs (default: %(default)s)")
     add("--stop-words", help="text file of words to ignore (default: Spark's English list)")
     add("--director", default=FEATURED_DIRECTOR, help="director that the standard reports feature")
@@ -37,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = build_session()
     source = CsvCatalog(args.csv, args.schema, args.date_format)
+    if args.parquet:
+        source = ParquetCatalog(args.parquet, args.date_format)
     try:
         stop_words = None
         if args.stop_words:

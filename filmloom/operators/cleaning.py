@@ -1,7 +1,8 @@
 """Cleaning a film table and deriving the main dataset that all reports read.
 
 Every film table carries ``line_no``, a unique number for the row's place in its source. It
-stands in for row order wherever order decides something, such as ties and generated ids.
+stands in for row order wherever order decides something, such as ties and generated ids. A table
+from another tool gets it from :func:`with_line_numbers`.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions import films as rules
+from filmloom.functions.base import column
 from filmloom.functions.genres import genre_count
 from filmloom.scaling.ranking import first_per_group, number_rows
 
@@ -20,6 +22,7 @@ DEFAULTS = {
     "genres": "Unknown",
     "country": "Unknown",
 }
+_PLAIN_ORDER = ("id", "title", "director", "genres", "release_year")
 
 
 def fill_defaults(films: DataFrame) -> DataFrame:
@@ -30,6 +33,22 @@ def fill_defaults(films: DataFrame) -> DataFrame:
     return films.fillna(DEFAULTS)
 
 
+def with_line_numbers(films: DataFrame) -> DataFrame:
+    """Give a table without ``line_no`` one that does not depend on how its rows are stored.
+
+    The order is by id, title, director, genres and year, with nulls last, and then by a hash of the
+    whole row.
+    """
+    if "line_no" in films.columns:
+        return films
+    order = [F.asc_nulls_last(name) for name in _PLAIN_ORDER if name in films.columns]
+    # Where they were read is all that lets the copies of one row be sorted by several tasks.
+    rows = films.withColumn("_origin", F.spark_partition_id())
+    whole_row = F.xxhash64(F.struct(*map(column, films.columns)).cast("string"))
+    numbered = number_rows(rows, [*order, whole_row, "_origin"], "line_no")
+    return numbered.select("line_no", *map(column, films.columns))
+
+
 def generate_id(films: DataFrame) -> DataFrame:
     """Give a table without an ``id`` column the ids 1..N in line order. Null ids are left."""
     if "id" in films.columns:

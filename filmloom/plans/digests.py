@@ -128,6 +128,14 @@ def similarity_report_entries(output: Output) -> DataFrame:
     return films.unionByName(patterns, allowMissingColumns=True)
 
 
+def report_entries(output: Output, director: str) -> DataFrame:
+    """The entries of all twelve stored reports. The standard ones have a summary and top ten."""
+    standard = standard_report_entries(output, director).withColumnRenamed("top_rank", "entry_no")
+    section = F.when(F.col("entry_no") == 0, "summary").otherwise("top_ten")
+    standard = standard.withColumn("section", section)
+    return similarity_report_entries(output).unionByName(standard, allowMissingColumns=True)
+
+
 def output_sizes(output: Output, director: str) -> DataFrame:
     """One figure for each output of the three jobs: its rows, its films or its failed checks."""
     figures = {}

@@ -11,11 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from filmloom.operators.cleaning import add_derived_columns, clean_films
+from filmloom.operators.cleaning import add_derived_columns, clean_films, with_line_numbers
 from filmloom.operators.genre_membership import folder_membership
 from filmloom.operators.quality import quality_report
 from filmloom.plans import reports
-from filmloom.plans.loading import CsvCatalog
+from filmloom.plans.loading import CsvCatalog, ParquetCatalog
 from filmloom.session import run_together
 from filmloom.similarity.index import INDEX_THRESHOLD, FilmVectors, similarity_index
 from filmloom.similarity.tfidf import english_stop_words
@@ -93,7 +93,7 @@ def similarity_reports(director: str, stop_words: Collection[str]) -> dict[str,
 
 
 class CatalogJobs:
-    """The jobs of one catalog, given as CSV files or as a typed film table.
+    """The jobs of one catalog, given as CSV or Parquet files or as a typed film table.
 
     Each job returns what it did with each output: ``built`` or ``skipped``. With ``rebuild``,
     outputs left by earlier runs get a new version too, as is needed after the source changes.
@@ -101,7 +101,7 @@ class CatalogJobs:
 
     def __init__(
         self,
-        source: CsvCatalog | DataFrame,
+        source: CsvCatalog | ParquetCatalog | DataFrame,
         output: Output,
         stop_words: Collection[str] | None = None,
         director: str = FEATURED_DIRECTOR,
@@ -192,13 +192,13 @@ class CatalogJobs:
         return BUILT
 
     def _check_source(self) -> None:
-        if isinstance(self.source, CsvCatalog):
+        if not isinstance(self.source, DataFrame):
             self.source.check(self.spark)
 
     def _clean(self) -> DataFrame:
-        if isinstance(self.source, CsvCatalog):
-            return self.source.read_films(self.spark)
-        return clean_films(self.source)
+        if isinstance(self.source, DataFrame):
+            return clean_films(with_line_numbers(self.source))
+        return self.source.read_films(self.spark)
 
 
 def _write_report(builder: ReportBuilder, films: DataFrame, output: Output) -> None:

@@ -1,4 +1,4 @@
-"""Loading CSV catalogs and raw deliveries into typed, cleaned film tables."""
+"""Loading CSV or Parquet catalogs and raw deliveries into typed, cleaned film tables."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmloom.operators.cleaning import clean_films, fill_defaults, generate_id
+from filmloom.operators.cleaning import clean_films, fill_defaults, generate_id, with_line_numbers
 from filmloom.operators.conversion import apply_schema, infer_schema
 from filmloom.operators.quality import with_quarantine_reasons
 from filmloom.session import run_together
@@ -56,6 +56,22 @@ class CsvCatalog:
         return clean_films(typed.drop("failed_cells"), self.date_formats)
 
 
+@dataclass(frozen=True)
+class ParquetCatalog:
+    """A typed film table that any tool has written. It needs no line numbers, ids or ratings."""
+
+    path: str
+    date_formats: Sequence[str] = ()
+
+    def check(self, spark: SparkSession) -> None:
+        """Raise ``FileNotFoundError`` if the table is missing."""
+        files.require_input(spark, self.path, "Parquet input")
+
+    def read_films(self, spark: SparkSession) -> DataFrame:
+        """The rows cleaned, with line numbers and ids if the table has none."""
+        return clean_films(with_line_numbers(spark.read.parquet(self.path)), self.date_formats)
+
+
 def scan_deliveries(records: DataFrame, names: Sequence[str], output: Output) -> DataFrame:
     """Parse raw CSV records, and publish the malformed ones as they came under ``malformed``."""
     parsed = parse_records(records, names)

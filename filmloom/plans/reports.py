@@ -1,6 +1,7 @@
 """The reports over the main dataset, each a set of sections ready for ``write_report``.
 
 A report scans the films into a compact scratch table once and derives its sections from that.
+Where order decides a tie, films without ``line_no`` are taken by id.
 """
 
 import json
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.films import FIRST_YEAR, LAST_YEAR, feature_text
 from filmloom.operators import filters, recommendations, statistics
+from filmloom.operators.cleaning import with_line_numbers
 from filmloom.scaling.joins import with_totals
 from filmloom.session import run_together
 from filmloom.similarity import requests, tfidf, weighted
@@ -38,14 +40,15 @@ def _genre_sections(texts: DataFrame) -> Report:
 
 def genre_report(films: DataFrame, genre: str = "") -> Report:
     """The mix of all genres among the films that match a genre pattern, or among all films."""
-    texts = materialize(statistics.tally(filters.filter_genre(films, genre), "genres"))
+    kept = with_line_numbers(filters.filter_genre(films, genre))
+    texts = materialize(statistics.tally(kept, "genres"))
     summary = statistics.total_films(texts).withColumns(_parameters(genre=genre))
     return {"summary": summary, **_genre_sections(texts)}
 
 
 def director_report(films: DataFrame, director: str = "") -> Report:
     """Film counts and active years of the directors that match a pattern, or of all."""
-    kept = filters.filter_director(films, director)
+    kept = with_line_numbers(filters.filter_director(films, director))
     credits = materialize(statistics.tally(kept, "director", "release_year"))
     directors = statistics.director_statistics(credits)
     totals = directors.agg(F.count("*").alias("total_directors"))
@@ -61,7 +64,7 @@ def year_range_report(
     films: DataFrame, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
 ) -> Report:
     """Films per year and the genre mix in an inclusive range of years."""
-    kept = filters.filter_year_range(films, start_year, end_year)
+    kept = with_line_numbers(filters.filter_year_range(films, start_year, end_year))
     texts = materialize(statistics.tally(kept, "release_year", "genres"))
     parameters = _parameters(year_range={"start": start_year, "end": end_year})
     return {
@@ -86,6 +89,7 @@ def similar_films_report(
     top_n: int | None = requests.DEFAULT_TOP_N,
 ) -> Report:
     """The films most like one film. An unknown id gives a null target and no matches."""
+    films = with_line_numbers(films)
     scored = weighted.score_against_target(films, stop_words, film_id, threshold)
     matches = materialize(weighted.top_similar(scored, top_n))
     target = filters.film_by_id(weighted.scored_columns(films), film_id)
@@ -101,6 +105,7 @@ def similar_films_report(
 def _groups_report(
     films: DataFrame, stop_words: Collection[str], threshold: float, **subject: str
 ) -> Report:
+    films = with_line_numbers(films)
     members = materialize(similarity_groups(films, stop_words, threshold))
     groups = members.agg(F.coalesce(F.max("group_id") + 1, F.lit(0)).alias("total_groups"))
     summary = with_totals(statistics.total_films(films), groups)
@@ -134,6 +139,7 @@ def recommendations_report(
     num_recommendations: int = recommendations.DEFAULT_PICKS,
 ) -> Report:
     """One user's picks with all film columns, and the number of candidates they came from."""
+    films = with_line_numbers(films)
     candidates = materialize(recommendations.recommendation_candidates(films, preferences))
     parameters = _parameters(
         user_preferences=preferences or {}, num_recommendations=num_recommendations
@@ -147,6 +153,7 @@ def recommendations_report(
 
 def patterns_report(films: DataFrame) -> Report:
     """Catalog-wide patterns of genres, genre pairs, directors, decades and years."""
+    films = with_line_numbers(films)
     tallies = run_together(
         films.sparkSession,
         {

@@ -2,11 +2,12 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmloom.__main__ import main
-from filmloom.plans import digests, jobs
+from filmloom.plans import digests, jobs, reports
 from filmloom.plans.jobs import BUILT, SKIPPED, CatalogJobs
-from filmloom.plans.loading import CsvCatalog
+from filmloom.plans.loading import CsvCatalog, ParquetCatalog
 from filmloom.sources.outputs import read_table
 from tests.comparing import files_in, rows_of, values_of
 
@@ -112,3 +113,15 @@ def test_an_unknown_command_is_refused(run, source, output):
         run("everything")
     with pytest.raises(ValueError, match="Unknown command"):
         CatalogJobs(source, output).run("load")
+
+
+def test_a_plain_parquet_table_is_reported_on_in_the_order_of_its_ids(table, tmp_path, output):
+    rows = [(None, "A", "War"), (7, "B", "Noir"), (2, "Z", "Western"), (2, "C", "Sport")]
+    plain = table(rows, "id long, title string, genres string")
+    plain = plain.withColumns({"director": F.lit("Ann"), "country": F.lit("UK")})
+    by_id = ["Sport", "Western", "Noir", "War"]
+    assert values_of(reports.genre_report(plain)["top_genres"], "genre", "top_rank") == by_id
+    plain.repartition(3).write.parquet(f"{tmp_path}/plain")
+    CatalogJobs(ParquetCatalog(f"{tmp_path}/plain"), output).load()
+    assert values_of(read_table(output / "main_dataset"), "genres") == by_id
+    assert main(["queries", "--parquet", f"{tmp_path}/absent"]) == 1
