@@ -15,6 +15,7 @@ from filmloom.functions.films import (
     year_of,
 )
 from filmloom.sources.reports import Report
+from filmloom.scaling.joins import lookup
 from filmloom.sources.scratch import materialize
 
 REQUIRED_COLUMNS = ("id", "title", "release_year", "genres", "director")
@@ -146,7 +147,7 @@ def with_first_copy(films: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return rows.join(repeated, "_digest", "left").drop("_digest")
+    return lookup(rows, repeated, ["_digest"], "left", ["line_no"], "copies").drop("_digest")
 
 
 def duplicate_rows(films: DataFrame) -> DataFrame:
