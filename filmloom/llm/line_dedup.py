@@ -54,7 +54,7 @@ from filmloom.llm.text_arrays import (
     small_batches,
     split_words,
 )
-from filmloom.scaling.batches import ranges, run_starts
+from filmloom.scaling.batches import bounded_slices, ranges, run_starts
 from filmloom.scaling.graphs import connected_components
 from filmloom.scaling.joins import lookup, salted_join
 from filmloom.sources.scratch import materialize, materialize_and_count, materialize_result
@@ -62,6 +62,7 @@ from filmloom.sources.scratch import materialize, materialize_and_count, materia
 MIN_SIMILARITY = 0.8
 _WORDS_COUNTED = 5_000_000
 _CHECKED_BYTES = 256 << 10
+_CHECKED_WORDS = 50_000
 # Two hashes name a distinct line: one of its signature, and one of its words in their order.
 _LINE = ["mark", "digest"]
 _PLACE = [*ROW_KEY, "line_no"]
@@ -149,6 +150,32 @@ def _mask_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": batch["node"], **masks})
 
 
+def _allowed_edits(sizes: np.ndarray, tolerance: Fraction) -> np.ndarray:
+    """The edits allowed to each pair of lines, given a row of word counts for each side."""
+    distinct, entry = np.unique(sizes.max(axis=0), return_inverse=True)
+    return np.array([int(tolerance * words) for words in distinct.tolist()], np.int64)[entry]
+
+
+def _edit_judge(tolerance: Fraction, lines: pa.Array) -> Callable[..., np.ndarray]:
+    """A test of whether some of these lines are similar. Their masks refuse most pairs at once."""
+    vocabulary, words, owners = split_words(normalise(lines))
+    sizes, bits = word_masks(hash_texts(vocabulary)[words], owners, len(lines)).values()
+    starts, bits = sizes.cumsum() - sizes, bits.flatten().to_numpy().view(np.uint64)
+
+    def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        ends, result = np.stack([a, b]), np.zeros(len(a), bool)
+        lengths, masks = sizes[ends], bits.reshape(len(lines), -1)[ends]
+        limits, longer = _allowed_edits(lengths, tolerance), lengths.max(axis=0)
+        lacking = np.bitwise_count(masks & ~masks[::-1]).sum(axis=2, dtype=np.int64)
+        hopeful = np.flatnonzero((lacking + longer - lengths).max(axis=0) <= limits)
+        for pairs in (hopeful[part] for part in bounded_slices(longer[hopeful], _CHECKED_WORDS)):
+            items = words[ranges(starts[ends[:, pairs]].ravel(), lengths[:, pairs].ravel())]
+            result[pairs] = pairs_within_edits(items, lengths[:, pairs], limits[pairs])
+        return result
+
+    return similar
+
+
 def _check_edits(
     tolerance: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -157,9 +184,7 @@ def _check_edits(
         lines = pa.concat_arrays([batch["at_low"], batch["at_high"]])
         _, words, owners = split_words(normalise(lines))
         sizes = np.bincount(owners).reshape(2, -1)
-        longer = sizes.max(axis=0).astype(object)
-        limits = (longer * tolerance.numerator // tolerance.denominator).astype(np.int64)
-        similar = pairs_within_edits(words, sizes, limits)
+        similar = pairs_within_edits(words, sizes, _allowed_edits(sizes, tolerance))
         yield batch.select(["low", "high"]).append_column("similar", pa.array(similar))
 
 
@@ -209,25 +234,12 @@ def _link_by_signatures(
     labelled = labelled.select("node", "signature", F.coalesce("root", "node").alias("label"))
     in_doubt = lookup(labelled, parts, ["label"], "left_semi", spread_by=["node"])
     in_doubt = in_doubt.unionByName(labelled.join(crowded, "node", "left_semi")).distinct()
-    in_doubt, any_in_doubt = materialize_and_count(in_doubt)
+    with_texts = in_doubt.join(fetched.toDF("node", "text").dropDuplicates(["node"]), "node")
+    in_doubt, any_in_doubt = materialize_and_count(with_texts)
     if not any_in_doubt:
         return roots
-    untried = join.pairs_across(in_doubt).join(tried, ["low", "high"], "left_anti")
-    doubted = materialize(fetched.join(in_doubt, "node", "left_semi"))
-    bridges = _verified(_likely(untried, _masks(doubted), tolerance), doubted, tolerance)
-    return connected_components(bridges.where("similar").select("low", "high").union(roots))
-
-
-def _masks(fetched: DataFrame) -> DataFrame:
-    masks = fetched.mapInArrow(_mask_lines, MASKS)
-    return materialize(masks.select("node", F.struct("n_words", "bits").alias("mask")))
-
-
-def _likely(pairs: DataFrame, masks: DataFrame, tolerance: Fraction) -> DataFrame:
-    """Drop pairs of lines that only share a passage, by their masks and before any text moves."""
-    masked = _at_both_ends(materialize(pairs), masks, lookup)
-    likely = masked.where(masks_allow(F.col("at_low"), F.col("at_high"), tolerance))
-    return materialize(likely.select("low", "high"))
+    bridges = join.bridges(in_doubt, partial(_edit_judge, tolerance))
+    return connected_components(bridges.union(roots))
 
 
 def _word_levels(texts: DataFrame, total_words: int) -> np.ndarray:
@@ -252,10 +264,14 @@ def _link_exactly(
     postings = materialize(shared.join(nodes, ["digest", "n_words"]).drop("digest").distinct())
     wanted = lookup(lines, materialize(postings.select("node").distinct()), ["node"], "left_semi")
     fetched = _fetch_lines(texts, wanted)
-    masks = _masks(fetched)
+    masks = fetched.mapInArrow(_mask_lines, MASKS)
+    masks = materialize(masks.select("node", F.struct("n_words", "bits").alias("mask")))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(_likely(pairs, masks, tolerance), fetched, tolerance)
+        # Lines that only share a passage are told apart by their masks, before any text moves.
+        masked = _at_both_ends(materialize(pairs), masks, lookup)
+        likely = masked.where(masks_allow(F.col("at_low"), F.col("at_high"), tolerance))
+        return _verified(materialize(likely.select("low", "high")), fetched, tolerance)
 
     tried = verified(join.spanning_pairs(postings, tolerance))
     roots = connected_components(tried.where("similar"))

@@ -12,7 +12,7 @@ the pairs found are the same.
 The joins take a stored table with a unique 64-bit ``node`` and a binary ``signature``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,8 +36,13 @@ _SCANNED_ROWS = 128
 _ROWS_PER_STEP = 40_000
 _ROWS_PER_PACKING = 150_000
 _PAIRS_PER_STEP = 100_000
+_TEXTS_PER_STEP = 2_000
+# In a strip, a text counts as one more row for each this many bytes.
+_BYTES_PER_ROW = 16
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+# Takes some texts, and gives a test of pairs of them by their row numbers.
+Judge = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def seeded(hashes: np.ndarray, seed: int) -> np.ndarray:
@@ -91,7 +96,7 @@ class _Search:
     labels: np.ndarray
     radius: int
 
-    def in_buckets(self, rows: np.ndarray, lengths: np.ndarray, seed: int) -> Pairs:
+    def in_buckets(self, rows: np.ndarray, lengths: np.ndarray, seed: int, above=()) -> Pairs:
         """The pairs within consecutive buckets, each split by every block of this seed."""
         parents, blocks = np.arange(len(lengths)).repeat(lengths) << 8, self.hashes.view(np.uint8)
         for block in range(BLOCKS * seed, BLOCKS * (seed + 1)):
@@ -101,26 +106,30 @@ class _Search:
             mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
             order = np.flatnonzero(mixed)[np.argsort(-sizes[mixed])]
             members, sizes = members[ranges(starts[order], sizes[order])], sizes[order]
-            crowded = sizes[sizes > _SCANNED_ROWS]
+            crowded, path = sizes[sizes > _SCANNED_ROWS], (*above, block)
             crowd, rest = np.split(members, [crowded.sum()])
-            yield from self._scan(rest, sizes[len(crowded) :])
+            yield from self._scan(rest, sizes[len(crowded) :], path)
             if len(crowd) and seed + 1 < SEEDS:
-                yield from self.in_buckets(crowd, crowded, seed + 1)
+                yield from self.in_buckets(crowd, crowded, seed + 1, path)
             elif len(crowd):
-                yield from self._sweep(crowd, np.arange(len(crowded)).repeat(crowded))
+                yield from self._sweep(crowd, np.arange(len(crowded)).repeat(crowded), path)
 
-    def _near(self, a: np.ndarray, b: np.ndarray) -> Pairs:
+    def _near(self, a: np.ndarray, b: np.ndarray, path: tuple[int, ...]) -> Pairs:
+        """The near ones of some pairs, if the path's blocks are the first that they agree in."""
         apart = self.labels[a] != self.labels[b]
         a, b = a[apart], b[apart]
         different = self.hashes.take(a, axis=0) ^ self.hashes.take(b, axis=0)
         distances = np.bitwise_count(different)
         close = np.flatnonzero(sum(distances.T.astype(np.int32)) <= self.radius)
-        agreeing = (different[close].view(np.uint8) == 0).view(np.uint64) > 0
-        near = close[(agreeing & (distances[close] <= self.radius // 3)).all(axis=1)]
+        agreeing = different[close].view(np.uint8) == 0
+        fits = ((agreeing.view(np.uint64) > 0) & (distances[close] <= self.radius // 3)).all(axis=1)
+        for block in path:
+            fits &= ~agreeing[:, block - block % BLOCKS : block].any(axis=1)
+        near = close[fits]
         if len(near):
             yield a[near], b[near]
 
-    def _scan(self, rows: np.ndarray, sizes: np.ndarray) -> Pairs:
+    def _scan(self, rows: np.ndarray, sizes: np.ndarray, path: tuple[int, ...]) -> Pairs:
         """Slide small buckets, the largest first, along themselves, screening by the last seed."""
         last, ends, found, count = self.hashes[rows, -1], sizes.cumsum(), [], 0
         steps = np.arange(1, sizes.max(initial=1))
@@ -130,10 +139,10 @@ class _Search:
             found.append((close, close + step))
             count += len(close)
             if count > _PAIRS_PER_STEP or step == len(steps):
-                yield from self._near(*rows[np.hstack(found)])
+                yield from self._near(*rows[np.hstack(found)], path)
                 found, count = [], 0
 
-    def _sweep(self, rows: np.ndarray, buckets: np.ndarray) -> Pairs:
+    def _sweep(self, rows: np.ndarray, buckets: np.ndarray, path: tuple[int, ...]) -> Pairs:
         """Compare the rows of buckets that no seed is left to split, in bounded steps.
 
         The sweep starts afresh, skipping rows of equal label, whenever that at least halves what is
@@ -149,17 +158,20 @@ class _Search:
                     continue
             share = max(_PAIRS_PER_STEP // np.count_nonzero(ends - first), 1)
             taken = np.minimum(ends - first, share)
-            yield from self._near(np.repeat(rows, taken), rows[ranges(first, taken)])
+            yield from self._near(np.repeat(rows, taken), rows[ranges(first, taken)], path)
             first = first + taken
 
 
+def _hashes(signatures: pa.Array) -> np.ndarray:
+    return flat_bytes(signatures)[0].view(np.uint64).reshape(-1, SEEDS)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bundle the rows of each tile into a parcel, since Spark's cost lies in the number of rows."""
 
     def as_numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        tiles, signature, *names = batch.columns
-        hashes = flat_bytes(signature)[0].view(np.int64).reshape(-1, SEEDS)
-        return tiles.to_numpy(), np.column_stack([hashes, *names])
+        nodes = batch["node"].to_numpy().view(np.uint64)
+        return batch["tile"].to_numpy(), np.column_stack([nodes, _hashes(batch["signature"])])
 
     for tiles, rows in gathered(map(as_numbers, batches), _ROWS_PER_PACKING):
         order = np.argsort(tiles)
@@ -168,33 +180,46 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tile": tiles[order[starts]], "parcel": parcels})
 
 
-def _search_tiles(
-    depth: int, radius: int, labelled: bool, batches: Iterator[pa.RecordBatch]
+def _unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    data, offsets = flat_bytes(batch["parcel"])
+    rows = data.view(np.int64).reshape(-1, 1 + SEEDS)
+    return pa.record_batch({
+        "tile": batch["tile"].to_numpy().repeat(np.diff(offsets) // rows[0].nbytes),
+        "node": rows[:, 0].copy(),
+        "signature": _binary(rows[:, 1:].copy(), SEEDS * BLOCKS * np.arange(len(rows) + 1)),
+    })
+
+
+def _forest(tiles: pa.Table, depth: int, radius: int, judge: Judge | None) -> pa.RecordBatch:
+    """Enough near pairs to connect each tile's rows; with a judge, its labels by similar texts."""
+    nodes, places = tiles["node"].to_numpy(), np.arange(len(tiles))
+    labels, pairs = places.copy(), [np.zeros((2, 0), np.int64)]
+    if judge:
+        _, firsts, numbers = np.unique(tiles["label"], return_index=True, return_inverse=True)
+        labels, similar = firsts[numbers], judge(tiles["text"].combine_chunks())
+    search = _Search(_hashes(tiles["signature"].combine_chunks()), labels, radius)
+    lengths = np.diff(run_starts(tiles["tile"].to_numpy()), append=len(tiles))
+    for near in map(np.stack, search.in_buckets(places, lengths, depth)):
+        near = near[:, similar(*near)] if judge else near
+        pairs.append(near[:, merge_trees(labels, *near)])
+    return pa.record_batch(list(np.sort(nodes[np.hstack(pairs)], axis=0)), ["low", "high"])
+
+
+def _span(depth: int, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in whole_groups(map(_unpack, batches), "tile", _ROWS_PER_STEP):
+        yield _forest(tiles, depth, radius, None)
+
+
+def _bridge(
+    depth: int, radius: int, judge: Judge, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """All near pairs of different label in each tile; without labels, a forest of them."""
-    width = SEEDS + 1 + labelled
-
-    def unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = flat_bytes(batch["parcel"])
-        tiles = batch["tile"].to_numpy().repeat(np.diff(offsets) // (8 * width))
-        rows = pa.FixedSizeListArray.from_arrays(data.view(np.int64), width)
-        return pa.record_batch({"tile": tiles, "row": rows})
-
-    for tiles in whole_groups(map(unpack, batches), "tile", _ROWS_PER_STEP):
-        rows = tiles["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        nodes, places = rows[:, SEEDS], np.arange(len(rows))
-        labels = (rows[:, -1] if labelled else places).copy()
-        search = _Search(rows[:, :SEEDS].astype(np.uint64), labels, radius)
-        lengths = np.diff(run_starts(tiles["tile"].to_numpy()), append=len(rows))
-        pairs, count = [], 0
-        for a, b in search.in_buckets(places, lengths, depth):
-            needed = slice(None) if labelled else merge_trees(labels, a, b)
-            pairs.append(np.sort([nodes[a[needed]], nodes[b[needed]]], axis=0))
-            if (count := count + pairs[-1].shape[1]) > _PAIRS_PER_STEP:
-                yield pa.record_batch(list(np.hstack(pairs)), ["low", "high"])
-                pairs, count = [], 0
-        if pairs:
-            yield pa.record_batch(list(np.hstack(pairs)), ["low", "high"])
+    for tiles in whole_groups(batches, "tile", _TEXTS_PER_STEP):
+        yield _forest(tiles, depth, radius, judge)
+
+
+def _by_tile(rows: DataFrame, task: Callable) -> DataFrame:
+    tiles = rows.repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(task, "low long, high long").where("low < high")
 
 
 def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,17 +257,11 @@ class HammingJoin:
     def _strips(self, rows: Column) -> Column:
         return F.ceil(rows / self.strip_rows)
 
-    def _search(self, rows: DataFrame, depth: int) -> DataFrame:
-        search = partial(_search_tiles, depth, self.radius, "label" in rows.columns)
-        parcels = rows.mapInArrow(_pack, "tile long, parcel binary")
-        tiles = parcels.repartition("tile").sortWithinPartitions("tile")
-        return tiles.mapInArrow(search, "low long, high long").where("low < high")
-
     def spanning_pairs(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Just enough near pairs ``(low, high)`` to connect what all of them would connect.
 
         The second table lists the nodes of buckets that were cut into strips. Pairs across strips
-        are not tried here; they are left to :meth:`pairs_across`, once most have a common label.
+        are not tried here; they are left to :meth:`bridges`, once most have a common label.
         """
         rows, depth = self._filed(nodes.select("node", "signature"))
         sizes = rows.groupBy("bucket").agg(self._strips(F.count("*")).alias("strips"))
@@ -252,19 +271,23 @@ class HammingJoin:
             rows = lookup(rows, hot, ["bucket"], "left", spread_by=["node"])
             tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "bucket"), "strips"))
             crowded = materialize(rows.where("strips > 1").select("node").distinct())
+        rows = rows.select(tile.alias("tile"), "signature", "node")
+        parcels = rows.mapInArrow(_pack, "tile long, parcel binary")
+        found = _by_tile(parcels, partial(_span, depth, self.radius))
         # A retried task may pick other pairs, so they are stored before any shuffle can mix tries.
-        found = self._search(rows.select(tile.alias("tile"), "signature", "node"), depth)
         by_end = materialize(found).repartition("high").sortWithinPartitions("high")
         return materialize(by_end.mapInArrow(_thin, found.schema)), crowded
 
-    def pairs_across(self, nodes: DataFrame) -> DataFrame:
-        """Every near pair ``(low, high)`` of nodes that differ in ``label``.
+    def bridges(self, nodes: DataFrame, judge: Judge) -> DataFrame:
+        """Enough near pairs ``(low, high)`` of similar ``text`` to join all the labels they can.
 
+        Texts are judged where their signatures meet, so the many pairs that fail are never listed.
         The commonest label of a bucket has strips of its own, which need not meet each other.
         """
-        rows, depth = self._filed(nodes.select("node", "signature", "label"))
+        rows, depth = self._filed(nodes.select("node", "signature", "label", "text"))
         total, most = F.sum("count"), F.max("count")
-        sizes = rows.groupBy("bucket", "label").count().groupBy("bucket").agg(
+        weight = F.sum(1 + F.floor(F.octet_length("text") / _BYTES_PER_ROW)).alias("count")
+        sizes = rows.groupBy("bucket", "label").agg(weight).groupBy("bucket").agg(
             total.alias("total"),
             F.max_by("label", "count").alias("commonest"),
             self._strips(most).alias("major"),
@@ -280,4 +303,5 @@ class HammingJoin:
         rows = rows.where(partners > 0)
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-        return self._search(rows.select(tile, "signature", "node", "label"), depth).distinct()
+        rows = rows.select(tile, "signature", "node", "label", "text")
+        return materialize(_by_tile(rows, partial(_bridge, depth, self.radius, judge)))

@@ -93,14 +93,18 @@ def test_a_dense_cluster_is_spanned_without_listing_its_pairs(table):
 
 
 @pytest.mark.parametrize("join", [HammingJoin(), HammingJoin(strip_rows=40)])
-def test_the_near_pairs_do_not_depend_on_how_buckets_are_split(table, join):
+def test_the_links_do_not_depend_on_how_buckets_are_split(table, join):
+    def equal_texts(texts):
+        return lambda a, b: np.array(texts)[a] == np.array(texts)[b]
+
     rng = random.Random(3)
-    centres = [rng.getrandbits(256) for _ in range(20)]
-    rows = [(n, flipped(rng, rng.choice(centres), rng.randrange(45)), n % 50) for n in range(200)]
-    rows += [(n, flipped(rng, centres[0], 3), n % 40 // 39) for n in range(200, 500)]
-    found = join.pairs_across(table(rows, "node long, signature binary, label long"))
-    apart = ((a, b) for a, b in combinations(rows, 2) if a[2] != b[2])
-    assert rows_of(found) == [(a[0], b[0]) for a, b in apart if are_near(a[1], b[1])]
+    centres = [rng.getrandbits(256) for _ in range(100)]
+    rows = [(n, flipped(rng, centres[n // 2], 18 + n % 17), n, str(n // 2)) for n in range(200)]
+    rows += [(n, flipped(rng, centres[0], 3), max(n, 460), str(n % 260)) for n in range(200, 500)]
+    nodes = table(rows, "node long, signature binary, label long, text string")
+    found = [(rows[a][2], rows[b][2]) for a, b in join.bridges(nodes, equal_texts).collect()]
+    due = [(a[2], b[2]) for a, b in combinations(rows, 2) if a[3] == b[3] and are_near(a[1], b[1])]
+    assert groups_of(range(500), found) == groups_of(range(500), due) and len(found) < 8 * 500
 
 
 def test_signatures_find_nine_tenths_of_the_near_lines_of_the_sample(spark, sample_dir):
