@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.base import sum_of_squares
 from filmloom.functions.scores import SCORE_SLACK
 from filmloom.scaling.joins import lookup
-from filmloom.similarity.prefix_tree import tree_matches
+from filmloom.similarity.prefix_tree import Entries, tree_matches
 from filmloom.similarity.tiles import score_tiles
 from filmloom.sources.scratch import materialize, materialize_and_count
 
@@ -35,7 +35,7 @@ _BANDS = 8
 _OVERFULL_COPIES = 3
 # The counts of this many keys take under 10 MB.
 _FEW_KEYS = 30_000
-_ENTRY = ["vector_id", "terms", "weights", "is_left", "is_right", "key", "depth", "place", "held"]
+_ENTRY = ["vector_id", "terms", "weights", "key", *Entries._fields[2:]]
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,8 @@ class CosineJoin:
         tails = F.transform(
             F.sequence(F.lit(1), size + 2), lambda k: sum_of_squares(F.slice("weights", k, size))
         )
-        fixed = {"is_left": is_left, "is_right": is_right, "depth": 0, "place": 0, "held": 0.0}
+        fixed = {"place": 0, "held": 0.0, "depth": 0, "skipped": 0}
+        fixed |= {"is_left": is_left, "is_right": is_right}
         return vectors.select(
             *self.scope,
             *_ENTRY[:3],
@@ -106,6 +107,7 @@ class CosineJoin:
         at, tails, size = F.col("at"), F.col("tails"), F.size("terms")
         mass, goes_on = F.col("held") + tails[at], (at < size).cast("int")
         band = (F.log(mass) * (_BANDS / math.log(needed))).cast("int")
+        skipped = F.when(at > F.col("place"), F.get("terms", "place")).otherwise(F.col("skipped"))
         return (
             entries.drop("lefts", "rights", "copies", "overfull")
             .withColumn("at", F.explode(F.sequence("place", size)))
@@ -117,6 +119,7 @@ class CosineJoin:
                 "depth": F.col("depth") + goes_on,
                 "place": at + goes_on,
                 "held": mass - tails[at + 1],
+                "skipped": skipped,
             })
         )
 

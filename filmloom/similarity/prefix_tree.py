@@ -4,8 +4,9 @@ A *node* stands for the first few terms that two vectors share. An *entry* is a
 with the mass that it ``held`` on those terms and the ``place`` of its next term. With the mass from
 there on, that is the most it can share with any vector that it first meets at this node.
 
-A node with many candidate pairs is split by the next shared term, and the split is kept if it
-leaves less work. A group of near copies gains nothing by it, and is scored where it stands.
+A node with many candidate pairs is split by the next shared term, unless that would add to them.
+Two vectors that both passed over a term on their way to a node have met under that term already,
+so they are kept apart. That matters because terms come in sets, as the parts of a name do.
 """
 
 import sys
@@ -23,20 +24,26 @@ from filmloom.similarity.tiles import BOUND_SLACK, PAIRS_PER_BATCH, ScoredPairs,
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A node with no more candidates than this for each entry is not worth splitting.
-_LEAF_PAIRS = 1
+_LEAF_PAIRS = 2
 _ENTRIES_PER_STEP = 500_000
 # Masses are sorted as integers of this many bits, rounded in favour of a match.
 _MASS_BITS = 20
 
 
 class Entries(NamedTuple):
-    """Arrays with an item for each entry. ``depth`` is the number of terms in its node."""
+    """Arrays with an item for each entry. ``depth`` is the number of terms in its node.
+
+    ``skipped`` is one of its earlier terms that the node lacks, or 0.
+    """
 
     node: np.ndarray
     vector: np.ndarray
     place: np.ndarray
     held: np.ndarray
     depth: np.ndarray
+    skipped: np.ndarray
+    is_left: np.ndarray
+    is_right: np.ndarray
 
     def at(self, index: np.ndarray) -> "Entries":
         return Entries(*(column[index] for column in self))
@@ -63,38 +70,55 @@ class _Level(NamedTuple):
 
 
 class PrefixTree:
-    """The tree below some tiles, whose rows have ``place``, ``held`` and ``depth``."""
+    """The tree below some tiles, whose rows have the columns of an entry from ``place`` on."""
 
     def __init__(self, tiles: pa.Table, vectors: SparseVectors, threshold: float):
         self.vectors, self.needed = vectors, threshold**2 - BOUND_SLACK
-        self.is_left, self.is_right = tiles["is_left"].to_numpy(), tiles["is_right"].to_numpy()
         # One more item, for the place past the last vector's end.
         self.terms, self.squares = np.append(vectors.terms, 0), np.append(vectors.weights**2, 0)
         self.tails = np.append(vectors.sums_onward(self.squares[:-1]), 0)
         self.branches = int(self.terms.max()) + 1
-        place, held, depth = (tiles[name].to_numpy() for name in ("place", "held", "depth"))
+        place, *given = (tiles[name].to_numpy() for name in Entries._fields[2:])
         nodes = np.unique(tiles["tile"], return_inverse=True)[1]
-        self.roots = Entries(nodes, np.arange(len(tiles)), vectors.starts + place, held, depth)
+        self.roots = Entries(nodes, np.arange(len(tiles)), vectors.starts + place, *given)
 
     def rest(self, entries: Entries) -> np.ndarray:
         """The mass of each entry from its place on."""
         return self.tails[entries.place] * (entries.place < self.vectors.ends[entries.vector])
 
+    def _parted(self, entries: Entries) -> Entries:
+        """Make two nodes of each, in which no two entries with its commonest skipped term meet."""
+        keys = entries.node * self.branches + entries.skipped
+        keys, kind, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        merit = (counts - 1) * (keys % self.branches > 0) * len(keys) + np.arange(len(keys))
+        best = np.maximum.reduceat(merit, run_starts(keys // self.branches))
+        is_commonest = np.zeros(len(keys), bool)
+        is_commonest[best[best >= len(keys)] % max(len(keys), 1)] = True
+        marked, is_left, is_right = is_commonest[kind], entries.is_left, entries.is_right
+        sides = (is_left, is_right & ~marked), (is_left & ~is_right & ~marked, is_right & marked)
+        lefts, rights = np.hstack(sides)
+        second, entry = np.divmod(used := np.flatnonzero(lefts | rights), max(len(kind), 1))
+        parted = entries._replace(skipped=entries.skipped * ~marked).at(entry)
+        sides = {"is_left": lefts[used], "is_right": rights[used]}
+        return parted._replace(node=2 * parted.node + second, **sides)
+
     def _level(self, entries: Entries) -> _Level:
         def lightness(mass: np.ndarray) -> np.ndarray:
             return ((1 - mass.clip(0, 1)) * 2**_MASS_BITS).astype(np.int64)
 
-        mass, is_right = entries.held + self.rest(entries), self.is_right[entries.vector]
+        entries = self._parted(entries)
+        mass, is_right = entries.held + self.rest(entries), entries.is_right
         keys = entries.node << _MASS_BITS + 2 | np.where(is_right, lightness(mass), 2 << _MASS_BITS)
         order = np.argsort(keys)
         entries, mass, keys = entries.at(order), mass[order], keys[order]
-        is_left, is_right = self.is_left[entries.vector], self.is_right[entries.vector]
+        is_left, is_right = entries.is_left, entries.is_right
         starts = run_starts(entries.node)
         sizes = np.diff(starts, append=len(keys))
         lightest = entries.node << _MASS_BITS + 2 | lightness(self.needed / mass)
         stops = np.minimum(np.searchsorted(keys, lightest, "right"), np.arange(len(keys)))
         heaviest = (np.maximum.reduceat(mass * side, starts) for side in (is_right, is_left))
-        rival = np.where(is_left, *(one.repeat(sizes) for one in heaviest))
+        of_right, of_left = (one.repeat(sizes) for one in heaviest)
+        rival = np.maximum(of_right * is_left, of_left * is_right)
         return _Level(entries, (stops - starts.repeat(sizes)) * is_left, rival, starts, sizes)
 
     def _children(self, level: _Level, nodes: np.ndarray) -> _Level:
@@ -104,13 +128,19 @@ class PrefixTree:
         parents = parents._replace(node=np.arange(len(nodes)).repeat(level.sizes[nodes]))
         choices = self.vectors.ends[parents.vector] - parents.place + 1
         owner = np.arange(len(members)).repeat(choices)
-        moved = parents.at(owner)._replace(place=ranges(parents.place, choices))
-        enough = (moved.held + self.rest(moved)) * level.rival[members[owner]] >= self.needed
-        node, vector, place, held, depth = moved.at(np.flatnonzero(enough))
-        goes_on = place < self.vectors.ends[vector]
-        node = node * self.branches + self.terms[place] * goes_on
-        held = held + self.squares[place] * goes_on
-        return self._level(Entries(node, vector, place + goes_on, held, depth + goes_on))
+        places = ranges(parents.place, choices)
+        goes_on = places < self.vectors.ends[parents.vector[owner]]
+        mass = parents.held[owner] + self.tails[places] * goes_on
+        enough = np.flatnonzero(mass * level.rival[members[owner]] >= max(self.needed, 1e-30))
+        moved, places, goes_on = parents.at(owner[enough]), places[enough], goes_on[enough]
+        children = moved._replace(
+            node=moved.node * self.branches + self.terms[places] * goes_on,
+            place=places + goes_on,
+            held=moved.held + self.squares[places] * goes_on,
+            depth=moved.depth + goes_on,
+            skipped=np.where(places > moved.place, self.terms[moved.place], moved.skipped),
+        )
+        return self._level(children)
 
     def candidates(self) -> Iterator[tuple[Entries, Entries]]:
         """The left and right entries at the leaves whose masses would allow a match."""
@@ -121,12 +151,12 @@ class PrefixTree:
             entries, pairs = level.entries, level.per_node(level.reach)
             choices = level.per_node(self.vectors.ends[entries.vector] - entries.place + 1)
             overfull = leaves & (pairs > _LEAF_PAIRS * level.sizes) & (choices <= _ENTRIES_PER_STEP)
-            overfull = np.flatnonzero(overfull)
+            overfull = np.flatnonzero(overfull & (choices > level.sizes))
             for part in bounded_slices(choices[overfull], _ENTRIES_PER_STEP):
                 nodes = overfull[part]
                 below = self._children(level, nodes)
-                parents = below.entries.node // self.branches
-                pays = np.bincount(parents, below.reach + 1, len(nodes)) < pairs[nodes]
+                parents = below.entries.node // (2 * self.branches)
+                pays = np.bincount(parents, below.reach, len(nodes)) <= pairs[nodes]
                 leaves[nodes[pays]] = False
                 if pays.any() and len(parents):
                     pending.append((below, pays[parents[below.starts]]))
