@@ -8,12 +8,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from filmloom.llm import queries, string_kernel
 from filmloom.llm.compression_quality import CompressionClassifier
 from filmloom.llm.corpus import load
-from filmloom.llm.toxicity import ToxicityModel
+from filmloom.llm.toxicity import SentenceBound, ToxicityModel
 from filmloom.llm.training import Sample, SampleBound
 from tests.comparing import rows_of
 from tests.llm.made_up import AWKWARD, LONG_TEXT, documents, prose
@@ -54,6 +55,47 @@ def test_a_model_of_labelled_sentences_sees_through_disguises():
     assert model.scorer()(pa.array(harmless)).max() < 0.3
 
 
+def logistic(calibration, measures):
+    return 1 / (1 + np.exp(-calibration.weights @ measures - calibration.intercept))
+
+
+def test_a_toxicity_score_follows_from_each_sentences_kernel_with_the_landmarks():
+    texts = [f"{prose(n, 6)}{' dunce' * (n >= 60)}." for n in range(90)]
+    sample = Sample(pa.array(texts), np.arange(90) >= 60, (60, 30))
+    model = ToxicityModel.from_sample(sample, 20, SentenceBound(10, 5, 15))
+    landmarks = [subsequences(word) for word in model.landmarks]
+
+    def margins(sentence):
+        own = sum(map(Counter, map(subsequences, sentence.split())), Counter())
+        kernel = [sum(own[part] * weight for part, weight in one.items()) for one in landmarks]
+        return model.coefficients @ kernel + model.biases
+
+    for sentences in (["you dunxce", "fine words"], ["fine words", "more of them"]):
+        plain, wary = np.array([margins(sentence) for sentence in sentences]).T
+        excess = np.sort((plain + 1).clip(0, 2))[::-1]
+        density = np.sqrt(excess @ excess / (len(" ".join(sentences).split()) + 16))
+        views = [excess[0]], [*excess, density], [(wary.max() + 1).clip(0, 2)]
+        (score,) = model.scorer()(pa.array([". ".join(sentences)]))
+        assert score == pytest.approx(max(map(logistic, model.calibrations, views)), abs=1e-4)
+
+
+def test_a_quality_score_follows_from_compressing_the_text_with_each_dictionary():
+    texts = [prose(n % 5, 30 + n) if n % 2 else f"buy {n} now $$$ " * 9 for n in range(60)]
+    sample = Sample(pa.array(texts), np.arange(60) % 2 == 1, (30, 30))
+    model = CompressionClassifier.from_sample(sample)
+
+    def size(text, dictionary=b""):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(3, known, write_content_size=False, write_dict_id=False)
+        return len(packer.compress(text.encode()))
+
+    for text in (prose(1, 25), "buy now $$$ and again"):
+        bad, good = np.mean([[size(text, one) for one in pair] for pair in model.dictionaries], 0)
+        measures = [(bad - good) / len(text), (bad - good) / good, (size(text) - good) / len(text)]
+        (score,) = model.scorer()(pa.array([text]))
+        assert score == pytest.approx(logistic(model.calibration, measures))
+
+
 def test_a_short_insult_is_seen_with_a_letter_inserted_anywhere():
     rng, insults = random.Random(0), ["dunce", "twerp", "dolts"]
     clean = [f"{prose(n, 9)}." for n in range(900)]

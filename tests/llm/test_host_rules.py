@@ -44,6 +44,21 @@ def test_a_large_bad_host_loses_its_good_pages_and_a_small_unlucky_one_does_not(
     assert kept["unlucky.example"] and kept[None]
 
 
+def test_host_rates_equal_shrinking_them_in_plain_python(table):
+    sizes, failures = np.array([(20, 1), (8, 2), (3, 3), (40, 30), (1, 0), (12, 1)]).T
+    rows = [
+        (0, "short" if n < failures[host] else prose(n, 50), str(host))
+        for host, size in enumerate(sizes)
+        for n in range(size)
+    ]
+    rates, chance = failures / sizes, np.mean(1 / sizes)
+    spread = rates.var(ddof=1) / (rates.mean() * (1 - rates.mean()))
+    strength = max((1 - chance) / (spread - chance) - 1, 2)
+    judged = judge_documents(table(rows, "doc_id long, text string, source string"))
+    found = values_of(judged.select("host", "host_rate").distinct(), "host_rate", "host")
+    assert found == pytest.approx((failures + strength * rates.mean()) / (sizes + strength))
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(table):
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 40, 5_000)
