@@ -5,6 +5,8 @@ with the mass that it ``held`` on those terms and the ``place`` of its next term
 there on, that is the most it can share with any vector that it first meets at this node.
 
 A node with many candidate pairs is split by the next shared term, unless that would add to them.
+Near the top it may add a few, in the hope of the levels below; that leeway halves with each level.
+
 Two vectors that both passed over a term on their way to a node have met under that term already,
 so they are kept apart. That matters because terms come in sets, as the parts of a name do.
 """
@@ -25,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A node with no more candidates than this for each entry is not worth splitting.
 _LEAF_PAIRS = 2
+_LEEWAY = 1.0
 _ENTRIES_PER_STEP = 500_000
 # Masses are sorted as integers of this many bits, rounded in favour of a match.
 _MASS_BITS = 20
@@ -145,9 +148,9 @@ class PrefixTree:
     def candidates(self) -> Iterator[tuple[Entries, Entries]]:
         """The left and right entries at the leaves whose masses would allow a match."""
         top = self._level(self.roots)
-        pending = [(top, np.ones(len(top.starts), bool))]
+        pending = [(top, np.ones(len(top.starts), bool), _LEEWAY)]
         while pending:
-            level, leaves = pending.pop()
+            level, leaves, leeway = pending.pop()
             entries, pairs = level.entries, level.per_node(level.reach)
             choices = level.per_node(self.vectors.ends[entries.vector] - entries.place + 1)
             overfull = leaves & (pairs > _LEAF_PAIRS * level.sizes) & (choices <= _ENTRIES_PER_STEP)
@@ -156,10 +159,11 @@ class PrefixTree:
                 nodes = overfull[part]
                 below = self._children(level, nodes)
                 parents = below.entries.node // (2 * self.branches)
-                pays = np.bincount(parents, below.reach, len(nodes)) <= pairs[nodes]
+                after = np.bincount(parents, below.reach, len(nodes))
+                pays = after <= (1 + leeway) * pairs[nodes]
                 leaves[nodes[pays]] = False
                 if pays.any() and len(parents):
-                    pending.append((below, pays[parents[below.starts]]))
+                    pending.append((below, pays[parents[below.starts]], leeway / 2))
             members = level.members(leaves)
             firsts, reach = level.starts.repeat(level.sizes)[members], level.reach[members]
             for part in bounded_slices(reach, PAIRS_PER_BATCH):
