@@ -13,20 +13,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import array_sum
 from filmloom.functions.films import feature_text
 from filmloom.functions.text import term_counts, tokens
 from filmloom.operators.filters import film_by_id
-from filmloom.scaling.batches import whole_groups
 from filmloom.scaling.joins import spread
-from filmloom.scaling.ranking import top_per_group, top_rows
-from filmloom.session import shuffle_partitions
+from filmloom.scaling.ranking import top_rows
 from filmloom.similarity import tfidf
 from filmloom.similarity.requests import DEFAULT_FILM_ID, DEFAULT_TOP_N
-from filmloom.sources.scratch import materialize, materialize_and_count
+from filmloom.sources.scratch import materialize
 
 # The task functions travel with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,13 +32,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TEXT_COLUMNS = ("title", "description", "genres")
 DIMENSIONS = 32
 FEATURES = 16_384
-BLOCK_ROWS = 10_000
-_SCORES_PER_STEP = 2_000_000
 _STEPS = 4
 # Iterating on a few more directions than are kept makes the kept ones converge sooner.
 _SPARE_DIMENSIONS = 8
 _SEED = 1895
-_DECIMALS = 6
+DECIMALS = 6
 
 
 def learn_film_vectors(
@@ -102,7 +98,7 @@ def _project(basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         dense = _coordinates(basis, batch)
         dense /= np.linalg.norm(dense, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
         offsets = np.arange(len(dense) + 1) * dense.shape[1]
-        vectors = pa.ListArray.from_arrays(offsets, dense.round(_DECIMALS).ravel())
+        vectors = pa.ListArray.from_arrays(offsets, dense.round(DECIMALS).ravel())
         yield pa.record_batch({"line_no": batch["line_no"], "vector": vectors})
 
 
@@ -115,65 +111,7 @@ def related_films(
     scored = (
         vectors.where(~F.col("id").eqNullSafe(film_id))
         .withColumn("target", target)
-        .select("line_no", "id", F.round(cosine, _DECIMALS).alias("similarity"))
+        .select("line_no", "id", F.round(cosine, DECIMALS).alias("similarity"))
         .dropna(subset="similarity")
     )
     return top_rows(scored, [-F.col("similarity"), "line_no"], top_n, "match_rank")
-
-
-def _nearest_in_tiles(top_n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each query of a tile, its best rows there. A tile's rows arrive in line order."""
-
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-    for tile in whole_groups(batches, "tile", 1):
-        asks = tile["asks"].to_numpy()
-        queries, stored = tile.filter(asks), tile.filter(~asks)
-        if not len(queries) or not len(stored):
-            continue
-        vectors, step = matrix(stored), max(_SCORES_PER_STEP // len(stored), 1)
-        ids, has_id = stored["id"].fill_null(0).to_numpy(), stored["id"].is_valid().to_numpy()
-        for start in range(0, len(queries), step):
-            asking = queries.slice(start, step)
-            scores = np.rint(matrix(asking) @ vectors.T * 10**_DECIMALS)
-            scores[(asking["id"].to_numpy()[:, None] == ids) & has_id] = -np.inf
-            order = np.arange(len(stored)) - scores * len(stored)
-            best = np.argpartition(order, min(top_n, len(stored)) - 1)[:, :top_n]
-            query, found = np.arange(len(asking)).repeat(best.shape[1]), best.ravel()
-            matches = pa.table({
-                "query_line": asking["line_no"].take(query),
-                "query_id": asking["id"].take(query),
-                "line_no": stored["line_no"].take(found),
-                "id": stored["id"].take(found),
-                "similarity": scores[query, found] / 10**_DECIMALS,
-            })
-            yield from matches.filter(np.isfinite(scores[query, found])).to_batches()
-
-
-def related_films_of_each(
-    vectors: DataFrame, is_query: Column, top_n: int = DEFAULT_TOP_N, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Like :func:`related_films`, for every row with an id and a vector that meets ``is_query``.
-
-    The search is exact: each block of queries meets each block of the stored vectors in a tile.
-    """
-    asks = (is_query & F.col("id").isNotNull()).alias("asks")
-    keys = (F.col(name).cast("bigint") for name in ("line_no", "id"))
-    usable = vectors.dropna(subset="vector").select(*keys, "vector", asks)
-    rows, n_stored, n_queries = materialize_and_count(usable, F.col("asks"))
-    height, width = n_queries // block_rows + 1, n_stored // block_rows + 1
-    ticket = F.xxhash64("line_no")
-    first = F.pmod(ticket, F.lit(height)) * width
-    across = F.sequence(first, first + width - 1)
-    down = F.sequence(F.pmod(ticket, F.lit(width)), F.lit(height * width - 1), F.lit(width))
-    queries = rows.where("asks").withColumn("tile", F.explode(across))
-    stored = rows.withColumn("asks", F.lit(False)).withColumn("tile", F.explode(down))
-
-    tasks = min(height * width, shuffle_partitions(vectors.sparkSession))
-    tiles = queries.union(stored).repartition(tasks, "tile").sortWithinPartitions("tile", "line_no")
-    schema = "query_line bigint, query_id bigint, line_no bigint, id bigint, similarity double"
-    found = tiles.mapInArrow(partial(_nearest_in_tiles, max(top_n, 1)), schema)
-    order = [-F.col("similarity"), "line_no"]
-    best = top_per_group(found, ["query_line"], order, top_n, "match_rank")
-    return best.select("query_line", "query_id", "match_rank", "line_no", "id", "similarity")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.learning import clusters, dense_vectors, genres, verdicts
+from filmloom.learning import clusters, dense_vectors, genres, vector_search, verdicts
 from filmloom.queries.inputs import filled_films, film_vectors, new_output
 from filmloom.similarity.weighted import score_pairs
 from filmloom.sources.outputs import write_table
@@ -40,6 +40,6 @@ def learned_film_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_vector_search(
     spark: SparkSession, data_dir: str, vectors: DataFrame | None = None
 ) -> DataFrame:
-    """The ten films nearest to each row whose id is divisible by 20, by stored or new vectors."""
+    """About the ten films nearest to each id that is divisible by 20, by stored or new vectors."""
     vectors = learned_film_vectors(spark, data_dir) if vectors is None else vectors
-    return dense_vectors.related_films_of_each(vectors, F.col("id") % 20 == 0)
+    return vector_search.indexed_search(vectors, F.col("id") % 20 == 0)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.functions.scores import PART_WEIGHTS
-from filmloom.learning import clusters, dense_vectors, genres, verdicts
+from filmloom.learning import clusters, dense_vectors, genres, vector_search, verdicts
 from filmloom.operators.cleaning import fill_defaults
 from filmloom.queries import learning
 from filmloom.queries.inputs import filled_films
@@ -153,10 +153,19 @@ def test_every_twentieth_id_gets_its_nearest_vectors(spark, table):
 
     whole = learning.learned_vector_search(spark, "", vectors)
     assert sorted(map(tuple, whole.collect())) == expected
-    tiled = dense_vectors.related_films_of_each(vectors, F.col("id") % 20 == 0, block_rows=3)
+    tiled = vector_search.exact_search(vectors, F.col("id") % 20 == 0, block_rows=3)
     assert sorted(map(tuple, tiled.collect())) == expected
 
 
+def test_the_indexed_search_finds_nine_tenths_of_the_exact_matches(spark, sample_dir):
+    vectors, is_query = learning.learned_film_vectors(spark, sample_dir), F.col("id") % 2 == 0
+    exact, found = (
+        set(rows_of(search(vectors, is_query), "query_line", "line_no", "similarity"))
+        for search in (vector_search.exact_search, vector_search.indexed_search)
+    )
+    assert len(found) == len(exact) and 0.9 * len(exact) <= len(found & exact) < len(exact)
+
+
 def test_nearest_dense_vectors_share_a_genre_that_was_held_out(spark, sample_dir):
     films = load_table(spark, sample_dir, "films").dropna(subset=["genres", "description"])
     blind = films.withColumn("genres", F.lit(""))
