@@ -11,8 +11,9 @@ pattern goes to a matcher that backtracks on the heap.
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import batched
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 # Only \n ends a line, and \w, \d and \s cover all of Unicode.
 FLAGS = "dU"
-# A pattern without any of these characters stands for itself.
-SPECIAL_CHARACTER = r"[\\^$.|?*+()\[\]{}]"
+# A pattern without any of this is a choice of plain texts, each perhaps tied to the start by ^.
+BEYOND_PLAIN_TEXTS = r"[\\$.?*+()\[\]{}]|[^|]\^"
+_MOST_PLAIN_TEXTS = 8
 
 _REPEATED_GROUP = re.compile(r"\)\s*[*+{]")
 _QUOTED = re.compile(r"\\Q(.*?)(?:\\E|\Z)|\\.", re.DOTALL)
@@ -89,7 +91,7 @@ def _anchor(token: str, flags: str, is_last: bool) -> str:
         in_lines = {"^": r"(?m:^)(?!\z)", "$": "(?m:$)"} if "m" in flags else {}
         known |= {"^": r"\A", "$": end, r"\Z": end} | in_lines
     if "U" in flags and token in (r"\b", r"\B"):
-        word = _characters(r"\w", flags)
+        word = _characters(r"\w", FLAGS)
         boundary = f"(?<={word})(?!{word})|(?<!{word})(?={word})"
         known |= {r"\b": boundary, r"\B": f"(?!{boundary})"}
     return f"(?:{known[token]})"
@@ -128,7 +130,7 @@ def _respelt_parts(pattern: str) -> Iterator[str]:
             yield rf"(?{'i' * ('i' in flags)}:\g<{token[1:].removeprefix('k<').rstrip('>')}>)"
         elif kind == "character":
             is_plain = len(token) == 1 and token != "." and "i" not in flags
-            yield _literal(ord(token)) if is_plain else _characters(token, flags)
+            yield _literal(ord(token)) if is_plain else _characters(token, flags.replace("m", ""))
 
 
 def respelt(pattern: str) -> str | None:
@@ -152,9 +154,11 @@ def is_regular(shared: str) -> bool:
 
 def has_pattern(text: Column, pattern: str) -> Column:
     """Whether a regular expression is found anywhere in the text; null for null text."""
-    if not re.search(SPECIAL_CHARACTER, pattern):
-        # A plain substring test is faster, and Parquet can answer it from its dictionaries.
-        return text.contains(pattern)
+    if pattern.count("|") < _MOST_PLAIN_TEXTS and not re.search(BEYOND_PLAIN_TEXTS, pattern):
+        # Plain substring tests are faster, and Parquet can answer them from its dictionaries.
+        choices = pattern.split("|")
+        tests = (text.startswith(one[1:]) if "^" in one else text.contains(one) for one in choices)
+        return reduce(or_, tests)
     shared = respelt(pattern) if _REPEATED_GROUP.search(pattern) and is_pattern(pattern) else None
     if shared is None:
         return text.rlike(f"(?{FLAGS}){pattern}")

@@ -6,7 +6,7 @@ block that it holds, so it meets only queries that it may match, and their other
 then tested in place. Equal queries are filed once. No query is collected or enters a plan.
 
 Cells and operands are both *values*: structs of ``whole``, ``real`` and ``text``, of which the
-column's type fills one.
+column's type fills one. A search text that must stand at the start has a ``whole`` of 1.
 """
 
 from collections.abc import Sequence
@@ -18,9 +18,9 @@ from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
 from filmloom.functions.base import bind, column, with_costly
 from filmloom.functions.cells import DECIMAL_PATTERN
-from filmloom.functions.patterns import SPECIAL_CHARACTER
+from filmloom.functions.patterns import BEYOND_PLAIN_TEXTS
 from filmloom.operators.filters import OPERATORS
-from filmloom.scaling.joins import lookup
+from filmloom.scaling.joins import lookup, spread
 from filmloom.sources.scratch import materialize
 
 _KINDS = {"truth": BooleanType, "whole": IntegralType, "real": NumericType, "text": StringType}
@@ -34,10 +34,10 @@ _RANK_BITS = 32
 
 
 def has_true_pattern() -> Column:
-    """Whether a row's ``conditions`` search for anything but a plain text."""
+    """Whether a row's ``conditions`` search for anything but a choice of plain texts."""
 
     def is_pattern(condition: Column) -> Column:
-        special = F.get(condition["operands"], 0).rlike(SPECIAL_CHARACTER)
+        special = F.get(condition["operands"], 0).rlike(BEYOND_PLAIN_TEXTS)
         return condition["op"].isin(_SEARCHES) & special
 
     return F.coalesce(F.exists("conditions", is_pattern), F.lit(False))
@@ -85,6 +85,13 @@ def _operand(text: Column, kind: Column) -> Column:
     )
 
 
+def _search_texts(pattern: Column) -> Column:
+    def search_text(choice: Column) -> Column:
+        return _value(whole=choice.startswith("^"), text=F.replace(choice, F.lit("^")))
+
+    return F.coalesce(F.transform(F.split(pattern, r"\|"), search_text), F.array())
+
+
 def _tests(kinds: dict[str, str]) -> Column:
     """The usable ``conditions``, with their operands as values."""
     kind_of = F.map_from_arrays(F.lit([*kinds]), F.lit([*kinds.values()]))
@@ -93,8 +100,9 @@ def _tests(kinds: dict[str, str]) -> Column:
         name, op = condition["column_name"], condition["op"]
         given = F.coalesce(condition["operands"], F.array().cast("array<string>"))
         used = F.when(op == "in", given).otherwise(F.slice(given, 1, _needed(op)))
-        kind = F.when(~op.isin(_SEARCHES) | (kind_of[name] == "text"), kind_of[name])
-        values = F.array_compact(F.transform(used, lambda text: _operand(text, kind)))
+        values = F.array_compact(F.transform(used, lambda text: _operand(text, kind_of[name])))
+        pattern = F.when(kind_of[name] == "text", F.get(given, 0))
+        values = F.when(op.isin(_SEARCHES), _search_texts(pattern)).otherwise(values)
         takes_null = (op == "not_contains") | (op == "in") & F.exists(given, lambda x: x.isNull())
         fields = {"name": name, "op": op, "values": values, "takes_null": takes_null}
         return F.struct(*(field.alias(label) for label, field in fields.items()))
@@ -112,13 +120,18 @@ def _needed(op: Column) -> Column:
 def _passes(test: Column) -> Column:
     cell, op = F.col("cells")[test["name"]], test["op"]
     first, second = F.get(test["values"], 0), F.get(test["values"], 1)
+
+    def is_found(sought: Column) -> Column:
+        at_start = F.when(sought["whole"] == 1, cell["text"].startswith(sought["text"]))
+        return at_start.otherwise(cell["text"].contains(sought["text"]))
+
     return (
         F.when(cell.isNull(), test["takes_null"])
         .when(op.isin(_LISTS), F.array_contains(test["values"], cell))
         .when(op == "between", cell.between(first, second))
         .when(op == "greater_than", (cell > first) & ~F.isnan(cell["real"]))
         .when(op == "less_than", cell < first)
-        .otherwise(cell["text"].contains(first["text"]) == (op == "contains"))
+        .otherwise(F.exists(test["values"], is_found) == (op == "contains"))
     )
 
 
@@ -204,10 +217,12 @@ class QueryIndex:
         """Index rows of ``query_id`` and ``conditions`` without true patterns, for one schema."""
 
         def is_complete(test: Column) -> Column:
-            return test["op"].isin(_LISTS) | (F.size(test["values"]) == _needed(test["op"]))
+            return test["op"].isin(_LISTS) | (F.size(test["values"]) >= _needed(test["op"]))
 
         def with_operator(op: Column) -> Column:
-            return F.filter("tests", lambda test: test["op"] == op)
+            # Filed under several search texts, a query could meet one film more than once.
+            own = F.filter("tests", lambda test: test["op"] == op)
+            return F.filter(own, lambda test: (op != "contains") | (F.size(test["values"]) == 1))
 
         kinds, is_valid = _column_kinds(schema), F.forall("tests", is_complete)
         skipped = F.zeroifnull(F.array_size("conditions")) - F.size("tests")
@@ -239,3 +254,10 @@ class QueryIndex:
         met = lookup(offered, self.postings, ["key"], spread_by=["origin"])
         tested = lookup(met, self.filters, ["filter_id"], spread_by=["origin"])
         return tested.where(F.forall("tests", _passes)).select("filter_id", *keep)
+
+    def counts(self, films: DataFrame) -> DataFrame:
+        """The ``count`` of films for each ``filter_id``. Those alike to the filters go as one."""
+        alike = films.groupBy(*map(column, self.columns)).agg(F.count("*").alias("_films"))
+        alike = spread(materialize(alike), F.hash(*map(column, alike.columns)))
+        found = self.matches(alike, ["_films"])
+        return found.groupBy("filter_id").agg(F.sum("_films").alias("count"))

@@ -108,9 +108,16 @@ class SavedQueries:
     def of(
         cls, saved_queries: DataFrame, schema: StructType, per_scan: int = QUERIES_PER_SCAN
     ) -> "SavedQueries":
-        """Index the queries without true patterns, unless one scan can take them all."""
+        """The queries :meth:`indexed`, unless one scan can take them all."""
         if saved_queries.limit(per_scan + 1).count() <= per_scan:
             return cls(saved_queries, None, schema, per_scan)
+        return cls.indexed(saved_queries, schema, per_scan)
+
+    @classmethod
+    def indexed(
+        cls, saved_queries: DataFrame, schema: StructType, per_scan: int = QUERIES_PER_SCAN
+    ) -> "SavedQueries":
+        """Index all the queries that have no true pattern."""
         index = QueryIndex.build(saved_queries.where(~has_true_pattern()), schema)
         return cls(materialize(saved_queries.where(has_true_pattern())), index, schema, per_scan)
 
@@ -148,8 +155,7 @@ class SavedQueries:
         """Each query's status, skipped conditions and number of matches; null if it is invalid."""
         counts = self._by_chunk(lambda chunk: _count_matches(chunk, films))
         if self.index is not None:
-            found = self.index.matches(spread(films)).groupBy("filter_id").count()
-            indexed = self.index.queries.join(found, "filter_id", "left")
+            indexed = self.index.queries.join(self.index.counts(films), "filter_id", "left")
             counts = counts.unionByName(indexed.drop("filter_id"))
         total = F.when(F.col("status") == "ok", F.zeroifnull("count"))
         return counts.withColumn("total_films_found", total).drop("count")

@@ -91,7 +91,7 @@ def test_genre_and_director_filters_search_for_patterns(films):
 def test_conditions_and_columns_are_pushed_into_the_scan(three_films, output, capsys):
     conditions = [
         {"column": "director", "operator": "in", "value": ["Ann", "Bo"]},
-        {"column": "genres", "operator": "contains", "value": "War"},
+        {"column": "genres", "operator": "contains", "value": "War|^Noir"},
         {"column": "release_year", "operator": "greater_than", "value": 1979},
     ]
     stored = write_table(main_dataset(three_films), output)
@@ -157,6 +157,10 @@ def test_saved_conditions_on_odd_numbers_and_texts(table, totals):
         ("t", "contains", "\n🎬"): 1,
         ("t", "contains", "abcdeg"): 0,
         ("t", "not_contains", "cd"): 3,
+        ("t", "contains", "^bc|fg|^é|ef"): 2,
+        ("t", "contains", "^abcde"): 1,
+        ("t", "not_contains", "x|"): 1,
+        ("t", "contains", "b^|d$"): 1,
     }
     saved = [(name, op, operands) for name, op, *operands in conditions]
     assert totals(films, *saved) == list(conditions.values())

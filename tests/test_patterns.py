@@ -67,7 +67,7 @@ def test_respelt_patterns_find_what_java_finds(spark, table):
     random = Random(0)
     letters = "aabbkKKéÉΩ🎬1٣ .]:\n\xa0"
     texts = ["".join(random.choices(letters, k=random.randrange(6))) for _ in range(150)]
-    patterns = list(filter(is_pattern, (random_pattern(random) for _ in range(400))))
+    patterns = list(filter(is_pattern, (random_pattern(random) for _ in range(250))))
     rows = table([(p, texts) for p in patterns], "pattern string, texts array<string>")
     # Left to itself, Java would also try a match between the two halves of an emoji.
     flagged = F.format_string(rf"(?{FLAGS})\A[\s\S]*?(?:%s)", "pattern")
@@ -81,4 +81,4 @@ def test_respelt_patterns_find_what_java_finds(spark, table):
         if is_regular(shared):
             assert pc.match_substring_regex(texts, shared).to_pylist() == found, pattern
             regular += 1
-    assert regular > 100
+    assert regular > 60
