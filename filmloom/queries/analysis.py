@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.operators import filters, sketches, statistics, trends
 from filmloom.operators import genre_membership as membership
-from filmloom.operators.saved_queries import count_saved_query_matches
+from filmloom.operators.saved_queries import SavedQueries, count_saved_query_matches
 from filmloom.plans import digests, jobs, reports
 from filmloom.queries.inputs import (
     FEATURED_DIRECTOR,
@@ -17,7 +17,7 @@ from filmloom.queries.inputs import (
     main_films,
     new_output,
 )
-from filmloom.scaling.joins import with_totals
+from filmloom.scaling.joins import spread, with_totals
 from filmloom.sources.reports import write_report
 from filmloom.sources.scratch import materialize
 from filmloom.sources.tables import load_stop_words, load_table
@@ -107,6 +107,16 @@ def custom_query_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("line_no", "id", "title", "cast_names", "genres", "description")
 
 
+def custom_query_repeated_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with three or more two-word names in their cast, and no ransom or curse in any line."""
+    conditions = _conditions(
+        ("cast_names", "contains", r"^(?:\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+(?:\Q, \E|\z)){3,}\z"),
+        ("description", "not_contains", r"^(.|\n)*(?i:ransom|curse)"),
+    )
+    found = filters.filter_conditions(filled_films(spark, data_dir), conditions)
+    return found.select("line_no", "id", "title", "cast_names", "description")
+
+
 def custom_query_skipped_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short films of unknown origin, from a list whose last three conditions only draw warnings."""
     conditions = _conditions(
@@ -127,6 +137,13 @@ def batch_custom_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_saved_query_matches(saved, main_films(spark, data_dir))
 
 
+def saved_query_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved query with every film that it finds, through the index of the queries."""
+    films = main_films(spark, data_dir)
+    queries = SavedQueries.indexed(load_table(spark, data_dir, "saved_queries"), films.schema)
+    return queries.matches(spread(films), ["line_no", "id"])
+
+
 def query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and the top ten of each of the eight standard reports, as stored."""
     output = new_output(spark, "catalog")

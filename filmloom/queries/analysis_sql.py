@@ -71,6 +71,13 @@ WHERE regexp_matches(title, '^The |Lantern|[0-9]') AND contains(cast_names, ', '
     AND NOT regexp_matches(genres, 'Horror|Thriller')
     AND regexp_matches(description, 'curse|ransom') IS NOT TRUE"""
 
+CUSTOM_QUERY_REPEATED_GROUPS = rf"""
+SELECT line_no, id, title, cast_names, description
+FROM (SELECT *, string_split(cast_names, ', ') AS names FROM {MAIN})
+WHERE len(names) >= 3
+    AND list_bool_and([regexp_full_match(n, '\p{{Lu}}\p{{Ll}}+ \p{{Lu}}\p{{Ll}}+') FOR n IN names])
+    AND (description ILIKE '%ransom%' OR description ILIKE '%curse%') IS NOT TRUE"""
+
 CUSTOM_QUERY_SKIPPED_CONDITIONS = f"""
 SELECT line_no, id, title, country, adult, duration_mins FROM {MAIN}
 WHERE country = 'Unknown' AND duration_mins < 100 AND adult IS NOT TRUE"""
@@ -128,6 +135,10 @@ SELECT query_id, if(ok, 'ok', 'invalid') AS status, CAST(skipped AS INTEGER) AS
     if(ok, count(line_no), NULL) AS total_films_found
 FROM verdicts LEFT JOIN matches USING (query_id) GROUP BY query_id, ok, skipped"""
 
+SAVED_QUERY_MATCHES = f"""
+WITH {saved_query_tables(MAIN, "line_no", key_is_searchable=True)}
+SELECT query_id, line_no, id FROM matches JOIN verdicts USING (query_id) WHERE ok"""
+
 _GENRE_REPORTS = {
     "genre_analysis": MAIN,
     "genre_analysis_Action": _where("contains(genres, 'Action')"),

@@ -1,5 +1,6 @@
 """Queries that load, check, publish and update the catalog."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,15 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*history.VERSION_COLUMNS, *shown)
 
 
+def catalog_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 2, 15)
+) -> DataFrame:
+    """The main dataset as it stood at a moment, read from the stored history."""
+    films, feed = load_table(spark, data_dir, "films"), load_table(spark, data_dir, "film_feed")
+    stored = write_table(history.film_history(films, feed), new_output(spark, "history"))
+    return history.films_as_of(stored, moment).drop("line_no")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks of the main dataset, each with the totals of the stored report."""
     report = quality.quality_report(main_films(spark, data_dir))

@@ -96,6 +96,10 @@ SELECT id, version_no, change_id, withdrawn, changed_at AS valid_from,
     )}
 FROM {sql.main_dataset(_VERSIONS)}"""
 
+CATALOG_AS_OF = f"""
+WITH earlier AS (FROM film_feed WHERE changed_at <= '2024-02-15'), film_feed AS (FROM earlier)
+SELECT * EXCLUDE (origin, change_id) FROM ({CATALOG_UPSERT})"""
+
 GENRE_DATASETS_REFRESH = f"""
 SELECT {sql.own_folders()} AS genre, id, title, genres, change_id FROM ({CATALOG_UPSERT})"""
 
