@@ -68,7 +68,8 @@ def mine_hard_negatives(
     Shorter vectors are filled up with zeros. Of rows that repeat an id, the least by label and
     vector counts. Other columns are ignored, and an empty table gives no rows.
     """
-    index = MultiIndex.build(quantised(embeddings, scale), layout)
+    depth = max(triplets.positives, triplets.negatives)
+    index = MultiIndex.build(quantised(embeddings, scale), depth, layout)
     anchors = index.rows.where(is_anchor)
     everything = {"lows": F.lit([-SCORE_LIMIT]), "highs": F.lit([SCORE_LIMIT])}
     nearest = index.search(anchors.withColumns(everything), triplets.positives, same_label=True)

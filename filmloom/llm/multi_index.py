@@ -7,7 +7,8 @@ cells by the falling sum of both bounds, and stops once no cell left can change
 
 The cells are laid end to end and cut into shards, so a crowded cell spreads over several. A probe
 first searches its own shard. What it finds there narrows its windows, and it then goes only to the
-shards that hold a cell within their reach.
+shards that hold a cell within their reach. Copies tie on every score and ties go to the lower id,
+so the first few copies of a vector stand for any number of them.
 """
 
 import heapq
@@ -32,6 +33,8 @@ from filmloom.sources.scratch import materialize, materialize_and_count
 SCORE_LIMIT = 2**62
 _MAX_CODEWORDS = 256
 _FITTING_ROUNDS = 10
+# Copies are looked for only if some cell has this many times the rows that it should.
+_CROWDED_CELL = 8
 # Probes and rows are scored in blocks of this many a side.
 _BLOCK = 1_024
 _HITS_PER_MERGE = 200_000
@@ -267,11 +270,21 @@ def _route(
         yield probes.select(_PROBE).take(probe).append_column("shard", shards[starts][target])
 
 
+def _cell_summary(rows: DataFrame) -> list[np.ndarray]:
+    """The cells in use, their sizes, and their greatest distances from both codewords."""
+    summary = rows.groupBy("cell").agg(F.count("*"), F.max("first"), F.max("second"))
+    return [np.array(column) for column in summary.toArrow().sort_by("cell").columns]
+
+
 @dataclass(frozen=True)
 class MultiIndex:
-    """Stored ``rows`` with their cell and shard, and a summary of at most 256 by 256 cells."""
+    """Stored ``rows`` with their cell and shard, and a summary of at most 256 by 256 cells.
+
+    ``contenders`` are the rows without those copies that no search can return.
+    """
 
     rows: DataFrame
+    contenders: DataFrame
     books: Codebooks
     radii: np.ndarray
     # A column for each shard and cell of which it holds some rows.
@@ -279,11 +292,12 @@ class MultiIndex:
     layout: Layout
 
     @classmethod
-    def build(cls, vectors: DataFrame, layout: Layout = Layout()) -> "MultiIndex":
+    def build(cls, vectors: DataFrame, depth: int, layout: Layout = Layout()) -> "MultiIndex":
         """Index all rows of ``vec_id``, ``label`` and integer ``vector``, none of them null.
 
-        Shorter vectors are filled up with zeros. Of rows that repeat an id, the least by label and
-        vector counts. Components so large that a score might not fit 63 bits are refused.
+        A search may ask for up to ``depth`` rows in a window. Shorter vectors are filled up with
+        zeros. Of rows that repeat an id, the least by label and vector counts. Components so large
+        that a score might not fit 63 bits are refused.
         """
         spark, extreme = vectors.sparkSession, (F.array_max("vector"), -F.array_min("vector"))
         given, count, width, largest = vectors.agg(
@@ -307,9 +321,13 @@ class MultiIndex:
 
         keyed = vectors.select("vec_id", F.xxhash64("label").alias("label"), "vector")
         schema = "vec_id long, label long, codes binary, cell long, first double, second double"
-        rows = materialize(keyed.mapInArrow(books.assign, schema))
-        summary = rows.groupBy("cell").agg(F.count("*"), F.max("first"), F.max("second"))
-        cells, sizes, *distances = map(np.array, summary.toArrow().sort_by("cell").columns)
+        rows = contenders = materialize(keyed.mapInArrow(books.assign, schema))
+        cells, sizes, *distances = _cell_summary(rows)
+        if sizes.max(initial=0) > _CROWDED_CELL * layout.cell_rows:
+            # One more than the depth, since a probe does not find itself.
+            firsts = top_per_group(rows, ["codes", "label"], ["vec_id"], depth + 1, "copy")
+            contenders = materialize(firsts.drop("copy"))
+            cells, sizes, *distances = _cell_summary(contenders)
         radii = np.zeros((2, size))
         for half, words, farthest in zip(radii, np.divmod(cells, size), distances):
             np.maximum.at(half, words, farthest)
@@ -320,9 +338,10 @@ class MultiIndex:
         spans = (starts + sizes - 1) // shard_rows - starts // shard_rows + 1
         holdings = np.stack([ranges(starts // shard_rows, spans), cells.repeat(spans)])
         places = spark.createDataFrame(pa.table({"cell": cells, "start": starts, "size": sizes}))
-        shard = F.expr(f"(start + pmod(xxhash64(vec_id), size)) div {shard_rows}").alias("shard")
-        rows = rows.join(F.broadcast(places), "cell").select(*rows.columns, shard)
-        return cls(rows, books, radii, holdings, layout)
+        shard = F.expr(f"zeroifnull((start + pmod(xxhash64(vec_id), size)) div {shard_rows}) shard")
+        placed = (side.join(F.broadcast(places), "cell", "left") for side in (rows, contenders))
+        rows, contenders = (side.select(*rows.columns, shard) for side in placed)
+        return cls(rows, contenders, books, radii, holdings, layout)
 
     def search(self, probes: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The ``count`` best other rows in each window of each probe, of its label or of others.
@@ -341,7 +360,7 @@ class MultiIndex:
 
     def _visit(self, count: int, same_label: bool, crowded: bool, probes: DataFrame) -> DataFrame:
         """Bring probes to their shards. A shard with many is copied for each party of them."""
-        rows, tile, books = self.rows, ["shard"], self.books
+        rows, tile, books = self.contenders, ["shard"], self.books
         if crowded:
             probes, parties = materialize(probes), F.ceil(F.count("*") / self.layout.task_probes)
             demand = materialize(probes.groupBy("shard").agg(parties.alias("parties")))

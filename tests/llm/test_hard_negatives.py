@@ -79,7 +79,7 @@ def test_scores_beyond_double_precision_stay_exact(table):
 
 def test_a_search_stops_once_its_window_is_certified(table):
     vectors = quantised(table(clustered(4_000, 8, 0.05), EMBEDDINGS))
-    index = MultiIndex.build(vectors, Layout(cell_rows=4))
+    index = MultiIndex.build(vectors, 5, Layout(cell_rows=4))
     probes = index.rows.where("vec_id % 40 = 0")
     probes = probes.withColumns({"lows": F.lit([-SCORE_LIMIT]), "highs": F.lit([SCORE_LIMIT])})
     shard, probes = Shard(index.rows.toArrow(), index.books), probes.toArrow().combine_chunks()
@@ -87,5 +87,12 @@ def test_a_search_stops_once_its_window_is_certified(table):
     assert shard.scored < 0.2 * 4_000 * len(probes)
 
 
+def test_the_first_copies_of_a_vector_stand_for_them_all(table):
+    rows = [(n, [0.5, 0.25], n % 2) for n in range(3_000)]
+    index = MultiIndex.build(quantised(table(rows, EMBEDDINGS)), depth=5)
+    assert index.rows.count() == 3_000
+    assert rows_of(index.contenders, "vec_id") == [(n,) for n in range(12)]
+
+
 def test_an_empty_table_gives_no_triplets(table):
     assert mine_hard_negatives(table([], EMBEDDINGS), F.lit(True)).isEmpty()
