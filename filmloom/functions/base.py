@@ -1,8 +1,8 @@
 """Small building blocks for column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,15 @@ def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def is_listed(text: Column, texts: Collection[str]) -> Column:
+    """Like ``isin`` for some single-line texts, but with no call to the JVM for each of them."""
+    utilities = SparkSession.active()._jvm.java.util
+    listed = utilities.Collections.list(utilities.StringTokenizer("\n".join(texts), "\n"))
+    if "" in texts:
+        listed.add("")
+    return Column(text._jc.isInCollection(listed))
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -2,10 +2,10 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmloom.functions.base import bind
+from filmloom.functions.base import bind, is_listed
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -22,18 +22,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def _is_listed(word: Column, words: Collection[str]) -> Column:
-    """Like ``isin`` for words without spaces, but with one call to the JVM for the whole list."""
-    utilities = SparkSession.active()._jvm.java.util
-    listed = utilities.Collections.list(utilities.StringTokenizer(" ".join(words), " "))
-    return Column(word._jc.isInCollection(listed))
-
-
 def tokens(text: Column, stop_words: Collection[str]) -> Column:
     """The lowercased tokens of the text in order, without stop words; none for null text."""
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    listed = [word for word in stop_words if word and " " not in word]
-    return F.filter(found, lambda token: ~_is_listed(token, listed)) if listed else found
+    listed = [word for word in stop_words if "\n" not in word]
+    return F.filter(found, lambda token: ~is_listed(token, listed)) if listed else found
 
 
 def text_terms(text: Column, stop_words: Collection[str], bigrams: bool = True) -> Column:

@@ -54,6 +54,7 @@ def similarity_groups(
 
     The text is title, genres, director and country, in single words. With ``within``, each value
     of that column is grouped apart, with its own vocabulary and its own ``group_id`` from 0.
+    ``batch_rows``, the size of the first batch, does not change the groups.
     """
     if threshold < 0:
         raise ValueError("The threshold must not be negative")

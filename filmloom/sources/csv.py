@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.base import with_costly
-from filmloom.functions.cells import null_if_marker
-from filmloom.sources.csv_records import read_records
+from filmloom.functions.base import is_listed, with_costly
+from filmloom.functions.cells import NULL_MARKERS
+from filmloom.sources.csv_records import QUOTED_TEXT, read_records
 
 # A comma and the field after it: quoted, with doubled quotes inside, or bare up to the next comma.
-# \G allows no gap between fields, and possessive repeats keep long fields off the regex stack.
-_FIELD_PATTERN = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
+# \G allows no gap between fields.
+_FIELD_PATTERN = rf'\G,("{QUOTED_TEXT}"(?=,|\z)|(?!")[^,]*)'
+_NULL_FIELDS = [*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)]
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
@@ -26,8 +27,12 @@ def _is_sound(width: Column | int) -> Column:
     return is_whole & (F.size("_fields") <= width)
 
 
-def _values() -> Column:
-    return F.transform(F.transform("_fields", _unquote), null_if_marker)
+def _value(place: Column | int) -> Column:
+    """One of ``_fields`` without its quoting; null if it is missing or a null marker."""
+    field = F.get("_fields", place)
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_null = is_listed(field, _NULL_FIELDS)
+    return F.when(is_null, None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def _column_names(header: str) -> list[str]:
@@ -50,12 +55,14 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     records, headers = read_records(spark, path)
     layouts = {layout: _column_names(header) for layout, header in headers.items()}
 
-    def by_layout(values: dict[int, int]) -> Column:
+    def by_layout(values: dict[int, int]) -> Column | int:
+        if len(layouts) == 1:
+            return next(iter(values.values()))
         return F.coalesce(*(F.when(F.col("layout") == key, value) for key, value in values.items()))
 
     def cell(name: str) -> Column:
         places = {layout: names.index(name) for layout, names in layouts.items() if name in names}
-        return F.get("_values", by_layout(places))
+        return _value(by_layout(places))
 
     cells = {"line_no": F.col("record_no")}
     cells |= {name: cell(name) for names in layouts.values() for name in names}
@@ -64,7 +71,6 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     return (
         _with_fields(records)
         .where(F.when(_is_sound(width), True).otherwise(F.raise_error(message)))
-        .transform(with_costly, "_values", _values())
         .select(*(value.alias(name) for name, value in cells.items()))
         .withColumn("line_no", F.col("line_no").cast("bigint"))
     )
@@ -87,13 +93,7 @@ def parse_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         _with_fields(records)
         .withColumn("status", status)
-        .withColumn("_values", F.when(F.col("status") == "ok", _values()))
-        .withColumns({name: F.get("_values", place) for place, name in enumerate(names)})
-        .drop("_fields", "_values")
+        .withColumn("_fields", F.when(F.col("status") == "ok", F.col("_fields")))
+        .withColumns({name: _value(place) for place, name in enumerate(names)})
+        .drop("_fields")
     )
-
-
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)

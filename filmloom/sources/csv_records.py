@@ -16,16 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmloom.sources import files
-from filmloom.sources.scratch import materialize, materialize_and_count
+from filmloom.sources.scratch import materialize_and_count
 
-# Possessive repeats keep long lines off the regex stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+,)*+"{_QUOTED_TEXT}'
-_NAME = rf'(?:"{_QUOTED_TEXT}")?[^,\r\n]*+'
+# The inside of a quoted field. Possessive groups keep long lines off the regex stack.
+QUOTED_TEXT = r'(?>[^"]*)(?:""[^"]*)*+'
+_OPEN_FIELD = rf'(?:(?:"{QUOTED_TEXT}"|(?!")(?>[^,]*)),)*+"{QUOTED_TEXT}'
+_OPENS = rf"\A{_OPEN_FIELD}\z"
+_NAME = rf'(?:"{QUOTED_TEXT}")?[^,\r\n]*+'
 _HEADER = re.compile(rf"[\r\n]*+({_NAME}(?:,{_NAME})*+)(\r?\n?)")
 _HEADER_BYTES = 1 << 14
 _FILES_AT_ONCE = 16
 _BLANK = ["", "\r"]
+_UNCLOSED = "A quote is never closed in {}"
 
 
 def _layout(spark: SparkSession, file: str, size: int = _HEADER_BYTES) -> tuple[str, str]:
@@ -37,7 +39,7 @@ def _layout(spark: SparkSession, file: str, size: int = _HEADER_BYTES) -> tuple[
     return found[1], "\r" if found[2] == "\r" else "\n"
 
 
-def _lines(scan: DataFrame, layout: int) -> DataFrame:
+def _lines(scan: DataFrame, layout: int, line_end: str) -> DataFrame:
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     line, has_quote = F.col("value"), F.col("value").contains('"')
     return scan.select(
@@ -47,9 +49,10 @@ def _lines(scan: DataFrame, layout: int) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.lit(layout).alias("layout"),
         line.alias("line"),
+        F.lit(line_end).alias("line_end"),
         line.isin(_BLANK).alias("blank"),
-        (has_quote & line.rlike(rf"\A{_OPEN_FIELD}\z")).alias("opens"),
-        (~has_quote | line.rlike(rf'\A{_QUOTED_TEXT}(?:",{_OPEN_FIELD})?\z')).alias("stays"),
+        (has_quote & line.rlike(_OPENS)).alias("opens"),
+        (~has_quote | line.rlike(rf'\A{QUOTED_TEXT}(?:",{_OPEN_FIELD})?\z')).alias("stays"),
     )
 
 
@@ -79,7 +82,8 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.max_by(_ends_inside("if_outside"), "serial").alias("opens"),
         F.max_by(_ends_inside("if_inside"), "serial").alias("stays"),
         F.min(F.when(~F.col("stays"), F.col("serial"))).alias("closed_at"),
-        *(F.count_if(~F.col(way) & ~F.col("blank")).alias(way) for way in both_ways.columns[-2:]),
+        F.expr("count_if(NOT if_outside AND NOT blank) AS if_outside"),
+        F.expr("count_if(NOT if_inside AND NOT blank) AS if_inside"),
     )
     in_file, records = Window.partitionBy("file").orderBy("start"), F.col("records")
     has_header = (records > 0) & (F.sum(records).over(in_file) == records)
@@ -97,11 +101,18 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Send each line to the split in which its record starts, and join the lines up there."""
+def _with_home(lines: DataFrame) -> DataFrame:
+    """Add each line's ``home``: the split in which its record starts, with its numbering."""
+    splits, _, unclosed = materialize_and_count(_splits(lines), F.col("unclosed"))
+    if unclosed:
+        raise ValueError(_UNCLOSED.format(splits.where("unclosed").first().file))
     runs_on = F.col("inside") & (F.col("serial") <= F.coalesce("closed_at", "serial"))
     home = F.when(runs_on, F.col("earlier")).otherwise(F.col("own"))
-    placed = lines.join(splits.drop("file"), "split").withColumn("home", home).dropna(subset="home")
+    return lines.join(splits.drop("file"), "split").withColumn("home", home).dropna(subset="home")
+
+
+def _records(placed: DataFrame) -> DataFrame:
+    """Bring the lines to their homes, and join them up there."""
     at_home = Window.partitionBy("home").orderBy("start", "serial")
     number = F.count_if(~F.col("inside") & ~F.col("blank")).over(at_home)
     in_order = F.sort_array(F.collect_list(F.struct("start", "serial", "line")))
@@ -135,11 +146,13 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, s
         if header:
             headers[number] = header
             scan = spark.read.text(own if len(alike) > 1 else path, lineSep=line_end)
-            scans.append(_lines(scan, number).withColumn("line_end", F.lit(line_end)))
+            scans.append(_lines(scan, number, line_end))
     if not headers:
         raise ValueError(f"CSV input has no header: {path}")
-    lines = materialize(reduce(DataFrame.union, scans))
-    splits, _, unclosed = materialize_and_count(_splits(lines), F.col("unclosed"))
-    if unclosed:
-        raise ValueError(f"A quote is never closed in {splits.where('unclosed').first().file}")
-    return _records(lines, splits), headers
+    lines, _, split_up = materialize_and_count(reduce(DataFrame.union, scans), F.col("start") > 0)
+    if split_up or len(names) > 1:
+        return _records(_with_home(lines)), headers
+    # A single split has nothing to be chained to.
+    home = F.expr("struct(split, -1L AS before, true AS has_header)")
+    is_closed = F.assert_true(~F.col("csv_text").rlike(_OPENS), _UNCLOSED.format(*names)).isNull()
+    return _records(lines.withColumn("home", home)).where(is_closed), headers
