@@ -7,7 +7,7 @@ similarity, counted in words, reaches a threshold. Of each connected group, the
 
 Equal lines are merged before the search. Candidates are the lines with near SimHash signatures,
 which misses a few pairs close to the threshold; an :class:`EditJoin` finds every pair instead, at
-two to three times the cost. A cluster of candidates is first tried along a spanning tree. All of
+more than twice the cost. A cluster of candidates is first tried along a spanning tree. All of
 its pairs are looked at only between parts that the tree failed to connect.
 """
 
