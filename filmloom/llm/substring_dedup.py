@@ -6,9 +6,9 @@ equal anchors. Texts are cut into overlapping pieces whose windows share an anch
 of an anchor are sorted in one collection by :mod:`filmloom.llm.bwt`, where equal windows become
 neighbours. The substring that they all share is shortened to its hash first, which saves rounds.
 
-A piece with an anchor of its own cannot repeat. All others are sorted, and two of any equal pieces
-stand for them all, so every span comes from the common prefixes. The pieces of an anchor too common
-for one collection are cut again with longer anchors, at last the whole window.
+A piece with an anchor of its own cannot repeat. Every other distinct piece is sorted once, with its
+number of copies, and all spans are read from the sorted suffixes. The pieces of an anchor too
+common for one collection are cut again with longer anchors, at last the whole window.
 """
 
 import math
@@ -100,28 +100,25 @@ def _sort_collections(
 
     In the pieces as they come here, a window is ``shortened`` bytes long.
     """
-
-    def with_second_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
-        times = np.minimum(pieces["copies"].to_numpy(), 2)
-        doubled = pieces.take(np.arange(len(pieces)).repeat(times))
-        return doubled.append_column("copy", pa.array(ranges(0, times)))
-
-    for pieces in whole_groups(map(with_second_copies, batches), "anchor", size):
+    for pieces in whole_groups(batches, "anchor", size):
         data, offsets = flat_bytes(pieces["text"].combine_chunks())
+        copies, lengths = pieces["copies"].to_numpy(), np.diff(offsets)
+        # A suffix of a piece with copies shares its whole length with those it stands for.
+        with_copies = (lengths.repeat(lengths) - ranges(0, lengths)) * (copies > 1).repeat(lengths)
         repeated, above = np.zeros(len(data) + 1, bool), 0
         for chunk in sorted_suffixes(data, offsets, shortened, work_dir):
             suffixes, equal = np.append(above, chunk["suffix"]), chunk["lcp"] >= shortened
-            repeated[suffixes[1:][equal]] = repeated[suffixes[:-1][equal]] = True
+            repeats = equal | (with_copies.take(chunk["suffix"], mode="clip") >= shortened)
+            repeated[suffixes[1:][repeats]] = repeated[suffixes[:-1][equal]] = True
             above = suffixes[-1]
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         owner = np.searchsorted(offsets, starts, "right") - 1
-        spans = pa.record_batch({
+        yield pa.record_batch({
             **{name: pieces[name].to_numpy()[owner] for name in _PIECE},
             "start": (starts - offsets[owner]).astype(np.int32),
             "end": (stops - offsets[owner] + window - 1).astype(np.int32),
-            "total": pieces["copies"].to_numpy()[owner],
+            "total": copies[owner],
         })
-        yield spans.filter(pieces["copy"].to_numpy()[owner] == 0)
 
 
 def _fetch_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
