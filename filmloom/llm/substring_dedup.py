@@ -131,7 +131,10 @@ def _fetch_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
             "requests", lambda r: r.withField("text", text.substr(r["offset"] + 1, r["length"]))
         )
 
-    found = lookup(texts, requests, ROW_KEY).select(F.inline(bind(F.col("text"), answers)))
+    # The requests grow with the corpus, so they are never broadcast. Only the texts asked for move.
+    asked = lookup(texts, requests.select(ROW_KEY), ROW_KEY, "left_semi")
+    asked = asked.join(requests.hint("merge"), ROW_KEY)
+    found = asked.select(F.inline(bind(F.col("text"), answers)))
     return found.select(*_PIECE, "copies", "text", "lead")
 
 
