@@ -7,7 +7,7 @@ only rows equal in both share a key.
 
 import string
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ ROW_KEY = ["doc_key", "text_key"]
 # A null id sorts after all others.
 _NULL_ID = 2**63 - 1
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,20 +55,32 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
-    """Limit the batches that the jobs run inside the block send to Python, unless the session does.
-
-    Spark's default batch of whole texts is tens of megabytes, which executors and Python workers go
-    on holding off the heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is not None:
+def _by_default(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(_BATCH_SETTING)
+        spark.conf.unset(setting)
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Limit the batches that the jobs run inside the block send to Python, unless the session does.
+
+    Spark's default batch of whole texts is tens of megabytes, which executors and Python workers go
+    on holding off the heap.
+    """
+    return _by_default(spark, _BATCH_SETTING, _BATCH_BYTES)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each action's shuffles as it ends, unless the session says otherwise.
+
+    By default they stay on disk until a garbage collection, so those of many steps can pile up.
+    """
+    return _by_default(spark, _CLEANUP_SETTING, True)
 
 
 def words(text: Column) -> Column:

@@ -28,6 +28,7 @@ from filmloom.llm.corpus import (
     once_each,
     packed,
     row_key,
+    short_lived_shuffles,
     small_arrow_batches,
     unpacked,
     valid_text,
@@ -329,7 +330,7 @@ def remove_repeated_lines(
     if not 0 < min_similarity < 1:
         raise ValueError("The edit similarity must lie between 0 and 1, both excluded")
     docs, tolerance = once_each(docs), 1 - Fraction(str(min_similarity))
-    with small_arrow_batches(docs.sparkSession):
+    with small_arrow_batches(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
         found = materialize_result(lambda: _surplus_lines(docs, tolerance, join))
     text, untouched = F.col("row.text").cast("string"), F.col("surplus").isNull()
 

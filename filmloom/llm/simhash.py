@@ -7,18 +7,20 @@ in at most ``radius`` bits, no more than a third of them under any one seed.
 
 A row is filed in a bucket for each block of its first seed. A crowded bucket is split by the blocks
 of the next: in Spark while it exceeds a task, and then inside the task. However deep that goes,
-the pairs found are the same.
+the pairs found are the same. Spark's buckets are searched in *waves* that each hold a row eight
+times, so the shuffle of any one job stays in proportion to the table.
 
 The joins take a stored table with a unique 64-bit ``node`` and a binary ``signature``.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filmloom.llm.text_arrays import flat_bytes, gathered, scramble
@@ -39,6 +41,8 @@ _PAIRS_PER_STEP = 100_000
 _TEXTS_PER_STEP = 2_000
 # In a strip, a text counts as one more row for each this many bytes.
 _BYTES_PER_ROW = 16
+# One job shuffles about this many copies of the texts, or this many such rows if that is more.
+_COPIES_PER_JOB, _ROWS_PER_JOB = 2, 32_000_000
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 # Takes some texts, and gives a test of pairs of them by their row numbers.
@@ -229,54 +233,63 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs.take(merge_trees(np.arange(len(nodes)), *ends.reshape(2, -1))).to_batches()
 
 
+def _waves(nodes: DataFrame, strip: int) -> tuple[list[DataFrame], int]:
+    """A row for each node and ``bucket`` that it is in, by wave, and the number of seeds used."""
+    depth, typical = 1, nodes.count() / 256
+    while 2 * typical > strip and depth + 1 < SEEDS:
+        depth, typical = depth + 1, typical / 256
+    *upper, last = (range(BLOCKS * seed + 1, BLOCKS * (seed + 1) + 1) for seed in range(depth))
+    rows = nodes.withColumn("block", F.explode(F.lit(list(last))))
+
+    def filed(path: tuple[int, ...]) -> DataFrame:
+        bucket = F.lit(0)
+        for block in (*map(F.lit, path), F.col("block")):
+            bucket = F.xxhash64(bucket, block, F.substr("signature", block, F.lit(1)))
+        return rows.withColumn("bucket", bucket).drop("block")
+
+    return [filed(path) for path in product(*upper)], depth
+
+
 @dataclass(frozen=True)
 class HammingJoin:
     """Finds near signatures, which differ in at most ``radius`` of their 256 bits.
 
     A bucket of more than ``strip_rows`` rows is cut into strips, of which a task holds two at most.
+    Rows with texts cost far more to compare, so their strips also end at ``text_rows``.
     """
 
     radius: int = 56
-    strip_rows: int = 100_000
+    strip_rows: int = 1_000_000
+    text_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius < SEEDS * BLOCKS * 4:
             raise ValueError("The radius must be less than half of a signature's bits")
 
-    def _filed(self, nodes: DataFrame) -> tuple[DataFrame, int]:
-        """A row for each node and ``bucket`` that it is in, and the number of seeds this took."""
-        rows, depth, typical = nodes.withColumn("bucket", F.lit(0)), 0, nodes.count()
-        while not depth or (2 * typical > self.strip_rows and depth + 1 < SEEDS):
-            blocks = F.lit(list(range(BLOCKS * depth + 1, BLOCKS * (depth + 1) + 1)))
-            value = F.substr("signature", F.col("block"), F.lit(1))
-            rows = rows.withColumn("block", F.explode(blocks))
-            rows = rows.withColumn("bucket", F.xxhash64("bucket", "block", value))
-            depth, typical = depth + 1, typical / 256
-        return rows.drop("block"), depth
-
-    def _strips(self, rows: Column) -> Column:
-        return F.ceil(rows / self.strip_rows)
-
     def spanning_pairs(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Just enough near pairs ``(low, high)`` to connect what all of them would connect.
 
         The second table lists the nodes of buckets that were cut into strips. Pairs across strips
         are not tried here; they are left to :meth:`bridges`, once most have a common label.
         """
-        rows, depth = self._filed(nodes.select("node", "signature"))
-        sizes = rows.groupBy("bucket").agg(self._strips(F.count("*")).alias("strips"))
+        waves, depth = _waves(nodes.select("node", "signature"), self.strip_rows)
+        spanned = zip(*(self._span_wave(rows, depth) for rows in waves))
+        found, crowded = (reduce(DataFrame.union, parts) for parts in spanned)
+        by_end = found.repartition("high").sortWithinPartitions("high")
+        return materialize(by_end.mapInArrow(_thin, found.schema)), crowded
+
+    def _span_wave(self, rows: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+        sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / self.strip_rows).alias("strips"))
         hot, any_hot = materialize_and_count(sizes.where("strips > 1"))
-        tile, crowded = F.col("bucket"), nodes.select("node").limit(0)
+        tile, crowded = F.col("bucket"), rows.select("node").limit(0)
         if any_hot:
             rows = lookup(rows, hot, ["bucket"], "left", spread_by=["node"])
             tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node", "bucket"), "strips"))
             crowded = materialize(rows.where("strips > 1").select("node").distinct())
         rows = rows.select(tile.alias("tile"), "signature", "node")
         parcels = rows.mapInArrow(_pack, "tile long, parcel binary")
-        found = _by_tile(parcels, partial(_span, depth, self.radius))
         # A retried task may pick other pairs, so they are stored before any shuffle can mix tries.
-        by_end = materialize(found).repartition("high").sortWithinPartitions("high")
-        return materialize(by_end.mapInArrow(_thin, found.schema)), crowded
+        return materialize(_by_tile(parcels, partial(_span, depth, self.radius))), crowded
 
     def bridges(self, nodes: DataFrame, judge: Judge) -> DataFrame:
         """Enough near pairs ``(low, high)`` of similar ``text`` to join all the labels they can.
@@ -284,16 +297,26 @@ class HammingJoin:
         Texts are judged where their signatures meet, so the many pairs that fail are never listed.
         The commonest label of a bucket has strips of its own, which need not meet each other.
         """
-        rows, depth = self._filed(nodes.select("node", "signature", "label", "text"))
+        strip = min(self.strip_rows, self.text_rows)
+        waves, depth = _waves(nodes.select("node", "signature", "label", "text"), strip)
+        found = (self._bridge_wave(rows, depth, strip, judge) for rows in waves)
+        return reduce(DataFrame.union, found)
+
+    def _bridge_wave(self, rows: DataFrame, depth: int, strip: int, judge: Judge) -> DataFrame:
         total, most = F.sum("count"), F.max("count")
         weight = F.sum(1 + F.floor(F.octet_length("text") / _BYTES_PER_ROW)).alias("count")
         sizes = rows.groupBy("bucket", "label").agg(weight).groupBy("bucket").agg(
             total.alias("total"),
             F.max_by("label", "count").alias("commonest"),
-            self._strips(most).alias("major"),
-            self._strips(total - most).alias("minor"),
+            F.ceil(most / strip).alias("major"),
+            F.ceil((total - most) / strip).alias("minor"),
         )
-        hot = materialize(sizes.where(F.col("total") > self.strip_rows))
+        is_hot, counter = F.col("total") > strip, Observation()
+        copies = F.when(is_hot, F.col("minor") + 1).otherwise(1)
+        allowed = F.greatest(F.sum("total") * _COPIES_PER_JOB / BLOCKS, F.lit(_ROWS_PER_JOB))
+        needed = F.ceil(F.zeroifnull(F.sum(copies * F.col("total"))) / allowed).alias("jobs")
+        hot = materialize(sizes.observe(counter, needed).where(is_hot))
+        jobs = max(counter.get["jobs"], 1)
         rows = lookup(rows, hot, ["bucket"], "left", spread_by=["node"], row_count="total")
 
         major, minor, ticket = F.col("major"), F.col("minor"), F.xxhash64("node")
@@ -304,4 +327,6 @@ class HammingJoin:
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
         rows = rows.select(tile, "signature", "node", "label", "text")
-        return materialize(_by_tile(rows, partial(_bridge, depth, self.radius, judge)))
+        shares = (rows.where(F.pmod("tile", F.lit(jobs)) == job) for job in range(jobs))
+        bridge = partial(_bridge, depth, self.radius, judge)
+        return reduce(DataFrame.union, (materialize(_by_tile(share, bridge)) for share in shares))

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from filmloom.llm import simhash
 from filmloom.llm.corpus import load
 from filmloom.llm.edit_distance import pairs_within_edits, within_edits
 from filmloom.llm.edit_join import EditJoin
@@ -17,6 +19,7 @@ from filmloom.llm.simhash import HammingJoin, seeded
 from tests.comparing import rows_of, values_of
 from tests.llm.brute_force import edit_distance, groups_of
 from tests.llm.made_up import AWKWARD, LONG_TEXT, documents, edited, prose
+from tests.shuffles import shuffle_files
 
 JOINS = [HammingJoin(), HammingJoin(strip_rows=8), EditJoin(), EditJoin(bucket_rows=8)]
 
@@ -107,6 +110,44 @@ def test_the_links_do_not_depend_on_how_buckets_are_split(table, join):
     assert groups_of(range(500), found) == groups_of(range(500), due) and len(found) < 8 * 500
 
 
+def largest_shuffle(sizes):
+    by_shuffle = Counter()
+    for path, size in sizes.items():
+        by_shuffle[os.path.basename(path).split("_")[1]] += size
+    return max(by_shuffle.values())
+
+
+def test_buckets_split_again_are_shuffled_a_wave_at_a_time(spark, table):
+    rng = random.Random(5)
+    centres = [rng.getrandbits(256) for _ in range(300)]
+    rows = [(n, flipped(rng, centres[n // 2], 10 + n % 17)) for n in range(600)]
+    nodes = table(rows, "node long, signature binary").coalesce(1)
+    with shuffle_files(spark) as sizes:
+        pairs, _ = HammingJoin(strip_rows=4).spanning_pairs(nodes)
+    due = [(n, n + 1) for n in range(0, 600, 2) if are_near(rows[n][1], rows[n + 1][1])]
+    assert rows_of(pairs) == due
+    assert largest_shuffle(sizes) < 8 * 80 * len(rows)
+
+
+def test_many_texts_are_judged_a_share_at_a_time(spark, table, monkeypatch):
+    monkeypatch.setattr(simhash, "_ROWS_PER_JOB", 1, raising=False)
+    twins = [(n, random.Random(n // 2).randbytes(32)) for n in range(200)]
+    rows = [(*twin, twin[0], random.Random(twin[0]).randbytes(2_000).hex()) for twin in twins]
+    nodes = table(rows, "node long, signature binary, label long, text string")
+    with shuffle_files(spark) as sizes:
+        pairs = HammingJoin().bridges(nodes, lambda texts: lambda a, b: a != b)
+    assert rows_of(pairs.distinct()) == [(n, n + 1) for n in range(0, 200, 2)]
+    assert largest_shuffle(sizes) < 3 * 4_000 * len(rows)
+
+
+def test_the_shuffles_of_finished_steps_do_not_pile_up(spark, corpus):
+    docs = corpus(["\n".join(prose(40 * n + line, 12) for line in range(40)) for n in range(50)])
+    with shuffle_files(spark) as sizes:
+        assert remove_repeated_lines(docs).count() == 50
+    left = sum(size for path, size in sizes.items() if os.path.exists(path))
+    assert left < 0.1 * sum(sizes.values())
+
+
 def test_signatures_find_nine_tenths_of_the_near_lines_of_the_sample(spark, sample_dir):
     docs = load(spark, sample_dir, "documents")
     lines = pa.array([line for row in docs.collect() for line in row.text.split("\n")])
