@@ -47,6 +47,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The session's number of shuffle partitions, or more if those would each get too many rows."""
+    return max(shuffle_partitions(spark), -(-rows // rows_per_task))
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others.
 

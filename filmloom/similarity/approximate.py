@@ -9,14 +9,19 @@ until they find enough of those matches. Much-copied films are the likeliest pro
 exact results. Every similarity reported is exact, and the same input always gives the same rows.
 """
 
+import math
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.scaling.ranking import number_rows
-from filmloom.similarity import index
-from filmloom.similarity.cosine_join import CosineJoin
+from filmloom.scaling.ranking import number_rows, top_per_group
+from filmloom.session import tasks_for
+from filmloom.similarity import forest, index
+from filmloom.similarity.cosine_join import CosineJoin, check_threshold
 from filmloom.similarity.index import FilmVectors
 from filmloom.similarity.tiles import score_tiles
 from filmloom.sources.scratch import materialize
@@ -27,6 +32,16 @@ BLOCK_VECTORS = 512
 _PASSES = (range(8), range(8, 16), range(16, 32), range(32, 64), range(64, 128))
 # Only this part of the allowed loss is spent, which leaves the rest for the probes' sampling error.
 _BUDGET_SPENT = 0.5
+# About how many vectors lie between two cuts of a tree.
+CUT_VECTORS = 2_048
+# The cuts are fitted on about this many vectors for each block, and this many in all at most.
+_SAMPLED_PER_BLOCK, SAMPLE_VECTORS = 32, 150_000
+# The sizes that a forest can have. If the last still loses too much, the exact join takes over.
+_TREE_COUNTS = (8, 10, 12, 16, 24, 32, 48, 64, 96, 128)
+_VECTORS_PER_TASK = 250_000
+_VECTOR = ["vector_id", "terms", "weights"]
+_TILES = "tiles array<long>"
+_PAIRS = "vector_a long, vector_b long, similarity double"
 
 
 def _uniform(*seeds: Column | str) -> Column:
@@ -87,6 +102,56 @@ def _grow_forest(
     return None
 
 
+def _cuts(films: FilmVectors, block: int) -> forest.Cuts:
+    """The cuts of the largest forest. The sample only evens out the blocks; all vectors go in."""
+    step = max(block // _SAMPLED_PER_BLOCK, math.ceil(films.vector_count / SAMPLE_VECTORS), 1)
+    sample = films.vectors.where(F.pmod(F.xxhash64("vector_id"), F.lit(step)) == 0).select(_VECTOR)
+    blocks = math.ceil(films.vector_count / block)
+    return forest.fit_cuts(sample.toArrow(), blocks, _TREE_COUNTS[-1])
+
+
+def _probe_matches(
+    films: FilmVectors,
+    probes: pa.Table,
+    bars: float | list[float],
+    cuts: forest.Cuts = (),
+    best: int | None = None,
+) -> DataFrame:
+    """Score the probes against all vectors, where those are read."""
+    match = partial(forest.match_probes, cuts, probes, np.full(len(probes), bars), best)
+    return films.vectors.mapInArrow(match, f"{_PAIRS}, tree int, copies long")
+
+
+def _trees_needed(hits: DataFrame, allowed_loss: float, count: int | None = None) -> int | None:
+    """The fewest trees that find enough of the probes' hits, of which each needs ``count``."""
+    met = (
+        F.least(F.sum(F.when(F.col("tree") < trees, F.col("copies")).otherwise(0)), F.lit(count))
+        for trees in (*_TREE_COUNTS, math.inf)
+    )
+    by_probe = hits.groupBy("vector_a").agg(F.array(*met).alias("met")).collect()
+    *found, due = sum((np.array(row.met) for row in by_probe), np.zeros(len(_TREE_COUNTS) + 1))
+    enough = due * (1 - allowed_loss * _BUDGET_SPENT)
+    return next((trees for trees, met in zip(_TREE_COUNTS, found) if met >= enough), None)
+
+
+def _tasks(films: FilmVectors, cuts: forest.Cuts) -> int:
+    return tasks_for(films.vectors.sparkSession, films.vector_count * len(cuts), _VECTORS_PER_TASK)
+
+
+def _forest_pairs(
+    films: FilmVectors, cuts: forest.Cuts, threshold: float, best: int | None = None
+) -> DataFrame:
+    """The matches within all blocks, without repeats: in either order, or each vector's best."""
+    vectors = films.vectors.select(_VECTOR)
+    return (
+        vectors.mapInArrow(partial(forest.place, cuts), f"{vectors.schema.toDDL()}, {_TILES}")
+        .select(*_VECTOR, F.explode("tiles").alias("tile"))
+        .repartition(_tasks(films, cuts), "tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(forest.match_blocks, cuts, threshold, best), _PAIRS)
+    )
+
+
 def approx_similarity_index(
     films: FilmVectors,
     threshold: float = index.INDEX_THRESHOLD,
@@ -117,22 +182,30 @@ def approx_nearest_neighbours(
     threshold: float,
     allowed_loss: float = 0.1,
     probes: int = PROBE_FILMS,
-    block: int = BLOCK_VECTORS,
+    block: int = CUT_VECTORS,
 ) -> DataFrame:
     """Neighbour lists that miss up to ``allowed_loss`` of the true neighbours, over all films."""
-    depth = count + 1
-    known = materialize(CosineJoin(threshold).between(_probes(films, probes), films.vectors, depth))
+    check_threshold(threshold)
+    depth, order = count + 1, [-F.col("similarity"), "vector_b"]
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, ["vector_a"], order, depth, "place").drop("place")
+
+    chosen, cuts = _probes(films, probes).toArrow(), _cuts(films, block)
+    known = materialize(nearest(_probe_matches(films, chosen, threshold, best=depth)))
+    ahead = F.sum("copies").over(Window.partitionBy("vector_a").orderBy(*order)) - F.col("copies")
+    listed = known.withColumn("ahead", ahead).where(F.col("ahead") < depth)
+    lowest = dict(listed.groupBy("vector_a").min("similarity").collect())
+    bars = [lowest.get(probe, threshold) for probe in chosen["vector_id"].to_pylist()]
     # A film's own row is the one entry of its list that does not count.
-    lists = index.nearest_rows(known, films, count).groupBy("vector_a")
-    bars = materialize(lists.agg((F.count("*") - 1).alias("due"), F.min("similarity").alias("bar")))
-    row_counts = films.vectors.select("vector_id", "copies").toDF("vector_b", "copies")
-
-    def tally(found: DataFrame) -> DataFrame:
-        hits = found.join(F.broadcast(bars), "vector_a").where("similarity >= bar")
-        met = F.least(F.sum("copies") - 1, "due").alias("met")
-        return hits.join(row_counts, "vector_b").groupBy("vector_a", "due").agg(met)
-
-    found = _grow_forest(films.vectors, tally, allowed_loss, block, threshold, depth)
-    if found is None:
+    others = F.col("copies") - (F.col("vector_a") == F.col("vector_b")).cast("int")
+    hits = _probe_matches(films, chosen, bars, cuts).withColumn("copies", others)
+    if (trees := _trees_needed(hits, allowed_loss, count)) is None:
         return index.nearest_neighbours(films, count, threshold)
-    return index.neighbour_lists(found.union(known).distinct(), films, count)
+    found = (
+        _forest_pairs(films, cuts[:trees], threshold, depth)
+        .join(F.broadcast(known.select("vector_a")), "vector_a", "left_anti")
+        .unionByName(known.drop("tree", "copies"))
+        .repartition(_tasks(films, cuts[:trees]), "vector_a")
+    )
+    return index.neighbour_lists(nearest(found), films, count)

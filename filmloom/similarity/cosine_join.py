@@ -38,6 +38,12 @@ _FEW_KEYS = 30_000
 _ENTRY = ["vector_id", "terms", "weights", "key", *Entries._fields[2:]]
 
 
+def check_threshold(threshold: float) -> None:
+    """Refuse a threshold that films without any common term would reach."""
+    if not threshold > 0:
+        raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
+
+
 @dataclass(frozen=True)
 class CosineJoin:
     """A join at one threshold, of vectors that agree in the ``scope`` columns.
@@ -50,8 +56,7 @@ class CosineJoin:
     strip: int = 4_000
 
     def __post_init__(self):
-        if not self.threshold > 0:
-            raise ValueError("The threshold must be above 0; at 0 every pair of films would match")
+        check_threshold(self.threshold)
 
     def within(self, vectors: DataFrame) -> DataFrame:
         """Each pair of different vectors that reaches the threshold, once, in either order."""

@@ -95,6 +95,29 @@ def dense_matches(tiles: pa.Table, vectors: SparseVectors, threshold: float) ->
             found, count = [], 0
 
 
+def best_pairs(found: ScoredPairs, ids: np.ndarray, best: int | None) -> ScoredPairs:
+    """Each left vector's ``best`` pairs, the most similar and then the lowest ids; or them all."""
+    if not best:
+        yield from found
+        return
+
+    def trimmed(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        a, b, cosines = map(np.concatenate, zip(*parts))
+        kept = np.lexsort((ids[b], -cosines, a))
+        kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
+        return a[kept], b[kept], cosines[kept]
+
+    held, count = [], 0
+    for pairs in found:
+        held.append(pairs)
+        count += len(pairs[0])
+        if count > 2 * len(held[0][0]) + PAIRS_PER_BATCH:
+            held = [trimmed(held)]
+            count = len(held[0][0])
+    if count:
+        yield trimmed(held)
+
+
 def _match(
     find: Callable[..., ScoredPairs],
     threshold: float,

@@ -18,6 +18,7 @@ from filmloom.sources.tables import load_stop_words
 from tests.awkward_catalog import STOP_WORDS, write_tables
 from tests.brute_force import cosine_matrix, leader_groups
 from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.shuffles import shuffle_files
 
 VECTORS = "vector_id long, terms array<int>, weights array<double>"
 
@@ -32,6 +33,11 @@ def vectors(awkward_films):
     return index.FilmVectors.fit(awkward_films, STOP_WORDS)
 
 
+@pytest.fixture(scope="module")
+def sample_vectors(spark, sample_dir):
+    return film_vectors(spark, sample_dir)
+
+
 def pairs_reaching(threshold, lines, cosines):
     pairs = np.argwhere(np.triu(cosines >= threshold, 1))
     return [(lines[a], lines[b], float(cosines[a, b])) for a, b in pairs]
@@ -185,6 +191,12 @@ def test_approximate_lists_hold_nearly_all_true_neighbours(approximated):
     assert hits >= 0.9 * (best >= 0.5).sum()
 
 
+def test_approximate_lists_shuffle_a_vector_once_for_each_tree(spark, sample_vectors):
+    with shuffle_files(spark) as sizes:
+        assert approximate.approx_nearest_neighbours(sample_vectors, 10, 0.5).collect()
+    assert sum(sizes.values()) / sample_vectors.vector_count < 1_300
+
+
 @pytest.mark.parametrize(
     "threshold, batch_rows", [(0.0, 1_000), (0.3, 40), (0.5, 60), (0.8, 60), (1.0, 1_000)]
 )
