@@ -1,7 +1,8 @@
 """Predicting a film's main genre from its synopsis, by naive Bayes.
 
 The model is a table of evidence by word and genre, made by grouping and applied by a join, so
-neither the words nor the genres have to fit in one machine's memory.
+neither the words nor the genres have to fit in one machine's memory. The evidence of the commonest
+words is broadcast and added up where the films are; only that of any others is shuffled.
 """
 
 from collections.abc import Collection
@@ -12,14 +13,19 @@ from pyspark.sql import functions as F
 from filmloom.functions.genres import main_genre
 from filmloom.functions.text import tokens
 from filmloom.learning.splits import TRAIN, split_of
-from filmloom.scaling.joins import lookup, spread, with_totals
-from filmloom.sources.scratch import materialize
+from filmloom.scaling.joins import broadcast_limit, lookup, spread, with_totals
+from filmloom.session import tasks_for
+from filmloom.sources.scratch import materialize, materialize_and_count
 
 # Each word counts as seen this many more times, shared among the genres by their size. That keeps
 # rare words, such as names, from outweighing common ones.
 PRIOR_SIGHTINGS = 20
 # Evidence is kept in whole units, so that its sum does not depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
+# About the memory that a broadcast takes for a word besides its text, and for each of its genres.
+_BYTES_PER_WORD, _BYTES_PER_GENRE = 112, 16
+# A task holds a sum for each of its films and each genre.
+_FILMS_PER_TASK = 25_000
 
 
 def _evidence(nats: Column) -> Column:
@@ -27,7 +33,7 @@ def _evidence(nats: Column) -> Column:
 
 
 def fit_genre_model(train: DataFrame) -> DataFrame:
-    """The ``evidence`` of each ``word`` for each ``genre``, from ``words`` and ``main_genre``."""
+    """Each ``word``'s ``count`` and ``evidence`` by ``genre``, from words and ``main_genre``."""
     counts = materialize(
         train.select(F.explode("words").alias("word"), F.col("main_genre").alias("genre"))
         .groupBy("word", "genre")
@@ -37,7 +43,46 @@ def fit_genre_model(train: DataFrame) -> DataFrame:
     sizes = materialize(with_totals(sizes, counts.agg(F.sum("count").alias("all_words"))))
     expected = PRIOR_SIGHTINGS * F.col("genre_words") / F.col("all_words")
     evidence = _evidence(F.log1p(F.col("count") / expected)).alias("evidence")
-    return lookup(counts, sizes, ["genre"], spread_by=["word"]).select("word", "genre", evidence)
+    sized = lookup(counts, sizes, ["genre"], spread_by=["word"])
+    return sized.select("word", "genre", evidence, "count")
+
+
+def _by_word(model: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each word's ``votes`` by genre: for the commonest that fit a broadcast, and for any rest."""
+    words = materialize(
+        model.groupBy("word").agg(
+            F.map_from_entries(F.collect_list(F.struct("genre_no", "evidence"))).alias("votes"),
+            F.floor(8 * F.log2(F.sum("count"))).alias("level"),
+        )
+    )
+    size = F.octet_length("word") + _BYTES_PER_WORD + _BYTES_PER_GENRE * F.size("votes")
+    room, columns = broadcast_limit(model.sparkSession), ["word", "votes"]
+    # There are eight levels for each doubling of a word's count, so a few hundred at most.
+    for level, needed in sorted(words.groupBy("level").agg(F.sum(size)).collect(), reverse=True):
+        if (room := room - needed) < 0:
+            fits = F.col("level") > level
+            return words.where(fits)[columns], words.where(~fits)[columns]
+    return words[columns], None
+
+
+def _total_evidence(docs: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """The ``evidence`` of all of a film's words for each ``genre_no`` that any of them favours."""
+    common, rare = _by_word(model)
+    rows = docs.select("line_no", "words", F.lit(None).alias("rare_votes"))
+    if rare is not None:
+        sightings = docs.select("line_no", F.explode("words").alias("word"))
+        sightings = sightings.join(F.broadcast(common.select("word")), "word", "left_anti")
+        fetched = lookup(sightings, rare, ["word"], spread_by=["line_no"])
+        rows = rows.union(fetched.select("line_no", F.lit(None), "votes"))
+    votes = F.explode(F.coalesce("votes", "rare_votes")).alias("genre_no", "evidence")
+    return (
+        rows.repartition(tasks, "line_no")
+        .withColumn("word", F.explode_outer("words"))
+        .join(F.broadcast(common), "word", "left")
+        .select("line_no", votes)
+        .groupBy("line_no", "genre_no")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
 
 
 def predict_genres(films: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -45,7 +90,7 @@ def predict_genres(films: DataFrame, stop_words: Collection[str]) -> DataFrame:
     genre = main_genre(F.col("genres"))
     words = F.array_distinct(tokens(F.col("description"), stop_words))
     described = films.select("line_no", "id", "genres", "description").where("description != ''")
-    docs = materialize(
+    docs, count = materialize_and_count(
         spread(described).select(
             "line_no",
             "id",
@@ -56,17 +101,16 @@ def predict_genres(films: DataFrame, stop_words: Collection[str]) -> DataFrame:
     )
     train = docs.where(F.col("split") == TRAIN)
     films_per_genre = train.groupBy(F.col("main_genre").alias("genre"))
-    priors = materialize(films_per_genre.agg(_evidence(F.log(F.count("*"))).alias("prior")))
-    model = materialize(lookup(fit_genre_model(train), priors, ["genre"], spread_by=["word"]))
-    sightings = docs.select("line_no", F.explode("words").alias("word"))
+    priors = films_per_genre.agg(_evidence(F.log(F.count("*"))).alias("prior"))
+    priors = materialize(priors.withColumn("genre_no", F.monotonically_increasing_id()))
+    model = lookup(fit_genre_model(train), priors, ["genre"], spread_by=["word"])
+    totals = _total_evidence(docs, model, tasks_for(films.sparkSession, count, _FILMS_PER_TASK))
 
     def likeliest(evidence: Column) -> Column:
         return F.max(F.struct(evidence.alias("evidence"), "genre"))
 
     best = (
-        lookup(sightings, model, ["word"], spread_by=["line_no"])
-        .groupBy("line_no", "genre", "prior")
-        .agg(F.sum("evidence").alias("evidence"))
+        lookup(totals, priors, ["genre_no"], spread_by=["line_no"])
         .groupBy("line_no")
         .agg(likeliest(F.col("evidence") + F.col("prior")).alias("best"))
     )

@@ -2,6 +2,8 @@
 
 from contextlib import contextmanager
 
+from filmloom.scaling.joins import BROADCAST_SETTING
+
 
 @contextmanager
 def session_setting(spark, key, value):
@@ -12,3 +14,14 @@ def session_setting(spark, key, value):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+@contextmanager
+def broadcast_bytes(spark, limit):
+    """Broadcast only the tables that were measured to take this many bytes at most."""
+    spark.conf.set(BROADCAST_SETTING, str(limit))
+    try:
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 0):
+            yield
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)

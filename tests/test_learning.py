@@ -15,6 +15,8 @@ from filmloom.sources.tables import load_stop_words, load_table
 from tests.awkward_catalog import STOP_WORDS
 from tests.brute_force import unit_vectors
 from tests.comparing import rows_of, values_of
+from tests.settings import broadcast_bytes
+from tests.shuffles import shuffle_files
 
 
 @pytest.fixture
@@ -67,6 +69,19 @@ def test_predicted_genres_beat_the_commonest_genre_on_held_out_films(spark, samp
     assert {row.predicted_genre for row in rows} <= set(trained)
 
 
+def test_a_model_too_large_to_broadcast_is_not_shuffled_for_every_word(spark, table):
+    random, words = Random(0), [f"word{n}" for n in range(60)]
+    rows = [
+        (n, n, f"Genre {random.randrange(30)}", " ".join([*random.sample(words, 20), f"name{n}"]))
+        for n in range(1_500)
+    ]
+    films = table(rows, "line_no long, id long, genres string, description string")
+    expected = rows_of(genres.predict_genres(films, []))
+    with broadcast_bytes(spark, 50_000), shuffle_files(spark) as sizes:
+        assert rows_of(genres.predict_genres(films, [])) == expected
+    assert sum(sizes.values()) / len(rows) < 900
+
+
 def test_genres_are_predicted_from_training_rows_alone(table):
     train = [(" War, Drama", "trench siege"), ("war", "siege"), (",Music", "piano ballad")] * 10
     rows = [(11 + 5 * n, *film) for n, film in enumerate(train)]
