@@ -1,8 +1,9 @@
 """The most similar films of every film in the catalog, by the weighted score.
 
 The search pairs *kinds* of film, each a title and a set of genres, by a prefix filter on title
-terms. Years and rows come in only afterwards, so copies and much-used titles do not multiply the
-pairs. Matches are ranked once for each kind and year, and the films of that kind share the list.
+terms and genres together. Where two kinds meet, bit masks bound their score closely, so few pairs
+are shuffled in vain. Years and rows come in only afterwards, so copies and much-used titles do not
+multiply the pairs. Matches are ranked once for each kind and year, and its films share the list.
 
 It takes up to four routes at once: within each director or across the catalog, and with titles or
 with all titles blanked. A route leaves out the parts that it ignores, so it never overstates a
@@ -11,6 +12,7 @@ alike, and only the two routes with titles are needed.
 """
 
 from collections.abc import Collection
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,16 @@ from filmloom.sources.scratch import materialize
 
 # Two titles with no more terms than this are never cut to the term limit.
 _SHORT_TITLE_TERMS = scores.MAX_TITLE_TERMS // 2
-# Titles are classed by the binary digits of their number of terms; this class takes the rest.
-_LAST_SIZE_CLASS = 7
+# Short titles are classed by the binary digits of their number of terms; this class takes the rest.
+_LONG_CLASS = 7
+_TERM_MASKS = [f"later_bits_{n}" for n in range(4)]
+# What the bound on a pair's score reads of each side.
+_TRAITS = [
+    "kind", "size", "mass", "square", "later", "later_mass", "later_peak", *_TERM_MASKS, "share",
+    "needed", "genre_count", "genre_bits",
+]
+# How two sets of genres can be related, besides by the place of the first genre that they share.
+_SAME_GENRES, _NO_SHARED_GENRE = -2, -1
 _ASKER = ["kind_a", "target_year"]
 
 
@@ -125,10 +135,14 @@ def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: floa
     bar = threshold - scores.YEAR_WEIGHT - scores.SCORE_SLACK
     director_part = F.col("scope.route").contains("director").cast("double")
     title_bar = bar - scores.GENRE_WEIGHT - director_part * scores.DIRECTOR_WEIGHT
+    profile = scores.film_profile(stop_words).dropFields("director", "year").alias("profile")
+    example = F.first(F.struct("scope", "title", "genres", "director", "release_year"))
     kinds = materialize(
-        first_per_group(rows, ["kind"], ["line_no"])
+        rows.groupBy("kind")
+        .agg(F.count("*").alias("rows"), example.alias("example"))
+        .select("kind", "rows", "example.*")
         .withColumn("title_bar", title_bar / scores.TITLE_WEIGHT)
-        .select("kind", "scope", "title_bar", scores.film_profile(stop_words).alias("profile"))
+        .select("kind", "scope", "rows", "title_bar", profile)
     )
     a, b = F.col("a"), F.col("b")
     parts = {
@@ -136,12 +150,16 @@ def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: floa
         "genre_similarity": scores.genre_jaccard(a, b),
         "director_similarity": director_part,
     }
-    profiles = kinds.drop("title_bar")
+    profiles = kinds.drop("rows", "title_bar")
+    # The only row of a kind is no match for itself.
+    repeated = kinds.where("rows > 1").select("kind", "kind", "scope", "profile", "profile")
     pairs = (
         _title_candidates(kinds)
         .join(profiles.toDF("kind_a", "scope", "a"), "kind_a")
         .join(profiles.toDF("kind_b", "scope_b", "b"), "kind_b")
         .where(F.col("scope") == F.col("scope_b"))
+        .select("kind_a", "kind_b", "scope", "a", "b")
+        .union(repeated)
         .transform(with_costly, "base_score", scores.weighted_sum(parts))
         .where(F.col("base_score") >= bar)
     )
@@ -155,70 +173,153 @@ def _best_share(shared: Column, unshared: Column) -> Column:
     return F.sqrt(shared / (shared + F.greatest(unshared, F.lit(0)) * scores.UNSHARED_IDF**2))
 
 
+def _bit(code: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+
+
+def _title_needed(genre_similarity: Column) -> Column:
+    """The title similarity that it takes to reach the threshold with genres this similar."""
+    return F.col("title_bar") + (1 - genre_similarity) * (scores.GENRE_WEIGHT / scores.TITLE_WEIGHT)
+
+
 def _shared_title_terms(kinds: DataFrame) -> DataFrame:
     """Each kind's title terms that another kind in its scope has too, hashed with the scope.
 
-    ``share`` bounds the title's factor in the cosine if this is the rarest term that it shares.
+    If this is the rarest term that it shares, it can share only its ``later``, commoner ones
+    besides, and ``share`` bounds the title's factor in the cosine.
     """
-    terms = F.col("profile.terms")
+    terms, genres, no_bits = F.col("profile.terms"), F.col("genres"), F.lit(0).cast("bigint")
     # A title without terms can only match an equal title, so it serves as its own term.
     counts = F.when(F.size(terms) > 0, terms).otherwise(F.create_map("profile.title", F.lit(1)))
+    term, square = F.col("term"), F.col("square")
     entries = (
-        kinds.withColumns({"size": F.size(counts), "mass": sum_of_squares(F.map_values(counts))})
-        .select("*", "profile.genres", F.explode(counts).alias("term", "term_count"))
-        .withColumns({"is_blank": F.col("term") == "", "term": F.xxhash64("scope", "term")})
-        .drop("scope", "profile")
+        kinds.withColumn("genres", F.transform("profile.genres", lambda genre: F.hash(genre)))
+        .withColumns({
+            "size": F.size(counts),
+            "mass": sum_of_squares(F.map_values(counts)),
+            "genre_bits": F.aggregate(genres, no_bits, lambda bits, one: bits.bitwiseOR(_bit(one))),
+        })
+        .select("*", F.explode(counts).alias("term", "term_count"))
+        .withColumn("square", F.when(term == "", 0.0).otherwise(F.pow("term_count", 2)))
+        .withColumn("term", F.xxhash64("scope", "term"))
+        .drop("scope", "rows", "profile", "term_count")
     )
     repeated = materialize(entries.groupBy("term").count().where("count > 1"))
-    rarer = Window.partitionBy("kind").orderBy("count", "term")
-    square = F.col("term_count").cast("double") * F.col("term_count")
-    skipped = F.zeroifnull(F.sum(square).over(rarer.rowsBetween(Window.unboundedPreceding, -1)))
-    share = _best_share(F.col("mass") - F.col("skipped"), F.col("skipped"))
+    commoner = Window.partitionBy("kind").orderBy(F.desc("count"), F.desc("term"))
+    commoner = commoner.rowsBetween(Window.unboundedPreceding, -1)
+    mask_no = F.pmod(F.shiftright(term, 6), F.lit(len(_TERM_MASKS)))
+    later = {"later": F.count("*"), "later_mass": F.sum(square), "later_peak": F.max(square)}
+    for number, mask in enumerate(_TERM_MASKS):
+        later[mask] = F.bit_or(F.when(mask_no == number, _bit(term)))
+    rest = square + F.col("later_mass")
+    return (
+        lookup(entries, repeated, ["term"], spread_by=["kind"], row_count="count")
+        .withColumns({name: F.coalesce(of.over(commoner), no_bits) for name, of in later.items()})
+        .withColumn("share", _best_share(rest, F.col("mass") - rest))
+    )
+
+
+def _by_genres(entries: DataFrame) -> DataFrame:
+    """Each entry under a ``key`` for every way that its genres can be related to a match's.
+
+    The less alike that leaves the genres, the more is ``needed`` of the titles.
+    """
+    count, way = F.col("genre_count"), F.col("way")
+    most = (
+        F.when(way == _SAME_GENRES, F.least(count, F.lit(1)))
+        .when(way == _NO_SHARED_GENRE, 0.0)
+        .otherwise(F.least((count - way) / count, count / (count + 1)))
+    )
+    common = F.when(way == _SAME_GENRES, F.hash("genres")).otherwise(F.get("genres", way))
     return (
-        entries.join(repeated, "term", "left")
-        .withColumn("skipped", skipped)
-        .withColumn("share", F.when(F.col("is_blank"), 0.0).otherwise(share))
-        .dropna(subset="count")
+        entries.withColumn("genre_count", F.size("genres"))
+        .withColumn("way", F.explode(F.sequence(F.lit(_SAME_GENRES), count - 1)))
+        .withColumn("needed", _title_needed(most))
+        .where(F.col("needed") <= 1)
+        .withColumn("key", F.xxhash64("term", F.least(way, F.lit(0)), common))
+    )
+
+
+def _shared_mass(more: Column, side: str = "") -> Column:
+    """A bound on the squared counts of an entry's term and of ``more`` of its later ones."""
+    square, later, mass, peak = (
+        F.col(name + side) for name in ("square", "later", "later_mass", "later_peak")
     )
+    return square + F.least(more * peak, mass - (later - more))
 
 
-def _lanes() -> tuple[Column, Column]:
-    """The lanes in which a title term seeks partners, and those in which it can be found.
+def _lanes(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries in each ``lane`` in which they seek partners, and in which they can be found.
 
-    Short titles meet in lane 0, on their rare terms only. The term limit can lift a long title
-    above that bound, so it seeks on every term, in the lane of each size of title it can match.
+    Short titles meet in lane 0, on their rare terms only, and the one with the greater share seeks.
+    The term limit can lift a pair with a long title above that bound, so a long title seeks in the
+    lane of each size of title it can match. Of two, the one with more mass on shared terms seeks.
     """
-    size, bar = F.col("size"), F.col("title_bar")
-    is_short = size <= _SHORT_TITLE_TERMS
-    if_rare = F.array_repeat(F.lit(0), (is_short & (F.col("share") >= bar)).cast("int"))
-    own_class = F.least(F.length(F.bin(size)), F.lit(_LAST_SIZE_CLASS))
+    size, share, needed, later = map(F.col, ("size", "share", "needed", "later"))
+    is_short, kept = size <= _SHORT_TITLE_TERMS, F.least(size, F.lit(scores.MAX_TITLE_TERMS))
 
     def can_match(size_class: Column) -> Column:
-        other_terms = F.pow(2, size_class) - 1
-        kept = F.least(size, F.lit(scores.MAX_TITLE_TERMS))
-        return _best_share(F.col("mass") - size + other_terms, kept - other_terms) >= bar
+        taken = F.when(size_class < _LONG_CLASS, F.pow(2, size_class) - 1).otherwise(later + 1)
+        return _best_share(_shared_mass(F.least(later, taken - 1)), kept - taken) >= needed
+
+    matchable = F.filter(F.sequence(F.lit(1), F.lit(_LONG_CLASS)), can_match)
+    short = entries.where(is_short).withColumn("lane", F.lit(0))
+    long = entries.where(~is_short).withColumn("lane", F.explode(matchable))
+    own_class = F.when(is_short, F.length(F.bin(size))).otherwise(_LONG_CLASS)
+    asked = materialize(long.select("key", "lane").distinct())
+    classed = entries.withColumn("lane", own_class)
+    classed = lookup(classed, asked, ["key", "lane"], "left_semi", spread_by=["kind"])
+    return (
+        short.where(share * share >= needed).unionByName(long),
+        short.where(share >= needed).unionByName(classed),
+    )
+
 
-    matchable = F.filter(F.sequence(F.lit(1), F.lit(_LAST_SIZE_CLASS)), can_match)
-    return F.when(is_short, if_rare).otherwise(matchable), F.array_append(if_rare, own_class)
+def _hopeful(pairs: DataFrame) -> DataFrame:
+    """The pairs of entries that can reach the threshold if theirs is the rarest term they share."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"{name}_a"), F.col(f"{name}_b")
+
+    def most_in_common(count: str, masks: list[str]) -> Column:
+        # A bit that only one side has stands for at least one item that the other lacks.
+        of_a, of_b = both(count)
+        for bits_a, bits_b in map(both, masks):
+            of_a -= F.bit_count(bits_a.bitwiseAND(F.bitwise_not(bits_b)))
+            of_b -= F.bit_count(bits_b.bitwiseAND(F.bitwise_not(bits_a)))
+        return F.least(of_a, of_b)
+
+    more, genres = F.col("more_terms"), F.col("shared_genres")
+    shared, terms = both("shared"), add(*both("size"))
+    uncut = mul(*(_best_share(own, mass - own) for own, mass in zip(shared, both("mass"))))
+    # The term limit may spare either title its unshared terms, but not both.
+    unshared = F.least(terms - more - 1, F.lit(scores.MAX_TITLE_TERMS)) - more - 1
+    cut = _best_share(F.greatest(*shared), unshared)
+    title = F.when(terms <= scores.MAX_TITLE_TERMS, uncut).otherwise(cut)
+    jaccard = genres / F.greatest(add(*both("genre_count")) - genres, F.lit(1))
+    return (
+        pairs.withColumn("more_terms", most_in_common("later", _TERM_MASKS))
+        .withColumn("shared_genres", most_in_common("genre_count", ["genre_bits"]))
+        .withColumns({f"shared{side}": _shared_mass(more, side) for side in ("_a", "_b")})
+        .transform(with_costly, "is_hopeful", title >= _title_needed(jaccard))
+        .where("is_hopeful")
+    )
 
 
 def _title_candidates(kinds: DataFrame) -> DataFrame:
-    """Unordered pairs of kinds, each with itself too, whose titles and genres may be close."""
-    entries = materialize(_shared_title_terms(kinds))
-    payload = F.struct("kind", "share", "genres", "title_bar")
+    """Unordered pairs of different kinds whose titles and genres may be close."""
     seekers, sought = (
-        entries.select("term", F.explode(lanes).alias("lane"), payload.alias(side))
-        for side, lanes in zip("ab", _lanes())
+        rows.select("key", "lane", "title_bar", *(F.col(n).alias(f"{n}_{side}") for n in _TRAITS))
+        for side, rows in zip("ab", _lanes(_by_genres(materialize(_shared_title_terms(kinds)))))
     )
-    a, b = F.col("a"), F.col("b")
-    genre_loss = (1 - scores.genre_jaccard(a, b)) * (scores.GENRE_WEIGHT / scores.TITLE_WEIGHT)
-    is_hopeful = (a["kind"] < b["kind"]) & (a["share"] * b["share"] - genre_loss >= a["title_bar"])
-    ends = (a["kind"], b["kind"])
+    share_a, share_b, *ends = map(F.col, ("share_a", "share_b", "kind_a", "kind_b"))
+    seeks = (share_a > share_b) | ((share_a == share_b) & (ends[0] < ends[1]))
+    are_heavy = share_a * share_b >= F.greatest("needed_a", "needed_b")
     return (
-        tiled_join(seekers, sought, ["term", "lane"], "a.kind", "b.kind")
-        .where((F.col("lane") > 0) | is_hopeful)
+        tiled_join(seekers, sought.drop("title_bar"), ["key", "lane"], "kind_a", "kind_b")
+        .where(F.when(F.col("lane") > 0, ends[0] != ends[1]).otherwise(are_heavy & seeks))
+        .transform(_hopeful)
         .select(F.least(*ends).alias("kind_a"), F.greatest(*ends).alias("kind_b"))
-        .union(kinds.select("kind", "kind"))
         .repartition(shuffle_partitions(kinds.sparkSession), "kind_a", "kind_b")
         .distinct()
     )

@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,44 @@ def test_lists_for_all_films_equal_unpruned_searches(
     assert rows_of(lists) == [row for row in all_scores if row[1] <= top_n and row[4] >= threshold]
 
 
+def test_pruning_allows_for_long_titles_repeated_words_and_any_genres(films):
+    random, words = Random(0), [f"w{n}" for n in range(150)]
+    bases = [random.choices(words[:size], k=size) for size in (1, 2, 3, 5, 12, 25, 30, 60, 120)]
+    bases.append(words[:70] + words[:2] * 8)
+
+    def film():
+        base = random.choice(bases)
+        title = base[random.randrange(len(base) // 2 + 1) :]
+        return {
+            "title": " ".join(title + random.sample(words, random.choice([0, 0, 1, 20]))),
+            "genres": ",".join(random.sample("ABCDE", random.randrange(6))),
+            "director": random.choice("XXY"),
+            "release_year": random.choice([2000, 2001]),
+        }
+
+    catalog = films(*(film() for _ in range(120)))
+    ids = catalog.select("id", "id", F.lit(0.7), F.lit(120))
+    requests = ids.toDF("request_id", "film_id", "similarity_threshold", "top_n")
+    expected = rows_of(weighted.answer_requests(requests, catalog, []).drop("title"))
+    assert len(expected) > 50
+    assert rows_of(weighted_lists.similar_films_for_all(catalog, [], 0.7, 120)) == expected
+
+
+def test_one_common_word_does_not_make_candidates_of_a_directors_films(films, monkeypatch):
+    titles = [f"first{a} second{b}" for a in range(20) for b in range(20)]
+    titles += [" ".join(f"first{n % 20} own{a}x{n}" for n in range(30)) for a in range(5)]
+    same = {"director": "Ann", "genres": "Drama", "release_year": 2000}
+    find, counts = weighted_lists._title_candidates, []
+
+    def counted(kinds):
+        counts.append((pairs := find(kinds)).where("kind_a != kind_b").count())
+        return pairs
+
+    monkeypatch.setattr(weighted_lists, "_title_candidates", counted)
+    weighted_lists.similar_films_for_all(films(*({"title": t, **same} for t in titles)), [])
+    assert counts[0] < len(titles)
+
+
 def test_every_score_lies_between_0_and_1_without_any_tolerance(spark, sample_dir):
     scored = similarity.weighted_similarity(spark, sample_dir)
     rows = rows_of(scored, *PART_WEIGHTS, "similarity_score")
