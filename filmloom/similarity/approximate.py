@@ -2,15 +2,15 @@
 
 Each of several *trees* puts a vector's terms in a random order that favours the heavy ones, and
 sorts the vectors by that sequence, as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005).
-Similar vectors tend to land close together, so only short blocks of neighbours are compared.
+Similar vectors tend to land close together, so only short blocks of neighbours are compared. Their
+ends are fitted on a bounded sample, and every vector is then shuffled once for each tree.
 
-A fixed number of probe films is matched exactly against the whole catalog, and trees are added
-until they find enough of those matches. Much-copied films are the likeliest probes and keep their
+A fixed number of probe films is matched exactly against the whole catalog, which shows how many
+trees it takes to find enough matches. Much-copied films are the likeliest probes and keep their
 exact results. Every similarity reported is exact, and the same input always gives the same rows.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,22 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.scaling.ranking import number_rows, top_per_group
+from filmloom.scaling.ranking import top_per_group
 from filmloom.session import tasks_for
 from filmloom.similarity import forest, index
-from filmloom.similarity.cosine_join import CosineJoin, check_threshold
+from filmloom.similarity.cosine_join import check_threshold
 from filmloom.similarity.index import FilmVectors
-from filmloom.similarity.tiles import score_tiles
 from filmloom.sources.scratch import materialize
 
 PROBE_FILMS = 500
-BLOCK_VECTORS = 512
-# The trees of each pass. If all of them together still lose too much, the exact join takes over.
-_PASSES = (range(8), range(8, 16), range(16, 32), range(32, 64), range(64, 128))
+BLOCK_VECTORS = 2_048
 # Only this part of the allowed loss is spent, which leaves the rest for the probes' sampling error.
 _BUDGET_SPENT = 0.5
-# About how many vectors lie between two cuts of a tree.
-CUT_VECTORS = 2_048
 # The cuts are fitted on about this many vectors for each block, and this many in all at most.
 _SAMPLED_PER_BLOCK, SAMPLE_VECTORS = 32, 150_000
 # The sizes that a forest can have. If the last still loses too much, the exact join takes over.
@@ -49,33 +44,9 @@ def _uniform(*seeds: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 11) + 1) / 2.0**53
 
 
-def _probes(films: FilmVectors, count: int) -> DataFrame:
+def _probes(films: FilmVectors, count: int) -> pa.Table:
     priority = _uniform(F.lit("probe"), "vector_id") / F.col("copies")
-    return materialize(films.vectors.orderBy(priority, "vector_id").limit(count))
-
-
-def _block_pairs(
-    vectors: DataFrame, trees: range, block: int, threshold: float, best: int | None
-) -> DataFrame:
-    """The matches within the blocks of some trees: lower id first, or each vector's ``best``."""
-
-    def drawn(term: Column, weight: Column) -> Column:
-        wait = -F.log(_uniform("tree", term)) / (weight * weight)
-        return F.struct(wait.alias("wait"), F.hash("tree", term).alias("branch"))
-
-    paths = vectors.withColumn("tree", F.explode(F.lit(list(trees)))).withColumn(
-        "path", F.sort_array(F.zip_with("terms", "weights", drawn))["branch"]
-    )
-    order = ["tree", "path", _uniform("tree", "vector_id"), "vector_id"]
-    ranked = number_rows(paths, order, "rank")
-    blocks = F.floor(F.col("rank") / block).alias("block")
-    rows = ranked.select("tree", blocks, "vector_id", "terms", "weights")
-    if best:
-        rows = rows.withColumn("is_left", F.explode(F.lit([True, False])))
-        rows = rows.withColumn("is_right", ~F.col("is_left"))
-        return score_tiles(rows, ["tree", "block"], threshold, best)
-    rows = rows.withColumns({"is_left": F.lit(True), "is_right": F.lit(True)})
-    return _lower_first(score_tiles(rows, ["tree", "block"], threshold))
+    return films.vectors.orderBy(priority, "vector_id").limit(count).toArrow()
 
 
 def _lower_first(pairs: DataFrame) -> DataFrame:
@@ -83,25 +54,6 @@ def _lower_first(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"vector_a": F.least(*ends), "vector_b": F.greatest(*ends)})
 
 
-def _grow_forest(
-    vectors: DataFrame,
-    tally: Callable[[DataFrame], DataFrame],
-    allowed_loss: float,
-    block: int,
-    threshold: float,
-    best: int | None = None,
-) -> DataFrame | None:
-    """What enough trees find, or None. ``tally`` counts the probes' ``due`` and ``met`` matches."""
-    found = None
-    for trees in _PASSES:
-        pairs = _block_pairs(vectors, trees, block, threshold, best)
-        found = materialize((pairs if found is None else found.union(pairs)).distinct())
-        due, met = (total or 0 for total in tally(found).agg(F.sum("due"), F.sum("met")).first())
-        if due - met <= due * allowed_loss * _BUDGET_SPENT:
-            return found
-    return None
-
-
 def _cuts(films: FilmVectors, block: int) -> forest.Cuts:
     """The cuts of the largest forest. The sample only evens out the blocks; all vectors go in."""
     step = max(block // _SAMPLED_PER_BLOCK, math.ceil(films.vector_count / SAMPLE_VECTORS), 1)
@@ -160,20 +112,15 @@ def approx_similarity_index(
     block: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """The similarity index without up to ``allowed_loss`` of its pairs; copies are never lost."""
-    exact = CosineJoin(threshold).between(_probes(films, probes), films.vectors)
-    row_counts = films.vectors.select("vector_id", "copies").toDF("vector_b", "due")
-    others = exact.where("vector_a != vector_b").join(row_counts, "vector_b")
-    known = materialize(_lower_first(others))
-
-    def tally(found: DataFrame) -> DataFrame:
-        met = found.select("vector_a", "vector_b", F.lit(1).alias("met"))
-        checked = known.join(met, ["vector_a", "vector_b"], "left")
-        return checked.withColumn("met", F.col("met") * F.col("due"))
-
-    found = _grow_forest(films.vectors, tally, allowed_loss, block, threshold)
-    if found is None:
+    check_threshold(threshold)
+    cuts = _cuts(films, block)
+    exact = _probe_matches(films, _probes(films, probes), threshold, cuts)
+    known = materialize(exact.where("vector_a != vector_b"))
+    if (trees := _trees_needed(known, allowed_loss)) is None:
         return index.similarity_index(films, threshold)
-    return index.index_of_pairs(found.unionByName(known.drop("due")).distinct(), films)
+    missed = _lower_first(known.where(F.col("tree") >= trees)).drop("tree", "copies").distinct()
+    found = materialize(_forest_pairs(films, cuts[:trees], threshold).unionByName(missed))
+    return index.index_of_pairs(found, films)
 
 
 def approx_nearest_neighbours(
@@ -182,7 +129,7 @@ def approx_nearest_neighbours(
     threshold: float,
     allowed_loss: float = 0.1,
     probes: int = PROBE_FILMS,
-    block: int = CUT_VECTORS,
+    block: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Neighbour lists that miss up to ``allowed_loss`` of the true neighbours, over all films."""
     check_threshold(threshold)
@@ -191,7 +138,7 @@ def approx_nearest_neighbours(
     def nearest(pairs: DataFrame) -> DataFrame:
         return top_per_group(pairs, ["vector_a"], order, depth, "place").drop("place")
 
-    chosen, cuts = _probes(films, probes).toArrow(), _cuts(films, block)
+    chosen, cuts = _probes(films, probes), _cuts(films, block)
     known = materialize(nearest(_probe_matches(films, chosen, threshold, best=depth)))
     ahead = F.sum("copies").over(Window.partitionBy("vector_a").orderBy(*order)) - F.col("copies")
     listed = known.withColumn("ahead", ahead).where(F.col("ahead") < depth)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.scores import SCORE_DECIMALS
-from filmloom.scaling.batches import ranges, run_starts, whole_groups
+from filmloom.scaling.batches import ranges, whole_groups
 from filmloom.session import shuffle_partitions
 
 # These functions travel with the job, so executors need not have the library installed.
@@ -22,10 +22,6 @@ BOUND_SLACK = 1e-6
 PAIRS_PER_BATCH = 20_000
 # Small tiles are scored together, about this many vectors at a time.
 _STEP_ROWS = 1_000
-# So few vectors use few terms between them, which keeps their matrix product nearly sparse.
-_BLOCK_ROWS = 64
-# More than single precision can be off by in a sum over the whole vocabulary.
-_SCREEN_ERROR = 1e-4
 
 # Batches of left vectors, right vectors and their cosines.
 ScoredPairs = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -71,30 +67,6 @@ class SparseVectors:
         return cosines, shared[runs + stops - self.starts[a]] - shared[runs]
 
 
-def dense_matches(tiles: pa.Table, vectors: SparseVectors, threshold: float) -> ScoredPairs:
-    """Screen each left vector against the right ones before it in its tile, by matrix products."""
-    firsts, places = run_starts(tiles["tile"].to_numpy()), np.arange(len(tiles))
-    sizes = np.diff(firsts, append=len(tiles))
-    rights = np.add.reduceat(tiles["is_right"].to_numpy(), firsts, dtype=np.int64)
-    starts, stops = firsts.repeat(sizes), np.minimum((firsts + rights).repeat(sizes), places)
-    seekers = places[tiles["is_left"].to_numpy() & (stops > starts)]
-    rough, bar = vectors.matrix.astype("f4"), max(threshold - _SCREEN_ERROR, 1e-12)
-    found, count = [], 0
-    for done in range(0, len(seekers), _BLOCK_ROWS):
-        block = seekers[done : done + _BLOCK_ROWS]
-        used = np.flatnonzero(np.bincount(vectors.terms[vectors.entries(block)]))
-        low, high = starts[block[0]], stops[block].max()
-        cosines = rough[np.ix_(used, block)].T @ rough[used, low:high]
-        a, b = np.divmod(np.flatnonzero(cosines >= bar), high - low)
-        a, b = block[a], b + low
-        found.append(np.stack([a, b])[:, (starts[a] <= b) & (b < stops[a])])
-        count += found[-1].shape[1]
-        if count > PAIRS_PER_BATCH or block[-1] == seekers[-1]:
-            a, b = np.hstack(found)
-            yield a, b, vectors.compare(a, vectors, b, vectors.starts[a])[0]
-            found, count = [], 0
-
-
 def best_pairs(found: ScoredPairs, ids: np.ndarray, best: int | None) -> ScoredPairs:
     """Each left vector's ``best`` pairs, the most similar and then the lowest ids; or them all."""
     if not best:
@@ -141,9 +113,9 @@ def score_tiles(
     rows: DataFrame,
     tile: Sequence[str],
     threshold: float,
-    best: int | None = None,
-    scope: Sequence[str] = (),
-    find: Callable[..., ScoredPairs] = dense_matches,
+    best: int | None,
+    scope: Sequence[str],
+    find: Callable[..., ScoredPairs],
 ) -> DataFrame:
     """The pairs of a left and a right vector in each tile that reach the threshold.
 

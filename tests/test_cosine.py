@@ -174,6 +174,12 @@ def test_the_approximate_index_has_nearly_all_pairs_and_no_others(approximated):
     assert {pair for pair in true_pairs if pair[2] == 1} <= set(found) <= true_pairs
 
 
+def test_the_approximate_index_shuffles_a_vector_once_for_each_tree(spark, sample_vectors):
+    with shuffle_files(spark) as sizes:
+        assert approximate.approx_similarity_index(sample_vectors).collect()
+    assert sum(sizes.values()) / sample_vectors.vector_count < 1_100
+
+
 def test_approximate_lists_hold_nearly_all_true_neighbours(approximated):
     (lines, cosines), _, lists = approximated
     others = cosines - 2 * np.eye(len(lines))
