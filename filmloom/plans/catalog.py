@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.operators import changes
 from filmloom.operators.cleaning import main_dataset
 from filmloom.operators.genre_membership import folder_membership
+from filmloom.scaling.joins import lookup, without_keys
 from filmloom.session import run_together
 from filmloom.sources.genre_folders import GenreFolders, stored_name
 from filmloom.sources.keyed_table import KeyedTable
@@ -85,19 +86,24 @@ def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
         folders.write_manifest()
         return set()
 
-    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(newer, "id", "left_anti").select(old.columns).union(new[old.columns])
+    ids = newer.select("id")
+
+    def replaced(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that stay as they were read, and all the others."""
+        unmoved, moved = (part[old.columns] for part in without_keys(old, ids, ["id"]))
+        return unmoved, moved.union(new[old.columns])
 
     alive = main_dataset(newer.where(~F.col("withdrawn")))
-    tables = {"applied_changes": replaced(applied, newer)}
+    tables = {"applied_changes": DataFrame.union(*replaced(applied, newer))}
     if (all_films := folders.table("main_dataset")) is not None:
-        tables["main_dataset"] = replaced(all_films, alive)
+        tables["main_dataset"] = DataFrame.union(*replaced(all_films, alive))
 
     name = stored_name(F.col("genre"))
-    leaving = folders.read().join(newer, "id", "left_semi")
+    leaving = lookup(folders.read(), ids, ["id"], "left_semi")
     arriving = folder_membership(alive, "token")
     names = leaving.select(name).union(arriving.select(name)).distinct()
     # One name for each folder: no more than Spark lists in order to read or write them.
     touched = {row[0] for row in names.collect()}
-    folders.replace_folders(touched, replaced(folders.read(touched), arriving), **tables)
+    unmoved, moved = replaced(folders.read(touched), arriving)
+    folders.replace_folders(touched, moved, unmoved, **tables)
     return touched

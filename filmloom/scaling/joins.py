@@ -77,14 +77,16 @@ def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _screened(rows: DataFrame, table: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
-    """The rows whose key may be in the table, by a broadcast bitmap of a fixed size."""
+def _screened(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], bits: int, how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key may be in the table, or the others, by a bitmap of a fixed size."""
     slot = F.pmod(_key_hash(rows, table, keys), F.lit(bits))
     word = F.shiftright(slot, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def lookup(
@@ -113,6 +115,20 @@ def lookup(
     return rows.join(table, list(keys), how)
 
 
+def without_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """An anti join to a stored table, as the rows that needed no shuffle and those that did."""
+    if limit := broadcast_limit(rows.sparkSession):
+        count, size = measure(table)
+        if size <= limit:
+            return rows.join(F.broadcast(table), list(keys), "left_anti"), rows.limit(0)
+        if 2 * count <= limit:
+            doubtful = _screened(rows, table, keys, limit).join(table, list(keys), "left_anti")
+            return _screened(rows, table, keys, limit, "left_anti"), doubtful
+    return rows.limit(0), rows.join(table, list(keys), "left_anti")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -17,6 +17,8 @@ _PREFIX = "genre="
 _SCHEMA_FILE = "_schema.json"
 # Readers of a version's folders pass over names that start with an underscore.
 _TABLES = "_tables"
+# A film is stored once for each of its genres and again in each release, so size matters most.
+_COMPRESSION = "zstd"
 # File systems allow 255 bytes in a name.
 _MAX_NAME_BYTES = 255 - len(_PREFIX)
 # The characters that Spark writes as three bytes in a folder name.
@@ -60,18 +62,23 @@ class GenreFolders:
         self._write(members, tables, self.output.next_version())
 
     def replace_folders(
-        self, names: Collection[str], members: DataFrame, **tables: DataFrame
+        self,
+        names: Collection[str],
+        members: DataFrame,
+        unmoved: DataFrame | None = None,
+        **tables: DataFrame,
     ) -> None:
         """Give the folders with these stored names new contents, all at the same moment.
 
         The new version holds only those folders, and the rest stay where they are. A folder that
-        gets no rows is written empty, so it no longer yields any film.
+        gets no rows is written empty, so it no longer yields any film. ``unmoved`` are further
+        members that come straight from :meth:`read`; they lie by genre and need no shuffle.
         """
         version = self.output.next_version(CHANGES)
         for name, (_, folder) in self._current_folders().items():
             if name in names:
                 files.make_folder(self.spark, f"{version}/{folder}")
-        self._write(members, tables, version)
+        self._write(members, tables, version, unmoved)
 
     def table(self, name: str) -> DataFrame | None:
         """One of the tables that came with the newest version, if it did."""
@@ -116,14 +123,22 @@ class GenreFolders:
         folder = f"{self.output.layers()[-1]}/{_TABLES}"
         return {name: f"{folder}/{name}" for name in files.list_names(self.spark, folder)}
 
-    def _write(self, members: DataFrame, tables: Mapping[str, DataFrame], version: str) -> None:
-        writes = {
-            name: partial(rows.write.parquet, f"{version}/{_TABLES}/{name}")
-            for name, rows in tables.items()
-        }
-        run_together(self.spark, writes)
+    def _write(
+        self,
+        members: DataFrame,
+        tables: Mapping[str, DataFrame],
+        version: str,
+        unmoved: DataFrame | None = None,
+    ) -> None:
+        def write(name: str) -> None:
+            tables[name].write.parquet(f"{version}/{_TABLES}/{name}", compression=_COMPRESSION)
+
+        run_together(self.spark, {name: partial(write, name) for name in tables})
         # Rebalancing gathers each genre into full-sized files and splits the large genres.
         rows = to_stored(members).hint("rebalance", "genre")
+        if unmoved is not None:
+            rows = to_stored(unmoved).unionByName(rows)
         files.write_text(self.spark, f"{version}/{_SCHEMA_FILE}", rows.schema.json())
-        marking_writer(rows).mode("append").partitionBy("genre").parquet(version)
+        writer = marking_writer(rows).mode("append").partitionBy("genre")
+        writer.parquet(version, compression=_COMPRESSION)
         self.write_manifest()

@@ -1,6 +1,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -18,6 +19,8 @@ from filmloom.sources.outputs import read_table, write_table
 from filmloom.sources.reports import write_report
 from filmloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from tests.comparing import files_in, rows_of
+from tests.settings import broadcast_bytes
+from tests.shuffles import shuffle_files
 
 
 @pytest.fixture
@@ -169,6 +172,18 @@ def test_refreshes_in_any_order_give_the_same_release(films, changes, output, da
     assert released(output) == {"all": [2, 3, 4], "Edited": [2], "Old": [3], "New": [4]}
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 1_024])
+def test_a_refresh_does_not_shuffle_the_films_that_stay(spark, films, changes, output, limit):
+    rows = [{"title": Random(n).randbytes(100).hex(), "genres": "War, Drama"} for n in range(1_000)]
+    folders = GenreFolders(output)
+    catalog.publish_genre_folders(films(*rows), folders, with_main_dataset=True)
+    with broadcast_bytes(spark, limit), shuffle_files(spark) as sizes:
+        catalog.refresh_genre_folders(changes(*[{"genres": "War"}] * 30), folders)
+    ids = list(range(1, 1_001))
+    assert released(output) == {"all": ids, "War": ids, "Drama": ids[30:]}
+    assert sum(sizes.values()) / len(rows) < 150
+
+
 def test_a_stopped_refresh_leaves_the_earlier_release_current(films, output):
     folders = GenreFolders(output)
     catalog.publish_genre_folders(films({"genres": "Old"}), folders, with_main_dataset=True)
