@@ -16,7 +16,7 @@ vocabulary. A table of pairs has ``vector_a``, ``vector_b`` and ``similarity``.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.base import sum_of_squares
 from filmloom.functions.scores import SCORE_SLACK
 from filmloom.scaling.joins import lookup
-from filmloom.similarity.prefix_tree import Entries, tree_matches
+from filmloom.similarity.prefix_tree import Entries, mutual_matches, tree_matches
 from filmloom.similarity.tiles import score_tiles
 from filmloom.sources.scratch import materialize, materialize_and_count
 
@@ -53,7 +53,7 @@ class CosineJoin:
 
     threshold: float
     scope: Sequence[str] = ()
-    strip: int = 4_000
+    strip: int = 16_000
 
     def __post_init__(self):
         check_threshold(self.threshold)
@@ -62,6 +62,14 @@ class CosineJoin:
         """Each pair of different vectors that reaches the threshold, once, in either order."""
         return self.match(self.tiles_within(vectors))
 
+    def nearest(self, vectors: DataFrame, best: int) -> DataFrame:
+        """Pairs of different vectors, among which are the ``best`` of every ``vector_a``.
+
+        Each pair is scored once for both of its ends, so this shuffles half of what joining the
+        vectors to themselves with :meth:`between` would.
+        """
+        return self.match(self.tiles_within(vectors), best, mutual_matches)
+
     def tiles_within(self, vectors: DataFrame) -> DataFrame:
         """The rows that :meth:`within` shuffles: a vector for each tile that it takes part in."""
         own, other = F.col("own"), F.col("other")
@@ -82,10 +90,12 @@ class CosineJoin:
         place = {"row": _by_side("own", "other"), "column": _by_side("other", "own")}
         return self.match(self._to_strips(self._leaves(both)).withColumns(place), best)
 
-    def match(self, tiles: DataFrame, best: int | None = None) -> DataFrame:
+    def match(
+        self, tiles: DataFrame, best: int | None = None, find: Callable = tree_matches
+    ) -> DataFrame:
         """The pairs that the rows of :meth:`tiles_within` give."""
         rows, tile = tiles.select(*self.scope, *_ENTRY, "row", "column"), ["key", "row", "column"]
-        return score_tiles(rows, tile, self.threshold, best, self.scope, tree_matches)
+        return score_tiles(rows, tile, self.threshold, best, self.scope, find)
 
     def _root(self, vectors: DataFrame, is_left: bool, is_right: bool) -> DataFrame:
         """Each vector under its scope's empty key. ``tails[k]`` is its mass from place k on."""

@@ -36,6 +36,7 @@ _BATCH_GROWTH = 4
 _STRETCHES = 1_000
 # A batch whose join needs more strips than this holds a crowd of near copies, and is made smaller.
 _MOST_STRIPS = 4
+_STRIP_FILMS = 4_000
 # About the memory that a leader's term takes in the index, in the task and in the JVM beside it.
 _INDEX_BYTES_PER_TERM = 128
 _FILM = ["scope_key", "line_no"]
@@ -105,7 +106,7 @@ class _Leaders(NamedTuple):
 
 
 def _join_above(threshold: float) -> CosineJoin:
-    return CosineJoin(max(threshold, 10**-SCORE_DECIMALS), ["scope_key"])
+    return CosineJoin(max(threshold, 10**-SCORE_DECIMALS), ["scope_key"], _STRIP_FILMS)
 
 
 def _earliest(films: DataFrame, size: int) -> tuple[DataFrame, bool]:

@@ -152,8 +152,9 @@ def neighbour_lists(pairs: DataFrame, films: FilmVectors, count: int) -> DataFra
 
 def nearest_neighbours(films: FilmVectors, count: int, threshold: float) -> DataFrame:
     """Each row's ``count`` most similar other rows at or above the threshold; ties by line."""
-    pairs = CosineJoin(threshold).between(films.vectors, films.vectors, best=count + 1)
-    return neighbour_lists(pairs, films, count)
+    own = films.vectors.select("vector_id", "vector_id", F.lit(1.0))
+    pairs = CosineJoin(threshold).nearest(films.vectors, best=count + 1).union(own)
+    return neighbour_lists(pairs.where(F.col("similarity") >= threshold), films, count)
 
 
 def similarity_families(

@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LEAF_PAIRS = 2
 _LEEWAY = 1.0
 _ENTRIES_PER_STEP = 500_000
+# A node that would give more entries than this takes too much memory to split.
+_MOST_ENTRIES = 2_000_000
 # Masses are sorted as integers of this many bits, rounded in favour of a match.
 _MASS_BITS = 20
 
@@ -153,7 +155,7 @@ class PrefixTree:
             level, leaves, leeway = pending.pop()
             entries, pairs = level.entries, level.per_node(level.reach)
             choices = level.per_node(self.vectors.ends[entries.vector] - entries.place + 1)
-            overfull = leaves & (pairs > _LEAF_PAIRS * level.sizes) & (choices <= _ENTRIES_PER_STEP)
+            overfull = leaves & (pairs > _LEAF_PAIRS * level.sizes) & (choices <= _MOST_ENTRIES)
             overfull = np.flatnonzero(overfull & (choices > level.sizes))
             for part in bounded_slices(choices[overfull], _ENTRIES_PER_STEP):
                 nodes = overfull[part]
@@ -181,3 +183,10 @@ def tree_matches(tiles: pa.Table, vectors: SparseVectors, threshold: float) -> S
         cosines, shared = vectors.compare(left.vector, vectors, b, left.place)
         own = shared == left.depth
         yield left.vector[own], b[own], cosines[own]
+
+
+def mutual_matches(tiles: pa.Table, vectors: SparseVectors, threshold: float) -> ScoredPairs:
+    """Each pair of :func:`tree_matches` in both orders."""
+    for a, b, cosines in tree_matches(tiles, vectors, threshold):
+        yield a, b, cosines
+        yield b, a, cosines

@@ -48,11 +48,12 @@ class SparseVectors:
         return running[self.ends[self.owners]] - running[:-1]
 
     @cached_property
-    def matrix(self) -> np.ndarray:
-        """The weights by term and vector. The last row is empty, and stands for any later term."""
-        matrix = np.zeros((self.terms.max() + 2, len(self.lengths)))
-        matrix[self.terms, self.owners] = self.weights
-        return matrix
+    def places(self) -> np.ndarray:
+        """Each term's place in each vector from 1, or 0. The last row stands for any later term."""
+        shape = self.terms.max() + 2, len(self.lengths)
+        places = np.zeros(shape, np.min_scalar_type(self.lengths.max()))
+        places[self.terms, self.owners] = ranges(1, self.lengths)
+        return places
 
     def compare(
         self, a: np.ndarray, others: "SparseVectors", b: np.ndarray, stops: np.ndarray
@@ -60,8 +61,10 @@ class SparseVectors:
         """Each pair's cosine, and how many terms it shares before the entry ``stops`` of ``a``."""
         lengths, entries = self.lengths[a], self.entries(a)
         runs = lengths.cumsum() - lengths
-        terms = np.minimum(self.terms[entries], len(others.matrix) - 1)
-        products = self.weights[entries] * others.matrix[terms, b.repeat(lengths)]
+        terms, b = np.minimum(self.terms[entries], len(others.places) - 1), b.repeat(lengths)
+        places = others.places[terms, b]
+        theirs = others.weights[others.starts[b] - 1 + places] * (places > 0)
+        products = self.weights[entries] * theirs
         shared = np.append(0, np.cumsum(products > 0))
         cosines = np.add.reduceat(products, runs).round(SCORE_DECIMALS)
         return cosines, shared[runs + stops - self.starts[a]] - shared[runs]
@@ -97,15 +100,16 @@ def _match(
     scope: list[str],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    def matches(tiles: pa.Table) -> ScoredPairs:
+        for a, b, cosines in find(tiles, SparseVectors(tiles), threshold):
+            kept = cosines >= threshold
+            yield a[kept], b[kept], cosines[kept]
+
     for tiles in whole_groups(batches, "tile", _STEP_ROWS):
         ids = tiles["vector_id"].to_numpy()
-        for a, b, cosine in find(tiles, SparseVectors(tiles), threshold):
-            kept = np.flatnonzero(cosine >= threshold)
-            if best:
-                kept = kept[np.lexsort((ids[b[kept]], -cosine[kept], a[kept]))]
-                kept = kept[np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) < best]
-            pairs = {"vector_a": ids[a[kept]], "vector_b": ids[b[kept]], "similarity": cosine[kept]}
-            scopes = {name: tiles[name].take(a[kept]) for name in scope}
+        for a, b, cosines in best_pairs(matches(tiles), ids, best):
+            pairs = {"vector_a": ids[a], "vector_b": ids[b], "similarity": cosines}
+            scopes = {name: tiles[name].take(a) for name in scope}
             yield from pa.table(scopes | pairs).to_batches()
 
 

@@ -117,6 +117,24 @@ def test_a_deep_tree_gives_each_pair_once(table, threshold):
     assert found == [pair[:2] for pair in expected]
 
 
+def test_the_nearest_vectors_are_found_at_both_ends_of_a_pair(table):
+    matrix, rows = random_vectors(600, 12, 5)
+    cosines = (matrix @ matrix.T).round(9) - 2 * np.eye(len(rows))
+    pairs = CosineJoin(0.6, strip=100).nearest(table(rows, VECTORS), 3).collect()
+    found = {(a, b) for a, b, similarity in pairs if similarity == cosines[a, b]}
+    nearest = np.argsort(-cosines, kind="stable")[:, :3]
+    assert {(a, b) for a, best in enumerate(nearest) for b in best if cosines[a, b] >= 0.6} <= found
+    assert len(pairs) == len(found) < (cosines >= 0.6).sum() / 2
+
+
+def test_neighbour_lists_shuffle_little_more_than_the_pairs_do(spark, sample_vectors):
+    with shuffle_files(spark) as for_pairs:
+        assert sample_vectors.similar_pairs(0.5).collect()
+    with shuffle_files(spark) as for_lists:
+        assert index.nearest_neighbours(sample_vectors, 1, 0.5).collect()
+    assert sum(for_lists.values()) / sum(for_pairs.values()) < 1.7
+
+
 def test_overfull_keys_are_lengthened_but_those_of_near_copies_are_not(table):
     varied = [(n, [90, 40 + n % 20, 1 + n // 20], [0.6, 0.64, 0.48]) for n in range(400)]
     copies = [(400 + n, [99, 98, 1 + n], [0.7, 0.7, 0.02**0.5]) for n in range(60)]
