@@ -2,29 +2,50 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filmloom.functions.films import decade
 from filmloom.functions.scores import rounded_score
 from filmloom.scaling.joins import lookup
+from filmloom.session import tasks_for
 from filmloom.similarity import requests as searches
 from filmloom.similarity import tfidf
 from filmloom.sources.scratch import materialize
 
 # No real term is empty. Rows given this one, at weight 0, meet even if they share nothing.
 _ANY_TERM = ""
+# About how many terms of films and sums for targets one task holds, however large the catalog is.
+_ROWS_PER_TASK = 1_000_000
+_FILM = ["line_no", "id"]
 
 
 def _any_term() -> list[Column]:
     return [F.lit(_ANY_TERM).alias("term"), F.lit(0.0).alias("weight")]
 
 
-def _cosines(target_weights: DataFrame, film_weights: DataFrame) -> DataFrame:
-    """The cosine of each target with each of its candidates that shares a term with it."""
-    wanted = materialize(target_weights.select("film_id", "term", F.col("weight").alias("target")))
+def _stored(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """The documents as a stored table, their number, and that of their postings."""
+    counter, postings = Observation(), F.zeroifnull(F.sum(F.size("term_counts")))
+    return materialize(docs.observe(counter, F.count("*"), postings)), *counter.get.values()
+
+
+def _cosines(
+    target_weights: DataFrame, film_weights: DataFrame, films: int, postings: int
+) -> DataFrame:
+    """The cosine of each target with each of its candidates that shares a term with it.
+
+    Both sides come with raw weights, and the targets' terms with their ``film_count``. That tells
+    how many sums there can be, and the films are dealt over as many tasks as those need.
+    """
+    targets = tfidf.unit_length(target_weights, ["film_id"])
+    wanted = materialize(targets.withColumnRenamed("weight", "target"))
+    reach = wanted.groupBy("film_id").agg(F.least(F.sum("film_count"), F.lit(films)).alias("sums"))
+    sums = reach.agg(F.zeroifnull(F.sum("sums"))).first()[0]
+    tasks = tasks_for(wanted.sparkSession, postings + sums, _ROWS_PER_TASK)
+    weights = tfidf.unit_length(film_weights.repartition(tasks, *_FILM), _FILM)
     return (
-        lookup(film_weights, wanted, ["term"], spread_by=["line_no"])
+        lookup(weights, wanted.select("film_id", "term", "target"), ["term"], spread_by=["line_no"])
         .where(searches.is_candidate())
         .groupBy("film_id", "line_no", "id")
         .agg(rounded_score(F.sum(F.col("weight") * F.col("target"))).alias("similarity"))
@@ -36,16 +57,18 @@ def cosine_search(requests: DataFrame, films: DataFrame, stop_words: Collection[
     requests = searches.with_defaults(requests)
     films = films.select("line_no", "id", *tfidf.INDEX_COLUMNS)
     targets = materialize(searches.targets_of(requests, films))
-    docs = materialize(tfidf.documents(films, stop_words))
+    docs, count, postings = _stored(tfidf.documents(films, stop_words))
     vocabulary = materialize(tfidf.fit_vocabulary(docs))
-    target_weights = tfidf.term_weights(
+    target_weights = tfidf.raw_weights(
         tfidf.documents(targets, stop_words, keep=["film_id"]), vocabulary
     )
-    unbounded = targets.where(F.col("floor") <= 0).select("film_id", *_any_term())
-    every_film = docs.select("line_no", "id", *_any_term())
+    unbounded = targets.where(F.col("floor") <= 0).select("film_id", *_any_term(), F.lit(count))
+    every_film = docs.select(*_FILM, *_any_term())
     scored = _cosines(
-        target_weights.drop("term_count").union(unbounded),
-        tfidf.term_weights(docs, vocabulary).drop("term_count").union(every_film),
+        target_weights.select("film_id", "term", "weight", "film_count").union(unbounded),
+        tfidf.raw_weights(docs, vocabulary).select(every_film.columns).union(every_film),
+        count,
+        postings + count,
     )
     answers = searches.reaching_threshold(scored.join(requests, "film_id"), "similarity")
     return answers.select("request_id", "line_no", "id", "similarity")
@@ -56,10 +79,12 @@ def synopsis_search(
 ) -> DataFrame:
     """For each request, the ``top_n`` films nearest by all the words of title and description."""
     requests = searches.with_defaults(requests)
-    docs = materialize(tfidf.documents(films, stop_words, tfidf.SYNOPSIS_COLUMNS, bigrams=False))
-    vocabulary = materialize(tfidf.fit_vocabulary(docs, max_terms=None).select("term", "idf"))
+    docs = tfidf.documents(films, stop_words, tfidf.SYNOPSIS_COLUMNS, bigrams=False)
+    docs, count, postings = _stored(docs)
+    vocabulary = materialize(tfidf.fit_vocabulary(docs, max_terms=None).drop("occurrences"))
     targets = searches.targets_of(requests, docs).select("film_id", "term_counts")
-    scored = _cosines(tfidf.term_weights(targets, vocabulary), tfidf.term_weights(docs, vocabulary))
+    film_weights = tfidf.raw_weights(docs, vocabulary.drop("film_count"))
+    scored = _cosines(tfidf.raw_weights(targets, vocabulary), film_weights, count, postings)
     answers = searches.ranked_answers(requests, scored, "similarity")
     return answers.select("request_id", "match_rank", "line_no", "id", "similarity")
 

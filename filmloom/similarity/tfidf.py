@@ -69,7 +69,8 @@ def fit_vocabulary(
     return with_totals(terms, sizes, group).withColumn("idf", idf).drop("_documents")
 
 
-def _raw_weights(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str]) -> DataFrame:
+def raw_weights(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The postings of the vocabulary's terms, with its columns and an unscaled ``weight``."""
     if group or "term_rank" not in vocabulary.columns:
         # Such a vocabulary has no bound and must be stored; its common words are hot keys.
         known = lookup(postings(docs), vocabulary, [*group, "term"], spread_by=_identity(docs))
@@ -78,13 +79,17 @@ def _raw_weights(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str]) -
     return known.withColumn("weight", F.col("term_count") * F.col("idf"))
 
 
+def unit_length(weights: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Scale the ``weight`` rows of each document to a vector of length 1, unless all are 0."""
+    weight = F.col("weight")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*identity)))
+    return weights.withColumn("weight", F.when(weight > 0, weight / length).otherwise(weight))
+
+
 def term_weights(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Unit vectors as rows of ``term``, ``term_count`` and ``weight`` for each document."""
-    weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(_identity(docs))))
-    return _raw_weights(docs, vocabulary, ()).select(
-        *_identity(docs), "term", "term_count", (weight / length).alias("weight")
-    )
+    weights = unit_length(raw_weights(docs, vocabulary), _identity(docs))
+    return weights.select(*_identity(docs), "term", "term_count", "weight")
 
 
 def sparse_vectors(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +103,7 @@ def sparse_vectors(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str]
         lambda length: F.transform("entries.weight", lambda weight: weight / length),
     )
     return (
-        _raw_weights(docs, vocabulary, group)
+        raw_weights(docs, vocabulary, group)
         .groupBy(_identity(docs))
         .agg(entries.alias("entries"))
         .withColumns({"terms": F.col("entries.term_rank"), "weights": weights})
