@@ -10,6 +10,9 @@ inverted index of those leaders. The first pass leaves few.
 
 At a high threshold most films lead, and a pass strikes out little. Then the batch grows fourfold
 each time, and its leaders are found across tasks, in the graph of its similar pairs.
+
+Where films are grouped within scopes, such as directors, those no larger than a batch need no
+passes: their films are shuffled once, and each scope is weighted and grouped where it lands.
 """
 
 from collections.abc import Collection, Sequence
@@ -23,15 +26,18 @@ from filmloom.functions.scores import SCORE_DECIMALS
 from filmloom.scaling.graphs import greedy_leaders, undirected
 from filmloom.scaling.joins import broadcast_limit, lookup
 from filmloom.scaling.ranking import first_per_group, number_integers, number_rows, top_per_group
+from filmloom.session import tasks_for
 from filmloom.similarity import tfidf
 from filmloom.similarity.cosine_join import CosineJoin
-from filmloom.similarity.leader_index import find_members, pick_leaders
+from filmloom.similarity.leader_index import find_members, group_whole_scopes, pick_leaders
 from filmloom.sources.scratch import materialize, materialize_and_count
 
 GROUP_THRESHOLD = 0.3
 # The most films of one scope that one task picks leaders from.
 BATCH_ROWS = 20_000
 _BATCH_GROWTH = 4
+# About how many films of small scopes one task takes.
+_FILMS_PER_TASK = 50_000
 # A batch ends within this many stretches of lines: Spark's map tasks can trim a group to that.
 _STRETCHES = 1_000
 # A batch whose join needs more strips than this holds a crowd of near copies, and is made smaller.
@@ -62,12 +68,42 @@ def similarity_groups(
     scope = [within] if within else []
     columns = [name for name in tfidf.GROUP_COLUMNS if name in films.columns]
     keep = ["line_no", "id", *scope]
-    docs = materialize(tfidf.documents(films, stop_words, columns, bigrams=False, keep=keep))
-    vocabulary = tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS, scope)
-    vocabulary = materialize(vocabulary) if within else F.broadcast(vocabulary)
-    vectors = tfidf.sparse_vectors(docs, vocabulary, scope)
-    vectors = vectors.withColumn("scope_key", F.xxhash64(F.lit(0), *scope))
-    members, leader = _members(vectors, threshold, batch_rows), [*scope, "leader_line"]
+    docs = tfidf.documents(films, stop_words, columns, bigrams=False, keep=keep)
+    docs, count = materialize_and_count(docs)
+    scope_key = {"scope_key": F.xxhash64(F.lit(0), *scope)}
+
+    def in_passes(docs: DataFrame) -> DataFrame:
+        vocabulary = tfidf.fit_vocabulary(docs, tfidf.MAX_TERMS, scope)
+        vocabulary = materialize(vocabulary) if within else F.broadcast(vocabulary)
+        vectors = tfidf.sparse_vectors(docs, vocabulary, scope).withColumns(scope_key)
+        return _numbered(_members(vectors, threshold, batch_rows), scope)
+
+    def at_once(docs: DataFrame) -> DataFrame:
+        tasks = tasks_for(films.sparkSession, count, _FILMS_PER_TASK)
+        vectors = tfidf.vectors_of_small_groups(docs, scope, tasks).withColumns(scope_key)
+        in_order = vectors.sortWithinPartitions(_FILM)
+        members = in_order.mapInArrow(partial(group_whole_scopes, threshold), _as_members(vectors))
+        return _numbered(materialize(members), scope)
+
+    if not within:
+        return in_passes(docs)
+    docs = docs.where(F.col(within).isNotNull())
+    sizes = docs.groupBy(within).agg(F.count("*").alias("_films"))
+    large, any_large = materialize_and_count(sizes.where(F.col("_films") > batch_rows))
+    if not any_large:
+        return at_once(docs)
+    split = partial(lookup, docs, large, scope, spread_by=["line_no"], row_count="_films")
+    return at_once(split("left_anti")).union(in_passes(split("left_semi")))
+
+
+def _as_members(vectors: DataFrame) -> str:
+    """The schema of these films once their vectors have given way to leaders and scores."""
+    return f"{vectors.drop(*_VECTOR).schema.toDDL()}, leader_line long, similarity_score double"
+
+
+def _numbered(members: DataFrame, scope: list[str]) -> DataFrame:
+    """The stored members of groups of two or more, with each group's number and size."""
+    leader = [*scope, "leader_line"]
     sizes = members.groupBy(leader).agg(F.count("*").alias("group_size")).where("group_size > 1")
     groups = materialize(number_integers(sizes, scope, "leader_line", "group_id"))
     numbered = lookup(members, groups, leader, spread_by=["line_no"], row_count="group_size")
@@ -94,15 +130,13 @@ class _Leaders(NamedTuple):
 
         An index that is small enough goes to the films. Otherwise they meet in the cosine join.
         """
-        kept = films.drop(*_VECTOR)
         if 0 < self.terms * _INDEX_BYTES_PER_TERM <= broadcast_limit(films.sparkSession):
             find = partial(find_members, self.vectors.toArrow().combine_chunks(), threshold)
-            schema = f"{kept.schema.toDDL()}, leader_line long, similarity_score double"
-            return films.mapInArrow(find, schema)
+            return films.mapInArrow(find, _as_members(films))
         sides = (side.withColumn("vector_id", F.col("line_no")) for side in (self.vectors, films))
         pairs = _join_above(threshold).between(*sides).where(F.col("similarity") > threshold)
         pairs = pairs.toDF("scope_key", "leader_line", "line_no", "similarity_score")
-        return kept.join(pairs, _FILM)
+        return films.drop(*_VECTOR).join(pairs, _FILM)
 
 
 def _join_above(threshold: float) -> CosineJoin:

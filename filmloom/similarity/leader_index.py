@@ -112,3 +112,12 @@ def find_members(
         for leader, film, cosines in index.probe(films):
             members = kept.take(film).append_column("leader_line", leaders["line_no"].take(leader))
             yield from members.append_column("similarity_score", [cosines]).to_batches()
+
+
+def group_whole_scopes(
+    threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pick the leaders and find their members at once, where a task has all of a scope's films."""
+    for films in whole_groups(batches, "scope_key", _LARGEST_BLOCK):
+        leaders = pa.Table.from_batches(pick_leaders(threshold, films.to_batches()))
+        yield from find_members(leaders.combine_chunks(), threshold, films.to_batches())

@@ -7,7 +7,7 @@ vocabulary is fitted for each value of those columns, all in the same job.
 from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.base import bind, sum_of_squares
@@ -51,6 +51,10 @@ def postings(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(docs), F.inline_outer("term_counts")).dropna(subset="term")
 
 
+def _idf() -> Column:
+    return F.log((1 + F.col("_documents")) / (1 + F.col("film_count"))) + 1
+
+
 def fit_vocabulary(
     docs: DataFrame, max_terms: int | None = MAX_TERMS, group: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,8 +69,7 @@ def fit_vocabulary(
     if max_terms is not None:
         terms = top_per_group(terms, group, [-F.col("occurrences"), "term"], max_terms, "term_rank")
     sizes = docs.groupBy(*group).agg(F.count("*").alias("_documents"))
-    idf = F.log((1 + F.col("_documents")) / (1 + F.col("film_count"))) + 1
-    return with_totals(terms, sizes, group).withColumn("idf", idf).drop("_documents")
+    return with_totals(terms, sizes, group).withColumn("idf", _idf()).drop("_documents")
 
 
 def raw_weights(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -97,14 +100,34 @@ def sparse_vectors(docs: DataFrame, vocabulary: DataFrame, group: Sequence[str]
 
     A document without any term of the vocabulary has no row.
     """
+    return _as_arrays(raw_weights(docs, vocabulary, group), _identity(docs))
+
+
+def vectors_of_small_groups(docs: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """:func:`sparse_vectors` by each group's own vocabulary, where every group fits a task.
+
+    The documents are shuffled once, and a group's vectors all end up in one partition.
+    """
+    by_group, by_term = Window.partitionBy(*group), Window.partitionBy(*group, "term")
+    sized = docs.repartition(tasks, *group).withColumn("_documents", F.count("*").over(by_group))
+    totals = {"occurrences": F.sum("term_count"), "film_count": F.count("*")}
+    rank = F.dense_rank().over(by_group.orderBy(F.desc("occurrences"), "term"))
+    weighted = (
+        postings(sized)
+        .withColumns({name: total.over(by_term) for name, total in totals.items()})
+        .withColumns({"term_rank": rank, "weight": F.col("term_count") * _idf()})
+    )
+    return _as_arrays(weighted.where(F.col("term_rank") <= MAX_TERMS), _identity(docs))
+
+
+def _as_arrays(weighted: DataFrame, identity: list[str]) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("term_rank", "weight")), asc=False)
     weights = bind(
         F.sqrt(sum_of_squares(F.col("entries.weight"))),
         lambda length: F.transform("entries.weight", lambda weight: weight / length),
     )
     return (
-        raw_weights(docs, vocabulary, group)
-        .groupBy(_identity(docs))
+        weighted.groupBy(identity)
         .agg(entries.alias("entries"))
         .withColumns({"terms": F.col("entries.term_rank"), "weights": weights})
         .drop("entries")

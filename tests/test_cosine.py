@@ -252,6 +252,29 @@ def test_each_scope_is_grouped_as_if_it_were_the_whole_catalog(awkward_films, th
     assert_same_rows(rows_of(found.where("shelf != '-1'").drop("id")), expected)
 
 
+def test_small_scopes_are_grouped_after_one_shuffle(spark, films, no_broadcasts):
+    def film(n):
+        title = " ".join(f"w{n * step % 97}" for step in range(1, 9))
+        return {"title": title, "director": f"Director {n % 100}", "genres": f"Genre{n % 3}"}
+
+    catalog = fill_defaults(films(*map(film, range(1_000))))
+    with shuffle_files(spark) as sizes:
+        assert groups.similarity_groups(catalog, [], within="director").collect()
+    assert sum(sizes.values()) / 1_000 < 500
+
+
+def test_small_and_large_scopes_are_grouped_alike_and_a_null_scope_not_at_all(awkward_films):
+    last_digit = F.pmod("line_no", F.lit(10))
+    shelves = F.when(last_digit > 2, "large").when(last_digit > 0, "small")
+    films, expected = awkward_films.withColumn("shelf", shelves), []
+    for shelf in ("large", "small"):
+        own = leader_groups(films.where(F.col("shelf") == shelf), STOP_WORDS)
+        expected += [(shelf, *member) for member in own]
+    size = films.where("shelf = 'small'").count()
+    found = groups.similarity_groups(films, STOP_WORDS, within="shelf", batch_rows=size)
+    assert_same_rows(rows_of(found.drop("id")), expected)
+
+
 def test_groups_of_given_pairs_overlap(table):
     pairs = table([(1, 2), (3, 2), (2, 1), (4, 4), (5, None)], "id_a bigint, id_b bigint")
     assert rows_of(groups.groups_of_pairs(pairs)) == [
