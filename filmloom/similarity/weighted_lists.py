@@ -46,15 +46,21 @@ def similar_films_for_all(
 ) -> DataFrame:
     """For every id among the cleaned films, exactly what a search for it would return."""
     rows = materialize(_on_each_route(scored_columns(films), threshold))
+    kinds = materialize(_similar_kinds(rows, stop_words, threshold))
+    # Pairs come both ways round, so a kind that starts none neither has a match nor is one.
+    paired = materialize(kinds.select(F.col("kind_a").alias("kind")).distinct())
+    # An id means its first row, even where only a later row's kind is paired.
+    firsts = first_per_group(rows.dropna(subset="id"), ["id", "route"], ["line_no"])
     targets = materialize(
-        first_per_group(rows.dropna(subset="id"), ["id", "route"], ["line_no"]).select(
+        lookup(firsts, paired, ["kind"], "left_semi").select(
             F.col("kind").alias("kind_a"),
             F.col("id").alias("film_id"),
             F.col("release_year").cast("bigint").alias("target_year"),
         )
     )
-    kinds = materialize(_similar_kinds(rows, stop_words, threshold))
-    lists = materialize(_shared_lists(targets, kinds, _contenders(rows, top_n), threshold, top_n))
+    candidates = lookup(rows, paired, ["kind"], "left_semi", spread_by=["line_no"])
+    contenders = _contenders(candidates, top_n)
+    lists = materialize(_shared_lists(targets, kinds, contenders, threshold, top_n))
     others = F.filter("matches", lambda match: ~match["id"].eqNullSafe(F.col("film_id")))
     # As a struct, the key also matches where the year is null.
     targets, lists = (side.withColumn("asker", F.struct(*_ASKER)) for side in (targets, lists))
@@ -83,7 +89,8 @@ def _shared_lists(
             F.collect_list(F.struct("line_no", "id")).alias("rows")
         )
     )
-    asked = lookup(kinds, targets.select(_ASKER).distinct(), ["kind_a"], spread_by=["kind_b"])
+    askers = materialize(targets.select(_ASKER).distinct())
+    asked = lookup(kinds, askers, ["kind_a"], spread_by=["kind_b"])
     year_part = scores.year_similarity(F.col("target_year"), F.col("release_year"))
     score = scores.rounded_score(F.col("base_score") + year_part * scores.YEAR_WEIGHT)
     matches = (
@@ -152,15 +159,19 @@ def _similar_kinds(rows: DataFrame, stop_words: Collection[str], threshold: floa
     }
     profiles = kinds.drop("rows", "title_bar")
     # The only row of a kind is no match for itself.
-    repeated = kinds.where("rows > 1").select("kind", "kind", "scope", "profile", "profile")
+    repeated = kinds.where("rows > 1").select(
+        "kind", "kind", "scope", "profile", "scope", "profile"
+    )
+    # The two joins share one shuffle of the profiles if both are by kind alone and both rename
+    # every column, so scopes are compared in the score.
+    base_score = F.when(F.col("scope") == F.col("scope_b"), scores.weighted_sum(parts))
     pairs = (
         _title_candidates(kinds)
-        .join(profiles.toDF("kind_a", "scope", "a"), "kind_a")
+        .join(profiles.toDF("kind_a", "scope_a", "a"), "kind_a")
         .join(profiles.toDF("kind_b", "scope_b", "b"), "kind_b")
-        .where(F.col("scope") == F.col("scope_b"))
-        .select("kind_a", "kind_b", "scope", "a", "b")
+        .select("kind_a", "kind_b", F.col("scope_a").alias("scope"), "a", "scope_b", "b")
         .union(repeated)
-        .transform(with_costly, "base_score", scores.weighted_sum(parts))
+        .transform(with_costly, "base_score", base_score)
         .where(F.col("base_score") >= bar)
     )
     swapped = F.struct(F.col("kind_b").alias("kind_a"), F.col("kind_a").alias("kind_b"))
@@ -237,6 +248,7 @@ def _by_genres(entries: DataFrame) -> DataFrame:
         .withColumn("needed", _title_needed(most))
         .where(F.col("needed") <= 1)
         .withColumn("key", F.xxhash64("term", F.least(way, F.lit(0)), common))
+        .select("key", "title_bar", *_TRAITS)
     )
 
 
@@ -264,11 +276,12 @@ def _lanes(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     matchable = F.filter(F.sequence(F.lit(1), F.lit(_LONG_CLASS)), can_match)
     short = entries.where(is_short).withColumn("lane", F.lit(0))
-    long = entries.where(~is_short).withColumn("lane", F.explode(matchable))
+    # Long titles and their partners are few, and finding either takes a pass over all entries.
+    long = materialize(entries.where(~is_short).withColumn("lane", F.explode(matchable)))
     own_class = F.when(is_short, F.length(F.bin(size))).otherwise(_LONG_CLASS)
     asked = materialize(long.select("key", "lane").distinct())
     classed = entries.withColumn("lane", own_class)
-    classed = lookup(classed, asked, ["key", "lane"], "left_semi", spread_by=["kind"])
+    classed = materialize(lookup(classed, asked, ["key", "lane"], "left_semi", spread_by=["kind"]))
     return (
         short.where(share * share >= needed).unionByName(long),
         short.where(share >= needed).unionByName(classed),

@@ -115,6 +115,38 @@ def test_one_common_word_does_not_make_candidates_of_a_directors_films(films, mo
     assert counts[0] < len(titles)
 
 
+def test_only_films_with_a_similar_kind_are_ranked(films, monkeypatch):
+    same = {"director": "Ann", "genres": "Drama", "release_year": 2000}
+    titles = ["Red River", "Red River", *(f"alone{n}" for n in range(50))]
+    rank, ids = weighted_lists._shared_lists, set()
+
+    def noted(targets, kinds, contenders, *limits):
+        ids.update(rows_of(targets, "film_id"), rows_of(contenders, "id"))
+        return rank(targets, kinds, contenders, *limits)
+
+    monkeypatch.setattr(weighted_lists, "_shared_lists", noted)
+    weighted_lists.similar_films_for_all(films(*({"title": t, **same} for t in titles)), [])
+    assert ids == {(1,), (2,)}
+
+
+def test_odd_rows_are_matched_with_one_shuffle_of_the_profiles(films, no_broadcasts, monkeypatch):
+    film = {"title": "Red River", "director": "Ann", "genres": "Drama", "release_year": 2000}
+    odd = [{"title": "Alone"}, {"id": 1}, {"id": None}, {}, {"release_year": None}, {"title": None}]
+    find, plans = weighted_lists._similar_kinds, []
+
+    def explained(*arguments):
+        (pairs := find(*arguments)).collect()
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(weighted_lists, "_similar_kinds", explained)
+    rows = films(*({**film, **values} for values in [*odd, {"title": "Red River Blues"}]))
+    assert rows_of(weighted_lists.similar_films_for_all(rows, []), "film_id", "line_no") == [
+        (4, 2), (4, 3), (4, 7), (7, 2), (7, 3), (7, 4),
+    ]
+    assert any("ReusedExchange" in line and "kind_b" in line for line in plans[0].splitlines())
+
+
 def test_every_score_lies_between_0_and_1_without_any_tolerance(spark, sample_dir):
     scored = similarity.weighted_similarity(spark, sample_dir)
     rows = rows_of(scored, *PART_WEIGHTS, "similarity_score")
