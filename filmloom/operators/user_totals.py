@@ -8,7 +8,7 @@ counts: films in their years, other films in their genres, and yet other films b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.recommendations import general_rules
+from filmloom.operators.recommendations import POPULAR_GENRES, general_rules
 from filmloom.operators.user_picks import normalize_preferences, with_liked_genres
 from filmloom.scaling.joins import range_join, tiled_join, with_totals
 from filmloom.scaling.ranking import first_per_group
@@ -21,14 +21,18 @@ _TASTE = ["genres", *_YEARS]
 
 def candidate_totals(preferences: DataFrame, films: DataFrame) -> DataFrame:
     """Each user's number of eligible films, and how many of them only their preferences add."""
-    users = normalize_preferences(preferences)
+    users = normalize_preferences(preferences).withColumn("genres", F.filter("genres", _can_add))
     is_general = F.greatest(F.lit(False), *general_rules().values())
+    # A general row counts for everyone, so its id is all that has to be shuffled.
+    details = ["liked", "release_year", "director"]
     # A film listed more than once is eligible through any of its rows.
     profiles = materialize(
         with_liked_genres(films, users)
+        .withColumn("general", is_general)
+        .withColumns({name: F.when(~F.col("general"), F.col(name)) for name in details})
         .groupBy("id")
         .agg(
-            F.bool_or(is_general).alias("general"),
+            F.bool_or("general").alias("general"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("liked")))).alias("liked"),
             F.sort_array(F.collect_set("release_year")).alias("years"),
             F.when(F.min("director") == F.max("director"), F.min("director")).alias("director"),
@@ -40,7 +44,7 @@ def candidate_totals(preferences: DataFrame, films: DataFrame) -> DataFrame:
         {
             "years": lambda: _in_years(users, others),
             "genres": lambda: _in_genres_only(users, others),
-            "directors": lambda: _by_directors_only(users, others, films),
+            "directors": lambda: _by_directors_only(users, others, films.where(~is_general)),
         },
     )
     counted = (
@@ -56,9 +60,17 @@ def candidate_totals(preferences: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
+def _can_add(genre: Column) -> Column:
+    """A preferred genre that contains a popular one matches only films that everyone gets."""
+    return ~F.greatest(F.lit(False), *(genre.contains(popular) for popular in POPULAR_GENRES))
+
+
+def _years_in_range() -> Column:
+    return F.filter("years", lambda year: year.between(*map(F.col, _YEARS)))
+
+
 def _first_year_in_range() -> Column:
-    inside = F.filter("years", lambda year: year.between(*map(F.col, _YEARS)))
-    return F.get(inside, 0)
+    return F.get(_years_in_range(), 0)
 
 
 def _in_years(users: DataFrame, films: DataFrame) -> DataFrame:
@@ -72,18 +84,28 @@ def _in_years(users: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def _in_genres_only(users: DataFrame, films: DataFrame) -> DataFrame:
-    lists = users.select("genres").distinct().withColumn("genre", F.explode("genres"))
-    cells = films.groupBy("liked", "years").count().withColumn("genre", F.explode("liked"))
+    """Each taste's films that are in its genres but not in its years.
+
+    A list of genres is counted by year only within the span of the ranges that users have with it.
+    All other years are alike to those users, and are added up before the counts are shuffled.
+    """
+    tastes = materialize(users.select(_TASTE).distinct())
+    first, last = map(F.col, _YEARS)
+    spans = tastes.groupBy("genres").agg(
+        F.min(F.when(first <= last, first)).alias("first_year"),
+        F.max(F.when(first <= last, last)).alias("last_year"),
+    )
+    lists = materialize(spans).withColumn("genre", F.explode("genres"))
+    cells = materialize(films.groupBy("liked", "years").count())
+    cells = cells.withColumn("genre", F.explode("liked"))
     by_years = (
         tiled_join(lists, cells, ["genre"], "genres", F.struct("liked", "years"))
         .where(F.col("genre") == F.array_min(F.array_intersect("genres", "liked")))
-        .groupBy("genres", "years")
+        .groupBy("genres", _years_in_range().alias("years"))
         .agg(F.sum("count").alias("count"))
     )
     return (
-        users.select(_TASTE)
-        .distinct()
-        .join(by_years, "genres")
+        tastes.join(by_years, "genres")
         .where(_first_year_in_range().isNull())
         .groupBy(_TASTE)
         .agg(F.sum("count").alias("in_genres"))
@@ -96,18 +118,18 @@ def _shelve(films: DataFrame, rows: DataFrame, fans: DataFrame) -> tuple[DataFra
     A film that is credited differently on different rows goes to its most preferred director's
     shelf. It also gets a shelf of its own, for the users who prefer only its other directors.
     """
-    credits = (
+    credits = materialize(
         films.where(F.col("director").isNull())
         .drop("director")
         .join(rows.select("id", "director"), "id")
         .distinct()
-        .join(fans.groupBy("director").count(), "director")
     )
-    main = first_per_group(credits, ["id"], [F.desc("count"), "director"]).drop("count")
+    preferred = credits.join(fans.groupBy("director").count(), "director")
+    main = first_per_group(preferred, ["id"], [F.desc("count"), "director"]).drop("count")
     main = materialize(main).withColumn("shelf", F.struct("director", "id"))
     common = films.dropna(subset="director").unionByName(main.drop("shelf"))
     common = common.withColumn("shelf", F.struct("director", F.lit(None).alias("id")))
-    by_other_credits = main.select("id", "shelf").join(rows, "id").select("director", "shelf")
+    by_other_credits = main.select("id", "shelf").join(credits, "id").select("director", "shelf")
     ways_in = common.select("director", "shelf").union(by_other_credits).distinct()
     is_needed = F.col("shelf.id").isNull() | (F.col("director") != F.col("shelf.director"))
     return common.unionByName(main), ways_in.where(is_needed)
@@ -126,8 +148,9 @@ def _by_directors_only(users: DataFrame, films: DataFrame, rows: DataFrame) -> D
         .select("user_id", "shelf", *_TASTE)
         .distinct()
     )
-    tastes = visits.drop("user_id").distinct()
-    cells = shelved.groupBy("shelf", "liked", "years").count()
+    # The tiled join reads each side twice, so they are stored to be grouped only once.
+    tastes = materialize(visits.drop("user_id").distinct())
+    cells = materialize(shelved.groupBy("shelf", "liked", "years").count())
     found = (
         tiled_join(tastes, cells, ["shelf"], F.struct(*_TASTE), F.struct("liked", "years"))
         .where(~F.arrays_overlap("genres", "liked") & _first_year_in_range().isNull())

@@ -1,12 +1,14 @@
 """Keeping the stored catalog and its genre folders current as changes come in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators import changes
 from filmloom.operators.cleaning import main_dataset
 from filmloom.operators.genre_membership import folder_membership
-from filmloom.scaling.joins import lookup, without_keys
+from filmloom.scaling.joins import lookup, measure, without_keys
 from filmloom.session import run_together
 from filmloom.sources.genre_folders import GenreFolders, stored_name
 from filmloom.sources.keyed_table import KeyedTable
@@ -65,9 +67,16 @@ def publish_genre_folders(
     start = changes.starting_catalog(films)
     listed = changes.current_films(start).drop("origin")
     tables = {"applied_changes": start.select(_STAMP).limit(0)}
+    members = partial(folder_membership, match="token")
     if with_main_dataset:
-        tables["main_dataset"] = listed = materialize(listed)
-    folders.publish(folder_membership(listed, "token"), **tables)
+        folders.publish_from("main_dataset", listed, members, **tables)
+    else:
+        folders.publish(members(listed), **tables)
+
+
+def _folder_names(members: DataFrame) -> set[str]:
+    # One name for each folder: no more than Spark lists in order to read or write them.
+    return {row[0] for row in members.select(stored_name(F.col("genre"))).distinct().collect()}
 
 
 def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
@@ -87,10 +96,11 @@ def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
         return set()
 
     ids = newer.select("id")
+    measured = measure(ids)
 
     def replaced(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that stay as they were read, and all the others."""
-        unmoved, moved = (part[old.columns] for part in without_keys(old, ids, ["id"]))
+        unmoved, moved = (part[old.columns] for part in without_keys(old, ids, ["id"], measured))
         return unmoved, moved.union(new[old.columns])
 
     alive = main_dataset(newer.where(~F.col("withdrawn")))
@@ -98,12 +108,11 @@ def refresh_genre_folders(feed: DataFrame, folders: GenreFolders) -> set[str]:
     if (all_films := folders.table("main_dataset")) is not None:
         tables["main_dataset"] = DataFrame.union(*replaced(all_films, alive))
 
-    name = stored_name(F.col("genre"))
-    leaving = lookup(folders.read(), ids, ["id"], "left_semi")
     arriving = folder_membership(alive, "token")
-    names = leaving.select(name).union(arriving.select(name)).distinct()
-    # One name for each folder: no more than Spark lists in order to read or write them.
-    touched = {row[0] for row in names.collect()}
+    touched = _folder_names(arriving)
+    # A folder that gains a film is rewritten anyway, so only the others are searched for losses.
+    if others := folders.locations().keys() - touched:
+        touched |= _folder_names(lookup(folders.read(others), ids, ["id"], "left_semi"))
     unmoved, moved = replaced(folders.read(touched), arriving)
     folders.replace_folders(touched, moved, unmoved, **tables)
     return touched

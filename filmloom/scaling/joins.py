@@ -116,11 +116,14 @@ def lookup(
 
 
 def without_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], measured: tuple[int, int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """An anti join to a stored table, as the rows that needed no shuffle and those that did."""
+    """An anti join to a stored table, as the rows that needed no shuffle and those that did.
+
+    ``measured`` is the table's :func:`measure`, for a caller that joins it more than once.
+    """
     if limit := broadcast_limit(rows.sparkSession):
-        count, size = measure(table)
+        count, size = measured or measure(table)
         if size <= limit:
             return rows.join(F.broadcast(table), list(keys), "left_anti"), rows.limit(0)
         if 2 * count <= limit:

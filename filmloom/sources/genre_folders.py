@@ -1,6 +1,6 @@
 """Films published as one Parquet folder per genre, named ``genre=<name>``."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -61,6 +61,18 @@ class GenreFolders:
         """Write every folder anew. The output is complete only once all of them are written."""
         self._write(members, tables, self.output.next_version())
 
+    def publish_from(
+        self,
+        name: str,
+        films: DataFrame,
+        membership: Callable[[DataFrame], DataFrame],
+        **tables: DataFrame,
+    ) -> None:
+        """Publish the films as the table ``name``, and fill the folders from that stored table."""
+        version = self.output.next_version()
+        films.write.parquet(path := f"{version}/{_TABLES}/{name}", compression=_COMPRESSION)
+        self._write(membership(self.spark.read.schema(films.schema).parquet(path)), tables, version)
+
     def replace_folders(
         self,
         names: Collection[str],

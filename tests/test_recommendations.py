@@ -1,7 +1,10 @@
+from random import Random
+
 from filmloom.operators import user_picks, user_totals
 from filmloom.operators.recommendations import recommendation_candidates, top_recommendations
 from filmloom.sources.tables import SCHEMAS
 from tests.comparing import rows_of
+from tests.shuffles import shuffle_files
 
 
 def picks(films, **preferences):
@@ -59,3 +62,38 @@ def test_a_film_listed_under_several_preferred_directors_counts_once(films, tabl
     users = [(n, None, list(names), None, None) for n, names in enumerate(["ABC", "BC", "A", "Z"])]
     totals = user_totals.candidate_totals(table(users, SCHEMAS["user_preferences"]), rows)
     assert rows_of(totals) == [(0, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 0)]
+
+
+def test_totals_keep_odd_rows_and_shuffle_only_the_ids_of_general_films(
+    spark, films, table, no_broadcasts
+):
+    general = [
+        {"genres": "War, Drama", "director": Random(n).randbytes(200).hex()} for n in range(1_000)
+    ]
+    odd = [
+        {"id": 1, "genres": "War", "director": "Ann"},
+        {"id": None, "genres": "War"},
+        {"id": -1, "genres": "War", "director": "Ann", "release_year": 1950},
+        {"id": -1, "genres": "Music", "director": "Bo", "release_year": 1980},
+        {"id": -2, "genres": "War", "release_year": 1965},
+        {"id": -3, "genres": "War", "release_year": 2000},
+        {"id": -4, "genres": "War"},
+        {"id": -5, "director": "Bo"},
+    ]
+    added_by_taste = [
+        (["War"], None, (1940, 1955), 4),
+        (["War", "Drama"], None, (1975, 1985), 4),
+        (["War", None], ["Bo"], None, 5),
+        (["Music"], None, (1960, 1970), 2),
+        (["Music"], None, (1990, None), 1),
+        (["War, Drama"], ["Ann", "Bo"], None, 2),
+        (["Drama"], [], None, 0),
+        ([], None, None, 4),
+        (None, None, None, 0),
+    ]
+    users = [(n, *taste, None) for n, (*taste, _) in enumerate(added_by_taste)]
+    users = table(users, SCHEMAS["user_preferences"])
+    with shuffle_files(spark) as sizes:
+        totals = rows_of(user_totals.candidate_totals(users, films(*general, *odd)))
+    assert totals == [(n, 1_000 + added, added) for n, (*_, added) in enumerate(added_by_taste)]
+    assert sum(sizes.values()) / len(general) < 150

@@ -184,6 +184,27 @@ def test_a_refresh_does_not_shuffle_the_films_that_stay(spark, films, changes, o
     assert sum(sizes.values()) / len(rows) < 150
 
 
+def test_a_refresh_does_not_search_the_folders_that_gain_films(films, changes, output, monkeypatch):
+    folders = GenreFolders(output)
+    listed = [{"genres": "War, Quiet"}, {"genres": "War, Gone"}, {"genres": None}]
+    odd = [{"id": 1, "genres": "Repeated"}, {"id": None, "genres": "No id"}]
+    catalog.publish_genre_folders(films(*listed, *odd), folders, with_main_dataset=True)
+    assert released(output) == {
+        "all": [1, 2, 3], "War": [1, 2], "Quiet": [1], "Gone": [2], "Unknown": [3],
+    }
+    search, searched = catalog.lookup, set()
+
+    def noted(rows, *arguments):
+        searched.update(Path(file).parent.name for file in rows.inputFiles())
+        return search(rows, *arguments)
+
+    monkeypatch.setattr(catalog, "lookup", noted)
+    feed = changes({"id": 2}, {"id": 4, "genres": "War"}, {"id": None, "genres": "Quiet"})
+    assert catalog.refresh_genre_folders(feed, folders) == {"War", "Gone"}
+    assert searched == {"genre=Quiet", "genre=Gone", "genre=Unknown"}
+    assert released(output) == {"all": [1, 3, 4], "War": [1, 4], "Quiet": [1], "Unknown": [3]}
+
+
 def test_a_stopped_refresh_leaves_the_earlier_release_current(films, output):
     folders = GenreFolders(output)
     catalog.publish_genre_folders(films({"genres": "Old"}), folders, with_main_dataset=True)
